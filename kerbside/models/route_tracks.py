@@ -1,0 +1,82 @@
+"""What is normal on each route, learned from its tracks: its centre line, and the journeys that depart from it."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbside.functions.geodesy import geodesic_miles
+from kerbside.functions.grid import STREET_GRID
+from kerbside.operators.cleaning import AT_ZERO, TIME_ORDER
+from kerbside.operators.journeys import PLAUSIBLE_MPH, STATIONARY_MPH
+from kerbside.operators.routes import routed_segments
+from kerbside.scale.frames import named
+from kerbside.scale.grouped import Grouped, median
+from kerbside.scale.scans import group_sum, position, sum_before
+from kerbside.scale.scratch import materialise
+from kerbside.schemas import JOURNEY, ROUTE
+
+# The least spread of log speed that is assumed in a cell, so that a few like journeys don't make any other look wild.
+_MIN_PACE_SPREAD = 0.25
+
+
+def route_shapes(locations: DataFrame, steps: int = 50, length_tolerance: float = 0.15) -> DataFrame:
+    """One centre line per route, as ``steps + 1`` vertices with their distance along it.
+
+    Every track is resampled at equal fractions of its moving distance, leaving out halts and jumps. A
+    vertex is the median position at its fraction, over the tracks whose length is near the route's
+    median, which excludes fragments and long diversions. The line is then lightly smoothed.
+    """
+    moving = routed_segments(locations.where(f"NOT {AT_ZERO}")).where(F.col("speed_mph").between(STATIONARY_MPH, PLAUSIBLE_MPH))
+    # In whole millionths of a mile the running distance is exact, so every fraction falls in exactly one segment.
+    measured = moving.with_columns(length="ceil(dist_miles * 1e6)").scan(TIME_ORDER, before=sum_before("length"), total=group_sum("length"))
+    first, last = f"if(before = 0, 0, before * {steps} DIV total + 1)", f"(before + length) * {steps} DIV total"
+    crossed = measured.rows.where(f"{first} <= {last}").withColumn("vertex", F.explode(F.expr(f"sequence(int({first}), int({last}))")))
+    fraction = f"(vertex * total / {steps} - before) / length"
+    place = {axis: f"start_{axis} + {fraction} * (vehicle_{axis} - start_{axis})" for axis in ("lat", "lon")}
+    samples = materialise(crossed.select(*ROUTE, "vertex", "total", *named(place)))
+
+    lengths = Grouped.by(samples.where("vertex = 0"), ROUTE).aggregate(middle=median("total"))
+    nearest = F.expr("min(total) FILTER (WHERE total >= middle) AS usual")
+    usual = samples.where("vertex = 0").join(lengths, ROUTE).groupBy(*ROUTE).agg(nearest)
+    typical = samples.join(usual, ROUTE).where(F.abs(F.col("total") / F.col("usual") - 1) <= length_tolerance)
+    vertices = Grouped.by(typical, [*ROUTE, "vertex"], sized_like=samples).aggregate(
+        num_journeys="count(*)", lat=median("lat"), lon=median("lon")
+    )
+
+    along = Window.partitionBy(*ROUTE).orderBy("vertex")
+    blend = {axis: (F.lag(axis).over(along) + 4 * F.col(axis) + F.lead(axis).over(along)) / 6 for axis in ("lat", "lon")}
+    smooth = vertices.withColumns({axis: F.coalesce(blended, axis) for axis, blended in blend.items()})
+    hops = smooth.withColumn("before", F.lag(F.struct("lat", "lon")).over(along))
+    miles = F.sum(F.coalesce(geodesic_miles("before.lat", "before.lon", "lat", "lon"), F.lit(0.0))).over(along)
+    return hops.select(*ROUTE, "vertex", "lat", "lon", miles.alias("miles_along"), "num_journeys")
+
+
+def score_track_anomalies(locations: DataFrame, min_journeys: int = 5) -> DataFrame:
+    """Rank each route's journeys by how unusual their path and pace are, most unusual first.
+
+    A journey is judged against the *other* journeys of its route, cell by cell. ``path_score`` is the
+    mean surprise, in nats, of finding it in its cells. ``pace_score`` is the root mean square z-score
+    of its log speed in them. ``anomaly_score`` adds the two. Routes with fewer than ``min_journeys``
+    have no norm, and their journeys get null scores.
+    """
+    cells = [*ROUTE, "cell"]
+    segments = routed_segments(locations).with_columns(cell=STREET_GRID.cell("start_lat", "start_lon"))
+    paces = segments.rows.groupBy(*segments.keys, *cells).agg(F.expr("log1p(coalesce(sum(dist_miles), 0) / sum(time_hrs)) AS pace"))
+    visits = materialise(paces.withColumn("sane_pace", F.least("pace", F.log1p(F.lit(PLAUSIBLE_MPH)))))
+
+    routes = visits.groupBy(*ROUTE).agg(F.count_distinct(JOURNEY).alias("route_journeys"))
+    sums = {"others": "count(*) - 1", "total": "sum(sane_pace)", "squares": "sum(sane_pace * sane_pace)"}
+    norms = visits.groupBy(*cells).agg(*named(sums)).join(routes, ROUTE)
+
+    mean, mean_square = "try_divide(total - sane_pace, others)", "try_divide(squares - sane_pace * sane_pace, others)"
+    z_squared = f"pow(pace - {mean}, 2) / ({mean_square} - pow({mean}, 2) + {_MIN_PACE_SPREAD**2})"
+    has_norm = f"route_journeys >= {min_journeys}"
+    scores = {
+        "num_cells": "count(*)",
+        "path_score": f"avg(-ln((others + 0.5D) / (route_journeys - 0.5D))) FILTER (WHERE {has_norm})",
+        "pace_score": f"sqrt(avg(coalesce({z_squared}, 1D)) FILTER (WHERE {has_norm}))",
+    }
+    journeys = visits.join(norms, cells).groupBy(JOURNEY, *ROUTE, "route_journeys").agg(*named(scores))
+    journeys = journeys.withColumn("anomaly_score", F.col("path_score") + F.col("pace_score"))
+    ordered = Grouped.by(journeys.withColumn("normality", -F.col("anomaly_score")), ROUTE, sized_like=visits)
+    ranked = ordered.scan(["normality", JOURNEY], place=position()).rows
+    return ranked.selectExpr(*journeys.columns, f"if({has_norm}, place, NULL) AS rank_in_route")
