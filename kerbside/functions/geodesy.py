@@ -46,12 +46,12 @@ def geodesic_miles(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
 
 
 def _short_hop(mid_lat: str, north: str, east: str) -> str:
-    cos_sq = f"pow(cos(radians({mid_lat})), 2D)"
+    e, c = _SECOND_ECCENTRICITY_SQ, f"pow(cos(radians({mid_lat})), 2D)"
     lat_sq, lon_sq = f"pow(radians({north}), 2D)", f"pow(radians({east}), 2D)"
-    v_sq = f"(1D + {_SECOND_ECCENTRICITY_SQ} * {cos_sq})"
-    along_parallel = f"{cos_sq} * {lon_sq} * (1D + ({lat_sq} - {lon_sq} * (1D - {cos_sq})) / 12D)"
-    along_meridian = f"{lat_sq} * (1D - {lon_sq} * (3D - {cos_sq}) / 12D) / pow({v_sq}, 2D)"
-    return f"{_POLAR_CURVATURE} * sqrt(({along_parallel} + {along_meridian}) / {v_sq})"
+    flat = f"{c} * {lon_sq} + {lat_sq} / pow(1D + {e} * {c}, 2D)"
+    curved = f"""{lat_sq} / 12D * ({lon_sq} * ({c} * (2D - 3D * {e} + 4D * {e} * {c}) - 3D)
+                                  + {lat_sq} * {e} * (6D * {c} - 3D)) - {c} * (1D - {c}) * pow({lon_sq}, 2D) / 12D"""
+    return f"{_POLAR_CURVATURE} * sqrt(({flat} + {curved}) / (1D + {e} * {c}))"
 
 
 def _let(name: str, body: str, **values: str) -> str:

@@ -54,7 +54,7 @@ def dedupe_locations(locations: DataFrame) -> DataFrame:
     Repeats are folded before the shuffle, so a report that recurs millions of times costs one row per task.
     """
     groups = locations.withColumn("hour", departure_hour()).groupBy(*REPEAT_KEY)
-    kept = groups.agg(F.min_by(F.struct(*LOCATION.names), "id").alias("report"), F.count("*").alias("copies"))
+    kept = groups.agg(F.min_by(F.struct(*locations.columns), "id").alias("report"), F.count("*").alias("copies"))
     return kept.select("report.*", "copies")
 
 

@@ -24,7 +24,7 @@ def merge_summaries(fresh: DataFrame, summaries: Table, withdrawn: DataFrame | N
     A journey that is stored already keeps its id, and a new one gets the next id. Only the dates that
     hold an affected row are rewritten. Returns ``fresh`` with ``id`` and the stored ``previous_id``.
     """
-    stored, highest = summaries.read(), summaries.highest_id()
+    stored, highest = summaries.read(), summaries.highest_id
     matched = fresh.join(stored.selectExpr(JOURNEY, "id AS previous_id"), JOURNEY, "left")
     counted = scan_all(matched, [JOURNEY], new_before=sum_before("int(previous_id IS NULL)"))
     numbered = counted.withColumn("id", F.coalesce("previous_id", F.col("new_before") + highest + 1)).drop("new_before")

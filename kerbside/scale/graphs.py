@@ -41,7 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by the ``root`` that it was merged into, if any."""
     joined = rows.join(merges.selectExpr(f"node AS {column}", "root AS _merged"), column, "left")
-    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 
 def _local_merges(edges: DataFrame, seed: int) -> DataFrame:

@@ -40,9 +40,12 @@ def publish_per_feed(documents: DataFrame, folder: str, name: str, gzipped: bool
     with storage.temporary_folder(f"{folder}/_staging") as staging:
         writer = documents.select("feed", "document").write.mode("append").partitionBy("feed")
         writer.text(staging, compression="gzip" if gzipped else "none")
-        for feed in storage.names(staging):
-            if feed.startswith("feed="):
-                _promote(storage, f"{staging}/{feed}", f"{folder}/{feed}/{name}")
+        for feed in _feed_folders(storage, staging):
+            _promote(storage, f"{staging}/{feed}", f"{folder}/{feed}/{name}")
+
+
+def _feed_folders(storage: Storage, folder: str) -> list[str]:
+    return [name for name in storage.names(folder) if name.startswith("feed=")]
 
 
 def _promote(storage: Storage, staged: str, target: str) -> None:
@@ -52,7 +55,7 @@ def _promote(storage: Storage, staged: str, target: str) -> None:
 
 def read_per_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The ``feed`` and ``document`` of the uncompressed files that ``publish_per_feed`` has written."""
-    if not Storage(spark, folder).exists(folder):
+    if not _feed_folders(Storage(spark, folder), folder):
         return spark.createDataFrame([], "feed STRING, document STRING")
     files = spark.read.schema("value STRING, feed STRING").text(folder, wholetext=True, pathGlobFilter=name)
     # A folder name cannot tell an empty feed code from a null one, and codes are never null.

@@ -29,11 +29,15 @@ _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns and, if it is partitioned, the time whose UTC date is its ``date_column``."""
+    """A table's columns and, if it is partitioned, the time whose UTC date is its ``date_column``.
+
+    A ``numbered`` table remembers the highest ``id`` that it has ever held.
+    """
 
     schema: StructType
     dated_by: str | None = None
     date_column: str = "departure_date"
+    numbered: bool = False
 
     @property
     def partition_columns(self) -> list[str]:
@@ -41,8 +45,8 @@ class Layout:
         return [self.date_column] if self.dated_by else []
 
 
-LOCATIONS = Layout(schemas.schema_of(schemas.LOCATION, schemas.PROVENANCE), schemas.DEPARTURE)
-SUMMARIES = Layout(schemas.STORED_SUMMARY, "hour")
+LOCATIONS = Layout(schemas.schema_of(schemas.LOCATION, schemas.PROVENANCE), schemas.DEPARTURE, numbered=True)
+SUMMARIES = Layout(schemas.STORED_SUMMARY, "hour", numbered=True)
 QUARANTINE = Layout(schemas.REJECT, "polled_at", "poll_date")
 
 
@@ -63,7 +67,7 @@ class _Manifest:
     version: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
-    highest_id: int | None = None
+    highest_id: int = 0
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:
@@ -82,7 +86,7 @@ class Table:
         if self._manifest.schema != layout.schema.simpleString():
             raise ValueError(f"{path} holds {self._manifest.schema}, not {layout.schema.simpleString()}")
         if not self._manifest.version:
-            self._commit([], [], None, None)
+            self._commit([], [], None)
 
     @property
     def is_empty(self) -> bool:
@@ -99,19 +103,14 @@ class Table:
         """Whether a micro-batch has been written already."""
         return batch is not None and self._manifest.batches.get(batch.stream, -1) >= batch.number
 
+    @property
+    def highest_id(self) -> int:
+        """The highest ``id`` that a numbered table has held; 0 for a new one."""
+        return self._manifest.highest_id
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of the given dates, or all rows, with the date column last."""
-        schema = schemas.schema_of(self.layout.schema, **dict.fromkeys(self.layout.partition_columns, DateType()))
-        paths = [f"{self.path}/{folder}" for folder in self._folders(days)]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop("write")
-
-    def highest_id(self) -> int:
-        """The highest ``id`` given out so far; 0 for a new table."""
-        if self._manifest.highest_id is not None:
-            return self._manifest.highest_id
-        return 0 if self.is_empty else self.read().agg(F.max("id")).first()[0]
+        return self._read_folders(self._folders(days))
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Those ``rows`` whose ``key`` is not stored. File statistics skip keys outside their range."""
@@ -121,25 +120,14 @@ class Table:
         stored = self.read().select(key).where(F.col(key).between(low, high))
         return rows.join(stored.join(rows.select(key), key, "left_semi"), key, "left_anti")
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, highest_id: int | None = None) -> None:
-        """Add ``rows``, all or none. Giving their ``highest_id`` spares the next writer a scan."""
-        self.replace(rows, [], batch, highest_id)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``rows``, all or none."""
+        self.replace(rows, [], batch)
 
-    def replace(
-        self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None, highest_id: int | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None) -> None:
         """Put ``rows`` in place of the given dates, or of the whole table, in one step."""
-        if self.has(batch):
-            return
-        write = f"write=w{uuid4().hex}"
-        rows = rows.to(self.layout.schema)
-        if self.layout.dated_by:
-            # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
-            day = self.layout.date_column
-            rows = rows.withColumn(day, utc_date(self.layout.dated_by)).hint("rebalance", day)
-        rows.write.partitionBy(self.layout.partition_columns).parquet(f"{self.path}/{write}")
-        partitions = [f"{write}/{name}" for name in self._storage.names(f"{self.path}/{write}") if "=" in name]
-        self._commit(partitions if self.layout.dated_by else [write], self._folders(days), batch, highest_id)
+        if not self.has(batch):
+            self._commit(self._write_folders(rows.to(self.layout.schema)), self._folders(days), batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None, batch: Batch | None = None) -> None:
         """Put ``rows`` in place of the stored rows that share ``keys`` with ``scope`` (by default ``rows``).
@@ -168,6 +156,24 @@ class Table:
                 unused.append(write)
         return [f"{self.path}/{name}" for name in unused]
 
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        schema = schemas.schema_of(self.layout.schema, **dict.fromkeys(self.layout.partition_columns, DateType()))
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("write")
+
+    def _write_folders(self, rows: DataFrame) -> list[str]:
+        write = f"write=w{uuid4().hex}"
+        if not self.layout.dated_by:
+            rows.write.parquet(f"{self.path}/{write}")
+            return [write]
+        # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
+        day = self.layout.date_column
+        dated = rows.withColumn(day, utc_date(self.layout.dated_by)).hint("rebalance", day)
+        dated.write.partitionBy(day).parquet(f"{self.path}/{write}")
+        return [f"{write}/{name}" for name in self._storage.names(f"{self.path}/{write}") if "=" in name]
+
     def _folders(self, days: Days | None) -> list[str]:
         if days is None:
             return self._manifest.folders
@@ -180,15 +186,23 @@ class Table:
             return _Manifest(self.layout.schema.simpleString())
         return _Manifest(**json.loads(self._storage.read_text(f"{self.path}/_manifests/{name}")))
 
-    def _commit(self, added: list[str], dropped: list[str], batch: Batch | None, highest_id: int | None) -> None:
+    def _new_ids(self, folders: list[str]) -> range:
+        """The span of the ids in ``folders`` that are above all those known before."""
+        if not (folders and self.layout.numbered):
+            return range(0)
+        above = self._read_folders(folders).where(F.col("id") > self.highest_id)
+        low, high = above.agg(F.min("id"), F.max("id")).first()
+        return range(0) if low is None else range(low, high + 1)
+
+    def _commit(self, added: list[str], dropped: list[str], batch: Batch | None) -> None:
         """Record a change on top of whatever other jobs have recorded since, unless the two collide."""
+        new_ids = self._new_ids(added)
         latest = self._latest_manifest()
-        ids_may_clash = highest_id is not None and latest.highest_id not in (None, self._manifest.highest_id)
-        if ids_may_clash or not set(dropped) <= set(latest.folders):
+        if (new_ids and new_ids[0] <= latest.highest_id) or not set(dropped) <= set(latest.folders):
             raise ConcurrentChangeError(f"{self.path} was changed by another job")
         folders = sorted(set(latest.folders).difference(dropped).union(added))
         batches = latest.batches | ({batch.stream: batch.number} if batch else {})
-        manifest = _Manifest(latest.schema, latest.version + 1, folders, batches, highest_id)
+        manifest = _Manifest(latest.schema, latest.version + 1, folders, batches, new_ids[-1] if new_ids else latest.highest_id)
         draft = f"{self.path}/_draft-{uuid4().hex}.json"
         self._storage.write_text(draft, json.dumps(asdict(manifest), indent=1))
         self._storage.move(draft, f"{self.path}/_manifests/{manifest.version:012}.json")
