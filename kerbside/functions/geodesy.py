@@ -21,7 +21,7 @@ METRES_PER_DEGREE = 111_320
 
 _F = f"{FLATTENING}D"
 _SECOND_ECCENTRICITY_SQ = f"{(EQUATORIAL_RADIUS / POLAR_RADIUS) ** 2 - 1}D"
-_POLAR_CURVATURE = f"{EQUATORIAL_RADIUS**2 / POLAR_RADIUS}D"
+_POLAR_CURVATURE_SQ = f"{EQUATORIAL_RADIUS**4 / POLAR_RADIUS**2}D"
 _MAX_ITERATIONS = 100
 _SETTLED_RADIANS = 1e-14
 
@@ -33,11 +33,10 @@ def geodesic_metres(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     about a degree of being opposite each other, where the iteration does not settle.
     """
     north, east = f"({lat2} - {lat1})", f"({lon2} - {lon1})"
-    spread = f"abs({north}) + abs({east})"
-    return F.expr(
-        f"""CASE WHEN {spread} <= {SHORT_HOP_DEGREES}D THEN {_short_hop(f"({lat1} + {lat2}) / 2", north, east)}
-                 WHEN {spread} IS NOT NULL THEN {_long_hop(lat1, lat2, east)} END"""
-    )
+    is_far = f"(abs({north}) + abs({east}) > {SHORT_HOP_DEGREES}D)"
+    # The series stays outside the conditional, where Spark evaluates its repeated terms only once.
+    squared = _short_hop_squared(f"({lat1} + {lat2}) / 2", north, east)
+    return F.expr(f"sqrt(int(NOT {is_far}) * {squared}) + if({is_far}, {_long_hop(lat1, lat2, east)}, 0D)")
 
 
 def geodesic_miles(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
@@ -45,13 +44,13 @@ def geodesic_miles(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     return geodesic_metres(lat1, lon1, lat2, lon2) / METRES_PER_MILE
 
 
-def _short_hop(mid_lat: str, north: str, east: str) -> str:
+def _short_hop_squared(mid_lat: str, north: str, east: str) -> str:
     e, c = _SECOND_ECCENTRICITY_SQ, f"pow(cos(radians({mid_lat})), 2D)"
     lat_sq, lon_sq = f"pow(radians({north}), 2D)", f"pow(radians({east}), 2D)"
     flat = f"{c} * {lon_sq} + {lat_sq} / pow(1D + {e} * {c}, 2D)"
     curved = f"""{lat_sq} / 12D * ({lon_sq} * ({c} * (2D - 3D * {e} + 4D * {e} * {c}) - 3D)
                                   + {lat_sq} * {e} * (6D * {c} - 3D)) - {c} * (1D - {c}) * pow({lon_sq}, 2D) / 12D"""
-    return f"{_POLAR_CURVATURE} * sqrt(({flat} + {curved}) / (1D + {e} * {c}))"
+    return f"{_POLAR_CURVATURE_SQ} * ({flat} + {curved}) / (1D + {e} * {c})"
 
 
 def _let(name: str, body: str, **values: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import HOUR, floor_time, iso_text, utc_date
+from kerbside.functions.times import HOUR, MINUTE, floor_time, iso_text, utc_date
 from kerbside.schemas import DEPARTURE
 
 
@@ -23,7 +23,7 @@ def journey_key() -> Column:
     The departure is written to the minute and followed by its epoch seconds. Null if any part is.
     """
     gap = F.lit("_")
-    minute = F.substring(iso_text(DEPARTURE), 1, len("YYYY-MM-DDThh:mm"))
+    minute = iso_text(DEPARTURE, [HOUR, MINUTE])
     epoch = F.unix_seconds(DEPARTURE).cast("string")
     return F.concat("operator_ref", gap, minute, epoch, gap, "line_ref", gap, "vehicle_journey_ref")
 

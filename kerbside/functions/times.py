@@ -1,5 +1,6 @@
 """Calendar arithmetic in UTC. It works on epoch seconds, so the session's time zone has no effect."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -74,7 +75,8 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return seconds_between(start, end) / HOUR
 
 
-def iso_text(instant: Column | str) -> Column:
-    """``YYYY-MM-DDThh:mm:ss`` in UTC, fractions cut off."""
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
+def iso_text(instant: Column | str, units: Sequence[int] = (HOUR, MINUTE, 1)) -> Column:
+    """``YYYY-MM-DDThh:mm:ss`` in UTC, down to the last of ``units``. Whatever is finer is cut off."""
+    time_of_day = F.pmod(F.unix_seconds(instant), DAY)
+    fields = [F.lpad(((time_of_day / unit).cast("int") % 60).cast("string"), 2, "0") for unit in units]
+    return F.concat(utc_date(instant).cast("string"), F.lit("T"), F.concat_ws(":", *fields))

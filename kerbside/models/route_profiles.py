@@ -25,14 +25,15 @@ def route_speed_profiles(summaries: DataFrame) -> DataFrame:
     return medians.select(*ROUTE, *named({period: f"coalesce({period} / all_day, 1D)" for period in PERIODS}))
 
 
-def cluster_route_profiles(summaries: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
-    """Group routes by the shape of their speed profile with k-means, run until no route changes cluster."""
+def cluster_route_profiles(summaries: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+    """Group routes by the shape of their speed profile: the tightest of several k-means runs to convergence."""
     profiles = materialise(route_speed_profiles(summaries))
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PERIODS)))
-    model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-6, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=clusters, maxIter=200, tol=1e-6, predictionCol="cluster")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def fit_runtime_trends(summaries: DataFrame, epoch: date, min_journeys: int = 10) -> DataFrame:

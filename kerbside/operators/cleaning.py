@@ -11,13 +11,15 @@ from kerbside.functions.times import as_utc
 from kerbside.scale.frames import named
 from kerbside.scale.grouped import Grouped, find_large_groups
 from kerbside.scale.scans import Scan, group_size, position
-from kerbside.schemas import DEPARTURE, JOURNEY, LOCATION
+from kerbside.schemas import DEPARTURE, JOURNEY, JOURNEY_PARTS, LOCATION
 
 USABLE = "timestamp IS NOT NULL AND vehicle_lat BETWEEN -90 AND 90 AND vehicle_lon BETWEEN -180 AND 180"
+HAS_JOURNEY = " AND ".join(f"{part} IS NOT NULL" for part in JOURNEY_PARTS)
 AT_ZERO = "(vehicle_lat = 0 AND vehicle_lon = 0)"
 
 # Reports that agree in all of these are repeats, whatever their operator, vehicle or trip code.
-REPEAT_KEY = ["hour", "timestamp", "line_ref", "direction_ref", "vehicle_lat", "vehicle_lon", "vehicle_bearing"]
+# The most telling column leads, because Spark's sorts settle most comparisons on the first alone.
+REPEAT_KEY = ["timestamp", "hour", "line_ref", "direction_ref", "vehicle_lat", "vehicle_lon", "vehicle_bearing"]
 TIME_ORDER = ["timestamp", "id"]
 MIN_REPORTS = 2
 
@@ -62,8 +64,8 @@ def group_reports(locations: DataFrame) -> Grouped:
     """The usable reports that have a departure, without repeats, grouped by lane and journey key.
 
     One shuffle by lane serves both the removal of repeats and all later work on journeys. Lanes too
-    busy for one task are shuffled twice instead, by repeat and then by journey, and journeys too
-    long for one task are split.
+    busy for one task are shuffled twice instead: by repeat, after each task has dropped the repeats
+    that it can see, and then by journey. Journeys too long for one task are split.
     """
     reports = with_journey_keys(locations.where(f"{USABLE} AND {DEPARTURE} IS NOT NULL").select(*LOCATION.names))
     keys = ["lane", JOURNEY]
@@ -71,12 +73,13 @@ def group_reports(locations: DataFrame) -> Grouped:
     if is_busy is None:
         return Grouped(keys, [_drop_repeats(reports.repartition("lane"))], [])
     calm = _drop_repeats(reports.where(~is_busy).repartition("lane"))
-    busy = Grouped.by(_drop_repeats(reports.where(is_busy)), keys, sized_like=reports.where(is_busy))
+    is_long = find_large_groups(reports.where(is_busy), keys, distinct=REPEAT_KEY)
+    busy = Grouped.divide(_drop_repeats(reports.where(is_busy)), keys, is_long)
     return Grouped(keys, [calm, *busy.small], busy.large)
 
 
 def _drop_repeats(reports: DataFrame) -> DataFrame:
-    arrival = F.row_number().over(Window.partitionBy("lane", *REPEAT_KEY).orderBy("id"))
+    arrival = F.row_number().over(Window.partitionBy(*REPEAT_KEY, "lane").orderBy("id"))
     kept = reports.withColumn("arrival", arrival).where("arrival = 1").drop("arrival")
     # Building the long text keys again here keeps them out of the shuffle and the sort.
     return kept.withColumns({"vehicle_journey_date_ref": journey_date_key(), JOURNEY: journey_key()})
@@ -84,7 +87,7 @@ def _drop_repeats(reports: DataFrame) -> DataFrame:
 
 def journey_reports(locations: DataFrame) -> Grouped:
     """``group_reports`` without the reports that have no journey key. One-report journeys remain."""
-    return group_reports(locations).where(f"{JOURNEY} IS NOT NULL")
+    return group_reports(locations).where(HAS_JOURNEY)
 
 
 def journey_tracks(locations: DataFrame, min_reports: int = MIN_REPORTS, **scans: Scan) -> Grouped:
@@ -107,10 +110,8 @@ def clean_locations(locations: DataFrame, min_reports: int = MIN_REPORTS) -> Dat
 
 def journey_report_counts(locations: DataFrame, min_reports: int = MIN_REPORTS) -> DataFrame:
     """For every journey key, how many reports survive each cleaning step and whether it gets a summary."""
-    trips = locations.groupBy("operator_ref", DEPARTURE, "line_ref", "vehicle_journey_ref").agg(
-        *named({"raw": "count(*)", "usable": f"count_if({USABLE})"})
-    )
-    keyed = trips.withColumn(JOURNEY, journey_key()).where(f"{JOURNEY} IS NOT NULL")
+    counts = {"raw": "count(*)", "usable": f"count_if({USABLE})"}
+    keyed = locations.where(HAS_JOURNEY).groupBy(*JOURNEY_PARTS).agg(*named(counts)).withColumn(JOURNEY, journey_key())
     raw = keyed.groupBy(JOURNEY).agg(F.sum("raw").alias("raw_reports"), F.sum("usable").alias("usable_reports"))
     kept = journey_reports(locations).aggregate(kept="count(*)", time_passes="min(timestamp) < max(timestamp)")
     kept_reports = F.coalesce("kept", F.lit(0))

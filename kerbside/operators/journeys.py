@@ -114,6 +114,21 @@ def locations_to_journeys(
     return summarise_journeys(journey_reports(locations), stationary_mph, min_reports).drop("operator_ref")
 
 
+def plausible_journey_totals(locations: DataFrame) -> DataFrame:
+    """Each journey's miles and speed without its position jumps, one of which can add thousands of miles."""
+    is_plausible = f"speed_mph <= {PLAUSIBLE_MPH}"
+    miles, hours = (f"sum(if({is_plausible}, {name}, 0D))" for name in ("dist_miles", "time_hrs"))
+    totals = {
+        "num_points": "count(*)",
+        "num_jumps": f"count(*) - count_if({is_plausible})",
+        "dist_total_miles": "sum(dist_miles)",
+        "plausible_miles": miles,
+        "plausible_hrs": hours,
+        "plausible_mph": f"try_divide({miles}, {hours})",
+    }
+    return group_segments(locations).aggregate(**totals).select(JOURNEY, *totals)
+
+
 def stationary_counts(locations: DataFrame, thresholds_mph: Sequence[int] = (1, 2, 3, 5)) -> DataFrame:
     """How many segments and hours of each journey count as standing still, under each speed threshold."""
     tallies = [

@@ -1,37 +1,70 @@
-"""How regularly buses run: departures against the timetable, headways and bunching."""
+"""How regularly buses run: departures against the timetable, and headways."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geodesy import EQUATORIAL_RADIUS, FLATTENING, geodesic_metres
-from kerbside.functions.times import MICROS, seconds_between, utc_date
-from kerbside.operators.cleaning import AT_ZERO, TIME_ORDER, journey_reports, journey_tracks
+from kerbside.functions.geodesy import geodesic_metres
+from kerbside.functions.times import part_of_day, seconds_between, utc_date
+from kerbside.operators.cleaning import TIME_ORDER, journey_reports
 from kerbside.operators.journeys import describe_journeys
-from kerbside.scale.frames import named
-from kerbside.scale.grouped import Grouped
-from kerbside.scale.joins import salted_join
+from kerbside.scale.grouped import Grouped, Quantile, median
 from kerbside.scale.scans import group_first, previous
-from kerbside.scale.scratch import materialise
-from kerbside.schemas import DEPARTURE, JOURNEY
+from kerbside.schemas import DEPARTURE, JOURNEY, VEHICLE
 
 LEFT_METRES = 100
 EARLY_SECONDS, LATE_SECONDS = -60, 300
 
-# The ellipsoid's smallest radius of curvature: no distance on the ground is shorter than on this sphere.
-_INNER_RADIUS = EQUATORIAL_RADIUS * (1 - FLATTENING) ** 2
+
+def _departures(locations: DataFrame, attributes: Sequence[str], **measures: str) -> DataFrame:
+    """One row per journey with ``left_at`` and ``delay_secs``, besides the given attributes and measures."""
+    reports = journey_reports(locations).scan(TIME_ORDER, start=group_first("struct(vehicle_lat, vehicle_lon)"))
+    metres = geodesic_metres("start.vehicle_lat", "start.vehicle_lon", "vehicle_lat", "vehicle_lon")
+    # Asking what is near, not what is far, counts the null distance to the other side of the earth as far.
+    reports = reports.with_columns(away_at=F.when(metres <= LEFT_METRES, None).otherwise(F.col("timestamp")))
+    journeys = describe_journeys(reports, attributes, left_at="min(away_at)", **measures)
+    return journeys.drop("num_reports").withColumn("delay_secs", seconds_between(DEPARTURE, "left_at"))
 
 
 def departure_punctuality(locations: DataFrame) -> DataFrame:
     """When each journey first got ``LEFT_METRES`` from where it began, against its scheduled departure."""
-    reports = journey_reports(locations).scan(TIME_ORDER, start=group_first("struct(vehicle_lat, vehicle_lon)"))
-    reports = reports.with_columns(metres=geodesic_metres("start.vehicle_lat", "start.vehicle_lon", "vehicle_lat", "vehicle_lon"))
-    journeys = describe_journeys(
-        reports, ["operator_ref", "line_ref", "origin_ref", DEPARTURE], left_at=f"min(if(metres > {LEFT_METRES}, timestamp, NULL))"
-    )
     status = f"""CASE WHEN delay_secs IS NULL THEN 'not_seen_leaving' WHEN delay_secs < {EARLY_SECONDS} THEN 'early'
                       WHEN delay_secs > {LATE_SECONDS} THEN 'late' ELSE 'on_time' END"""
-    delayed = journeys.drop("num_reports").withColumn("delay_secs", seconds_between(DEPARTURE, "left_at"))
-    return delayed.withColumn("status", F.expr(status))
+    journeys = _departures(locations, ["operator_ref", "line_ref", "origin_ref", DEPARTURE])
+    return journeys.withColumn("status", F.expr(status))
+
+
+def line_punctuality(locations: DataFrame) -> DataFrame:
+    """Per operator, line and traffic period: how many journeys left early, on time and late, and by how much."""
+    keys = ["operator_ref", "line_ref", "period"]
+    journeys = departure_punctuality(locations).withColumn("period", part_of_day(DEPARTURE))
+    return Grouped.by(journeys.select(*keys, "status", "delay_secs"), keys, costly=True).aggregate(
+        num_journeys="count(*)",
+        **{status: f"count_if(status = '{status}')" for status in ("early", "on_time", "late", "not_seen_leaving")},
+        on_time_share="try_divide(count_if(status = 'on_time'), count(delay_secs))",
+        median_delay_secs=median("delay_secs"),
+        p90_delay_secs=Quantile("delay_secs", 0.9),
+    )
+
+
+def knock_on_delays(locations: DataFrame) -> DataFrame:
+    """How much of each late departure's delay passed while its bus was still on its previous journey.
+
+    A large ``inherited_secs`` points to a timetable with too little recovery time, not to the terminal.
+    """
+    journeys = _departures(locations, [*VEHICLE, DEPARTURE, "timestamp"], ended_at="max(timestamp)")
+    chained = Grouped.by(journeys.dropna(subset=VEHICLE), VEHICLE, costly=True).scan(
+        ["timestamp", JOURNEY], before=previous(f"struct({JOURNEY} AS journey, ended_at)")
+    )
+    overrun = F.greatest(seconds_between(DEPARTURE, "before.ended_at"), F.lit(0.0))
+    return chained.rows.where(F.col("delay_secs") > LATE_SECONDS).select(
+        JOURNEY,
+        *VEHICLE,
+        F.col("before.journey").alias("previous_journey"),
+        "delay_secs",
+        F.least(overrun, "delay_secs").alias("inherited_secs"),
+    )
 
 
 def line_headways(locations: DataFrame) -> DataFrame:
@@ -53,48 +86,3 @@ def line_headways(locations: DataFrame) -> DataFrame:
         observed_wait_secs="try_divide(sum(observed * observed), 2 * sum(observed))",
         scheduled_wait_secs="try_divide(sum(scheduled * scheduled), 2 * sum(scheduled))",
     ).where("num_journeys >= 2")
-
-
-def bus_bunching(locations: DataFrame, max_seconds: int = 30, max_metres: float = 200) -> DataFrame:
-    """Pairs of journeys of one line and direction that reported close together in time and space.
-
-    Reports meet only within boxes of time and space. Each lies in one box and looks into those within
-    its reach. The boxes are cut in three dimensions, so the poles and the date line need no care.
-    """
-    service = ["operator_ref", "line_ref", "direction_ref"]
-    tracks = journey_tracks(locations).rows.where(f"direction_ref IS NOT NULL AND NOT {AT_ZERO}")
-    report = f"struct({JOURNEY} AS journey, timestamp, vehicle_lat AS lat, vehicle_lon AS lon) AS report"
-    reports = materialise(tracks.selectExpr(*service, report))
-
-    lat, lon = F.radians("report.lat"), F.radians("report.lon")
-    axes = {
-        "box_t": (F.unix_seconds("report.timestamp"), max_seconds),
-        "box_x": (F.cos(lat) * F.cos(lon) * _INNER_RADIUS, max_metres),
-        "box_y": (F.cos(lat) * F.sin(lon) * _INNER_RADIUS, max_metres),
-        "box_z": (F.sin(lat) * _INNER_RADIUS, max_metres),
-    }
-    homes = reports.withColumns({axis: _box(value, reach) for axis, (value, reach) in axes.items()})
-    visitors = reports.withColumns(
-        {axis: F.sequence(_box(value - reach, reach), _box(value + reach, reach)) for axis, (value, reach) in axes.items()}
-    )
-    for axis in axes:
-        visitors = visitors.withColumn(axis, F.explode(axis))
-
-    met = salted_join(homes.withColumnRenamed("report", "a"), visitors.withColumnRenamed("report", "b"), [*axes, *service], "a")
-    close = (
-        met.where(f"a.journey < b.journey AND abs(unix_micros(a.timestamp) - unix_micros(b.timestamp)) <= {max_seconds * MICROS}")
-        .withColumn("metres", geodesic_metres("a.lat", "a.lon", "b.lat", "b.lon"))
-        .where(F.col("metres") <= max_metres)
-    )
-    measures = {
-        "close_pairs": "count(*)",
-        "first_time": "min(least(a.timestamp, b.timestamp))",
-        "last_time": "max(greatest(a.timestamp, b.timestamp))",
-        "min_metres": "min(metres)",
-    }
-    return close.groupBy(*named({"journey_a": "a.journey", "journey_b": "b.journey"})).agg(*named(measures))
-
-
-def _box(value: Column, reach: float) -> Column:
-    """Boxes eight times the reach keep both the copies and the strangers in a box few."""
-    return F.floor(value / (8 * max(reach, 1)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.keys import departure_hour
 from kerbside.functions.times import seconds_between, utc_date
-from kerbside.operators.cleaning import AT_ZERO, REPEAT_KEY, TIME_ORDER, USABLE, journey_reports
+from kerbside.operators.cleaning import AT_ZERO, HAS_JOURNEY, REPEAT_KEY, TIME_ORDER, USABLE, journey_reports
 from kerbside.scale.frames import join_null_safe, named
 from kerbside.scale.grouped import Grouped
 from kerbside.scale.scans import last_known, max_before
@@ -20,7 +20,7 @@ def location_quality(locations: DataFrame) -> DataFrame:
     faults = {
         "unusable": f"count(*) - count_if({USABLE})",
         "zero_positions": f"count_if({AT_ZERO})",
-        "keyless": f"count(*) - count(operator_ref, {DEPARTURE}, line_ref, vehicle_journey_ref)",
+        "keyless": f"count(*) - count_if({HAS_JOURNEY})",
         "no_direction": "count_if(direction_ref IS NULL)",
         "no_vehicle": "count_if(vehicle_ref IS NULL)",
         "bad_bearings": "count(*) - count_if(vehicle_bearing BETWEEN 0 AND 360)",

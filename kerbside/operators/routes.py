@@ -35,7 +35,7 @@ def routed_segments(locations: DataFrame) -> Grouped:
 
 def route_progress_profile(locations: DataFrame, mark_miles: float = 0.5) -> DataFrame:
     """Typical minutes needed to reach each mark along a route. Journeys with a position jump are left out."""
-    segments = routed_segments(locations).scan(TIME_ORDER, miles_before=sum_before("dist_miles"), top_mph=group_max("speed_mph"))
+    segments = routed_segments(locations).scan(TIME_ORDER, miles_before=sum_before("dist_miles"), top_mph=group_max("coalesce(speed_mph, double('inf'))"))
     first_mark, last_mark = f"floor(miles_before / {mark_miles}D) + 1", f"floor((miles_before + dist_miles) / {mark_miles}D)"
     crossings = segments.rows.where(f"top_mph <= {PLAUSIBLE_MPH} AND {first_mark} <= {last_mark}")
     marks = crossings.withColumn("mark", F.explode(F.expr(f"sequence(int({first_mark}), int({last_mark}))")))

@@ -5,26 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import seconds_between
+from kerbside.functions.times import floor_time, seconds_between
 from kerbside.scale.frames import named
 from kerbside.scale.grouped import Grouped
 from kerbside.scale.scans import max_before, sum_before
 
 
-def merge_spells(spells: DataFrame, keys: Sequence[str], max_gap_seconds: float, **measures: str) -> DataFrame:
+def merge_spells(spells: DataFrame, keys: Sequence[str], max_gap_seconds: int, **measures: str) -> DataFrame:
     """Join the spells of each key, from ``first_time`` to ``last_time``, that are at most the gap apart.
 
     A report is a spell of one instant. ``measures`` must be aggregates that can be applied to their own
     results; then merging stored spells with new reports equals starting again from all the reports.
     """
-    measures = {"last_time": "max(last_time)"} | measures
-    distinct = spells.groupBy(*keys, "first_time").agg(*named(measures))
+    measures = {"first_time": "min(first_time)", "last_time": "max(last_time)"} | measures
+    # Spells that start within one gap's length belong together, so they are folded before any ordering.
+    slots = spells.groupBy(floor_time("first_time", max_gap_seconds).alias("slot"), *keys).agg(*named(measures))
     silence = seconds_between("heard_until", "first_time")
     numbered = (
-        Grouped.by(distinct, keys, costly=True)
+        Grouped.by(slots, keys, costly=True)
         .scan(["first_time"], heard_until=max_before("last_time"))
         .with_columns(opens=F.when(silence <= max_gap_seconds, 0).otherwise(1))
         .scan(["first_time"], opened_before=sum_before("opens"))
     )
     merged = numbered.rows.groupBy(*keys, F.expr("opened_before + opens AS spell"))
-    return merged.agg(F.min("first_time").alias("first_time"), *named(measures)).drop("spell")
+    return merged.agg(*named(measures)).drop("spell")

@@ -82,6 +82,20 @@ STATIONARY_COUNTS_SQL = f"""WITH {sql.segments()}
     FROM (SELECT *, unnest([1, 2, 3, 5]) AS threshold_mph FROM segments) GROUP BY 1, 2"""
 
 
+def plausible_journey_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each journey's distance and speed with impossible jumps left out."""
+    return journeys.plausible_journey_totals(Inputs(spark, data_dir).locations)
+
+
+PLAUSIBLE_JOURNEY_TOTALS_SQL = f"""WITH {sql.segments()}
+    SELECT journey_date_line_ref, count(*) AS num_points, count(*) FILTER (speed_mph > 80) AS num_jumps,
+           sum(dist_miles) AS dist_total_miles,
+           coalesce(sum(dist_miles) FILTER (speed_mph <= 80), 0) AS plausible_miles,
+           coalesce(sum(time_hrs) FILTER (speed_mph <= 80), 0) AS plausible_hrs,
+           plausible_miles / nullif(plausible_hrs, 0) AS plausible_mph
+    FROM segments GROUP BY 1"""
+
+
 def journey_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes that each journey takes from its first cleaned report."""
     attributes = [name for name in JOURNEY_ATTRIBUTES.names if name != JOURNEY]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.scale.scratch import materialise
+
 BLOCK_ROWS = 2_000
 
 
@@ -15,7 +17,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity
     both sides repeat a key. Only keys that fill several blocks have their ``right`` rows copied.
     """
     counts = left.groupBy(*keys).count().where(F.col("count") > BLOCK_ROWS)
-    popular = counts.select(*keys, F.ceil(F.col("count") / BLOCK_ROWS).alias("_blocks"))
+    popular = materialise(counts.select(*keys, F.ceil(F.col("count") / BLOCK_ROWS).alias("_blocks")))
+    if popular.isEmpty():
+        return left.join(right, list(keys))
     blocks = F.coalesce("_blocks", F.lit(1))
     dealt = left.join(popular, list(keys), "left").withColumn("_block", F.pmod(F.xxhash64(identity), blocks))
     copied = right.join(popular, list(keys), "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))

@@ -34,14 +34,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them out and reading them back.
 
-    Unlike a checkpoint, the written table lets later steps prune columns and tells Spark its true size.
+    Unlike a checkpoint, the written table lets later steps prune columns, tells Spark its true size,
+    and can be read ``into`` another session.
     """
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -16,6 +16,7 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
 
 DEPARTURE = "origin_aimed_departure_time"
 JOURNEY = "journey_date_line_ref"
+JOURNEY_PARTS = ["operator_ref", DEPARTURE, "line_ref", "vehicle_journey_ref"]
 VEHICLE = ["operator_ref", "vehicle_ref"]
 ROUTE = ["line_ref", "origin_ref", "destination_ref"]
 

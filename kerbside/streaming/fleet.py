@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from kerbside.functions.keys import departure_hour
-from kerbside.functions.times import plus_seconds, utc_date
+from kerbside.functions.times import floor_time, plus_seconds, utc_date
 from kerbside.operators.cleaning import REPEAT_KEY, USABLE
 from kerbside.operators.spells import merge_spells
 from kerbside.scale.frames import join_null_safe, named, union_all
 from kerbside.scale.scratch import materialise
 from kerbside.schemas import LOCATION, LONG, TEXT, TIME, VEHICLE, schema_of
 from kerbside.sources.tables import Batch, Layout, Table, distinct_days
-from kerbside.streaming.live_table import LiveTable
+from kerbside.streaming.live_table import LiveAggregate, LiveTable
+
+_FIX = StructType([column for column in LOCATION if column.name in REPEAT_KEY])
 
 
 def combine_deliveries(*deliveries: DataFrame) -> DataFrame:
@@ -25,34 +27,31 @@ def combine_deliveries(*deliveries: DataFrame) -> DataFrame:
 class DistinctReports(LiveTable):
     """Each position once, however long after it its repeats arrive."""
 
-    layout = Layout(schema_of(schema_of(hour=TIME), StructType([LOCATION[name] for name in REPEAT_KEY[1:]]), id=LONG), "hour")
-
-    def reduce(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.withColumn("hour", departure_hour()).groupBy(*REPEAT_KEY).agg(F.min("id").alias("id"))
+    layout = Layout(schema_of(schema_of(hour=TIME), _FIX, id=LONG), "hour")
 
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
+        fixes = arrivals.withColumn("hour", departure_hour()).groupBy(*REPEAT_KEY).agg(F.min("id").alias("id"))
         if not result.is_empty:
-            seen = result.read(distinct_days(arrivals, utc_date("hour")))
-            # Finding the matches first lets a small batch be broadcast instead of the stored days being shuffled.
-            arrivals = join_null_safe(arrivals, join_null_safe(seen, arrivals, REPEAT_KEY, "left_semi"), REPEAT_KEY, "left_anti")
-        result.append(arrivals, batch)
+            fixes = materialise(fixes)
+            stored = result.read(distinct_days(fixes, utc_date("hour")))
+            # Finding the matches first spares the stored days a shuffle when Spark finds the batch small.
+            seen = join_null_safe(stored, fixes, REPEAT_KEY, "left_semi")
+            fixes = join_null_safe(fixes, seen, REPEAT_KEY, "left_anti")
+        result.append(fixes, batch)
 
 
-class LastKnownPositions(LiveTable):
-    """The latest usable report of every vehicle ever seen. Spark's state holds one row per vehicle."""
+class LastKnownPositions(LiveAggregate):
+    """The latest usable report of every vehicle ever seen."""
 
     layout = Layout(schema_of(LOCATION, first_seen=TIME))
-    output_mode = "update"
+    keys = VEHICLE
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
+    def aggregate(self, rows: DataFrame) -> DataFrame:
         order = [name for name in ("timestamp", "id", "precedence") if name in rows.columns]
         latest = F.max_by(F.struct(*LOCATION.names), F.struct(*order))
         vehicles = rows.where(USABLE).dropna(subset=VEHICLE).groupBy(*VEHICLE)
         return vehicles.agg(latest.alias("latest"), F.min("timestamp").alias("first_seen")).select("latest.*", "first_seen")
 
-    def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
-        result.upsert(arrivals, VEHICLE, batch=batch)
-
 
 @dataclass(frozen=True)
 class VehicleSessions(LiveTable):
@@ -69,27 +68,31 @@ class VehicleSessions(LiveTable):
         "end_date",
     )
 
-    def reduce(self, arrivals: DataFrame) -> DataFrame:
-        instant = {"first_time": "timestamp", "last_time": "timestamp", "reports": "1L", "lines": "array_compact(array(line_ref))"}
-        return self._merge(arrivals.dropna(subset=[*VEHICLE, "timestamp"]).select(*VEHICLE, *named(instant)))
-
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
+        fresh = self._merge(self._by_line_and_slot(arrivals))
         if result.is_empty:
-            result.append(arrivals, batch)
+            result.append(fresh, batch)
             return
-        reach = arrivals.groupBy(*VEHICLE).agg(
+        fresh = materialise(fresh)
+        reach = fresh.groupBy(*VEHICLE).agg(
             plus_seconds(F.min("first_time"), -self.max_gap_seconds).alias("since"),
             plus_seconds(F.max("last_time"), self.max_gap_seconds).alias("until"),
         )
         (first_day,) = reach.select(utc_date(F.min("since"))).first()
         stored = result.read([day for day in result.days if first_day and day >= first_day])
         touched = materialise(stored.join(reach, VEHICLE).where("last_time >= since AND first_time <= until").to(self.layout.schema))
-        result.upsert(self._merge(touched.unionByName(arrivals)), [*VEHICLE, "first_time"], touched, batch)
+        result.upsert(self._merge(touched.unionByName(fresh)), [*VEHICLE, "first_time"], touched, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         columns = {"session_start": "first_time", "session_end": "last_time", "reports": "reports", "num_lines": "bigint(size(lines))"}
         return super().read(spark).select(*VEHICLE, *named(columns))
 
+    def _by_line_and_slot(self, arrivals: DataFrame) -> DataFrame:
+        reports = arrivals.dropna(subset=[*VEHICLE, "timestamp"])
+        slots = reports.groupBy(*VEHICLE, "line_ref", floor_time("timestamp", self.max_gap_seconds))
+        measures = {"first_time": "min(timestamp)", "last_time": "max(timestamp)", "reports": "count(*)"}
+        return slots.agg(*named(measures)).withColumn("lines", F.array_compact(F.array("line_ref")))
+
     def _merge(self, sessions: DataFrame) -> DataFrame:
         lines = "array_distinct(flatten(collect_set(lines)))"
         return merge_spells(sessions, VEHICLE, self.max_gap_seconds, reports="sum(reports)", lines=lines)

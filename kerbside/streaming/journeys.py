@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.keys import departure_hour, lane
 from kerbside.functions.times import hours_between, seconds_between, utc_date
-from kerbside.operators.cleaning import TIME_ORDER, USABLE, with_journey_keys
+from kerbside.operators.cleaning import HAS_JOURNEY, TIME_ORDER, USABLE, with_journey_keys
 from kerbside.operators.journeys import locations_to_journeys
 from kerbside.operators.spells import merge_spells
 from kerbside.plans.summaries import in_lanes_of
@@ -30,7 +30,7 @@ _SIGHTINGS = Layout(schema_of(_ROUTED, timestamp=TIME, id=LONG), "hour")
 
 
 def _keyed_reports(rows: DataFrame) -> DataFrame:
-    return with_journey_keys(rows.where(USABLE)).where(f"{JOURNEY} IS NOT NULL")
+    return with_journey_keys(rows.where(f"{USABLE} AND {HAS_JOURNEY}"))
 
 
 def _same_journeys(table: Table, arrivals: DataFrame) -> DataFrame:
@@ -46,10 +46,8 @@ class JourneySummaries(LiveTable):
 
     layout = Layout(schema_of(SUMMARY, lane=LONG), "hour")
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"{USABLE} AND {DEPARTURE} IS NOT NULL AND line_ref IS NOT NULL")
-
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
+        arrivals = arrivals.where(USABLE).dropna(subset=[DEPARTURE, "line_ref"])
         reports = Table(arrivals.sparkSession, f"{self.folder}/reports", _REPORTS)
         reports.append(arrivals, batch)
         fresh = locations_to_journeys(in_lanes_of(reports.read(), arrivals)).withColumn("lane", lane())
@@ -71,24 +69,23 @@ class SignalGaps(LiveTable):
 
     layout = Layout(schema_of(_KEYED, gap_start=TIME, gap_end=TIME, seconds=REAL, last_lat=REAL, last_lon=REAL), "hour")
 
-    def reduce(self, arrivals: DataFrame) -> DataFrame:
+    def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
         last_fix = "struct(timestamp, ~id AS seniority, vehicle_lat AS lat, vehicle_lon AS lon)"
         instant = {"first_time": "timestamp", "last_time": "timestamp", "last_fix": last_fix}
-        return self._merge(_keyed_reports(arrivals).select(*_KEYS, *named(instant)))
-
-    def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
+        merged = fresh = materialise(self._merge(_keyed_reports(arrivals).select(*_KEYS, *named(instant))))
         spells = Table(arrivals.sparkSession, f"{self.folder}/spells", _SPELLS)
-        merged = arrivals if spells.is_empty else self._merge(_same_journeys(spells, arrivals).to(_SPELLS.schema).unionByName(arrivals))
-        spells.upsert(merged, [JOURNEY], arrivals, batch)
+        if not spells.is_empty:
+            merged = self._merge(_same_journeys(spells, fresh).to(_SPELLS.schema).unionByName(fresh))
+        spells.upsert(merged, [JOURNEY], fresh, batch)
 
-        current = Grouped.by(_same_journeys(spells, arrivals), _KEYS).scan(["first_time"], gap_end=following("first_time"))
+        current = Grouped.by(_same_journeys(spells, fresh), _KEYS).scan(["first_time"], gap_end=following("first_time"))
         gap = {
             "gap_start": "last_time",
             "seconds": seconds_between("last_time", "gap_end"),
             "last_lat": "last_fix.lat",
             "last_lon": "last_fix.lon",
         }
-        result.upsert(current.rows.where("gap_end IS NOT NULL").select("*", *named(gap)), [JOURNEY], arrivals, batch)
+        result.upsert(current.rows.where("gap_end IS NOT NULL").select("*", *named(gap)), [JOURNEY], fresh, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return super().read(spark).drop("hour")
@@ -115,21 +112,20 @@ class OverrunAlerts(LiveTable):
 
     layout = Layout(schema_of(_ROUTED, usual_hrs=REAL, started_at=TIME, alert_at=TIME, last_seen=TIME), "hour")
 
-    def reduce(self, arrivals: DataFrame) -> DataFrame:
-        first = F.min(F.struct("id", *ROUTE)).alias("first")
-        return _keyed_reports(arrivals).groupBy("timestamp", *_KEYS).agg(first).select(*_KEYS, "timestamp", "first.*")
-
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
+        instants = _keyed_reports(arrivals).groupBy("timestamp", *_KEYS)
+        firsts = instants.agg(F.min(F.struct("id", *ROUTE)).alias("first"))
+        fresh = materialise(firsts.select(*_KEYS, "timestamp", "first.*"))
         sightings = Table(arrivals.sparkSession, f"{self.folder}/sightings", _SIGHTINGS)
-        sightings.append(arrivals, batch)
+        sightings.append(fresh, batch)
 
         start = group_first(f"struct(timestamp AS started_at, {', '.join(ROUTE)})")
-        reports = Grouped.by(_same_journeys(sightings, arrivals), _KEYS).scan(TIME_ORDER, start=start).rows
+        reports = Grouped.by(_same_journeys(sightings, fresh), _KEYS).scan(TIME_ORDER, start=start).rows
         timed = reports.select(*_KEYS, "timestamp", "start.*").join(self.usual, ROUTE)
         overdue = timed.where(hours_between("started_at", "timestamp") > F.col("usual_hrs") * self.factor)
         times = {"alert_at": "min(timestamp)", "last_seen": "max(timestamp)"}
         alerts = overdue.groupBy(*_KEYS, *ROUTE, "usual_hrs", "started_at").agg(*named(times))
-        result.upsert(alerts, [JOURNEY], arrivals.select(*_KEYS).distinct(), batch)
+        result.upsert(alerts, [JOURNEY], fresh.select(*_KEYS).distinct(), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return super().read(spark).drop("hour")

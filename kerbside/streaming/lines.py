@@ -11,28 +11,25 @@ from kerbside.scale.frames import join_null_safe, named
 from kerbside.scale.scratch import materialise
 from kerbside.schemas import LONG, REAL, TEXT, TIME, VEHICLE, schema_of
 from kerbside.sources.tables import Batch, Layout, Table, distinct_days
-from kerbside.streaming.live_table import LiveTable
+from kerbside.streaming.live_table import LiveAggregate, LiveTable
 
 _PRESENCE = Layout(
     schema_of(slot=TIME, line_ref=TEXT, operator_ref=TEXT, vehicle_ref=TEXT, reports=LONG, latest_report=TIME), "slot", "report_date"
 )
 
 
-class LineHourReport(LiveTable):
-    """The line-by-hour report over a stream of journey summaries. Spark's state holds one row per report row."""
+class LineHourReport(LiveAggregate):
+    """The line-by-hour report over a stream of journey summaries."""
 
     layout = Layout(
         schema_of(hour=TIME, line_ref=TEXT, direction_ref=TEXT, **{name: LONG if name in COUNT_MEASURES else REAL for name in REPORT_MEASURES}),
         "hour",
     )
-    output_mode = "update"
+    keys = ["hour", *LINE_AND_DIRECTION]
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
+    def aggregate(self, rows: DataFrame) -> DataFrame:
         return line_hour_report(rows)
 
-    def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
-        result.upsert(arrivals, ["hour", *LINE_AND_DIRECTION], batch=batch)
-
 
 @dataclass(frozen=True)
 class LineActivity(LiveTable):
@@ -50,17 +47,16 @@ class LineActivity(LiveTable):
         "window_date",
     )
 
-    def reduce(self, arrivals: DataFrame) -> DataFrame:
-        slots = arrivals.where("timestamp IS NOT NULL").groupBy(floor_time("timestamp", self.slot_seconds).alias("slot"), "line_ref", *VEHICLE)
-        return slots.agg(F.count("*").alias("reports"), F.max("timestamp").alias("latest_report"))
-
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
+        timed = arrivals.where("timestamp IS NOT NULL").withColumn("slot", floor_time("timestamp", self.slot_seconds))
+        counts = {"reports": "count(*)", "latest_report": "max(timestamp)"}
+        present = materialise(timed.groupBy("slot", "line_ref", *VEHICLE).agg(*named(counts)))
         presence = Table(arrivals.sparkSession, f"{self.folder}/presence", _PRESENCE)
-        presence.append(arrivals, batch)
+        presence.append(present, batch)
 
         keys = ["window_start", "line_ref"]
         window_end = plus_seconds("window_start", self.slots * self.slot_seconds)
-        touched = materialise(self._in_windows(arrivals).select(*keys).distinct())
+        touched = materialise(self._in_windows(present).select(*keys).distinct())
         days = distinct_days(touched, F.explode(F.sequence(utc_date("window_start"), utc_date(window_end))))
         members = join_null_safe(self._in_windows(presence.read(days)), touched, keys, "left_semi")
         measures = {"reports": "sum(reports)", "vehicles": "count(DISTINCT operator_ref, vehicle_ref)", "latest_report": "max(latest_report)"}

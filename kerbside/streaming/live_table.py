@@ -24,15 +24,14 @@ class LiveTable(ABC):
     folder: str
 
     layout: ClassVar[Layout]
-    output_mode: ClassVar[str] = "append"
 
     def start(self, rows: DataFrame, pause_seconds: float | None = None) -> StreamingQuery:
         """Follow the stream ``rows``, from where the last run stopped. Without a pause, end once caught up."""
 
         def write(arrivals: DataFrame, batch: Batch) -> None:
-            self.update(materialise(self.reduce(arrivals)), self.result(arrivals.sparkSession), batch)
+            self.update(arrivals, self.result(arrivals.sparkSession), batch)
 
-        return start_stream(self.prepare(rows), self.folder, write, pause_seconds, self.output_mode)
+        return start_stream(rows, self.folder, write, pause_seconds)
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Process everything that has arrived on the stream ``rows``, and return the result."""
@@ -47,14 +46,29 @@ class LiveTable(ABC):
         """The result as of the last finished batch."""
         return self.result(spark).read().select(*self.layout.schema.names)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """The part of the job that runs as streaming operators."""
-        return rows
-
-    def reduce(self, arrivals: DataFrame) -> DataFrame:
-        """Shrink a batch to what ``update`` needs."""
-        return arrivals
-
     @abstractmethod
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
         """Apply a batch. After a stop it is applied again, so every write must carry ``batch``."""
+
+
+class LiveAggregate(LiveTable):
+    """A live table that is a streaming aggregation by ``keys``. Spark's state holds one row per result row."""
+
+    keys: ClassVar[list[str]]
+
+    def start(self, rows: DataFrame, pause_seconds: float | None = None) -> StreamingQuery:
+        spark = rows.sparkSession
+
+        def write(changed: DataFrame, batch: Batch) -> None:
+            # The state moves on only if a batch is computed in full, also one that the table has already.
+            # Its own session has adaptive execution off, so the rest of the work leaves it.
+            self.update(materialise(changed, into=spark), self.result(spark), batch)
+
+        return start_stream(self.aggregate(rows), self.folder, write, pause_seconds, mode="update")
+
+    def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
+        result.upsert(arrivals, self.keys, batch=batch)
+
+    @abstractmethod
+    def aggregate(self, rows: DataFrame) -> DataFrame:
+        """The streaming aggregation."""

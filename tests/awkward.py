@@ -31,6 +31,7 @@ _FAULTS = [
     {"vehicle_lon": "-INF", "timestamp": ""},
     {"timestamp": "2024-02-30T08:00:00Z"},
     {"vehicle_ref": ""},
+    {"origin_aimed_departure_time": "0001-01-01T00:00:00"},
     {"line_name": "𝒜" * 10},
     {"line_name": " ten chars ", "entry_id": "e" * 51},
     {"destination_name": "<![CDATA[\"<North>\"]]> &amp; back"},
