@@ -35,7 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter)
+        sub = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+        )
         sub.add_argument("home", help="folder that holds the tables, snapshots and checkpoints")
         sub.set_defaults(run=run)
         return sub
@@ -47,27 +49,45 @@ def _parser() -> argparse.ArgumentParser:
     ingest, collect = command("ingest", _ingest), command("collect", _collect)
     for sub in (ingest, collect):
         sub.add_argument("polls", help="where fetched polls land")
-        sub.add_argument("--format", choices=["xml", "parquet"], default="xml", help="one file per poll, or a table of polls")
-    collect.add_argument("--operators", nargs="+", default=[], metavar="CODE", help="feeds to follow; all if none is given")
+        sub.add_argument(
+            "--format", choices=["xml", "parquet"], default="xml", help="one file per poll, or a table of polls"
+        )
+    collect.add_argument(
+        "--operators", nargs="+", default=[], metavar="CODE", help="feeds to follow; all if none is given"
+    )
     collect.add_argument("--store", action="store_true", help="append reports to the location table")
     collect.add_argument("--publish", action="store_true", help="publish gzipped snapshots")
-    collect.add_argument("--published-name", default=FeedCollector.published_name, help="file name of a published snapshot")
-    collect.add_argument("--publish-interval", type=int, default=FeedCollector.publish_interval, help="successful polls per publication")
-    collect.add_argument("--pause", type=float, default=FeedCollector.pause_seconds, help="seconds between looks for new polls")
+    collect.add_argument(
+        "--published-name", default=FeedCollector.published_name, help="file name of a published snapshot"
+    )
+    collect.add_argument(
+        "--publish-interval", type=int, default=FeedCollector.publish_interval, help="successful polls per publication"
+    )
+    collect.add_argument(
+        "--pause", type=float, default=FeedCollector.pause_seconds, help="seconds between looks for new polls"
+    )
     collect.add_argument("--once", action="store_true", help="stop after the polls that have landed so far")
 
     summarise = command("summarise", _summarise)
-    summarise.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="the date that counts as today")
+    summarise.add_argument(
+        "--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="the date that counts as today"
+    )
     summarise.add_argument("--backfill", action="store_true", help="summarise every date but the last in the data")
     summarise.add_argument("--previous-day", action="store_true", help="summarise the day before the run date")
     summarise.add_argument("--publish-to", metavar="FOLDER", help="publish the daily report there")
-    summarise.add_argument("--detailed-days", type=int, default=DETAILED_DAYS, help="day count of the report's hourly section")
-    summarise.add_argument("--summary-days", type=int, default=SUMMARY_DAYS, help="day count of its hour-of-day section")
+    summarise.add_argument(
+        "--detailed-days", type=int, default=DETAILED_DAYS, help="day count of the report's hourly section"
+    )
+    summarise.add_argument(
+        "--summary-days", type=int, default=SUMMARY_DAYS, help="day count of its hour-of-day section"
+    )
 
     command("merge-late", _merge_late).add_argument("delivery", help="Parquet delivery of late reports")
     compact = command("compact", _compact)
     compact.add_argument("--delivery", help="Parquet delivery of late reports to fold in")
-    compact.add_argument("--dates", nargs="+", type=date.fromisoformat, help="departure dates to rewrite; all if none is given")
+    compact.add_argument(
+        "--dates", nargs="+", type=date.fromisoformat, help="departure dates to rewrite; all if none is given"
+    )
     command("superseded", _superseded)
     return parser
 
@@ -84,7 +104,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a batch of polls into the location table."""
-    polls = inputs.read_poll_files(spark, options.polls) if options.format == "xml" else inputs.read_parquet(spark, options.polls, schemas.POLL)
+    polls = (
+        inputs.read_poll_files(spark, options.polls)
+        if options.format == "xml"
+        else inputs.read_parquet(spark, options.polls, schemas.POLL)
+    )
     ingest_polls(polls, _table(spark, options, "locations"), _table(spark, options, "quarantine"))
 
 
@@ -100,7 +124,11 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
         options.publish_interval,
     )
     is_xml = options.format == "xml"
-    polls = inputs.stream_poll_files(spark, options.polls) if is_xml else inputs.stream_parquet(spark, options.polls, schemas.POLL)
+    polls = (
+        inputs.stream_poll_files(spark, options.polls)
+        if is_xml
+        else inputs.stream_parquet(spark, options.polls, schemas.POLL)
+    )
     collector.start(polls).awaitTermination()
 
 
@@ -126,7 +154,9 @@ def _merge_late(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the location table into few files and without repeats."""
     locations = _table(spark, options, "locations")
-    delivery = inputs.read_parquet(spark, options.delivery, schemas.LOCATION) if options.delivery else locations.read([])
+    delivery = (
+        inputs.read_parquet(spark, options.delivery, schemas.LOCATION) if options.delivery else locations.read([])
+    )
     compact_locations(delivery, locations, options.dates)
 
 

@@ -4,7 +4,7 @@
 case, and cannot list elements that its schema doesn't know.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
 
 import pyarrow as pa
@@ -33,7 +33,8 @@ FIELD_PATHS = {
 }
 
 _ACTIVITIES_IN_ANY_NAMESPACE = "/".join(f"{{*}}{name}" for name in ACTIVITY_PATH.split("/"))
-_PARENT_PATHS = {path.rpartition("/")[0] for path in FIELD_PATHS.values()}
+_FIELDS = [path.rpartition("/") for path in FIELD_PATHS.values()]
+_PARENTS = {parent: parent.rpartition("/") for parent, _, _ in sorted(_FIELDS) if parent}
 
 
 def activity_texts(payload: str) -> Column:
@@ -57,7 +58,7 @@ def _activity_leaves(payloads: pa.Array) -> pa.Array:
     return pa.array([_describe(payload, _leaves) for payload in payloads], pa.list_(pa.map_(pa.string(), pa.bool_())))
 
 
-def _describe(payload: pa.BinaryScalar, describe_activity) -> list | None:
+def _describe(payload: pa.BinaryScalar, describe_activity: Callable[[Element], object]) -> list | None:
     try:
         root = fromstring(payload.as_py() or b"", XMLParser(encoding="utf-8"))
     except ParseError:
@@ -65,27 +66,25 @@ def _describe(payload: pa.BinaryScalar, describe_activity) -> list | None:
     return [describe_activity(activity) for activity in root.iterfind(_ACTIVITIES_IN_ANY_NAMESPACE)]
 
 
-def _children(prefix: str, parent: Element) -> Iterator[tuple[str, Element]]:
-    return ((prefix + child.tag.rpartition("}")[2], child) for child in parent)
+def _first_by_name(elements: Sequence[Element]) -> dict[str, Element]:
+    return {element.tag.rpartition("}")[2]: element for element in elements[::-1]}
 
 
 def _texts(activity: Element) -> list[str | None]:
-    first_text: dict[str, str] = {}
-    pending = [("", activity)]
-    while pending:
-        for path, element in _children(*pending.pop()):
-            if path not in first_text:
-                first_text[path] = element.text or ""
-                if path in _PARENT_PATHS:
-                    pending.append((f"{path}/", element))
-    return [first_text.get(path) for path in FIELD_PATHS.values()]
+    children = {"": _first_by_name(activity)}
+    for path, (parent, _, name) in _PARENTS.items():
+        children[path] = _first_by_name(children[parent].get(name, ()))
+    fields = [children[parent].get(name) for parent, _, name in _FIELDS]
+    return [None if field is None else field.text or "" for field in fields]
 
 
 def _leaves(activity: Element) -> dict[str, bool]:
     filled: dict[str, bool] = {}
     pending = [("", activity)]
     while pending:
-        for path, element in _children(*pending.pop()):
+        prefix, parent = pending.pop()
+        for element in parent:
+            path = prefix + element.tag.rpartition("}")[2]
             if len(element):
                 pending.append((f"{path}/", element))
             else:

@@ -47,7 +47,9 @@ class FactorModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the positive prediction as ``name``. Unseen values have no effect; an untrained model gives no rows."""
-        rows = rows.withColumn(name, F.lit(max(self.baseline or 0.0, self.floor))).where(F.lit(self.baseline is not None))
+        rows = rows.withColumn(name, F.lit(max(self.baseline or 0.0, self.floor))).where(
+            F.lit(self.baseline is not None)
+        )
         for level, factors in zip(self.levels, self.factors):
             joined = rows.select("*", _key(level)).join(factors, "level_key", "left")
             rows = joined.withColumn(name, F.expr(f"{name} * coalesce(factor, 1D)")).drop("level_key", "factor")

@@ -21,7 +21,9 @@ _FEATURES = ["logged_on", "lead_minutes", "operator_ref", "line", "time_slot"]
 _MAX_LEAD_MINUTES = 10.0
 
 
-def predict_late_departure(locations: DataFrame, model_folder: str, start: date, end: date, hashed_features: int = 1 << 14) -> DataFrame:
+def predict_late_departure(
+    locations: DataFrame, model_folder: str, start: date, end: date, hashed_features: int = 1 << 14
+) -> DataFrame:
     """Fit a logistic regression to the journeys before ``start``, save it, and score those up to ``end``.
 
     Its inputs are known at the scheduled time: the line, the time of day, and whether and for how long
@@ -35,7 +37,9 @@ def predict_late_departure(locations: DataFrame, model_folder: str, start: date,
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=hashed_features)
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)
     with replacing_folder(locations.sparkSession, model_folder) as path:
-        Pipeline(stages=[hasher, regression]).fit(training.withColumn("label", F.col("is_late").cast("double"))).save(path)
+        Pipeline(stages=[hasher, regression]).fit(
+            training.withColumn("label", F.col("is_late").cast("double"))
+        ).save(path)
 
     scored = PipelineModel.load(model_folder).transform(departing_between(journeys, start, end))
     return scored.select(JOURNEY, "is_late", vector_to_array("probability")[1].alias("late_probability"))
@@ -43,7 +47,9 @@ def predict_late_departure(locations: DataFrame, model_folder: str, start: date,
 
 def _examples(locations: DataFrame) -> DataFrame:
     ahead = locations.where(F.col("timestamp") < F.col(DEPARTURE))
-    leads = ahead.groupBy(journey_key().alias(JOURNEY)).agg(F.max(seconds_between("timestamp", DEPARTURE)).alias("lead"))
+    leads = ahead.groupBy(journey_key().alias(JOURNEY)).agg(
+        F.max(seconds_between("timestamp", DEPARTURE)).alias("lead")
+    )
     journeys = departure_punctuality(locations).where("delay_secs IS NOT NULL").join(leads, JOURNEY, "left")
     return journeys.select(
         JOURNEY,

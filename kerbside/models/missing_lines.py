@@ -33,7 +33,9 @@ def infer_missing_line(locations: DataFrame, held_out_date: date | None = None)
     is_open = F.col("line_ref").isNull() | utc_date(DEPARTURE).eqNullSafe(held_out_date)
     training, unknown = trips.where(~is_open), trips.where(is_open)
 
-    votes = unknown.select("trip_id", "operator_ref", F.explode("cells").alias("cell")).join(_evidence(training), ["operator_ref", "cell"])
+    votes = unknown.select("trip_id", "operator_ref", F.explode("cells").alias("cell")).join(
+        _evidence(training), ["operator_ref", "cell"]
+    )
     scores = votes.groupBy("trip_id", "line_ref").agg(F.sum("weight").alias("score"))
     likeliest = scores.groupBy("trip_id").agg(F.expr("max(struct(score, line_ref)).line_ref AS likeliest"))
     frequencies = training.groupBy("operator_ref", "line_ref").count()
@@ -41,7 +43,9 @@ def infer_missing_line(locations: DataFrame, held_out_date: date | None = None)
     return (
         unknown.join(likeliest, "trip_id", "left")
         .join(commonest, "operator_ref", "left")
-        .selectExpr("trip_id", "operator_ref", "line_ref", "num_reports", "coalesce(likeliest, commonest) AS predicted_line_ref")
+        .selectExpr(
+            "trip_id", "operator_ref", "line_ref", "num_reports", "coalesce(likeliest, commonest) AS predicted_line_ref"
+        )
     )
 
 

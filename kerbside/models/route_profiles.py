@@ -20,8 +20,12 @@ PERIODS = ["morning", "midday", "evening", "off_hours"]
 def route_speed_profiles(summaries: DataFrame) -> DataFrame:
     """Each route's median speed in every period of the day, over its median for all day; 1 if it has none."""
     speeds = summaries.dropna(subset=ROUTE).where(f"num_points >= {MIN_SEGMENTS} AND speed_med_mph > 0")
-    split = speeds.withColumns({period: F.when(part_of_day("hour") == period, F.col("speed_med_mph")) for period in PERIODS})
-    medians = Grouped.by(split, ROUTE).aggregate(all_day=median("speed_med_mph"), **{period: median(period) for period in PERIODS})
+    split = speeds.withColumns(
+        {period: F.when(part_of_day("hour") == period, F.col("speed_med_mph")) for period in PERIODS}
+    )
+    medians = Grouped.by(split, ROUTE).aggregate(
+        all_day=median("speed_med_mph"), **{period: median(period) for period in PERIODS}
+    )
     return medians.select(*ROUTE, *named({period: f"coalesce({period} / all_day, 1D)" for period in PERIODS}))
 
 

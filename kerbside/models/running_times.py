@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.grid import STREET_GRID
-from kerbside.functions.times import HOUR, MINUTE, WEEK, as_utc, hour_of_day, is_weekend, part_of_day, plus_seconds, seconds_between
+from kerbside.functions.times import (
+    HOUR,
+    MINUTE,
+    WEEK,
+    as_utc,
+    hour_of_day,
+    is_weekend,
+    part_of_day,
+    plus_seconds,
+    seconds_between,
+)
 from kerbside.models.factors import FactorModel
 from kerbside.operators.cleaning import departing_between, journey_tracks
 from kerbside.operators.service import MIN_SEGMENTS
@@ -19,7 +29,9 @@ _RECENT = timedelta(days=14)
 
 
 def _with_calendar(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"weekend": is_weekend("hour"), "hour_num": hour_of_day("hour"), "period": part_of_day("hour")})
+    return rows.withColumns(
+        {"weekend": is_weekend("hour"), "hour_num": hour_of_day("hour"), "period": part_of_day("hour")}
+    )
 
 
 def predict_journey_time(summaries: DataFrame, model_folder: str, start: date, end: date) -> DataFrame:
@@ -31,7 +43,9 @@ def predict_journey_time(summaries: DataFrame, model_folder: str, start: date, e
 
     model = FactorModel.load(summaries.sparkSession, model_folder)
     predicted = model.predict(departing_between(journeys, start, end, "hour"), "predicted_hrs")
-    return predicted.select(JOURNEY, F.col("time_total_hrs").alias("actual_hrs"), model.baseline_as("baseline_hrs"), "predicted_hrs")
+    return predicted.select(
+        JOURNEY, F.col("time_total_hrs").alias("actual_hrs"), model.baseline_as("baseline_hrs"), "predicted_hrs"
+    )
 
 
 def predict_remaining_time(locations: DataFrame, model_folder: str, start: date, end: date) -> DataFrame:
@@ -82,5 +96,9 @@ def forecast_line_speed(summaries: DataFrame, start: date) -> DataFrame:
 
     lines = Grouped.by(training, ["line_ref"]).aggregate(baseline_mph=median("actual_mph"))
     week = lines.withColumn("offset", F.explode(F.expr(f"sequence(0, {WEEK - HOUR}, {HOUR})")))
-    forecast = model.predict(with_features(week.withColumn("hour", plus_seconds(F.lit(cutoff), F.col("offset")))), "forecast_mph")
-    return forecast.join(speeds, ["line_ref", "hour"], "left").select("line_ref", "hour", "actual_mph", "baseline_mph", "forecast_mph")
+    forecast = model.predict(
+        with_features(week.withColumn("hour", plus_seconds(F.lit(cutoff), F.col("offset")))), "forecast_mph"
+    )
+    return forecast.join(speeds, ["line_ref", "hour"], "left").select(
+        "line_ref", "hour", "actual_mph", "baseline_mph", "forecast_mph"
+    )

@@ -24,7 +24,9 @@ TIME_ORDER = ["timestamp", "id"]
 MIN_REPORTS = 2
 
 
-def departing_between(rows: DataFrame, start: date | datetime, end: date | datetime, column: str = DEPARTURE) -> DataFrame:
+def departing_between(
+    rows: DataFrame, start: date | datetime, end: date | datetime, column: str = DEPARTURE
+) -> DataFrame:
     """Rows with ``start <= column < end``. Selecting by departure keeps journeys that cross midnight whole."""
     start, end = as_utc(start), as_utc(end)
     if "departure_date" in rows.columns:

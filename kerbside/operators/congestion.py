@@ -41,7 +41,11 @@ def congestion_grid(locations: DataFrame) -> DataFrame:
     """Speed and standing time per grid cell and hour of day, leaving out silences and impossible jumps."""
     segments = group_segments(locations).rows
     plausible = (seconds_between("start_time", "timestamp") <= MAX_GAP_SECONDS) & (F.col("speed_mph") <= PLAUSIBLE_MPH)
-    place = {"cell_y": STREET_GRID.y("start_lat"), "cell_x": STREET_GRID.x("start_lon"), "hour_num": hour_of_day("start_time")}
+    place = {
+        "cell_y": STREET_GRID.y("start_lat"),
+        "cell_x": STREET_GRID.x("start_lon"),
+        "hour_num": hour_of_day("start_time"),
+    }
     measures = {
         "num_segments": "count(*)",
         "num_journeys": f"count(DISTINCT {JOURNEY})",
@@ -67,7 +71,9 @@ def stationary_hotspots(locations: DataFrame, min_journeys: int = 3) -> DataFram
     dense = visits.groupBy("node").count().where(F.col("count") >= min_journeys).select("node")
     # Looking east and at the three cells to the north finds every touching pair once.
     steps = [1, STOP_GRID.row_stride - 1, STOP_GRID.row_stride, STOP_GRID.row_stride + 1]
-    neighbours = dense.select(F.col("node").alias("a"), F.explode(F.array(*[F.col("node") + step for step in steps])).alias("b"))
+    neighbours = dense.select(
+        F.col("node").alias("a"), F.explode(F.array(*[F.col("node") + step for step in steps])).alias("b")
+    )
     hotspots = connected_components(dense, neighbours.join(dense.toDF("b"), "b"))
 
     measures = {

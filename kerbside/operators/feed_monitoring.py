@@ -71,7 +71,11 @@ def feed_outages(polls: DataFrame, min_seconds: float = 60) -> DataFrame:
 
 def report_staleness(polls: DataFrame, stale_seconds: float = 120) -> DataFrame:
     """Per feed and line, how old the positions were when they were fetched."""
-    ages = parse_polls(polls).where(VALID).select("feed", "line_ref", seconds_between("timestamp", "polled_at").alias("age"))
+    ages = (
+        parse_polls(polls)
+        .where(VALID)
+        .select("feed", "line_ref", seconds_between("timestamp", "polled_at").alias("age"))
+    )
     return Grouped.by(ages, ["feed", "line_ref"], costly=True).aggregate(
         activities="count(*)",
         median_secs=median("age"),
@@ -86,7 +90,9 @@ def feed_element_census(polls: DataFrame) -> DataFrame:
     """Which leaf elements each feed's activities hold, known or not, how often and since when."""
     activities = use_all_cores(polls).select("feed", "polled_at", F.explode(activity_leaves("payload")).alias("leaves"))
     # No element has an empty path, so that path is free to count the activities themselves.
-    leaves = activities.selectExpr("feed", "polled_at", "explode(map_concat(leaves, map('', true))) AS (path, has_text)")
+    leaves = activities.selectExpr(
+        "feed", "polled_at", "explode(map_concat(leaves, map('', true))) AS (path, has_text)"
+    )
     measures = {
         "activities": "count(*)",
         "filled": "count_if(has_text)",
@@ -98,5 +104,7 @@ def feed_element_census(polls: DataFrame) -> DataFrame:
     return (
         census.where("path != ''")
         .join(totals, "feed")
-        .selectExpr("feed", "path", "activities", "filled", "activities / feed_activities AS share", "first_seen", "last_seen")
+        .selectExpr(
+            "feed", "path", "activities", "filled", "activities / feed_activities AS share", "first_seen", "last_seen"
+        )
     )

@@ -38,7 +38,9 @@ HOUR_MEASURES = {
 }
 
 
-def summarise_hours(summaries: DataFrame, keys: Sequence[str] = ("direction_ref", "hour"), costly: bool = False) -> DataFrame:
+def summarise_hours(
+    summaries: DataFrame, keys: Sequence[str] = ("direction_ref", "hour"), costly: bool = False
+) -> DataFrame:
     """One row per value of ``keys`` without a null: its first journey's attributes and ``HOUR_MEASURES``.
 
     Per-segment medians are averaged over the journeys, since the segments themselves are gone. Say

@@ -40,7 +40,10 @@ def pair_reports(reports: Grouped) -> Grouped:
     """Add ``from_id``, ``start_time``, ``start_lat`` and ``start_lon`` of the journey's previous report."""
     paired = reports.scan(TIME_ORDER, _before=previous("struct(id, timestamp, vehicle_lat, vehicle_lon)"))
     return paired.with_columns(
-        from_id="_before.id", start_time="_before.timestamp", start_lat="_before.vehicle_lat", start_lon="_before.vehicle_lon"
+        from_id="_before.id",
+        start_time="_before.timestamp",
+        start_lat="_before.vehicle_lat",
+        start_lon="_before.vehicle_lon",
     ).transform(lambda part: part.drop("_before"))
 
 
@@ -75,10 +78,14 @@ def describe_journeys(
     """One row per journey: its key, ``attributes`` of its first report, ``num_reports`` and ``measures``."""
     first = f"min_by(struct({', '.join(attributes)}), struct(timestamp, id))"
     journeys = reports.aggregate(first_report=first, num_reports="count(*)", **measures)
-    return journeys.where(F.col("num_reports") >= min_reports).select(JOURNEY, "first_report.*", "num_reports", *measures)
+    return journeys.where(F.col("num_reports") >= min_reports).select(
+        JOURNEY, "first_report.*", "num_reports", *measures
+    )
 
 
-def summarise_journeys(reports: Grouped, stationary_mph: float = STATIONARY_MPH, min_reports: int = MIN_REPORTS) -> DataFrame:
+def summarise_journeys(
+    reports: Grouped, stationary_mph: float = STATIONARY_MPH, min_reports: int = MIN_REPORTS
+) -> DataFrame:
     """The summary columns and ``operator_ref`` of every journey that has a segment.
 
     ``num_points`` counts segments, medians are exact, and ``speed_mean_mph`` is the plain mean of

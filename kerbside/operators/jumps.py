@@ -37,7 +37,9 @@ def filter_position_jumps(locations: DataFrame, max_mph: float = PLAUSIBLE_MPH)
     tracks = journey_tracks(locations)
     followed = [_follow_whole(part, tracks.keys, max_mph) for part in tracks.small]
     followed += [_follow_in_blocks(part, max_mph) for part in tracks.large]
-    anchored = union_all(part.selectExpr("id", JOURNEY, "seq", "drops", "anchors[drops] AS anchor") for part in followed)
+    anchored = union_all(
+        part.selectExpr("id", JOURNEY, "seq", "drops", "anchors[drops] AS anchor") for part in followed
+    )
     verdict = f"""CASE WHEN seq = 1 THEN 'start' WHEN anchor.miles <= anchor.max_miles THEN 'kept'
                        WHEN drops = {MAX_DROPS} THEN 'restart' ELSE 'dropped' END AS verdict"""
     return anchored.selectExpr("id", JOURNEY, verdict, "anchor.id AS anchor_id", "anchor.miles AS anchor_miles")
@@ -76,7 +78,10 @@ def _with_transitions(reports: DataFrame, keys: Sequence[str], max_mph: float) -
         )
         for name in earlier
     ]
-    outcomes = [f"if(seq = 1 OR anchors[{drops}].miles <= anchors[{drops}].max_miles, 0, {drops + 1})" for drops in range(MAX_DROPS)]
+    outcomes = [
+        f"if(seq = 1 OR anchors[{drops}].miles <= anchors[{drops}].max_miles, 0, {drops + 1})"
+        for drops in range(MAX_DROPS)
+    ]
     compared = reports.withColumns(earlier).withColumn("anchors", F.array(*anchors))
     return compared.selectExpr(*keys, *TIME_ORDER, "seq", "anchors", f"{_pack([*outcomes, '0'])} AS transition")
 

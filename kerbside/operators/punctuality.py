@@ -76,7 +76,9 @@ def line_headways(locations: DataFrame) -> DataFrame:
         Grouped.by(departures, keys, costly=True)
         .scan(["left_at", JOURNEY], left_before=previous("left_at"))
         .scan([DEPARTURE, JOURNEY], due_before=previous(DEPARTURE))
-        .with_columns(observed=seconds_between("left_before", "left_at"), scheduled=seconds_between("due_before", DEPARTURE))
+        .with_columns(
+            observed=seconds_between("left_before", "left_at"), scheduled=seconds_between("due_before", DEPARTURE)
+        )
     )
     return headways.aggregate(
         num_journeys="count(*)",

@@ -29,7 +29,9 @@ def location_quality(locations: DataFrame) -> DataFrame:
     scorecard = dated.groupBy(*keys).agg(*named({"reports": "count(*)"} | faults))
 
     fixes = locations.withColumn("hour", departure_hour()).groupBy(*REPEAT_KEY)
-    originals = fixes.agg(F.min_by("operator_ref", "id").alias("operator_ref")).withColumn("departure_date", utc_date("hour"))
+    originals = fixes.agg(F.min_by("operator_ref", "id").alias("operator_ref")).withColumn(
+        "departure_date", utc_date("hour")
+    )
     joined = join_null_safe(scorecard, originals.groupBy(*keys).count(), keys, "left")
     return joined.selectExpr(*keys, "reports", "reports - coalesce(count, 0) AS repeats", *faults)
 
@@ -53,5 +55,9 @@ def journey_attribute_changes(locations: DataFrame) -> DataFrame:
     earlier = {f"old_{name}": last_known(name) for name in FOLLOWED_ATTRIBUTES}
     reports = journey_reports(locations).scan(TIME_ORDER, **earlier).rows
     pairs = ", ".join(f"'{name}', old_{name}, {name}" for name in FOLLOWED_ATTRIBUTES)
-    stacked = reports.selectExpr("*", f"stack({len(FOLLOWED_ATTRIBUTES)}, {pairs}) AS (attribute, old_value, new_value)")
-    return stacked.where("old_value != new_value").select("id", "attribute", JOURNEY, "timestamp", "old_value", "new_value")
+    stacked = reports.selectExpr(
+        "*", f"stack({len(FOLLOWED_ATTRIBUTES)}, {pairs}) AS (attribute, old_value, new_value)"
+    )
+    return stacked.where("old_value != new_value").select(
+        "id", "attribute", JOURNEY, "timestamp", "old_value", "new_value"
+    )

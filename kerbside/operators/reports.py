@@ -61,7 +61,9 @@ def line_hour_of_day_report(summaries: DataFrame) -> DataFrame:
     return _report(summaries, [hour_of_day("hour").alias("hour_num"), *LINE_AND_DIRECTION])
 
 
-def hour_of_day_report_history(summaries: DataFrame, first_start: date, last_start: date, days: int = SUMMARY_DAYS) -> DataFrame:
+def hour_of_day_report_history(
+    summaries: DataFrame, first_start: date, last_start: date, days: int = SUMMARY_DAYS
+) -> DataFrame:
     """The hour-of-day report of every start date in a range, each over its own window.
 
     Journeys are folded into hours before the hours are copied into the windows that hold them.
@@ -78,7 +80,9 @@ def hour_of_day_report_history(summaries: DataFrame, first_start: date, last_sta
     earliest = F.greatest(F.date_add(next_midnight, 1), F.lit(first_start))
     latest = F.least(F.date_add(next_midnight, days - 2), F.lit(last_start))
     windowed = hours.withColumn("start_date", F.explode(F.sequence(earliest, latest)))
-    return windowed.groupBy("start_date", hour_of_day("hour").alias("hour_num"), *LINE_AND_DIRECTION).agg(*named(merged))
+    return windowed.groupBy(
+        "start_date", hour_of_day("hour").alias("hour_num"), *LINE_AND_DIRECTION
+    ).agg(*named(merged))
 
 
 def report_totals(summaries: DataFrame, period: ReportPeriod) -> DataFrame:
@@ -135,8 +139,16 @@ def report_document(entries: DataFrame, period: ReportPeriod) -> DataFrame:
         F.struct("hour", "hour_num", *LINE_AND_DIRECTION).alias("key"),
         F.when(is_detailed, rendered("hour")).otherwise(rendered("hour_num")).alias("text"),
     )
-    brackets = ['{"detailed": [', '], "summary": [', f'], "num_days": {period.detailed_days}, "start": "{period.start}"}}']
-    frame = entries.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(brackets))).selectExpr("2 * pos AS part", "col AS text")
+    brackets = [
+        '{"detailed": [',
+        '], "summary": [',
+        f'], "num_days": {period.detailed_days}, "start": "{period.start}"}}',
+    ]
+    frame = (
+        entries.sparkSession.range(0, 1, 1, 1)
+        .select(F.posexplode(F.lit(brackets)))
+        .selectExpr("2 * pos AS part", "col AS text")
+    )
     lines = body.unionByName(frame, allowMissingColumns=True).repartition(1)
     comma = F.when(F.row_number().over(Window.partitionBy("part").orderBy("key")) > 1, ",").otherwise("")
     return lines.withColumn("line", F.concat(comma, "text")).sortWithinPartitions("part", "key").select("line")

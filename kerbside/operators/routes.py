@@ -22,7 +22,9 @@ def journey_cells(locations: DataFrame, skip_zero: bool = False) -> DataFrame:
     the position (0, 0), which equipment sends when it has no fix.
     """
     cell = F.when(~F.expr(AT_ZERO), STREET_GRID.cell()) if skip_zero else STREET_GRID.cell()
-    return describe_journeys(journey_reports(locations), [*ROUTE, "operator_ref", DEPARTURE], cells=F.sort_array(F.collect_set(cell)))
+    return describe_journeys(
+        journey_reports(locations), [*ROUTE, "operator_ref", DEPARTURE], cells=F.sort_array(F.collect_set(cell))
+    )
 
 
 def routed_segments(locations: DataFrame) -> Grouped:
@@ -30,13 +32,18 @@ def routed_segments(locations: DataFrame) -> Grouped:
     first = group_first(f"struct({', '.join(ROUTE)}, timestamp AS began_at)")
     reports = measure_segments(journey_reports(locations).scan(TIME_ORDER, first_report=first))
     inherited = {name: F.col(f"first_report.{name}") for name in [*ROUTE, "began_at"]}
-    return reports.where("start_time < timestamp").transform(lambda part: part.withColumns(inherited).dropna(subset=ROUTE))
+    return reports.where("start_time < timestamp").transform(
+        lambda part: part.withColumns(inherited).dropna(subset=ROUTE)
+    )
 
 
 def route_progress_profile(locations: DataFrame, mark_miles: float = 0.5) -> DataFrame:
     """Typical minutes needed to reach each mark along a route. Journeys with a position jump are left out."""
-    segments = routed_segments(locations).scan(TIME_ORDER, miles_before=sum_before("dist_miles"), top_mph=group_max("coalesce(speed_mph, double('inf'))"))
-    first_mark, last_mark = f"floor(miles_before / {mark_miles}D) + 1", f"floor((miles_before + dist_miles) / {mark_miles}D)"
+    segments = routed_segments(locations).scan(
+        TIME_ORDER, miles_before=sum_before("dist_miles"), top_mph=group_max("coalesce(speed_mph, double('inf'))")
+    )
+    first_mark = f"floor(miles_before / {mark_miles}D) + 1"
+    last_mark = f"floor((miles_before + dist_miles) / {mark_miles}D)"
     crossings = segments.rows.where(f"top_mph <= {PLAUSIBLE_MPH} AND {first_mark} <= {last_mark}")
     marks = crossings.withColumn("mark", F.explode(F.expr(f"sequence(int({first_mark}), int({last_mark}))")))
     fraction = F.expr(f"(mark * {mark_miles}D - miles_before) / dist_miles")
@@ -52,21 +59,33 @@ def off_route_journeys(
 ) -> DataFrame:
     """How many of each journey's cells are unusual, being visited by at most ``usual_share`` of its route."""
     journeys = materialise(journey_cells(locations).dropna(subset=ROUTE).select(JOURNEY, *ROUTE, "cells"))
-    routes = journeys.groupBy(*ROUTE).agg(F.count("*").alias("route_journeys")).where(F.col("route_journeys") >= min_journeys)
+    routes = (
+        journeys.groupBy(*ROUTE)
+        .agg(F.count("*").alias("route_journeys"))
+        .where(F.col("route_journeys") >= min_journeys)
+    )
     visits = journeys.select(JOURNEY, *ROUTE, F.explode("cells").alias("cell"))
     traffic = visits.groupBy(*ROUTE, "cell").count().join(routes, ROUTE)
     unusual = F.count_if(F.col("count") / F.col("route_journeys") <= usual_share)
-    measures = {"num_cells": "count(*)", "unusual_cells": unusual, "off_route": unusual / F.count("*") > off_route_share}
+    measures = {
+        "num_cells": "count(*)",
+        "unusual_cells": unusual,
+        "off_route": unusual / F.count("*") > off_route_share,
+    }
     return visits.join(traffic, [*ROUTE, "cell"]).groupBy(JOURNEY, *ROUTE, "route_journeys").agg(*named(measures))
 
 
 def route_variants(locations: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """Group each route's journeys into variants, through chains of journeys with similar cells."""
     journeys = materialise(journey_cells(locations).dropna(subset=ROUTE).selectExpr(JOURNEY, *ROUTE, "cells AS tokens"))
-    paths = materialise(journeys.groupBy(*ROUTE, "tokens").agg(F.min(JOURNEY).alias("id"), F.count("*").alias("weight")))
+    paths = materialise(
+        journeys.groupBy(*ROUTE, "tokens").agg(F.min(JOURNEY).alias("id"), F.count("*").alias("weight"))
+    )
     paths = materialise(similarity_clusters(paths, min_similarity, ROUTE).withColumnRenamed("cluster", "variant_ref"))
     variants = paths.groupBy(*ROUTE, "variant_ref").agg(F.sum("weight").alias("variant_journeys"))
-    largest = variants.groupBy(*ROUTE).agg(F.expr("min(struct(-variant_journeys, variant_ref)).variant_ref AS main_ref"))
+    largest = variants.groupBy(*ROUTE).agg(
+        F.expr("min(struct(-variant_journeys, variant_ref)).variant_ref AS main_ref")
+    )
     return (
         journeys.join(paths.join(variants.join(largest, ROUTE), [*ROUTE, "variant_ref"]), [*ROUTE, "tokens"])
         .selectExpr(JOURNEY, *ROUTE, "variant_ref", "variant_journeys", "variant_ref = main_ref AS is_main")
@@ -75,11 +94,17 @@ def route_variants(locations: DataFrame, min_similarity: float = 0.7) -> DataFra
 
 def shared_corridors(locations: DataFrame, min_similarity: float = 0.2, min_journeys: int = 2) -> DataFrame:
     """Pairs of lines that cover much the same cells, counting cells that ``min_journeys`` of a line visit."""
-    visits = journey_cells(locations, skip_zero=True).select("operator_ref", "line_ref", F.explode("cells").alias("cell"))
+    visits = journey_cells(locations, skip_zero=True).select(
+        "operator_ref", "line_ref", F.explode("cells").alias("cell")
+    )
     served = visits.groupBy(*visits.columns).count().where(F.col("count") >= min_journeys)
-    lines = materialise(served.groupBy(F.struct("operator_ref", "line_ref").alias("id")).agg(F.collect_list("cell").alias("tokens")))
+    lines = materialise(
+        served.groupBy(F.struct("operator_ref", "line_ref").alias("id")).agg(F.collect_list("cell").alias("tokens"))
+    )
     sides = "struct(id_a AS id, size_a AS size), struct(id_b AS id, size_b AS size)"
-    pairs = similar_pairs(lines, min_similarity).selectExpr(f"least({sides}) AS a", f"greatest({sides}) AS b", "shared", "similarity")
+    pairs = similar_pairs(lines, min_similarity).selectExpr(
+        f"least({sides}) AS a", f"greatest({sides}) AS b", "shared", "similarity"
+    )
     return pairs.selectExpr(
         "a.id.operator_ref AS operator_a",
         "a.id.line_ref AS line_a",

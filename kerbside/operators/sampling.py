@@ -21,7 +21,11 @@ def draw_journeys(locations: DataFrame, share: float = 0.1, seed: int = 42) -> D
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     line = ["operator_ref", "line_ref"]
     journeys = describe_journeys(journey_reports(locations), line).withColumn("lot", F.xxhash64(F.lit(seed), JOURNEY))
-    ranked = Grouped.by(journeys, line, costly=True).scan(["lot", JOURNEY], place=position(), group_journeys=group_size()).rows
+    ranked = (
+        Grouped.by(journeys, line, costly=True)
+        .scan(["lot", JOURNEY], place=position(), group_journeys=group_size())
+        .rows
+    )
 
     # Whole-number arithmetic, since 0.1 * 30 in floating point is just above 3 and would go up to 4.
     numerator, denominator = Fraction(share).limit_denominator(1_000_000).as_integer_ratio()

@@ -32,7 +32,9 @@ def origin_destination_matrix(summaries: DataFrame) -> DataFrame:
     return (
         matrix.join(departures, "origin_ref")
         .join(returns, pair, "left")
-        .selectExpr(*matrix.columns, "num_journeys / departures AS origin_share", "coalesce(returns, 0) AS return_journeys")
+        .selectExpr(
+            *matrix.columns, "num_journeys / departures AS origin_share", "coalesce(returns, 0) AS return_journeys"
+        )
     )
 
 
@@ -85,7 +87,8 @@ def missing_service(summaries: DataFrame) -> DataFrame:
 
     earliest, latest = (summaries.select(bound("hour")).scalar() for bound in (F.min, F.max))
     this_week, *earlier_weeks = (f"sum(if(weeks_later = {week}, count, 0))" for week in range(weeks + 1))
-    middle_two = f"{' + '.join(earlier_weeks)} - greatest({', '.join(earlier_weeks)}) - least({', '.join(earlier_weeks)})"
+    listed = ", ".join(earlier_weeks)
+    middle_two = f"{' + '.join(earlier_weeks)} - greatest({listed}) - least({listed})"
     return (
         echoed.where(F.col("hour").between(plus_seconds(earliest, weeks * WEEK), latest))
         .groupBy(*keys)
@@ -101,6 +104,12 @@ def runtime_outliers(summaries: DataFrame, max_score: float = 3.5, min_journeys:
     centres = Grouped.by(trips, ROUTE).aggregate(journeys="count(*)", median_hrs=median("time_total_hrs"))
     centred = trips.join(centres.where(F.col("journeys") >= min_journeys), ROUTE)
     deviations = centred.withColumn("deviation", F.expr("abs(time_total_hrs - median_hrs)"))
-    norms = Grouped.by(deviations, ROUTE, sized_like=trips).aggregate(median_hrs="max(median_hrs)", mad_hrs=median("deviation"))
+    norms = Grouped.by(deviations, ROUTE, sized_like=trips).aggregate(
+        median_hrs="max(median_hrs)", mad_hrs=median("deviation")
+    )
     score = f"try_divide({NORMAL_QUARTILE}D * (time_total_hrs - median_hrs), mad_hrs) AS score"
-    return trips.join(norms, ROUTE).selectExpr(*trips.columns, "median_hrs", "mad_hrs", score).where(F.abs("score") > max_score)
+    return (
+        trips.join(norms, ROUTE)
+        .selectExpr(*trips.columns, "median_hrs", "mad_hrs", score)
+        .where(F.abs("score") > max_score)
+    )

@@ -6,47 +6,61 @@ from pyspark.sql import functions as F
 from kerbside.functions.times import utc_date
 from kerbside.operators.routes import journey_cells
 from kerbside.scale.scratch import materialise
-from kerbside.scale.similarity import candidate_pairs, measure_pairs, prefixes, rarest_first
+from kerbside.scale.similarity import candidate_pairs, likely_pairs, measure_pairs, prefixes, rarest_first
 from kerbside.schemas import DEPARTURE, JOURNEY
 
-_MIN_HASH_BANDS, _HASHES_PER_BAND = 6, 4
 
-
-def similar_journeys(locations: DataFrame, found_from: float = 0.7, reported_from: float = 0.5, tolerance: float = 0.09) -> DataFrame:
+def similar_journeys(
+    locations: DataFrame, found_from: float = 0.7, reported_from: float = 0.5, tolerance: float = 0.09
+) -> DataFrame:
     """Match journeys to earlier ones by the Jaccard similarity of their grid cells.
 
     Every journey whose best possible match reaches ``found_from`` gets one within ``tolerance`` of that
     best. Weaker matches that turn up on the way are kept from ``reported_from`` up.
 
-    Journeys with the very same cells are searched for once, as one path. MinHash gives each path a
-    quick first match. An exact search then looks only for matches that beat it by more than the
-    tolerance, which rules out most paths altogether and leaves the rest only their rarest cells to try.
+    Journeys with the very same cells are searched for once, as one path, which goes by the key and the
+    date of its earliest journey. Its later journeys simply match that one.
     """
-    journeys = journey_cells(locations, skip_zero=True).where("size(cells) > 0")
-    journeys = materialise(journeys.select(JOURNEY, utc_date(DEPARTURE).alias("journey_day"), F.col("cells").alias("tokens")))
-    pioneer = F.expr(f"min(struct(journey_day AS day, {JOURNEY} AS id)) AS pioneer")
-    paths = materialise(journeys.groupBy("tokens").agg(pioneer).select("pioneer.*", "tokens"))
+    tracks = journey_cells(locations, skip_zero=True).where("size(cells) > 0")
+    journeys = materialise(tracks.select(JOURNEY, utc_date(DEPARTURE).alias("departs"), F.col("cells").alias("tokens")))
+    earliest = F.expr(f"min(struct(departs AS day, {JOURNEY} AS id)) AS earliest")
+    paths = materialise(journeys.groupBy("tokens").agg(earliest).select("earliest.*", "tokens"))
 
-    quick = materialise(_best(measure_pairs(_earliest_in_buckets(paths), paths)))
-    ranked = rarest_first(paths).join(paths.select("id", "day"), "id")
-    needed = F.greatest(F.col("similarity") + tolerance, F.lit(found_from))
-    seekers = ranked.join(quick.selectExpr("id_a AS id", "similarity"), "id", "left").select(*ranked.columns, needed.alias("needed"))
-    rivals = candidate_pairs(prefixes(seekers, F.col("needed")), prefixes(ranked, found_from), F.col("needed_a"), "day_b < day_a")
-    matches = _best(quick.unionByName(measure_pairs(rivals, paths).select(*quick.columns)))
+    quick = materialise(_best(measure_pairs(_likely_earlier_paths(paths), paths)))
+    better = measure_pairs(_possible_improvements(paths, quick, found_from, tolerance), paths)
+    matches = _best(quick.union(better.select(*quick.columns))).withColumnRenamed("id_a", "id")
 
-    matched = journeys.join(paths.join(matches, F.col("id") == F.col("id_a"), "left"), "tokens").selectExpr(
-        JOURNEY, "if(day < journey_day, id, id_b) AS matched_journey", "if(day < journey_day, 1D, similarity) AS similarity"
+    matched = journeys.join(paths.join(matches, "id", "left"), "tokens").selectExpr(
+        JOURNEY,
+        "if(day < departs, id, id_b) AS matched_journey",
+        "if(day < departs, 1D, similarity) AS similarity",
     )
     return matched.where(F.col("similarity") >= reported_from)
 
 
-def _earliest_in_buckets(paths: DataFrame) -> DataFrame:
-    """Pair each path with the earliest one in each of its MinHash buckets, if that is of an earlier date."""
-    minimum = "array_min(transform(tokens, token -> xxhash64(token, band, seed)))"
-    bucket = f"xxhash64(band, transform(sequence(1, {_HASHES_PER_BAND}), seed -> {minimum}))"
-    members = paths.selectExpr("id", "day", f"explode(transform(sequence(1, {_MIN_HASH_BANDS}), band -> {bucket})) AS bucket")
-    earliest = members.groupBy("bucket").agg(F.min(F.struct("day", "id")).alias("earliest"))
-    return members.join(earliest, "bucket").where("earliest.day < day").selectExpr("id AS id_a", "earliest.id AS id_b").distinct()
+def _likely_earlier_paths(paths: DataFrame) -> DataFrame:
+    days = paths.select("id", "day")
+    dated = likely_pairs(paths, "day").join(days.toDF("id_a", "day_a"), "id_a").join(days.toDF("id_b", "day_b"), "id_b")
+    return dated.where("day_b < day_a")
+
+
+def _possible_improvements(paths: DataFrame, quick: DataFrame, found_from: float, tolerance: float) -> DataFrame:
+    """An exact search for matches that beat the ``quick`` ones by more than the tolerance.
+
+    The higher the similarity that a path still needs, the fewer of its cells it has to try. Most paths
+    need more than any other path could give, which is all their own cells and one more.
+    """
+    ranked = rarest_first(paths).join(paths.select("id", "day"), "id")
+    needed = F.greatest(F.col("similarity") + tolerance, F.lit(found_from))
+    seekers = (
+        ranked.join(quick.selectExpr("id_a AS id", "similarity"), "id", "left")
+        .select(*ranked.columns, needed.alias("needed"))
+        .where("needed <= size / (size + 1)")
+    )
+    offers = prefixes(ranked, found_from)
+    first_offers = offers.groupBy("token").agg(F.min("day").alias("first_offered"))
+    hopeful = prefixes(seekers, F.col("needed")).join(first_offers, "token").where("first_offered < day")
+    return candidate_pairs(hopeful, offers, F.col("needed_a"), "day_b < day_a")
 
 
 def _best(measured: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ def _thin_groups(points: DataFrame, keys: Sequence[str], tolerance: float) -> Da
     @F.arrow_udf("ARRAY<BOOLEAN>")
     def needed(x: pa.Array, y: pa.Array) -> pa.Array:
         offsets = x.offsets.to_numpy() - x.offsets[0].as_py()
-        return pa.ListArray.from_arrays(offsets, mark_vertices(x.flatten().to_numpy(), y.flatten().to_numpy(), offsets, tolerance))
+        return pa.ListArray.from_arrays(
+            offsets, mark_vertices(x.flatten().to_numpy(), y.flatten().to_numpy(), offsets, tolerance)
+        )
 
     lines = points.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*_POINT))).alias("line"))
     marked = lines.withColumn("needed", needed("line.x", "line.y"))
@@ -65,7 +67,9 @@ def mark_vertices(x: np.ndarray, y: np.ndarray, offsets: np.ndarray, tolerance:
         kept[corner[farthest > tolerance]] = True
 
         undecided = (farthest > tolerance) & (points != corner)
-        left, right = np.where(points > corner, corner, left)[undecided], np.where(points < corner, corner, right)[undecided]
+        left, right = np.where(points > corner, corner, left)[undecided], np.where(
+            points < corner, corner, right
+        )[undecided]
         points = points[undecided]
     return kept
 
@@ -80,7 +84,8 @@ def _thin_long_tracks(tracks: DataFrame, tolerance: float) -> DataFrame:
 
     px, py, dx, dy = "(x - a.x)", "(y - a.y)", "(b.x - a.x)", "(b.y - a.y)"
     along = f"least(1, greatest(0, try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})))"
-    farthest = f"max(struct(hypot({px} - {along} * {dx}, {py} - {along} * {dy}) AS away, -seq, struct(seq, x, y) AS point))"
+    away = f"hypot({px} - {along} * {dx}, {py} - {along} * {dy})"
+    farthest = f"max(struct({away} AS away, -seq, struct(seq, x, y) AS point))"
     halves = "array(struct(a, far.point AS b, false AS straight), struct(far.point AS a, b, false AS straight))"
     too_long = f"b.seq - a.seq > {limit} AND NOT straight"
 
@@ -88,9 +93,13 @@ def _thin_long_tracks(tracks: DataFrame, tolerance: float) -> DataFrame:
     stretches = materialise(ends.withColumn("straight", F.lit(False)))
     while not stretches.where(too_long).isEmpty():
         corners = with_points(stretches.where(too_long)).groupBy(JOURNEY, "a", "b").agg(F.expr(f"{farthest} AS far"))
-        split = corners.selectExpr(JOURNEY, f"inline(if(far.away > {tolerance}, {halves}, array(struct(a, b, true AS straight))))")
+        split = corners.selectExpr(
+            JOURNEY, f"inline(if(far.away > {tolerance}, {halves}, array(struct(a, b, true AS straight))))"
+        )
         stretches = materialise(stretches.where(f"NOT ({too_long})").unionByName(split))
 
-    remaining = with_points(stretches).where("NOT straight OR seq IN (a.seq, b.seq)").withColumn("stretch", F.col("a.seq"))
+    remaining = (
+        with_points(stretches).where("NOT straight OR seq IN (a.seq, b.seq)").withColumn("stretch", F.col("a.seq"))
+    )
     vertices = _thin_groups(remaining, [JOURNEY, "stretch"], tolerance).drop("vertex").dropDuplicates(["id"])
     return Grouped.by(vertices, [JOURNEY], costly=True).scan(TIME_ORDER, vertex=position()).rows

@@ -47,7 +47,9 @@ def speed_quantiles(locations: DataFrame) -> DataFrame:
         F.count("*").alias("num_segments"),
         F.percentile_approx("speed_mph", [percent / 100 for percent in percents], _QUANTILE_ACCURACY).alias("mph"),
     )
-    return sketched.selectExpr(*keys, "num_segments", *[f"mph[{i}] AS p{percent}_mph" for i, percent in enumerate(percents)])
+    return sketched.selectExpr(
+        *keys, "num_segments", *[f"mph[{i}] AS p{percent}_mph" for i, percent in enumerate(percents)]
+    )
 
 
 def busiest_cells(locations: DataFrame, min_share: float = 0.02) -> DataFrame:

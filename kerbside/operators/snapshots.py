@@ -11,7 +11,9 @@ from kerbside.scale.scratch import materialise
 from kerbside.schemas import REPORT, VEHICLE
 
 # A map has no use for the codes that identify reports, lines and stops.
-SNAPSHOT_FIELDS = [name for name in REPORT.names if name not in ("entry_id", "line_ref", "origin_ref", "destination_ref")]
+SNAPSHOT_FIELDS = [
+    name for name in REPORT.names if name not in ("entry_id", "line_ref", "origin_ref", "destination_ref")
+]
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _ENTRY_SCHEMA = ", ".join(f"{name}: {'DOUBLE' if name in NUMBER_FIELDS else 'STRING'}" for name in SNAPSHOT_FIELDS)
@@ -37,7 +39,8 @@ def snapshot_documents(parsed: DataFrame) -> DataFrame:
 
     A poll's entries are gathered in one row, which is smaller than the payload that they came from.
     """
-    entries = f"sort_array(collect_list(if({VALID}, struct(pos, struct({', '.join(SNAPSHOT_FIELDS)}) AS entry), NULL))).entry"
+    entry = f"struct({', '.join(SNAPSHOT_FIELDS)})"
+    entries = f"sort_array(collect_list(if({VALID}, struct(pos, {entry} AS entry), NULL))).entry"
     polls = poll_outcomes(_as_shown(parsed), data=entries).where("successful")
     return polls.select(
         "poll_id",

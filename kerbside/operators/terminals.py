@@ -42,18 +42,26 @@ def terminal_networks(summaries: DataFrame) -> DataFrame:
     stops = links.groupBy(F.col("a").alias("node")).agg(F.expr("count_if(a != b) AS neighbours"))
     members = connected_components(stops, links.where("a < b"))
     sizes = members.groupBy("component").agg(F.count("*").alias("network_stops"))
-    return members.join(sizes, "component").selectExpr("node AS stop_ref", "component AS network_ref", "network_stops", "neighbours")
+    return members.join(sizes, "component").selectExpr(
+        "node AS stop_ref", "component AS network_ref", "network_stops", "neighbours"
+    )
 
 
 def terminal_ride_times(summaries: DataFrame) -> DataFrame:
     """The least riding time and the fewest rides between all terminals that can reach each other."""
     pair = ["origin_ref", "destination_ref"]
     trips = summaries.where("origin_ref != destination_ref AND time_total_hrs > 0")
-    rides = materialise(Grouped.by(trips, pair).aggregate(direct_hrs=median("time_total_hrs")).toDF("from_stop", "to_stop", "direct_hrs"))
+    rides = materialise(
+        Grouped.by(trips, pair)
+        .aggregate(direct_hrs=median("time_total_hrs"))
+        .toDF("from_stop", "to_stop", "direct_hrs")
+    )
 
     # Two copies of the network, one costed in hours and one in rides, are searched in the same passes.
     costed = rides.selectExpr("*", "stack(2, 'hours', direct_hrs, 'rides', 1D) AS (unit, cost)")
-    edges = costed.selectExpr("struct(unit, from_stop AS stop) AS source", "struct(unit, to_stop AS stop) AS target", "cost")
+    edges = costed.selectExpr(
+        "struct(unit, from_stop AS stop) AS source", "struct(unit, to_stop AS stop) AS target", "cost"
+    )
     least = {
         "ride_hrs": "max(cost) FILTER (WHERE source.unit = 'hours')",
         "fewest_rides": "int(max(cost) FILTER (WHERE source.unit = 'rides'))",
@@ -65,11 +73,15 @@ def terminal_ride_times(summaries: DataFrame) -> DataFrame:
 def terminal_positions(locations: DataFrame, tolerance_metres: float = 0.1) -> DataFrame:
     """Locate each origin stop at the geometric median of where its journeys begin, which resists stray fixes."""
     journeys = describe_journeys(journey_reports(locations), ["origin_ref", "vehicle_lat", "vehicle_lon"])
-    starts = materialise(journeys.where(f"origin_ref IS NOT NULL AND NOT {AT_ZERO}").select("origin_ref", "vehicle_lat", "vehicle_lon"))
+    starts = materialise(
+        journeys.where(f"origin_ref IS NOT NULL AND NOT {AT_ZERO}").select("origin_ref", "vehicle_lat", "vehicle_lon")
+    )
     scales = {"num_journeys": "count(*)", "metres_per_lon": f"{METRES_PER_DEGREE} * cos(radians(avg(vehicle_lat)))"}
     stops = materialise(starts.groupBy("origin_ref").agg(*named(scales)))
     points = starts.join(stops, "origin_ref").selectExpr(
         "origin_ref", "vehicle_lon * metres_per_lon AS x", f"vehicle_lat * {METRES_PER_DEGREE} AS y"
     )
     located = geometric_medians(points, ["origin_ref"], tolerance_metres).join(stops, "origin_ref")
-    return located.selectExpr("origin_ref", "num_journeys", f"y / {METRES_PER_DEGREE} AS stop_lat", "x / metres_per_lon AS stop_lon")
+    return located.selectExpr(
+        "origin_ref", "num_journeys", f"y / {METRES_PER_DEGREE} AS stop_lat", "x / metres_per_lon AS stop_lon"
+    )

@@ -17,7 +17,10 @@ def resample_journeys(locations: DataFrame, step_seconds: int = MINUTE) -> DataF
     segments = group_segments(locations).rows.where((duration <= MAX_GAP_SECONDS) & (first <= last))
     sample_time = F.timestamp_seconds(F.col("tick") * step_seconds)
     fraction = seconds_between("start_time", sample_time) / duration
-    position = {f"vehicle_{axis}": F.col(f"start_{axis}") + fraction * F.expr(f"vehicle_{axis} - start_{axis}") for axis in ("lat", "lon")}
+    position = {
+        f"vehicle_{axis}": F.col(f"start_{axis}") + fraction * F.expr(f"vehicle_{axis} - start_{axis}")
+        for axis in ("lat", "lon")
+    }
     ticks = segments.withColumn("tick", F.explode(F.sequence(first, last)))
     return ticks.select(JOURNEY, sample_time.alias("sample_time"), *named(position), "speed_mph")
 

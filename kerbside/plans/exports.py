@@ -15,7 +15,11 @@ from kerbside.scale.scratch import materialise
 from kerbside.schemas import JOURNEY, LOCATION
 from kerbside.sources.files import replacing_folder
 
-_GEOJSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_GEOJSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
 
 
 def extract_operator_locations(

@@ -4,7 +4,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators.reports import ReportPeriod, daily_report_entries, report_document, report_document_entries, round_report
+from kerbside.operators.reports import (
+    ReportPeriod,
+    daily_report_entries,
+    report_document,
+    report_document_entries,
+    round_report,
+)
 from kerbside.plans.summaries import backfill_summaries, summarise_previous_day
 from kerbside.sources.documents import publish_lines, read_published_lines
 from kerbside.sources.tables import Table

@@ -18,7 +18,9 @@ from kerbside.schemas import DEPARTURE, JOURNEY, STORED_SUMMARY
 from kerbside.sources.tables import Batch, Table, distinct_days
 
 
-def merge_summaries(fresh: DataFrame, summaries: Table, withdrawn: DataFrame | None = None, batch: Batch | None = None) -> DataFrame:
+def merge_summaries(
+    fresh: DataFrame, summaries: Table, withdrawn: DataFrame | None = None, batch: Batch | None = None
+) -> DataFrame:
     """Store ``fresh`` summaries by journey key and drop the ``withdrawn`` keys, in one step.
 
     A journey that is stored already keeps its id, and a new one gets the next id. Only the dates that
@@ -33,7 +35,9 @@ def merge_summaries(fresh: DataFrame, summaries: Table, withdrawn: DataFrame | N
         return summaries.read().withColumn("previous_id", F.lit(None).cast("long"))
 
     numbered = materialise(numbered)
-    outgoing = numbered.select(JOURNEY) if withdrawn is None else numbered.select(JOURNEY).union(withdrawn.select(JOURNEY))
+    outgoing = (
+        numbered.select(JOURNEY) if withdrawn is None else numbered.select(JOURNEY).union(withdrawn.select(JOURNEY))
+    )
     days = distinct_days(stored.join(outgoing, JOURNEY, "left_semi"), "departure_date")
     kept = summaries.read(days).join(outgoing, JOURNEY, "left_anti")
     summaries.replace(kept.to(STORED_SUMMARY).union(numbered.to(STORED_SUMMARY)), days, batch)
@@ -85,11 +89,14 @@ def resume_backfill(locations: DataFrame, summaries: Table) -> DataFrame:
     hours = hours.where(utc_date("hour") < hours.select(utc_date(F.max("hour"))).scalar())
 
     pending = hours.where("journeys_before = 0").select("hour")
-    reports = on_dates(locations, distinct_days(pending, utc_date("hour"))).join(pending, departure_hour() == F.col("hour"), "left_semi")
+    reports = on_dates(locations, distinct_days(pending, utc_date("hour"))).join(
+        pending, departure_hour() == F.col("hour"), "left_semi"
+    )
     added = merge_summaries(locations_to_journeys(reports).join(stored, JOURNEY, "left_anti"), summaries)
 
     counts = added.groupBy("hour").agg(F.count("*").alias("journeys_added"))
-    status = "CASE WHEN journeys_before > 0 THEN 'skipped' WHEN journeys_added > 0 THEN 'written' ELSE 'empty' END AS status"
+    status = """CASE WHEN journeys_before > 0 THEN 'skipped' WHEN journeys_added > 0 THEN 'written'
+                     ELSE 'empty' END AS status"""
     outcome = hours.join(counts, "hour", "left").fillna({"journeys_added": 0})
     return outcome.selectExpr("hour", status, "num_reports", "journeys_before", "journeys_added")
 
@@ -97,7 +104,8 @@ def resume_backfill(locations: DataFrame, summaries: Table) -> DataFrame:
 def on_dates(locations: DataFrame, days: list[date | None]) -> DataFrame:
     """The reports departing on ``days``, by partition pruning where the source is partitioned."""
     day = F.col("departure_date") if "departure_date" in locations.columns else utc_date(DEPARTURE)
-    return locations.where(day.isin(days))
+    # Given as text, because PySpark cannot pass on a date such as 0001-01-01, which some feeds send for "unknown".
+    return locations.where(day.isin([F.lit(one.isoformat()).cast("date") for one in days if one]))
 
 
 def in_lanes_of(locations: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -131,4 +139,6 @@ def reconcile_summaries(locations: DataFrame, stored: DataFrame, tolerance: floa
         "status": f"""CASE WHEN count(new) = 0 THEN 'no_reports' WHEN count(old) = 0 THEN 'not_summarised'
                            WHEN count_if({agree}) = count(*) THEN 'current' ELSE 'outdated' END""",
     }
-    return old.join(new, [JOURNEY, "hour"], "full").groupBy(utc_date("hour").alias("departure_date")).agg(*named(counts))
+    return (
+        old.join(new, [JOURNEY, "hour"], "full").groupBy(utc_date("hour").alias("departure_date")).agg(*named(counts))
+    )

@@ -27,7 +27,11 @@ def scan_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity of every well-formed poll, with its fields as raw text."""
-    return feed.explode_activities(Inputs(spark, data_dir).polls).where("pos >= 0").select(*PROVENANCE.names, *REPORT.names)
+    return (
+        feed.explode_activities(Inputs(spark, data_dir).polls)
+        .where("pos >= 0")
+        .select(*PROVENANCE.names, *REPORT.names)
+    )
 
 
 def flatten_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +87,9 @@ def check_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 def polls_to_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the polls to a copy of the stored reports, and summarise the journeys that they mention."""
     inputs, journeys = Inputs(spark, data_dir), new_table(spark, SUMMARIES)
-    summaries.polls_to_journeys(inputs.polls, table_copy(inputs.locations, LOCATIONS), new_table(spark, QUARANTINE), journeys)
+    summaries.polls_to_journeys(
+        inputs.polls, table_copy(inputs.locations, LOCATIONS), new_table(spark, QUARANTINE), journeys
+    )
     return journeys.read().select(*SUMMARY.names)
 
 
@@ -100,7 +106,11 @@ def snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, data_dir: str, name: str = "snapshot.json") -> DataFrame:
     """Write each feed's latest snapshot once, without a stream, and read the files back."""
     folder = scratch_path(spark, "snapshots")
-    latest = snapshots.snapshot_documents(_parsed(spark, data_dir)).groupBy("feed").agg(F.max_by("document", "poll_id").alias("document"))
+    latest = (
+        snapshots.snapshot_documents(_parsed(spark, data_dir))
+        .groupBy("feed")
+        .agg(F.max_by("document", "poll_id").alias("document"))
+    )
     documents.publish_per_feed(latest, folder, name)
     return documents.read_per_feed(spark, folder, name)
 

@@ -15,7 +15,17 @@ from kerbside.schemas import JOURNEY, JOURNEY_ATTRIBUTES, JOURNEY_MEASURES, SUMM
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.tables import LOCATIONS, SUMMARIES
 
-_PAIR_COLUMNS = ["id", "from_id", JOURNEY, "start_time", "start_lat", "start_lon", "timestamp", "vehicle_lat", "vehicle_lon"]
+_PAIR_COLUMNS = [
+    "id",
+    "from_id",
+    JOURNEY,
+    "start_time",
+    "start_lat",
+    "start_lon",
+    "timestamp",
+    "vehicle_lat",
+    "vehicle_lon",
+]
 
 
 def consecutive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +47,9 @@ DROP_ZERO_TIME_PAIRS_SQL = f"{CONSECUTIVE_PAIRS_SQL} WHERE secs > 0"
 
 def elapsed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours between the reports of every consecutive pair."""
-    return consecutive_pairs(spark, data_dir).select("id", "from_id", hours_between("start_time", "timestamp").alias("time_hrs"))
+    return consecutive_pairs(spark, data_dir).select(
+        "id", "from_id", hours_between("start_time", "timestamp").alias("time_hrs")
+    )
 
 
 ELAPSED_HOURS_SQL = f"WITH {sql.segments()} SELECT id, from_id, secs / 3600 AS time_hrs FROM pairs"
@@ -66,7 +78,8 @@ def journey_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOURNEY_SEGMENTS_SQL = f"""WITH {sql.segments()}
-    SELECT id AS to_id, from_id, journey_date_line_ref, start_time, timestamp AS end_time, time_hrs, dist_miles, speed_mph
+    SELECT id AS to_id, from_id, journey_date_line_ref, start_time, timestamp AS end_time, time_hrs, dist_miles,
+           speed_mph
     FROM segments"""
 
 
@@ -99,7 +112,9 @@ PLAUSIBLE_JOURNEY_TOTALS_SQL = f"""WITH {sql.segments()}
 def journey_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes that each journey takes from its first cleaned report."""
     attributes = [name for name in JOURNEY_ATTRIBUTES.names if name != JOURNEY]
-    return journeys.describe_journeys(journey_reports(Inputs(spark, data_dir).locations), attributes).select(*JOURNEY_ATTRIBUTES.names)
+    return journeys.describe_journeys(journey_reports(Inputs(spark, data_dir).locations), attributes).select(
+        *JOURNEY_ATTRIBUTES.names
+    )
 
 
 JOURNEY_METADATA_SQL = f"WITH {sql.tracks()} SELECT {', '.join(JOURNEY_ATTRIBUTES.names)} FROM journeys"
@@ -110,7 +125,8 @@ def journey_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations_to_journeys(spark, data_dir).select(JOURNEY, *JOURNEY_MEASURES.names)
 
 
-JOURNEY_STATS_SQL = f"WITH {sql.computed()} SELECT journey_date_line_ref, {', '.join(JOURNEY_MEASURES.names)} FROM computed"
+JOURNEY_STATS_SQL = f"""WITH {sql.computed()}
+    SELECT journey_date_line_ref, {', '.join(JOURNEY_MEASURES.names)} FROM computed"""
 
 
 def summarise_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +153,15 @@ def write_journey_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_JOURNEY_SUMMARIES_SQL = f"""WITH {sql.computed()}
-    SELECT row_number() OVER (ORDER BY journey_date_line_ref) AS id, {sql.SUMMARY_COLUMNS}, hour::DATE AS departure_date FROM computed"""
+    SELECT row_number() OVER (ORDER BY journey_date_line_ref) AS id, {sql.SUMMARY_COLUMNS}, hour::DATE AS departure_date
+    FROM computed"""
 
 
 def summarise_range(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 2, 22, 12), end: datetime = datetime(2024, 2, 26, 12)
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 2, 22, 12),
+    end: datetime = datetime(2024, 2, 26, 12),
 ) -> DataFrame:
     """A copy of the summary table after the departures of a period have been summarised again."""
     inputs = Inputs(spark, data_dir)
@@ -150,7 +170,8 @@ def summarise_range(
     return table.read().select(*SUMMARY.names)
 
 
-SUMMARISE_RANGE_SQL = f"""WITH {sql.resummarised("hour >= '2024-02-22 12:00' AND hour < '2024-02-26 12:00'")} FROM resummarised"""
+_RANGE_HOURS = "hour >= '2024-02-22 12:00' AND hour < '2024-02-26 12:00'"
+SUMMARISE_RANGE_SQL = f"WITH {sql.resummarised(_RANGE_HOURS)} FROM resummarised"
 
 
 def summarise_previous_day(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 1)) -> DataFrame:
@@ -184,9 +205,11 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 RESUME_BACKFILL_SQL = f"""WITH {sql.computed()}, {sql.STORED},
     hours AS (
         SELECT hour, count(*) AS num_reports, (SELECT count(*) FROM stored s WHERE s.hour = r.hour) AS journeys_before,
-               (SELECT count(*) FROM computed c ANTI JOIN stored USING (journey_date_line_ref) WHERE c.hour = r.hour) AS missing
+               (SELECT count(*) FROM computed c ANTI JOIN stored USING (journey_date_line_ref)
+                WHERE c.hour = r.hour) AS missing
         FROM reports r WHERE hour::DATE < (SELECT max(departure)::DATE FROM reports) GROUP BY hour)
-    SELECT hour, CASE WHEN journeys_before > 0 THEN 'skipped' WHEN missing > 0 THEN 'written' ELSE 'empty' END AS status,
+    SELECT hour, CASE WHEN journeys_before > 0 THEN 'skipped' WHEN missing > 0 THEN 'written'
+               ELSE 'empty' END AS status,
            num_reports, journeys_before, CASE WHEN journeys_before > 0 THEN 0 ELSE missing END AS journeys_added
     FROM hours"""
 
@@ -199,12 +222,14 @@ def upsert_journey_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_JOURNEY_SUMMARIES_SQL = f"""WITH {sql.computed()}, {sql.STORED}
-    SELECT id, id AS previous_id, 'kept' AS action, {sql.SUMMARY_COLUMNS} FROM stored ANTI JOIN computed USING (journey_date_line_ref)
+    SELECT id, id AS previous_id, 'kept' AS action, {sql.SUMMARY_COLUMNS}
+    FROM stored ANTI JOIN computed USING (journey_date_line_ref)
     UNION ALL
     SELECT id, id, 'updated', {sql.SUMMARY_COLUMNS}
     FROM computed JOIN (SELECT id, journey_date_line_ref FROM stored) USING (journey_date_line_ref)
     UNION ALL
-    SELECT (SELECT coalesce(max(id), 0) FROM stored) + row_number() OVER (ORDER BY journey_date_line_ref), NULL, 'inserted',
+    SELECT (SELECT coalesce(max(id), 0) FROM stored) + row_number() OVER (ORDER BY journey_date_line_ref), NULL,
+           'inserted',
            {sql.SUMMARY_COLUMNS}
     FROM computed ANTI JOIN stored USING (journey_date_line_ref)"""
 
@@ -217,10 +242,11 @@ def merge_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SUMMARIES_WITH_IDS = """SELECT computed.*, ids
-    FROM computed JOIN (SELECT journey_date_line_ref, list(id ORDER BY id) AS ids FROM tracks GROUP BY 1) USING (journey_date_line_ref)"""
-_WITH_LATE_REPORTS = "(FROM bus_location UNION ALL SELECT DISTINCT * FROM late_location ANTI JOIN bus_location USING (id))"
+    FROM computed JOIN (SELECT journey_date_line_ref, list(id ORDER BY id) AS ids FROM tracks GROUP BY 1)
+                                   USING (journey_date_line_ref)"""
 MERGE_LATE_REPORTS_SQL = f"""
-    WITH earlier AS (WITH {sql.computed()} {_SUMMARIES_WITH_IDS}), later AS (WITH {sql.computed(_WITH_LATE_REPORTS)} {_SUMMARIES_WITH_IDS})
+    WITH earlier AS (WITH {sql.computed()} {_SUMMARIES_WITH_IDS}),
+    later AS (WITH {sql.computed(sql.WITH_LATE_REPORTS)} {_SUMMARIES_WITH_IDS})
     SELECT CASE WHEN old_ids IS NULL THEN 'inserted' WHEN ids IS NULL THEN 'deleted' ELSE 'updated' END AS action,
            num_points_before, {sql.SUMMARY_COLUMNS}
     FROM later FULL JOIN (SELECT journey_date_line_ref, ids AS old_ids, num_points AS num_points_before FROM earlier)
@@ -243,7 +269,8 @@ RECONCILE_SUMMARIES_SQL = f"""WITH {sql.computed()}, {sql.STORED},
                          AND abs(s.dist_total_miles - c.dist_total_miles) <= 0.001 THEN 'agreeing'
                     ELSE 'differing' END AS verdict
         FROM stored s FULL JOIN computed c USING (journey_date_line_ref, hour))
-    SELECT departure_date, count(*) FILTER (verdict = 'stored') AS only_stored, count(*) FILTER (verdict = 'computed') AS only_computed,
+    SELECT departure_date, count(*) FILTER (verdict = 'stored') AS only_stored,
+           count(*) FILTER (verdict = 'computed') AS only_computed,
            count(*) FILTER (verdict = 'agreeing') AS agreeing, count(*) FILTER (verdict = 'differing') AS differing,
            CASE count(*) WHEN only_stored THEN 'no_reports' WHEN only_computed THEN 'not_summarised'
                 WHEN agreeing THEN 'current' ELSE 'outdated' END AS status

@@ -18,7 +18,9 @@ from kerbside.sources.inputs import Inputs
 from kerbside.sources.tables import LOCATIONS, SUMMARIES
 
 
-def scan_locations(spark: SparkSession, data_dir: str, start: date = date(2024, 2, 22), end: date = date(2024, 3, 2)) -> DataFrame:
+def scan_locations(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 2, 22), end: date = date(2024, 3, 2)
+) -> DataFrame:
     """The reports of the journeys that depart in a period."""
     return cleaning.departing_between(Inputs(spark, data_dir).locations, start, end)
 
@@ -32,7 +34,8 @@ def departure_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.departure_bounds(Inputs(spark, data_dir).locations)
 
 
-DEPARTURE_BOUNDS_SQL = f"WITH {sql.reports()} SELECT min(departure) AS first_departure, max(departure) AS last_departure FROM reports"
+DEPARTURE_BOUNDS_SQL = f"""WITH {sql.reports()}
+    SELECT min(departure) AS first_departure, max(departure) AS last_departure FROM reports"""
 
 
 def departure_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +64,14 @@ JOURNEY_KEY_SQL = f"WITH {sql.reports()} SELECT id, journey_date_line_ref FROM r
 
 def abbreviate_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction of every report as a map shows it."""
-    return Inputs(spark, data_dir).locations.select("id", snapshots.abbreviate_direction(F.col("direction_ref")).alias("direction"))
+    return Inputs(spark, data_dir).locations.select(
+        "id", snapshots.abbreviate_direction(F.col("direction_ref")).alias("direction")
+    )
 
 
 ABBREVIATE_DIRECTION_SQL = """
-    SELECT id, CASE WHEN direction_ref IN ('INBOUND', 'OUTBOUND') THEN direction_ref[1] ELSE direction_ref END AS direction
+    SELECT id, CASE WHEN direction_ref IN ('INBOUND', 'OUTBOUND') THEN direction_ref[1]
+               ELSE direction_ref END AS direction
     FROM bus_location"""
 
 
@@ -81,10 +87,13 @@ DEDUPE_LOCATIONS_SQL = f"""WITH {sql.reports()}
 
 def drop_short_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct, usable reports of the journeys that have at least two."""
-    return cleaning.journey_tracks(Inputs(spark, data_dir).locations).rows.select(*LOCATION.names, JOURNEY, "num_reports")
+    return cleaning.journey_tracks(Inputs(spark, data_dir).locations).rows.select(
+        *LOCATION.names, JOURNEY, "num_reports"
+    )
 
 
-DROP_SHORT_JOURNEYS_SQL = f"WITH {sql.tracks()} SELECT {sql.LOCATION_COLUMNS}, journey_date_line_ref, num_reports FROM tracks"
+DROP_SHORT_JOURNEYS_SQL = f"""WITH {sql.tracks()}
+    SELECT {sql.LOCATION_COLUMNS}, journey_date_line_ref, num_reports FROM tracks"""
 
 
 def order_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +134,12 @@ def location_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOCATION_QUALITY_SQL = f"""WITH {sql.reports()}
     SELECT operator_ref, departure::DATE AS departure_date, count(*) AS reports, count(*) FILTER (is_repeat) AS repeats,
-           count(*) FILTER (NOT usable) AS unusable, count(*) FILTER (vehicle_lat = 0 AND vehicle_lon = 0) AS zero_positions,
+           count(*) FILTER (NOT usable) AS unusable,
+           count(*) FILTER (vehicle_lat = 0 AND vehicle_lon = 0) AS zero_positions,
            count(*) - count(journey_date_line_ref) AS keyless, count(*) - count(direction_ref) AS no_direction,
            count(*) - count(vehicle_ref) AS no_vehicle,
-           count(*) FILTER (vehicle_bearing IS NULL OR isnan(vehicle_bearing) OR vehicle_bearing NOT BETWEEN 0 AND 360) AS bad_bearings
+           count(*) FILTER (vehicle_bearing IS NULL OR isnan(vehicle_bearing) OR vehicle_bearing NOT BETWEEN 0
+               AND 360) AS bad_bearings
     FROM (SELECT *, id > min(id) OVER (PARTITION BY {sql.REPEAT_KEY}) AS is_repeat FROM reports) GROUP BY 1, 2"""
 
 
@@ -162,7 +173,8 @@ def append_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_copy(Inputs(spark, data_dir).locations, LOCATIONS).read().select(*LOCATION.names, "departure_date")
 
 
-APPEND_LOCATIONS_SQL = f"WITH {sql.reports()} SELECT {sql.LOCATION_COLUMNS}, departure::DATE AS departure_date FROM reports"
+APPEND_LOCATIONS_SQL = f"""WITH {sql.reports()}
+    SELECT {sql.LOCATION_COLUMNS}, departure::DATE AS departure_date FROM reports"""
 
 
 def create_and_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +183,9 @@ def create_and_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     # The sources are read with their own schemas, so that a mismatch can be refused.
     sources = [spark.read.parquet(Inputs(spark, data_dir).path(name)) for name in tables]
     ingest.load_history(*sources, *tables.values())
-    return union_all(ingest.describe_table(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
+    return union_all(
+        ingest.describe_table(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
+    )
 
 
 CREATE_AND_LOAD_TABLES_SQL = f"""WITH {sql.reports()}, {sql.STORED}
@@ -187,19 +201,24 @@ def compact_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_locations(inputs.late_locations, table_copy(inputs.locations, LOCATIONS))
 
 
-_WITH_LATE_REPORTS = """(SELECT *, false AS added FROM bus_location
-    UNION ALL SELECT DISTINCT *, true FROM late_location WHERE id NOT IN (SELECT id FROM bus_location))"""
-COMPACT_LOCATIONS_SQL = f"""WITH {sql.reports(_WITH_LATE_REPORTS)}
-    SELECT departure::DATE AS departure_date, count(*) FILTER (NOT added) AS rows_stored, count(*) FILTER (added) AS rows_added,
+COMPACT_LOCATIONS_SQL = f"""WITH {sql.reports(sql.WITH_LATE_REPORTS)}
+    SELECT departure::DATE AS departure_date, count(*) FILTER (NOT added) AS rows_stored,
+           count(*) FILTER (added) AS rows_added,
            count(*) FILTER (is_repeat) AS rows_removed, count(*) FILTER (NOT is_repeat) AS rows_after
     FROM (SELECT *, id > min(id) OVER (PARTITION BY {sql.REPEAT_KEY}) AS is_repeat FROM reports) GROUP BY 1"""
 
 
 def extract_operator_locations(
-    spark: SparkSession, data_dir: str, operators: Sequence[str] = ("ZQXA",), start: date = date(2024, 2, 26), end: date = date(2024, 3, 1)
+    spark: SparkSession,
+    data_dir: str,
+    operators: Sequence[str] = ("ZQXA",),
+    start: date = date(2024, 2, 26),
+    end: date = date(2024, 3, 1),
 ) -> DataFrame:
     """Write some operators' raw reports for a period of departures to a folder."""
-    return exports.extract_operator_locations(Inputs(spark, data_dir).locations, scratch_path(spark, "extract"), operators, start, end)
+    return exports.extract_operator_locations(
+        Inputs(spark, data_dir).locations, scratch_path(spark, "extract"), operators, start, end
+    )
 
 
 EXTRACT_OPERATOR_LOCATIONS_SQL = f"""WITH {sql.reports()} SELECT {sql.LOCATION_COLUMNS} FROM reports

@@ -4,24 +4,37 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.models import late_departures, missing_lines, route_profiles, route_tracks, running_times
+from kerbside.models import anomalies, late_departures, missing_lines, route_profiles, running_times
+from kerbside.models import route_shapes as shapes
 from kerbside.scale.scratch import scratch_path
 from kerbside.sources.inputs import Inputs
 
 
-def predict_journey_time(spark: SparkSession, data_dir: str, start: date = date(2024, 2, 15), end: date = date(2024, 2, 22)) -> DataFrame:
+def predict_journey_time(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 2, 15), end: date = date(2024, 2, 22)
+) -> DataFrame:
     """The predicted running time of the journeys of a held-out period."""
-    return running_times.predict_journey_time(Inputs(spark, data_dir).summaries, scratch_path(spark, "model"), start, end)
+    return running_times.predict_journey_time(
+        Inputs(spark, data_dir).summaries, scratch_path(spark, "model"), start, end
+    )
 
 
-def predict_remaining_time(spark: SparkSession, data_dir: str, start: date = date(2024, 2, 28), end: date = date(2024, 3, 1)) -> DataFrame:
+def predict_remaining_time(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 2, 28), end: date = date(2024, 3, 1)
+) -> DataFrame:
     """The predicted time left at every report of a held-out period."""
-    return running_times.predict_remaining_time(Inputs(spark, data_dir).locations, scratch_path(spark, "model"), start, end)
+    return running_times.predict_remaining_time(
+        Inputs(spark, data_dir).locations, scratch_path(spark, "model"), start, end
+    )
 
 
-def predict_late_departure(spark: SparkSession, data_dir: str, start: date = date(2024, 2, 28), end: date = date(2024, 3, 1)) -> DataFrame:
+def predict_late_departure(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 2, 28), end: date = date(2024, 3, 1)
+) -> DataFrame:
     """The probability that each journey of a held-out period leaves late."""
-    return late_departures.predict_late_departure(Inputs(spark, data_dir).locations, scratch_path(spark, "model"), start, end)
+    return late_departures.predict_late_departure(
+        Inputs(spark, data_dir).locations, scratch_path(spark, "model"), start, end
+    )
 
 
 def forecast_line_speed(spark: SparkSession, data_dir: str, start: date = date(2024, 2, 15)) -> DataFrame:
@@ -46,9 +59,9 @@ def infer_missing_line(spark: SparkSession, data_dir: str, held_out_date: date =
 
 def route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One smooth centre line per route."""
-    return route_tracks.route_shapes(Inputs(spark, data_dir).locations)
+    return shapes.route_shapes(Inputs(spark, data_dir).locations)
 
 
 def score_track_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's journeys ranked by how unusual their path and pace are."""
-    return route_tracks.score_track_anomalies(Inputs(spark, data_dir).locations)
+    return anomalies.score_track_anomalies(Inputs(spark, data_dir).locations)

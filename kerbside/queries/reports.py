@@ -21,7 +21,8 @@ REPORT_PERIOD = ReportPeriod(date(2024, 2, 23))
 NIGHTLY_PERIOD = ReportPeriod(date(2024, 3, 1))
 
 _MEASURES = "count(*) AS num_journeys, " + ", ".join(
-    f"min({name}) AS {name}_min, max({name}) AS {name}_max, avg({name}) AS {name}_avg" for name in reports.REPORTED_COLUMNS
+    f"min({name}) AS {name}_min, max({name}) AS {name}_max, avg({name}) AS {name}_avg"
+    for name in reports.REPORTED_COLUMNS
 )
 _WEEK = "hour > '2024-02-16' AND hour <= '2024-02-21'"
 _MONTH = "hour > '2024-01-24' AND hour <= '2024-02-21'"
@@ -43,8 +44,11 @@ _HOUR_MEASURES = """
 
 
 def _hours_sql(source: str) -> str:
-    attributes = ", ".join(f"first(s.{name} ORDER BY s.journey_date_line_ref) AS {name}" for name in JOURNEY_ATTRIBUTES.names)
-    return f"SELECT {attributes}, {_HOUR_MEASURES} FROM {source} s WHERE s.direction_ref IS NOT NULL GROUP BY s.direction_ref, s.hour"
+    attributes = ", ".join(
+        f"first(s.{name} ORDER BY s.journey_date_line_ref) AS {name}" for name in JOURNEY_ATTRIBUTES.names
+    )
+    return f"""SELECT {attributes}, {_HOUR_MEASURES}
+        FROM {source} s WHERE s.direction_ref IS NOT NULL GROUP BY s.direction_ref, s.hour"""
 
 
 def _entries_sql(source: str, week: str, month: str, start: str) -> str:
@@ -54,7 +58,8 @@ def _entries_sql(source: str, week: str, month: str, start: str) -> str:
                    line_ref, direction_ref, {_MEASURES}
             FROM (FROM {source} WHERE {week}) s GROUP BY ALL
             UNION ALL
-            SELECT 'summary', NULL, hour(hour)::INT, line_ref, direction_ref, {_MEASURES} FROM {source} WHERE {month} GROUP BY ALL)"""
+            SELECT 'summary', NULL, hour(hour)::INT, line_ref, direction_ref, {_MEASURES} FROM {source} WHERE {month}
+            GROUP BY ALL)"""
 
 
 def scan_journey_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +83,8 @@ def format_report_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).summaries.select(JOURNEY, times.iso_text("hour").alias("hour"))
 
 
-FORMAT_REPORT_TIMES_SQL = f"WITH {sql.STORED} SELECT journey_date_line_ref, strftime(hour, '%Y-%m-%dT%H:%M:%S') AS hour FROM stored"
+FORMAT_REPORT_TIMES_SQL = f"""WITH {sql.STORED}
+    SELECT journey_date_line_ref, strftime(hour, '%Y-%m-%dT%H:%M:%S') AS hour FROM stored"""
 
 
 def summarise_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +155,24 @@ def report_totals(spark: SparkSession, data_dir: str, period: ReportPeriod = REP
 
 
 REPORT_TOTALS_SQL = f"""WITH {sql.STORED}
-    SELECT 'hour' AS level, hour, NULL::VARCHAR AS line_ref, NULL::INT AS hour_num, {_MEASURES} FROM stored WHERE {_WEEK} GROUP BY 2
+    SELECT 'hour' AS level, hour, NULL::VARCHAR AS line_ref, NULL::INT AS hour_num, {_MEASURES} FROM stored
+    WHERE {_WEEK} GROUP BY 2
     UNION ALL SELECT 'line', NULL, line_ref, NULL, {_MEASURES} FROM stored WHERE {_WEEK} GROUP BY 3
     UNION ALL SELECT 'hour_of_day', NULL, NULL, hour(hour)::INT, {_MEASURES} FROM stored WHERE {_MONTH} GROUP BY 4"""
 
 
+def operator_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily line figures from the raw reports, per operator."""
+    return reports.operator_line_report(Inputs(spark, data_dir).locations)
+
+
+OPERATOR_LINE_REPORT_SQL = f"""WITH {sql.computed()}
+    SELECT operator_ref, line_ref, direction_ref, hour::DATE AS departure_date, {_MEASURES},
+           sum(dist_total_miles) AS total_miles, sum(time_total_hrs) AS total_hrs,
+           total_miles / total_hrs AS overall_mph
+    FROM computed GROUP BY 1, 2, 3, 4"""
+
+
 def round_report(spark: SparkSession, data_dir: str, period: ReportPeriod = REPORT_PERIOD) -> DataFrame:
     """The entries of a daily report to three decimals, without publishing them."""
     return reports.round_report(reports.daily_report_entries(Inputs(spark, data_dir).summaries, period))
@@ -179,9 +198,13 @@ def daily_report(spark: SparkSession, data_dir: str, period: ReportPeriod = REPO
 
 
 _ROUNDED = ", ".join(
-    f"round_even({name} * 1000, 0) / 1000 AS {name}" for name in reports.REPORT_MEASURES if name not in reports.COUNT_MEASURES
+    f"round_even({name} * 1000, 0) / 1000 AS {name}"
+    for name in reports.REPORT_MEASURES
+    if name not in reports.COUNT_MEASURES
 )
-DAILY_REPORT_SQL = f"WITH {sql.STORED} SELECT * REPLACE ({_ROUNDED}) FROM ({_entries_sql('stored', _WEEK, _MONTH, '2024-02-22')})"
+DAILY_REPORT_SQL = f"""WITH {sql.STORED}
+    SELECT * REPLACE ({_ROUNDED}) FROM ({_entries_sql('stored', _WEEK, _MONTH, '2024-02-22')})"""
+ROUND_REPORT_SQL = DAILY_REPORT_SQL
 
 
 def run_nightly_summaries(spark: SparkSession, data_dir: str, period: ReportPeriod = NIGHTLY_PERIOD) -> DataFrame:

@@ -15,11 +15,13 @@ def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 ORIGIN_DESTINATION_MATRIX_SQL = f"""WITH {sql.STORED},
     matrix AS (
         SELECT origin_ref, destination_ref, count(*) AS num_journeys, count(DISTINCT hour::DATE) AS num_days,
-               list_sort(list(DISTINCT line_ref)) AS lines, median(time_total_hrs) AS median_hrs, median(dist_total_miles) AS median_miles
+               list_sort(list(DISTINCT line_ref)) AS lines, median(time_total_hrs) AS median_hrs,
+               median(dist_total_miles) AS median_miles
         FROM stored WHERE {sql.HAS_ROUTE} GROUP BY 1, 2)
     SELECT m.*, m.num_journeys / sum(m.num_journeys) OVER (PARTITION BY m.origin_ref) AS origin_share,
            coalesce(back.num_journeys, 0) AS return_journeys
-    FROM matrix m LEFT JOIN matrix back ON m.origin_ref = back.destination_ref AND m.destination_ref = back.origin_ref"""
+    FROM matrix m LEFT JOIN matrix back ON m.origin_ref = back.destination_ref
+        AND m.destination_ref = back.origin_ref"""
 
 
 def runtime_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,8 @@ def runtime_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUNTIME_RELIABILITY_SQL = f"""WITH {sql.STORED}
-    SELECT {sql.ROUTE}, if(isodow(hour) > 5, 'weekend', 'weekday') AS day_type, hour(hour)::INT AS hour_num, count(*) AS num_journeys,
+    SELECT {sql.ROUTE}, if(isodow(hour) > 5, 'weekend', 'weekday') AS day_type, hour(hour)::INT AS hour_num,
+           count(*) AS num_journeys,
            quantile_cont(time_total_hrs, 0.1) AS p10_hrs, median(time_total_hrs) AS p50_hrs,
            quantile_cont(time_total_hrs, 0.95) AS p95_hrs, p95_hrs / p50_hrs AS planning_ratio
     FROM stored WHERE {sql.HAS_ROUTE} AND time_total_hrs > 0 GROUP BY 1, 2, 3, 4, 5"""
@@ -40,7 +43,8 @@ def slowest_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SLOWEST_JOURNEYS_SQL = f"""WITH {sql.STORED}
-    SELECT line_ref, direction_ref, (row_number() OVER (line ORDER BY speed_med_mph, journey_date_line_ref))::INT AS place,
+    SELECT line_ref, direction_ref, (row_number() OVER (line ORDER BY speed_med_mph,
+           journey_date_line_ref))::INT AS place,
            journey_date_line_ref, hour, vehicle_ref, speed_med_mph, time_total_hrs, count(*) OVER line AS group_size
     FROM stored WHERE num_points >= 10 AND speed_med_mph IS NOT NULL
     WINDOW line AS (PARTITION BY line_ref, direction_ref) QUALIFY place <= 10"""
@@ -70,8 +74,10 @@ MISSING_SERVICE_SQL = f"""WITH {sql.STORED},
     slots AS (SELECT DISTINCT line_ref, origin_ref, hour + to_days(unnest([7, 14, 21, 28])) AS hour FROM counts),
     history AS (
         SELECT s.*, coalesce(c.n, 0) AS n FROM (SELECT *, unnest([0, 7, 14, 21, 28]) AS back FROM slots) s
-        LEFT JOIN counts c ON c.line_ref = s.line_ref AND c.origin_ref = s.origin_ref AND c.hour = s.hour - to_days(s.back))
-    SELECT line_ref, origin_ref, hour, max(n) FILTER (back = 0) AS observed_journeys, median(n) FILTER (back > 0) AS expected_journeys,
+        LEFT JOIN counts c ON c.line_ref = s.line_ref AND c.origin_ref = s.origin_ref
+            AND c.hour = s.hour - to_days(s.back))
+    SELECT line_ref, origin_ref, hour, max(n) FILTER (back = 0) AS observed_journeys,
+           median(n) FILTER (back > 0) AS expected_journeys,
            expected_journeys - observed_journeys AS shortfall
     FROM history WHERE hour BETWEEN (SELECT min(hour) + INTERVAL 28 DAY FROM stored) AND (SELECT max(hour) FROM stored)
     GROUP BY 1, 2, 3 HAVING shortfall > 0"""
@@ -99,7 +105,8 @@ def stop_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 STOP_NAME_HISTORY_SQL = f"""WITH {sql.STORED},
     sightings AS (SELECT hour::DATE AS day, origin_ref AS stop_ref, origin_name AS stop_name FROM stored
                   UNION ALL SELECT hour::DATE, destination_ref, destination_name FROM stored),
-    daily AS (SELECT stop_ref, day, stop_name FROM sightings WHERE stop_ref IS NOT NULL AND stop_name IS NOT NULL GROUP BY 1, 2, 3
+    daily AS (SELECT stop_ref, day, stop_name FROM sightings WHERE stop_ref IS NOT NULL AND stop_name IS NOT NULL
+              GROUP BY 1, 2, 3
               QUALIFY row_number() OVER (PARTITION BY stop_ref, day ORDER BY count(*) DESC, stop_name) = 1),
     runs AS (SELECT *, row_number() OVER (PARTITION BY stop_ref ORDER BY day)
                        - row_number() OVER (PARTITION BY stop_ref, stop_name ORDER BY day) AS run FROM daily)
@@ -114,7 +121,8 @@ def terminal_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TERMINAL_NETWORKS_SQL = """WITH RECURSIVE
-    links AS (SELECT DISTINCT unnest([origin_ref, destination_ref]) AS a, unnest([destination_ref, origin_ref]) AS b FROM journey_summary),
+    links AS (SELECT DISTINCT unnest([origin_ref, destination_ref]) AS a, unnest([destination_ref, origin_ref]) AS b
+              FROM journey_summary),
     reach(stop_ref, other) AS (
         SELECT DISTINCT a, a FROM links WHERE a IS NOT NULL
         UNION SELECT stop_ref, b FROM reach JOIN links ON other = a WHERE b IS NOT NULL)

@@ -12,6 +12,8 @@ REPEAT_KEY = "hour, timestamp, line_ref, direction_ref, vehicle_lat, vehicle_lon
 CELL = "[floor(vehicle_lat * 200)::INT, floor(vehicle_lon * 100)::INT]"
 IN_JOURNEY = "(PARTITION BY journey_date_line_ref ORDER BY timestamp, id)"
 
+WITH_LATE_REPORTS = """(SELECT *, false AS added FROM bus_location
+    UNION ALL SELECT DISTINCT *, true FROM late_location ANTI JOIN bus_location USING (id))"""
 STORED = "stored AS (SELECT * REPLACE (timezone('UTC', hour) AS hour) FROM journey_summary)"
 
 
@@ -40,7 +42,8 @@ def tracks(source: str = "bus_location") -> str:
     """Also defines ``distinct_reports``, the journeys' cleaned ``tracks``, and ``journeys``: their first reports."""
     return f"""{reports(source)},
     distinct_reports AS (
-        SELECT * FROM reports WHERE usable AND departure IS NOT NULL QUALIFY id = min(id) OVER (PARTITION BY {REPEAT_KEY})),
+        SELECT * FROM reports WHERE usable AND departure IS NOT NULL
+        QUALIFY id = min(id) OVER (PARTITION BY {REPEAT_KEY})),
     tracks AS (
         SELECT *, row_number() OVER {IN_JOURNEY} AS seq,
                count(*) OVER (PARTITION BY journey_date_line_ref) AS num_reports,
@@ -70,7 +73,8 @@ def with_metres(source: str, lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"""
         SELECT * EXCLUDE (u1, u2, east, lam, {term_names}, k, coef_a, coef_b),
                6378137 * (1 - {f}) * coef_a * (atan2(sin_s, cos_s) - coef_b * sin_s * (cos_m + coef_b / 4 * (
-                   cos_s * (2 * cos_m * cos_m - 1) - coef_b / 6 * cos_m * (4 * sin_s * sin_s - 3) * (4 * cos_m * cos_m - 3)))) AS metres
+                   cos_s * (2 * cos_m * cos_m - 1) - coef_b / 6 * cos_m * (4 * sin_s * sin_s - 3)
+                       * (4 * cos_m * cos_m - 3)))) AS metres
         FROM (SELECT *, 1 - 2 / (sqrt(1 + cos2_a * (1 / pow(1 - {f}, 2) - 1)) + 1) AS k,
                      (1 + k * k / 4) / (1 - k) AS coef_a, k * (1 - 3 * k * k / 8) AS coef_b
               FROM (SELECT *, {terms} FROM ({query})))"""
@@ -93,10 +97,12 @@ def computed(source: str = "bus_location") -> str:
     """Also defines ``computed``: the journey summaries, with a few more columns."""
     return f"""{segments(source)},
     computed AS (
-        SELECT {", ".join(f"journeys.{name}" for name in JOURNEY_ATTRIBUTES.names)}, measures.* EXCLUDE (journey_date_line_ref),
+        SELECT {", ".join(f"journeys.{name}" for name in JOURNEY_ATTRIBUTES.names)},
+               measures.* EXCLUDE (journey_date_line_ref),
                operator_ref, timestamp AS first_time, last_time
         FROM journeys JOIN (
-            SELECT journey_date_line_ref, count(*) FILTER (speed_mph < 1) AS num_points_stationary, count(*) AS num_points,
+            SELECT journey_date_line_ref, count(*) FILTER (speed_mph < 1) AS num_points_stationary,
+                   count(*) AS num_points,
                    median(time_hrs) AS time_intv_med, sum(time_hrs) AS time_total_hrs, avg(time_hrs) AS time_intv_mean,
                    min(time_hrs) AS time_intv_min, max(time_hrs) AS time_intv_max, sum(dist_miles) AS dist_total_miles,
                    median(dist_miles) AS dist_intv_med_miles, avg(dist_miles) AS dist_intv_mean_miles,
@@ -111,4 +117,5 @@ def resummarised(hours: str) -> str:
     fresh AS (SELECT {SUMMARY_COLUMNS} FROM computed WHERE {hours}),
     resummarised AS (
         FROM fresh UNION ALL
-        SELECT {SUMMARY_COLUMNS} FROM stored ANTI JOIN fresh USING (journey_date_line_ref) WHERE ({hours}) IS NOT TRUE)"""
+        SELECT {SUMMARY_COLUMNS} FROM stored ANTI JOIN fresh USING (journey_date_line_ref)
+        WHERE ({hours}) IS NOT TRUE)"""

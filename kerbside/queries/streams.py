@@ -50,20 +50,26 @@ def run_feed_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position of the live and the late delivery once."""
     inputs = _streams(spark, data_dir)
-    return DistinctReports(scratch_path(spark, "live")).catch_up(combine_deliveries(inputs.locations, inputs.late_locations))
+    return DistinctReports(scratch_path(spark, "live")).catch_up(
+        combine_deliveries(inputs.locations, inputs.late_locations)
+    )
 
 
-STREAM_DEDUPE_REPORTS_SQL = f"WITH {sql.reports(_BOTH_DELIVERIES)} SELECT {sql.REPEAT_KEY}, min(id) AS id FROM reports GROUP BY ALL"
+STREAM_DEDUPE_REPORTS_SQL = f"""WITH {sql.reports(_BOTH_DELIVERIES)}
+    SELECT {sql.REPEAT_KEY}, min(id) AS id FROM reports GROUP BY ALL"""
 
 
 def stream_last_known_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known position of every bus."""
     inputs = _streams(spark, data_dir)
-    return LastKnownPositions(scratch_path(spark, "live")).catch_up(combine_deliveries(inputs.locations, inputs.late_locations))
+    return LastKnownPositions(scratch_path(spark, "live")).catch_up(
+        combine_deliveries(inputs.locations, inputs.late_locations)
+    )
 
 
 STREAM_LAST_KNOWN_POSITION_SQL = f"""WITH {sql.reports(_BOTH_DELIVERIES)}
-    SELECT {sql.LOCATION_COLUMNS}, min(timestamp) OVER vehicle AS first_seen FROM reports WHERE usable AND {sql.HAS_VEHICLE}
+    SELECT {sql.LOCATION_COLUMNS}, min(timestamp) OVER vehicle AS first_seen FROM reports
+    WHERE usable AND {sql.HAS_VEHICLE}
     WINDOW vehicle AS (PARTITION BY operator_ref, vehicle_ref)
     QUALIFY row_number() OVER (vehicle ORDER BY timestamp DESC, id DESC, delivery) = 1"""
 
@@ -74,11 +80,13 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_VEHICLE_SESSIONS_SQL = f"""WITH {sql.reports()},
-    gaps AS (SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY operator_ref, vehicle_ref ORDER BY timestamp, id) AS gap
+    gaps AS (SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY operator_ref, vehicle_ref ORDER BY timestamp,
+                    id) AS gap
              FROM reports WHERE timestamp IS NOT NULL AND {sql.HAS_VEHICLE}),
     spells AS (SELECT *, count(*) FILTER (gap > INTERVAL 900 SECOND)
                          OVER (PARTITION BY operator_ref, vehicle_ref ORDER BY timestamp, id) AS spell FROM gaps)
-    SELECT operator_ref, vehicle_ref, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS reports,
+    SELECT operator_ref, vehicle_ref, min(timestamp) AS session_start, max(timestamp) AS session_end,
+           count(*) AS reports,
            count(DISTINCT line_ref) AS num_lines
     FROM spells GROUP BY operator_ref, vehicle_ref, spell"""
 
@@ -98,7 +106,8 @@ def stream_line_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_LINE_ACTIVITY_SQL = f"""WITH {sql.reports()}
     SELECT window_start, line_ref, window_start + INTERVAL 15 MINUTE AS window_end, count(*) AS reports,
-           count(DISTINCT [operator_ref, vehicle_ref]) FILTER ({sql.HAS_VEHICLE}) AS vehicles, max(timestamp) AS latest_report
+           count(DISTINCT [operator_ref, vehicle_ref]) FILTER ({sql.HAS_VEHICLE}) AS vehicles,
+           max(timestamp) AS latest_report
     FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, timestamp) - to_minutes(unnest([0, 5, 10])) AS window_start
           FROM reports WHERE timestamp IS NOT NULL)
     GROUP BY 1, 2"""
@@ -132,10 +141,12 @@ def stream_overrun_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_OVERRUN_ALERTS_SQL = f"""WITH {sql.reports()},
-    usual AS (SELECT {sql.ROUTE}, median(time_total_hrs) AS usual_hrs FROM journey_summary WHERE time_total_hrs > 0 GROUP BY ALL),
+    usual AS (SELECT {sql.ROUTE}, median(time_total_hrs) AS usual_hrs FROM journey_summary WHERE time_total_hrs > 0
+              GROUP BY ALL),
     starts AS (SELECT journey_date_line_ref, {sql.ROUTE}, timestamp AS started_at FROM reports WHERE usable
                QUALIFY row_number() OVER {sql.IN_JOURNEY} = 1)
-    SELECT journey_date_line_ref, {sql.ROUTE}, usual_hrs, started_at, min(timestamp) AS alert_at, max(timestamp) AS last_seen
+    SELECT journey_date_line_ref, {sql.ROUTE}, usual_hrs, started_at, min(timestamp) AS alert_at,
+           max(timestamp) AS last_seen
     FROM starts JOIN usual USING ({sql.ROUTE})
     JOIN (SELECT journey_date_line_ref, timestamp FROM reports WHERE usable) USING (journey_date_line_ref)
     WHERE {sql.seconds("started_at", "timestamp")} / 3600 > 1.5 * usual_hrs GROUP BY ALL"""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MIN_SPLIT_BYTES = 4 << 20
-_MIN_TASK_BYTES = 64 << 10
+_MIN_TASK_BYTES = 32 << 10
 
 
 def as_column(expression: Column | str) -> Column:

@@ -21,7 +21,8 @@ _GROW, _SHRINK = 2 / sqrt(3), 2 / 3
 # The ellipse e is the image of the unit disc under the matrix (a b; c d), centred on (x, y). The optimum
 # lies within one standard deviation of the mean, which gives the first one.
 _RADIUS = "sqrt(var_pop(x) + var_pop(y))"
-_FIRST_ELLIPSE = f"named_struct('x', avg(x), 'y', avg(y), 'a', {_RADIUS}, 'b', 0D, 'c', 0D, 'd', {_RADIUS}, 'settled', false)"
+_FIRST_ELLIPSE = f"""named_struct(
+    'x', avg(x), 'y', avg(y), 'a', {_RADIUS}, 'b', 0D, 'c', 0D, 'd', {_RADIUS}, 'settled', false)"""
 
 
 def geometric_medians(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:

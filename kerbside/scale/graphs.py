@@ -88,7 +88,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edges = best = materialise(edges.select("source", "target", "cost", F.lit(1).alias("hops")))
     horizon = 1
     while True:
-        frontier_size, sources = best.agg(F.count_if(F.col("hops") == horizon), F.approx_count_distinct("source")).first()
+        frontier_size, sources = best.agg(
+            F.count_if(F.col("hops") == horizon), F.approx_count_distinct("source")
+        ).first()
         if not frontier_size:
             return best.drop("hops")
         steps, reach = (best, horizon) if frontier_size <= _THIN_FRONTIER_PER_SOURCE * sources else (edges, 1)

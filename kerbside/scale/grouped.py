@@ -164,7 +164,9 @@ def _scan_in_pieces(rows: DataFrame, keys: list[str], order: Sequence[str], scan
         *[scan.summarise(scan.value, F.struct(*order)).alias(name) for name, scan in scans.items()]
     )
     carried = summaries.select(
-        *keys, PIECE, F.struct(*[scan.over(F.col(name), across).alias(name) for name, scan in scans.items()]).alias("_carried")
+        *keys,
+        PIECE,
+        F.struct(*[scan.over(F.col(name), across).alias(name) for name, scan in scans.items()]).alias("_carried"),
     )
     local = pieces.withColumns({name: scan.over(scan.value, inside) for name, scan in scans.items()})
     combined = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}

@@ -1,8 +1,11 @@
 """Jaccard similarity between sets of tokens, without comparing all pairs.
 
-A set is a row with a unique ``id`` and an array of distinct ``tokens``. With the tokens ordered from
-rare to common, two sets can only be similar if they share one of their first few (Xiao, Wang, Lin and
-Yu, 2008). Candidates meet on those tokens alone, so the commonest ones never bring sets together.
+A set is a row with a unique ``id`` and an array of distinct ``tokens``. There are two searches.
+
+``likely_pairs`` is quick. It tries each set against one other set per hash bucket, at linear cost,
+and may miss pairs. ``candidate_pairs`` is exact. With the tokens ordered from rare to common, two sets
+can only be similar if they share one of their first few (Xiao, Wang, Lin and Yu, 2008), so sets meet
+on those alone. Where many sets are alike, the quick search goes first and leaves little to the exact one.
 """
 
 from collections.abc import Sequence
@@ -10,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.scale.frames import named
 from kerbside.scale.graphs import connected_components
 from kerbside.scale.joins import salted_join
 from kerbside.scale.scratch import materialise
@@ -17,13 +21,39 @@ from kerbside.scale.scratch import materialise
 # Keeps a bound such as 0.7 * 10 from landing just above the whole number that it should be.
 _SLACK = 1e-9
 
+# The MinHash values per band. Narrow bands find loose matches in sparse data, wide ones close matches in dense data.
+_BAND_WIDTHS = (2, 3, 4, 4, 6, 6, 9, 14)
+
+
+def likely_pairs(sets: DataFrame, lowest: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Pair each set ``id_a`` with ``id_b``, the set with the ``lowest`` value, in each of its buckets.
+
+    Sets share a bucket if they agree in a MinHash band, or are equal once each has lost at most one token.
+    """
+    whole = "aggregate(tokens, 0L, (so_far, token) -> so_far ^ xxhash64(token))"
+    min_hash = "array_min(transform(tokens, token -> xxhash64(token, band, seed)))"
+    bands = f"transform(array{_BAND_WIDTHS}, (n, band) -> xxhash64(transform(sequence(1, n), seed -> {min_hash})))"
+    buckets = f"concat({bands}, array(whole), transform(tokens, token -> whole ^ xxhash64(token)))"
+    hashed = sets.withColumn("whole", F.expr(whole))
+    members = hashed.selectExpr("id", *scope, f"{lowest} AS rank", f"explode_outer({buckets}) AS bucket")
+    leaders = members.groupBy("bucket", *scope).agg(F.expr("min(struct(rank, id)).id AS id_b"))
+    return members.join(leaders, ["bucket", *scope]).where("id != id_b").selectExpr("id AS id_a", "id_b").distinct()
+
 
 def rarest_first(sets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per set and ``token``: its ``place`` from 0, rarest within ``scope`` first, and the set's ``size``."""
+    """One row per set and ``token``, with its ``place`` from 0 when the rarest within ``scope`` comes first.
+
+    The rows also carry the set's ``size`` and its ``bits``, of which each token flips one.
+    """
     members = sets.select("id", *scope, F.explode("tokens").alias("token"))
     counted = members.join(members.groupBy(*scope, "token").count(), [*scope, "token"])
-    ordered = counted.groupBy("id", *scope).agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens"))
-    return materialise(ordered.select("id", *scope, F.size("tokens").alias("size"), F.posexplode("tokens").alias("place", "token")))
+    per_set = {
+        "size": "count(*)",
+        "bits": "bit_xor(shiftleft(1L, hash(token) & 63))",
+        "tokens": "sort_array(collect_list(struct(count, token))).token",
+    }
+    ordered = counted.groupBy("id", *scope).agg(*named(per_set))
+    return materialise(ordered.select("id", *scope, "size", "bits", F.posexplode("tokens").alias("place", "token")))
 
 
 def prefixes(ranked: DataFrame, overlap_share: Column | float) -> DataFrame:
@@ -38,23 +68,29 @@ def candidate_pairs(
 
     ``threshold`` and ``condition`` may use the columns of either table, suffixed ``_a`` or ``_b``.
     """
-    keys = [*scope, "token"]
-    a, b = (
-        side.withColumnsRenamed({name: f"{name}_{suffix}" for name in side.columns if name not in keys})
-        for side, suffix in ((a, "a"), (b, "b"))
-    )
-    # From their first shared token on, two sets can share no more than the shorter remainder.
-    most_shared = F.expr("least(size_a - place_a, size_b - place_b)")
-    within_reach = most_shared / (F.col("size_a") + F.col("size_b") - most_shared) >= threshold - _SLACK
-    return salted_join(a, b, keys, "id_a").where(within_reach).where(condition).select("id_a", "id_b").distinct()
+    keys = ["token", *scope]
+    met = salted_join(_suffixed(a, "a", keys), _suffixed(b, "b", keys), keys, "id_a")
+    # Two sets share no more than is left after their first shared token, and each differing bit is a token not shared.
+    unshared = "bit_count(bits_a ^ bits_b)"
+    most_shared = f"least(size_a - place_a, size_b - place_b, (size_a + size_b - {unshared}) DIV 2)"
+    within_reach = F.expr(f"{most_shared} / (size_a + size_b - {most_shared})") >= threshold - _SLACK
+    return met.where(within_reach).where(condition).select("id_a", "id_b").distinct()
+
+
+def _suffixed(rows: DataFrame, suffix: str, keys: Sequence[str] = ()) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name not in keys})
 
 
 def measure_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``size_a``, ``size_b``, the number ``shared`` and the exact ``similarity`` to pairs of set ids."""
-    for side in "ab":
-        pairs = pairs.join(sets.selectExpr(f"id AS id_{side}", f"tokens AS tokens_{side}", f"size(tokens) AS size_{side}"), f"id_{side}")
-    shared = pairs.withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b"))).drop("tokens_a", "tokens_b")
-    return shared.withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
+    sized = sets.selectExpr("id", "tokens", "size(tokens) AS size")
+    return (
+        pairs.join(_suffixed(sized, "a"), "id_a")
+        .join(_suffixed(sized, "b"), "id_b")
+        .withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b")))
+        .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
+        .drop("tokens_a", "tokens_b")
+    )
 
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -69,29 +105,32 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 def similarity_clusters(sets: DataFrame, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
     """Add each set's ``cluster``: the smallest id in its ``scope`` that a chain of similar sets leads to.
 
-    Within a cluster nearly all pairs may be similar, so they are not listed. Each set is first tried
-    against the set of greatest ``weight`` under each of its prefix tokens, which forms most of every
-    cluster at linear cost. The exact search that follows only looks at pairs that are still apart.
+    Within a cluster nearly all pairs may be similar, so they are not listed. The quick search, which
+    favours sets of great ``weight``, forms most of every cluster. The exact one then only looks at pairs
+    that are still apart.
     """
-    bucket = [*scope, "token"]
-    entries = prefixes(rarest_first(sets, scope), threshold)
 
     def links(pairs: DataFrame) -> DataFrame:
-        return measure_pairs(pairs, sets).where(F.col("similarity") >= threshold).selectExpr("id_a AS a", "id_b AS b")
-
-    leaders = entries.join(sets.select("id", "weight"), "id").groupBy(*bucket).agg(F.expr("max(struct(weight, id)).id AS id_b"))
-    with_leader = entries.join(leaders, bucket).where("id != id_b").selectExpr("id AS id_a", "id_b").distinct()
-    rough = materialise(connected_components(sets.selectExpr("id AS node"), links(with_leader)).selectExpr("node AS id", "component"))
-
-    placed = entries.join(rough, "id")
-    shares = placed.groupBy(*bucket, "component").count()
-    majorities = shares.groupBy(*bucket).agg(F.expr("max(struct(count, component)).component AS majority"), F.count("*").alias("parts"))
-    mixed = placed.join(majorities.where("parts > 1"), bucket)
-    mixed = materialise(mixed.select(*placed.columns, F.expr("component = majority AS in_majority")))
-    apart = "in_majority_b OR component_a < component_b"
-    bridges = links(candidate_pairs(mixed.where("NOT in_majority"), mixed, threshold, apart, scope))
-
-    for side in "ab":
-        bridges = bridges.join(rough.toDF(side, f"component_{side}"), side)
-    joined_up = connected_components(rough.withColumnRenamed("component", "node"), bridges.selectExpr("component_a AS a", "component_b AS b"))
-    return sets.join(joined_up.selectExpr("id", "component AS cluster"), "id")
+        return measure_pairs(pairs, sets).where(F.col("similarity") >= threshold).select("id_a", "id_b")
+
+    quick_links = links(likely_pairs(sets, "-weight", scope)).toDF("a", "b")
+    parts = materialise(connected_components(sets.selectExpr("id AS node"), quick_links).toDF("id", "part"))
+
+    entries = prefixes(rarest_first(sets, scope), threshold).join(parts, "id")
+    bridges = (
+        links(_pairs_across_parts(entries, threshold, scope))
+        .join(parts.toDF("id_a", "a"), "id_a")
+        .join(parts.toDF("id_b", "b"), "id_b")
+    )
+    clusters = connected_components(parts.toDF("id", "node"), bridges)
+    return sets.join(clusters.selectExpr("id", "component AS cluster"), "id")
+
+
+def _pairs_across_parts(entries: DataFrame, threshold: float, scope: Sequence[str]) -> DataFrame:
+    """Candidates from different parts. Under each token the largest part only waits to be found by the others."""
+    keys = ["token", *scope]
+    shares = entries.groupBy(*keys, "part").count()
+    largest = shares.groupBy(*keys).agg(*named({"largest": "max(struct(count, part)).part", "parts": "count(*)"}))
+    contested = entries.join(largest.where("parts > 1"), keys)
+    contested = materialise(contested.selectExpr(*entries.columns, "part = largest AS waits"))
+    return candidate_pairs(contested.where("NOT waits"), contested, threshold, "waits_b OR part_a < part_b", scope)

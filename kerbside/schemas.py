@@ -3,7 +3,16 @@
 Schemas are never inferred, since inference would turn the line ``007`` into the number 7.
 """
 
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 TEXT, TIME, REAL, LONG, INT = StringType(), TimestampType(), DoubleType(), LongType(), IntegerType()
 
@@ -98,4 +107,6 @@ def require_schema(actual: StructType, declared: StructType, name: str) -> None:
     """Raise ``ValueError`` unless ``actual`` has exactly the declared columns and types, in any order."""
     found, wanted = ({field.simpleString() for field in schema} for schema in (actual, declared))
     if found != wanted:
-        raise ValueError(f"{name} has the wrong schema: missing {sorted(wanted - found)}, unexpected {sorted(found - wanted)}")
+        raise ValueError(
+            f"{name} has the wrong schema: missing {sorted(wanted - found)}, unexpected {sorted(found - wanted)}"
+        )

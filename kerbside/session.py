@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a year of daily partitions directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # A micro-batch or a pass of a loop needs more than the default 100 classes, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

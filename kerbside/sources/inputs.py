@@ -48,7 +48,9 @@ def _stream_reader(spark: SparkSession, files_per_batch: int | None):
 
 def _polls_in_files(reader, folder: str) -> DataFrame:
     files = reader.text(folder, wholetext=True, pathGlobFilter="*.xml", recursiveFileLookup=True)
-    poll_id, fetched = (F.regexp_extract("_metadata.file_name", _POLL_FILE_NAME, part).try_cast("long") for part in (1, 2))
+    poll_id, fetched = (
+        F.regexp_extract("_metadata.file_name", _POLL_FILE_NAME, part).try_cast("long") for part in (1, 2)
+    )
     feed = F.regexp_extract("_metadata.file_path", r"/feed=([^/]+)/", 1)
     misplaced = F.raise_error(F.concat(F.lit("not named like a poll: "), "_metadata.file_path"))
     return files.select(

@@ -129,7 +129,9 @@ class Table:
         if not self.has(batch):
             self._commit(self._write_folders(rows.to(self.layout.schema)), self._folders(days), batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None, batch: Batch | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None, batch: Batch | None = None
+    ) -> None:
         """Put ``rows`` in place of the stored rows that share ``keys`` with ``scope`` (by default ``rows``).
 
         Only the dates that occur in ``scope`` are read and rewritten.
@@ -202,7 +204,9 @@ class Table:
             raise ConcurrentChangeError(f"{self.path} was changed by another job")
         folders = sorted(set(latest.folders).difference(dropped).union(added))
         batches = latest.batches | ({batch.stream: batch.number} if batch else {})
-        manifest = _Manifest(latest.schema, latest.version + 1, folders, batches, new_ids[-1] if new_ids else latest.highest_id)
+        manifest = _Manifest(
+            latest.schema, latest.version + 1, folders, batches, new_ids[-1] if new_ids else latest.highest_id
+        )
         draft = f"{self.path}/_draft-{uuid4().hex}.json"
         self._storage.write_text(draft, json.dumps(asdict(manifest), indent=1))
         self._storage.move(draft, f"{self.path}/_manifests/{manifest.version:012}.json")

@@ -43,14 +43,24 @@ _SHOWN_POLL = schema_of(poll_id=LONG, positions=ArrayType(INT))
 _LAYOUTS = {
     "locations": LOCATIONS,
     "quarantine": QUARANTINE,
-    "publications": Layout(schema_of(feed=TEXT, poll_id=LONG, polled_at=TIME, success_number=LONG, num_entries=LONG), "polled_at", "poll_date"),
-    "feeds": Layout(schema_of(feed=TEXT, **dict.fromkeys(_COUNTERS, LONG), snapshot=_SHOWN_POLL, published=_SHOWN_POLL)),
+    "publications": Layout(
+        schema_of(feed=TEXT, poll_id=LONG, polled_at=TIME, success_number=LONG, num_entries=LONG),
+        "polled_at",
+        "poll_date",
+    ),
+    "feeds": Layout(
+        schema_of(feed=TEXT, **dict.fromkeys(_COUNTERS, LONG), snapshot=_SHOWN_POLL, published=_SHOWN_POLL)
+    ),
 }
 
 
 @dataclass(frozen=True)
 class FeedCollector:
-    """The job's settings. No ``operator_codes`` means every feed; every ``publish_interval``-th success is published."""
+    """The job and its settings.
+
+    Without ``operator_codes`` every feed is followed. With ``publish`` on, every ``publish_interval``-th
+    successful poll of a feed is published. A ``pause_seconds`` of ``None`` ends the job once it has caught up.
+    """
 
     output_path: str
     operator_codes: Sequence[str] = ()
@@ -81,13 +91,21 @@ class FeedCollector:
     def publications(self, spark: SparkSession) -> DataFrame:
         """The publication log. ``is_current`` marks what each feed's published file holds now."""
         logged = self.table(spark, "publications").read().drop("poll_date")
-        return logged.join(self.status(spark), "feed").selectExpr(*logged.columns, "poll_id = published_poll_id AS is_current")
+        return logged.join(self.status(spark), "feed").selectExpr(
+            *logged.columns, "poll_id = published_poll_id AS is_current"
+        )
 
     def snapshots(self, spark: SparkSession) -> DataFrame:
         """The entries of the snapshot files, each with the poll and the place in it that it came from."""
         entries = snapshot_entries(read_per_feed(spark, f"{self.output_path}/snapshots", SNAPSHOT_NAME))
-        origins = self.table(spark, "feeds").read().selectExpr("feed", "snapshot.poll_id", "posexplode(snapshot.positions) AS (entry, pos)")
-        return entries.join(origins, ["feed", "entry"]).select("feed", "pos", "poll_id", "snapshot_time", *SNAPSHOT_FIELDS)
+        origins = (
+            self.table(spark, "feeds")
+            .read()
+            .selectExpr("feed", "snapshot.poll_id", "posexplode(snapshot.positions) AS (entry, pos)")
+        )
+        return entries.join(origins, ["feed", "entry"]).select(
+            "feed", "pos", "poll_id", "snapshot_time", *SNAPSHOT_FIELDS
+        )
 
     def _check(self, spark: SparkSession) -> None:
         check_file_name(self.published_name)
@@ -136,7 +154,9 @@ class FeedCollector:
         return (
             counted.join(state.selectExpr("feed", "polls - failed_polls AS earlier"), "feed", "left")
             .withColumn("success_number", F.expr("coalesce(earlier, 0) + earlier_in_batch + 1"))
-            .withColumn("due", F.col("successful") & (F.col("success_number") % self.publish_interval == 0) & self.publish)
+            .withColumn(
+                "due", F.col("successful") & (F.col("success_number") % self.publish_interval == 0) & self.publish
+            )
         )
 
     def _next_state(self, outcomes: DataFrame, state: DataFrame) -> DataFrame:
@@ -150,5 +170,7 @@ class FeedCollector:
             "if(successful, struct(poll_id, positions), NULL) AS snapshot",
             "if(due, struct(poll_id, positions), NULL) AS published",
         )
-        totals = {name: f"sum({name})" for name in _COUNTERS} | {"snapshot": "max(snapshot)", "published": "max(published)"}
+        totals = (
+            {name: f"sum({name})" for name in _COUNTERS} | {"snapshot": "max(snapshot)", "published": "max(published)"}
+        )
         return state.unionByName(changes).groupBy("feed").agg(*named(totals))

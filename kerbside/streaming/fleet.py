@@ -50,7 +50,9 @@ class LastKnownPositions(LiveAggregate):
         order = [name for name in ("timestamp", "id", "precedence") if name in rows.columns]
         latest = F.max_by(F.struct(*LOCATION.names), F.struct(*order))
         vehicles = rows.where(USABLE).dropna(subset=VEHICLE).groupBy(*VEHICLE)
-        return vehicles.agg(latest.alias("latest"), F.min("timestamp").alias("first_seen")).select("latest.*", "first_seen")
+        return vehicles.agg(latest.alias("latest"), F.min("timestamp").alias("first_seen")).select(
+            "latest.*", "first_seen"
+        )
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,9 @@ class VehicleSessions(LiveTable):
     max_gap_seconds: int = 900
 
     layout = Layout(
-        schema_of(operator_ref=TEXT, vehicle_ref=TEXT, first_time=TIME, last_time=TIME, reports=LONG, lines=ArrayType(TEXT)),
+        schema_of(
+            operator_ref=TEXT, vehicle_ref=TEXT, first_time=TIME, last_time=TIME, reports=LONG, lines=ArrayType(TEXT)
+        ),
         "last_time",
         "end_date",
     )
@@ -80,11 +84,18 @@ class VehicleSessions(LiveTable):
         )
         (first_day,) = reach.select(utc_date(F.min("since"))).first()
         stored = result.read([day for day in result.days if first_day and day >= first_day])
-        touched = materialise(stored.join(reach, VEHICLE).where("last_time >= since AND first_time <= until").to(self.layout.schema))
+        touched = materialise(
+            stored.join(reach, VEHICLE).where("last_time >= since AND first_time <= until").to(self.layout.schema)
+        )
         result.upsert(self._merge(touched.unionByName(fresh)), [*VEHICLE, "first_time"], touched, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        columns = {"session_start": "first_time", "session_end": "last_time", "reports": "reports", "num_lines": "bigint(size(lines))"}
+        columns = {
+            "session_start": "first_time",
+            "session_end": "last_time",
+            "reports": "reports",
+            "num_lines": "bigint(size(lines))",
+        }
         return super().read(spark).select(*VEHICLE, *named(columns))
 
     def _by_line_and_slot(self, arrivals: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def _keyed_reports(rows: DataFrame) -> DataFrame:
 
 
 def _same_journeys(table: Table, arrivals: DataFrame) -> DataFrame:
-    return table.read(distinct_days(arrivals, utc_date("hour"))).join(arrivals.select(JOURNEY).distinct(), JOURNEY, "left_semi")
+    return table.read(distinct_days(arrivals, utc_date("hour"))).join(
+        arrivals.select(JOURNEY).distinct(), JOURNEY, "left_semi"
+    )
 
 
 class JourneySummaries(LiveTable):

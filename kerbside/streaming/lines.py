@@ -14,7 +14,9 @@ from kerbside.sources.tables import Batch, Layout, Table, distinct_days
 from kerbside.streaming.live_table import LiveAggregate, LiveTable
 
 _PRESENCE = Layout(
-    schema_of(slot=TIME, line_ref=TEXT, operator_ref=TEXT, vehicle_ref=TEXT, reports=LONG, latest_report=TIME), "slot", "report_date"
+    schema_of(slot=TIME, line_ref=TEXT, operator_ref=TEXT, vehicle_ref=TEXT, reports=LONG, latest_report=TIME),
+    "slot",
+    "report_date",
 )
 
 
@@ -22,7 +24,12 @@ class LineHourReport(LiveAggregate):
     """The line-by-hour report over a stream of journey summaries."""
 
     layout = Layout(
-        schema_of(hour=TIME, line_ref=TEXT, direction_ref=TEXT, **{name: LONG if name in COUNT_MEASURES else REAL for name in REPORT_MEASURES}),
+        schema_of(
+            hour=TIME,
+            line_ref=TEXT,
+            direction_ref=TEXT,
+            **{name: LONG if name in COUNT_MEASURES else REAL for name in REPORT_MEASURES},
+        ),
         "hour",
     )
     keys = ["hour", *LINE_AND_DIRECTION]
@@ -59,8 +66,14 @@ class LineActivity(LiveTable):
         touched = materialise(self._in_windows(present).select(*keys).distinct())
         days = distinct_days(touched, F.explode(F.sequence(utc_date("window_start"), utc_date(window_end))))
         members = join_null_safe(self._in_windows(presence.read(days)), touched, keys, "left_semi")
-        measures = {"reports": "sum(reports)", "vehicles": "count(DISTINCT operator_ref, vehicle_ref)", "latest_report": "max(latest_report)"}
-        result.upsert(members.groupBy(*keys).agg(*named(measures)).withColumn("window_end", window_end), keys, touched, batch)
+        measures = {
+            "reports": "sum(reports)",
+            "vehicles": "count(DISTINCT operator_ref, vehicle_ref)",
+            "latest_report": "max(latest_report)",
+        }
+        result.upsert(
+            members.groupBy(*keys).agg(*named(measures)).withColumn("window_end", window_end), keys, touched, batch
+        )
 
     def _in_windows(self, slots: DataFrame) -> DataFrame:
         starts = [plus_seconds("slot", -back * self.slot_seconds) for back in range(self.slots)]

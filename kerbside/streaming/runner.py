@@ -10,7 +10,11 @@ from kerbside.sources.tables import Batch
 
 
 def start_stream(
-    rows: DataFrame, folder: str, write: Callable[[DataFrame, Batch], None], pause_seconds: float | None, mode: str = "append"
+    rows: DataFrame,
+    folder: str,
+    write: Callable[[DataFrame, Batch], None],
+    pause_seconds: float | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write`` for each micro-batch, keeping the stream's checkpoint in ``<folder>/_checkpoint``.
 
@@ -23,7 +27,11 @@ def start_stream(
         with scratch_scope(spark):
             write(batch_rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).option("checkpointLocation", f"{folder}/_checkpoint")
+    writer = (
+        rows.writeStream.outputMode(mode)
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", f"{folder}/_checkpoint")
+    )
     if pause_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{int(pause_seconds * 1000)} milliseconds").start()

@@ -23,7 +23,15 @@ _ROUTES = [
 ]
 _PAUSES = [0, 0.5, 15, 30, 30, 30, 30, 30, 60, 60, 180, 180.5, 300, 300.5]
 _STRAYS = [(0.0, 0.0), (-0.0, 0.0), (91.0, 181.0), (None, 1.0), (float("nan"), 1.0), (52.0, float("inf")), (52.9, 0.4)]
-_BROKEN = [None, "", "\n", '{"detail": "busy"}', "<html><hr></html>", payload(activity())[:-9], payload(activity()) + "junk"]
+_BROKEN = [
+    None,
+    "",
+    "\n",
+    '{"detail": "busy"}',
+    "<html><hr></html>",
+    payload(activity())[:-9],
+    payload(activity()) + "junk",
+]
 _FAULTS = [
     {"vehicle_bearing": None},
     {"origin_name": None, "vehicle_lat": "x"},
@@ -45,7 +53,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     rows = _reports(random)
     fetched = [row for row in rows if random.random() < 0.1]
     late = [row for row in rows if random.random() < 0.04 or row["vehicle_journey_ref"] == "late"]
-    stored = [row for row in rows if row not in late or (row["vehicle_journey_ref"] != "late" and random.random() < 0.2)]
+    stored = [
+        row for row in rows if row not in late or (row["vehicle_journey_ref"] != "late" and random.random() < 0.2)
+    ]
     clashing = next(row for row in stored if row not in late) | {"vehicle_lat": 10.0}
 
     # A late report with a lower id takes away one of this journey's two reports, and with it its summary.
@@ -73,7 +83,11 @@ def _reports(random: Random) -> list[dict]:
 
     for row in random.choices(rows, k=500):
         other_hour = row["origin_aimed_departure_time"] + timedelta(hours=1)
-        differences = [{"vehicle_journey_ref": "2"}, {"operator_ref": "OP_B"}, {"origin_aimed_departure_time": other_hour}]
+        differences = [
+            {"vehicle_journey_ref": "2"},
+            {"operator_ref": "OP_B"},
+            {"origin_aimed_departure_time": other_hour},
+        ]
         rows.append(row | random.choice(differences + [{}] * 20))
     for row in random.sample(rows, 300):
         row[random.choice(schemas.REPORT.names)] = None
@@ -111,13 +125,25 @@ def _polls(random: Random, reports: list[dict]) -> list[dict]:
     polls, seconds = [], 0.0
     for number in range(90):
         seconds += random.choice([0, 20, 60, 60.5, -5, 200])
-        rows = [row | {"vehicle_bearing": random.choice([0.0, 45.0])} for row in random.choices(reports, k=random.randrange(7))]
+        rows = [
+            row | {"vehicle_bearing": random.choice([0.0, 45.0])}
+            for row in random.choices(reports, k=random.randrange(7))
+        ]
         entries = [activity(row, **random.choice(_FAULTS + [{}] * 25)) for row in rows + rows[:1]]
-        text = random.choice(_BROKEN) if random.random() < 0.2 else payload("".join(entries[:2]), "", "\n".join(entries[2:]))
+        text = (
+            random.choice(_BROKEN)
+            if random.random() < 0.2
+            else payload("".join(entries[:2]), "", "\n".join(entries[2:]))
+        )
         polls.append(poll(7 * number, text, random.choice(["ZQXA", "ZQXA", "007", "7", "a/b c%"]), seconds))
         if random.random() < 0.2:
             polls.append(polls[-1] | {"poll_id": 7 * number + 1})
-    return [*polls, poll(1000, None, "never works"), poll(1001, payload(activity()), "gone"), poll(1002, payload(), "gone")]
+    return [
+        *polls,
+        poll(1000, None, "never works"),
+        poll(1001, payload(activity()), "gone"),
+        poll(1002, payload(), "gone"),
+    ]
 
 
 def _summaries(random: Random, reports: list[dict]) -> list[dict]:
@@ -125,11 +151,19 @@ def _summaries(random: Random, reports: list[dict]) -> list[dict]:
     for number in range(900):
         _, line, origin, destination, *_ = random.choice(_ROUTES + _ROUTES[:1] * 3)
         hour = datetime(2024, 1, 4, random.choice([0, 0, 1, 8, 12, 17])) + timedelta(days=random.randrange(50))
-        names = {"origin_name": random.choice(["Quay", "Quay", "QUAY", "Quay "]), "destination_name": random.choice(["ａ", "𝒜"])}
+        names = {
+            "origin_name": random.choice(["Quay", "Quay", "QUAY", "Quay "]),
+            "destination_name": random.choice(["ａ", "𝒜"]),
+        }
         route = {"line_ref": line, "origin_ref": origin, "destination_ref": destination}
-        measures = {name: random.choice([random.randrange(1, 900) / 64] * 6 + [0.5, 0.0, 4096.0]) for name in schemas.JOURNEY_MEASURES.names}
+        measures = {
+            name: random.choice([random.randrange(1, 900) / 64] * 6 + [0.5, 0.0, 4096.0])
+            for name in schemas.JOURNEY_MEASURES.names
+        }
         counts = {"num_points": random.choice([9, 10, 40]), "num_points_stationary": random.randrange(9)}
-        row = summary(5 * number, hour, direction_ref=random.choice(["INBOUND", "inbound"]), **names, **route, **measures | counts)
+        row = summary(
+            5 * number, hour, direction_ref=random.choice(["INBOUND", "inbound"]), **names, **route, **measures | counts
+        )
         nullable = [name for name in row if name not in ("id", "hour", "line_ref", schemas.JOURNEY)]
         rows.append(row | {random.choice(nullable): None})
 

@@ -22,7 +22,9 @@ SCHEMAS = {
 }
 
 
-def report(number: int, seconds: float = 0, lat: float = 52.6, lon: float = 1.3, departs: datetime = DEPARTS, **fields) -> dict:
+def report(
+    number: int, seconds: float = 0, lat: float = 52.6, lon: float = 1.3, departs: datetime = DEPARTS, **fields
+) -> dict:
     """A report with the id ``number``, recorded ``seconds`` after its journey was due to depart."""
     return {
         "id": number,
@@ -56,7 +58,11 @@ def key_of(row: dict) -> str | None:
 def summary(number: int, hour: datetime, **fields) -> dict:
     """A stored summary with the id ``number``, whose measures are all 1 unless given."""
     attributes = {name: value for name, value in report(number).items() if name in schemas.STORED_SUMMARY.names}
-    keys = {"vehicle_journey_date_ref": f"{hour:%Y-%m-%d}_{number}", "journey_date_line_ref": f"K{number}", "hour": hour}
+    keys = {
+        "vehicle_journey_date_ref": f"{hour:%Y-%m-%d}_{number}",
+        "journey_date_line_ref": f"K{number}",
+        "hour": hour,
+    }
     return attributes | keys | dict.fromkeys(schemas.JOURNEY_MEASURES.names, 1) | fields
 
 
@@ -72,7 +78,9 @@ def activity(row: dict | None = None, extra: str = "", **markup: str | None) ->
 
     return (
         f"<VehicleActivity>{elements(RecordedAtTime='timestamp', ItemIdentifier='entry_id')}<MonitoredVehicleJourney>"
-        + elements(LineRef="line_ref", DirectionRef="direction_ref", PublishedLineName="line_name", OperatorRef="operator_ref")
+        + elements(
+            LineRef="line_ref", DirectionRef="direction_ref", PublishedLineName="line_name", OperatorRef="operator_ref"
+        )
         + elements(OriginRef="origin_ref", OriginName="origin_name", DestinationRef="destination_ref")
         + elements(DestinationName="destination_name", OriginAimedDepartureTime="origin_aimed_departure_time")
         + f"<VehicleLocation>{elements(Longitude='vehicle_lon', Latitude='vehicle_lat')}</VehicleLocation>"

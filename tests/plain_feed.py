@@ -56,7 +56,10 @@ class Poll:
             elements = [child for element in elements for child in _children(element) if child.localName == name]
         self.activities = [_read_activity(pos, element) for pos, element in enumerate(elements)]
         self.valid = [activity for activity in self.activities if not activity.reason]
-        self.document = {"timestamp": f"{self.polled_at:%Y-%m-%dT%H:%M:%S}", "data": [entry.shown for entry in self.valid]}
+        self.document = {
+            "timestamp": f"{self.polled_at:%Y-%m-%dT%H:%M:%S}",
+            "data": [entry.shown for entry in self.valid],
+        }
 
 
 @cache

@@ -44,7 +44,9 @@ def expected_snapshots(polls: list[Poll]) -> list[tuple]:
 
 def expected_reports(polls: list[Poll]) -> list[tuple]:
     valid = [(p, a) for p in polls for a in p.valid]
-    return [(p.poll_id, a.pos, p.feed, *a.values.values(), a.values["origin_aimed_departure_time"].date()) for p, a in valid]
+    return [
+        (p.poll_id, a.pos, p.feed, *a.values.values(), a.values["origin_aimed_departure_time"].date()) for p, a in valid
+    ]
 
 
 def deliver(spark, collector: FeedCollector, landing: Path, rows: list[dict]) -> None:
@@ -92,7 +94,12 @@ def test_every_output_survives_stops(spark, awkward, awkward_dir, tmp_path):
 
 def test_an_older_or_failed_poll_leaves_the_snapshot(spark, tmp_path):
     collector = FeedCollector(str(tmp_path / "out"), operator_codes=["OPA"], pause_seconds=None)
-    deliver(spark, collector, tmp_path / "in", [poll(5, payload(activity(vehicle_ref="new"))), poll(6, payload(activity()), "OPB")])
+    deliver(
+        spark,
+        collector,
+        tmp_path / "in",
+        [poll(5, payload(activity(vehicle_ref="new"))), poll(6, payload(activity()), "OPB")],
+    )
     deliver(spark, collector, tmp_path / "in", [poll(4, payload(activity(vehicle_ref="old"))), poll(7, None)])
     assert [(row["poll_id"], row["vehicle_ref"]) for row in records(collector.snapshots(spark))] == [(5, "new")]
     assert not (tmp_path / "out/locations").exists() and not (tmp_path / "out/published").exists()
@@ -104,7 +111,9 @@ def test_keeps_running_until_stopped(spark, tmp_path):
     query = collector.start(stream_parquet(spark, str(tmp_path / "in"), POLL))
     try:
         time.sleep(0.5)
-        Path(write_file(tmp_path / "first.parquet", [poll(1, payload(activity()))], POLL)).rename(tmp_path / "in/first.parquet")
+        Path(write_file(tmp_path / "first.parquet", [poll(1, payload(activity()))], POLL)).rename(
+            tmp_path / "in/first.parquet"
+        )
         query.processAllAvailable()
         assert query.isActive and collector.snapshots(spark).count() == 1
     finally:

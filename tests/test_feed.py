@@ -48,7 +48,13 @@ def test_times(spark):
 
 
 def test_text_is_unescaped_and_otherwise_untouched(spark):
-    cases = {"007": "007", " ": " ", "": None, "a&amp;<![CDATA[<b>]]><!-- c -->&#233;": "a&<b>é", "1</LineRef><LineRef>2": "1"}
+    cases = {
+        "007": "007",
+        " ": " ",
+        "": None,
+        "a&amp;<![CDATA[<b>]]><!-- c -->&#233;": "a&<b>é",
+        "1</LineRef><LineRef>2": "1",
+    }
     assert parsed_field(spark, "line_ref", cases) == cases
 
 
@@ -73,7 +79,11 @@ def test_polls_from_files(spark, tmp_path):
     (folder / "12_1709280000500000.xml").write_text(payload(activity(), activity()).replace("><", ">\n<"))
     (folder / "13.xml").write_bytes(b"<Siri>\xff</Siri>")
     rows = records(parse_polls(read_poll_files(spark, str(tmp_path))).orderBy("poll_id", "pos"))
-    assert [(row["feed"], row["poll_id"], row["pos"]) for row in rows] == [("007", 12, 0), ("007", 12, 1), ("007", 13, -1)]
+    assert [(row["feed"], row["poll_id"], row["pos"]) for row in rows] == [
+        ("007", 12, 0),
+        ("007", 12, 1),
+        ("007", 13, -1),
+    ]
     assert rows[0]["polled_at"] == datetime(2024, 3, 1, 8, 0, 0, 500000)
 
 
@@ -93,7 +103,9 @@ def test_quarantine_rejects(spark, data_dir):
 STEPS = {
     feed.explode_activities: lambda a: a.texts.values(),
     feed.parse_coordinates: lambda a: [a.values[f"vehicle_{name}"] for name in ("lat", "lon", "bearing")],
-    feed.parse_timestamps: lambda a: [form[name] for name in ("timestamp", schemas.DEPARTURE) for form in (a.texts, a.values)],
+    feed.parse_timestamps: lambda a: [
+        form[name] for name in ("timestamp", schemas.DEPARTURE) for form in (a.texts, a.values)
+    ],
     feed.flatten_activities: lambda a: not a.reason and a.values.values(),
     feed.filter_operator: lambda a: not a.reason and a.vehicle[0] == "ZQXA" and a.values.values(),
     feed.snapshot_rows: lambda a: not a.reason and a.shown.values(),
@@ -103,7 +115,9 @@ STEPS = {
 @pytest.mark.parametrize("query", STEPS)
 def test_single_steps(spark, awkward_dir, query):
     rows = [(p, a, STEPS[query](a)) for p in read_polls(awkward_dir) for a in p.activities]
-    assert_same_rows(query(spark, awkward_dir), [(p.poll_id, a.pos, p.feed, *values) for p, a, values in rows if values])
+    assert_same_rows(
+        query(spark, awkward_dir), [(p.poll_id, a.pos, p.feed, *values) for p, a, values in rows if values]
+    )
 
 
 def test_scan_polls(spark, awkward, awkward_dir):
@@ -113,7 +127,9 @@ def test_scan_polls(spark, awkward, awkward_dir):
 def test_assign_report_ids(spark, awkward, awkward_dir, any_task_size):
     valid = [(p, a) for p in read_polls(awkward_dir) for a in p.valid]
     first = max(row["id"] for row in awkward["bus_location"]) + 1
-    expected = [(p.poll_id, a.pos, n, a.values["entry_id"], a.values["timestamp"]) for n, (p, a) in enumerate(valid, first)]
+    expected = [
+        (p.poll_id, a.pos, n, a.values["entry_id"], a.values["timestamp"]) for n, (p, a) in enumerate(valid, first)
+    ]
     assert_same_rows(feed.assign_report_ids(spark, awkward_dir), expected)
 
 

@@ -67,7 +67,14 @@ def test_time_arithmetic_is_in_utc(spark, moments):
         times.next_tick("t", 300),
     )
     expected = [
-        (t.isoformat("T", "seconds"), datetime(*t.timetuple()[:4]), t.date(), t.hour, t.weekday() > 4, -((EPOCH - t) // timedelta(minutes=5)))
+        (
+            t.isoformat("T", "seconds"),
+            datetime(*t.timetuple()[:4]),
+            t.date(),
+            t.hour,
+            t.weekday() > 4,
+            -((EPOCH - t) // timedelta(minutes=5)),
+        )
         for t in moments
     ]
     assert_same_rows(actual, expected)

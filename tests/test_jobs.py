@@ -47,7 +47,9 @@ def test_ingest_stores_no_poll_twice(spark, locations, tmp_path):
 
 def test_loading_again_adds_nothing(spark, locations, summaries):
     for _ in range(2):
-        ingest.load_history(frame(spark, [report(1)]), frame(spark, [summary(1, DEPARTS)], STORED_SUMMARY), locations, summaries)
+        ingest.load_history(
+            frame(spark, [report(1)]), frame(spark, [summary(1, DEPARTS)], STORED_SUMMARY), locations, summaries
+        )
     assert (locations.read().count(), summaries.read().count()) == (1, 1)
 
 
@@ -78,7 +80,9 @@ def test_summarising_in_parts_equals_summarising_at_once(inputs, summaries):
 
 
 def test_a_period_without_reports_is_emptied(spark, summaries):
-    summaries.append(frame(spark, [summary(1, datetime(2024, 2, 29, 23)), summary(2, datetime(2024, 3, 1))], STORED_SUMMARY))
+    summaries.append(
+        frame(spark, [summary(1, datetime(2024, 2, 29, 23)), summary(2, datetime(2024, 3, 1))], STORED_SUMMARY)
+    )
     summary_jobs.summarise_previous_day(frame(spark, []), summaries, date(2024, 3, 1))
     assert_same_rows(summaries.read().select("id"), [(2,)])
 
@@ -113,7 +117,9 @@ def test_late_reports_give_the_same_table_as_starting_again(inputs, locations, s
     assert {row.action for row in changes.collect()} == {"inserted", "updated", "deleted"}
     assert maintenance.merge_late_reports(inputs.late_locations, locations, summaries).isEmpty()
     assert_same_rows(summaries.read().select(*SUMMARY.names), locations_to_journeys(locations.read()))
-    assert_same_rows(locations.read().select("id"), inputs.locations.union(inputs.late_locations).select("id").distinct())
+    assert_same_rows(
+        locations.read().select("id"), inputs.locations.union(inputs.late_locations).select("id").distinct()
+    )
 
 
 def test_compacting_again_leaves_the_same_table(spark, locations):
@@ -135,7 +141,10 @@ def test_compaction_frees_no_id_and_forgets_no_surviving_poll(spark, locations,
 
 def test_tracks_are_geojson_and_replace_the_earlier_export(spark, tmp_path):
     for trip in ("old", "new"):
-        rows = [report(2, 0.5, 52.6, -1.5, vehicle_journey_ref=trip, destination_name=None), report(1, 30, vehicle_journey_ref=trip)]
+        rows = [
+            report(2, 0.5, 52.6, -1.5, vehicle_journey_ref=trip, destination_name=None),
+            report(1, 30, vehicle_journey_ref=trip),
+        ]
         exports.export_journey_tracks(frame(spark, rows), str(tmp_path / "tracks"))
     (feature,) = [json.loads(line) for path in tmp_path.glob("tracks/*.json") for line in path.read_text().splitlines()]
     assert feature["type"] == "Feature"
@@ -160,6 +169,8 @@ def test_command_line_from_xml_files_to_the_published_report(spark, tmp_path, ca
     cli.main(["superseded", home])
 
     document = json.loads(gzip.decompress((tmp_path / "www/daily_summary.json").read_bytes()))
-    assert [(entry["hour"], entry["time_total_hrs_avg"]) for entry in document["detailed"]] == [("2024-02-22T08:00:00", 0.5)]
+    assert [(entry["hour"], entry["time_total_hrs_avg"]) for entry in document["detailed"]] == [
+        ("2024-02-22T08:00:00", 0.5)
+    ]
     assert [(entry["hour_num"], entry["num_journeys"]) for entry in document["summary"]] == [(8, 2)]
     assert capsys.readouterr().out.count("/locations/write=") == 2

@@ -59,7 +59,9 @@ def test_thresholds_are_parameters(spark):
 def test_later_repeats_and_row_order_change_nothing(spark, awkward):
     rows = awkward["bus_location"]
     doubled = [row | {"id": row["id"] + 10**6, "vehicle_ref": "another"} for row in rows] + rows[::-1]
-    assert_same_rows(locations_to_journeys(frame(spark, doubled).repartition(7)), locations_to_journeys(frame(spark, rows)))
+    assert_same_rows(
+        locations_to_journeys(frame(spark, doubled).repartition(7)), locations_to_journeys(frame(spark, rows))
+    )
 
 
 def test_hour_summary_has_true_median_minimum_and_maximum(spark):
@@ -75,7 +77,9 @@ def test_report_window_leaves_out_its_first_midnight_and_holds_its_last(spark):
 
 
 def test_report_measures_go_to_the_even_neighbour(spark):
-    rows = frame(spark, [summary(1, datetime(2024, 2, 20), time_total_hrs=0.0625, speed_med_mph=0.1875)], STORED_SUMMARY)
+    rows = frame(
+        spark, [summary(1, datetime(2024, 2, 20), time_total_hrs=0.0625, speed_med_mph=0.1875)], STORED_SUMMARY
+    )
     entry = reports.round_report(reports.line_hour_report(rows)).first()
     assert (entry.time_total_hrs_avg, entry.speed_med_mph_avg) == (0.062, 0.188)
 

@@ -101,7 +101,14 @@ def test_held_out_measures_change_no_prediction(spark, awkward, awkward_dir, tmp
 def test_later_reports_change_no_prediction(spark, awkward, tmp_path, query):
     departs = datetime(2024, 2, 28, 5)
     same_start = [
-        report(number + step, seconds, 52.6 + step / 100, departs=departs, vehicle_journey_ref="twin " + trip, vehicle_bearing=number)
+        report(
+            number + step,
+            seconds,
+            52.6 + step / 100,
+            departs=departs,
+            vehicle_journey_ref="twin " + trip,
+            vehicle_bearing=number,
+        )
         for number, trip, leaves in ((10**6, "a", 60), (2 * 10**6, "b", 3000))
         for step, seconds in enumerate((-30, leaves))
     ]
@@ -139,7 +146,8 @@ def test_missing_lines_are_mostly_recovered(spark, large_dir):
 
 
 def test_every_open_trip_gets_a_line_of_its_operator(spark, awkward_dir):
-    statement = f"""WITH {sql.reports()} SELECT min(id) AS trip_id, operator_ref, line_ref, count(*) AS num_reports, departure
+    statement = f"""WITH {sql.reports()} SELECT min(id) AS trip_id, operator_ref, line_ref, count(*) AS num_reports,
+        departure
         FROM reports WHERE usable AND operator_ref IS NOT NULL AND vehicle_journey_date_ref IS NOT NULL
         GROUP BY operator_ref, line_ref, departure, vehicle_journey_ref"""
     trips = records(run_sql(statement, awkward_dir))
@@ -151,7 +159,9 @@ def test_every_open_trip_gets_a_line_of_its_operator(spark, awkward_dir):
 
 
 def test_trends_equal_least_squares(spark, data_dir):
-    trips = records(run_sql(f"WITH {sql.STORED} FROM stored WHERE {sql.HAS_ROUTE} AND time_total_hrs IS NOT NULL", data_dir))
+    trips = records(
+        run_sql(f"WITH {sql.STORED} FROM stored WHERE {sql.HAS_ROUTE} AND time_total_hrs IS NOT NULL", data_dir)
+    )
     expected = []
     for route, rows in grouped(trips, lambda row: [row[name] for name in ROUTE]):
         hours, minutes = [row["hour"] for row in rows], np.array([row["time_total_hrs"] * 60 for row in rows])
@@ -160,7 +170,9 @@ def test_trends_equal_least_squares(spark, data_dir):
             weeks = [(hour - datetime(2024, 1, 1)) / timedelta(weeks=1) for hour in hours]
             terms = np.column_stack([np.ones(len(rows)), weeks, peak][: 1 + len(set(peak))])
             fit = np.linalg.lstsq(terms, minutes, rcond=None)[0]
-            expected.append((*route, len(rows), *[*fit.tolist(), None][:3], float(np.sqrt(np.mean((terms @ fit - minutes) ** 2)))))
+            expected.append(
+                (*route, len(rows), *[*fit.tolist(), None][:3], float(np.sqrt(np.mean((terms @ fit - minutes) ** 2))))
+            )
     assert_same_rows(predictions.fit_runtime_trends(spark, data_dir), expected)
 
 
@@ -171,11 +183,21 @@ def ring_road_dir(tmp_path_factory) -> str:
     for number, trip in enumerate(["diverted", "crawling", "fragment", *map(str, range(17))]):
         for step in range(15 if trip == "fragment" else 61):
             radius = 0.045 if trip == "diverted" and 15 < step < 45 else 0.03
-            lat, lon = (centre + radius * wave(pi * step / 60) + random.gauss(0, 0.00005) for centre, wave in ((0.5, sin), (30, cos)))
+            lat, lon = (
+                centre + radius * wave(pi * step / 60) + random.gauss(0, 0.00005)
+                for centre, wave in ((0.5, sin), (30, cos))
+            )
             position = (0.0, 0.0) if (trip, step) == ("fragment", 7) else (lat, lon)
             seconds = step * (240 if trip == "crawling" else 50) + random.uniform(0, 5)
-            rows.append(report(len(rows), seconds, *position, DEPARTS + timedelta(hours=number), vehicle_journey_ref=trip))
-    rows += [report(-1, line_ref="rare"), report(-2, 60, 52.601, line_ref="rare"), report(-3, origin_ref=None), report(-4, 60, 52.601)]
+            rows.append(
+                report(len(rows), seconds, *position, DEPARTS + timedelta(hours=number), vehicle_journey_ref=trip)
+            )
+    rows += [
+        report(-1, line_ref="rare"),
+        report(-2, 60, 52.601, line_ref="rare"),
+        report(-3, origin_ref=None),
+        report(-4, 60, 52.601),
+    ]
     return write_inputs(tmp_path_factory.mktemp("ring"), bus_location=rows)
 
 

@@ -55,7 +55,9 @@ def test_scans(grouped, groups):
 
 
 def test_quantiles(grouped, groups):
-    actual = grouped.aggregate(rows="count(*)", mid_n=median("n"), **{f"p{p}": Quantile("value", p / 100) for p in (0, 37, 100)})
+    actual = grouped.aggregate(
+        rows="count(*)", mid_n=median("n"), **{f"p{p}": Quantile("value", p / 100) for p in (0, 37, 100)}
+    )
     expected = []
     for key, values in groups.items():
         known = [value for value in values if value is not None]
@@ -91,10 +93,16 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark, any_task_size):
 def test_shortest_paths(spark, shape):
     random = Random(0)
     if shape == "dense":
-        costs = {(a, b): random.choice([0.1, 0.2, 0.3, 5.0]) for a, b in product(range(30), repeat=2) if a != b and random.random() < 0.4}
+        costs = {
+            (a, b): random.choice([0.1, 0.2, 0.3, 5.0])
+            for a, b in product(range(30), repeat=2)
+            if a != b and random.random() < 0.4
+        }
     else:
         costs = {(n, n + 1): 0.1 for n in range(40)} | {(0, 40): 9.0, (5, 15): 1.0, (30, 2): 0.5}
-    edges = spark.createDataFrame([(*pair, cost) for pair, cost in costs.items()], "source INT, target INT, cost DOUBLE")
+    edges = spark.createDataFrame(
+        [(*pair, cost) for pair, cost in costs.items()], "source INT, target INT, cost DOUBLE"
+    )
     assert_same_rows(shortest_paths(edges), [(*pair, cost) for pair, cost in least_costs(costs).items() if cost < inf])
 
 
@@ -108,16 +116,23 @@ def token_sets() -> list[set[int]]:
 
 
 def as_frame(spark, token_sets):
-    return spark.createDataFrame([(n, sorted(tokens), n % 3) for n, tokens in enumerate(token_sets)], "id INT, tokens ARRAY<INT>, weight INT")
+    return spark.createDataFrame(
+        [(n, sorted(tokens), n % 3) for n, tokens in enumerate(token_sets)], "id INT, tokens ARRAY<INT>, weight INT"
+    )
 
 
 def pairs_from(token_sets, threshold: float) -> list[tuple[int, int]]:
-    return [(a, b) for a, b in combinations(range(len(token_sets)), 2) if similarity(token_sets[a], token_sets[b]) >= threshold]
+    return [
+        (a, b) for a, b in combinations(range(len(token_sets)), 2)
+        if similarity(token_sets[a], token_sets[b]) >= threshold
+    ]
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.7])
 def test_no_similar_pair_is_missed(spark, token_sets, threshold):
-    found = similar_pairs(as_frame(spark, token_sets), threshold).selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)")
+    found = similar_pairs(as_frame(spark, token_sets), threshold).selectExpr(
+        "least(id_a, id_b)", "greatest(id_a, id_b)"
+    )
     assert_same_rows(found, pairs_from(token_sets, threshold))
 
 

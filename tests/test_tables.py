@@ -115,7 +115,11 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    answers = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None, "sparkContext.master": "yarn"}
+    answers = {
+        "conf.get.return_value": None,
+        "sparkContext.getCheckpointDir.return_value": None,
+        "sparkContext.master": "yarn",
+    }
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(Mock(**answers))
 

@@ -37,7 +37,9 @@ def expected_verdicts(data_dir: str) -> list[tuple]:
     for key, (anchor, *rest) in tracks(data_dir).items():
         expected.append((anchor["id"], key, "start", None, None))
         for row in rest:
-            miles, hours = distances[anchor["id"], row["id"]], (row["timestamp"] - anchor["timestamp"]).total_seconds() / 3600
+            miles, hours = distances[anchor["id"], row["id"]], (
+                row["timestamp"] - anchor["timestamp"]
+            ).total_seconds() / 3600
             refusal = "restart" if [earlier[2] for earlier in expected[-3:]] == ["dropped"] * 3 else "dropped"
             verdict = "kept" if miles <= 80 * hours else refusal
             expected.append((row["id"], key, verdict, anchor["id"], miles))
@@ -63,7 +65,9 @@ def expected_vertices(data_dir: str) -> list[tuple]:
         squeeze = cos(radians(rows[0]["vehicle_lat"]))
         points = [complex(row["vehicle_lon"] * 111320 * squeeze, row["vehicle_lat"] * 111320) for row in rows]
         kept = [rows[index] for index in douglas_peucker(points, 0, len(rows) - 1, 25)] + rows[-1:]
-        expected += [(r["id"], key, n, r["timestamp"], r["vehicle_lat"], r["vehicle_lon"]) for n, r in enumerate(kept, 1)]
+        expected += [
+            (r["id"], key, n, r["timestamp"], r["vehicle_lat"], r["vehicle_lon"]) for n, r in enumerate(kept, 1)
+        ]
     return expected
 
 
@@ -82,7 +86,10 @@ def test_simplified_tracks_too_long_for_a_task(spark, tmp_path, configure):
 
 def test_similar_journeys_are_close_to_the_best(spark, data_dir):
     days = {key: rows[0]["hour"].date() for key, rows in tracks(data_dir).items()}
-    cells = {key: {tuple(r["cell"]) for r in rows if r["vehicle_lat"] or r["vehicle_lon"]} for key, rows in tracks(data_dir).items()}
+    cells = {
+        key: {tuple(r["cell"]) for r in rows if r["vehicle_lat"] or r["vehicle_lon"]}
+        for key, rows in tracks(data_dir).items()
+    }
     matches = tuples(geography.approx_similar_journeys(spark, data_dir))
     found = {key: value for key, _, value in matches}
     assert len(found) == len(matches) > 0
@@ -110,16 +117,20 @@ def test_terminal_ride_times(spark, data_dir):
                    WHERE origin_ref <> destination_ref AND time_total_hrs > 0 GROUP BY 1, 2"""
     direct = {(a, b): hours for a, b, hours in tuples(run_sql(statement, data_dir))}
     rides = least_costs(dict.fromkeys(direct, 1))
-    expected = [(*pair, hours, rides[pair], direct.get(pair)) for pair, hours in least_costs(direct).items() if hours < inf]
+    expected = [
+        (*pair, hours, rides[pair], direct.get(pair)) for pair, hours in least_costs(direct).items() if hours < inf
+    ]
     assert_same_rows(service.terminal_ride_times(spark, data_dir), expected)
 
 
 def assert_vehicle_estimates(spark, data_dir: str) -> None:
     statement = f"""WITH {sql.reports()},
-        seen AS (SELECT unnest([operator_ref, NULL]) AS operator, timestamp::DATE AS day, [operator_ref, vehicle_ref] AS bus
+        seen AS (SELECT unnest([operator_ref, NULL]) AS operator, timestamp::DATE AS day,
+                        [operator_ref, vehicle_ref] AS bus
                  FROM reports WHERE timestamp IS NOT NULL AND {sql.HAS_VEHICLE})
         SELECT operator, day, count(*), count(DISTINCT bus),
-               (SELECT count(DISTINCT bus) FROM seen w WHERE w.operator IS NOT DISTINCT FROM d.operator AND d.day - w.day BETWEEN 0 AND 6)
+               (SELECT count(DISTINCT bus) FROM seen w
+                WHERE w.operator IS NOT DISTINCT FROM d.operator AND d.day - w.day BETWEEN 0 AND 6)
         FROM seen d GROUP BY 1, 2"""
     estimates = tuples(operations.approx_active_vehicles(spark, data_dir))
     for estimate, exact in zip(estimates, tuples(run_sql(statement, data_dir)), strict=True):
@@ -150,7 +161,9 @@ def test_a_sample_is_a_whole_tenth_of_every_line(spark, sample_dir, tmp_path):
     journeys = tracks(sample_dir)
     drawn = records(export_journey_sample(Inputs(spark, sample_dir).locations, str(tmp_path / "sample")))
     sizes = Counter((rows[0]["operator_ref"], rows[0]["line_ref"]) for rows in journeys.values())
-    assert Counter((row["operator_ref"], row["line_ref"]) for row in drawn) == {line: -(-n // 10) for line, n in sizes.items()}
+    assert Counter((row["operator_ref"], row["line_ref"]) for row in drawn) == {
+        line: -(-n // 10) for line, n in sizes.items()
+    }
     assert sum(row["weight"] for row in drawn) == pytest.approx(len(journeys))
     assert all(row["num_reports"] == len(journeys[row[JOURNEY]]) for row in drawn)
     written = spark.read.parquet(str(tmp_path / "sample")).select("id")
