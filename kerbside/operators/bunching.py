@@ -14,7 +14,7 @@ from kerbside.functions.geodesy import EQUATORIAL_RADIUS, FLATTENING, geodesic_m
 from kerbside.functions.times import MICROS
 from kerbside.operators.cleaning import AT_ZERO, journey_tracks
 from kerbside.scale.frames import named
-from kerbside.scale.joins import salted_join
+from kerbside.scale.joins import join_different_owners
 from kerbside.scale.scratch import materialise
 from kerbside.schemas import JOURNEY
 
@@ -55,18 +55,17 @@ def _in_space_and_time(tracks: DataFrame) -> DataFrame:
 
 
 def _nearby_pairs(reports: DataFrame, micros: int, metres: int) -> DataFrame:
-    """Each pair of reports of one service, ``a`` before ``b``, that is within reach along every axis, once."""
+    """Each pair of reports of different journeys of a service, ``a`` before ``b``, within reach along every axis."""
 
     def box(later: int, *steps: int) -> str:
         place = [f"({axis} + {step}) DIV {_BOX_LENGTH * metres}" for axis, step in zip("xyz", steps)]
         return f"xxhash64((t + {later}) DIV {_BOX_DURATION * max(micros, 1)}, {', '.join(place)})"
 
     corners = ", ".join(box(*corner) for corner in product((0, micros), *[(-metres, metres)] * 3))
-    visitors = reports.selectExpr("struct(*) AS a", f"explode(array_distinct(array({corners}))) AS box")
-    homes = reports.selectExpr("struct(*) AS b", f"{box(0, 0, 0, 0)} AS box")
-    met = salted_join(homes.select("*", "b.service"), visitors.select("*", "a.service"), ["box", "service"], "b")
-    return met.where(
-        f"""b.t - a.t BETWEEN 0 AND {micros}
-            AND greatest(abs(a.x - b.x), abs(a.y - b.y), abs(a.z - b.z)) <= {metres}
-            AND if(a.t = b.t, a.journey < b.journey, a.journey != b.journey)"""
+    shared, report = ["service", "journey AS owner"], "struct(journey, lat, lon, t, x, y, z)"
+    visitors = reports.selectExpr(*shared, f"{report} AS a", f"explode(array_distinct(array({corners}))) AS box")
+    homes = reports.selectExpr(*shared, f"{report} AS b", f"{box(0, 0, 0, 0)} AS box")
+    return join_different_owners(homes, visitors, ["box", "service"], "b").where(
+        f"""b.t - a.t BETWEEN 0 AND {micros} AND (a.t < b.t OR a.journey < b.journey)
+            AND greatest(abs(a.x - b.x), abs(a.y - b.y), abs(a.z - b.z)) <= {metres}"""
     )

@@ -158,7 +158,7 @@ def report_document_entries(lines: DataFrame) -> DataFrame:
     """The entries in the lines of a ``report_document``."""
     measures = ", ".join(f"{name} {'BIGINT' if name in COUNT_MEASURES else 'DOUBLE'}" for name in REPORT_MEASURES)
     schema = f"hour STRING, hour_num INT, line_ref STRING, direction_ref STRING, {measures}"
-    texts = lines.select(F.expr("ltrim(',', line) AS line"))
+    texts = lines.select(F.expr("trim(LEADING ',' FROM line) AS line"))
     entries = texts.where(F.col("line").startswith('{"hour')).select(F.inline(F.array(F.from_json("line", schema))))
     last_line = texts.where(F.col("line").startswith('], "num_days"'))
     heading = last_line.select(F.from_json(F.overlay("line", F.lit(" {"), 1), "num_days INT, start STRING"))

@@ -11,7 +11,6 @@ from kerbside.plans import exports, ingest, summaries
 from kerbside.queries.workspace import new_table, table_copy
 from kerbside.scale.scratch import materialise, scratch_path
 from kerbside.schemas import PROVENANCE, REJECT, REPORT, SUMMARY
-from kerbside.sources import documents
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, SUMMARIES
 
@@ -103,16 +102,9 @@ def snapshot_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.archive_snapshots(Inputs(spark, data_dir).polls, scratch_path(spark, "snapshot-archive"))
 
 
-def write_snapshot(spark: SparkSession, data_dir: str, name: str = "snapshot.json") -> DataFrame:
+def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each feed's latest snapshot once, without a stream, and read the files back."""
-    folder = scratch_path(spark, "snapshots")
-    latest = (
-        snapshots.snapshot_documents(_parsed(spark, data_dir))
-        .groupBy("feed")
-        .agg(F.max_by("document", "poll_id").alias("document"))
-    )
-    documents.publish_per_feed(latest, folder, name)
-    return documents.read_per_feed(spark, folder, name)
+    return exports.write_latest_snapshots(Inputs(spark, data_dir).polls, scratch_path(spark, "snapshots"))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A many-to-many equi-join that spreads a popular key over many tasks."""
+"""Many-to-many equi-joins whose work is not piled on a popular key."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.scale.scratch import materialise
 
 BLOCK_ROWS = 2_000
+CROWD_ROWS = 50
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
@@ -16,11 +17,36 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity
     Adaptive execution splits a join by the size of its input, which says little about the work when
     both sides repeat a key. Only keys that fill several blocks have their ``right`` rows copied.
     """
-    counts = left.groupBy(*keys).count().where(F.col("count") > BLOCK_ROWS)
-    popular = materialise(counts.select(*keys, F.ceil(F.col("count") / BLOCK_ROWS).alias("_blocks")))
+    keys = list(keys)
+    popular = _keys_with_more_than(BLOCK_ROWS, left, keys)
     if popular.isEmpty():
-        return left.join(right, list(keys))
-    blocks = F.coalesce("_blocks", F.lit(1))
-    dealt = left.join(popular, list(keys), "left").withColumn("_block", F.pmod(F.xxhash64(identity), blocks))
-    copied = right.join(popular, list(keys), "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return dealt.drop("_blocks").join(copied.drop("_blocks"), [*keys, "_block"]).drop("_block")
+        return left.join(right, keys)
+    blocks = F.coalesce(F.ceil(F.col("_rows") / BLOCK_ROWS), F.lit(1))
+    dealt = left.join(popular, keys, "left").withColumn("_block", F.pmod(F.xxhash64(identity), blocks))
+    copied = right.join(popular, keys, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    # A fixed number of tasks keeps Spark from merging the blocks again because they hold few bytes.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = dealt.drop("_rows").repartition(tasks, *keys, "_block")
+    return spread.join(copied.drop("_rows"), [*keys, "_block"]).drop("_block")
+
+
+def join_different_owners(left: DataFrame, right: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """``salted_join`` of the rows whose columns ``owner`` differ, which are dropped from the result.
+
+    Where one owner has a crowd of rows under a key, the crowd is joined on its own and the owner's
+    ``right`` rows stay away from it, so that its pairs with itself are never formed only to be discarded.
+    """
+    keys, owned = list(keys), [*keys, "owner"]
+    right = right.withColumnRenamed("owner", "_visitor")
+    if _keys_with_more_than(CROWD_ROWS, left, keys).isEmpty():
+        pairs = left.join(right, keys)
+    else:
+        crowds = _keys_with_more_than(CROWD_ROWS, left, owned).drop("_rows")
+        strangers = right.join(crowds, keys).where("_visitor != owner")
+        with_crowds = salted_join(left.join(crowds, owned, "left_semi"), strangers, owned, identity)
+        pairs = salted_join(left.join(crowds, owned, "left_anti"), right, keys, identity).unionByName(with_crowds)
+    return pairs.where("_visitor != owner").drop("owner", "_visitor")
+
+
+def _keys_with_more_than(limit: int, rows: DataFrame, keys: list[str]) -> DataFrame:
+    return materialise(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))

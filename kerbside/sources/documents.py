@@ -7,6 +7,7 @@ so that a reader sees the old or the new document but never a part.
 import gzip
 import io
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from kerbside.sources.files import Storage
 
+SNAPSHOT_NAME = "snapshot.json"
+
+_CONCURRENT_RENAMES = 8
 _LINES_PER_BATCH = 10_000
 
 
@@ -40,8 +44,13 @@ def publish_per_feed(documents: DataFrame, folder: str, name: str, gzipped: bool
     with storage.temporary_folder(f"{folder}/_staging") as staging:
         writer = documents.select("feed", "document").write.mode("append").partitionBy("feed")
         writer.text(staging, compression="gzip" if gzipped else "none")
-        for feed in _feed_folders(storage, staging):
-            _promote(storage, f"{staging}/{feed}", f"{folder}/{feed}/{name}")
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            renames = [
+                pool.submit(_promote, storage, f"{staging}/{feed}", f"{folder}/{feed}/{name}")
+                for feed in _feed_folders(storage, staging)
+            ]
+        for rename in renames:
+            rename.result()
 
 
 def _feed_folders(storage: Storage, folder: str) -> list[str]:

@@ -29,15 +29,13 @@ from kerbside.scale.grouped import Grouped
 from kerbside.scale.scans import sum_before
 from kerbside.scale.scratch import materialise
 from kerbside.schemas import INT, LONG, TEXT, TIME, schema_of
-from kerbside.sources.documents import check_file_name, publish_per_feed, read_per_feed
+from kerbside.sources.documents import SNAPSHOT_NAME, check_file_name, publish_per_feed, read_per_feed
 from kerbside.sources.files import Storage
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, Batch, Layout, Table
 from kerbside.streaming.runner import start_stream
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_NAME = "snapshot.json"
-
 _COUNTERS = ["polls", "failed_polls", "stored_reports", "rejected_activities"]
 _SHOWN_POLL = schema_of(poll_id=LONG, positions=ArrayType(INT))
 _LAYOUTS = {

@@ -80,6 +80,14 @@ def test_salted_join_gives_each_pair_once(spark, monkeypatch):
     assert_same_rows(joins.salted_join(left, right, ["key"], "a"), left.join(right, "key"))
 
 
+def test_an_owners_crowd_is_not_paired_with_itself(spark):
+    rows = spark.range(200_000).selectExpr("id", "0 AS key", "least(id, 2) AS owner")
+    left, right = (rows.withColumnRenamed("id", side) for side in "ab")
+    pairs = joins.join_different_owners(left, right, ["key"], "a")
+    with_the_two_loners = 2 * (2 * 199_998 + 1)
+    assert_same_rows(pairs.selectExpr("count(*)", "count(DISTINCT a, b)"), [(with_the_two_loners,) * 2])
+
+
 def test_components_of_a_long_chain_a_hub_and_strays(spark, any_task_size):
     random = Random(0)
     chain = random.sample(range(400), 400)
