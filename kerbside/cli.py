@@ -15,6 +15,7 @@ from kerbside.plans.nightly import run_nightly_summaries
 from kerbside.scale.scratch import scratch_scope
 from kerbside.session import start_session
 from kerbside.sources import inputs
+from kerbside.sources.database import Database
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, SUMMARIES, Table
 from kerbside.streaming.collector import FeedCollector
 
@@ -45,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load)
     load.add_argument("reports", help="Parquet history of position reports")
     load.add_argument("journeys", help="Parquet history of journey summaries")
+    load.add_argument("--jdbc", metavar="URL", help="take the two histories to be tables of this database instead")
 
     ingest, collect = command("ingest", _ingest), command("collect", _collect)
     for sub in (ingest, collect):
@@ -98,7 +100,11 @@ def _table(spark: SparkSession, options: argparse.Namespace, name: str) -> Table
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the tables and move an existing history into them."""
-    history = spark.read.parquet(options.reports), spark.read.parquet(options.journeys)
+    sources = [(options.reports, schemas.LOCATION), (options.journeys, schemas.STORED_SUMMARY)]
+    if options.jdbc:
+        history = [Database(options.jdbc).read(spark, table, schema) for table, schema in sources]
+    else:
+        history = [spark.read.parquet(path) for path, _ in sources]
     load_history(*history, _table(spark, options, "locations"), _table(spark, options, "summaries"))
 
 

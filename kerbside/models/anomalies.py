@@ -21,7 +21,7 @@ _PLACE = [*ROUTE, "cell"]
 def score_track_anomalies(locations: DataFrame, min_journeys: int = 5) -> DataFrame:
     """Score each journey that has a route, and rank it within the route, most unusual first.
 
-    A journey is judged against the *other* journeys of its route, cell by cell. ``path_score`` is the
+    A journey is compared with the *other* journeys of its route, cell by cell. ``path_score`` is the
     mean surprise, in nats, of finding it in its cells. ``pace_score`` is the root mean square z-score
     of its log speed in them. ``anomaly_score`` adds the two. Routes with fewer than ``min_journeys``
     have no norm, and their journeys get null scores.

@@ -56,7 +56,7 @@ class FactorModel:
         return rows
 
     def baseline_as(self, name: str) -> Column:
-        """The baseline as a column, to judge the predictions against."""
+        """The baseline as a column, to compare the predictions with."""
         return F.lit(self.baseline).cast("double").alias(name)
 
     def save(self, folder: str) -> None:

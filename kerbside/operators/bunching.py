@@ -4,7 +4,6 @@ Reports meet only within boxes of time and space. Each lies in one box and visit
 reach. Space is cut in three dimensions, so the poles and the date line need no special care.
 """
 
-from itertools import product
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -56,16 +55,20 @@ def _in_space_and_time(tracks: DataFrame) -> DataFrame:
 
 def _nearby_pairs(reports: DataFrame, micros: int, metres: int) -> DataFrame:
     """Each pair of reports of different journeys of a service, ``a`` before ``b``, within reach along every axis."""
+    sides = {"t": _BOX_DURATION * max(micros, 1)} | dict.fromkeys("xyz", _BOX_LENGTH * metres)
+    reaches = {"t": (0, micros)} | dict.fromkeys("xyz", (-metres, metres))
+    homes = visitors = reports
+    for axis, side in sides.items():
+        low, high = (f"({axis} + {step}) DIV {side}" for step in reaches[axis])
+        boxes = F.expr(f"if({low} = {high}, array({low}), array({low}, {high}))")
+        visitors = visitors.withColumn(f"box_{axis}", F.explode(boxes))
+        homes = homes.withColumn(f"box_{axis}", F.expr(f"{axis} DIV {side}"))
 
-    def box(later: int, *steps: int) -> str:
-        place = [f"({axis} + {step}) DIV {_BOX_LENGTH * metres}" for axis, step in zip("xyz", steps)]
-        return f"xxhash64((t + {later}) DIV {_BOX_DURATION * max(micros, 1)}, {', '.join(place)})"
+    def boxed(rows: DataFrame, name: str) -> DataFrame:
+        report = f"struct(journey, lat, lon, t, x, y, z) AS {name}"
+        return rows.selectExpr("xxhash64(box_t, box_x, box_y, box_z) AS box", "service", "journey AS owner", report)
 
-    corners = ", ".join(box(*corner) for corner in product((0, micros), *[(-metres, metres)] * 3))
-    shared, report = ["service", "journey AS owner"], "struct(journey, lat, lon, t, x, y, z)"
-    visitors = reports.selectExpr(*shared, f"{report} AS a", f"explode(array_distinct(array({corners}))) AS box")
-    homes = reports.selectExpr(*shared, f"{report} AS b", f"{box(0, 0, 0, 0)} AS box")
-    return join_different_owners(homes, visitors, ["box", "service"], "b").where(
+    return join_different_owners(boxed(homes, "b"), boxed(visitors, "a"), ["box", "service"], "b").where(
         f"""b.t - a.t BETWEEN 0 AND {micros} AND (a.t < b.t OR a.journey < b.journey)
             AND greatest(abs(a.x - b.x), abs(a.y - b.y), abs(a.z - b.z)) <= {metres}"""
     )

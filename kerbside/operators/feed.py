@@ -43,12 +43,15 @@ def validate_activities(activities: DataFrame) -> DataFrame:
 
     Empty text becomes null. The two times also stay as written, under ``<name>_text``.
     """
-    typed = activities.withColumns(
-        {name: F.expr(f"if({name} = '', NULL, {name})") for name in FIELD_PATHS}
-        | {name: parse_number(F.col(name)) for name in NUMBER_FIELDS}
-        | {name: parse_instant(F.col(name)) for name in TIME_FIELDS}
-        | {f"{name}_text": F.col(name) for name in TIME_FIELDS}
-        | {"incomplete": F.expr(_any_null(FIELD_PATHS))}
+    texts = {name: f"if({name} = '', NULL, {name})" for name in FIELD_PATHS if name not in NUMBER_FIELDS + TIME_FIELDS}
+    texts |= {f"{name}_text": name for name in TIME_FIELDS}
+    converted = {name: parse_number(F.col(name)) for name in NUMBER_FIELDS}
+    converted |= {name: parse_instant(F.col(name)) for name in TIME_FIELDS}
+    typed = activities.select(
+        *[name for name in activities.columns if name not in FIELD_PATHS],
+        *named(texts | {"incomplete": f"({_any_null(FIELD_PATHS)})"}),
+        # A later filter cannot move below a generator, where it would repeat every conversion.
+        F.inline_outer(F.array(F.struct(*named(converted)))),
     )
     reason = f"""CASE WHEN pos IS NULL THEN NULL
                       WHEN {FAILED} THEN 'bad_document'

@@ -8,7 +8,7 @@ from kerbside.functions.times import seconds_between, utc_date
 from kerbside.operators.cleaning import AT_ZERO, HAS_JOURNEY, REPEAT_KEY, TIME_ORDER, USABLE, journey_reports
 from kerbside.scale.frames import join_null_safe, named
 from kerbside.scale.grouped import Grouped
-from kerbside.scale.scans import last_known, max_before
+from kerbside.scale.scans import last_known, max_before, previous
 from kerbside.schemas import DEPARTURE, JOURNEY, VEHICLE
 
 FOLLOWED_ATTRIBUTES = ["vehicle_ref", "destination_ref", "direction_ref"]
@@ -39,14 +39,16 @@ def location_quality(locations: DataFrame) -> DataFrame:
 def out_of_order_reports(locations: DataFrame) -> DataFrame:
     """Reports that arrived after a newer one of the same vehicle, and by how much they were older."""
     reports = locations.select("id", *VEHICLE, "timestamp").dropna()
-    arrivals = Grouped.by(reports, VEHICLE).scan(["id"], newest_before=max_before("timestamp"))
-    first_arrivals = reports.groupBy(*VEHICLE, "timestamp").agg(F.min("id").alias("first_id"))
-    late = arrivals.rows.where("timestamp < newest_before").join(first_arrivals, [*VEHICLE, "timestamp"])
-    return late.select(
+    arrivals = (
+        Grouped.by(reports, VEHICLE)
+        .scan(["id"], newest_before=max_before("timestamp"))
+        .scan(TIME_ORDER, time_before=previous("timestamp"))
+    )
+    return arrivals.rows.where("timestamp < newest_before").select(
         *reports.columns,
         "newest_before",
         seconds_between("timestamp", "newest_before").alias("lateness_secs"),
-        F.expr("id > first_id AS is_repeat"),
+        F.expr("timestamp <=> time_before AS is_repeat"),
     )
 
 

@@ -133,6 +133,7 @@ def report_document(entries: DataFrame, period: ReportPeriod) -> DataFrame:
     def rendered(time_column: str) -> Column:
         return F.to_json(F.struct(time_column, *LINE_AND_DIRECTION, *REPORT_MEASURES), KEEP_NULLS)
 
+    # The document has five parts: the two lists (1 and 3), and the brackets before, between and after them.
     is_detailed = F.col("section") == "detailed"
     body = entries.select(
         F.when(is_detailed, 1).otherwise(3).alias("part"),
@@ -160,6 +161,7 @@ def report_document_entries(lines: DataFrame) -> DataFrame:
     schema = f"hour STRING, hour_num INT, line_ref STRING, direction_ref STRING, {measures}"
     texts = lines.select(F.expr("trim(LEADING ',' FROM line) AS line"))
     entries = texts.where(F.col("line").startswith('{"hour')).select(F.inline(F.array(F.from_json("line", schema))))
+    # The last line becomes an object of its own once its opening "]," is turned into a brace.
     last_line = texts.where(F.col("line").startswith('], "num_days"'))
     heading = last_line.select(F.from_json(F.overlay("line", F.lit(" {"), 1), "num_days INT, start STRING"))
     section = F.when(F.col("hour").isNull(), "summary").otherwise("detailed")

@@ -15,12 +15,10 @@ from kerbside.scale.grouped import scan_all
 from kerbside.scale.scans import sum_before
 from kerbside.scale.scratch import materialise
 from kerbside.schemas import DEPARTURE, JOURNEY, STORED_SUMMARY
-from kerbside.sources.tables import Batch, Table, distinct_days
+from kerbside.sources.tables import Table, distinct_days
 
 
-def merge_summaries(
-    fresh: DataFrame, summaries: Table, withdrawn: DataFrame | None = None, batch: Batch | None = None
-) -> DataFrame:
+def merge_summaries(fresh: DataFrame, summaries: Table, withdrawn: DataFrame | None = None) -> DataFrame:
     """Store ``fresh`` summaries by journey key and drop the ``withdrawn`` keys, in one step.
 
     A journey that is stored already keeps its id, and a new one gets the next id. Only the dates that
@@ -31,16 +29,16 @@ def merge_summaries(
     counted = scan_all(matched, [JOURNEY], new_before=sum_before("int(previous_id IS NULL)"))
     numbered = counted.withColumn("id", F.coalesce("previous_id", F.col("new_before") + highest + 1)).drop("new_before")
     if summaries.is_empty:
-        summaries.append(numbered, batch)
+        summaries.append(numbered)
         return summaries.read().withColumn("previous_id", F.lit(None).cast("long"))
 
     numbered = materialise(numbered)
-    outgoing = (
-        numbered.select(JOURNEY) if withdrawn is None else numbered.select(JOURNEY).union(withdrawn.select(JOURNEY))
-    )
+    outgoing = numbered.select(JOURNEY)
+    if withdrawn is not None:
+        outgoing = outgoing.union(withdrawn.select(JOURNEY))
     days = distinct_days(stored.join(outgoing, JOURNEY, "left_semi"), "departure_date")
     kept = summaries.read(days).join(outgoing, JOURNEY, "left_anti")
-    summaries.replace(kept.to(STORED_SUMMARY).union(numbered.to(STORED_SUMMARY)), days, batch)
+    summaries.replace(kept.to(STORED_SUMMARY).union(numbered.to(STORED_SUMMARY)), days)
     return numbered
 
 
@@ -89,9 +87,8 @@ def resume_backfill(locations: DataFrame, summaries: Table) -> DataFrame:
     hours = hours.where(utc_date("hour") < hours.select(utc_date(F.max("hour"))).scalar())
 
     pending = hours.where("journeys_before = 0").select("hour")
-    reports = on_dates(locations, distinct_days(pending, utc_date("hour"))).join(
-        pending, departure_hour() == F.col("hour"), "left_semi"
-    )
+    same_dates = on_dates(locations, distinct_days(pending, utc_date("hour")))
+    reports = same_dates.join(pending, departure_hour() == F.col("hour"), "left_semi")
     added = merge_summaries(locations_to_journeys(reports).join(stored, JOURNEY, "left_anti"), summaries)
 
     counts = added.groupBy("hour").agg(F.count("*").alias("journeys_added"))
@@ -139,6 +136,5 @@ def reconcile_summaries(locations: DataFrame, stored: DataFrame, tolerance: floa
         "status": f"""CASE WHEN count(new) = 0 THEN 'no_reports' WHEN count(old) = 0 THEN 'not_summarised'
                            WHEN count_if({agree}) = count(*) THEN 'current' ELSE 'outdated' END""",
     }
-    return (
-        old.join(new, [JOURNEY, "hour"], "full").groupBy(utc_date("hour").alias("departure_date")).agg(*named(counts))
-    )
+    compared = old.join(new, [JOURNEY, "hour"], "full")
+    return compared.groupBy(utc_date("hour").alias("departure_date")).agg(*named(counts))

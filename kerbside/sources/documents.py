@@ -42,7 +42,9 @@ def publish_per_feed(documents: DataFrame, folder: str, name: str, gzipped: bool
     check_file_name(name)
     storage = Storage(documents.sparkSession, folder)
     with storage.temporary_folder(f"{folder}/_staging") as staging:
-        writer = documents.select("feed", "document").write.mode("append").partitionBy("feed")
+        # The cost lies in the number of files, not in their bytes, so Spark must not merge these tasks.
+        spread = documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, "feed")
+        writer = spread.select("feed", "document").write.mode("append").partitionBy("feed")
         writer.text(staging, compression="gzip" if gzipped else "none")
         with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
             renames = [

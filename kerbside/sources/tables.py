@@ -7,7 +7,9 @@ numbered manifest lists it. Nothing is deleted: ``Table.superseded`` names what
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -24,6 +26,9 @@ from kerbside.sources.files import Storage
 
 Days = Collection[date | None]
 
+# How many folders a table may have beyond one per date.
+MAX_EXTRA_FOLDERS = 256
+
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -75,6 +80,10 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:
     return [row[0] for row in rows.select(day).distinct().collect()]
 
 
+def _date_name(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 class Table:
     """A stored table as it was when opened, plus the changes made through this object."""
 
@@ -96,7 +105,7 @@ class Table:
     @property
     def days(self) -> list[date]:
         """The dates that a partitioned table has rows for, without the null date."""
-        names = {folder.rpartition("=")[2] for folder in self._manifest.folders}
+        names = set(map(_date_name, self._manifest.folders))
         return sorted(map(date.fromisoformat, names - {_NULL_DATE}))
 
     def has(self, batch: Batch | None) -> bool:
@@ -121,13 +130,19 @@ class Table:
         return rows.join(stored.join(rows.select(key), key, "left_semi"), key, "left_anti")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows``, all or none."""
+        """Add ``rows``, all or none. Once appends have left many folders, each date's are merged into one."""
         self.replace(rows, [], batch)
+        per_date = Counter(map(_date_name, self._manifest.folders))
+        if per_date.total() - len(per_date) > MAX_EXTRA_FOLDERS:
+            scattered = [folder for folder in self._manifest.folders if per_date[_date_name(folder)] > 1]
+            # A job that has just rewritten one of these dates wins; the next append looks again.
+            with suppress(ConcurrentChangeError):
+                self._commit(self._write_folders(self._read_folders(scattered)), scattered, None)
 
     def replace(self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None) -> None:
         """Put ``rows`` in place of the given dates, or of the whole table, in one step."""
         if not self.has(batch):
-            self._commit(self._write_folders(rows.to(self.layout.schema)), self._folders(days), batch)
+            self._commit(self._write_folders(rows), self._folders(days), batch)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None, batch: Batch | None = None
@@ -145,7 +160,11 @@ class Table:
         self.replace(kept.to(self.layout.schema).unionByName(rows.to(self.layout.schema)), days, batch)
 
     def superseded(self) -> list[str]:
-        """Paths that the table no longer uses. They may be expired while no job is running on it."""
+        """Paths that the table does not use.
+
+        A running job may still be reading one, or about to record it. Expire only those that were
+        listed already before the oldest running job or micro-batch began, and still are.
+        """
         latest = self._latest_manifest()
         live = set(latest.folders)
         live_writes = {folder.split("/")[0] for folder in live}
@@ -166,7 +185,7 @@ class Table:
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("write")
 
     def _write_folders(self, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid4().hex}"
+        write, rows = f"write=w{uuid4().hex}", rows.to(self.layout.schema)
         if not self.layout.dated_by:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
@@ -180,7 +199,7 @@ class Table:
         if days is None:
             return self._manifest.folders
         names = {str(day or _NULL_DATE) for day in days}
-        return [folder for folder in self._manifest.folders if folder.rpartition("=")[2] in names]
+        return [folder for folder in self._manifest.folders if _date_name(folder) in names]
 
     def _latest_manifest(self) -> _Manifest:
         name = self._storage.last_name(f"{self.path}/_manifests")

@@ -89,21 +89,16 @@ class FeedCollector:
     def publications(self, spark: SparkSession) -> DataFrame:
         """The publication log. ``is_current`` marks what each feed's published file holds now."""
         logged = self.table(spark, "publications").read().drop("poll_date")
-        return logged.join(self.status(spark), "feed").selectExpr(
-            *logged.columns, "poll_id = published_poll_id AS is_current"
-        )
+        is_current = F.expr("poll_id = published_poll_id AS is_current")
+        return logged.join(self.status(spark), "feed").select(*logged.columns, is_current)
 
     def snapshots(self, spark: SparkSession) -> DataFrame:
         """The entries of the snapshot files, each with the poll and the place in it that it came from."""
         entries = snapshot_entries(read_per_feed(spark, f"{self.output_path}/snapshots", SNAPSHOT_NAME))
-        origins = (
-            self.table(spark, "feeds")
-            .read()
-            .selectExpr("feed", "snapshot.poll_id", "posexplode(snapshot.positions) AS (entry, pos)")
-        )
-        return entries.join(origins, ["feed", "entry"]).select(
-            "feed", "pos", "poll_id", "snapshot_time", *SNAPSHOT_FIELDS
-        )
+        state = self.table(spark, "feeds").read()
+        origins = state.selectExpr("feed", "snapshot.poll_id", "posexplode(snapshot.positions) AS (entry, pos)")
+        traced = entries.join(origins, ["feed", "entry"])
+        return traced.select("feed", "pos", "poll_id", "snapshot_time", *SNAPSHOT_FIELDS)
 
     def _check(self, spark: SparkSession) -> None:
         check_file_name(self.published_name)
@@ -149,12 +144,11 @@ class FeedCollector:
         """One row per poll, with its number among its feed's successes and whether it is ``due`` for publication."""
         polls = poll_outcomes(parsed, positions=f"sort_array(collect_list(if({VALID}, pos, NULL)))")
         counted = Grouped.by(polls, ["feed"]).scan(["poll_id"], earlier_in_batch=sum_before("int(successful)")).rows
+        its_turn = F.col("success_number") % self.publish_interval == 0
         return (
             counted.join(state.selectExpr("feed", "polls - failed_polls AS earlier"), "feed", "left")
             .withColumn("success_number", F.expr("coalesce(earlier, 0) + earlier_in_batch + 1"))
-            .withColumn(
-                "due", F.col("successful") & (F.col("success_number") % self.publish_interval == 0) & self.publish
-            )
+            .withColumn("due", F.lit(self.publish) & F.col("successful") & its_turn)
         )
 
     def _next_state(self, outcomes: DataFrame, state: DataFrame) -> DataFrame:
@@ -168,7 +162,6 @@ class FeedCollector:
             "if(successful, struct(poll_id, positions), NULL) AS snapshot",
             "if(due, struct(poll_id, positions), NULL) AS published",
         )
-        totals = (
-            {name: f"sum({name})" for name in _COUNTERS} | {"snapshot": "max(snapshot)", "published": "max(published)"}
-        )
-        return state.unionByName(changes).groupBy("feed").agg(*named(totals))
+        totals = {name: f"sum({name})" for name in _COUNTERS}
+        latest = {name: f"max({name})" for name in ("snapshot", "published")}
+        return state.unionByName(changes).groupBy("feed").agg(*named(totals | latest))

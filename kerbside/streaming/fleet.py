@@ -50,9 +50,8 @@ class LastKnownPositions(LiveAggregate):
         order = [name for name in ("timestamp", "id", "precedence") if name in rows.columns]
         latest = F.max_by(F.struct(*LOCATION.names), F.struct(*order))
         vehicles = rows.where(USABLE).dropna(subset=VEHICLE).groupBy(*VEHICLE)
-        return vehicles.agg(latest.alias("latest"), F.min("timestamp").alias("first_seen")).select(
-            "latest.*", "first_seen"
-        )
+        known = vehicles.agg(latest.alias("latest"), F.min("timestamp").alias("first_seen"))
+        return known.select("latest.*", "first_seen")
 
 
 @dataclass(frozen=True)

@@ -3,13 +3,14 @@
 import shutil
 from datetime import date, timedelta
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from kerbside.scale.scratch import materialise, scratch_scope, shared_folder
 from kerbside.schemas import LOCATION
-from kerbside.sources.database import from_database_types, to_database_types
+from kerbside.sources.database import Database, to_database_types
 from kerbside.sources.files import replacing_folder
 from kerbside.sources.tables import LOCATIONS, SUMMARIES, Batch, ConcurrentChangeError, Table
 from tests.comparing import assert_same_rows
@@ -58,6 +59,14 @@ def test_a_repeated_batch_is_ignored(spark, table):
     assert ids(table) == [1, 2, 3, 4, 6]
 
 
+def test_many_appends_are_merged_into_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("kerbside.sources.tables.MAX_EXTRA_FOLDERS", 2)
+    for number in (4, 5, 6, 6):
+        table.append(frame(spark, [report(number)]), Batch("a", number))
+    assert ids(table) == [1, 2, 3, 4, 5, 6]
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_concurrent_changes_merge_unless_they_collide(spark, table):
     appender, rival = reopened(table), reopened(table)
     appender.append(frame(spark, [report(4)]))
@@ -124,8 +133,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(Mock(**answers))
 
 
-def test_database_times_are_utc_without_a_zone(spark):
-    rows = frame(spark, [report(1, 0.25), report(2, timestamp=None)])
-    outgoing = to_database_types(rows)
-    assert outgoing.first().timestamp == DEPARTS + timedelta(seconds=0.25)
-    assert_same_rows(from_database_types(outgoing, LOCATION), rows)
+def test_a_database_is_written_in_utc_and_read_by_ranges_of_id(spark):
+    # No database runs here: the address is made up, and Spark's JDBC calls are replaced.
+    database = Database("jdbc:example:buses", connections=3)
+    rows = frame(spark, [report(1, 0.25), report(9, timestamp=None)])
+    with patch.object(DataFrameWriter, "jdbc", autospec=True) as write:
+        database.append(rows, "bus_location")
+    stored = to_database_types(rows)
+    assert write.call_args.args[1:4] == (database.url, "bus_location", "append")
+    assert stored.first().timestamp == DEPARTS + timedelta(seconds=0.25)
+
+    answers = [stored.selectExpr("min(id)", "max(id)"), stored.withColumn("id", stored.id.cast("int"))]
+    with patch.object(DataFrameReader, "jdbc", side_effect=answers) as read:
+        assert_same_rows(database.read(spark, "bus_location", LOCATION), rows)
+    assert read.call_args.args == (database.url, "bus_location", "id", 1, 9, 3)
