@@ -40,6 +40,16 @@ def restore(work: DataFrame, original: DataFrame, /, **findings: Column | str) -
     return work.select(*columns, *new.values())
 
 
+def text_key() -> Column:
+    """128 bits that identify the ``text`` of a row."""
+    return F.expr("unhex(left(sha2(coalesce(text, ''), 256), 32))")
+
+
+def row_key() -> Column:
+    """A value, never null, that rows share only if they agree in ``doc_id`` and ``text``. Copies do not skew it."""
+    return F.concat(text_key(), F.expr("binary(coalesce(string(doc_id), ''))"))
+
+
 def once(value: Column) -> Column:
     """``value`` behind a generator, so that Spark cannot copy it into a later filter and compute it twice."""
     return F.explode(F.array(value))

@@ -4,10 +4,18 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 (item_id, text) and ``pages`` (page_id, url, html).
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.decontamination import find_contamination
+from kerbside.llm.html_extraction import extract_main_text
+from kerbside.llm.language_model import train_language_model
 from kerbside.llm.mixing import mix_sources
+from kerbside.llm.near_dedup import Resemblance, group_near_duplicates
+from kerbside.llm.pii import find_personal_data
+from kerbside.llm.pii_labelers import BASE_KINDS
 from kerbside.llm.quality_ranker import fit_to_labels
 from kerbside.llm.quality_rules import apply_quality_rules
 from kerbside.llm.substring_dedup import remove_repeated_passages
@@ -64,6 +72,19 @@ FROM cut
 """
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether benchmark items have leaked into it, how many, and the best match."""
+    found = find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    best = found.withColumn("best", F.get("matches", 0))
+    return best.select("doc_id", "contaminated", F.size("matches").cast("long").alias("n_items"), "best.*")
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: the text of its article."""
+    pages = use_all_cores(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its measures, and whether it is within the limits of its language and source."""
     judged = apply_quality_rules(_documents(spark, folder, "lang", "source"))
@@ -79,6 +100,60 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return ranker.score(docs).select("doc_id", held_out(RANKER_FOLDS).alias("held_out"), "score", predicted)
 
 
+def language_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability under a neural model and under word counts, both from six sevenths."""
+    docs = _documents(spark, folder).withColumn("held_out", held_out(LANGUAGE_MODEL_FOLDS))
+    model = train_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    counts = ["n_tokens", "n_known", train_tokens]
+    return model.score(docs).select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group of texts that share 85% of their three-word shingles, and whether it leads that."""
+    grouped = group_near_duplicates(_documents(spark, folder), Resemblance(shingle_words=3, min_percent=85))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+NEAR_DEDUP_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^{WHITE_SPACE}]+') AS w
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(w[start:start + 2], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(w) - 1, 2))) AS start FROM split WHERE len(w) > 0)
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS a, b.doc_id AS b FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM documents
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
+"""
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the spans of personal data, with counts and a digest of those that rules alone establish."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = [
+        F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind.name}'))) AS n_{kind.name}") for kind in BASE_KINDS
+    ]
+    digest = F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256")
+    found = find_personal_data(_documents(spark, folder))
+    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
+
+
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch of the documents, in which each source's share follows the square root of its size."""
     return mix_sources(read_table(spark, folder, "documents"), temperature=2.0)
