@@ -108,7 +108,8 @@ class _ItemIndex:
         prose = _Prose(items["text"].combine_chunks(), test.shingle_words)
         self.test, self.item_ids = test, items["item_id"].combine_chunks()
         self.offsets, sizes = prose.words.offsets, prose.words.counts
-        self.near = HammingIndex.of(prose.fingerprints(self.offsets[:-1], self.offsets[1:]), sizes, test.radius, test.blocks)
+        fingerprints = prose.fingerprints(self.offsets[:-1], self.offsets[1:])
+        self.near = HammingIndex.of(fingerprints, sizes, test.radius, test.blocks)
 
         self.shingles = np.unique(prose.shingles[prose.has_shingle])
         self.present = np.zeros(1 << _PRESENCE_BITS, bool)
@@ -141,7 +142,8 @@ class _ItemIndex:
             first_word=start[best] - prose.words.offsets[text[best]],
             n_words=(end - start)[best],
         )
-        return pa.ListArray.from_arrays(np.searchsorted(text[best], np.arange(len(texts) + 1)).astype(np.int32), matches)
+        offsets = np.searchsorted(text[best], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), matches)
 
     def _number(self, prose: _Prose) -> np.ndarray:
         numbers = np.full(len(prose.shingles), -1)

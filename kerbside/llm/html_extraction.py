@@ -80,9 +80,11 @@ class Template:
         slots, amounts = self.nest(page.tokens)[0], Counter()
         for block in page.blocks:
             amounts[slots[block.position]] += _prose(block)
-        amounts = {slot: self.prose.get(slot, own) for slot, own in amounts.items()} if any(self.prose.values()) else amounts
+        if any(self.prose.values()):
+            amounts = {slot: self.prose.get(slot, own) for slot, own in amounts.items()}
         least = _MINOR_SLOT_SHARE * max(amounts.values(), default=0)
-        chosen = [at for at, block in enumerate(page.blocks) if _prose(block) and amounts[slots[block.position]] > least]
+        major = {slot for slot, amount in amounts.items() if amount > least}
+        chosen = [at for at, block in enumerate(page.blocks) if _prose(block) and slots[block.position] in major]
         if not chosen:
             return []
         headline = [block for block in page.blocks[: chosen[0]] if block.marks & HEADLINE][-1:]
@@ -113,7 +115,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     filled = outlines.join(valid, "host").select("host", F.explode(amounts).alias("slot", "prose"))
     means = filled.groupBy("host", "slot").agg(F.avg("prose").alias("prose"))
     prose = means.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("slot", "prose"))).alias("prose"))
-    return settle(valid.join(prose, "host", "left").select("host", F.struct("template.classes", "prose").alias("template")))
+    template = F.struct("template.classes", "prose").alias("template")
+    return settle(valid.join(prose, "host", "left").select("host", template))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -135,7 +138,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Rows of ``host``, ``tokens`` in page order, ``name`` (the first), ``support`` and whether the class ``repeats``."""
+    """Rows of ``host``, ``tokens`` in page order, ``name`` (the first), ``support`` and whether it ``repeats``."""
     seen = outlines.select("host", "page", F.posexplode(F.arrays_zip("tokens", "is_first", "prose")))
     # Each half of a page's hash is a signed 32-bit number, so their sums stay far from overflow.
     vectors = seen.groupBy("host", F.col("col.tokens").alias("token")).agg(
@@ -158,7 +161,8 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
 
 
 def _by_host(classes: DataFrame) -> DataFrame:
-    ranked = F.sort_array(F.collect_list(F.struct("support", F.size("tokens").alias("size"), "tokens", "repeats")), False)
+    described = F.struct("support", F.size("tokens").alias("size"), "tokens", "repeats")
+    ranked = F.sort_array(F.collect_list(described), asc=False)
     return classes.groupBy("host").agg(F.struct(ranked.alias("classes")).alias("template"))
 
 
@@ -186,7 +190,8 @@ def _outlines(htmls: pa.Array) -> pa.Array:
         firsts, prose = {}, [None] * len(page.tokens)
         for block in page.blocks:
             prose[block.position] = _prose(block)
-        outlines.append((page.tokens, [firsts.setdefault(token, at) == at for at, token in enumerate(page.tokens)], prose))
+        is_first = [firsts.setdefault(token, at) == at for at, token in enumerate(page.tokens)]
+        outlines.append((page.tokens, is_first, prose))
     return pa.array(outlines, _OUTLINE)
 
 

@@ -20,21 +20,27 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LAYOUT_SWITCH = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_LAYOUT_SWITCH = re.compile(r"\b(?:(?:has|with|no|tag|category)[-_]\S*|[a-z]++-(?:open|closed|enabled|disabled)\b)")
 _LETTERS = re.compile("[a-z]+")
 
 # Elements by what they do in HTML: start a new block, have no end tag, or end the open siblings named.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form header hgroup html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form header hgroup html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
+    "tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
+_ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 # The elements, ARIA roles and words in class names by which pages mark what is not their article.
-_FURNITURE_ELEMENTS = frozenset("aside audio button dialog footer form menu nav object select svg template video".split())
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_FURNITURE_ELEMENTS = frozenset(
+    "aside audio button dialog footer form menu nav object select svg template video".split()
+)
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
@@ -147,7 +153,8 @@ def _describe(name: str, attributes: str) -> tuple[str, int]:
     # The id of a heading is made from its words, and says nothing about its role.
     names = values.get("class", "") if name in _HEADINGS else f"{values.get('class', '')} {values.get('id', '')}"
     words = _LETTERS.findall(_LAYOUT_SWITCH.sub("", names))
-    invisible = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", ""))
+    hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    invisible = hidden or _INVISIBLE_STYLE.search(values.get("style", ""))
     if invisible or values.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words):
         marks |= FURNITURE
     if values.get("role") in ("main", "article") or values.get("itemprop") == "articlebody":

@@ -9,6 +9,7 @@ has a fixed bound; rare words get theirs from a join. Words are identified by 64
 """
 
 import math
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -31,7 +32,7 @@ SPELLING_SYMBOLS = 512
 _END_TOKEN = 0
 _LEARNING_RATE = 0.15
 _TOKENS_PER_COUNT = 2_000_000
-_FINAL_PUNCTUATION = np.array([byte if byte < 0x80 and not chr(byte).isalnum() else 0 for byte in range(256)], np.uint64)
+_FINAL_PUNCTUATION = np.array([byte if chr(byte) in string.punctuation else 0 for byte in range(256)], np.uint64)
 _SUMS = "n_tokens long, n_rare long, log_counts double, log_symbols double"
 
 
@@ -98,18 +99,20 @@ class LanguageModel:
         )
         # Unlike sums, means stay the same if a row is repeated.
         means = looked_up.groupBy("row").agg(
-            F.expr("avg(log10(coalesce(count, 0) + 1)) AS rare_log_count"), F.expr("avg(nvl2(count, 1, 0)) AS rare_known")
+            F.expr("avg(log10(coalesce(count, 0) + 1)) AS rare_log_count"),
+            F.expr("avg(nvl2(count, 1, 0)) AS rare_known"),
         )
         sums = partial(_sums, self.network, self.network.log_normalisers(), self.common, self.shares)
         summed = work.withColumn("sums", once(text_function(sums, _SUMS)("text"))).select("*", "sums.*")
 
+        known = "n_tokens - n_rare + bigint(round(n_rare * coalesce(rare_known, 0)))"
         log_counts = F.expr("log_counts + n_rare * coalesce(rare_log_count, 0)")
         score = log_counts + F.col("log_symbols")
         return restore(
             summed.join(settle(means), "row", "left"),
             docs,
             n_tokens="n_tokens",
-            n_known="n_tokens - n_rare + bigint(round(n_rare * coalesce(rare_known, 0)))" if self.train_tokens else "0L",
+            n_known=known if self.train_tokens else "0L",
             base_score=log_counts - F.col("n_tokens") * math.log10(self.train_tokens + self.distinct_tokens + 1),
             score=score,
             perplexity=F.pow(10.0, -score / F.col("n_tokens")),
@@ -178,7 +181,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _encode(common: CommonWords, texts: pa.Array) -> pa.Array:
     tokens = Tokens.of(texts)
     symbols = common.look_up(tokens)[1].astype(np.int16)
-    return pa.array([symbols[start:end].tobytes() for start, end in zip(tokens.offsets, tokens.offsets[1:])], pa.binary())
+    return pa.array([own.tobytes() for own in np.split(symbols, tokens.offsets[1:])[:-1]], pa.binary())
 
 
 def _train_and_average(
@@ -199,9 +202,8 @@ def _train_and_average(
             yield pa.record_batch(columns, ["place", "parameter", "square", "seen"])
 
     copies = encoded.select("symbols").mapInArrow(train, "place int, parameter float, square float, seen long")
-    names = ["parameter", "square"]
-    means = copies.groupBy("place").agg(*[F.expr(f"float(sum(double({name}) * seen) / sum(seen)) AS {name}") for name in names])
-    table = means.toArrow().sort_by("place")
+    means = [F.expr(f"float(sum(double({name}) * seen) / sum(seen)) AS {name}") for name in ("parameter", "square")]
+    table = copies.groupBy("place").agg(*means).toArrow().sort_by("place")
     if not len(table):
         return network, squares
     return LogBilinear(network.unigram, table["parameter"].to_numpy()), table["square"].to_numpy()

@@ -37,7 +37,8 @@ class Resemblance:
     miss_chance: float = 1e-6
 
     def __post_init__(self):
-        if min(self.shingle_words, self.band_size) < 1 or not (0 < self.min_percent <= 100 and 0 < self.miss_chance < 1):
+        in_range = 0 < self.min_percent <= 100 and 0 < self.miss_chance < 1
+        if not in_range or min(self.shingle_words, self.band_size) < 1:
             raise ValueError(f"out of range: {self}")
 
     @property
@@ -86,7 +87,7 @@ class Resemblance:
 
 
 def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` (the least ``doc_id`` that links lead to) and ``kept`` (it is the row's own).
+    """Add ``n_shingles``, ``component_id`` (the least ``doc_id`` that links lead to) and ``kept`` (it is its own).
 
     A text without words, or a null one, has an empty set and is linked with nothing. A row without ``doc_id`` links
     like any other but names no component, and is kept only if no row of its component has an id. Rows that share an
@@ -103,7 +104,8 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 def _with_components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     keyed = typed(docs, doc_id="long", text="string").withColumns({"node": text_key(), "row": row_key()})
-    sketched = settle(keyed.withColumn("sketch", once(resemblance.sketch("text"))).select("doc_id", "node", "row", "sketch.*"))
+    sketches = keyed.withColumn("sketch", once(resemblance.sketch("text")))
+    sketched = settle(sketches.select("doc_id", "node", "row", "sketch.*"))
 
     distinct = sketched.where("n_shingles > 0").select("node", "buckets").distinct()
     entries = distinct.select("node", F.explode("buckets").alias("bucket"))
@@ -149,7 +151,8 @@ def _components(members: DataFrame, texts: DataFrame, resemblance: Resemblance)
     outsiders = unsettled.where("NOT led").selectExpr("bucket", "owner", "node AS other", "outline AS other_outline")
     pairs = join_different_owners(unsettled, outsiders, ["bucket"], "node").where("led OR node < other")
     plausible = pairs.where(resemblance.may_link("outline", "other_outline"))
-    bridges = _verified(plausible.selectExpr("least(node, other) AS a", "greatest(node, other) AS b"), texts, resemblance)
+    unordered = plausible.selectExpr("least(node, other) AS a", "greatest(node, other) AS b")
+    bridges = _verified(unordered, texts, resemblance)
 
     between = bridges.join(family_of("a", "x"), "a").join(family_of("b", "y"), "b").selectExpr("x AS a", "y AS b")
     merged = connected_components(family_of("member", "node"), between)

@@ -28,6 +28,10 @@ _RIDGE = 1.0
 _MAX_STEPS = 100_000
 _TOLERANCE = 1e-7
 
+_PLACE = "'start', span.start, 'end', span.end"
+_IS_BASE = f"span.kind < {len(BASE_KINDS)}"
+_KIND_NAME = f"array({', '.join(repr(kind.name) for kind in KINDS)})[span.kind]"
+
 
 @dataclass(frozen=True)
 class SpanClassifier:
@@ -88,9 +92,9 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     default trained on ``docs``, adds spans of the other kinds unless they lie within another span. Spans are ordered
     by kind as in ``KINDS``, then by start. A null or empty text has none.
     """
-    named = "named_struct('kind', {}, 'start', span.start, 'end', span.end, 'base', span.kind < {})"
-    by_kind = "sort_array(transform(spans, span -> named_struct('kind', span.kind, 'start', span.start, 'end', span.end)))"
-    spans = f"transform({by_kind}, span -> {named.format(_kind_name('span'), len(BASE_KINDS))})"
+    by_kind = f"sort_array(transform(spans, span -> named_struct('kind', span.kind, {_PLACE})))"
+    named = f"named_struct('kind', {_KIND_NAME}, {_PLACE}, 'base', {_IS_BASE})"
+    spans = f"transform({by_kind}, span -> {named})"
     return restore(_with_spans(docs, classifier), docs, spans=spans)
 
 
@@ -100,30 +104,28 @@ def redact_personal_data(docs: DataFrame, classifier: SpanClassifier | None = No
     Of overlapping spans nothing is left, and one that lies within another gets no marker of its own.
     """
     kept = "array_join(slice(characters, span.covered + 1, greatest(span.start - span.covered, 0)), '')"
-    marked = f"if(span.end > span.covered, concat({kept}, '[', upper({_kind_name('span')}), ']'), '')"
+    marked = f"if(span.end > span.covered, concat({kept}, '[', upper({_KIND_NAME}), ']'), '')"
     rest = "substring(text, array_max(spans.end) + 1)"
-    redacted = let("characters", "split(text, '')", f"concat(array_join(transform(spans, span -> {marked}), ''), {rest})")
+    up_to_last = f"array_join(transform(spans, span -> {marked}), '')"
+    redacted = let("characters", "split(text, '')", f"concat({up_to_last}, {rest})")
     return restore(_with_spans(docs, classifier), docs, text=f"if(size(spans) > 0, {redacted}, text)")
 
 
 def _with_spans(docs: DataFrame, classifier: SpanClassifier | None) -> DataFrame:
     """Carry ``docs`` with ``spans`` by start, longest first, each with how far those before it have ``covered``."""
     classifier = classifier or train_span_classifier(docs)
-    accepted = f"filter({candidates()}, span -> if(span.kind < {len(BASE_KINDS)}, span.valid, {classifier.log_odds('span')} > 0))"
+    is_personal = f"if({_IS_BASE}, span.valid, {classifier.log_odds('span')} > 0)"
+    accepted = f"filter({candidates()}, span -> {is_personal})"
     sortable = "named_struct('start', span.start, 'longest_first', -span.end, 'kind', span.kind, 'end', span.end)"
-    placed = "named_struct('kind', span.kind, 'start', span.start, 'end', span.end, 'covered', coalesce(get(reach, at - 1), 0))"
+    placed = f"named_struct('kind', span.kind, {_PLACE}, 'covered', coalesce(get(reach, at - 1), 0))"
     covered = let("reach", running("ordered.end", "greatest({}, {})"), f"transform(ordered, (span, at) -> {placed})")
     spans = let(
         "ordered",
         f"sort_array(transform({accepted}, span -> {sortable}))",
-        f"filter({covered}, span -> span.kind < {len(BASE_KINDS)} OR span.end > span.covered)",
+        f"filter({covered}, span -> {_IS_BASE} OR span.end > span.covered)",
     )
     return carry(docs, text="string").withColumn("spans", once(F.expr(spans)))
 
 
-def _kind_name(span: str) -> str:
-    return f"array({', '.join(repr(kind.name) for kind in KINDS)})[{span}.kind]"
-
-
 def _log_odds(probabilities: np.ndarray) -> np.ndarray:
     return np.log(probabilities / (1 - probabilities))

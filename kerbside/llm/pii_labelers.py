@@ -30,8 +30,8 @@ def _any_of(words: str) -> str:
 # Gazetteers: common given names and surnames, kinds of street, and the starts of card numbers and of access keys.
 _GIVEN_NAMES = _any_of(
     "Ahmed Alice Ana Andreas Anna Antonio Barbara Carlos Carmen Catherine Charles Daniel David Elizabeth Emily Emma "
-    "Fatima Francisco Hans Isabel Jacques James Jane Jean Jennifer Jessica John José Joseph Juan Julia Karen Klaus Laura "
-    "Linda Luis Manuel Maria María Marie Mary Michael Michel Mohammed Monika Nathalie Olivia Patricia Paul Peter "
+    "Fatima Francisco Hans Isabel Jacques James Jane Jean Jennifer Jessica John José Joseph Juan Julia Karen Klaus "
+    "Laura Linda Luis Manuel Maria María Marie Mary Michael Michel Mohammed Monika Nathalie Olivia Patricia Paul Peter "
     "Philippe Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William Wolfgang"
 )
 _SURNAMES = _any_of(
@@ -39,12 +39,16 @@ _SURNAMES = _any_of(
     "Jones Khan Kim Kumar López Martin Martínez Meyer Miller Moreau Müller Nguyen Patel Pérez Petit Rodríguez Sánchez "
     "Schmidt Schneider Singh Smith Taylor Wagner Wang Weber Williams Wilson Zhang"
 )
-_STREETS = _any_of("Ave Avenue Blvd Boulevard Close Court Crescent Drive Lane Place Rd Road Square St Street Terrace Way")
+_STREETS = _any_of(
+    "Ave Avenue Blvd Boulevard Close Court Crescent Drive Lane Place Rd Road Square St Street Terrace Way"
+)
 _CARD_ISSUERS = _any_of("4 5[1-5] 2[2-7] 3[457] 6011 62 65")
 _KEY_ISSUERS = _any_of("AKIA ASIA AIza gh[opsu]_ github_pat_ glpat- sk- [sr]k_live_ xox[abp]-")
 _MAIL_ENDINGS = _any_of("com org net edu gov uk de fr es")
 # Capitalised words that come before a name without being part of it, and that make a name that of no person.
-_BEFORE_NAMES = _any_of("Contact Dear Doctor Dr Frau Hello Herr Hi Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora The")
+_BEFORE_NAMES = _any_of(
+    "Contact Dear Doctor Dr Frau Hello Herr Hi Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora The"
+)
 _NOT_PERSONS = _any_of("Airport Bank College Company Foundation Hospital Inc License Ltd Museum Park School University")
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
@@ -126,7 +130,8 @@ LEARNT_KINDS = [
     ),
     Kind(
         "local_phone",
-        rf"{_NOT_IN_NUMBER}(?:\([0-9]{{2,5}}\)\x20?|[0-9]{{3,5}}[\x20.-])[0-9]{{3,4}}[\x20.-]?[0-9]{{3,4}}{_NUMBER_ENDS}",
+        rf"{_NOT_IN_NUMBER}(?:\([0-9]{{2,5}}\)\x20?|[0-9]{{3,5}}[\x20.-])"
+        rf"[0-9]{{3,4}}[\x20.-]?[0-9]{{3,4}}{_NUMBER_ENDS}",
         form=r"^(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}\z",
         harmless=r"^\(?(?:0?800|888|877|866)",
         cues=_PHONE_CUES,
@@ -139,7 +144,8 @@ LEARNT_KINDS = [
     ),
     Kind(
         "birth_date",
-        rf"{_NOT_IN_NUMBER}(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}[./][0-9]{{1,2}}[./][0-9]{{4}}){_NUMBER_ENDS}",
+        rf"{_NOT_IN_NUMBER}(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
+        rf"|[0-9]{{1,2}}[./][0-9]{{1,2}}[./][0-9]{{4}}){_NUMBER_ENDS}",
         cues="born birth birthday dob geboren",
     ),
     Kind(
@@ -216,7 +222,8 @@ def _matches(number: int, kind: Kind) -> str:
     )
     described = let("before", "right(gaps[at], 48)", let("valid", kind.check or "true", candidate))
     ends = running("transform(found, (value, at) -> length(gaps[at]) + length(value))", "{} + {}")
-    placed = let("gaps", f"split(text, r'{kind.pattern}')", let("ends", ends, f"transform(found, (value, at) -> {described})"))
+    each = let("ends", ends, f"transform(found, (value, at) -> {described})")
+    placed = let("gaps", f"split(text, r'{kind.pattern}')", each)
     return let("found", f"regexp_extract_all(text, r'{kind.pattern}', 0)", f"if(size(found) > 0, {placed}, array())")
 
 

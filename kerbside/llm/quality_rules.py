@@ -86,7 +86,8 @@ def apply_quality_rules(docs: DataFrame, limits: DataFrame | None = None) -> Dat
         for name, signal in SIGNALS.items()
     )
     judged = joined.withColumn("outliers", F.expr(f"if({_BASE_FAILED}, array(), array_compact(array({beyond})))"))
-    verdict = {"base_failed": _BASE_FAILED, "outliers": "outliers", "kept": f"NOT ({_BASE_FAILED} OR size(outliers) > 0)"}
+    kept = f"NOT ({_BASE_FAILED} OR size(outliers) > 0)"
+    verdict = {"base_failed": _BASE_FAILED, "outliers": "outliers", "kept": kept}
     return restore(judged, docs, **{name: name for name in MEASURES}, **verdict)
 
 

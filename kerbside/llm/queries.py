@@ -117,7 +117,8 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 NEAR_DEDUP_SQL = rf"""
 WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^{WHITE_SPACE}]+') AS w
+    SELECT doc_id,
+        regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^{WHITE_SPACE}]+') AS w
     FROM documents
 ),
 shingles AS (
@@ -147,7 +148,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     counts = [
-        F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind.name}'))) AS n_{kind.name}") for kind in BASE_KINDS
+        F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind.name}'))) AS n_{kind.name}")
+        for kind in BASE_KINDS
     ]
     digest = F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256")
     found = find_personal_data(_documents(spark, folder))
