@@ -1,8 +1,9 @@
 """Ground distance on the WGS-84 ellipsoid, as a native Spark expression.
 
 Nearly every hop of a bus is short, and for those Gauss's mid-latitude series is exact to a
-micrometre without iterating. Only the rare long hop, usually a stray fix, pays for the iteration of
-T. Vincenty's inverse solution (1975).
+micrometre without iterating. Only the rare long hop, usually a stray fix, pays for a search of the azimuth
+at which to set out (C. Karney, 2013), with the series of T. Vincenty (1975). Unlike Vincenty's own iteration, the
+search also works between opposite points of the earth.
 """
 
 from pyspark.sql import Column
@@ -22,15 +23,13 @@ METRES_PER_DEGREE = 111_320
 _F = f"{FLATTENING}D"
 _SECOND_ECCENTRICITY_SQ = f"{(EQUATORIAL_RADIUS / POLAR_RADIUS) ** 2 - 1}D"
 _POLAR_CURVATURE_SQ = f"{EQUATORIAL_RADIUS**4 / POLAR_RADIUS**2}D"
-_MAX_ITERATIONS = 100
-_SETTLED_RADIANS = 1e-14
+_HALVINGS = 40
 
 
 def geodesic_metres(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Metres between two positions, given as the names of four columns of degrees.
 
-    Exactly 0 for equal positions. Null if a coordinate is null, or if the positions are within
-    about a degree of being opposite each other, where the iteration does not settle.
+    Exactly 0 for equal positions. Null if a coordinate is null.
     """
     north, east = f"({lat2} - {lat1})", f"({lon2} - {lon1})"
     is_far = f"(abs({north}) + abs({east}) > {SHORT_HOP_DEGREES}D)"
@@ -60,41 +59,46 @@ def _let(name: str, body: str, **values: str) -> str:
 
 
 def _long_hop(lat1: str, lat2: str, east: str) -> str:
-    mid_term = "_arc.cosine * (2D * _term.mid * _term.mid - 1D)"
-    longitude = f"""_ends.east + (1D - _term.c) * {_F} * _path.sin_azimuth
-        * (_path.angle + _term.c * _arc.sine * (_term.mid + _term.c * {mid_term}))"""
+    """Mirrored so that it starts in the south, at the end further from the equator, and heads east.
+
+    The longitude at which a geodesic then first crosses the other latitude northwards rises with its azimuth, so
+    halving the range of azimuths cannot fail. What is still missing in longitude is made up along the parallel.
+    """
+    sine, mid_term = "sin(_term.angle)", "cos(_term.angle) * (2D * _term.mid * _term.mid - 1D)"
+    on_sphere = " - ".join(f"atan2(_arc.east * sin(_arc.{end}), cos(_arc.{end}))" for end in ("stop", "start"))
+    missing = f"""_ends.east - ({on_sphere}) + (1D - _term.c) * {_F} * _arc.east
+        * (_term.angle + _term.c * {sine} * (_term.mid + _term.c * {mid_term}))"""
     a = "(1D + _term.u / 16384D * (4096D + _term.u * (-768D + _term.u * (320D - 175D * _term.u))))"
     b = "(_term.u / 1024D * (256D + _term.u * (-128D + _term.u * (74D - 47D * _term.u))))"
-    metres = f"""{POLAR_RADIUS}D * {a} * (_path.angle - {b} * _arc.sine * (_term.mid + {b} / 4D * ({mid_term}
-        - {b} / 6D * _term.mid * (4D * _arc.sine * _arc.sine - 3D) * (4D * _term.mid * _term.mid - 3D))))"""
-    step = f"named_struct('lon', {longitude}, 'earlier', _guess.lon, 'metres', {metres})"
+    metres = f"""{POLAR_RADIUS}D * {a} * (_term.angle - {b} * {sine} * (_term.mid + {b} / 4D * ({mid_term}
+        - {b} / 6D * _term.mid * (4D * pow({sine}, 2D) - 3D) * (4D * _term.mid * _term.mid - 3D))))"""
 
-    cos_sq_azimuth = "(1D - pow(_path.sin_azimuth, 2D))"
+    step = f"""named_struct(
+        'azimuth', _guess.azimuth + if(_miss.radians > 0, pi(), -pi()) / shiftleft(2L, _halving),
+        'metres', if(_halving < {_HALVINGS}, 0D, {metres} + {EQUATORIAL_RADIUS}D * _arc.east * _miss.radians))"""
+    northing = "(1D - _arc.east * _arc.east)"
     step = _let(
         "_term",
-        step,
-        mid=f"coalesce(_arc.cosine - try_divide(2D * sin(_ends.a) * sin(_ends.b), {cos_sq_azimuth}), 0D)",
-        c=f"{_F} / 16D * {cos_sq_azimuth} * (4D + {_F} * (4D - 3D * {cos_sq_azimuth}))",
-        u=f"{_SECOND_ECCENTRICITY_SQ} * {cos_sq_azimuth}",
-    )
-    step = _let(
-        "_path",
-        step,
-        angle="atan2(_arc.sine, _arc.cosine)",
-        sin_azimuth="coalesce(try_divide(cos(_ends.a) * cos(_ends.b) * sin(_guess.lon), _arc.sine), 0D)",
+        _let("_miss", step, radians=missing),
+        angle="_arc.stop - _arc.start",
+        mid="cos(_arc.stop + _arc.start)",
+        c=f"{_F} / 16D * {northing} * (4D + {_F} * (4D - 3D * {northing}))",
+        u=f"{_SECOND_ECCENTRICITY_SQ} * {northing}",
     )
+    # On the auxiliary sphere: the sine of the azimuth at the equator, and the arcs from there to both ends.
+    north = "cos(_guess.azimuth) * cos(_ends.south)"
     step = _let(
         "_arc",
         step,
-        sine="""hypot(cos(_ends.b) * sin(_guess.lon),
-                      cos(_ends.a) * sin(_ends.b) - sin(_ends.a) * cos(_ends.b) * cos(_guess.lon))""",
-        cosine="sin(_ends.a) * sin(_ends.b) + cos(_ends.a) * cos(_ends.b) * cos(_guess.lon)",
+        east="sin(_guess.azimuth) * cos(_ends.south)",
+        start=f"-atan2(sin(_ends.south), {north})",
+        stop=f"""atan2(sin(_ends.other),
+                       sqrt(pow({north}, 2D) + sin(_ends.south - _ends.other) * sin(_ends.south + _ends.other)))""",
+    )
+    search = f"""aggregate(sequence(1, {_HALVINGS}), named_struct('azimuth', pi() / 2, 'metres', 0D),
+        (_guess, _halving) -> {step}, _guess -> _guess.metres)"""
+    far, near = (
+        f"atan((1D - {_F}) * tan(radians({pick}(abs({lat1}), abs({lat2})))))" for pick in ("greatest", "least")
     )
-    settled = f"abs(_guess.lon - _guess.earlier) < {_SETTLED_RADIANS}"
-    iteration = f"""aggregate(
-        array_repeat(0, {_MAX_ITERATIONS}),
-        named_struct('lon', _ends.east, 'earlier', double('inf'), 'metres', 0D),
-        (_guess, _step) -> if({settled}, _guess, {step}),
-        _guess -> if({settled}, _guess.metres, NULL))"""
-    a_reduced, b_reduced = (f"atan((1D - {_F}) * tan(radians({lat})))" for lat in (lat1, lat2))
-    return _let("_ends", iteration, a=a_reduced, b=b_reduced, east=f"radians({east})")
+    apart = f"radians(abs(pmod({east} + 180D, 360D) - 180D))"
+    return _let("_ends", search, south=far, other=f"-sign({lat1} * {lat2}) * {near}", east=apart)

@@ -1,6 +1,7 @@
 """Distances against known values, and time arithmetic against Python's."""
 
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 
 import duckdb
@@ -18,13 +19,18 @@ from tests.made_up import EPOCH, frame
 
 ENDS = ["lat1", "lon1", "lat2", "lon2"]
 
-# Standard arc lengths of the WGS-84 ellipsoid, and the classic test line from Flinders Peak to Buninyong.
+# Standard arcs of the WGS-84 ellipsoid, two published near-antipodal lines, and Flinders Peak to Buninyong.
 KNOWN_METRES = {
     (0.0, 0.0, 0.0, 1.0): 111319.4908,
     (0.0, 0.0, 0.0, 0.01): 1113.1949,
     (0.0, 0.0, 1.0, 0.0): 110574.3886,
     (0.0, 0.0, 90.0, 0.0): 10001965.7293,
     (-90.0, 0.0, 90.0, 0.0): 20003931.4586,
+    (0.0, 0.0, 0.0, 180.0): 20003931.4586,
+    (52.6, 1.3, -52.6, -178.7): 20003931.4586,
+    (0.0, 0.0, 0.0, 179.0): 19926188.8520,
+    (-30.0, 0.0, 29.9, 179.8): 19989832.8276,
+    (0.0, 0.0, 0.5, 179.7): 19944127.421,
     (0.0, 179.5, 0.0, -179.5): 111319.4908,
     (-37.95103341667, 144.42486788889, -37.65282113889, 143.92649552778): 54972.271,
 }
@@ -39,8 +45,14 @@ def test_known_distances(spark):
     assert metres(spark, KNOWN_METRES) == pytest.approx(list(KNOWN_METRES.values()), abs=0.001)
 
 
-def test_equal_unknown_and_opposite_positions(spark):
-    assert metres(spark, [(52.6, 1.3, 52.6, 1.3), (None, 1.3, 52.6, 1.3), (0.0, 0.0, 0.1, 179.9)]) == [0.0, None, None]
+def test_equal_and_unknown_positions(spark):
+    assert metres(spark, [(52.6, 1.3, 52.6, 1.3), (None, 1.3, 52.6, 1.3), (0.0, None, 9.0, 9.0)]) == [0.0, None, None]
+
+
+def iterated_metres(lines: list[tuple]) -> list[float]:
+    with duckdb.connect() as connection:
+        connection.register("lines", pa.table(list(zip(*lines)), ENDS))
+        return [row[-1] for row in connection.execute(with_metres("lines", *ENDS)).fetchall()]
 
 
 def test_short_hops_agree_with_the_iterative_formula(spark):
@@ -48,10 +60,13 @@ def test_short_hops_agree_with_the_iterative_formula(spark):
     for _ in range(2000):
         lat, lon, reach = random.uniform(-89.8, 89.8), random.uniform(-179, 179), 10 ** random.uniform(-6, -1)
         lines.append((lat, lon, lat + random.uniform(-reach, reach), lon + random.uniform(-reach, reach)))
-    with duckdb.connect() as connection:
-        connection.register("lines", pa.table(list(zip(*lines)), ENDS))
-        expected = [row[-1] for row in connection.execute(with_metres("lines", *ENDS)).fetchall()]
-    assert metres(spark, lines) == pytest.approx(expected, abs=1e-6)
+    assert metres(spark, lines) == pytest.approx(iterated_metres(lines), abs=1e-6)
+
+
+def test_long_hops_agree_with_it_also_at_the_poles_and_next_to_the_equator(spark):
+    latitudes = [-90.0, -52.6, -1e-7, 0.0, 1e-13, 1e-10, 1e-7, 1e-3, 30.0, 52.6, 90.0]
+    lines = list(product(latitudes, [-20.0], latitudes, [-20.0, -19.9, 0.0, 70.0, 140.0, -179.0]))
+    assert metres(spark, lines) == pytest.approx(iterated_metres(lines), abs=1e-4)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
