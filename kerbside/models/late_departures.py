@@ -18,34 +18,43 @@ from kerbside.schemas import DEPARTURE, JOURNEY
 from kerbside.sources.files import replacing_folder
 
 _FEATURES = ["logged_on", "lead_minutes", "operator_ref", "line", "time_slot"]
-_MAX_LEAD_MINUTES = 10.0
 
 
 def predict_late_departure(
-    locations: DataFrame, model_folder: str, start: date, end: date, hashed_features: int = 1 << 14
+    locations: DataFrame,
+    model_folder: str,
+    start: date,
+    end: date,
+    hashed_features: int = 1 << 14,
+    ample_lead_minutes: float = 10.0,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Fit a logistic regression to the journeys before ``start``, save it, and score those up to ``end``.
 
     Its inputs are known at the scheduled time: the line, the time of day, and whether and for how long
     a bus has been reporting for the journey. One that is still finishing its previous trip has not.
+    Reporting for longer than ``ample_lead_minutes`` is taken to make a bus no readier.
+
+    Raises ``ArithmeticError`` if the fit has not converged after ``max_iterations``.
     """
-    journeys = materialise(_examples(locations.where(F.col(DEPARTURE) < as_utc(end))))
+    journeys = materialise(_examples(locations.where(F.col(DEPARTURE) < as_utc(end)), ample_lead_minutes))
     training = journeys.where(F.col(DEPARTURE) < as_utc(start))
     if training.isEmpty():
         return training.select(JOURNEY, "is_late", F.lit(0.0).alias("late_probability"))
 
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=hashed_features)
-    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)
+    regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=max_iterations + 1, tol=1e-4)
+    model = Pipeline(stages=[hasher, regression]).fit(training.withColumn("label", F.col("is_late").cast("double")))
+    if model.stages[-1].summary.totalIterations > max_iterations:
+        raise ArithmeticError(f"the regression did not settle in {max_iterations} iterations")
     with replacing_folder(locations.sparkSession, model_folder) as path:
-        Pipeline(stages=[hasher, regression]).fit(
-            training.withColumn("label", F.col("is_late").cast("double"))
-        ).save(path)
+        model.save(path)
 
     scored = PipelineModel.load(model_folder).transform(departing_between(journeys, start, end))
     return scored.select(JOURNEY, "is_late", vector_to_array("probability")[1].alias("late_probability"))
 
 
-def _examples(locations: DataFrame) -> DataFrame:
+def _examples(locations: DataFrame, ample_lead_minutes: float) -> DataFrame:
     ahead = locations.where(F.col("timestamp") < F.col(DEPARTURE))
     leads = ahead.groupBy(journey_key().alias(JOURNEY)).agg(
         F.max(seconds_between("timestamp", DEPARTURE)).alias("lead")
@@ -56,7 +65,7 @@ def _examples(locations: DataFrame) -> DataFrame:
         DEPARTURE,
         (F.col("delay_secs") > LATE_SECONDS).alias("is_late"),
         F.col("lead").isNotNull().alias("logged_on"),
-        F.expr(f"least(coalesce(lead, 0) / {MINUTE}, {_MAX_LEAD_MINUTES}D) AS lead_minutes"),
+        F.expr(f"least(coalesce(lead, 0) / {MINUTE}, {ample_lead_minutes}D) AS lead_minutes"),
         "operator_ref",
         F.concat_ws(" ", "operator_ref", "line_ref").alias("line"),
         F.format_string("%s %d", is_weekend(DEPARTURE), hour_of_day(DEPARTURE)).alias("time_slot"),

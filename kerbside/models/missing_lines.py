@@ -9,16 +9,13 @@ from kerbside.functions.grid import STOP_GRID
 from kerbside.functions.times import utc_date
 from kerbside.operators.cleaning import AT_ZERO, USABLE
 from kerbside.scale.frames import named
+from kerbside.scale.joins import balanced_join
 from kerbside.scale.scratch import materialise
 from kerbside.schemas import DEPARTURE
 
 # The chance that a trip's cell is one where its line was never seen.
 _STRAY_CHANCE = 1e-4
 
-# A cell is evidence for a line only if it raises that line's chance at least this high. Depots and
-# interchanges that everything passes through are evidence for none.
-_MIN_POSTERIOR = 0.02
-
 
 def infer_missing_line(locations: DataFrame, held_out_date: date | None = None) -> DataFrame:
     """Predict the line of trips that lack one, and of those on ``held_out_date`` to measure the accuracy.
@@ -33,15 +30,16 @@ def infer_missing_line(locations: DataFrame, held_out_date: date | None = None)
     is_open = F.col("line_ref").isNull() | utc_date(DEPARTURE).eqNullSafe(held_out_date)
     training, unknown = trips.where(~is_open), trips.where(is_open)
 
-    votes = unknown.select("trip_id", "operator_ref", F.explode("cells").alias("cell")).join(
-        _evidence(training), ["operator_ref", "cell"]
-    )
-    scores = votes.groupBy("trip_id", "line_ref").agg(F.sum("weight").alias("score"))
-    likeliest = scores.groupBy("trip_id").agg(F.expr("max(struct(score, line_ref)).line_ref AS likeliest"))
+    # Trips over the same cells get the same answer, so each such path is scored once.
+    unknown = unknown.withColumn("path", F.sha2(F.to_json(F.struct("operator_ref", F.sort_array("cells"))), 256))
+    paths = unknown.select("path", "operator_ref", F.explode("cells").alias("cell")).distinct()
+    votes = balanced_join(materialise(paths), _evidence(training), ["operator_ref", "cell"], "path")
+    scores = votes.groupBy("path", "line_ref").agg(F.sum("weight").alias("score"))
+    likeliest = scores.groupBy("path").agg(F.expr("max(struct(score, line_ref)).line_ref AS likeliest"))
     frequencies = training.groupBy("operator_ref", "line_ref").count()
     commonest = frequencies.groupBy("operator_ref").agg(F.expr("max(struct(count, line_ref)).line_ref AS commonest"))
     return (
-        unknown.join(likeliest, "trip_id", "left")
+        unknown.join(likeliest, "path", "left")
         .join(commonest, "operator_ref", "left")
         .selectExpr(
             "trip_id", "operator_ref", "line_ref", "num_reports", "coalesce(likeliest, commonest) AS predicted_line_ref"
@@ -51,11 +49,9 @@ def infer_missing_line(locations: DataFrame, held_out_date: date | None = None)
 
 def _evidence(training: DataFrame) -> DataFrame:
     """Per operator, cell and line, the log of how much likelier the cell is on that line than by straying."""
-    line, place = ["operator_ref", "line_ref"], ["operator_ref", "cell"]
+    line = ["operator_ref", "line_ref"]
     visits = training.select(*line, F.explode("cells").alias("cell")).groupBy(*line, "cell").count()
     totals = visits.groupBy(*line).agg(F.sum("count").alias("line_visits"))
-    chances = materialise(visits.join(totals, line).selectExpr(*line, "cell", "count / line_visits AS chance"))
-    shared = chances.join(chances.groupBy(*place).agg(F.sum("chance").alias("any_line")), place)
-    telling = shared.where(F.col("chance") / F.col("any_line") >= _MIN_POSTERIOR)
     # Whole-number weights add up to the same score in any order.
-    return telling.selectExpr(*place, "line_ref", f"bigint(1e6 * log1p(chance / {_STRAY_CHANCE}D)) AS weight")
+    weight = f"bigint(1e6 * log1p(count / line_visits / {_STRAY_CHANCE}D)) AS weight"
+    return materialise(visits.join(totals, line).selectExpr(*line, "cell", weight))

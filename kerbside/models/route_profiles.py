@@ -16,6 +16,8 @@ from kerbside.schemas import ROUTE
 
 PERIODS = ["morning", "midday", "evening", "off_hours"]
 
+_ROUTES_PER_TASK = 50_000
+
 
 def route_speed_profiles(summaries: DataFrame) -> DataFrame:
     """Each route's median speed in every period of the day, over its median for all day; 1 if it has none."""
@@ -29,14 +31,23 @@ def route_speed_profiles(summaries: DataFrame) -> DataFrame:
     return medians.select(*ROUTE, *named({period: f"coalesce({period} / all_day, 1D)" for period in PERIODS}))
 
 
-def cluster_route_profiles(summaries: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
-    """Group routes by the shape of their speed profile: the tightest of several k-means runs to convergence."""
+def cluster_route_profiles(
+    summaries: DataFrame, clusters: int = 4, starts: int = 3, max_iterations: int = 1000
+) -> DataFrame:
+    """Group routes by the shape of their speed profile: the tightest of several k-means runs to convergence.
+
+    Raises ``ArithmeticError`` if a run has not converged after ``max_iterations``.
+    """
     profiles = materialise(route_speed_profiles(summaries))
-    if profiles.isEmpty():
+    if not (routes := profiles.count()):
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*PERIODS)))
-    k_means = KMeans(k=clusters, maxIter=200, tol=1e-6, predictionCol="cluster")
+    # The starting centres are drawn by position, so the layout of the rows must follow from the routes alone.
+    laid_out = profiles.repartition(1 + routes // _ROUTES_PER_TASK, *ROUTE).sortWithinPartitions(*ROUTE)
+    points = laid_out.withColumn("features", array_to_vector(F.array(*PERIODS)))
+    k_means = KMeans(k=clusters, maxIter=max_iterations + 1, tol=1e-6, predictionCol="cluster")
     models = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
+    if any(model.summary.numIter > max_iterations for model in models):
+        raise ArithmeticError(f"k-means did not settle in {max_iterations} iterations")
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

@@ -26,11 +26,16 @@ _FIRST_ELLIPSE = f"""named_struct(
 
 
 def geometric_medians(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
-    """Per group, an ``x`` and ``y`` whose mean distance to the points is within ``tolerance`` of the least."""
+    """Per group, an ``x`` and ``y`` whose mean distance to the points is within ``tolerance`` of the least.
+
+    The query fails rather than return a point that has not settled that far.
+    """
     groups = Grouped.by(points.select(*keys, "x", "y"), keys, costly=True)
     ellipses = [_solve_in_rows(part, keys, tolerance) for part in groups.small]
     ellipses += [_solve_in_passes(part, keys, tolerance) for part in groups.large]
-    return union_all(part.select(*keys, "e.x", "e.y") for part in ellipses)
+    unsettled = f"raise_error('a geometric median did not settle in {_MAX_STEPS} steps')"
+    centre = [f"if(e.settled, e.{axis}, {unsettled}) AS {axis}" for axis in "xy"]
+    return union_all(part.selectExpr(*keys, *centre) for part in ellipses)
 
 
 def _pull(axis: str, point: str) -> str:

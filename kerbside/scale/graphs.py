@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.scale.frames import union_all
+from kerbside.scale.joins import balanced_join
 from kerbside.scale.scratch import materialise
 
 _MAX_FOREST_NODES = 1_000_000
@@ -84,19 +86,30 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     over paths of at most ``horizon`` edges, and only paths of exactly that length can be extended to
     something new. While those are few, as on long chains, they are extended by whole known paths,
     which doubles the horizon. While they are many, as around a hub, they are extended by one edge.
+    A source without such paths is finished, and its paths are not shuffled or written again.
     """
     edges = best = materialise(edges.select("source", "target", "cost", F.lit(1).alias("hops")))
+    finished: list[DataFrame] = []
     horizon = 1
     while True:
-        frontier_size, sources = best.agg(
-            F.count_if(F.col("hops") == horizon), F.approx_count_distinct("source")
-        ).first()
+        frontier = best.where(F.col("hops") == horizon)
+        frontier_size, sources = frontier.agg(F.count("*"), F.approx_count_distinct("source")).first()
         if not frontier_size:
-            return best.drop("hops")
-        steps, reach = (best, horizon) if frontier_size <= _THIN_FRONTIER_PER_SOURCE * sources else (edges, 1)
-        frontier = best.where(F.col("hops") == horizon).toDF("source", "via", "cost_so_far", "hops_so_far")
-        longer = frontier.join(steps.withColumnRenamed("source", "via"), "via").where("source != target")
-        candidates = best.union(longer.selectExpr("source", "target", "cost_so_far + cost", "hops_so_far + hops"))
+            return union_all([*finished, best]).drop("hops")
+        is_thin = frontier_size <= _THIN_FRONTIER_PER_SOURCE * sources
+        steps, reach = (union_all([*finished, best]), horizon) if is_thin else (edges, 1)
+        growing = materialise(frontier.select("source").distinct())
+        finished.append(best.join(growing, "source", "left_anti"))
+        candidates = best.join(growing, "source", "left_semi").union(extend_paths(frontier, steps))
         least = candidates.groupBy("source", "target").agg(F.min(F.struct("cost", "hops")).alias("path"))
         best = materialise(least.select("source", "target", "path.*"))
         horizon += reach
+
+
+def extend_paths(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each of ``paths`` followed by each of the ``steps`` from its target. Those through a hub fill many tasks."""
+    so_far = paths.toDF("source", "via", "cost_so_far", "hops_so_far")
+    joined = balanced_join(so_far, steps.withColumnRenamed("source", "via"), ["via"], "source")
+    return joined.where("source != target").selectExpr(
+        "source", "target", "cost_so_far + cost AS cost", "hops_so_far + hops AS hops"
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.scale.scratch import materialise
 
 BLOCK_ROWS = 2_000
+BLOCK_PAIRS = 10_000
 CROWD_ROWS = 50
 
 
@@ -17,17 +18,33 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity
     Adaptive execution splits a join by the size of its input, which says little about the work when
     both sides repeat a key. Only keys that fill several blocks have their ``right`` rows copied.
     """
+    popular = _keys_with_more_than(BLOCK_ROWS, left, list(keys))
+    return _join_in_blocks(left, right, list(keys), identity, popular.selectExpr(*keys, f"ceil(_rows / {BLOCK_ROWS})"))
+
+
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """Like ``salted_join``, but a key is split by the pairs that it gives. Both sides are read once more for that."""
     keys = list(keys)
-    popular = _keys_with_more_than(BLOCK_ROWS, left, keys)
+    lefts, rights = (rows.groupBy(*keys).agg(F.count("*").alias(name)) for rows, name in ((left, "m"), (right, "n")))
+    # More blocks than it takes to fill all tasks evenly would only copy the right side more often.
+    most = 32 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = f"least(m, {most}, ceil(double(m) * n / {BLOCK_PAIRS})) AS blocks"
+    blocks = lefts.join(rights, keys).selectExpr(*keys, needed)
+    return _join_in_blocks(left, right, keys, identity, materialise(blocks.where("blocks > 1")))
+
+
+def _join_in_blocks(left: DataFrame, right: DataFrame, keys: list[str], identity: str, popular: DataFrame) -> DataFrame:
+    """``popular`` holds the keys to split, each with its number of blocks."""
     if popular.isEmpty():
         return left.join(right, keys)
-    blocks = F.coalesce(F.ceil(F.col("_rows") / BLOCK_ROWS), F.lit(1))
+    popular, blocks = popular.toDF(*keys, "_blocks"), F.coalesce("_blocks", F.lit(1))
     dealt = left.join(popular, keys, "left").withColumn("_block", F.pmod(F.xxhash64(identity), blocks))
     copied = right.join(popular, keys, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     # A fixed number of tasks keeps Spark from merging the blocks again because they hold few bytes.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = dealt.drop("_rows").repartition(tasks, *keys, "_block")
-    return spread.join(copied.drop("_rows"), [*keys, "_block"]).drop("_block")
+    spread = dealt.drop("_blocks").repartition(tasks, *keys, "_block")
+    # Left to itself, Spark might broadcast the side that was just spread and join in the tasks of the other.
+    return spread.join(copied.drop("_blocks").hint("merge"), [*keys, "_block"]).drop("_block")
 
 
 def join_different_owners(left: DataFrame, right: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:

@@ -12,6 +12,7 @@ from kerbside.models.route_profiles import PERIODS
 from kerbside.queries import predictions
 from kerbside.queries import shared_sql as sql
 from kerbside.queries.operations import DEPARTURE_PUNCTUALITY_SQL
+from kerbside.scale.grouped import MAX_GROUP_ROWS_SETTING
 from kerbside.schemas import JOURNEY, ROUTE
 from tests.comparing import assert_same_rows, records, run_sql
 from tests.made_up import DEPARTS, report, write_inputs
@@ -145,6 +146,19 @@ def test_missing_lines_are_mostly_recovered(spark, large_dir):
     assert len(known) >= 500 and (known.line_ref == known.predicted_line_ref).mean() >= 0.85
 
 
+def test_a_corridor_of_many_lines_is_still_evidence(spark, tmp_path):
+    corridor = [report(line, line_ref=f"C{line}") for line in range(200)]
+    far_away = [report(200 + trip, lat=55.0, line_ref="far", vehicle_journey_ref=str(trip)) for trip in range(5)]
+    folder = write_inputs(tmp_path, bus_location=[*corridor, *far_away, report(999, line_ref=None)])
+    assert predictions.infer_missing_line(spark, folder).first().predicted_line_ref.startswith("C")
+
+
+def test_clusters_do_not_depend_on_how_groups_are_split(spark, large_dir, configure):
+    whole = predictions.cluster_route_profiles(spark, large_dir).toArrow()
+    configure(MAX_GROUP_ROWS_SETTING, 35)
+    assert_same_rows(predictions.cluster_route_profiles(spark, large_dir), whole)
+
+
 def test_every_open_trip_gets_a_line_of_its_operator(spark, awkward_dir):
     statement = f"""WITH {sql.reports()} SELECT min(id) AS trip_id, operator_ref, line_ref, count(*) AS num_reports,
         departure

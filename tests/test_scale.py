@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.scale import joins, scans
 from kerbside.scale.geometric_median import geometric_medians
-from kerbside.scale.graphs import connected_components, shortest_paths
+from kerbside.scale.graphs import connected_components, extend_paths, shortest_paths
 from kerbside.scale.grouped import MAX_GROUP_ROWS_SETTING, PIECE, Grouped, Quantile, cut_into_pieces, median
 from kerbside.scale.similarity import similar_pairs, similarity_clusters
 from tests.brute_force import components, least_costs, least_mean_distance, similarity
@@ -173,3 +173,18 @@ def test_geometric_medians(spark):
 
 def test_geometric_median_of_an_oversized_group(spark, tiny_tasks):
     assert_medians(spark, ["two far, nearly equal places", "scattered", "one point"])
+
+
+def test_an_unsettled_geometric_median_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("kerbside.scale.geometric_median._MAX_STEPS", 2)
+    points = spark.range(9).selectExpr("0 AS key", "double(id * id) AS x", "double(id % 4) AS y")
+    with pytest.raises(Exception, match="did not settle"):
+        geometric_medians(points, ["key"], 1e-6).collect()
+
+
+def test_the_paths_through_a_hub_are_spread_over_all_tasks(spark):
+    spokes = spark.range(1, 1001, numPartitions=1)
+    edges = spokes.selectExpr("stack(2, id, 0L, 0L, id) AS (source, target)", "1D AS cost", "1 AS hops")
+    per_task = [row["count"] for row in extend_paths(edges, edges).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == 4 and max(per_task) < 1.4 * sum(per_task) / 4
+    assert shortest_paths(edges).count() == 1_001_000
