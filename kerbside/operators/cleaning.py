@@ -11,6 +11,7 @@ from kerbside.functions.times import as_utc
 from kerbside.scale.frames import named
 from kerbside.scale.grouped import Grouped, find_large_groups
 from kerbside.scale.scans import Scan, group_size, position
+from kerbside.scale.scratch import materialise
 from kerbside.schemas import DEPARTURE, JOURNEY, JOURNEY_PARTS, LOCATION
 
 USABLE = "timestamp IS NOT NULL AND vehicle_lat BETWEEN -90 AND 90 AND vehicle_lon BETWEEN -180 AND 180"
@@ -67,7 +68,8 @@ def group_reports(locations: DataFrame) -> Grouped:
 
     One shuffle by lane serves both the removal of repeats and all later work on journeys. Lanes too
     busy for one task are shuffled twice instead: by repeat, after each task has dropped the repeats
-    that it can see, and then by journey. Journeys too long for one task are split.
+    that it can see, and then by journey. In between they are written out, so that finding and splitting the
+    journeys too long for one task reads only them.
     """
     reports = with_journey_keys(locations.where(f"{USABLE} AND {DEPARTURE} IS NOT NULL").select(*LOCATION.names))
     keys = ["lane", JOURNEY]
@@ -75,8 +77,7 @@ def group_reports(locations: DataFrame) -> Grouped:
     if is_busy is None:
         return Grouped(keys, [_drop_repeats(reports.repartition("lane"))], [])
     calm = _drop_repeats(reports.where(~is_busy).repartition("lane"))
-    is_long = find_large_groups(reports.where(is_busy), keys, distinct=REPEAT_KEY)
-    busy = Grouped.divide(_drop_repeats(reports.where(is_busy)), keys, is_long)
+    busy = Grouped.by(materialise(_drop_repeats(reports.where(is_busy))), keys)
     return Grouped(keys, [calm, *busy.small], busy.large)
 
 

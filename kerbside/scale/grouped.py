@@ -53,20 +53,18 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max_group_rows(rows.sparkSession) * _SMALL_INPUT_BYTES_PER_ROW
 
 
-def find_large_groups(rows: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> Column | None:
+def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows of oversized groups, or ``None`` if there are none.
 
     Sizes come from a sample of the key columns, in which a group of twice the limit cannot go
     unnoticed. If there are too many such groups to list, every row is treated as belonging to one.
-    Rows that agree in the columns ``distinct``, if any are given, count once.
     """
     if fits_one_task(rows):
         return None
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     group = F.xxhash64(*keys)
-    size = F.count_distinct(F.xxhash64(*distinct)) if distinct else F.count("*")
-    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).agg(size.alias("size"))
+    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).agg(F.count("*").alias("size"))
     large = [row.group for row in sizes.where(F.col("size") > limit * fraction).take(_MAX_LISTED_GROUPS + 1)]
     if not large:
         return None

@@ -7,6 +7,7 @@ import pytest
 
 from kerbside.operators.cleaning import departing_between
 from kerbside.queries import feed, geography, journeys, locations, operations, reports, service
+from kerbside.scale.grouped import MAX_GROUP_ROWS_SETTING, fits_one_task
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.tables import LOCATIONS, Table
 
@@ -42,6 +43,15 @@ def test_one_scan_one_shuffle_and_no_python(spark, sample_dir, plan, query):
     assert not [name for name in names if "Python" in name or "Arrow" in name]
 
 
+@pytest.mark.parametrize(("max_group_rows", "has_busy_lanes"), [(10_000, False), (100, True)])
+def test_a_measured_input_is_scanned_once(spark, sample_dir, plan, configure, max_group_rows, has_busy_lanes):
+    configure(MAX_GROUP_ROWS_SETTING, max_group_rows)
+    assert not fits_one_task(Inputs(spark, sample_dir).locations)
+    result = journeys.locations_to_journeys(spark, sample_dir)
+    assert len(re.findall("Location:.*bus_location", plan(result))) == 1
+    assert (len(result.inputFiles()) > 1) == has_busy_lanes
+
+
 def test_segments_read_only_the_columns_and_rows_they_need(spark, sample_dir, plan):
     text = plan(journeys.journey_segments(spark, sample_dir))
     assert not re.search(r"ReadSchema:.*(entry_id|_name|vehicle_ref)", text)
