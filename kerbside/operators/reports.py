@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import DAY, as_utc, hour_of_day, iso_text, next_tick, utc_date
@@ -12,6 +12,7 @@ from kerbside.operators.cleaning import departing_between, journey_reports
 from kerbside.operators.journeys import summarise_journeys
 from kerbside.operators.snapshots import KEEP_NULLS
 from kerbside.scale.frames import named
+from kerbside.scale.scratch import materialise
 
 DETAILED_DAYS, SUMMARY_DAYS = 7, 30
 LINE_AND_DIRECTION = ["line_ref", "direction_ref"]
@@ -23,6 +24,12 @@ REPORT_MEASURES = {"num_journeys": "count(*)"} | {
 COUNT_MEASURES = ["num_journeys", "num_points_stationary_min", "num_points_stationary_max"]
 ENTRY_COLUMNS = ["section", "hour", "hour_num", *LINE_AND_DIRECTION, *REPORT_MEASURES, "num_days", "start"]
 
+_SUMS = {"num_journeys": "count(*)"} | {
+    f"{column}_{function}": f"{function}({column})"
+    for column in REPORTED_COLUMNS
+    for function in ("min", "max", "sum", "count")
+}
+
 
 @dataclass(frozen=True)
 class ReportPeriod:
@@ -56,6 +63,24 @@ def line_hour_report(summaries: DataFrame) -> DataFrame:
     return _report(summaries, ["hour", *LINE_AND_DIRECTION])
 
 
+def line_hour_sums(summaries: DataFrame) -> DataFrame:
+    """``line_hour_report`` with sums and counts in place of means, so that its rows can be added up."""
+    return summaries.groupBy("hour", *LINE_AND_DIRECTION).agg(*named(_SUMS))
+
+
+def add_sums(sums: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Fold rows of ``line_hour_sums`` into one for each value of ``keys``."""
+    folds = {name: f"{name[-3:] if name.endswith(('_min', '_max')) else 'sum'}({name})" for name in _SUMS}
+    return sums.groupBy(*keys).agg(*named(folds))
+
+
+def finish_sums(sums: DataFrame) -> DataFrame:
+    """Turn the sums and counts into the report's measures."""
+    means = {f"{column}_avg": f"try_divide({column}_sum, {column}_count)" for column in REPORTED_COLUMNS}
+    keys = [name for name in sums.columns if name not in _SUMS]
+    return sums.select(*keys, *named({name: means.get(name, name) for name in REPORT_MEASURES}))
+
+
 def line_hour_of_day_report(summaries: DataFrame) -> DataFrame:
     """Stops, running time and speed per hour of day, line and direction."""
     return _report(summaries, [hour_of_day("hour").alias("hour_num"), *LINE_AND_DIRECTION])
@@ -69,20 +94,13 @@ def hour_of_day_report_history(
     Journeys are folded into hours before the hours are copied into the windows that hold them.
     """
     in_any_window = report_window(summaries, last_start, days + (last_start - first_start).days)
-    partials, merged = {"num_journeys": "count(*)"}, {"num_journeys": "sum(num_journeys)"}
-    for column in REPORTED_COLUMNS:
-        partials |= {f"{column}_{function}": f"{function}({column})" for function in ("min", "max", "sum", "count")}
-        merged |= {f"{column}_{function}": f"{function}({column}_{function})" for function in ("min", "max")}
-        merged[f"{column}_avg"] = f"try_divide(sum({column}_sum), sum({column}_count))"
-    hours = in_any_window.groupBy("hour", *LINE_AND_DIRECTION).agg(*named(partials))
+    hours = line_hour_sums(in_any_window)
 
     next_midnight = F.date_from_unix_date(next_tick("hour", DAY).cast("int"))
     earliest = F.greatest(F.date_add(next_midnight, 1), F.lit(first_start))
     latest = F.least(F.date_add(next_midnight, days - 2), F.lit(last_start))
     windowed = hours.withColumn("start_date", F.explode(F.sequence(earliest, latest)))
-    return windowed.groupBy(
-        "start_date", hour_of_day("hour").alias("hour_num"), *LINE_AND_DIRECTION
-    ).agg(*named(merged))
+    return finish_sums(add_sums(windowed, ["start_date", hour_of_day("hour").alias("hour_num"), *LINE_AND_DIRECTION]))
 
 
 def report_totals(summaries: DataFrame, period: ReportPeriod) -> DataFrame:
@@ -124,10 +142,9 @@ def round_report(entries: DataFrame) -> DataFrame:
 
 
 def report_document(entries: DataFrame, period: ReportPeriod) -> DataFrame:
-    """The JSON document ``{detailed, summary, num_days, start}`` as ordered text lines in one partition.
+    """The JSON document ``{detailed, summary, num_days, start}`` as ordered text lines.
 
-    Each entry is rendered in parallel and gets a line of its own. The one task that a single file
-    needs only streams these lines, so the document is never held in memory.
+    Each entry gets a line of its own, so that entries are rendered and sorted in parallel.
     """
 
     def rendered(time_column: str) -> Column:
@@ -150,9 +167,11 @@ def report_document(entries: DataFrame, period: ReportPeriod) -> DataFrame:
         .select(F.posexplode(F.lit(brackets)))
         .selectExpr("2 * pos AS part", "col AS text")
     )
-    lines = body.unionByName(frame, allowMissingColumns=True).repartition(1)
-    comma = F.when(F.row_number().over(Window.partitionBy("part").orderBy("key")) > 1, ",").otherwise("")
-    return lines.withColumn("line", F.concat(comma, "text")).sortWithinPartitions("part", "key").select("line")
+    lines = materialise(body.unionByName(frame, allowMissingColumns=True))
+    firsts = lines.groupBy("part").agg(F.min("key").alias("key"))
+    first_keys = firsts.select(F.map_from_entries(F.collect_list(F.struct("part", "key")))).scalar()
+    comma = F.when(F.col("key").eqNullSafe(first_keys[F.col("part")]), "").otherwise(",")
+    return lines.withColumn("line", F.concat(comma, "text")).orderBy("part", "key").select("line")
 
 
 def report_document_entries(lines: DataFrame) -> DataFrame:

@@ -4,22 +4,17 @@ Executors write a document to a staging folder, and a rename then puts it in pla
 so that a reader sees the old or the new document but never a part.
 """
 
-import gzip
-import io
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.scale.scratch import materialise, scratch_path
 from kerbside.sources.files import Storage
 
 SNAPSHOT_NAME = "snapshot.json"
 
 _CONCURRENT_RENAMES = 8
-_LINES_PER_BATCH = 10_000
 
 
 def check_file_name(name: str) -> None:
@@ -29,12 +24,17 @@ def check_file_name(name: str) -> None:
 
 
 def publish_lines(lines: DataFrame, folder: str, name: str) -> None:
-    """Publish the text rows of a single partition, in their order, as the gzipped file ``<folder>/<name>``."""
+    """Publish sorted text rows, in their order, as the gzipped file ``<folder>/<name>``.
+
+    Partitions are compressed in parallel. Gzip files laid end to end are one gzip file, so only bytes are copied.
+    """
     check_file_name(name)
     storage = Storage(lines.sparkSession, folder)
     with storage.temporary_folder(f"{folder}/_staging") as staging:
         lines.write.mode("append").option("maxRecordsPerFile", 0).text(staging, compression="gzip")
-        _promote(storage, staging, f"{folder}/{name}")
+        parts = {int(part.split("-")[1]): part for part in storage.names(staging) if part.startswith("part-")}
+        storage.concatenate([f"{staging}/{parts[number]}" for number in sorted(parts)], f"{staging}/whole")
+        storage.move(f"{staging}/whole", f"{folder}/{name}", replace=True)
 
 
 def publish_per_feed(documents: DataFrame, folder: str, name: str, gzipped: bool = False) -> None:
@@ -74,13 +74,8 @@ def read_per_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_published_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a gzipped file whose name lacks the ``.gz`` that Spark's own readers go by."""
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(_unzip_lines, "line STRING")
-
-
-def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content in batch.column("content").to_pylist():
-            with gzip.open(io.BytesIO(content), "rt", encoding="utf-8") as text:
-                while lines := [line.rstrip("\n") for line in islice(text, _LINES_PER_BATCH)]:
-                    yield pa.record_batch({"line": lines})
+    """Each ``line`` of a gzipped file. It is unzipped once, as a stream, and stored in splittable form."""
+    # Spark's readers go by the ending of a name, which a published file lacks.
+    copy = f"{scratch_path(spark, 'published')}.gz"
+    Storage(spark, copy).concatenate([path], copy)
+    return materialise(spark.read.text(copy).toDF("line"))

@@ -1,7 +1,7 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -59,6 +59,19 @@ class Storage:
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path(source), self._path(target), options)
 
+    def concatenate(self, sources: Iterable[str], target: str) -> None:
+        """Create ``target`` from the bytes of files on any file system, which are streamed and never held."""
+        settings, output = self._fs.getConf(), self._fs.create(self._path(target), False)
+        try:
+            for source in map(self._path, sources):
+                stream = source.getFileSystem(settings).open(source)
+                try:
+                    stream.transferTo(output)
+                finally:
+                    stream.close()
+        finally:
+            output.close()
+
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
         """Make a folder with a new name that starts with the path ``prefix``, and remove it afterwards."""
