@@ -50,6 +50,22 @@ def activity_leaves(payload: str) -> Column:
     return F.arrow_udf(_activity_leaves, "ARRAY<MAP<STRING, BOOLEAN>>")(F.col(payload).cast("binary"))
 
 
+def is_well_formed(payload: str) -> Column:
+    """Whether the payload is well-formed XML. No tree is built, so this costs a fraction of reading it."""
+    return F.arrow_udf(_are_well_formed, "BOOLEAN")(F.col(payload).cast("binary"))
+
+
+def _are_well_formed(payloads: pa.Array) -> pa.Array:
+    def parses(payload: bytes | None) -> bool:
+        try:
+            fromstring(payload or b"", XMLParser(target=object(), encoding="utf-8"))
+        except ParseError:
+            return False
+        return True
+
+    return pa.array([parses(payload.as_py()) for payload in payloads], pa.bool_())
+
+
 def _activity_texts(payloads: pa.Array) -> pa.Array:
     return pa.array([_describe(payload, _texts) for payload in payloads], pa.list_(pa.list_(pa.string())))
 
@@ -75,7 +91,12 @@ def _texts(activity: Element) -> list[str | None]:
     for path, (parent, _, name) in _PARENTS.items():
         children[path] = _first_by_name(children[parent].get(name, ()))
     fields = [children[parent].get(name) for parent, _, name in _FIELDS]
-    return [None if field is None else field.text or "" for field in fields]
+    return [None if field is None else _own_text(field) if len(field) else field.text or "" for field in fields]
+
+
+def _own_text(field: Element) -> str:
+    """The text around the unknown elements in a field."""
+    return "".join(filter(None, [field.text, *(child.tail for child in field)]))
 
 
 def _leaves(activity: Element) -> dict[str, bool]:

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import parse_instant, parse_number
-from kerbside.functions.siri import FIELD_PATHS, activity_texts
-from kerbside.scale.frames import named, use_all_cores
-from kerbside.scale.grouped import scan_all
-from kerbside.scale.scans import sum_before
+from kerbside.functions.siri import FIELD_PATHS, activity_texts, is_well_formed
+from kerbside.scale.frames import named, union_all, use_all_cores
+from kerbside.scale.grouped import Grouped, scan_all
+from kerbside.scale.scans import position, sum_before
+from kerbside.scale.scratch import materialise
 from kerbside.schemas import COLUMN_WIDTHS, DEPARTURE, PROVENANCE, REJECT, REPORT
 
 POLL_COLUMNS = ["poll_id", "feed", "polled_at"]
@@ -90,6 +91,26 @@ def poll_outcomes(parsed: DataFrame, **measures: Column | str) -> DataFrame:
     return parsed.groupBy(*POLL_COLUMNS).agg(*named(outcome | measures))
 
 
+def latest_successful_polls(polls: DataFrame) -> DataFrame:
+    """Each feed's successful poll with the highest id.
+
+    The newest are tried first. The search goes further back, eight times as far at each step, only for feeds
+    that still have no success.
+    """
+    ids = polls.selectExpr("feed", "poll_id", "~poll_id AS newest_first").where("poll_id IS NOT NULL")
+    untried = materialise(Grouped.by(ids, ["feed"]).scan(["newest_first"], age=position()).rows)
+    found, depth = [polls.limit(0)], 2
+    while (oldest := untried.where(F.col("age") <= depth).agg(F.min("poll_id")).first()[0]) is not None:
+        turn = untried.where(F.col("age") <= depth)
+        # Writing them out keeps Spark from moving the check of the payloads ahead of the join.
+        tried = materialise(polls.where(F.col("poll_id") >= oldest).join(turn, "poll_id", "left_semi"))
+        successes = tried.where(is_well_formed("payload"))
+        latest = materialise(successes.groupBy("feed").agg(F.max("poll_id").alias("poll_id")))
+        found.append(tried.join(latest, "poll_id", "left_semi"))
+        untried, depth = untried.where(F.col("age") > depth).join(latest, "feed", "left_anti"), 8 * depth
+    return union_all(found)
+
+
 def assign_report_ids(reports: DataFrame, highest_id: int) -> DataFrame:
     """Number reports from ``highest_id + 1`` without gaps, by ``poll_id`` and then ``pos``.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.siri import activity_leaves
+from kerbside.functions.siri import activity_leaves, is_well_formed
 from kerbside.functions.times import HOUR, floor_time, seconds_between
-from kerbside.operators.feed import FAILED, POLL_COLUMNS, REJECTED, VALID, explode_activities, parse_polls
+from kerbside.operators.feed import FAILED, POLL_COLUMNS, REJECTED, VALID, parse_polls
 from kerbside.scale.frames import named, use_all_cores
 from kerbside.scale.grouped import Grouped, Quantile, median
 from kerbside.scale.scans import previous, sum_before
@@ -49,7 +49,7 @@ def feed_health(polls: DataFrame) -> DataFrame:
 
 def feed_outages(polls: DataFrame, min_seconds: float = 60) -> DataFrame:
     """The periods of more than ``min_seconds`` between two successive successful polls of a feed."""
-    outcomes = explode_activities(polls).where(_FIRST_ROW_OF_POLL).selectExpr(*POLL_COLUMNS, f"{FAILED} AS failed")
+    outcomes = use_all_cores(polls).select(*POLL_COLUMNS, (~is_well_formed("payload")).alias("failed"))
     order = ["polled_at", "poll_id"]
     successes = (
         Grouped.by(outcomes, ["feed"], costly=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.cleaning import departing_between, journey_tracks, of_operators
-from kerbside.operators.feed import FAILED, explode_activities, parse_polls
+from kerbside.operators.feed import latest_successful_polls, parse_polls
 from kerbside.operators.sampling import draw_journeys
 from kerbside.operators.snapshots import snapshot_documents
 from kerbside.operators.tracks import track_features
@@ -53,9 +53,7 @@ def export_journey_sample(locations: DataFrame, folder: str, share: float = 0.1,
 
 def write_latest_snapshots(polls: DataFrame, folder: str) -> DataFrame:
     """Write each feed's snapshot once, from its latest successful poll. Returns the documents as written."""
-    successes = explode_activities(polls).where(f"NOT {FAILED}")
-    latest = materialise(successes.groupBy("feed").agg(F.max("poll_id").alias("poll_id")))
-    documents = snapshot_documents(parse_polls(polls.join(latest, "poll_id", "left_semi")))
+    documents = snapshot_documents(parse_polls(latest_successful_polls(polls)))
     publish_per_feed(documents, folder, SNAPSHOT_NAME)
     return read_per_feed(polls.sparkSession, folder, SNAPSHOT_NAME)
 

@@ -6,9 +6,11 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.operators.feed import parse_polls
+from kerbside.functions.siri import is_well_formed
+from kerbside.operators.feed import latest_successful_polls, parse_polls
 from kerbside.plans.exports import archive_snapshots
 from kerbside.queries import feed
 from kerbside.queries.journeys import LOCATIONS_TO_JOURNEYS_SQL
@@ -87,6 +89,24 @@ def test_polls_from_files(spark, tmp_path):
     assert rows[0]["polled_at"] == datetime(2024, 3, 1, 8, 0, 0, 500000)
 
 
+def test_text_around_an_unknown_element_survives(spark):
+    mixed = activity(origin_name="Park<Note>closed</Note> Ride", vehicle_lat="<Q/>52.6")
+    (row,) = records(parse_polls(frame(spark, [poll(1, payload(mixed))], schemas.POLL)))
+    assert (row["origin_name"], row["vehicle_lat"], row["reason"]) == ("Park Ride", 52.6, None)
+
+
+def test_only_a_failing_feed_is_searched_far_back(spark, monkeypatch):
+    def guarded(column: str):
+        too_old = (F.col("feed") == "healthy") & (F.col("poll_id") < 98)
+        return is_well_formed(column) & F.assert_true(~too_old).isNull()
+
+    monkeypatch.setattr("kerbside.operators.feed.is_well_formed", guarded)
+    polls = [poll(number, payload(), "healthy") for number in range(100)]
+    polls += [poll(100 + number, payload() if number < 2 else "<cut", "failing") for number in range(40)]
+    latest = latest_successful_polls(frame(spark, [*polls, poll(200, None, "dead")], schemas.POLL))
+    assert_same_rows(latest.select("feed", "poll_id"), [("healthy", 99), ("failing", 101)])
+
+
 def test_ingest_polls(spark, data_dir):
     expected = [(p.poll_id, a.pos, p.feed, *a.values.values()) for p in read_polls(data_dir) for a in p.valid]
     assert_same_rows(feed.ingest_polls(spark, data_dir), expected)
