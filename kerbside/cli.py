@@ -5,21 +5,35 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
 from kerbside.operators.reports import DETAILED_DAYS, SUMMARY_DAYS, ReportPeriod
 from kerbside.plans.ingest import ingest_polls, load_history
-from kerbside.plans.maintenance import compact_locations, merge_late_reports
+from kerbside.plans.maintenance import archive_old_reports, compact_locations, merge_late_reports
 from kerbside.plans.nightly import run_nightly_summaries
 from kerbside.scale.scratch import scratch_scope
 from kerbside.session import start_session
 from kerbside.sources import inputs
 from kerbside.sources.database import Database
-from kerbside.sources.tables import LOCATIONS, QUARANTINE, SUMMARIES, Table
+from kerbside.sources.tables import LOCATIONS, QUARANTINE, SUMMARIES, Table, superseded_paths
 from kerbside.streaming.collector import FeedCollector
-
-_LAYOUTS = {"locations": LOCATIONS, "summaries": SUMMARIES, "quarantine": QUARANTINE}
+from kerbside.streaming.fleet import DistinctReports, LastKnownPositions, VehicleSessions
+from kerbside.streaming.journeys import JourneySummaries, OverrunAlerts, SignalGaps, usual_running_times
+from kerbside.streaming.lines import LineActivity, LineHourReport
+from kerbside.streaming.reporting import LiveReporting
+
+_LAYOUTS = {"locations": LOCATIONS, "summaries": SUMMARIES, "quarantine": QUARANTINE, "archive": LOCATIONS}
+_LIVE_TABLES = {
+    "distinct-reports": DistinctReports,
+    "last-positions": LastKnownPositions,
+    "vehicle-sessions": VehicleSessions,
+    "journey-summaries": JourneySummaries,
+    "signal-gaps": SignalGaps,
+    "overrun-alerts": OverrunAlerts,
+    "line-activity": LineActivity,
+    "line-hour-report": LineHourReport,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,7 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--jdbc", metavar="URL", help="take the two histories to be tables of this database instead")
 
     ingest, collect = command("ingest", _ingest), command("collect", _collect)
-    for sub in (ingest, collect):
+    live_report, live = command("live-report", _live_report), command("live", _live)
+    for sub in (ingest, collect, live_report):
         sub.add_argument("polls", help="where fetched polls land")
         sub.add_argument(
             "--format", choices=["xml", "parquet"], default="xml", help="one file per poll, or a table of polls"
@@ -65,15 +80,19 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument(
         "--publish-interval", type=int, default=FeedCollector.publish_interval, help="successful polls per publication"
     )
-    collect.add_argument(
-        "--pause", type=float, default=FeedCollector.pause_seconds, help="seconds between looks for new polls"
-    )
-    collect.add_argument("--once", action="store_true", help="stop after the polls that have landed so far")
-
-    summarise = command("summarise", _summarise)
-    summarise.add_argument(
-        "--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="the date that counts as today"
-    )
+    live.add_argument("table", choices=_LIVE_TABLES, help="the table to keep, in <home>/live/<table>")
+    live.add_argument("--source", metavar="FOLDER", help="follow the Parquet files there, not the location table")
+    for sub in (live_report, live):
+        sub.add_argument("--buckets", type=int, default=argparse.SUPPRESS, help="cells per hour; fixed at the start")
+    for sub in (collect, live_report, live):
+        sub.add_argument("--pause", type=float, default=FeedCollector.pause_seconds, help="seconds between batches")
+        sub.add_argument("--once", action="store_true", help="stop after what has arrived so far")
+
+    summarise, archive = command("summarise", _summarise), command("archive", _archive)
+    today = datetime.now(UTC).date()
+    for sub in (summarise, archive):
+        sub.add_argument("--run-date", type=date.fromisoformat, default=today, help="the date that counts as today")
+    archive.add_argument("--keep-days", type=int, required=True, help="days before the run date whose reports stay")
     summarise.add_argument("--backfill", action="store_true", help="summarise every date but the last in the data")
     summarise.add_argument("--previous-day", action="store_true", help="summarise the day before the run date")
     summarise.add_argument("--publish-to", metavar="FOLDER", help="publish the daily report there")
@@ -129,13 +148,38 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
         None if options.once else options.pause,
         options.publish_interval,
     )
-    is_xml = options.format == "xml"
-    polls = (
-        inputs.stream_poll_files(spark, options.polls)
-        if is_xml
-        else inputs.stream_parquet(spark, options.polls, schemas.POLL)
-    )
-    collector.start(polls).awaitTermination()
+    collector.start(_poll_stream(spark, options)).awaitTermination()
+
+
+def _poll_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.format == "xml":
+        return inputs.stream_poll_files(spark, options.polls)
+    return inputs.stream_parquet(spark, options.polls, schemas.POLL)
+
+
+def _live_report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow arriving polls: store them, and keep journey summaries and the line-by-hour report current."""
+    job = LiveReporting(options.home, **_buckets(options))
+    job.start(_poll_stream(spark, options), None if options.once else options.pause).awaitTermination()
+
+
+def _live(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep one live table current with the reports that are added to the location table."""
+    kind = _LIVE_TABLES[options.table]
+    if options.source:
+        schema = schemas.STORED_SUMMARY if kind is LineHourReport else schemas.LOCATION
+        rows = inputs.stream_parquet(spark, options.source, schema)
+    elif kind is LineHourReport:
+        raise SystemExit("line-hour-report needs a --source of final summaries; for changing ones use live-report")
+    else:
+        rows = _table(spark, options, "locations")
+    usual = [usual_running_times(_table(spark, options, "summaries").read())] if kind is OverrunAlerts else []
+    job = kind(f"{options.home}/live/{options.table}", *usual, **_buckets(options))
+    job.start(rows, None if options.once else options.pause).awaitTermination()
+
+
+def _buckets(options: argparse.Namespace) -> dict[str, int]:
+    return {"buckets": options.buckets} if "buckets" in options else {}
 
 
 def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -166,8 +210,13 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact_locations(delivery, locations, options.dates)
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Summarise old reports and move them from the location table to the archive."""
+    tables = [_table(spark, options, name) for name in ("locations", "summaries", "archive")]
+    archive_old_reports(*tables, options.run_date, options.keep_days)
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the paths that the tables no longer use, for a retention job to expire."""
-    for name in _LAYOUTS:
-        for path in _table(spark, options, name).superseded():
-            print(path)
+    """List the paths that no table in the folder uses any more, for a retention job to expire."""
+    for path in superseded_paths(spark, options.home):
+        print(path)

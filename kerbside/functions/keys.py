@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.times import HOUR, MINUTE, floor_time, iso_text, utc_date
 from kerbside.schemas import DEPARTURE
 
+LANE_LINE = "substring_index(line_ref, '_', 1)"
+
 
 def departure_hour() -> Column:
     """The scheduled departure, floored to the hour."""
@@ -35,4 +37,4 @@ def lane(hour: Column | str = "hour") -> Column:
     summarised without looking at any other. Only the line code up to its first underscore counts,
     because line ``1_2`` with trip ``3`` has the same journey key as line ``1`` with trip ``2_3``.
     """
-    return F.xxhash64(hour, F.substring_index("line_ref", "_", 1))
+    return F.xxhash64(hour, F.expr(LANE_LINE))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.keys import departure_hour, journey_key, lane
-from kerbside.functions.times import as_utc, utc_date
+from kerbside.functions.times import HOUR, as_utc, utc_date
 from kerbside.operators.cleaning import departing_between, departure_bounds
 from kerbside.operators.journeys import locations_to_journeys
 from kerbside.plans.ingest import ingest_polls
@@ -24,24 +24,30 @@ def merge_summaries(fresh: DataFrame, summaries: Table, withdrawn: DataFrame | N
     A journey that is stored already keeps its id, and a new one gets the next id. Only the dates that
     hold an affected row are rewritten. Returns ``fresh`` with ``id`` and the stored ``previous_id``.
     """
-    stored, highest = summaries.read(), summaries.highest_id
-    matched = fresh.join(stored.selectExpr(JOURNEY, "id AS previous_id"), JOURNEY, "left")
-    counted = scan_all(matched, [JOURNEY], new_before=sum_before("int(previous_id IS NULL)"))
-    numbered = counted.withColumn("id", F.coalesce("previous_id", F.col("new_before") + highest + 1)).drop("new_before")
     if summaries.is_empty:
-        summaries.append(numbered)
+        summaries.append(_numbered(fresh.withColumn("previous_id", F.lit(None).cast("long")), summaries.highest_id))
         return summaries.read().withColumn("previous_id", F.lit(None).cast("long"))
 
-    numbered = materialise(numbered)
-    outgoing = numbered.select(JOURNEY)
+    fresh = materialise(fresh)
+    outgoing = fresh.select(JOURNEY)
     if withdrawn is not None:
-        outgoing = outgoing.union(withdrawn.select(JOURNEY))
-    days = distinct_days(stored.join(outgoing, JOURNEY, "left_semi"), "departure_date")
-    kept = summaries.read(days).join(outgoing, JOURNEY, "left_anti")
+        outgoing = materialise(outgoing.union(withdrawn.select(JOURNEY)))
+    # A stored key may sit under any date, so all keys are read: once, and unshuffled if the outgoing ones are few.
+    stored_keys = summaries.read().selectExpr(JOURNEY, "id AS previous_id", "departure_date")
+    replaced = materialise(stored_keys.join(outgoing, JOURNEY, "left_semi"))
+    matched = fresh.join(replaced.drop("departure_date"), JOURNEY, "left")
+    numbered = materialise(_numbered(matched, summaries.highest_id))
+    days = distinct_days(replaced, "departure_date")
+    kept = summaries.read(days).join(replaced, JOURNEY, "left_anti")
     summaries.replace(kept.to(STORED_SUMMARY).union(numbered.to(STORED_SUMMARY)), days)
     return numbered
 
 
+def _numbered(journeys: DataFrame, highest_id: int) -> DataFrame:
+    counted = scan_all(journeys, [JOURNEY], new_before=sum_before("int(previous_id IS NULL)"))
+    return counted.withColumn("id", F.coalesce("previous_id", F.col("new_before") + highest_id + 1)).drop("new_before")
+
+
 def upsert_summaries(locations: DataFrame, summaries: Table) -> DataFrame:
     """Summarise ``locations`` and merge by journey key. Returns the table with each row's ``action``."""
     merged = merge_summaries(locations_to_journeys(locations), summaries)
@@ -105,18 +111,25 @@ def on_dates(locations: DataFrame, days: list[date | None]) -> DataFrame:
     return locations.where(day.isin([F.lit(one.isoformat()).cast("date") for one in days if one]))
 
 
-def in_lanes_of(locations: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The reports whose cleaning or summary ``arrivals`` can affect: those of the same line and departure hour."""
-    lanes = arrivals.select(lane(departure_hour()).alias("touched_lane")).distinct()
-    same_dates = on_dates(locations, distinct_days(arrivals, utc_date(DEPARTURE)))
-    return same_dates.join(lanes, lane(departure_hour()) == F.col("touched_lane"), "left_semi")
+def lanes_of(reports: DataFrame) -> DataFrame:
+    """Each departure ``hour`` and ``line_ref`` among ``reports`` once, with its ``lane``."""
+    return materialise(reports.select(departure_hour().alias("hour"), "line_ref").distinct().withColumn("lane", lane()))
+
+
+def in_lanes(locations: DataFrame, lanes: DataFrame) -> DataFrame:
+    """The reports in the ``lanes_of`` some arrivals: all whose cleaning or summary those can affect."""
+    # The range of departures reaches the files' statistics, which skip the rest of a day that was stored bit by bit.
+    bounds = lanes.select(F.unix_seconds(F.min("hour")), F.unix_seconds(F.max("hour")) + HOUR).first()
+    in_range = F.col(DEPARTURE).between(*[F.timestamp_seconds(F.lit(bound or 0)) for bound in bounds])
+    same_hours = on_dates(locations, distinct_days(lanes, utc_date("hour"))).where(in_range)
+    return same_hours.join(lanes.select("lane"), lane(departure_hour()) == F.col("lane"), "left_semi")
 
 
 def polls_to_journeys(polls: DataFrame, locations: Table, quarantine: Table, summaries: Table) -> None:
     """Ingest ``polls`` and summarise every journey that they mention, stored reports included."""
     fetched = ingest_polls(polls, locations, quarantine)
     mentioned = fetched.select(journey_key().alias(JOURNEY)).distinct()
-    fresh = locations_to_journeys(in_lanes_of(locations.read(), fetched)).join(mentioned, JOURNEY, "left_semi")
+    fresh = locations_to_journeys(in_lanes(locations.read(), lanes_of(fetched))).join(mentioned, JOURNEY, "left_semi")
     merge_summaries(fresh, summaries, withdrawn=mentioned)
 
 

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # A micro-batch or a pass of a loop needs more than the default 100 classes, and would compile them every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream would otherwise get a class loader of its own, and compile all of those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

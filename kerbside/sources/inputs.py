@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kerbside import schemas
 from kerbside.sources.files import Storage
 
-_POLL_FILE_NAME = r"^(\d+)(?:_(\d+))?\.xml$"
+_POLL_FILE_NAME = r"/(\d+)(?:_(\d{1,17}))?\.xml$"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -23,41 +24,59 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
     if Storage(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         path = f"{parent}{slash}{{{name}}}"
-    return _stream_reader(spark, files_per_batch).schema(schema).parquet(path)
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def read_poll_files(spark: SparkSession, folder: str) -> DataFrame:
     """Polls that a fetcher has saved as ``<folder>/feed=<code>/<poll_id>_<epoch microseconds>.xml``.
 
-    Without the time in its name, a file's modification time is its fetch time. Spark doesn't list
-    empty files, so an empty response must be saved as a line break to count as a failed poll.
+    Without the time in its name, a file's modification time is its fetch time. Each poll also has its ``path``.
+    An XML file that is named or placed otherwise gives a row without ``poll_id``.
     """
-    return _polls_in_files(spark.read, folder)
+    files = _xml_files(spark.read, folder)
+    # The names stay in the JVM, where Spark holds them anyway.
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    paths = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return with_empty_files(_as_polls(files), DataFrame(paths.toDF(), spark).toDF("path"))
 
 
 def stream_poll_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_poll_files`` as a stream."""
-    return _polls_in_files(_stream_reader(spark, files_per_batch), folder)
+    """``read_poll_files`` as a stream. Its batches lack the empty files until ``with_empty_files`` adds them."""
+    return _as_polls(_xml_files(stream_reader(spark, files_per_batch), folder))
 
 
-def _stream_reader(spark: SparkSession, files_per_batch: int | None):
+def with_empty_files(polls: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add a poll with an empty payload for each ``path`` that Spark has ``listed`` but, finding no bytes, not read.
+
+    If its name holds no time, it counts as fetched now.
+    """
+    # Spark spells one file now as file:/a and now as file:///a.
+    same_file = F.expr("regexp_replace(listed, ':/+', ':/') = regexp_replace(path, ':/+', ':/')")
+    empty = listed.selectExpr("path AS listed").join(polls.select("path"), same_file, "left_anti")
+    return polls.union(_as_polls(empty.selectExpr("listed AS path", "now() AS modified", "'' AS value")))
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of file streams that takes files of any age."""
     # By default Spark ignores files a week older than the newest, but deliveries can be later than that.
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _polls_in_files(reader, folder: str) -> DataFrame:
+def _xml_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     files = reader.text(folder, wholetext=True, pathGlobFilter="*.xml", recursiveFileLookup=True)
-    poll_id, fetched = (
-        F.regexp_extract("_metadata.file_name", _POLL_FILE_NAME, part).try_cast("long") for part in (1, 2)
-    )
-    feed = F.regexp_extract("_metadata.file_path", r"/feed=([^/]+)/", 1)
-    misplaced = F.raise_error(F.concat(F.lit("not named like a poll: "), "_metadata.file_path"))
+    return files.selectExpr("_metadata.file_path AS path", "_metadata.file_modification_time AS modified", "value")
+
+
+def _as_polls(files: DataFrame) -> DataFrame:
+    poll_id, fetched = (F.regexp_extract("path", _POLL_FILE_NAME, part).try_cast("long") for part in (1, 2))
+    feed = F.regexp_extract("path", r"/feed=([^/]+)/", 1)
     return files.select(
-        F.when(poll_id.isNotNull() & (feed != ""), poll_id).otherwise(misplaced).alias("poll_id"),
+        F.when(feed != "", poll_id).alias("poll_id"),
         F.url_decode(F.replace(feed, F.lit("+"), F.lit("%2B"))).alias("feed"),
-        F.coalesce(F.timestamp_micros(fetched), "_metadata.file_modification_time").alias("polled_at"),
+        F.coalesce(F.timestamp_micros(fetched), "modified").alias("polled_at"),
         F.col("value").alias("payload"),
+        "path",
     )
 
 

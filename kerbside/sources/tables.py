@@ -1,58 +1,89 @@
-"""Parquet tables, partitioned by date, that jobs can change safely.
+"""Partitioned Parquet tables that jobs can change safely.
 
 Spark's partition overwrite deletes a partition before its replacement is in place, and its append
 makes files visible one by one, so a stop midway loses or half-stores rows. Here every write goes to
-a new folder, ``<table>/write=<id>/<date column>=<date>/``, and takes effect only when a small
-numbered manifest lists it. Nothing is deleted: ``Table.superseded`` names what may be expired.
+a new folder, ``<table>/write=<id>/<column>=<partition>/``, and takes effect only when a small
+numbered manifest lists it. Nothing is deleted: ``superseded_paths`` names what may be expired.
 """
 
-import json
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from kerbside import schemas
-from kerbside.functions.times import utc_date
+from kerbside.functions.times import HOUR, iso_text, utc_date
 from kerbside.scale.frames import join_null_safe
+from kerbside.scale.grouped import fits_one_task
 from kerbside.sources.files import Storage
+from kerbside.sources.manifests import Manifest, Manifests
 
 Days = Collection[date | None]
+Partitions = Collection[date | str | None]
 
-# How many folders a table may have beyond one per date.
-MAX_EXTRA_FOLDERS = 256
+# This many folders of one partition and generation are merged into one of the next generation.
+MERGED_FOLDERS = 16
 
-_NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
+_GENERATIONS = "wxy"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_KEY_STRETCHES = 50_000
 
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns and, if it is partitioned, the time whose UTC date is its ``date_column``.
 
-    A ``numbered`` table remembers the highest ``id`` that it has ever held.
+    The range of each of the whole-number columns ``ranged`` is recorded per folder. If ``id`` is one of them, the
+    table also remembers the highest that it has ever held.
     """
 
     schema: StructType
     dated_by: str | None = None
     date_column: str = "departure_date"
-    numbered: bool = False
+    ranged: Sequence[str] = ()
 
     @property
-    def partition_columns(self) -> list[str]:
-        """The date column, if there is one."""
-        return [self.date_column] if self.dated_by else []
+    def partition_field(self) -> StructField | None:
+        """The column that names the partitions, if there is one."""
+        return StructField(self.date_column, DateType()) if self.dated_by else None
 
+    def partition(self) -> Column:
+        """The partition of a row."""
+        return utc_date(self.dated_by)
 
-LOCATIONS = Layout(schemas.schema_of(schemas.LOCATION, schemas.PROVENANCE), schemas.DEPARTURE, numbered=True)
-SUMMARIES = Layout(schemas.STORED_SUMMARY, "hour", numbered=True)
-QUARANTINE = Layout(schemas.REJECT, "polled_at", "poll_date")
+    def describe(self) -> str:
+        """What must stay the same for as long as the table exists."""
+        return self.schema.simpleString()
+
+
+@dataclass(frozen=True, kw_only=True)
+class CellLayout(Layout):
+    """A table in small cells, for frequent small changes: an hour of ``dated_by`` and a bucket of the SQL ``key``."""
+
+    key: str
+    buckets: int
+
+    partition_field = StructField("cell", schemas.TEXT)
+
+    def partition(self) -> Column:
+        hour = [iso_text(self.dated_by, [HOUR])] if self.dated_by else []
+        return F.concat_ws("_", *hour, F.expr(f"concat('b', pmod(xxhash64({self.key}), {self.buckets}))"))
+
+    def describe(self) -> str:
+        return f"{super().describe()} in {self.buckets} buckets"
+
+
+LOCATIONS = Layout(schemas.schema_of(schemas.LOCATION, schemas.PROVENANCE), schemas.DEPARTURE, ranged=["id", "poll_id"])
+SUMMARIES = Layout(schemas.STORED_SUMMARY, "hour", ranged=["id"])
+QUARANTINE = Layout(schemas.schema_of(schemas.REJECT, path=schemas.TEXT), "polled_at", "poll_date", ranged=["poll_id"])
 
 
 class Batch(NamedTuple):
@@ -66,22 +97,34 @@ class ConcurrentChangeError(RuntimeError):
     """Another job has changed the same part of a table. Running the job again resolves it."""
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    schema: str
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-    highest_id: int = 0
-
-
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:
     """The distinct values of a date column; the calendar bounds their number."""
     return [row[0] for row in rows.select(day).distinct().collect()]
 
 
-def _date_name(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The paths that the tables in or below ``folder`` do not use.
+
+    A running job may still be reading one, or about to record it. Expire only those that were
+    listed already before the oldest running job or micro-batch began, and still are.
+    """
+    storage, manifests = Storage(spark, folder), Manifests(spark, folder)
+    live = set(latest.folders) if (latest := manifests.latest()) else set()
+    live_writes = {path.split("/")[0] for path in live}
+    unused = manifests.paths_before(latest.version) if latest else []
+    for name in storage.names(folder):
+        if latest and name.startswith("write=") and name not in live_writes:
+            unused.append(f"{folder}/{name}")
+        elif name in live_writes - live:
+            partitions = (f"{name}/{part}" for part in storage.names(f"{folder}/{name}") if "=" in part)
+            unused += [f"{folder}/{partition}" for partition in partitions if partition not in live]
+        elif "=" not in name and name[0] not in "._" and not storage.is_file(f"{folder}/{name}"):
+            unused += superseded_paths(spark, f"{folder}/{name}")
+    return unused
+
+
+def _partition_name(folder: str) -> str:
+    return folder.partition("/")[2].rpartition("=")[2]
 
 
 class Table:
@@ -90,12 +133,12 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         """Open the table at ``path``, creating it if there is none."""
         self.spark, self.path, self.layout = spark, path.rstrip("/"), layout
-        self._storage = Storage(spark, path)
+        self._storage, self._manifests = Storage(spark, path), Manifests(spark, self.path)
         self._manifest = self._latest_manifest()
-        if self._manifest.schema != layout.schema.simpleString():
-            raise ValueError(f"{path} holds {self._manifest.schema}, not {layout.schema.simpleString()}")
+        if self._manifest.schema != layout.describe():
+            raise ValueError(f"{path} holds {self._manifest.schema}, not {layout.describe()}")
         if not self._manifest.version:
-            self._commit([], [], None)
+            self._commit([], [])
 
     @property
     def is_empty(self) -> bool:
@@ -104,9 +147,9 @@ class Table:
 
     @property
     def days(self) -> list[date]:
-        """The dates that a partitioned table has rows for, without the null date."""
-        names = set(map(_date_name, self._manifest.folders))
-        return sorted(map(date.fromisoformat, names - {_NULL_DATE}))
+        """The dates that a table partitioned by date has rows for, without the null date."""
+        names = set(map(_partition_name, self._manifest.folders))
+        return sorted(map(date.fromisoformat, names - {_NULL_PARTITION}))
 
     def has(self, batch: Batch | None) -> bool:
         """Whether a micro-batch has been written already."""
@@ -114,119 +157,155 @@ class Table:
 
     @property
     def highest_id(self) -> int:
-        """The highest ``id`` that a numbered table has held; 0 for a new one."""
+        """The highest ``id`` that the table has held; 0 for a new one."""
         return self._manifest.highest_id
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The rows of the given dates, or all rows, with the date column last."""
-        return self._read_folders(self._folders(days))
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows of the given partitions, or all rows, with the partition column last."""
+        return self._read_folders(self._folders(partitions))
+
+    def partitions_of(self, rows: DataFrame) -> Partitions | None:
+        """The partitions that ``rows`` belong to. The calendar and the buckets bound their number."""
+        return distinct_days(rows, self.layout.partition()) if self.layout.partition_field else None
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those ``rows`` whose ``key`` is not stored. File statistics skip keys outside their range."""
+        """Those ``rows`` whose ranged ``key`` is not stored. Only folders whose range may hold one are opened."""
         if self.is_empty:
             return rows
         low, high = rows.agg(F.min(key), F.max(key)).first()
-        stored = self.read().select(key).where(F.col(key).between(low, high))
+        if low is None:
+            return rows
+        shift = ((high - low) // _KEY_STRETCHES).bit_length()
+        stretches = sorted(row[0] for row in rows.select(F.shiftright(key, shift)).dropna().distinct().collect())
+
+        def may_hold_one(folder: str) -> bool:
+            first, last = self._manifest.ranges.get(folder, {}).get(key, (low, high))
+            if first is None or first > high:
+                return False
+            return stretches[bisect_left(stretches, first >> shift)] <= last >> shift
+
+        if not (folders := list(filter(may_hold_one, self._manifest.folders))):
+            return rows
+        stored = self._read_folders(folders).select(key).where(F.col(key).between(low, high))
         return rows.join(stored.join(rows.select(key), key, "left_semi"), key, "left_anti")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows``, all or none. Once appends have left many folders, each date's are merged into one."""
+        """Add ``rows``, all or none.
+
+        The small folders that many appends leave are merged, and those merged once more, but no further. So a row
+        is rewritten twice at most, and no merge is larger than ``MERGED_FOLDERS ** 2`` appends.
+        """
         self.replace(rows, [], batch)
-        per_date = Counter(map(_date_name, self._manifest.folders))
-        if per_date.total() - len(per_date) > MAX_EXTRA_FOLDERS:
-            scattered = [folder for folder in self._manifest.folders if per_date[_date_name(folder)] > 1]
-            # A job that has just rewritten one of these dates wins; the next append looks again.
-            with suppress(ConcurrentChangeError):
-                self._commit(self._write_folders(self._read_folders(scattered)), scattered, None)
-
-    def replace(self, rows: DataFrame, days: Days | None = None, batch: Batch | None = None) -> None:
-        """Put ``rows`` in place of the given dates, or of the whole table, in one step."""
+        for generation, following in zip(_GENERATIONS, _GENERATIONS[1:]):
+            peers = defaultdict(list)
+            for folder in self._manifest.folders:
+                if folder.startswith(f"write={generation}"):
+                    peers[_partition_name(folder)].append(folder)
+            # A partition's first folder may hold its whole history, and is left alone.
+            firsts = {_partition_name(folder): folder for folder in reversed(self._manifest.folders)}
+            groups = ([folder for folder in group if folder != firsts[name]] for name, group in peers.items())
+            if scattered := [folder for group in groups if len(group) >= MERGED_FOLDERS for folder in group]:
+                # A job that has just rewritten one of these partitions wins; the next append looks again.
+                with suppress(ConcurrentChangeError):
+                    self._commit(self._write_folders(self._read_folders(scattered), following), scattered, moved=True)
+
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None, batch: Batch | None = None) -> None:
+        """Put ``rows`` in place of the given partitions, or of the whole table, in one step."""
         if not self.has(batch):
-            self._commit(self._write_folders(rows), self._folders(days), batch)
+            self._commit(self._write_folders(rows), self._folders(partitions), batch)
+
+    def thin_out(self, kept: DataFrame, partitions: Partitions | None = None) -> None:
+        """``replace`` the partitions by some of their own rows, which followers of ``commits`` have seen already."""
+        self._commit(self._write_folders(kept), self._folders(partitions), moved=True)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None, batch: Batch | None = None
     ) -> None:
         """Put ``rows`` in place of the stored rows that share ``keys`` with ``scope`` (by default ``rows``).
 
-        Only the dates that occur in ``scope`` are read and rewritten.
+        Only the partitions that occur in ``scope`` are read and rewritten.
         """
         scope = rows if scope is None else scope
         if self.is_empty or self.has(batch):
             self.append(rows, batch)
             return
-        days = distinct_days(scope, utc_date(self.layout.dated_by)) if self.layout.dated_by else None
-        kept = join_null_safe(self.read(days), scope.select(*keys), keys, "left_anti")
-        self.replace(kept.to(self.layout.schema).unionByName(rows.to(self.layout.schema)), days, batch)
+        partitions = self.partitions_of(scope)
+        kept = join_null_safe(self.read(partitions), scope.select(*keys), keys, "left_anti")
+        self.replace(kept.to(self.layout.schema).unionByName(rows.to(self.layout.schema)), partitions, batch)
 
-    def superseded(self) -> list[str]:
-        """Paths that the table does not use.
+    def commits(self) -> DataFrame:
+        """A stream with a row for each change of the table. ``arrivals`` turns a batch of it into rows."""
+        return self._manifests.stream()
 
-        A running job may still be reading one, or about to record it. Expire only those that were
-        listed already before the oldest running job or micro-batch began, and still are.
-        """
-        latest = self._latest_manifest()
-        live = set(latest.folders)
-        live_writes = {folder.split("/")[0] for folder in live}
-        unused = [f"_manifests/{name}" for name in self._storage.names(f"{self.path}/_manifests")[:-1]]
-        for write in self._storage.names(self.path):
-            if write in live_writes - live:
-                partitions = (f"{write}/{name}" for name in self._storage.names(f"{self.path}/{write}") if "=" in name)
-                unused += [partition for partition in partitions if partition not in live]
-            elif write.startswith("write=") and write not in live:
-                unused.append(write)
-        return [f"{self.path}/{name}" for name in unused]
+    def arrivals(self, commits: DataFrame, batch: Batch) -> DataFrame:
+        """The rows that a batch of ``commits`` has added. For the first batch, that is all that were stored by then."""
+        folders = "max_by(folders, version)" if batch.number == 0 else "flatten(collect_list(arrived))"
+        return self._read_folders(commits.selectExpr(folders).first()[0] or []).select(*self.layout.schema.names)
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
-        schema = schemas.schema_of(self.layout.schema, **dict.fromkeys(self.layout.partition_columns, DateType()))
+        schema = StructType([*self.layout.schema, *filter(None, [self.layout.partition_field])])
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("write")
 
-    def _write_folders(self, rows: DataFrame) -> list[str]:
-        write, rows = f"write=w{uuid4().hex}", rows.to(self.layout.schema)
-        if not self.layout.dated_by:
+    def _write_folders(self, rows: DataFrame, generation: str = _GENERATIONS[0]) -> list[str]:
+        write, rows = f"write={generation}{uuid4().hex}", rows.to(self.layout.schema)
+        if not self.layout.partition_field:
             rows.write.parquet(f"{self.path}/{write}")
             return [write]
-        # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
-        day = self.layout.date_column
-        dated = rows.withColumn(day, utc_date(self.layout.dated_by)).hint("rebalance", day)
-        dated.write.partitionBy(day).parquet(f"{self.path}/{write}")
-        return [f"{write}/{name}" for name in self._storage.names(f"{self.path}/{write}") if "=" in name]
-
-    def _folders(self, days: Days | None) -> list[str]:
-        if days is None:
+        name = self.layout.partition_field.name
+        placed = rows.withColumn(name, self.layout.partition())
+        if isinstance(self.layout, CellLayout) and fits_one_task(rows):
+            # The cost lies in the number of files, not in their bytes, so Spark must not merge these tasks.
+            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, name)
+        else:
+            # Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
+            placed = placed.hint("rebalance", name)
+        placed.write.partitionBy(name).parquet(f"{self.path}/{write}")
+        return [f"{write}/{part}" for part in self._storage.names(f"{self.path}/{write}") if "=" in part]
+
+    def _folders(self, partitions: Partitions | None) -> list[str]:
+        if partitions is None:
             return self._manifest.folders
-        names = {str(day or _NULL_DATE) for day in days}
-        return [folder for folder in self._manifest.folders if _date_name(folder) in names]
-
-    def _latest_manifest(self) -> _Manifest:
-        name = self._storage.last_name(f"{self.path}/_manifests")
-        if name is None:
-            return _Manifest(self.layout.schema.simpleString())
-        return _Manifest(**json.loads(self._storage.read_text(f"{self.path}/_manifests/{name}")))
-
-    def _new_ids(self, folders: list[str]) -> range:
-        """The span of the ids in ``folders`` that are above all those known before."""
-        if not (folders and self.layout.numbered):
-            return range(0)
-        above = self._read_folders(folders).where(F.col("id") > self.highest_id)
-        low, high = above.agg(F.min("id"), F.max("id")).first()
-        return range(0) if low is None else range(low, high + 1)
-
-    def _commit(self, added: list[str], dropped: list[str], batch: Batch | None) -> None:
+        names = {str(partition or _NULL_PARTITION) for partition in partitions}
+        return [folder for folder in self._manifest.folders if _partition_name(folder) in names]
+
+    def _latest_manifest(self) -> Manifest:
+        return self._manifests.latest() or Manifest(self.layout.describe())
+
+    def _measure(self, folders: list[str]) -> tuple[dict[str, dict], range]:
+        """The ranges in the folders of one write, and the span of their ids that are above all known before."""
+        if not (folders and self.layout.ranged):
+            return {}, range(0)
+        field = self.layout.partition_field
+        name = F.expr(f"coalesce(string({field.name}), '{_NULL_PARTITION}')" if field else "''").alias("name")
+        spans = {key: key for key in self.layout.ranged}
+        spans["new_id"] = f"if(id > {self.highest_id}, id, NULL)" if "id" in spans else "bigint(NULL)"
+        measures = [F.expr(f"array(min({value}), max({value})) AS {key}") for key, value in spans.items()]
+        rows = {row.name: row for row in self._read_folders(folders).groupBy(name).agg(*measures).collect()}
+        ranges = {
+            folder: {key: row[key] for key in self.layout.ranged}
+            for folder in folders
+            if (row := rows.get(_partition_name(folder)))
+        }
+        new_ids = [end for row in rows.values() for end in row.new_id if end is not None]
+        return ranges, range(min(new_ids), max(new_ids) + 1) if new_ids else range(0)
+
+    def _commit(self, added: list[str], dropped: list[str], batch: Batch | None = None, moved: bool = False) -> None:
         """Record a change on top of whatever other jobs have recorded since, unless the two collide."""
-        new_ids = self._new_ids(added)
-        latest = self._latest_manifest()
-        if (new_ids and new_ids[0] <= latest.highest_id) or not set(dropped) <= set(latest.folders):
+        ranges, new_ids = self._measure(added)
+        latest, gone = self._latest_manifest(), set(dropped)
+        if (new_ids and new_ids[0] <= latest.highest_id) or not gone <= set(latest.folders):
             raise ConcurrentChangeError(f"{self.path} was changed by another job")
-        folders = sorted(set(latest.folders).difference(dropped).union(added))
-        batches = latest.batches | ({batch.stream: batch.number} if batch else {})
-        manifest = _Manifest(
-            latest.schema, latest.version + 1, folders, batches, new_ids[-1] if new_ids else latest.highest_id
+        manifest = Manifest(
+            schema=latest.schema,
+            version=latest.version + 1,
+            folders=[folder for folder in latest.folders if folder not in gone] + added,
+            batches=latest.batches | ({batch.stream: batch.number} if batch else {}),
+            highest_id=new_ids[-1] if new_ids else latest.highest_id,
+            ranges={folder: spans for folder, spans in latest.ranges.items() if folder not in gone} | ranges,
+            arrived=[] if moved else added,
         )
-        draft = f"{self.path}/_draft-{uuid4().hex}.json"
-        self._storage.write_text(draft, json.dumps(asdict(manifest), indent=1))
-        self._storage.move(draft, f"{self.path}/_manifests/{manifest.version:012}.json")
+        self._manifests.add(manifest)
         self._manifest = manifest

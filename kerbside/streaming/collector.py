@@ -3,14 +3,13 @@
 Everything lies in one output folder:
 
     locations/     stored reports, if storing is on
-    quarantine/    failed polls and invalid activities
+    quarantine/    failed polls, invalid activities and misnamed files
     snapshots/     feed=<code>/snapshot.json, from the feed's latest successful poll
     published/     feed=<code>/<published name>, gzipped, if publishing is on
     publications/  one row per publication
     feeds/         one row per feed, with its running counts and what its files hold
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from kerbside.operators.feed import VALID, parse_polls, poll_outcomes, rejects, valid_reports
+from kerbside.operators.feed import VALID, poll_outcomes, valid_reports
 from kerbside.operators.snapshots import SNAPSHOT_FIELDS, snapshot_documents, snapshot_entries
-from kerbside.plans.ingest import store_reports
+from kerbside.plans.ingest import parse_and_quarantine, store_reports
 from kerbside.scale.frames import named
 from kerbside.scale.grouped import Grouped
 from kerbside.scale.scans import sum_before
@@ -31,10 +30,9 @@ from kerbside.scale.scratch import materialise
 from kerbside.schemas import INT, LONG, TEXT, TIME, schema_of
 from kerbside.sources.documents import SNAPSHOT_NAME, check_file_name, publish_per_feed, read_per_feed
 from kerbside.sources.files import Storage
+from kerbside.sources.inputs import with_empty_files
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, Batch, Layout, Table
-from kerbside.streaming.runner import start_stream
-
-log = logging.getLogger(__name__)
+from kerbside.streaming.runner import listed_files, start_stream
 
 _COUNTERS = ["polls", "failed_polls", "stored_reports", "rejected_activities"]
 _SHOWN_POLL = schema_of(poll_id=LONG, positions=ArrayType(INT))
@@ -52,6 +50,13 @@ _LAYOUTS = {
 }
 
 
+def whole_batch(polls: DataFrame, folder: str, batch: Batch) -> DataFrame:
+    """The polls of a batch of the stream started in ``folder``, and if they are files, also the empty ones."""
+    if "path" not in polls.columns:
+        return polls
+    return with_empty_files(materialise(polls), listed_files(polls.sparkSession, folder, batch))
+
+
 @dataclass(frozen=True)
 class FeedCollector:
     """The job and its settings.
@@ -71,9 +76,7 @@ class FeedCollector:
     def start(self, polls: DataFrame) -> StreamingQuery:
         """Start on a stream of polls, or carry on from where an earlier run on this output path stopped."""
         self._check(polls.sparkSession)
-        if self.operator_codes:
-            polls = polls.where(F.col("feed").isin(list(self.operator_codes)))
-        return start_stream(polls, self.output_path, self._collect, self.pause_seconds)
+        return start_stream(self._followed(polls), self.output_path, self._collect, self.pause_seconds)
 
     def table(self, spark: SparkSession, name: str) -> Table:
         """One of the tables ``locations``, ``quarantine``, ``publications`` and ``feeds``."""
@@ -116,8 +119,8 @@ class FeedCollector:
         feeds = self.table(spark, "feeds")
         if feeds.has(batch):
             return
-        parsed = materialise(parse_polls(polls))
-        self._quarantine(parsed, batch)
+        polls = self._followed(whole_batch(polls, self.output_path, batch))
+        parsed = parse_and_quarantine(polls, self.table(spark, "quarantine"), batch)
         if self.store:
             store_reports(valid_reports(parsed), self.table(spark, "locations"), batch)
 
@@ -134,11 +137,8 @@ class FeedCollector:
             self.table(spark, "publications").append(outcomes.where("due"), batch)
         feeds.replace(state, batch=batch)
 
-    def _quarantine(self, parsed: DataFrame, batch: Batch) -> None:
-        refused = rejects(parsed)
-        if reasons := dict(refused.groupBy("reason").count().collect()):
-            log.warning("batch %d: quarantined %s", batch.number, reasons)
-            self.table(parsed.sparkSession, "quarantine").append(refused, batch)
+    def _followed(self, polls: DataFrame) -> DataFrame:
+        return polls.where(F.col("feed").isin(list(self.operator_codes))) if self.operator_codes else polls
 
     def _outcomes(self, parsed: DataFrame, state: DataFrame) -> DataFrame:
         """One row per poll, with its number among its feed's successes and whether it is ``due`` for publication."""

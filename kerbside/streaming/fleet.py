@@ -1,22 +1,25 @@
 """Live tables of positions and vehicles."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from kerbside.functions.keys import departure_hour
-from kerbside.functions.times import floor_time, plus_seconds, utc_date
+from kerbside.functions.times import HOUR, floor_time, plus_seconds
 from kerbside.operators.cleaning import REPEAT_KEY, USABLE
 from kerbside.operators.spells import merge_spells
 from kerbside.scale.frames import join_null_safe, named, union_all
 from kerbside.scale.scratch import materialise
-from kerbside.schemas import LOCATION, LONG, TEXT, TIME, VEHICLE, schema_of
-from kerbside.sources.tables import Batch, Layout, Table, distinct_days
-from kerbside.streaming.live_table import LiveAggregate, LiveTable
+from kerbside.schemas import INT, LOCATION, LONG, TEXT, TIME, VEHICLE, schema_of
+from kerbside.sources.tables import Batch, Table
+from kerbside.streaming.live_table import LiveTable
 
 _FIX = StructType([column for column in LOCATION if column.name in REPEAT_KEY])
+_OF_VEHICLE = schema_of(operator_ref=TEXT, vehicle_ref=TEXT, first_time=TIME)
+_SESSION = schema_of(_OF_VEHICLE, last_time=TIME, reports=LONG, lines=ArrayType(TEXT))
+_VEHICLE_KEY = ", ".join(VEHICLE)
 
 
 def combine_deliveries(*deliveries: DataFrame) -> DataFrame:
@@ -27,30 +30,41 @@ def combine_deliveries(*deliveries: DataFrame) -> DataFrame:
 class DistinctReports(LiveTable):
     """Each position once, however long after it its repeats arrive."""
 
-    layout = Layout(schema_of(schema_of(hour=TIME), _FIX, id=LONG), "hour")
+    def result(self, spark: SparkSession) -> Table:
+        return self._table(spark, "result", schema_of(schema_of(hour=TIME), _FIX, id=LONG), "hour", "line_ref")
 
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
         fixes = arrivals.withColumn("hour", departure_hour()).groupBy(*REPEAT_KEY).agg(F.min("id").alias("id"))
         if not result.is_empty:
             fixes = materialise(fixes)
-            stored = result.read(distinct_days(fixes, utc_date("hour")))
-            # Finding the matches first spares the stored days a shuffle when Spark finds the batch small.
+            stored = result.read(result.partitions_of(fixes))
+            # Finding the matches first spares the stored cells a shuffle when Spark finds the batch small.
             seen = join_null_safe(stored, fixes, REPEAT_KEY, "left_semi")
             fixes = join_null_safe(fixes, seen, REPEAT_KEY, "left_anti")
         result.append(fixes, batch)
 
 
-class LastKnownPositions(LiveAggregate):
-    """The latest usable report of every vehicle ever seen."""
+@dataclass(frozen=True)
+class LastKnownPositions(LiveTable):
+    """The latest usable report of every vehicle ever seen. Its cells have no hour, so it has more buckets."""
+
+    buckets: int = field(default=64, kw_only=True)
+
+    def result(self, spark: SparkSession) -> Table:
+        return self._table(spark, "result", schema_of(LOCATION, precedence=INT, first_seen=TIME), None, _VEHICLE_KEY)
+
+    def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
+        usable = arrivals.where(USABLE).dropna(subset=VEHICLE).withColumn("first_seen", F.col("timestamp"))
+        fresh = materialise(self._latest(usable.to(result.layout.schema)))
+        cells = result.partitions_of(fresh)
+        result.replace(self._latest(result.read(cells).drop("cell").union(fresh)), cells, batch)
 
-    layout = Layout(schema_of(LOCATION, first_seen=TIME))
-    keys = VEHICLE
+    def read(self, spark: SparkSession) -> DataFrame:
+        return super().read(spark).drop("precedence")
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        order = [name for name in ("timestamp", "id", "precedence") if name in rows.columns]
-        latest = F.max_by(F.struct(*LOCATION.names), F.struct(*order))
-        vehicles = rows.where(USABLE).dropna(subset=VEHICLE).groupBy(*VEHICLE)
-        known = vehicles.agg(latest.alias("latest"), F.min("timestamp").alias("first_seen"))
+    def _latest(self, reports: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*LOCATION.names, "precedence"), F.struct("timestamp", "id", "precedence"))
+        known = reports.groupBy(*VEHICLE).agg(latest.alias("latest"), F.min("first_seen").alias("first_seen"))
         return known.select("latest.*", "first_seen")
 
 
@@ -58,35 +72,28 @@ class LastKnownPositions(LiveAggregate):
 class VehicleSessions(LiveTable):
     """Each vehicle's working spells, split by silences of more than ``max_gap_seconds``.
 
-    The sessions are their own state: a late report extends or joins them without the reports being kept.
+    The sessions are their own state: a late report extends or joins them without the reports being kept. A session
+    lies in the cell of its start, and a working table leads there from every hour that it spans.
     """
 
     max_gap_seconds: int = 900
 
-    layout = Layout(
-        schema_of(
-            operator_ref=TEXT, vehicle_ref=TEXT, first_time=TIME, last_time=TIME, reports=LONG, lines=ArrayType(TEXT)
-        ),
-        "last_time",
-        "end_date",
-    )
+    def result(self, spark: SparkSession) -> Table:
+        return self._table(spark, "result", _SESSION, "first_time", _VEHICLE_KEY)
 
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
-        fresh = self._merge(self._by_line_and_slot(arrivals))
-        if result.is_empty:
-            result.append(fresh, batch)
-            return
-        fresh = materialise(fresh)
-        reach = fresh.groupBy(*VEHICLE).agg(
-            plus_seconds(F.min("first_time"), -self.max_gap_seconds).alias("since"),
-            plus_seconds(F.max("last_time"), self.max_gap_seconds).alias("until"),
-        )
-        (first_day,) = reach.select(utc_date(F.min("since"))).first()
-        stored = result.read([day for day in result.days if first_day and day >= first_day])
-        touched = materialise(
-            stored.join(reach, VEHICLE).where("last_time >= since AND first_time <= until").to(self.layout.schema)
-        )
-        result.upsert(self._merge(touched.unionByName(fresh)), [*VEHICLE, "first_time"], touched, batch)
+        spans = self._table(arrivals.sparkSession, "spans", schema_of(_OF_VEHICLE, hour=TIME), "hour", _VEHICLE_KEY)
+        merged = fresh = materialise(self._merge(self._by_line_and_slot(arrivals)))
+        touched = fresh.limit(0)
+        if not result.is_empty:
+            near = self._hours(fresh, self.max_gap_seconds)
+            starts = spans.read(spans.partitions_of(near)).join(near, [*VEHICLE, "hour"], "left_semi")
+            stored = result.read(result.partitions_of(starts)).drop("cell")
+            touched = materialise(stored.join(starts, _OF_VEHICLE.names, "left_semi"))
+            merged = materialise(self._merge(touched.unionByName(fresh)))
+        # Spans are only ever added. One whose session has since been merged into another leads nowhere.
+        spans.append(self._hours(merged).subtract(self._hours(touched)), batch)
+        result.upsert(merged, _OF_VEHICLE.names, touched, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         columns = {
@@ -97,6 +104,13 @@ class VehicleSessions(LiveTable):
         }
         return super().read(spark).select(*VEHICLE, *named(columns))
 
+    def _hours(self, sessions: DataFrame, margin_seconds: int = 0) -> DataFrame:
+        """A row for each ``hour`` that a session, widened by the margin, reaches into."""
+        first = F.unix_seconds(floor_time(plus_seconds("first_time", -margin_seconds), HOUR))
+        hours = F.sequence(first, F.unix_seconds("last_time") + margin_seconds, F.lit(HOUR))
+        spread = sessions.select(*_OF_VEHICLE.names, F.explode(hours).alias("hour"))
+        return spread.withColumn("hour", F.timestamp_seconds("hour"))
+
     def _by_line_and_slot(self, arrivals: DataFrame) -> DataFrame:
         reports = arrivals.dropna(subset=[*VEHICLE, "timestamp"])
         slots = reports.groupBy(*VEHICLE, "line_ref", floor_time("timestamp", self.max_gap_seconds))

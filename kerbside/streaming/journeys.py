@@ -5,28 +5,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.keys import departure_hour, lane
-from kerbside.functions.times import hours_between, seconds_between, utc_date
+from kerbside.functions.keys import LANE_LINE, departure_hour, lane
+from kerbside.functions.times import hours_between, seconds_between
 from kerbside.operators.cleaning import HAS_JOURNEY, TIME_ORDER, USABLE, with_journey_keys
 from kerbside.operators.journeys import locations_to_journeys
 from kerbside.operators.spells import merge_spells
-from kerbside.plans.summaries import in_lanes_of
+from kerbside.plans.summaries import lanes_of
 from kerbside.scale.frames import named
 from kerbside.scale.grouped import Grouped, median
 from kerbside.scale.scans import following, group_first
 from kerbside.scale.scratch import materialise
 from kerbside.schemas import DEPARTURE, JOURNEY, LOCATION, LONG, REAL, ROUTE, SUMMARY, TEXT, TIME, schema_of
-from kerbside.sources.tables import Batch, Layout, Table, distinct_days
+from kerbside.sources.tables import Batch, Table
 from kerbside.streaming.live_table import LiveTable
 
 _KEYS = [JOURNEY, "hour"]
 _KEYED = schema_of(journey_date_line_ref=TEXT, hour=TIME)
 _ROUTED = schema_of(_KEYED, **dict.fromkeys(ROUTE, TEXT))
 
-_REPORTS = Layout(LOCATION, DEPARTURE)
 _LAST_FIX = schema_of(timestamp=TIME, seniority=LONG, lat=REAL, lon=REAL)
-_SPELLS = Layout(schema_of(_KEYED, first_time=TIME, last_time=TIME, last_fix=_LAST_FIX), "hour")
-_SIGHTINGS = Layout(schema_of(_ROUTED, timestamp=TIME, id=LONG), "hour")
+_SPELL = schema_of(_KEYED, first_time=TIME, last_time=TIME, last_fix=_LAST_FIX)
+_GAP = schema_of(_KEYED, gap_start=TIME, gap_end=TIME, seconds=REAL, last_lat=REAL, last_lon=REAL)
+_SIGHTING = schema_of(_ROUTED, timestamp=TIME, id=LONG)
+_ALERT = schema_of(_ROUTED, usual_hrs=REAL, started_at=TIME, alert_at=TIME, last_seen=TIME)
 
 
 def _keyed_reports(rows: DataFrame) -> DataFrame:
@@ -34,9 +35,7 @@ def _keyed_reports(rows: DataFrame) -> DataFrame:
 
 
 def _same_journeys(table: Table, arrivals: DataFrame) -> DataFrame:
-    return table.read(distinct_days(arrivals, utc_date("hour"))).join(
-        arrivals.select(JOURNEY).distinct(), JOURNEY, "left_semi"
-    )
+    return table.read(table.partitions_of(arrivals)).join(arrivals.select(JOURNEY).distinct(), JOURNEY, "left_semi")
 
 
 class JourneySummaries(LiveTable):
@@ -46,15 +45,17 @@ class JourneySummaries(LiveTable):
     another journey of its lane, so whole lanes are summarised again.
     """
 
-    layout = Layout(schema_of(SUMMARY, lane=LONG), "hour")
+    def result(self, spark: SparkSession) -> Table:
+        return self._table(spark, "result", schema_of(SUMMARY, lane=LONG), "hour", LANE_LINE)
 
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
         arrivals = arrivals.where(USABLE).dropna(subset=[DEPARTURE, "line_ref"])
-        reports = Table(arrivals.sparkSession, f"{self.folder}/reports", _REPORTS)
+        reports = self._table(arrivals.sparkSession, "reports", LOCATION, DEPARTURE, LANE_LINE)
         reports.append(arrivals, batch)
-        fresh = locations_to_journeys(in_lanes_of(reports.read(), arrivals)).withColumn("lane", lane())
-        touched = arrivals.withColumn("hour", departure_hour()).select("hour", lane().alias("lane")).distinct()
-        result.upsert(fresh, ["lane"], touched, batch)
+        touched = lanes_of(arrivals)
+        nearby = reports.read(result.partitions_of(touched)).withColumn("lane", lane(departure_hour()))
+        fresh = locations_to_journeys(nearby.join(touched, "lane", "left_semi"))
+        result.upsert(fresh.withColumn("lane", lane()), ["lane"], touched, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return super().read(spark).drop("lane")
@@ -69,15 +70,16 @@ class SignalGaps(LiveTable):
 
     max_gap_seconds: int = 180
 
-    layout = Layout(schema_of(_KEYED, gap_start=TIME, gap_end=TIME, seconds=REAL, last_lat=REAL, last_lon=REAL), "hour")
+    def result(self, spark: SparkSession) -> Table:
+        return self._table(spark, "result", _GAP, "hour", JOURNEY)
 
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
         last_fix = "struct(timestamp, ~id AS seniority, vehicle_lat AS lat, vehicle_lon AS lon)"
         instant = {"first_time": "timestamp", "last_time": "timestamp", "last_fix": last_fix}
         merged = fresh = materialise(self._merge(_keyed_reports(arrivals).select(*_KEYS, *named(instant))))
-        spells = Table(arrivals.sparkSession, f"{self.folder}/spells", _SPELLS)
+        spells = self._table(arrivals.sparkSession, "spells", _SPELL, "hour", JOURNEY)
         if not spells.is_empty:
-            merged = self._merge(_same_journeys(spells, fresh).to(_SPELLS.schema).unionByName(fresh))
+            merged = self._merge(_same_journeys(spells, fresh).to(_SPELL).unionByName(fresh))
         spells.upsert(merged, [JOURNEY], fresh, batch)
 
         current = Grouped.by(_same_journeys(spells, fresh), _KEYS).scan(["first_time"], gap_end=following("first_time"))
@@ -112,13 +114,14 @@ class OverrunAlerts(LiveTable):
     usual: DataFrame
     factor: float = 1.5
 
-    layout = Layout(schema_of(_ROUTED, usual_hrs=REAL, started_at=TIME, alert_at=TIME, last_seen=TIME), "hour")
+    def result(self, spark: SparkSession) -> Table:
+        return self._table(spark, "result", _ALERT, "hour", JOURNEY)
 
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
         instants = _keyed_reports(arrivals).groupBy("timestamp", *_KEYS)
         firsts = instants.agg(F.min(F.struct("id", *ROUTE)).alias("first"))
         fresh = materialise(firsts.select(*_KEYS, "timestamp", "first.*"))
-        sightings = Table(arrivals.sparkSession, f"{self.folder}/sightings", _SIGHTINGS)
+        sightings = self._table(arrivals.sparkSession, "sightings", _SIGHTING, "hour", JOURNEY)
         sightings.append(fresh, batch)
 
         start = group_first(f"struct(timestamp AS started_at, {', '.join(ROUTE)})")

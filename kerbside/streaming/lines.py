@@ -1,41 +1,43 @@
 """Live tables of lines."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import floor_time, plus_seconds, utc_date
-from kerbside.operators.reports import COUNT_MEASURES, LINE_AND_DIRECTION, REPORT_MEASURES, line_hour_report
+from kerbside.functions.times import floor_time, plus_seconds
+from kerbside.operators.reports import LINE_AND_DIRECTION, add_sums, finish_sums, line_hour_sums
 from kerbside.scale.frames import join_null_safe, named
 from kerbside.scale.scratch import materialise
-from kerbside.schemas import LONG, REAL, TEXT, TIME, VEHICLE, schema_of
-from kerbside.sources.tables import Batch, Layout, Table, distinct_days
-from kerbside.streaming.live_table import LiveAggregate, LiveTable
+from kerbside.schemas import LONG, SUMMARY, TEXT, TIME, VEHICLE, schema_of
+from kerbside.sources.tables import Batch, Table
+from kerbside.streaming.live_table import LiveTable
 
-_PRESENCE = Layout(
-    schema_of(slot=TIME, line_ref=TEXT, operator_ref=TEXT, vehicle_ref=TEXT, reports=LONG, latest_report=TIME),
-    "slot",
-    "report_date",
-)
+_PRESENCE = schema_of(slot=TIME, line_ref=TEXT, operator_ref=TEXT, vehicle_ref=TEXT, reports=LONG, latest_report=TIME)
+_WINDOW = schema_of(window_start=TIME, line_ref=TEXT, window_end=TIME, reports=LONG, vehicles=LONG, latest_report=TIME)
 
 
-class LineHourReport(LiveAggregate):
-    """The line-by-hour report over a stream of journey summaries."""
+@dataclass(frozen=True)
+class LineHourReport(LiveTable):
+    """The line-by-hour report over a stream of journey summaries, stored as sums and counts that batches add to.
+
+    An hour has only a row per line and direction, so one bucket is usually enough.
+    """
 
-    layout = Layout(
-        schema_of(
-            hour=TIME,
-            line_ref=TEXT,
-            direction_ref=TEXT,
-            **{name: LONG if name in COUNT_MEASURES else REAL for name in REPORT_MEASURES},
-        ),
-        "hour",
-    )
-    keys = ["hour", *LINE_AND_DIRECTION]
+    buckets: int = field(default=1, kw_only=True)
+
+    def result(self, spark: SparkSession) -> Table:
+        schema = line_hour_sums(spark.createDataFrame([], SUMMARY)).schema.toNullable()
+        return self._table(spark, "result", schema, "hour", "line_ref")
+
+    def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
+        fresh = materialise(line_hour_sums(arrivals))
+        cells = result.partitions_of(fresh)
+        both = result.read(cells).drop("cell").union(fresh)
+        result.replace(add_sums(both, ["hour", *LINE_AND_DIRECTION]), cells, batch)
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        return line_hour_report(rows)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return finish_sums(super().read(spark))
 
 
 @dataclass(frozen=True)
@@ -48,24 +50,22 @@ class LineActivity(LiveTable):
     slot_seconds: int = 300
     slots: int = 3
 
-    layout = Layout(
-        schema_of(window_start=TIME, line_ref=TEXT, window_end=TIME, reports=LONG, vehicles=LONG, latest_report=TIME),
-        "window_start",
-        "window_date",
-    )
+    def result(self, spark: SparkSession) -> Table:
+        return self._table(spark, "result", _WINDOW, "window_start", "line_ref")
 
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
         timed = arrivals.where("timestamp IS NOT NULL").withColumn("slot", floor_time("timestamp", self.slot_seconds))
         counts = {"reports": "count(*)", "latest_report": "max(timestamp)"}
         present = materialise(timed.groupBy("slot", "line_ref", *VEHICLE).agg(*named(counts)))
-        presence = Table(arrivals.sparkSession, f"{self.folder}/presence", _PRESENCE)
+        presence = self._table(arrivals.sparkSession, "presence", _PRESENCE, "slot", "line_ref")
         presence.append(present, batch)
 
         keys = ["window_start", "line_ref"]
         window_end = plus_seconds("window_start", self.slots * self.slot_seconds)
         touched = materialise(self._in_windows(present).select(*keys).distinct())
-        days = distinct_days(touched, F.explode(F.sequence(utc_date("window_start"), utc_date(window_end))))
-        members = join_null_safe(self._in_windows(presence.read(days)), touched, keys, "left_semi")
+        slots = [plus_seconds("window_start", ahead * self.slot_seconds) for ahead in range(self.slots)]
+        cells = presence.partitions_of(touched.withColumn("slot", F.explode(F.array(*slots))))
+        members = join_null_safe(self._in_windows(presence.read(cells)), touched, keys, "left_semi")
         measures = {
             "reports": "sum(reports)",
             "vehicles": "count(DISTINCT operator_ref, vehicle_ref)",

@@ -1,14 +1,13 @@
 """The common shape of the jobs that keep one result table current."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
-from typing import ClassVar
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from kerbside.scale.scratch import materialise
-from kerbside.sources.tables import Batch, Layout, Table
+from kerbside.sources.tables import Batch, CellLayout, Table
 from kerbside.streaming.runner import start_stream
 
 
@@ -16,59 +15,43 @@ from kerbside.streaming.runner import start_stream
 class LiveTable(ABC):
     """A table in ``<folder>/result`` that follows a stream, with its checkpoint and working tables beside it.
 
-    Reports can be days late and none may be dropped, so no job here uses a watermark. Where that would
-    make Spark's state grow with every report, the state is a date-partitioned table instead, of which a
-    batch reads only the dates that it touches.
+    Reports can be days late and none may be dropped, so no job here uses a watermark, and Spark's state would grow
+    for ever. The state is kept in tables instead, cut into cells by hour and into ``buckets`` by line or vehicle. A
+    batch reads and rewrites only the cells that it names. Choose ``buckets`` so that a cell is a few megabytes; it
+    cannot be changed later.
     """
 
     folder: str
+    buckets: int = field(default=2, kw_only=True)
 
-    layout: ClassVar[Layout]
+    def start(self, rows: DataFrame | Table, pause_seconds: float | None = None) -> StreamingQuery:
+        """Follow a stream, or the rows added to a table, from where the last run stopped.
 
-    def start(self, rows: DataFrame, pause_seconds: float | None = None) -> StreamingQuery:
-        """Follow the stream ``rows``, from where the last run stopped. Without a pause, end once caught up."""
+        Without a pause, end once caught up.
+        """
 
         def write(arrivals: DataFrame, batch: Batch) -> None:
+            arrivals = rows.arrivals(arrivals, batch) if isinstance(rows, Table) else arrivals
             self.update(arrivals, self.result(arrivals.sparkSession), batch)
 
-        return start_stream(rows, self.folder, write, pause_seconds)
+        return start_stream(rows.commits() if isinstance(rows, Table) else rows, self.folder, write, pause_seconds)
 
-    def catch_up(self, rows: DataFrame) -> DataFrame:
-        """Process everything that has arrived on the stream ``rows``, and return the result."""
+    def catch_up(self, rows: DataFrame | Table) -> DataFrame:
+        """Process everything that has arrived, and return the result."""
         self.start(rows).awaitTermination()
-        return self.read(rows.sparkSession)
-
-    def result(self, spark: SparkSession) -> Table:
-        """The result table."""
-        return Table(spark, f"{self.folder}/result", self.layout)
+        return self.read(rows.spark if isinstance(rows, Table) else rows.sparkSession)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The result as of the last finished batch."""
-        return self.result(spark).read().select(*self.layout.schema.names)
+        return self.result(spark).read().drop("cell")
 
     @abstractmethod
-    def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
-        """Apply a batch. After a stop it is applied again, so every write must carry ``batch``."""
-
-
-class LiveAggregate(LiveTable):
-    """A live table that is a streaming aggregation by ``keys``. Spark's state holds one row per result row."""
-
-    keys: ClassVar[list[str]]
-
-    def start(self, rows: DataFrame, pause_seconds: float | None = None) -> StreamingQuery:
-        spark = rows.sparkSession
-
-        def write(changed: DataFrame, batch: Batch) -> None:
-            # The state moves on only if a batch is computed in full, also one that the table has already.
-            # Its own session has adaptive execution off, so the rest of the work leaves it.
-            self.update(materialise(changed, into=spark), self.result(spark), batch)
-
-        return start_stream(self.aggregate(rows), self.folder, write, pause_seconds, mode="update")
+    def result(self, spark: SparkSession) -> Table:
+        """The result table."""
 
+    @abstractmethod
     def update(self, arrivals: DataFrame, result: Table, batch: Batch) -> None:
-        result.upsert(arrivals, self.keys, batch=batch)
+        """Apply a batch. After a stop it is applied again, so every write must carry ``batch``."""
 
-    @abstractmethod
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        """The streaming aggregation."""
+    def _table(self, spark: SparkSession, name: str, schema: StructType, time: str | None, key: str) -> Table:
+        return Table(spark, f"{self.folder}/{name}", CellLayout(schema, time, key=key, buckets=self.buckets))

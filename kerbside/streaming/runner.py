@@ -1,11 +1,13 @@
 """Starting a stream whose micro-batches are written to stored tables exactly once."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.scale.scratch import scratch_scope
+from kerbside.sources.files import Storage
 from kerbside.sources.tables import Batch
 
 
@@ -35,3 +37,19 @@ def start_stream(
     if pause_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{int(pause_seconds * 1000)} milliseconds").start()
+
+
+def listed_files(spark: SparkSession, folder: str, batch: Batch) -> DataFrame:
+    """The ``path`` of every file, empty or not, in a batch of the single file stream that was started in ``folder``.
+
+    They are taken from the stream's checkpoint, since listing the source again would cost more as it fills.
+    """
+    storage, checkpoint = Storage(spark, folder), f"{folder}/_checkpoint"
+
+    def last_entry(number: int) -> int:
+        return json.loads(storage.read_text(f"{checkpoint}/offsets/{number}").splitlines()[-1])["logOffset"]
+
+    entries = range(last_entry(batch.number - 1) + 1 if batch.number else 0, last_entry(batch.number) + 1)
+    logs = [f"{checkpoint}/sources/0/{entry}{ending}" for entry in entries for ending in ("", ".compact")]
+    files = spark.read.schema("path STRING, batchId LONG").json(list(filter(storage.exists, logs)))
+    return files.where(f"batchId >= {entries.start}").select("path").distinct()

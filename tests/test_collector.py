@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from kerbside.plans.ingest import ingest_polls
 from kerbside.queries import streams
 from kerbside.schemas import POLL, PROVENANCE, REPORT
-from kerbside.sources.inputs import stream_parquet
+from kerbside.sources.inputs import read_poll_files, stream_parquet, stream_poll_files
 from kerbside.streaming.collector import FeedCollector
 from tests.comparing import assert_same_rows, records
 from tests.made_up import activity, payload, poll, write_file
@@ -105,6 +106,28 @@ def test_an_older_or_failed_poll_leaves_the_snapshot(spark, tmp_path):
     assert not (tmp_path / "out/locations").exists() and not (tmp_path / "out/published").exists()
 
 
+@pytest.mark.parametrize("batch_ingest_first", [False, True])
+def test_empty_and_misnamed_files_are_quarantined_and_nothing_is_doubled(spark, tmp_path, batch_ingest_first):
+    landing, collector = tmp_path / "in box", FeedCollector(str(tmp_path / "out"), store=True, pause_seconds=None)
+    (landing / "feed=OPA").mkdir(parents=True)
+    good = payload(activity())
+    for files in ({"1.xml": good, "2.xml": "", "3 (copy).xml": good, "../4.xml": ""}, {"5.xml": ""}):
+        for name, content in files.items():
+            (landing / "feed=OPA" / name).write_text(content)
+        if batch_ingest_first:
+            tables = [collector.table(spark, name) for name in ("locations", "quarantine")]
+            ingest_polls(read_poll_files(spark, str(landing)), *tables)
+            assert tables[1].read().count() == len(list(landing.rglob("*.xml"))) - 1
+        collector.start(stream_poll_files(spark, str(landing))).awaitTermination()
+
+    assert_same_rows(collector.table(spark, "locations").read().select("id", "poll_id"), [(1, 1)])
+    quarantine = collector.table(spark, "quarantine").read()
+    refused = quarantine.selectExpr("poll_id", "reason", "substring_index(path, '/', -1)")
+    strays = [(None, "bad_name", "3%20(copy).xml"), (None, "bad_name", "4.xml")]
+    assert_same_rows(refused, [(2, "bad_document", None), (5, "bad_document", None), *strays])
+    assert_same_rows(collector.status(spark).select("feed", "polls", "failed_polls"), [("OPA", 3, 2)])
+
+
 def test_keeps_running_until_stopped(spark, tmp_path):
     (tmp_path / "in").mkdir()
     collector = FeedCollector(str(tmp_path / "out"), pause_seconds=0.2)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbside import cli
 from kerbside.operators.journeys import locations_to_journeys
-from kerbside.plans import exports, ingest, maintenance
+from kerbside.operators.reports import ReportPeriod
+from kerbside.plans import exports, ingest, maintenance, nightly
 from kerbside.plans import summaries as summary_jobs
 from kerbside.schemas import LOCATION, POLL, STORED_SUMMARY, SUMMARY
 from kerbside.sources.inputs import Inputs
@@ -130,15 +131,51 @@ def test_compacting_again_leaves_the_same_table(spark, locations):
         assert_same_rows(locations.read().select("id", "poll_id"), [(1, 9), (3, 9), (5, None)])
 
 
-def test_compaction_frees_no_id_and_forgets_no_surviving_poll(spark, locations, tmp_path):
+def test_compaction_frees_no_id_and_forgets_no_poll(spark, locations, tmp_path):
     quarantine = Table(spark, str(tmp_path / "quarantine"), QUARANTINE)
     polls = [poll(1, payload(activity())), poll(2, payload(activity())), poll(3, payload(activity(report(1, 30))))]
     ingest.ingest_polls(frame(spark, polls[:2], POLL), locations, quarantine)
     maintenance.compact_locations(frame(spark, []), locations)
-    ingest.ingest_polls(frame(spark, [polls[0], polls[2]], POLL), locations, quarantine)
+    ingest.ingest_polls(frame(spark, polls, POLL), locations, quarantine)
     assert_same_rows(locations.read().select("id", "poll_id"), [(1, 1), (3, 3)])
 
 
+def test_archiving_survives_a_stop_at_every_step(spark, locations, summaries, tmp_path):
+    archive = Table(spark, str(tmp_path / "archive"), LOCATIONS)
+    undated = report(4, origin_aimed_departure_time=None, timestamp=None)
+    locations.append(frame(spark, [report(1), report(2, 30), report(3, departs=datetime(2024, 2, 23)), undated]))
+    for stop in ("/archive/", "/summaries/", "/locations/_manifests"):
+        with stopped_before(stop):
+            maintenance.archive_old_reports(locations, summaries, archive, date(2024, 2, 26), keep_days=3)
+        assert locations.read().count() == 4
+    for late in ([], [report(5, 60)]):
+        locations.append(frame(spark, late))
+        maintenance.archive_old_reports(locations, summaries, archive, date(2024, 2, 26), keep_days=3)
+    assert_same_rows(locations.read().select("id"), [(3,), (4,)])
+    assert_same_rows(archive.read().select(*LOCATION.names), frame(spark, [report(1), report(2, 30), report(5, 60)]))
+    assert_same_rows(summaries.read().select("id", "num_points"), [(1, 2)])
+
+
+def test_nothing_is_removed_unless_the_archive_holds_it(spark, locations, summaries, tmp_path):
+    archive = Table(spark, str(tmp_path / "archive"), LOCATIONS)
+    archive.append(frame(spark, [report(1, line_ref="other")]))
+    locations.append(frame(spark, [report(1)]))
+    with pytest.raises(RuntimeError, match="none was removed"):
+        maintenance.archive_old_reports(locations, summaries, archive, date(2024, 3, 1), keep_days=3)
+    assert locations.read().count() == 1
+
+
+def test_a_report_compressed_by_many_tasks_is_one_json_file(spark, inputs, tmp_path, configure):
+    period, documents = ReportPeriod(date(2024, 2, 23)), []
+    for coalesce in ("true", "false"):
+        configure("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+        nightly.publish_daily_report(inputs.summaries, str(tmp_path), period)
+        documents.append((tmp_path / nightly.REPORT_NAME).read_bytes())
+    whole, in_parts = (json.loads(gzip.decompress(document)) for document in documents)
+    assert whole == in_parts and documents[1].count(documents[1][:10]) == 4
+    assert nightly.read_daily_report(spark, str(tmp_path)).count() == len(whole["detailed"] + whole["summary"])
+
+
 def test_tracks_are_geojson_and_replace_the_earlier_export(spark, tmp_path):
     for trip in ("old", "new"):
         rows = [
@@ -164,6 +201,7 @@ def test_command_line_from_xml_files_to_the_published_report(spark, tmp_path, ca
     cli.main(["load", home, history, journeys])
     cli.main(["collect", home, str(landing.parent), "--store", "--once"])
     cli.main(["compact", home])
+    cli.main(["live", home, "last-positions", "--once"])
     cli.main(["summarise", home, "--previous-day", "--run-date", "2024-02-23"])
     cli.main(["summarise", home, "--publish-to", str(tmp_path / "www"), "--run-date", "2024-02-25"])
     cli.main(["superseded", home])
@@ -173,4 +211,6 @@ def test_command_line_from_xml_files_to_the_published_report(spark, tmp_path, ca
         ("2024-02-22T08:00:00", 0.5)
     ]
     assert [(entry["hour_num"], entry["num_journeys"]) for entry in document["summary"]] == [(8, 2)]
-    assert capsys.readouterr().out.count("/locations/write=") == 2
+    superseded = capsys.readouterr().out
+    assert superseded.count("/locations/write=") == 2
+    assert all(f"/{table}/_manifests/" in superseded for table in ("feeds", "poll_ledger", "last-positions/result"))

@@ -1,14 +1,23 @@
 """Live tables end up the same however their rows arrive, and wherever they are stopped."""
 
+from datetime import timedelta
+from itertools import product
+from unittest.mock import patch
+
 import pytest
 
+from kerbside.operators.journeys import locations_to_journeys
+from kerbside.operators.reports import line_hour_report
+from kerbside.plans.maintenance import compact_locations
 from kerbside.queries import streams
 from kerbside.sources.inputs import Inputs, stream_parquet
+from kerbside.sources.tables import LOCATIONS, Table
 from kerbside.streaming.fleet import DistinctReports, LastKnownPositions, VehicleSessions
 from kerbside.streaming.journeys import JourneySummaries, OverrunAlerts, SignalGaps, usual_running_times
 from kerbside.streaming.lines import LineActivity, LineHourReport
+from kerbside.streaming.reporting import LiveReporting
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import SCHEMAS, report, write_file, write_inputs
+from tests.made_up import DEPARTS, SCHEMAS, activity, frame, payload, poll, report, summary, write_file, write_inputs
 from tests.stopping import stopped_before
 
 STATEMENTS = {
@@ -47,3 +56,61 @@ def test_a_late_repeat_with_a_lower_id_withdraws_another_journeys_summary(spark,
     assert job.catch_up(stream_parquet(spark, str(tmp_path / "in"), schema)).count() == 1
     write_file(tmp_path / "in/b.parquet", [report(1, 0, vehicle_journey_ref="J2")], schema)
     assert job.catch_up(stream_parquet(spark, str(tmp_path / "in"), schema)).count() == 0
+
+
+@pytest.mark.parametrize("kind", STATEMENTS)
+def test_one_new_row_reads_and_writes_one_cell_of_each_table(spark, tmp_path, kind):
+    def row(number: int, hour: int, line: str, seconds: int) -> dict:
+        departs = DEPARTS + timedelta(hours=hour)
+        if kind is LineHourReport:
+            return summary(number, departs.replace(minute=0), line_ref=line)
+        return report(number, seconds, departs=departs, line_ref=line, vehicle_ref=line)
+
+    usual = [summary(number, DEPARTS, line_ref=line, time_total_hrs=0.01) for number, line in enumerate("12345")]
+    arguments = [usual_running_times(frame(spark, usual, SCHEMAS["journey_summary"]))] if kind is OverrunAlerts else []
+    job = kind(str(tmp_path / "job"), *arguments, buckets=4)
+    schema = SCHEMAS["journey_summary" if kind is LineHourReport else "bus_location"]
+
+    def deliver(name: str, rows: list[dict]) -> set:
+        write_file(tmp_path / "in" / name, rows, schema)
+        job.start(stream_parquet(spark, str(tmp_path / "in"), schema)).awaitTermination()
+        return set(tmp_path.glob("job/*/write=*/cell=*"))
+
+    day = deliver("a.parquet", [row(n, *parts) for n, parts in enumerate(product(range(3), "12345", (0, 600)))])
+    with patch.object(Table, "_read_folders", autospec=True, side_effect=Table._read_folders) as reads:
+        written = deliver("b.parquet", [row(99, 1, "3", 300)]) - day
+    read = {tmp_path / table.path / folder for (table, folders), _ in reads.call_args_list for folder in folders}
+    assert read and written and len({cell.name for cell in read | written}) == 1 < len({cell.name for cell in day})
+
+
+def test_a_live_table_sees_each_row_of_a_stored_table_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbside.sources.tables.MERGED_FOLDERS", 2)
+    locations, job = Table(spark, str(tmp_path / "locations"), LOCATIONS), VehicleSessions(str(tmp_path / "job"))
+    locations.append(frame(spark, [report(number, 900 * number) for number in range(1, 13)]))
+    assert_same_rows(job.catch_up(locations).select("reports"), [(12,)])
+    for number in (13, 14):
+        locations.append(frame(spark, [report(number, 5400)]))
+    compact_locations(frame(spark, [report(15, 900 * 13)]), locations)
+    assert_same_rows(job.catch_up(locations).select("reports"), [(15,)])
+
+
+def test_the_live_report_is_corrected_across_stops_and_compaction(spark, tmp_path):
+    job = LiveReporting(str(tmp_path / "job"))
+    job.locations(spark).append(frame(spark, [report(1, 30), report(2, 60)]))
+    fixes = [report(0, 90), report(0, 0, direction_ref="OUTBOUND"), report(0, 360)]
+
+    def catch_up() -> None:
+        job.start(stream_parquet(spark, str(tmp_path / "in"), SCHEMAS["feed_polls"])).awaitTermination()
+
+    for number, (fix, stop) in enumerate(zip(fixes, ("/locations/", "/summaries/", "/report/"))):
+        polls = [poll(2 * number, payload(activity(fix), activity(fix))), poll(2 * number + 1, "<cut")]
+        write_file(tmp_path / f"in/{number}.parquet", polls, SCHEMAS["feed_polls"])
+        with stopped_before(stop):
+            catch_up()
+    compact_locations(frame(spark, []), job.locations(spark))
+    catch_up()
+    figures = job.report(spark).select("direction_ref", "num_journeys", "time_total_hrs_min")
+    assert_same_rows(figures, [("OUTBOUND", 1, 0.1)])
+    assert_same_rows(job.summaries(spark), locations_to_journeys(job.locations(spark).read()))
+    assert_same_rows(job.report(spark), line_hour_report(job.summaries(spark)))
+    assert job.locations(spark).highest_id == 8

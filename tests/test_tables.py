@@ -11,8 +11,8 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from kerbside.scale.scratch import materialise, scratch_scope, shared_folder
 from kerbside.schemas import LOCATION
 from kerbside.sources.database import Database, to_database_types
-from kerbside.sources.files import replacing_folder
-from kerbside.sources.tables import LOCATIONS, SUMMARIES, Batch, ConcurrentChangeError, Table
+from kerbside.sources.files import Storage, replacing_folder
+from kerbside.sources.tables import LOCATIONS, SUMMARIES, Batch, ConcurrentChangeError, Table, superseded_paths
 from tests.comparing import assert_same_rows
 from tests.made_up import DEPARTS, frame, report
 from tests.stopping import stopped_before
@@ -59,12 +59,29 @@ def test_a_repeated_batch_is_ignored(spark, table):
     assert ids(table) == [1, 2, 3, 4, 6]
 
 
-def test_many_appends_are_merged_into_few_folders(spark, table, monkeypatch):
-    monkeypatch.setattr("kerbside.sources.tables.MAX_EXTRA_FOLDERS", 2)
-    for number in (4, 5, 6, 6):
-        table.append(frame(spark, [report(number)]), Batch("a", number))
-    assert ids(table) == [1, 2, 3, 4, 5, 6]
-    assert len(table.read().inputFiles()) == 3
+def test_appends_are_merged_but_merged_data_is_left_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("kerbside.sources.tables.MERGED_FOLDERS", 2)
+    files = [set(table.read().inputFiles())]
+    for numbers in ((4, 5, 6, 7, 7), (8, 9, 10, 11)):
+        for number in numbers:
+            table.append(frame(spark, [report(number)]), Batch("a", number))
+        files.append(set(table.read().inputFiles()))
+    assert ids(table) == list(range(1, 12))
+    assert files[0] < files[1] < files[2] and list(map(len, files)) == [3, 4, 5]
+
+
+def test_opening_a_table_does_not_list_its_manifests(spark, table, monkeypatch):
+    monkeypatch.setattr("kerbside.sources.manifests.POINTER_INTERVAL", 3)
+    for number in (4, 5):
+        table.append(frame(spark, [report(number)]))
+    with patch.object(Storage, "_sorted_listing", side_effect=AssertionError):
+        assert ids(table) == [1, 2, 3, 4, 5]
+
+
+def test_looking_for_ids_opens_only_folders_that_may_hold_them(spark, table):
+    unseen = table.unseen(frame(spark, [report(1), report(-7), report(900)]), "id")
+    assert sorted(row.id for row in unseen.collect()) == [-7, 900]
+    assert unseen.inputFiles() == table.read([DEPARTS.date()]).inputFiles()
 
 
 def test_concurrent_changes_merge_unless_they_collide(spark, table):
@@ -85,7 +102,7 @@ def test_two_jobs_cannot_give_out_the_same_id(spark, table):
 def test_superseded_paths_are_not_needed(spark, table, tmp_path):
     table.replace(frame(spark, [report(4)]), [DEPARTS.date()])
     table.replace(frame(spark, [report(5)]), [DEPARTS.date()])
-    unused = set(table.superseded())
+    unused = set(superseded_paths(spark, str(tmp_path)))
     assert sum("write=" in path for path in unused) == 2
     shutil.copytree(table.path, tmp_path / "copy", ignore=lambda at, names: [n for n in names if f"{at}/{n}" in unused])
     assert ids(Table(spark, str(tmp_path / "copy"), LOCATIONS)) == [2, 3, 5]
