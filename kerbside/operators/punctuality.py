@@ -17,12 +17,11 @@ LEFT_METRES = 100
 EARLY_SECONDS, LATE_SECONDS = -60, 300
 
 
-def _departures(locations: DataFrame, attributes: Sequence[str], **measures: str) -> DataFrame:
+def journey_departures(locations: DataFrame, attributes: Sequence[str], **measures: str) -> DataFrame:
     """One row per journey with ``left_at`` and ``delay_secs``, besides the given attributes and measures."""
     reports = journey_reports(locations).scan(TIME_ORDER, start=group_first("struct(vehicle_lat, vehicle_lon)"))
     metres = geodesic_metres("start.vehicle_lat", "start.vehicle_lon", "vehicle_lat", "vehicle_lon")
-    # Asking what is near, not what is far, counts the null distance to the other side of the earth as far.
-    reports = reports.with_columns(away_at=F.when(metres <= LEFT_METRES, None).otherwise(F.col("timestamp")))
+    reports = reports.with_columns(away_at=F.when(metres > LEFT_METRES, F.col("timestamp")))
     journeys = describe_journeys(reports, attributes, left_at="min(away_at)", **measures)
     return journeys.drop("num_reports").withColumn("delay_secs", seconds_between(DEPARTURE, "left_at"))
 
@@ -31,7 +30,7 @@ def departure_punctuality(locations: DataFrame) -> DataFrame:
     """When each journey first got ``LEFT_METRES`` from where it began, against its scheduled departure."""
     status = f"""CASE WHEN delay_secs IS NULL THEN 'not_seen_leaving' WHEN delay_secs < {EARLY_SECONDS} THEN 'early'
                       WHEN delay_secs > {LATE_SECONDS} THEN 'late' ELSE 'on_time' END"""
-    journeys = _departures(locations, ["operator_ref", "line_ref", "origin_ref", DEPARTURE])
+    journeys = journey_departures(locations, ["operator_ref", "line_ref", "origin_ref", DEPARTURE])
     return journeys.withColumn("status", F.expr(status))
 
 
@@ -53,7 +52,7 @@ def knock_on_delays(locations: DataFrame) -> DataFrame:
 
     A large ``inherited_secs`` points to a timetable with too little recovery time, not to the terminal.
     """
-    journeys = _departures(locations, [*VEHICLE, DEPARTURE, "timestamp"], ended_at="max(timestamp)")
+    journeys = journey_departures(locations, [*VEHICLE, DEPARTURE, "timestamp"], ended_at="max(timestamp)")
     chained = Grouped.by(journeys.dropna(subset=VEHICLE), VEHICLE, costly=True).scan(
         ["timestamp", JOURNEY], before=previous(f"struct({JOURNEY} AS journey, ended_at)")
     )

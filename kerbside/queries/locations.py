@@ -208,6 +208,31 @@ COMPACT_LOCATIONS_SQL = f"""WITH {sql.reports(sql.WITH_LATE_REPORTS)}
     FROM (SELECT *, id > min(id) OVER (PARTITION BY {sql.REPEAT_KEY}) AS is_repeat FROM reports) GROUP BY 1"""
 
 
+def archive_old_reports(
+    spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 1), keep_days: int = 3
+) -> DataFrame:
+    """Summarise and archive the old reports in copies of the stored tables, and describe those by date."""
+    inputs = Inputs(spark, data_dir)
+    locations, summaries = table_copy(inputs.locations, LOCATIONS), table_copy(inputs.summaries, SUMMARIES)
+    archive = new_table(spark, LOCATIONS)
+    maintenance.archive_old_reports(locations, summaries, archive, run_date, keep_days)
+    return maintenance.describe_archiving(locations, summaries, archive)
+
+
+ARCHIVE_OLD_REPORTS_SQL = f"""WITH {sql.computed()}, {sql.STORED},
+    fresh AS (FROM computed WHERE hour < '2024-02-27'),
+    totals AS (
+        SELECT hour::DATE AS report_date, count(*) AS summaries, sum(dist_total_miles) AS miles
+        FROM (SELECT hour, dist_total_miles FROM fresh
+              UNION ALL SELECT hour, dist_total_miles FROM stored ANTI JOIN fresh USING (journey_date_line_ref))
+        GROUP BY 1),
+    days AS (
+        SELECT coalesce(departure, timestamp)::DATE AS report_date, count(*) AS all_rows FROM reports GROUP BY 1)
+    SELECT report_date, if(report_date < '2024-02-27', 0, all_rows) AS live_rows, all_rows - live_rows AS archived_rows,
+           coalesce(summaries, 0) AS num_summaries, coalesce(miles, 0) AS total_miles
+    FROM days LEFT JOIN totals USING (report_date)"""
+
+
 def extract_operator_locations(
     spark: SparkSession,
     data_dir: str,

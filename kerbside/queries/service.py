@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import service, terminals
+from kerbside.operators import service, terminals, timetables
 from kerbside.queries import shared_sql as sql
 from kerbside.sources.inputs import Inputs
 
@@ -83,6 +83,29 @@ MISSING_SERVICE_SQL = f"""WITH {sql.STORED},
     GROUP BY 1, 2, 3 HAVING shortfall > 0"""
 
 
+def infer_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's weekly timetable, from the departures that recur."""
+    return timetables.infer_timetable(Inputs(spark, data_dir).summaries)
+
+
+INFER_TIMETABLE_SQL = f"""WITH {sql.STORED},
+    trips AS (
+        SELECT *, regexp_extract(journey_date_line_ref, pattern, 1) AS operator_ref, isodow(hour)::INT AS weekday,
+               strftime(hour, '%H:') || regexp_extract(journey_date_line_ref, pattern, 2) AS departure_time
+        FROM (SELECT *, '(?s)^(.*?)_' || strftime(hour, '%Y-%m-%dT%H') || ':([0-5][0-9])' AS pattern FROM stored)
+        WHERE {sql.HAS_ROUTE} AND regexp_matches(journey_date_line_ref, pattern)),
+    slots AS (
+        SELECT operator_ref, {sql.ROUTE}, weekday, departure_time, count(DISTINCT hour::DATE) AS days_run,
+               days_recorded, 60 * median(time_total_hrs) AS run_mins
+        FROM (SELECT *, count(DISTINCT hour::DATE) OVER (PARTITION BY operator_ref, line_ref, weekday) AS days_recorded
+              FROM trips)
+        GROUP BY ALL)
+    SELECT *, date_diff('minute', lag((departure_time || ':00')::TIME) OVER day, (departure_time || ':00')::TIME)::INT
+              AS headway_mins
+    FROM slots WHERE days_run >= 2 AND days_run > days_recorded / 2
+    WINDOW day AS (PARTITION BY operator_ref, {sql.ROUTE}, weekday ORDER BY departure_time)"""
+
+
 def runtime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journeys whose duration is far from normal for their route."""
     return service.runtime_outliers(Inputs(spark, data_dir).summaries)

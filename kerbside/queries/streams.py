@@ -12,6 +12,7 @@ from kerbside.streaming.collector import FeedCollector
 from kerbside.streaming.fleet import DistinctReports, LastKnownPositions, VehicleSessions, combine_deliveries
 from kerbside.streaming.journeys import JourneySummaries, OverrunAlerts, SignalGaps, usual_running_times
 from kerbside.streaming.lines import LineActivity, LineHourReport
+from kerbside.streaming.reporting import LiveReporting
 
 _BOTH_DELIVERIES = "(SELECT *, 0 AS delivery FROM bus_location UNION ALL SELECT *, 1 FROM late_location)"
 
@@ -47,6 +48,14 @@ def run_feed_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return _collect(spark, data_dir, store=True, publish=True).status(spark)
 
 
+def run_live_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line-by-hour report after the polls have been streamed into a copy of the stored reports."""
+    job = LiveReporting(scratch_path(spark, "live"))
+    job.locations(spark).append(Inputs(spark, data_dir).locations)
+    job.start(_streams(spark, data_dir).polls).awaitTermination()
+    return job.report(spark)
+
+
 def stream_dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position of the live and the late delivery once."""
     inputs = _streams(spark, data_dir)

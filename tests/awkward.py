@@ -164,6 +164,8 @@ def _summaries(random: Random, reports: list[dict]) -> list[dict]:
         row = summary(
             5 * number, hour, direction_ref=random.choice(["INBOUND", "inbound"]), **names, **route, **measures | counts
         )
+        if number % 7:
+            row[schemas.JOURNEY] = f"OP_A_{hour:%Y-%m-%dT%H}:{('05', '05', '40', '05', '60')[number % 5]}_{number}"
         nullable = [name for name in row if name not in ("id", "hour", "line_ref", schemas.JOURNEY)]
         rows.append(row | {random.choice(nullable): None})
 
