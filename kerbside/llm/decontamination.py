@@ -58,6 +58,7 @@ def find_contamination(
     A match has ``similarity``, ``item_id``, ``first_word`` and ``n_words``; of equally good windows it is the first.
     Words are runs of letters and digits, whatever their case, and windows are cut short at the ends of a text.
     A null text, and a text or item shorter than a shingle, matches nothing. Repeated items count once.
+    Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
 
     Tasks hold an index of about ``index_bytes`` of items at most. A larger benchmark is dealt at random into parts
     of that size, each with its own shingle weights and its own pass over the documents.

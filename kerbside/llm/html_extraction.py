@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import carry, once, restore, settle, text_function, typed
-from kerbside.llm.html_tokens import ARTICLE, HEADLINE, Block, Page
+from kerbside.llm.html_tokens import ARTICLE, HEADLINE, MAIN, Block, Page
 from kerbside.llm.url_filter import url_host
 
 _TOLERATED_BREAKS = 0.05
@@ -68,7 +68,8 @@ class Template:
 
     def main_text(self, page: Page) -> str:
         """The blocks of the page's article that are not part of the template, one per line."""
-        blocks = [block for block in page.blocks if block.marks & ARTICLE] or self._in_prose_slots(page)
+        article, main = ([block for block in page.blocks if block.marks & mark] for mark in (ARTICLE, MAIN))
+        blocks = article or main or self._in_prose_slots(page)
         own = [block for block in blocks if block.marks & HEADLINE or page.tokens[block.position] not in self.places]
         # On a site of copies the article itself looks like a template, and then outweighs what varies.
         if 2 * sum(len(block.text) for block in own) <= sum(len(block.text) for block in blocks):
@@ -128,7 +129,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     and blocks are joined by line breaks.
 
     ``templates`` are by default deduced from ``pages``. A page without one, because its ``url`` has no host or the
-    host too few pages, is a single slot. Null or empty ``html`` gives an empty text.
+    host too few pages, is a single slot. Null or empty ``html`` gives an empty text, and repeated rows get the same.
+    Pages of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
     templates = deduce_templates(pages) if templates is None else templates
     sited = carry(pages, url="string", html="string").withColumn("host", url_host(F.col("url")))
@@ -186,7 +188,7 @@ def _templates(hosts: pa.Array, templates: pa.Array) -> Iterator[Template]:
 def _outlines(htmls: pa.Array) -> pa.Array:
     """Per page and token: the token, whether it is its first occurrence, and its ``_prose`` (null for a tag)."""
     outlines = []
-    for page in map(Page, htmls.to_pylist()):
+    for page in map(Page.of, htmls.to_pylist()):
         firsts, prose = {}, [None] * len(page.tokens)
         for block in page.blocks:
             prose[block.position] = _prose(block)
@@ -213,4 +215,4 @@ def _prose_by_slot(hosts: pa.Array, templates: pa.Array, tokens: pa.Array, prose
 
 def _main_texts(htmls: pa.Array, hosts: pa.Array, templates: pa.Array) -> pa.Array:
     pages = zip(_templates(hosts, templates), htmls.to_pylist())
-    return pa.array([template.main_text(Page(html)) for template, html in pages], pa.string())
+    return pa.array([template.main_text(Page.of(html)) for template, html in pages], pa.string())

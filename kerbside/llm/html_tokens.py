@@ -21,6 +21,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LAYOUT_SWITCH = re.compile(r"\b(?:(?:has|with|no|tag|category)[-_]\S*|[a-z]++-(?:open|closed|enabled|disabled)\b)")
+# Eight digits of a character reference tell as much as thousands, which Python refuses to convert.
+_ENDLESS_NUMBER = re.compile("&#0*([0-9]{8})[0-9]*")
 _LETTERS = re.compile("[a-z]+")
 
 # Elements by what they do in HTML: start a new block, have no end tag, or end the open siblings named.
@@ -44,11 +46,12 @@ _FURNITURE_ROLES = frozenset(
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination "
-    "popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "popup promo related replies responses share sharing sidebar social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 
 # What an element says about the text in it.
-FURNITURE, ARTICLE, HEADLINE, _HEADING, _HEADER, _LINK = (1 << bit for bit in range(6))
+ARTICLE, MAIN, HEADLINE, _FURNITURE, _HEADING, _HEADER, _LINK = (1 << bit for bit in range(7))
 
 
 class Block(NamedTuple):
@@ -68,14 +71,24 @@ class _Element(NamedTuple):
 
 
 class Page:
-    """The ``tokens`` and text ``blocks`` of an HTML document, in order."""
+    """The ``tokens`` and text ``blocks`` of an HTML document, in order. Text that is marked as furniture is left out.
 
-    def __init__(self, html: str | None):
+    The elements named as ``trusted`` are not furniture merely because a wrapper around them seems to be.
+    """
+
+    @classmethod
+    def of(cls, html: str | None) -> "Page":
+        """Read a page. Articles in furniture are teasers or comments, unless there is nothing else."""
+        page = cls(html or "", trusted=("main",))
+        return page if page.blocks else cls(html or "", trusted=("main", "article"))
+
+    def __init__(self, html: str, trusted: tuple[str, ...]):
+        self._trusted = trusted
         self.tokens: list[int] = []
         self.blocks: list[Block] = []
         self._stack, self._open = [_Element("", 0, 0, "")], Counter()
         self._texts, self._link_chars, self._marks = [], 0, 0
-        parts = _MARKUP.split(html or "")
+        parts = _MARKUP.split(html)
         for text, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 self._read(text)
@@ -90,9 +103,10 @@ class Page:
 
     def _read(self, text: str) -> None:
         marks = self._stack[-1].marks
-        if marks & FURNITURE or marks & _HEADER and not (marks & ARTICLE and marks & _HEADING):
+        if marks & _FURNITURE or marks & _HEADER and not (marks & (ARTICLE | MAIN) and marks & _HEADING):
             return
-        text = unescape(text)
+        if "&" in text:
+            text = unescape(_ENDLESS_NUMBER.sub(r"&#\1", text))
         self._texts.append(text)
         self._marks |= marks
         if marks & _LINK:
@@ -120,8 +134,7 @@ class Page:
         if name in _BLOCKS:
             path, block = _token(path, label), name
             self.tokens.append(path)
-        # Whatever a wrapper is called, the main element in it is not furniture.
-        self._stack.append(_Element(name, path, marks if name == "main" else marks | inherited, block))
+        self._stack.append(_Element(name, path, marks if name in self._trusted else marks | inherited, block))
         self._open[name] += 1
 
     def _leave(self, name: str) -> None:
@@ -140,8 +153,9 @@ def _token(path: int, label: str) -> int:
 def _describe(name: str, attributes: str) -> tuple[str, int]:
     """The label that tells an element from its siblings, and its marks."""
     marks = (
-        FURNITURE * (name in _FURNITURE_ELEMENTS)
-        | ARTICLE * (name in ("article", "main"))
+        _FURNITURE * (name in _FURNITURE_ELEMENTS)
+        | ARTICLE * (name == "article")
+        | MAIN * (name == "main")
         | HEADLINE * (name == "h1")
         | _HEADING * (name in _HEADINGS)
         | _HEADER * (name == "header")
@@ -156,7 +170,7 @@ def _describe(name: str, attributes: str) -> tuple[str, int]:
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     invisible = hidden or _INVISIBLE_STYLE.search(values.get("style", ""))
     if invisible or values.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words):
-        marks |= FURNITURE
-    if values.get("role") in ("main", "article") or values.get("itemprop") == "articlebody":
+        marks |= _FURNITURE
+    if values.get("role") == "article" or values.get("itemprop") == "articlebody":
         marks |= ARTICLE
-    return ".".join([name, *words[:1]]), marks | _HEADER * ("header" in words)
+    return ".".join([name, *words[:1]]), marks | MAIN * (values.get("role") == "main") | _HEADER * ("header" in words)

@@ -91,6 +91,7 @@ class LanguageModel:
 
         Also added are ``n_tokens``, ``n_known`` (those seen in training) and, for comparison, ``base_score``: the
         log10 probability under unigram counts plus one. A null or empty text consists of the end token.
+        Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
         """
         work = carry(docs, doc_id="long", text="string").withColumn("row", row_key())
         rare_tokens = text_function(partial(_rare_tokens, self.common), "array<long>")

@@ -35,18 +35,25 @@ _KIND_NAME = f"array({', '.join(repr(kind.name) for kind in KINDS)})[span.kind]"
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The estimated reliability of each labeler, and the weights of the kinds, the votes and the shapes."""
+    """The estimated reliability of each labeler, and the weights of the ``_features`` of a candidate."""
 
     reliabilities: dict[str, float]
     weights: np.ndarray
 
     def log_odds(self, candidate: str) -> str:
         """SQL for the log-odds that a candidate is personal data."""
-        of_kinds, of_votes, of_shapes = np.split(self.weights, [len(KINDS), len(KINDS) + len(LABELERS)])
-        terms = [f"array({', '.join(f'{weight:.9f}D' for weight in of_kinds)})[{candidate}.kind]"]
-        terms += [f"{weight:.9f}D * {candidate}.votes[{place}]" for place, weight in enumerate(of_votes)]
-        terms += [f"{weight:.9f}D * {candidate}.shapes[{place}]" for place, weight in enumerate(of_shapes)]
-        return " + ".join(terms)
+        features = [
+            *[f"int({candidate}.kind = {kind})" for kind in range(len(KINDS))],
+            *[f"{candidate}.votes[{place}]" for place in range(len(LABELERS))],
+            *[f"{candidate}.shapes[{place}]" for place in range(len(SHAPES))],
+            f"int(aggregate({candidate}.votes, 0, (total, vote) -> total + vote) <= 0)",
+        ]
+        return " + ".join(f"{weight:.9f}D * {feature}" for weight, feature in zip(self.weights, features, strict=True))
+
+
+def _features(kind: int, votes: list[int], shapes: list[int]) -> list[float]:
+    """The kind, the votes, the shapes, and whether the candidate lacks a majority."""
+    return [*np.eye(len(KINDS))[kind], *votes, *shapes, sum(votes) <= 0]
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -72,15 +79,15 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from the votes on all candidates of all texts. Without any, labelers count equally."""
     found = typed(docs, text="string").selectExpr(f"inline({candidates()})")
     patterns = sorted(found.groupBy("kind", "votes", "shapes").count().collect())
-    features = np.array([[*np.eye(len(KINDS))[kind], *votes, *shapes] for kind, votes, shapes, _ in patterns])
-    features = features.reshape(-1, len(KINDS) + len(LABELERS) + len(SHAPES))
-    votes, counts = features[:, len(KINDS) : -len(SHAPES)], np.array([count for *_, count in patterns], float)
+    votes = np.array([pattern.votes for pattern in patterns]).reshape(-1, len(LABELERS))
+    counts = np.array([pattern["count"] for pattern in patterns], float)
 
     reliabilities = estimate_reliabilities(votes, counts)
     trust = _log_odds(reliabilities)
     soft_labels = np.where(votes @ trust > 0, sigmoid(votes @ trust), np.minimum(sigmoid(votes @ trust), _BACKGROUND))
-    # Where the corpus has no examples the classifier follows the votes, of which any one outweighs none.
-    prior = np.concatenate([np.full(len(KINDS), -trust.min() / 2), trust, np.zeros(len(SHAPES))])
+    # Where the corpus has no examples, the classifier follows the votes.
+    prior = np.concatenate([np.zeros(len(KINDS)), trust, np.zeros(len(SHAPES)), [_log_odds(_BACKGROUND)]])
+    features = np.array([_features(*pattern[:3]) for pattern in patterns]).reshape(-1, len(prior))
     weights = fit_logistic(features, soft_labels, counts, _RIDGE, prior)
     return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist())), weights)
 
@@ -90,7 +97,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
 
     Matches of the ``BASE_KINDS`` that pass their checks are always there, with ``base`` true. The classifier, by
     default trained on ``docs``, adds spans of the other kinds unless they lie within another span. Spans are ordered
-    by kind as in ``KINDS``, then by start. A null or empty text has none.
+    by kind as in ``KINDS``, then by start. A null or empty text has none, and repeated rows get the same.
+    Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
     by_kind = f"sort_array(transform(spans, span -> named_struct('kind', span.kind, {_PLACE})))"
     named = f"named_struct('kind', {_KIND_NAME}, {_PLACE}, 'base', {_IS_BASE})"

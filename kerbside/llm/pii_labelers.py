@@ -174,7 +174,7 @@ LEARNT_KINDS = [
         "name",
         rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?=\x20\p{{Lu}})(?<!\b{_BEFORE_NAMES})(?:\x20{_CAPITALISED}){{1,2}}",
         needs="true",
-        listed=rf"(?:^|\x20){_GIVEN_NAMES}\x20|\x20{_SURNAMES}\z",
+        listed=rf"(?:^|\x20){_GIVEN_NAMES}\x20(?!.*\b(?:{_NOT_PERSONS}|{_STREETS})\z)|\x20{_SURNAMES}\z",
         harmless=rf"\b(?:{_NOT_PERSONS}|{_STREETS})\b",
         cues="mr mrs ms miss dr prof dear name herr frau madame monsieur",
     ),

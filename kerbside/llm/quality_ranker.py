@@ -61,7 +61,8 @@ class QualityRanker:
         """Add ``score``, from 0 to 1 and rising with strength, and ``accepted``: whether it reaches ``PASS_MARK``.
 
         The score depends on the text alone and is ``PASS_MARK`` at the cut. A text without words, or a null one,
-        scores 0.
+        scores 0. Equal strengths are accepted or rejected together.
+        Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
         """
         ranked = carry(docs, text="string").withColumn("strength", once(self.strength("text")))
         odds_against = F.exp(self.cut - F.col("strength")) * ((1 - PASS_MARK) / PASS_MARK)

@@ -76,7 +76,8 @@ def apply_quality_rules(docs: DataFrame, limits: DataFrame | None = None) -> Dat
     The base rules fail a text of under ``MIN_WORDS`` words, a null or empty one included, or with more than
     ``MAX_REPEAT_PERCENT`` percent repeated words. Any other is kept unless it has outliers; a value on a limit is
     within it. ``limits`` are by default the ``adaptive_limits`` of ``docs`` themselves. A null language or source
-    is a group like any other, and a group that has no limits has no outliers.
+    is a group like any other, and a group that has no limits has no outliers. Repeated rows each count.
+    Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
     limits = adaptive_limits(sketch_signals(docs)) if limits is None else limits
     measured = _with_measures(carry(docs, lang="string", source="string", text="string"))

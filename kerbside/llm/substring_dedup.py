@@ -34,6 +34,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     A null text stays null and has no words. A row without ``doc_id`` has no place in the order: it is left as it
     is and affects no other. Rows with the same ``doc_id`` share their places, so a repeated row is not a
     repetition.
+
+    Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
     if window < 1:
         raise ValueError("window must be at least one word")

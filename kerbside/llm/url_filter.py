@@ -53,6 +53,7 @@ def filter_urls(
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Entries without a host, and rules
     with another verdict, are ignored. A rule's null path is empty, and repeated entries count once.
+    URLs of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
     listed = typed(blocklist, url="string").select(F.concat(F.lit("url "), canonical_url(F.col("url"))).alias("key"))
     entries = listed.dropna().selectExpr("key", "string(NULL) AS rule", "true AS blocks")

@@ -93,6 +93,11 @@ def test_votes_add_spans_and_spare_harmless_lookalikes(spark, classifier):
     assert [row["text"] for row in redacted] == [*REDACTED.values(), *HARMLESS]
 
 
+def test_a_corpus_without_names_does_not_unteach_them(spark, sample_dir):
+    classifier = train_span_classifier(queries.read_table(spark, sample_dir, "documents"))
+    test_votes_add_spans_and_spare_harmless_lookalikes(spark, classifier)
+
+
 def test_no_documents(spark):
     assert in_order(find_personal_data(frame(spark, []))) == []
 

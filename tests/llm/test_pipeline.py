@@ -1,13 +1,14 @@
 """Every stage of the corpus pipeline takes effect. The junk and the address are made up for the tests."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kerbside.scale.scratch import materialise
-from tests.llm.corpus import DOCUMENT, doc, frame, odd_documents, prose, text_of
+from tests.llm.corpus import DOCUMENT, doc, frame, odd_documents, prose, text_of, words_of
 
 ITEM = prose(1000, 30)
 JUNK = range(0, 60, 5)
@@ -32,24 +33,30 @@ def test_each_stage_does_its_own_work_and_no_other(spark, folder):
         doc(101, rows[21]["text"] + " and more"),
         doc(102, text_of(prose(102, 80), ITEM)),
         doc(103, text_of(prose(103, 150), ["someone@mail.example"])),
-        *[row for row in odd_documents() if row["doc_id"] not in (9003, 9004, 9006)],
+        *[row for row in odd_documents() if len(words_of(row["text"])) > 50],
+        doc(104, text_of(prose(104, 80)), None, None) | {"n_chars": None},
     ]
-    docs = frame(spark, rows).withColumns(dict.fromkeys(["accepted", "kept", "contaminated", "copy"], F.lit("extra")))
-    sizes, dropped, ids = [], [], {row["doc_id"] for row in rows}
+    wordless = [row for row in odd_documents() if not words_of(row["text"])]
+    findings = dict.fromkeys(["accepted", "kept", "contaminated", "spans", "copy"], F.lit("extra"))
+
+    def apply(stage, given: list[dict]) -> list[dict]:
+        return stage(spark, frame(spark, given + wordless).withColumns(findings), folder).toArrow().to_pylist()
+
+    def ids(some: list[dict]) -> Counter:
+        return Counter(row["doc_id"] for row in some)
+
+    left, dropped = rows, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialise(stage(spark, docs, folder))
-        assert docs.columns == DOCUMENT.names
-        kept = {row.doc_id: row for row in docs.collect()}
-        sizes.append(docs.count())
-        dropped.append(ids - kept.keys())
-        ids = set(kept)
-    assert dropped == [{*JUNK, 9000, 9001, 9002}, {100, 101}, {102}, set()]
-    assert sizes == [len(rows) - 16, len(rows) - 19, len(rows) - 20, len(rows) - 20]
-    assert kept[103].text.endswith(" [EMAIL]") and kept[103].n_chars == len(kept[103].text)
-    assert kept[21].asDict() == rows[21]
-
-    mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
-    assert {row.doc_id for row in mixed} < ids and max(row["copy"] for row in mixed) > 0
+        result = apply(stage, left)
+        assert list(result[0]) == DOCUMENT.names and ids(result) <= ids(left + wordless)
+        dropped.append(ids(left + wordless) - ids(result))
+        left = [row for row in result if row not in wordless]
+    assert dropped == [Counter(JUNK) + ids(wordless), Counter([100, 101, 9007]), Counter([102]), Counter()]
+    kept = {row["doc_id"]: row for row in left}
+    assert kept[103] == doc(103, text_of(prose(103, 150), ["[EMAIL]"])) and kept[21] == rows[21]
+
+    mixed = apply(corpus_pipeline.STAGES[-1][1], left)
+    assert set(ids(mixed)) < set(ids(left + wordless)) and max(row["copy"] for row in mixed) > 0
 
 
 def test_no_documents(spark, folder):
