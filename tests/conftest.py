@@ -12,6 +12,14 @@ from tests.made_up import write_inputs
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Tests are over before the optimising compiler pays for itself, and Hadoop starts a process for each local file.
+_QUICK_START = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +30,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Tests are over before the optimising compiler pays for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(_QUICK_START),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
