@@ -3,10 +3,11 @@
 Copies of a text are merged first. A bucket, the texts that agree in a band, may still hold a large part of the
 corpus, so its pairs are never listed. Every member is compared with one *leader*, the member that shares the most
 buckets with others, which settles a family of near copies in linear time. Only members that are then still in
-different components are compared with each other, in a salted join where a bitmap rules out most pairs.
+different components are compared with each other, in tiles of bounded size where a bitmap rules out most pairs.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,13 +15,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.frames import carry, once, restore, row_key, settle, struct_array, text_function, text_key, typed
+from kerbside.llm.frames import (
+    carry,
+    once,
+    restore,
+    settle,
+    shuffle_tasks,
+    struct_array,
+    text_function,
+    text_key,
+    typed,
+)
 from kerbside.llm.shingle_sets import ShingleSets
-from kerbside.llm.words import scramble
+from kerbside.llm.words import WHITE_SPACE, expand, run_starts, scramble
 from kerbside.scale.graphs import connected_components
-from kerbside.scale.joins import join_different_owners
+
+TILE_SIDE = 1024
 
 _BITMAP_LONGS = 32
+_PAIRS_AT_ONCE = 4096
+_SIGN_BIT = "shiftleft(1L, 63)"
 
 
 @dataclass(frozen=True)
@@ -61,7 +75,7 @@ class Resemblance:
         return text_function(banded, "n_shingles long, buckets array<long>")(text)
 
     def outline(self, text: str) -> Column:
-        """A struct of the ``size`` and the parity ``bitmap`` of a text's set, for ``may_link``."""
+        """A struct of the ``size`` and the parity ``bitmap`` of a text's set, for ``plausible_pairs``."""
 
         def outlines(texts: pa.Array) -> pa.StructArray:
             sets = ShingleSets.of(texts, self.shingle_words)
@@ -69,11 +83,21 @@ class Resemblance:
 
         return text_function(outlines, "size long, bitmap array<long>")(text)
 
-    def may_link(self, a: str, b: str) -> Column:
-        """False only if two outlines prove that their sets differ in too many shingles."""
-        flipped = " + ".join(f"bit_count({a}.bitmap[{place}] ^ {b}.bitmap[{place}])" for place in range(_BITMAP_LONGS))
-        allowed = f"{100 - self.min_percent} * ({a}.size + {b}.size) DIV {100 + self.min_percent}"
-        return F.expr(f"abs({a}.size - {b}.size) <= {allowed} AND {flipped} <= {allowed}")
+    def plausible_pairs(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The pairs across families in whole, sorted tiles, unless their outlines prove that they differ too much."""
+        tile, side, sizes = (tiles[name].to_numpy() for name in ("tile", "side", "size"))
+        family = tiles["family"].dictionary_encode().indices.to_numpy()
+        bitmaps = tiles["bitmap"].flatten().to_numpy().view(np.uint64).reshape(-1, _BITMAP_LONGS)
+        # A row meets those of its tile that come after its own side, or where there is but one, its own family.
+        first_partner = _run_ends(tile, side, np.where(side == 0, family, 0))
+        partners = _run_ends(tile) - first_partner
+        for rows in np.split(np.arange(len(tiles)), np.flatnonzero(np.diff(np.cumsum(partners) // _PAIRS_AT_ONCE))):
+            which, rank = expand(partners[rows])
+            a, b = rows[which], first_partner[rows][which] + rank
+            differences = np.maximum(np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1), abs(sizes[a] - sizes[b]))
+            near = (100 + self.min_percent) * differences <= (100 - self.min_percent) * (sizes[a] + sizes[b])
+            if len(kept := np.flatnonzero(near & (family[a] != family[b]))):
+                yield pa.record_batch({"a": tiles["node"].take(a[kept]), "b": tiles["node"].take(b[kept])})
 
     def links(self, a: str, b: str) -> Column:
         """Whether two texts with words are linked, judged on their full sets."""
@@ -93,77 +117,110 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
     like any other but names no component, and is kept only if no row of its component has an id. Rows that share an
     id are each judged by their own text.
     """
-    grouped = _with_components(docs, resemblance)
-    return restore(grouped, docs, n_shingles="n_shingles", component_id="component_id", kept="kept")
+    grouped = _keyed(carry(docs, doc_id="long", text="string")).join(_components(docs, resemblance), "content")
+    component_id = _id_in("component")
+    kept = F.col("doc_id").eqNullSafe(component_id)
+    return restore(grouped, docs, n_shingles="n_shingles", component_id=component_id, kept=kept)
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The rows that ``group_near_duplicates`` keeps, and of those that agree in ``doc_id`` and ``text`` only one."""
-    return restore(_with_components(docs, resemblance).where("kept").dropDuplicates(["row"]), docs)
-
-
-def _with_components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    keyed = typed(docs, doc_id="long", text="string").withColumns({"node": text_key(), "row": row_key()})
-    sketches = keyed.withColumn("sketch", once(resemblance.sketch("text")))
-    sketched = settle(sketches.select("doc_id", "node", "row", "sketch.*"))
-
-    distinct = sketched.where("n_shingles > 0").select("node", "buckets").distinct()
-    entries = distinct.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    members = settle(entries.join(shared.hint("shuffle_hash"), "bucket"))
-
-    suspects = members.groupBy("node").agg(F.sum(F.col("count") - 1).alias("company"))
-    one_row_each = sketched.groupBy("node").agg(F.min("row").alias("row")).join(suspects, "node")
-    texts = settle(
-        keyed.select("row", "text")
-        .join(one_row_each.hint("shuffle_hash"), "row")
-        .dropDuplicates(["row"])
-        .select("node", "company", "text", resemblance.outline("text").alias("outline"))
-    )
-    components = _components(members.select("bucket", "node"), texts, resemblance)
+    firsts = _components(docs, resemblance).where("node = component")
+    kept = _keyed(carry(docs, doc_id="long", text="string")).join(firsts, "node", "left_semi")
+    return restore(kept.dropDuplicates(["node"]), docs)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``node``, bytes that tell rows apart and sort like their ids, null last, and the ``content`` of copies."""
+    sortable_id = F.expr(f"coalesce(unhex(lpad(hex(doc_id ^ {_SIGN_BIT}), 18, '0')), X'01')")
+    node = F.concat(sortable_id, text_key())
+    content = F.when(F.col("text").rlike(f"[^{WHITE_SPACE}]"), text_key()).otherwise(node)
+    return docs.withColumns({"node": node, "content": content})
+
 
-    rows = sketched.drop("buckets").distinct().join(components, "node", "left")
-    rows = settle(rows.withColumn("component", F.coalesce("component", "node")).drop("node"))
-    named = rows.join(rows.groupBy("component").agg(F.min("doc_id").alias("least_id")).transform(settle), "component")
-    labels = named.withColumn("component_id", F.expr("if(n_shingles > 0, least_id, doc_id)"))
-    verdicts = labels.selectExpr("row", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
-    return carry(docs, doc_id="long", text="string").withColumn("row", row_key()).join(verdicts, "row")
+def _id_in(node: str) -> Column:
+    return F.expr(f"if({node} < X'01', bigint(conv(hex(substr({node}, 2, 8)), 16, -10)) ^ {_SIGN_BIT}, NULL)")
 
 
-def _components(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The ``component`` of each ``node`` of ``texts``, under all links between members of a bucket."""
-    ranked = members.join(texts.select("node", "company"), "node").groupBy("bucket")
-    leaders = settle(ranked.agg(F.max(F.struct("company", "node"))["node"].alias("leader")))
+def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Per ``content``: its ``n_shingles``, the least ``node`` that has it, and the least of its ``component``."""
+    keyed = _keyed(typed(docs, doc_id="long", text="string"))
+    copies = keyed.withColumn("sketch", once(resemblance.sketch("text"))).groupBy("content", "sketch")
+    nodes = settle(copies.agg(F.min("node").alias("node")).select("content", "node", "sketch.*"))
+
+    entries = nodes.where("n_shingles > 0").select("node", F.explode("buckets").alias("bucket"))
+    shared = settle(entries.groupBy("bucket").count().where("count > 1"))
+    suspects = (
+        entries.join(shared.hint("shuffle_hash"), "bucket")
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum(F.col("count") - 1).alias("company"))
+    )
+    fetched = keyed.select("node", "text").join(suspects.hint("shuffle_hash"), "node").dropDuplicates(["node"])
+    texts = settle(fetched.withColumn("outline", resemblance.outline("text")))
+
+    members = texts.select("node", "company", F.explode("buckets").alias("bucket"))
+    leaders = settle(members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("leader")))
     to_leaders = members.join(leaders, "bucket").where("node != leader").selectExpr("node AS a", "leader AS b")
-    families = settle(connected_components(texts.select("node"), _verified(to_leaders, texts, resemblance)))
-
-    def family_of(column: str, name: str) -> DataFrame:
-        return families.selectExpr(f"node AS {column}", f"component AS {name}")
-
-    led_by = settle(leaders.join(family_of("leader", "leading"), "leader"))
-    placed = members.join(family_of("node", "owner"), "node").join(led_by, "bucket").where("node != leader")
-    mixed = settle(placed.where("owner != leading").select("bucket").distinct())
-    unsettled = settle(
-        placed.join(mixed, "bucket")
-        .join(texts.select("node", "outline"), "node")
-        .selectExpr("bucket", "owner", "node", "outline", "owner = leading AS led")
+    links = _verified(to_leaders, texts.withColumn("family", F.col("node")), resemblance)
+    texts = settle(connected_components(texts, links).withColumnRenamed("component", "family"))
+
+    bridges = _verified(_across_families(texts, resemblance), texts, resemblance)
+    merged = connected_components(texts.selectExpr("node AS member", "family AS node"), bridges)
+    placed = nodes.join(merged.selectExpr("member AS node", "component"), "node", "left")
+    return placed.selectExpr("content", "n_shingles", "node", "coalesce(component, node) AS component")
+
+
+def _across_families(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The pairs ``a`` and ``b`` that share a bucket but not a family, and may be linked.
+
+    A large bucket is dealt into blocks, first the outsiders and then its largest family. A tile is a block of
+    outsiders together with itself or any later block.
+    """
+    members = texts.select("node", "family", "outline.*", F.explode("buckets").alias("bucket"))
+    parts = members.groupBy("bucket", "family").agg(F.count("*").alias("size"))
+    buckets = parts.groupBy("bucket").agg(F.sum("size").alias("total"), F.max(F.struct("size", "family")).alias("main"))
+    mixed = buckets.where("total > main.size").selectExpr(
+        "bucket",
+        f"if(total > {TILE_SIDE}, main.family, NULL) AS set_apart",
+        f"ceil((total - main.size) / {TILE_SIDE}) AS outer_blocks",
+        f"if(total > {TILE_SIDE}, ceil(main.size / {TILE_SIDE}), 0) AS main_blocks",
     )
-    outsiders = unsettled.where("NOT led").selectExpr("bucket", "owner", "node AS other", "outline AS other_outline")
-    pairs = join_different_owners(unsettled, outsiders, ["bucket"], "node").where("led OR node < other")
-    plausible = pairs.where(resemblance.may_link("outline", "other_outline"))
-    unordered = plausible.selectExpr("least(node, other) AS a", "greatest(node, other) AS b")
-    bridges = _verified(unordered, texts, resemblance)
+    block = "if(family = set_apart, outer_blocks + pmod(hash(node), main_blocks), pmod(hash(node), outer_blocks))"
+    others = "explode(sequence(0, outer_blocks + if(block < outer_blocks, main_blocks, 0) - 1))"
+    dealt = members.join(settle(mixed), "bucket").withColumn("block", F.expr(block)).withColumn("other", F.expr(others))
+    tile = "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile"
+    tiles = dealt.selectExpr(tile, "int(sign(block - other)) AS side", "family", "node", "size", "bitmap")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pairs for whole in _whole_tiles(batches) for pairs in resemblance.plausible_pairs(whole))
+
+    # A fixed number of tasks keeps Spark from merging the tiles again because they hold few bytes.
+    in_order = tiles.repartition(shuffle_tasks(texts), "tile").sortWithinPartitions("tile", "side", "family")
+    return in_order.mapInArrow(compare, "a binary, b binary").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        tile = rows["tile"].to_numpy()
+        last_start = np.searchsorted(tile, tile[-1])
+        yield rows[:last_start]
+        held = [rows[last_start:]]
+    yield from held
+
 
-    between = bridges.join(family_of("a", "x"), "a").join(family_of("b", "y"), "b").selectExpr("x AS a", "y AS b")
-    merged = connected_components(family_of("member", "node"), between)
-    return merged.selectExpr("member AS node", "component")
+def _run_ends(*columns: np.ndarray) -> np.ndarray:
+    """For each element, where the run of elements equal to it in all columns ends."""
+    starts = run_starts(*columns)
+    return np.append(np.flatnonzero(starts), len(starts))[np.cumsum(starts)]
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Those pairs of nodes ``a`` and ``b`` whose texts are linked."""
-    a, b = (texts.selectExpr(f"node AS {side}", f"text AS text_{side}") for side in "ab")
-    both = pairs.distinct().join(a, "a").join(b, "b")
-    return both.select("a", "b", once(resemblance.links("text_a", "text_b")).alias("linked")).where("linked")
+    """The families ``a`` and ``b`` of those pairs of nodes ``a`` and ``b`` whose texts are linked."""
+    a, b = (texts.selectExpr(f"node AS {side}", f"family AS family_{side}", f"text AS text_{side}") for side in "ab")
+    both = pairs.distinct().join(a, "a").join(b, "b").withColumn("linked", once(resemblance.links("text_a", "text_b")))
+    return both.where("linked").selectExpr("family_a AS a", "family_b AS b")
 
 
 def _as_lists(rows: np.ndarray) -> pa.ListArray:

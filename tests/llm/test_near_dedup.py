@@ -48,7 +48,9 @@ def all_pairs_groups(rows: list[dict], size: int, percent: int) -> list[tuple]:
     return [(len(own), least, row["doc_id"] == least) for row, own, least in zip(rows, sets, ids)]
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, configure):
+    monkeypatch.setattr("kerbside.llm.near_dedup.TILE_SIDE", 8)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     random, base, long, limit = Random(0), prose(1, 120), prose(2, 400), prose(3, 22)
 
     def edited(edits: int) -> str:
@@ -69,6 +71,8 @@ def test_groups_equal_those_of_all_pairs(spark):
         doc(506, "É"),
         doc(507, "é"),
         doc(None, "solo"),
+        *[doc(number, "at the ends of the range") for number in (-(2**63), -1, 2**63 - 1)],
+        doc(2**63 - 1, "last"),
         *odd_documents(),
     ]
     results = in_order(group_near_duplicates(frame(spark, rows), Resemblance(3, 85)))
