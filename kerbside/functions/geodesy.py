@@ -23,7 +23,8 @@ METRES_PER_DEGREE = 111_320
 _F = f"{FLATTENING}D"
 _SECOND_ECCENTRICITY_SQ = f"{(EQUATORIAL_RADIUS / POLAR_RADIUS) ** 2 - 1}D"
 _POLAR_CURVATURE_SQ = f"{EQUATORIAL_RADIUS**4 / POLAR_RADIUS**2}D"
-_HALVINGS = 40
+# The relative error of a distance is about the square of the error in its azimuth, here 2e-7.
+_HALVINGS = 24
 
 
 def geodesic_metres(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:

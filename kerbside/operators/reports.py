@@ -168,9 +168,8 @@ def report_document(entries: DataFrame, period: ReportPeriod) -> DataFrame:
         .selectExpr("2 * pos AS part", "col AS text")
     )
     lines = materialise(body.unionByName(frame, allowMissingColumns=True))
-    firsts = lines.groupBy("part").agg(F.min("key").alias("key"))
-    first_keys = firsts.select(F.map_from_entries(F.collect_list(F.struct("part", "key")))).scalar()
-    comma = F.when(F.col("key").eqNullSafe(first_keys[F.col("part")]), "").otherwise(",")
+    firsts = [text for _, text in lines.groupBy("part").agg(F.min(F.struct("key", "text"))["text"]).collect()]
+    comma = F.when(F.col("text").isin(firsts), "").otherwise(",")
     return lines.withColumn("line", F.concat(comma, "text")).orderBy("part", "key").select("line")
 
 
