@@ -12,8 +12,9 @@ from kerbside import schemas
 from kerbside.functions.siri import is_well_formed
 from kerbside.operators.feed import latest_successful_polls, parse_polls
 from kerbside.plans.exports import archive_snapshots
-from kerbside.queries import feed
+from kerbside.queries import feed, streams
 from kerbside.queries.journeys import LOCATIONS_TO_JOURNEYS_SQL
+from kerbside.queries.reports import LINE_HOUR_REPORT_SQL
 from kerbside.sources.inputs import Inputs, read_poll_files
 from tests.comparing import assert_same_rows, records, run_sql
 from tests.made_up import activity, frame, key_of, payload, poll, write_inputs
@@ -174,6 +175,14 @@ def test_polls_to_journeys(spark, awkward, awkward_dir, tmp_path):
     assert_same_rows(feed.polls_to_journeys(spark, awkward_dir), expected)
 
 
+def test_run_live_reporting(spark, awkward, awkward_dir, tmp_path):
+    fetched = [a.values for p in read_polls(awkward_dir) for a in p.valid]
+    combined = awkward["bus_location"] + [row | {"id": number} for number, row in enumerate(fetched, 10**9)]
+    summaries = records(run_sql(LOCATIONS_TO_JOURNEYS_SQL, write_inputs(tmp_path / "raw", bus_location=combined)))
+    expected = run_sql(LINE_HOUR_REPORT_SQL, write_inputs(tmp_path / "summarised", journey_summary=summaries))
+    assert_same_rows(streams.run_live_reporting(spark, awkward_dir), expected)
+
+
 def test_snapshot_archive(spark, awkward_dir, tmp_path):
     polls = {p.poll_id: p for p in read_polls(awkward_dir) if p.successful}
     rows = records(archive_snapshots(Inputs(spark, awkward_dir).polls, str(tmp_path / "archive")))
