@@ -4,7 +4,7 @@ Regex, gazetteer and context labelers vote on candidate spans. Expectation-maxim
 agreement how reliable each is, and the resulting soft labels train a logistic span classifier.
 
 Texts are handled by Spark SQL alone. Training needs only how often each combination of kind, votes and shapes occurs
-in the corpus, and there are at most a few hundred thousand possible combinations.
+in the corpus, and there are fewer than twenty thousand possible combinations.
 """
 
 from dataclasses import dataclass
