@@ -115,7 +115,8 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
 
     A text without words, or a null one, has an empty set and is linked with nothing. A row without ``doc_id`` links
     like any other but names no component, and is kept only if no row of its component has an id. Rows that share an
-    id are each judged by their own text.
+    id are each judged by their own text, and repeated rows get the same findings.
+    Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
     grouped = _keyed(carry(docs, doc_id="long", text="string")).join(_components(docs, resemblance), "content")
     component_id = _id_in("component")
@@ -124,7 +125,7 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The rows that ``group_near_duplicates`` keeps, and of those that agree in ``doc_id`` and ``text`` only one."""
+    """One row of each component of ``group_near_duplicates``: the least ``doc_id``, with ties settled by a hash."""
     firsts = _components(docs, resemblance).where("node = component")
     kept = _keyed(carry(docs, doc_id="long", text="string")).join(firsts, "node", "left_semi")
     return restore(kept.dropDuplicates(["node"]), docs)
