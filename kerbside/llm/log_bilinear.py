@@ -44,7 +44,7 @@ class LogBilinear:
         """Take AdaGrad steps through ``trigrams``, changing the parameters and their gradients' summed ``squares``."""
         steps, cumulative = -(-len(examples) // _BATCH_TOKENS), np.cumsum(self.unigram)[:-1]
         for step in range(steps):
-            # Striding spreads a batch over many texts. Its last group is filled up by going round again.
+            # Striding spreads a batch over many texts. Its last group is filled up from its start.
             batch = examples[step::steps].astype(np.intp)
             groups = -(-len(batch) // _GROUP_TOKENS)
             noise = np.searchsorted(cumulative, random.random((groups, _NOISE_SAMPLES)))
@@ -66,7 +66,8 @@ class LogBilinear:
         noise_errors = -0.5 - 0.5 * np.tanh(0.5 * (predicted @ noise_vectors.mT + offsets[noise][:, None]))
         pulls = (true_errors[..., None] * true_vectors + noise_errors @ noise_vectors).reshape(-1, _DIMENSIONS)
 
-        gradient = np.zeros_like(self.parameters)
+        # Not zeros_like: add.at is many times slower on a dtype object that has been through pickling.
+        gradient = np.zeros(len(self.parameters), self.parameters.dtype.type)
         of_contexts, of_positions, of_targets, of_biases = self._parts(gradient)
         of_positions[:] = history.T @ pulls
         _add_rows(of_contexts, before, pulls @ positions.T)
