@@ -10,7 +10,7 @@ Shuffling a fingerprint of every window would move several times the corpus. Ins
 Fingerprints travel packed, many to a row, in buckets whose number grows with the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,7 @@ BLOCK_WINDOWS = 64
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _SIGHTINGS_PER_DEAL = 500_000
 _SECOND_MULTIPLIER = 0xD1342543DE82EF95
-_PACKED = "bucket long, records binary"
+_PACKED = "bucket int, records binary"
 _SIGHTING = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i4")])
 _LINK = np.dtype([("doc_id", "i8"), ("start", "i4"), ("origin_id", "i8"), ("origin_start", "i4")])
 
@@ -43,12 +43,10 @@ def recurring_passages(docs: DataFrame, window: int) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").dropna()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4 * shuffle_tasks(docs), size // _TEXT_BYTES_PER_BUCKET)
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_BUCKET)
 
     anchors = docs.mapInArrow(lambda batches: _deal(_anchors(batches, window), buckets), _PACKED)
-    suspects = anchors.groupBy("bucket").applyInArrow(
-        lambda bucket: _suspect_blocks(bucket, window), "doc_id long, block int"
-    )
+    suspects = _by_bucket(anchors, lambda bucket: _suspect_blocks(bucket, window), "doc_id long, block int")
     wanted = suspects.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
     blocks = settle(
         docs.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(
@@ -57,13 +55,16 @@ def recurring_passages(docs: DataFrame, window: int) -> DataFrame:
     )
 
     windows = blocks.mapInArrow(lambda batches: _deal(_windows(batches, window), buckets), _PACKED)
-    links = windows.groupBy("bucket").applyInArrow(lambda bucket: _link_to_earliest(bucket, buckets), _PACKED)
-    runs = links.groupBy("bucket").applyInArrow(
-        _merge_links, "doc_id long, origin_id long, origin_start int, windows int"
-    )
+    links = _by_bucket(windows, lambda bucket: _link_to_earliest(bucket, buckets), _PACKED)
+    runs = _by_bucket(links, _merge_links, "doc_id long, origin_id long, origin_start int, windows int")
     return _with_text(settle(runs), blocks, window)
 
 
+def _by_bucket(packed: DataFrame, function: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
+    """Apply ``function`` to each bucket. Tasks take them in turn, since hashing a few per task would be uneven."""
+    return packed.repartitionById(shuffle_tasks(packed), "bucket").groupBy("bucket").applyInArrow(function, returns)
+
+
 def _with_text(runs: DataFrame, blocks: DataFrame, window: int) -> DataFrame:
     placed = runs.selectExpr(
         "*",
@@ -169,7 +170,7 @@ def _pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBat
     offsets = (np.append(firsts, len(order)) * records.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
     packed = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), "records": packed})
+    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32), "records": packed})
 
 
 def _unpack(bucket: pa.Table, kind: np.dtype) -> np.ndarray:
