@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.scale.frames import union_all
+from kerbside.scale.grouped import max_group_rows
 from kerbside.scale.joins import balanced_join
 from kerbside.scale.scratch import materialise
 
@@ -20,12 +21,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``. In each pass, tasks merge whatever their own share of the
     edges connects, and the graph is contracted along those merges. Merging towards a freshly hashed
     order shrinks even long chains by a constant factor per pass (Bögeholz, Brand and Todor, 2020),
-    and no task ever needs all edges of a hub or of a component.
+    and no task ever needs all edges of a hub or of a component. Once few enough edges are left for
+    one task, that task finishes the job, which spares the many passes over ever smaller graphs.
     """
     contractions: list[DataFrame] = []
     edges = materialise(edges.where("a != b").select("a", "b"))
-    while not edges.isEmpty():
-        merges = materialise(_local_merges(edges, seed=len(contractions)))
+    while count := edges.count():
+        if count <= min(max_group_rows(edges.sparkSession), _MAX_FOREST_NODES) // 5:
+            contractions.append(materialise(_propose_merges(edges.coalesce(1), seed=0).drop("rank")))
+            break
+        proposals = _propose_merges(edges.repartitionByRange("a", "b"), seed=len(contractions))
+        merges = materialise(proposals.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("root")))
         contractions.append(merges)
         contracted = _follow(_follow(edges, "a", merges), "b", merges).where("a != b")
         edges = materialise(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
@@ -46,11 +52,10 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 
-def _local_merges(edges: DataFrame, seed: int) -> DataFrame:
+def _propose_merges(edges: DataFrame, seed: int) -> DataFrame:
     kind = edges.schema["a"].dataType.simpleString()
-    ranked = edges.repartitionByRange("a", "b").selectExpr(f"xxhash64(a, {seed})", "a", f"xxhash64(b, {seed})", "b")
-    proposals = ranked.mapInArrow(_merge_in_task, f"node {kind}, rank BIGINT, root {kind}")
-    return proposals.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("root"))
+    ranked = edges.selectExpr(f"xxhash64(a, {seed})", "a", f"xxhash64(b, {seed})", "b")
+    return ranked.mapInArrow(_merge_in_task, f"node {kind}, rank BIGINT, root {kind}")
 
 
 def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
