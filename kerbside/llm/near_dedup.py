@@ -4,6 +4,7 @@ Copies of a text are merged first. A bucket, the texts that agree in a band, may
 corpus, so its pairs are never listed. Every member is compared with one *leader*, the member that shares the most
 buckets with others, which settles a family of near copies in linear time. Only members that are then still in
 different components are compared with each other, in tiles of bounded size where a bitmap rules out most pairs.
+Wherever the members of a large group of copies, bucket or family are joined, they are spread over many tasks.
 """
 
 import math
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.crowds import Crowds
 from kerbside.llm.frames import (
     carry,
     once,
@@ -118,7 +120,9 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
     id are each judged by their own text, and repeated rows get the same findings.
     Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
-    grouped = _keyed(carry(docs, doc_id="long", text="string")).join(_components(docs, resemblance), "content")
+    nodes, work = _distinct_texts(docs, resemblance), _keyed(carry(docs, doc_id="long", text="string"))
+    components = _components(docs, nodes, resemblance).drop("node")
+    grouped = Crowds.of(nodes, "content", "copies").join(work, components, "content", "doc_id")
     component_id = _id_in("component")
     kept = F.col("doc_id").eqNullSafe(component_id)
     return restore(grouped, docs, n_shingles="n_shingles", component_id=component_id, kept=kept)
@@ -126,7 +130,7 @@ def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblanc
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """One row of each component of ``group_near_duplicates``: the least ``doc_id``, with ties settled by a hash."""
-    firsts = _components(docs, resemblance).where("node = component")
+    firsts = _components(docs, _distinct_texts(docs, resemblance), resemblance).where("node = component")
     kept = _keyed(carry(docs, doc_id="long", text="string")).join(firsts, "node", "left_semi")
     return restore(kept.dropDuplicates(["node"]), docs)
 
@@ -143,16 +147,22 @@ def _id_in(node: str) -> Column:
     return F.expr(f"if({node} < X'01', bigint(conv(hex(substr({node}, 2, 8)), 16, -10)) ^ {_SIGN_BIT}, NULL)")
 
 
-def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Per ``content``: its ``n_shingles``, the least ``node`` that has it, and the least of its ``component``."""
+def _distinct_texts(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Per ``content``: the least ``node`` that has it, its number of ``copies``, ``n_shingles`` and ``buckets``."""
     keyed = _keyed(typed(docs, doc_id="long", text="string"))
     copies = keyed.withColumn("sketch", once(resemblance.sketch("text"))).groupBy("content", "sketch")
-    nodes = settle(copies.agg(F.min("node").alias("node")).select("content", "node", "sketch.*"))
+    merged = copies.agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+    return settle(merged.select("content", "node", "copies", "sketch.*"))
 
+
+def _components(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """For each of the ``_distinct_texts``: ``content``, ``n_shingles``, ``node`` and the least of its ``component``."""
+    keyed = _keyed(typed(docs, doc_id="long", text="string"))
     entries = nodes.where("n_shingles > 0").select("node", F.explode("buckets").alias("bucket"))
     shared = settle(entries.groupBy("bucket").count().where("count > 1"))
+    large_buckets = Crowds.of(shared, "bucket", "count")
     suspects = (
-        entries.join(shared.hint("shuffle_hash"), "bucket")
+        large_buckets.join(entries, shared.hint("shuffle_hash"), "bucket", "node")
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum(F.col("count") - 1).alias("company"))
     )
@@ -161,17 +171,18 @@ def _components(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     members = texts.select("node", "company", F.explode("buckets").alias("bucket"))
     leaders = settle(members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("leader")))
-    to_leaders = members.join(leaders, "bucket").where("node != leader").selectExpr("node AS a", "leader AS b")
+    led = large_buckets.join(members, leaders, "bucket", "node")
+    to_leaders = led.where("node != leader").selectExpr("node AS a", "leader AS b")
     links = _verified(to_leaders, texts.withColumn("family", F.col("node")), resemblance)
     texts = settle(connected_components(texts, links).withColumnRenamed("component", "family"))
 
-    bridges = _verified(_across_families(texts, resemblance), texts, resemblance)
+    bridges = _verified(_across_families(texts, large_buckets, resemblance), texts, resemblance)
     merged = connected_components(texts.selectExpr("node AS member", "family AS node"), bridges)
     placed = nodes.join(merged.selectExpr("member AS node", "component"), "node", "left")
     return placed.selectExpr("content", "n_shingles", "node", "coalesce(component, node) AS component")
 
 
-def _across_families(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _across_families(texts: DataFrame, large_buckets: Crowds, resemblance: Resemblance) -> DataFrame:
     """The pairs ``a`` and ``b`` that share a bucket but not a family, and may be linked.
 
     A large bucket is dealt into blocks, first the outsiders and then its largest family. A tile is a block of
@@ -188,7 +199,8 @@ def _across_families(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
     block = "if(family = set_apart, outer_blocks + pmod(hash(node), main_blocks), pmod(hash(node), outer_blocks))"
     others = "explode(sequence(0, outer_blocks + if(block < outer_blocks, main_blocks, 0) - 1))"
-    dealt = members.join(settle(mixed), "bucket").withColumn("block", F.expr(block)).withColumn("other", F.expr(others))
+    in_mixed = large_buckets.join(members, settle(mixed), "bucket", "node")
+    dealt = in_mixed.withColumn("block", F.expr(block)).withColumn("other", F.expr(others))
     tile = "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile"
     tiles = dealt.selectExpr(tile, "int(sign(block - other)) AS side", "family", "node", "size", "bitmap")
 
@@ -220,8 +232,11 @@ def _run_ends(*columns: np.ndarray) -> np.ndarray:
 def _verified(pairs: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The families ``a`` and ``b`` of those pairs of nodes ``a`` and ``b`` whose texts are linked."""
     a, b = (texts.selectExpr(f"node AS {side}", f"family AS family_{side}", f"text AS text_{side}") for side in "ab")
-    both = pairs.distinct().join(a, "a").join(b, "b").withColumn("linked", once(resemblance.links("text_a", "text_b")))
-    return both.where("linked").selectExpr("family_a AS a", "family_b AS b")
+    pairs = settle(pairs.distinct())
+    hubs = Crowds.of(pairs.selectExpr("explode(array(a, b)) AS node"), "node")
+    both = hubs.join(hubs.join(pairs, a, "a", "b"), b, "b", "a")
+    judged = both.withColumn("linked", once(resemblance.links("text_a", "text_b")))
+    return judged.where("linked").selectExpr("family_a AS a", "family_b AS b")
 
 
 def _as_lists(rows: np.ndarray) -> pa.ListArray:

@@ -48,7 +48,7 @@ def all_pairs_groups(rows: list[dict], size: int, percent: int) -> list[tuple]:
     return [(len(own), least, row["doc_id"] == least) for row, own, least in zip(rows, sets, ids)]
 
 
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, configure):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, configure, no_broadcast):
     monkeypatch.setattr("kerbside.llm.near_dedup.TILE_SIDE", 8)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     random, base, long, limit = Random(0), prose(1, 120), prose(2, 400), prose(3, 22)
