@@ -6,7 +6,7 @@ make up the template. What lies between two of its tokens is a *slot*, and the s
 extracted.
 
 A vector has an entry per page, so it is never built. Its hash is a sum over pages, which Spark adds up in the
-scanning tasks, and no task needs all pages of a site.
+scanning tasks. No task needs all pages of a site, and those of a large one meet its template in many tasks.
 """
 
 from collections import Counter, defaultdict
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.crowds import Crowds
 from kerbside.llm.frames import carry, once, restore, settle, text_function, typed
 from kerbside.llm.html_tokens import ARTICLE, HEADLINE, MAIN, Block, Page
 from kerbside.llm.url_filter import url_host
@@ -106,14 +107,16 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     )
     outlines = settle(parsed.select("host", "page", "outline.*").dropDuplicates(["host", "page"]))
 
-    classes = settle(_frequent_classes(outlines, min_pages, min_share))
-    tried = outlines.join(settle(_by_host(classes)), "host")
+    large_sites = Crowds.of(outlines, "host")
+    classes = settle(_frequent_classes(outlines, large_sites, min_pages, min_share))
+    tried = large_sites.join(outlines, settle(_by_host(classes)), "host", "page")
     breaks = tried.select("host", F.explode(_for_each_outline(_broken_classes, "array<long>")).alias("name"))
     counted = classes.join(breaks.groupBy("host", "name").count(), ["host", "name"], "left")
     valid = settle(_by_host(counted.where(f"coalesce(count, 0) <= {_TOLERATED_BREAKS} * support")))
 
     amounts = _for_each_outline(_prose_by_slot, "map<long, long>")
-    filled = outlines.join(valid, "host").select("host", F.explode(amounts).alias("slot", "prose"))
+    nested = large_sites.join(outlines, valid, "host", "page")
+    filled = nested.select("host", F.explode(amounts).alias("slot", "prose"))
     means = filled.groupBy("host", "slot").agg(F.avg("prose").alias("prose"))
     prose = means.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("slot", "prose"))).alias("prose"))
     template = F.struct("template.classes", "prose").alias("template")
@@ -134,12 +137,13 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     templates = deduce_templates(pages) if templates is None else templates
     sited = carry(pages, url="string", html="string").withColumn("host", url_host(F.col("url")))
-    text = text_function(_main_texts, "string")("html", "host", "template")
-    extracted = sited.join(templates.select("host", "template"), "host", "left").withColumn("text", once(text))
+    large_sites = Crowds.of(sited, "host")
+    paired = large_sites.join(sited, templates.select("host", "template"), "host", F.struct("url", "html"), "left")
+    extracted = paired.withColumn("text", once(text_function(_main_texts, "string")("html", "host", "template")))
     return restore(extracted, pages, text="text", n_chars="bigint(length(text))")
 
 
-def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _frequent_classes(outlines: DataFrame, large_sites: Crowds, min_pages: int, min_share: float) -> DataFrame:
     """Rows of ``host``, ``tokens`` in page order, ``name`` (the first), ``support`` and whether it ``repeats``."""
     seen = outlines.select("host", "page", F.posexplode(F.arrays_zip("tokens", "is_first", "prose")))
     # Each half of a page's hash is a signed 32-bit number, so their sums stay far from overflow.
@@ -151,7 +155,7 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_share: float) ->
         F.expr("bool_or(col.prose IS NULL) AS is_tag"),
     )
     hosts = outlines.groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = vectors.where(F.col("support") >= min_pages).join(hosts, "host")
+    frequent = large_sites.join(vectors.where(F.col("support") >= min_pages), hosts, "host", "token")
     classes = (
         frequent.where(F.col("support") >= min_share * F.col("pages"))
         .groupBy("host", "pages", "vector", "support", "repeats")
