@@ -2,7 +2,8 @@
 
 Every URL yields the few keys under which a list could name it: its canonical form, and its parent domains with
 the starts of its path. A Bloom filter clears most URLs where they are read. Only the possible hits are shuffled, to
-an exact hash join with the lists, so a false positive costs time but never changes a verdict.
+an exact hash join with the lists, so a false positive costs time but never changes a verdict. The URLs under
+a rule that fits a large part of the table are spread over many tasks.
 """
 
 import string
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.bloom import BlockedBloomFilter
+from kerbside.llm.crowds import Crowds
 from kerbside.llm.frames import carry, once, restore, settle, typed
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
@@ -68,7 +70,8 @@ def filter_urls(
     bloom = BlockedBloomFilter.of(entries, bits_per_key)
     screened = work.withColumn("keys", once(keys)).withColumn("possible", once(bloom.possible(F.col("keys"))))
     cleared, suspects = screened.where("size(possible) = 0"), screened.where("size(possible) > 0")
-    hits = suspects.select("url", F.explode("possible").alias("key")).join(entries.hint("shuffle_hash"), "key")
+    probes = settle(suspects.select("url", F.explode("possible").alias("key")).distinct())
+    hits = Crowds.of(probes, "key").join(probes, entries.hint("shuffle_hash"), "key", "url")
     confirmed = hits.groupBy("url").agg(
         F.expr("max(struct(length(rule), blocks, rule)) FILTER (WHERE rule IS NOT NULL) AS best"),
         F.expr("bool_or(rule IS NULL) AS listed"),
