@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.scale.frames import union_all
 from kerbside.scale.grouped import max_group_rows
-from kerbside.scale.joins import balanced_join
+from kerbside.scale.joins import balanced_join, look_up
 from kerbside.scale.scratch import materialise
 
 _MAX_FOREST_NODES = 1_000_000
@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         proposals = _propose_merges(edges.repartitionByRange("a", "b"), seed=len(contractions))
         merges = materialise(proposals.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("root")))
         contractions.append(merges)
-        contracted = _follow(_follow(edges, "a", merges), "b", merges).where("a != b")
+        contracted = _follow(_follow(edges, "a", merges), "b", merges, sized_like=edges).where("a != b")
         edges = materialise(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     members = nodes.withColumn("component", F.col("node"))
@@ -41,14 +41,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         return members
     roots = contractions.pop()
     for merges in reversed(contractions):
-        roots = _follow(merges, "root", roots)
+        roots = materialise(_follow(merges, "root", roots))
     smallest = roots.groupBy("root").agg(F.min("node")).toDF("node", "root")
     return _follow(members, "component", _follow(roots, "root", smallest))
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merges: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Replace the node in ``column`` by the ``root`` that it was merged into, if any."""
-    joined = rows.join(merges.selectExpr(f"node AS {column}", "root AS _merged"), column, "left")
+    joined = look_up(rows, merges.selectExpr(f"node AS {column}", "root AS _merged"), column, sized_like)
     return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 

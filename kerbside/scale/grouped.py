@@ -53,22 +53,28 @@ def fits_one_task(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= max_group_rows(rows.sparkSession) * _SMALL_INPUT_BYTES_PER_ROW
 
 
-def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the rows of oversized groups, or ``None`` if there are none.
+def oversized_groups(rows: DataFrame, keys: Sequence[str], most: int) -> list[int]:
+    """The ``xxhash64`` of the keys of up to ``most`` oversized groups, largest first.
 
-    Sizes come from a sample of the key columns, in which a group of twice the limit cannot go
-    unnoticed. If there are too many such groups to list, every row is treated as belonging to one.
+    Sizes come from a sample of the key columns, in which a group of twice the limit cannot go unnoticed.
     """
     if fits_one_task(rows):
-        return None
+        return []
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    group = F.xxhash64(*keys)
-    sizes = rows.sample(fraction, seed=0).groupBy(group.alias("group")).agg(F.count("*").alias("size"))
-    large = [row.group for row in sizes.where(F.col("size") > limit * fraction).take(_MAX_LISTED_GROUPS + 1)]
+    sizes = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("group")).agg(F.count("*").alias("size"))
+    return [row.group for row in sizes.where(F.col("size") > limit * fraction).orderBy(F.desc("size")).take(most)]
+
+
+def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A predicate for the rows of ``oversized_groups``, or ``None`` if there are none.
+
+    If there are too many such groups to list, every row is treated as belonging to one.
+    """
+    large = oversized_groups(rows, keys, _MAX_LISTED_GROUPS + 1)
     if not large:
         return None
-    return group.isin(large) if len(large) <= _MAX_LISTED_GROUPS else F.lit(True)
+    return F.xxhash64(*keys).isin(large) if len(large) <= _MAX_LISTED_GROUPS else F.lit(True)
 
 
 def cut_into_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:

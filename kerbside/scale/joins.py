@@ -1,15 +1,33 @@
-"""Many-to-many equi-joins whose work is not piled on a popular key."""
+"""Equi-joins whose work is not piled on a popular key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.scale.grouped import oversized_groups
 from kerbside.scale.scratch import materialise
 
 BLOCK_ROWS = 2_000
 BLOCK_PAIRS = 10_000
 CROWD_ROWS = 50
+BROADCAST_KEYS = 2_000
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Left join to a ``lookup`` of any size that has at most one short row per ``key``.
+
+    The rows of an oversized key stay where they are and its lookup row comes to them, so unlike salting this also
+    works for rows that nothing tells apart. Only the ``BROADCAST_KEYS`` largest keys are served that way, which bounds
+    the broadcast; all others are shuffled. ``sized_like`` gives cheaper rows whose keys are at least as common.
+    """
+    common = oversized_groups(rows if sized_like is None else sized_like, [key], BROADCAST_KEYS)
+    if not common:
+        return rows.join(lookup, key, "left")
+    # Equal numbers of different widths would not hash alike.
+    lookup, is_common = materialise(lookup), F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)).isin(common)
+    in_place = rows.where(is_common).join(F.broadcast(lookup.where(is_common)), key, "left")
+    return rows.where(~is_common).join(lookup, key, "left").union(in_place)
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:

@@ -80,6 +80,34 @@ def test_salted_join_gives_each_pair_once(spark, monkeypatch):
     assert_same_rows(joins.salted_join(left, right, ["key"], "a"), left.join(right, "key"))
 
 
+@pytest.fixture
+def shuffled_joins(configure):
+    """Join as if no side could be broadcast, with groups of over 1,000 rows counting as oversized."""
+    configure(MAX_GROUP_ROWS_SETTING, 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+
+
+def largest_task(rows) -> int:
+    return np.bincount(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_numpy()).max()
+
+
+@pytest.mark.parametrize("broadcast_keys", [1, 10])
+def test_looking_up_a_common_key_floods_no_task(spark, shuffled_joins, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+    rows = spark.range(24_000).selectExpr("int(if(id % 2 = 0, 0, if(id % 12 = 1, NULL, id))) AS key")
+    lookup = spark.range(500).selectExpr("id AS key", "id + 1 AS value")
+    found, plain = joins.look_up(rows, lookup, "key"), rows.join(lookup, "key", "left")
+    assert_same_rows(found, plain)
+    assert largest_task(found) < 6000 and largest_task(plain) > 12_000
+
+
+def test_naming_a_huge_component_floods_no_task(spark, shuffled_joins):
+    nodes = spark.range(24_000).selectExpr("if(id % 2 = 0, 5, id) AS node")
+    named = connected_components(nodes, spark.createDataFrame([(5, 3)], "a LONG, b LONG"))
+    assert named.where("component = 3").count() == 12_002 and largest_task(named) < 6000
+
+
 def test_an_owners_crowd_is_not_paired_with_itself(spark):
     rows = spark.range(200_000).selectExpr("id", "0 AS key", "least(id, 2) AS owner")
     left, right = (rows.withColumnRenamed("id", side) for side in "ab")
