@@ -66,6 +66,7 @@ def _by_bucket(packed: DataFrame, function: Callable[[pa.Table], pa.Table], retu
 
 
 def _with_text(runs: DataFrame, blocks: DataFrame, window: int) -> DataFrame:
+    """Cut each run's passage from its origin. A common passage has an origin in every bucket, so none is a hot key."""
     placed = runs.selectExpr(
         "*",
         f"int(origin_start DIV {BLOCK_WINDOWS}) AS block",

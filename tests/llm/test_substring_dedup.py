@@ -68,6 +68,15 @@ def test_a_phrase_in_every_document_floods_no_bucket():
     assert sizes.max() < sizes.sum() / 10
 
 
+def test_a_phrase_in_every_document_is_fetched_from_many_origins(spark, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(recurring_passages, "_TEXT_BYTES_PER_BUCKET", 5000)
+    phrase = text_of(prose(0, 20))
+    docs = spark.range(2000, numPartitions=4).selectExpr("id AS doc_id", f"'{phrase}' AS text")
+    found = recurring_passages.recurring_passages(docs, 20).toArrow()
+    assert set(found["passage"].to_pylist()) == {phrase} and set(found["doc_id"].to_pylist()) == set(range(1, 2000))
+    assert np.bincount(found["origin_id"].to_numpy()).max() < 700
+
+
 def test_no_documents(spark):
     assert in_order(remove_repeated_passages(frame(spark, []))) == []
 
