@@ -3,7 +3,7 @@
 Every URL yields the few keys under which a list could name it: its canonical form, and its parent domains with
 the starts of its path. A Bloom filter clears most URLs where they are read. Only the possible hits are shuffled, to
 an exact hash join with the lists, so a false positive costs time but never changes a verdict. The URLs under
-a rule that fits a large part of the table are spread over many tasks.
+a rule that fits a large part of the table are spread over many tasks, and so are the rows of a much repeated URL.
 """
 
 import string
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.bloom import BlockedBloomFilter
 from kerbside.llm.crowds import Crowds
 from kerbside.llm.frames import carry, once, restore, settle, typed
+from kerbside.scale.joins import look_up
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that say how a visitor came, not which page is meant.
@@ -59,8 +60,10 @@ def filter_urls(
     """
     listed = typed(blocklist, url="string").select(F.concat(F.lit("url "), canonical_url(F.col("url"))).alias("key"))
     entries = listed.dropna().selectExpr("key", "string(NULL) AS rule", "true AS blocks")
-    work = carry(pages, url="string").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    keys = F.array_compact(F.array(F.concat(F.lit("url "), canonical_url(F.col("url")))))
+    url = F.col("url")
+    parts = {"host": url_host(url), "path": url_path(url), "digest": F.unhex(F.sha2(url, 256))}
+    work = carry(pages, url="string").withColumns(parts)
+    keys = F.array_compact(F.array(F.concat(F.lit("url "), canonical_url(url))))
     if rules is not None:
         rules = _usable(rules)
         entries = entries.union(rules.selectExpr("concat('rule ', host, ' ', path)", "concat(host, path)", "blocks"))
@@ -70,13 +73,14 @@ def filter_urls(
     bloom = BlockedBloomFilter.of(entries, bits_per_key)
     screened = work.withColumn("keys", once(keys)).withColumn("possible", once(bloom.possible(F.col("keys"))))
     cleared, suspects = screened.where("size(possible) = 0"), screened.where("size(possible) > 0")
-    probes = settle(suspects.select("url", F.explode("possible").alias("key")).distinct())
-    hits = Crowds.of(probes, "key").join(probes, entries.hint("shuffle_hash"), "key", "url")
-    confirmed = hits.groupBy("url").agg(
+    probes = settle(suspects.select("digest", F.explode("possible").alias("key")).distinct())
+    hits = Crowds.of(probes, "key").join(probes, entries.hint("shuffle_hash"), "key", "digest")
+    confirmed = hits.groupBy("digest").agg(
         F.expr("max(struct(length(rule), blocks, rule)) FILTER (WHERE rule IS NOT NULL) AS best"),
         F.expr("bool_or(rule IS NULL) AS listed"),
     )
-    judged = suspects.join(settle(confirmed), "url", "left").unionByName(cleared, allowMissingColumns=True)
+    checked = look_up(suspects, settle(confirmed), "digest", sized_like=work)
+    judged = checked.unionByName(cleared, allowMissingColumns=True)
     verdict = "if(coalesce(best.blocks, listed, false), 'block', 'allow')"
     return restore(judged, pages, host="host", path="path", rule="best.rule", listed="listed <=> true", verdict=verdict)
 

@@ -55,6 +55,14 @@ def test_verdicts_do_not_depend_on_false_positives(spark, padding):
     assert picked(in_order(judged), "host path rule listed verdict") == [*EXPECTED.values()] * 2
 
 
+def test_a_much_repeated_url_floods_no_task(spark, tiny_tasks, no_broadcast):
+    pages = spark.range(6000).selectExpr("concat('http://bad.test/', if(id % 2 = 0, 0, id)) AS url")
+    judged = filter_urls(pages, urls(spark, ["http://bad.test/0", "http://bad.test/1"]))
+    blocked = judged.withColumn("task", F.spark_partition_id()).where("verdict = 'block'")
+    sizes = [row["count"] for row in blocked.groupBy("task").count().collect()]
+    assert sum(sizes) == 3001 and max(sizes) < 1000
+
+
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(40_000).select("id", F.col("id").cast("string").alias("key"))
     bloom = BlockedBloomFilter.of(keys.where("id < 20000"))
