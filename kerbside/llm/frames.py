@@ -1,12 +1,13 @@
 """DataFrame plumbing that the text operators share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.scale.frames import as_column
 from kerbside.scale.scratch import materialise
@@ -72,8 +73,12 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def pieces(values: pa.Array, piece_bytes: int = _PIECE_BYTES) -> list[slice]:
-    """Runs of whole rows of about ``piece_bytes``, which bound the working memory of array code."""
-    weights = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+    """Runs of whole texts or lists of numbers of about ``piece_bytes``, which bound the memory of array code."""
+    if isinstance(values, pa.ListArray):
+        sizes = pc.multiply(values.value_lengths(), values.type.value_type.byte_width)
+    else:
+        sizes = pc.binary_length(values)
+    weights = sizes.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     piece = (np.cumsum(weights) - weights) // piece_bytes
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(values)]
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
@@ -96,6 +101,24 @@ def text_function(
     return F.arrow_udf(piece_by_piece, returns)
 
 
+def transform_columns(
+    rows: DataFrame, function: Callable[..., Sequence[pa.Array]], inputs: Sequence[str], outputs: Mapping[str, str]
+) -> DataFrame:
+    """Put the ``outputs``, given with their types, in place of the ``inputs`` that ``function`` makes them of.
+
+    Unlike a ``text_function``, this hands back each piece at once, which suits results many times their input's size.
+    """
+    added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in outputs.items()))
+    schema = StructType([*rows.drop(*inputs).schema, *added]).toNullable()
+
+    def piece_by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in in_pieces(batches, inputs[0]):
+            made = function(*piece.select(inputs).columns)
+            yield pa.record_batch([*piece.drop_columns(inputs).columns, *made], schema.names)
+
+    return rows.mapInArrow(piece_by_piece, schema)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as one array of structs."""
     return pa.record_batch(fields).to_struct_array()

@@ -1,7 +1,8 @@
 """The text operators with their production settings, each run on a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html).
+(item_id, text) and ``pages`` (page_id, url, html). Queries that tokenise also take the folder of the ``tokenizers``'
+files, by default the one that the environment variable TOKENIZER_DIR names.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -10,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import find_contamination
+from kerbside.llm.encoders import Encoder, tokenizer_file
+from kerbside.llm.frames import settle
 from kerbside.llm.html_extraction import extract_main_text
 from kerbside.llm.language_model import train_language_model
 from kerbside.llm.mixing import mix_sources
@@ -19,11 +22,15 @@ from kerbside.llm.pii_labelers import BASE_KINDS
 from kerbside.llm.quality_ranker import fit_to_labels
 from kerbside.llm.quality_rules import apply_quality_rules
 from kerbside.llm.substring_dedup import remove_repeated_passages
+from kerbside.llm.token_alignment import align_tokens, count_links, encode_with_both, groups_digest, score_links
+from kerbside.llm.token_counts import count_tokens
 from kerbside.llm.words import WHITE_SPACE
 from kerbside.scale.frames import use_all_cores
 
 RANKER_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
+ALIGNED_TOKENIZERS = ["byte_bpe_50k.json", "piece_bpe_32k.model"]
+COUNTED_TOKENIZER = "word_bpe_49k.json"
 
 _HELD_OUT_FOLD = 2
 
@@ -159,3 +166,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch of the documents, in which each source's share follows the square root of its size."""
     return mix_sources(read_table(spark, folder, "documents"), temperature=2.0)
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how its byte-level and its SentencePiece tokens correspond, and how usual their links are."""
+    a, b = (Encoder.load(tokenizer_file(name, tokenizers)) for name in ALIGNED_TOKENIZERS)
+    encoded = settle(encode_with_both(_documents(spark, folder), a, b).drop("text"))
+    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "id_pairs"}
+    sizes = [F.size(column).cast("long").alias(name) for name, column in lists.items()]
+    aligned = align_tokens(encoded, a, b).select("doc_id", *sizes, groups_digest().alias("groups_sha256"), "id_pairs")
+    scored = score_links(aligned, count_links(encoded, a, b))
+    return scored.select("doc_id", *lists, "n_best", "count_sum", "groups_sha256")
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: its bytes, its tokens, and whether those overflow a context of 2,048."""
+    counted = count_tokens(_documents(spark, folder), tokenizer_file(COUNTED_TOKENIZER, tokenizers), max_tokens=2048)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")

@@ -15,6 +15,14 @@ DOCUMENT = pa.schema(
 # Names that the operators use for their own intermediate columns, and one that needs quoting.
 CLASHING = "row node bucket cut passages measures limits sums rate first keys best template _carried_0 a.b"
 
+# Pieces of text on which tokenizers differ: white space of all kinds, marks, cases, contractions and special strings.
+TRICKY_PARTS = [
+    *[" "] * 12,
+    *"\n\t\r\x0b\x1c\x00\x7f\x85\xa0\u1680\u2003\u2028\u200b\u3000\ufeff\ufffd\u0301\u2581",
+    *"the The unbelievable ing a aa é É İ ß ΟΔΟΣ мир 日本語 한 ﬁ ① ½ 😀 © — 7 2024 's 'LL ' , ... </w> <0x41>".split(),
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <s> </s> <unk>".split(),
+]
+
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -25,6 +33,12 @@ def prose(seed: int, length: int) -> list[str]:
     return ["".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(length)]
 
 
+def tricky_texts(count: int) -> list[str]:
+    """Short random strings of ``TRICKY_PARTS``."""
+    random = Random(count)
+    return ["".join(random.choices(TRICKY_PARTS, k=random.randint(1, 25))) for _ in range(count)]
+
+
 def text_of(*parts: list[str]) -> str:
     """The words of all parts, joined by spaces."""
     return " ".join(word for part in parts for word in part)
