@@ -73,20 +73,18 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def pieces(values: pa.Array, piece_bytes: int = _PIECE_BYTES) -> list[slice]:
-    """Runs of whole texts or lists of numbers of about ``piece_bytes``, which bound the memory of array code."""
-    if isinstance(values, pa.ListArray):
-        sizes = pc.multiply(values.value_lengths(), values.type.value_type.byte_width)
-    else:
-        sizes = pc.binary_length(values)
-    weights = sizes.fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+    """Runs of whole rows of about ``piece_bytes``, which bound the working memory of array code."""
+    weights = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     piece = (np.cumsum(weights) - weights) // piece_bytes
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(values)]
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
-def in_pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def in_pieces(
+    batches: Iterable[pa.RecordBatch], column: str = "text", piece_bytes: int = _PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in ``pieces`` by the size of one column."""
-    return (batch[piece] for batch in batches for piece in pieces(batch[column]))
+    return (batch[piece] for batch in batches for piece in pieces(batch[column], piece_bytes))
 
 
 def text_function(
@@ -102,7 +100,11 @@ def text_function(
 
 
 def transform_columns(
-    rows: DataFrame, function: Callable[..., Sequence[pa.Array]], inputs: Sequence[str], outputs: Mapping[str, str]
+    rows: DataFrame,
+    function: Callable[..., Sequence[pa.Array]],
+    inputs: Sequence[str],
+    outputs: Mapping[str, str],
+    piece_bytes: int = _PIECE_BYTES,
 ) -> DataFrame:
     """Put the ``outputs``, given with their types, in place of the ``inputs`` that ``function`` makes them of.
 
@@ -112,7 +114,7 @@ def transform_columns(
     schema = StructType([*rows.drop(*inputs).schema, *added]).toNullable()
 
     def piece_by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in in_pieces(batches, inputs[0]):
+        for piece in in_pieces(batches, inputs[0], piece_bytes):
             made = function(*piece.select(inputs).columns)
             yield pa.record_batch([*piece.drop_columns(inputs).columns, *made], schema.names)
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import find_contamination
 from kerbside.llm.encoders import Encoder, tokenizer_file
-from kerbside.llm.frames import settle
 from kerbside.llm.html_extraction import extract_main_text
 from kerbside.llm.language_model import train_language_model
 from kerbside.llm.mixing import mix_sources
@@ -22,7 +21,7 @@ from kerbside.llm.pii_labelers import BASE_KINDS
 from kerbside.llm.quality_ranker import fit_to_labels
 from kerbside.llm.quality_rules import apply_quality_rules
 from kerbside.llm.substring_dedup import remove_repeated_passages
-from kerbside.llm.token_alignment import align_tokens, count_links, encode_with_both, groups_digest, score_links
+from kerbside.llm.token_alignment import SIZES, align_tokens, count_links
 from kerbside.llm.token_counts import count_tokens
 from kerbside.llm.words import WHITE_SPACE
 from kerbside.scale.frames import use_all_cores
@@ -171,12 +170,10 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Per document: how its byte-level and its SentencePiece tokens correspond, and how usual their links are."""
     a, b = (Encoder.load(tokenizer_file(name, tokenizers)) for name in ALIGNED_TOKENIZERS)
-    encoded = settle(encode_with_both(_documents(spark, folder), a, b).drop("text"))
-    lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts", "n_links": "id_pairs"}
-    sizes = [F.size(column).cast("long").alias(name) for name, column in lists.items()]
-    aligned = align_tokens(encoded, a, b).select("doc_id", *sizes, groups_digest().alias("groups_sha256"), "id_pairs")
-    scored = score_links(aligned, count_links(encoded, a, b))
-    return scored.select("doc_id", *lists, "n_best", "count_sum", "groups_sha256")
+    docs = _documents(spark, folder)
+    aligned = align_tokens(docs, a, b, [*SIZES, "groups"], count_links(docs, a, b))
+    digest = "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    return aligned.selectExpr("doc_id", *SIZES, "n_best", "count_sum", digest)
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

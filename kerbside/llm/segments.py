@@ -8,8 +8,11 @@ import pyarrow as pa
 
 from kerbside.llm.frames import pieces
 
+# Every call of a ``Memo`` goes through all that it remembers, so it should be given about this much text at a time.
+PIECE_BYTES = 3 << 20
+
 _SPACE = 0x20
-_MEMO_BYTES = 12 << 20
+_MEMO_BYTES = 10 << 20
 _STEP_BYTES = 8 << 20
 
 

@@ -1,148 +1,177 @@
 """Which tokens of two tokenizers, A and B, stand for the same bytes, as distilling one model into another needs.
 
 Offsets at which tokens of both end cut a text into *groups*. A *link* joins two tokens whose bytes overlap. Counted
-over a corpus, the links say which A id best stands in for each B id.
+over a corpus, the links say which A id best stands in for each B id:
 
     a, b = Encoder.load(path_a), Encoder.load(path_b)
-    encoded = materialise(encode_with_both(docs, a, b).drop("text"))
-    counts = count_links(encoded, a, b)
-    scored = score_links(align_tokens(encoded, a, b), counts)
+    aligned = align_tokens(docs, a, b, counts=count_links(docs, a, b))
 
-Every step handles a text of any length whole, and gives an empty result for an empty table. Repeated rows stay, and
-each adds its links to the counts. No id column is needed. Other columns pass through, but for namesakes of new ones.
+No token spans two of a text's ``Segments``, so a task tokenises and aligns each distinct segment once and puts texts
+together from the results. Only the counts of id pairs are shuffled.
 """
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.encoders import Encoder
-from kerbside.llm.frames import carry, in_pieces, restore, settle, struct_array, text_function, transform_columns, typed
+from kerbside.llm.frames import carry, in_pieces, restore, row_key, settle, struct_array, transform_columns, typed
 from kerbside.llm.galloping import Alignment
-from kerbside.llm.segments import Memo, Segments
+from kerbside.llm.segments import PIECE_BYTES, Memo, Segments
 
+SIZES = ["n_a", "n_b", "n_groups", "n_links"]
+LISTS = ["a_ids", "b_ids", "a_cuts", "b_cuts", "a_linked", "b_linked"]
 # The most frequent id pairs, up to this many, are sent to every executor. Each takes 17 bytes.
-BROADCAST_PAIRS = 1_000_000
-
-_IDS = {"a_ids": "array<int>", "b_ids": "array<int>"}
-_ALIGNMENT = dict.fromkeys(["a_cuts", "b_cuts", "a_linked", "b_linked"], "array<int>") | {"id_pairs": "array<long>"}
-_SUMS = "struct<links: long, best: long, others: array<long>>"
+BROADCAST_PAIRS = 2_000_000
+
+_SCORES = ["n_best", "count_sum"]
+# A pair is 2 ** 32 times a link's A id plus its B id. The rare ones are those that were not broadcast.
+_PAIRS = ["pairs", "rare_pairs"]
+_TYPES = {"groups": "string"} | {
+    name: kind
+    for kind, names in {"long": SIZES + _SCORES, "array<int>": LISTS, "array<long>": _PAIRS}.items()
+    for name in names
+}
 _HELD_PAIRS = 1_000_000
 
 
-def encode_with_both(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
-    """Add ``a_ids`` and ``b_ids``, the tokens of a space followed by the ``text``, without special tokens.
-
-    Both are empty if the text is null or empty, or if either tokenizer's tokens do not spell exactly that.
-    This is the costly step, so write its result out if it is read twice.
-    """
-    ids_of = Memo(lambda segments: struct_array(a=a.encode(segments), b=b.encode(segments)))
-
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
-        segments = Segments.of(pc.binary_join_element_wise(nothing, texts, space))
-        sides = ids_of(segments.values).flatten()
-        misspelt = pc.or_(*[side.is_null() for side in sides]).to_numpy(zero_copy_only=False)
-        is_empty = pc.binary_length(texts).fill_null(0).to_numpy() == 0
-        sound = pa.array(np.arange(len(texts)), mask=is_empty | (segments.total(misspelt) > 0))
-        return [_lists(segments.total(_sizes(side)), side.flatten()).take(sound).fill_null([]) for side in sides]
-
-    encoded = transform_columns(carry(docs, text="string"), encode, ["text"], _IDS)
-    return restore(encoded, docs, a_ids="a_ids", b_ids="b_ids")
-
-
-def align_tokens(encoded: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
-    """Add the groups and links of each row's ``a_ids`` and ``b_ids``. They are empty if the ids are null or empty.
-
-    Group ``g`` holds the tokens before the places ``a_cuts[g]`` and ``b_cuts[g]`` that no earlier group holds. Link
-    ``k`` joins the tokens at the places ``a_linked[k]`` and ``b_linked[k]``, and ``id_pairs[k]`` is ``2 ** 32`` times
-    its A id plus its B id. Places count from 0.
+def align_tokens(
+    docs: DataFrame,
+    a: Encoder,
+    b: Encoder,
+    findings: Sequence[str] = (*SIZES, *LISTS),
+    counts: DataFrame | None = None,
+    broadcast_pairs: int = BROADCAST_PAIRS,
+) -> DataFrame:
+    """Tokenise a space followed by each ``text`` with both, without special tokens, and add the chosen ``findings``.
+
+    - ``a_ids``, ``b_ids``: the tokens. Places in these lists count from 0.
+    - ``a_cuts``, ``b_cuts``: a group holds the tokens before its two cuts that no earlier group holds.
+    - ``a_linked``, ``b_linked``: the places of the two tokens of each link.
+    - ``n_a``, ``n_b``, ``n_groups``, ``n_links``: how many there are of each.
+    - ``groups``: the ids, group by group, written as ``a1,a2|b1;a3|b2,b3``.
+
+    With the ``counts`` of this or any other corpus, ``count_sum`` is added, the sum of the counts of the links' id
+    pairs, and ``n_best``, the number of links with a best pair. Pairs beyond the ``broadcast_pairs`` most frequent are
+    looked up by a join, which they are too rare to skew. The result is the same, but that needs ``doc_id``, reads the
+    texts once more and shuffles them.
+
+    A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell exactly what it was
+    given. Texts of any length are handled whole. Repeated rows stay, an empty table stays empty, and other columns
+    pass through, but for namesakes of the new ones.
     """
-    lengths = a.lengths, b.lengths
-
-    def align(a_ids: pa.Array, b_ids: pa.Array) -> list[pa.Array]:
-        found, id_pairs = _aligned(a_ids, b_ids, *lengths)
-        cuts = [_places_by_row(found.a_last, a_ids, first=1), _places_by_row(found.b_last, b_ids, first=1)]
-        linked = [_places_by_row(found.a_linked, a_ids), _places_by_row(found.b_linked, b_ids)]
-        return [*cuts, *linked, _lists(_sizes(linked[0]), id_pairs)]
-
-    aligned = transform_columns(carry(encoded, **_IDS), align, list(_IDS), _ALIGNMENT)
-    return restore(aligned, encoded, **{name: name for name in _ALIGNMENT})
-
-
-def count_links(encoded: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
-    """A written table of each linked ``a_id`` and ``b_id``, with its number of ``links`` in all rows.
+    rows, frequent, all_fit = carry(docs, text="string"), None, True
+    results = {name: name for name in findings}
+    if counts is not None:
+        keyed = counts.selectExpr("shiftleft(bigint(a_id), 32) + b_id AS pair", "best", "links")
+        all_fit = keyed.count() <= broadcast_pairs
+        frequent = _broadcast(keyed if all_fit else _most_frequent(keyed, broadcast_pairs))
+        results |= {name: name if all_fit else f"{name} + coalesce(rare_{name}, 0)" for name in _SCORES}
+    if not all_fit:
+        rows = carry(docs, doc_id="long", text="string").withColumn("row", row_key())
+        rare = _with_findings(rows.select("row", "text"), _TextAligner(a, b, ["rare_pairs"], frequent))
+        rows = rows.join(_rare_scores(rare, keyed), "row", "left")
+    return restore(_with_findings(rows, _TextAligner(a, b, list(results), frequent)), docs, **results)
+
+
+def count_links(docs: DataFrame, a: Encoder, b: Encoder) -> DataFrame:
+    """A written table of each linked ``a_id`` and ``b_id``, with its number of ``links`` in all rows, repeats included.
 
     A pair is ``best`` if no pair with the same B id has more links, so tied pairs all are.
     """
-    lengths = a.lengths, b.lengths
+    aligner = _TextAligner(a, b, ["pairs"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for piece in in_pieces(batches, "a_ids"):
-            held.append(pc.value_counts(_aligned(*piece.columns, *lengths)[1]))
+        for piece in in_pieces(batches, piece_bytes=PIECE_BYTES):
+            (pairs,) = aligner(piece["text"])
+            held.append(pc.value_counts(pairs.flatten()))
             if sum(map(len, held)) > _HELD_PAIRS:
                 yield from _added_up(held)
                 held = []
         yield from _added_up(held)
 
-    partial = typed(encoded, **_IDS).mapInArrow(count, "pair long, links long")
+    partial = typed(docs, text="string").mapInArrow(count, "pair long, links long")
     counts = partial.groupBy("pair").agg(F.sum("links").alias("links"))
     pairs = counts.selectExpr("int(shiftright(pair, 32)) AS a_id", f"int(pair % {2**32}) AS b_id", "links")
     # A window holds at most one row for each id of A.
     return settle(pairs.withColumn("best", F.col("links") == F.max("links").over(Window.partitionBy("b_id"))))
 
 
-def score_links(aligned: DataFrame, counts: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
-    """Replace ``id_pairs`` by how usual they are according to the ``count_links`` of this or any other corpus.
-
-    ``count_sum`` adds up the counts of a row's pairs, and ``n_best`` of them are best pairs. Pairs beyond the
-    ``broadcast_pairs`` most frequent are looked up by a join, with the same result; being rare, they cannot skew it.
-    That shuffles the rows, so first drop the columns that are no longer needed.
-    """
-    keyed = counts.selectExpr("shiftleft(bigint(a_id), 32) + b_id AS pair", "links", "best")
-    all_fit = keyed.count() <= broadcast_pairs
-    frequent = (keyed if all_fit else _most_frequent(keyed, broadcast_pairs)).toArrow()
-    # A last row of zeros answers for the absent pairs, whose index is -1.
-    figures = [np.append(frequent[name].to_numpy(), False) for name in ("links", "best")]
-    shared = aligned.sparkSession.sparkContext.broadcast((pd.Index(frequent["pair"].to_numpy()), *figures))
-
-    def score(id_pairs: pa.Array) -> pa.Array:
-        (index, links, best), pairs, sizes = shared.value, id_pairs.flatten().to_numpy(), _sizes(id_pairs)
-        found = index.get_indexer(pairs)
-        others = _lists(_totals(sizes, found < 0), pairs[found < 0])
-        return struct_array(links=_totals(sizes, links[found]), best=_totals(sizes, best[found]), others=others)
-
-    summed = aligned.withColumn("id_pairs", text_function(score, _SUMS)("id_pairs"))
-    rows = carry(summed, id_pairs=_SUMS).withColumnRenamed("id_pairs", "sums")
-    whole = rows if all_fit else _with_other_pairs(rows, keyed)
-    return restore(whole, aligned, n_best="sums.best", count_sum="sums.links").drop("id_pairs")
-
+class _TextAligner:
+    """Gives the named ``findings`` for an array of texts. Scores need the ``frequent`` pairs."""
 
-def groups_digest() -> Column:
-    """The SHA-256, in hex, of an aligned row's ids written as ``a1,a2|b1;a3|b2,b3``; empty if it has no tokens."""
-
-    def digest(a_ids: pa.Array, b_ids: pa.Array, a_cuts: pa.Array, b_cuts: pa.Array) -> pa.Array:
-        groups = pc.binary_join_element_wise(_group_texts(a_ids, a_cuts), _group_texts(b_ids, b_cuts), "|")
-        texts = (text.as_buffer() for text in pc.binary_join(_lists(_sizes(a_cuts), groups), ";"))
-        return pa.array([hashlib.sha256(text).hexdigest() if text.size else "" for text in texts], pa.string())
-
-    return text_function(digest, "string")("a_ids", "b_ids", "a_cuts", "b_cuts")
+    def __init__(self, a: Encoder, b: Encoder, findings: list[str], frequent: Broadcast | None = None):
+        self._a, self._b, self.findings, self._frequent = a, b, findings, frequent
+        self._memo = None
 
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        self._memo = self._memo or Memo(self._align_segments)
+        nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
+        segments = Segments.of(pc.binary_join_element_wise(nothing, texts, space))
+        parts = self._memo(segments.values)
 
-def _aligned(
-    a_ids: pa.Array, b_ids: pa.Array, a_lengths: np.ndarray, b_lengths: np.ndarray
-) -> tuple[Alignment, np.ndarray]:
-    """The alignment of some rows, given the length of every id, and the id pair of each link."""
-    a, b = a_ids.flatten().to_numpy(), b_ids.flatten().to_numpy()
-    found = Alignment.of(_lists(_sizes(a_ids), a_lengths[a]), _lists(_sizes(b_ids), b_lengths[b]))
-    return found, a[found.a_linked].astype(np.int64) << 32 | b[found.b_linked]
+        lengths = np.diff(segments.offsets)
+        is_empty = pc.binary_length(texts).fill_null(0).to_numpy() == 0
+        sound = ~is_empty & (segments.total(parts.field("n_a").to_numpy() == 0) == 0)
+        if not sound.all():
+            parts, lengths = parts.filter(np.repeat(sound, lengths)), lengths * sound
+        return [_put_together(parts, name, lengths) for name in self.findings]
+
+    def _align_segments(self, segments: pa.Array) -> pa.StructArray:
+        """The findings for each segment by itself. One that either tokenizer misspells has no tokens."""
+        sides = [encoder.encode(segments) for encoder in (self._a, self._b)]
+        spelt = pa.array(np.arange(len(segments)), mask=np.minimum(*map(_sizes, sides)) == 0)
+        a_ids, b_ids = (ids.take(spelt).fill_null([]) for ids in sides)
+        (a, n_a), (b, n_b) = ((ids.flatten().to_numpy(), _sizes(ids)) for ids in (a_ids, b_ids))
+        aligned = Alignment.of(_lists(n_a, self._a.lengths[a]), _lists(n_b, self._b.lengths[b]))
+
+        a_cuts, b_cuts = _places(aligned.a_last, n_a, first=1), _places(aligned.b_last, n_b, first=1)
+        a_linked, b_linked = _places(aligned.a_linked, n_a), _places(aligned.b_linked, n_b)
+        n_groups, n_links = _sizes(a_cuts), _sizes(a_linked)
+        pairs = a[aligned.a_linked].astype(np.int64) << 32 | b[aligned.b_linked]
+        found = dict(zip(SIZES + LISTS, [n_a, n_b, n_groups, n_links, a_ids, b_ids, a_cuts, b_cuts, a_linked, b_linked]))
+        found["pairs"] = _lists(n_links, pairs)
+        if "groups" in self.findings:
+            groups = pc.binary_join_element_wise(_written(a, aligned.a_last), _written(b, aligned.b_last), "|")
+            found["groups"] = pc.binary_join(_lists(n_groups, groups), ";")
+        if self._frequent:
+            index, *figures = self._frequent.value
+            rows = index.get_indexer(pairs)
+            found |= {name: _totals(n_links, figure[rows]) for name, figure in zip(_SCORES, figures)}
+            found["rare_pairs"] = _lists(_totals(n_links, rows < 0), pairs[rows < 0])
+        return struct_array(**{name: found[name] for name in ["n_a", "n_b", *self.findings]})
+
+
+def _put_together(parts: pa.StructArray, name: str, lengths: np.ndarray) -> pa.Array:
+    """A finding for texts of ``lengths`` segments each, from that for their segments."""
+    values = parts.field(name)
+    if name == "groups":
+        return pc.binary_join(_lists(lengths, values), ";")
+    if _TYPES[name] == "long":
+        return pa.array(_totals(lengths, values.to_numpy()))
+    elements = values.flatten().to_numpy()
+    if name.endswith(("_cuts", "_linked")):
+        before = _bounds(parts.field(f"n_{name[0]}").to_numpy())
+        within_text = before[:-1] - np.repeat(before[_bounds(lengths)[:-1]], lengths)
+        elements = elements + np.repeat(within_text.astype(np.int32), _sizes(values))
+    return _lists(_totals(lengths, _sizes(values)), elements)
+
+
+def _with_findings(rows: DataFrame, aligner: _TextAligner) -> DataFrame:
+    return transform_columns(rows, aligner, ["text"], {name: _TYPES[name] for name in aligner.findings}, PIECE_BYTES)
+
+
+def _broadcast(keyed: DataFrame) -> Broadcast:
+    pairs, *figures = (column.to_numpy() for column in keyed.toArrow().columns)
+    # A last row of zeros answers for the absent pairs, whose index is -1.
+    return keyed.sparkSession.sparkContext.broadcast((pd.Index(pairs), *[np.append(one, False) for one in figures]))
 
 
 def _most_frequent(keyed: DataFrame, limit: int) -> DataFrame:
@@ -153,16 +182,11 @@ def _most_frequent(keyed: DataFrame, limit: int) -> DataFrame:
     return keyed.where(magnitude > sizes[too_many.argmax()][0])
 
 
-def _with_other_pairs(rows: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Add to each row's ``sums`` what its other pairs, which were not broadcast, contribute."""
-    # Once written, the numbers are the same for every reader. Unlike a hash, they tell repeated rows apart.
-    numbered = settle(rows.withColumn("row", F.monotonically_increasing_id()))
-    wanted = numbered.select("row", F.explode("sums.others").alias("pair")).groupBy("row", "pair").count()
-    totals = [F.expr("sum(count * links) AS links"), F.expr("sum(count * int(best)) AS best")]
-    more = wanted.join(keyed, "pair").groupBy("row").agg(*totals)
-    both = numbered.withColumn("sums", F.col("sums").dropFields("others")).join(more, "row", "left")
-    added = "struct(sums.links + coalesce(links, 0) AS links, sums.best + coalesce(best, 0) AS best)"
-    return both.withColumn("sums", F.expr(added))
+def _rare_scores(rare: DataFrame, keyed: DataFrame) -> DataFrame:
+    """What the ``rare_pairs`` of each ``row`` add to its scores."""
+    wanted = rare.where("size(rare_pairs) > 0").distinct().select("row", F.explode("rare_pairs").alias("pair"))
+    totals = [F.expr("count_if(best) AS rare_n_best"), F.expr("sum(links) AS rare_count_sum")]
+    return settle(wanted.join(keyed.hint("merge"), "pair").groupBy("row").agg(*totals))
 
 
 def _added_up(tallies: list[pa.StructArray]) -> list[pa.RecordBatch]:
@@ -173,17 +197,16 @@ def _added_up(tallies: list[pa.StructArray]) -> list[pa.RecordBatch]:
     return pa.table({"pair": totals["values"], "links": totals["counts_sum"]}).to_batches()
 
 
-def _group_texts(ids: pa.Array, cuts: pa.Array) -> pa.Array:
-    """One side's ids in every group of every row, joined by commas."""
-    ends = cuts.flatten().to_numpy() + np.repeat(_bounds(_sizes(ids))[:-1], _sizes(cuts))
-    return pc.binary_join(_lists(np.diff(ends, prepend=0), ids.flatten().cast(pa.string())), ",")
+def _written(ids: np.ndarray, last: np.ndarray) -> pa.Array:
+    """One side's ids in every group, joined by commas."""
+    return pc.binary_join(_lists(np.diff(last, prepend=-1), pa.array(ids).cast(pa.string())), ",")
 
 
-def _places_by_row(tokens: np.ndarray, ids: pa.Array, first: int = 0) -> pa.ListArray:
-    """Rising numbers of tokens as lists of their places in each row of ``ids``, counted from ``first``."""
-    bounds = _bounds(_sizes(ids))
-    per_row = np.diff(np.searchsorted(tokens, bounds))
-    return _lists(per_row, (tokens - np.repeat(bounds[:-1] - first, per_row)).astype(np.int32))
+def _places(tokens: np.ndarray, sizes: np.ndarray, first: int = 0) -> pa.ListArray:
+    """Rising numbers of tokens as lists of their places in segments of the given ``sizes``, counted from ``first``."""
+    bounds = _bounds(sizes)
+    per_segment = np.diff(np.searchsorted(tokens, bounds))
+    return _lists(per_segment, (tokens - np.repeat(bounds[:-1] - first, per_segment)).astype(np.int32))
 
 
 def _sizes(lists: pa.Array) -> np.ndarray:

@@ -19,12 +19,11 @@ from tokenizers import Tokenizer
 from kerbside.llm import queries
 from kerbside.llm.encoders import Encoder, tokenizer_file
 from kerbside.llm.galloping import Alignment, gallop
-from kerbside.llm.token_alignment import align_tokens, count_links, encode_with_both, groups_digest, score_links
-from kerbside.scale.scratch import materialise
+from kerbside.llm.token_alignment import LISTS, SIZES, align_tokens, count_links
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import doc, frame, in_order, odd_documents, picked, tricky_texts
 
-FINDINGS = "a_ids b_ids a_cuts b_cuts a_linked b_linked n_best count_sum"
+FINDINGS = "a_ids b_ids a_cuts b_cuts a_linked b_linked n_a n_b n_groups n_links n_best count_sum"
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +66,8 @@ def plain_row(text: str | None) -> dict:
     ]
     groups = ";".join(map("|".join, zip(*sides)))
     pairs = [(a_ids[i], b_ids[j]) for i, j in zip(row["a_linked"], row["b_linked"])]
-    return row | {"pairs": pairs, "digest": groups and sha256(groups.encode()).hexdigest()}
+    row |= {"n_a": len(a_ids), "n_b": len(b_ids), "n_groups": len(sides[0]), "n_links": len(pairs)}
+    return row | {"pairs": pairs, "groups": groups, "digest": groups and sha256(groups.encode()).hexdigest()}
 
 
 def plain_counts(rows: list[dict]) -> dict[tuple[int, int], tuple[int, bool]]:
@@ -118,9 +118,8 @@ def test_any_two_splits_are_aligned(texts):
 @pytest.fixture(scope="module")
 def odd(spark, pair):
     rows = odd_documents() + [doc(number, text) for number, text in enumerate(tricky_texts(1500))]
-    docs = frame(spark, rows).withColumns({name: F.lit("replaced") for name in ("A_ids", "n_best")})
-    encoded = materialise(encode_with_both(docs.withColumn("links", F.lit("kept")), *pair))
-    return encoded, count_links(encoded, *pair), [plain_row(row["text"]) for row in rows]
+    docs = frame(spark, rows).withColumns({name: F.lit("given") for name in ("A_ids", "n_best", "links")})
+    return docs, count_links(docs, *pair), [plain_row(row["text"]) for row in rows]
 
 
 def test_link_counts(odd):
@@ -130,39 +129,30 @@ def test_link_counts(odd):
 
 @pytest.mark.parametrize("broadcast_pairs", [1_000_000, 100, 0])
 def test_odd_rows_however_many_pairs_are_broadcast(pair, odd, broadcast_pairs, no_broadcast):
-    encoded, counts, rows = odd
-    aligned = align_tokens(encoded, *pair).withColumn("digest", groups_digest())
-    got = in_order(score_links(aligned, counts, broadcast_pairs))
-    assert picked(got, f"{FINDINGS} digest") == picked(scored(rows, plain_counts(rows)), f"{FINDINGS} digest")
-    assert {row["links"] for row in got} == {"kept"}
+    docs, counts, rows = odd
+    got = in_order(align_tokens(docs, *pair, [*SIZES, *LISTS, "groups"], counts, broadcast_pairs))
+    assert picked(got, f"{FINDINGS} groups") == picked(scored(rows, plain_counts(rows)), f"{FINDINGS} groups")
+    assert {row["links"] for row in got} == {"given"}
     assert 50 < sum(1 for row in got if row["text"] and not row["a_ids"]) < 750
 
 
 @pytest.mark.parametrize("broadcast_pairs", [1_000_000, 1])
 def test_counts_from_another_corpus(spark, pair, broadcast_pairs):
     known, new = "the unbelievable the", "the unheard-of"
-    earlier, later = (encode_with_both(frame(spark, [doc(1, text)]), *pair) for text in (known, new))
-    got = in_order(score_links(align_tokens(later, *pair), count_links(earlier, *pair), broadcast_pairs))
+    counts = count_links(frame(spark, [doc(1, known)]), *pair)
+    got = in_order(align_tokens(frame(spark, [doc(2, new)]), *pair, counts=counts, broadcast_pairs=broadcast_pairs))
     assert picked(got, FINDINGS) == picked(scored([plain_row(new)], plain_counts([plain_row(known)])), FINDINGS)
 
 
-def test_an_empty_table_broken_bytes_and_null_ids(spark, pair):
-    empty = encode_with_both(frame(spark, []), *pair)
-    counts = count_links(empty, *pair)
-    assert in_order(score_links(align_tokens(empty, *pair), counts)) == []
-    broken = encode_with_both(spark.sql("SELECT string(X'6F6B20FF78') AS text"), *pair)
-    aligned = align_tokens(broken.union(spark.sql("SELECT '', NULL, NULL")), *pair)
-    assert_same_rows(score_links(aligned, counts).select("a_cuts", "count_sum", groups_digest()), [([], 0, "")] * 2)
+def test_an_empty_table_and_broken_bytes(spark, pair):
+    empty = frame(spark, [])
+    assert in_order(align_tokens(empty, *pair, counts=count_links(empty, *pair))) == []
+    broken = align_tokens(spark.sql("SELECT string(X'6F6B20FF78') AS text"), *pair)
+    assert_same_rows(broken.select("a_cuts", "n_b"), [([], 0)])
 
 
 def test_query(spark, data_root):
     folder = str(data_root / "sf0.001")
-    docs = pq.read_table(f"{folder}/documents.parquet").to_pylist()
-    rows = [plain_row(row["text"]) | row for row in docs]
-    expected = [
-        (doc_id, *map(len, lists), n_best, count_sum, digest)
-        for doc_id, *lists, n_best, count_sum, digest in picked(
-            scored(rows, plain_counts(rows)), "doc_id a_ids b_ids a_cuts pairs n_best count_sum digest"
-        )
-    ]
+    rows = [plain_row(row["text"]) | row for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()]
+    expected = picked(scored(rows, plain_counts(rows)), "doc_id n_a n_b n_groups n_links n_best count_sum digest")
     assert_same_rows(queries.token_alignment(spark, folder), expected)
