@@ -13,7 +13,8 @@ from kerbside.operators.reports import (
 )
 from kerbside.plans.summaries import backfill_summaries, summarise_previous_day
 from kerbside.scale.frames import use_all_cores
-from kerbside.sources.documents import publish_lines, read_published_lines
+from kerbside.sources.documents import publish_lines
+from kerbside.sources.gzip_blocks import read_gzip
 from kerbside.sources.tables import Table
 
 REPORT_NAME = "daily_summary.json"
@@ -27,7 +28,7 @@ def publish_daily_report(summaries: DataFrame, folder: str, period: ReportPeriod
 
 def read_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the report that is published in ``folder``."""
-    return report_document_entries(use_all_cores(read_published_lines(spark, f"{folder}/{REPORT_NAME}")))
+    return report_document_entries(use_all_cores(read_gzip(spark, f"{folder}/{REPORT_NAME}")))
 
 
 def run_nightly_summaries(

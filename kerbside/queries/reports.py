@@ -13,7 +13,7 @@ from kerbside.queries import shared_sql as sql
 from kerbside.queries.workspace import table_copy
 from kerbside.scale.scratch import scratch_path
 from kerbside.schemas import JOURNEY, JOURNEY_ATTRIBUTES
-from kerbside.sources.documents import read_published_lines
+from kerbside.sources.gzip_blocks import read_gzip
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.tables import SUMMARIES
 
@@ -187,7 +187,7 @@ def publish_json(spark: SparkSession, data_dir: str, period: ReportPeriod = REPO
     """Publish a daily report as gzipped JSON, and read the file's lines back."""
     folder = scratch_path(spark, "published")
     nightly.publish_daily_report(Inputs(spark, data_dir).summaries, folder, period)
-    return read_published_lines(spark, f"{folder}/{nightly.REPORT_NAME}")
+    return read_gzip(spark, f"{folder}/{nightly.REPORT_NAME}")
 
 
 def daily_report(spark: SparkSession, data_dir: str, period: ReportPeriod = REPORT_PERIOD) -> DataFrame:

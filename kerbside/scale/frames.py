@@ -1,9 +1,9 @@
 """Small DataFrame helpers used throughout."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 _MIN_SPLIT_BYTES = 4 << 20
@@ -35,6 +35,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def measured(rows: DataFrame, **aggregates: Column | str) -> tuple[DataFrame, Callable[[], dict]]:
+    """``rows``, and a function that returns their ``aggregates`` once they have been written, without another job."""
+    observation = Observation()
+    return rows.observe(observation, *named(aggregates)), lambda: observation.get
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size Spark expects ``rows`` to have, from file sizes and the plan. No job runs."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,8 +7,9 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from kerbside.scale.frames import measured
 from kerbside.sources.files import Storage
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -45,6 +46,12 @@ def materialise(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def materialise_and_measure(rows: DataFrame, **aggregates: Column | str) -> tuple[DataFrame, dict]:
+    """``materialise``, and the values of some ``aggregates`` over all rows, which the same job computes."""
+    observed, figures = measured(rows, **aggregates)
+    return materialise(observed), figures()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data made inside the block when it ends. Its DataFrames must not outlive it."""

@@ -9,8 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.scale.scratch import materialise, scratch_path
 from kerbside.sources.files import Storage
+from kerbside.sources.gzip_blocks import write_gzip
 
 SNAPSHOT_NAME = "snapshot.json"
 
@@ -24,17 +24,11 @@ def check_file_name(name: str) -> None:
 
 
 def publish_lines(lines: DataFrame, folder: str, name: str) -> None:
-    """Publish sorted text rows, in their order, as the gzipped file ``<folder>/<name>``.
-
-    Partitions are compressed in parallel. Gzip files laid end to end are one gzip file, so only bytes are copied.
-    """
+    """Publish sorted text rows, in their order, as the gzipped file ``<folder>/<name>``, which ``read_gzip`` reads."""
     check_file_name(name)
     storage = Storage(lines.sparkSession, folder)
     with storage.temporary_folder(f"{folder}/_staging") as staging:
-        lines.write.mode("append").option("maxRecordsPerFile", 0).text(staging, compression="gzip")
-        parts = {int(part.split("-")[1]): part for part in storage.names(staging) if part.startswith("part-")}
-        storage.concatenate([f"{staging}/{parts[number]}" for number in sorted(parts)], f"{staging}/whole")
-        storage.move(f"{staging}/whole", f"{folder}/{name}", replace=True)
+        storage.move(write_gzip(lines, staging), f"{folder}/{name}", replace=True)
 
 
 def publish_per_feed(documents: DataFrame, folder: str, name: str, gzipped: bool = False) -> None:
@@ -71,11 +65,3 @@ def read_per_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     files = spark.read.schema("value STRING, feed STRING").text(folder, wholetext=True, pathGlobFilter=name)
     # A folder name cannot tell an empty feed code from a null one, and codes are never null.
     return files.select(F.coalesce("feed", F.lit("")).alias("feed"), F.col("value").alias("document"))
-
-
-def read_published_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a gzipped file. It is unzipped once, as a stream, and stored in splittable form."""
-    # Spark's readers go by the ending of a name, which a published file lacks.
-    copy = f"{scratch_path(spark, 'published')}.gz"
-    Storage(spark, copy).concatenate([path], copy)
-    return materialise(spark.read.text(copy).toDF("line"))

@@ -1,22 +1,40 @@
-"""Small file operations through Hadoop, so that they work wherever Spark can write."""
+"""File operations through Hadoop, so that they work wherever Spark can write."""
 
+import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from kerbside.sources.folders import url_path
+
+# What one task writes of a joined file. Being whole pages, no two machines' shares meet inside a cached one.
+STRETCH_BYTES = 32 << 20
+
 
 class Storage:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._gateway = spark.sparkContext._gateway
+        self._spark, self._gateway = spark, spark.sparkContext._gateway
         self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary file system, which every executor has mounted if Spark can write to it."""
+        return self._fs.getUri().getScheme() == "file"
+
+    def url(self, path: str) -> str:
+        """``path`` in full, as code that does not know Hadoop's defaults needs it."""
+        parts = self._fs.makeQualified(self._path(path)).toUri()
+        return f"{parts.getScheme()}://{parts.getAuthority() or ''}{url_path(parts.getPath())}"
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
@@ -29,6 +47,11 @@ class Storage:
         """The names in a folder, sorted; none if it doesn't exist."""
         return [status.getPath().getName() for status in self._sorted_listing(folder)]
 
+    def parts(self, folder: str) -> list[str]:
+        """The paths of the files that one write of Spark's has left in a folder, in the order of their rows."""
+        found = filter(None, (re.match(r"part-(\d+)-.*c(\d+)\.", name) for name in self.names(folder)))
+        return [f"{folder}/{part.string}" for part in sorted(found, key=lambda part: (int(part[1]), int(part[2])))]
+
     def last_name(self, folder: str) -> str | None:
         """The greatest name in a folder, without bringing the whole listing into Python."""
         listing = self._sorted_listing(folder)
@@ -44,14 +67,25 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, which must not exist yet."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
     def move(self, source: str, target: str, replace: bool = False) -> None:
         """Rename a file or folder. It fails if ``target`` exists, unless that is a file to ``replace``."""
+        if replace and self.is_mounted and self.is_file(target):
+            # This class replaces in one step, and leaves no checksum of the old content behind.
+            local = self._hadoop.LocalFileSystem()
+            local.initialize(self._fs.getUri(), self._fs.getConf())
+            if not local.rename(self._path(source), self._path(target)):
+                raise OSError(f"cannot rename {source} to {target}")
+            return
         rename = self._hadoop.Options.Rename
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
@@ -59,18 +93,22 @@ class Storage:
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path(source), self._path(target), options)
 
-    def concatenate(self, sources: Iterable[str], target: str) -> None:
-        """Create ``target`` from the bytes of files on any file system, which are streamed and never held."""
-        settings, output = self._fs.getConf(), self._fs.create(self._path(target), False)
-        try:
-            for source in map(self._path, sources):
-                stream = source.getFileSystem(settings).open(source)
-                try:
-                    stream.transferTo(output)
-                finally:
-                    stream.close()
-        finally:
-            output.close()
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Create ``target`` from the bytes of ``parts``, which lie in the same ``temporary_folder``.
+
+        On a mounted file system, executors write stretches of it side by side. HDFS hands the parts' blocks over without
+        copying. Object stores offer neither through Hadoop, so there the bytes are streamed through this process.
+        """
+        if self.is_mounted:
+            self._concatenate_in_tasks(parts, target)
+        elif self._fs.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
+            filled = [part for part in map(self._path, parts) if self._fs.getFileStatus(part).getLen()]
+            sources = self._gateway.new_array(self._path, len(filled))
+            sources[:] = filled
+            self.write_bytes(target, b"")
+            self._fs.concat(self._path(target), sources)
+        else:
+            self._concatenate_as_stream(parts, target)
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
@@ -83,11 +121,48 @@ class Storage:
         finally:
             self._fs.delete(self._path(folder), True)
 
+    def _concatenate_in_tasks(self, parts: Sequence[str], target: str) -> None:
+        folder = self._fs.makeQualified(self._path(target)).getParent().toUri().getPath()
+        *parts, target = (os.path.join(folder, os.path.basename(path)) for path in (*parts, target))
+        bounds, size = [0, *accumulate(map(os.path.getsize, parts))], STRETCH_BYTES
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in batch["id"].to_pylist():
+                    _copy_stretch(parts, bounds, target, start, start + size)
+                yield batch
+
+        starts = self._spark.range(0, bounds[-1] + 1, size, bounds[-1] // size + 1)
+        starts.mapInArrow(copy, starts.schema).write.format("noop").mode("overwrite").save()
+
+    def _concatenate_as_stream(self, parts: Sequence[str], target: str) -> None:
+        output = self._fs.create(self._path(target), False)
+        try:
+            for part in parts:
+                stream = self._fs.open(self._path(part))
+                try:
+                    stream.transferTo(output)
+                finally:
+                    stream.close()
+        finally:
+            output.close()
+
     def _sorted_listing(self, folder: str):
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
         return self._fs.globStatus(self._path(f"{literal}/*"))
 
 
+def _copy_stretch(parts: list[str], bounds: list[int], target: str, start: int, end: int) -> None:
+    """Write the bytes from ``start`` up to ``end`` of ``target``. A repeated task writes the same bytes again."""
+    with open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as output:
+        output.seek(start)
+        for part, first, after in zip(parts, bounds, bounds[1:]):
+            if first < end and after > start:
+                with open(part, "rb") as source:
+                    source.seek(max(start - first, 0))
+                    output.write(source.read(end - max(start, first)))
+
+
 @contextmanager
 def replacing_folder(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a path to write to, which takes the place of ``folder`` once the block has succeeded.

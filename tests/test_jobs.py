@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import zlib
 from datetime import date, datetime
 
 import pytest
@@ -171,8 +172,9 @@ def test_a_report_compressed_by_many_tasks_is_one_json_file(spark, inputs, tmp_p
         configure("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
         nightly.publish_daily_report(inputs.summaries, str(tmp_path), period)
         documents.append((tmp_path / nightly.REPORT_NAME).read_bytes())
-    whole, in_parts = (json.loads(gzip.decompress(document)) for document in documents)
-    assert whole == in_parts and documents[1].count(documents[1][:10]) == 4
+    # Like a browser, this reads no further than the first member.
+    whole, in_parts = (json.loads(zlib.decompress(document, wbits=31)) for document in documents)
+    assert whole == in_parts == json.loads(gzip.decompress(documents[1])) and documents[0] != documents[1]
     assert nightly.read_daily_report(spark, str(tmp_path)).count() == len(whole["detailed"] + whole["summary"])
 
 
