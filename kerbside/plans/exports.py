@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators.cleaning import departing_between, journey_tracks, of_operators
 from kerbside.operators.feed import latest_successful_polls, parse_polls
+from kerbside.operators.observed_timetable import UNKNOWN_AGENCY_URL, observed_timetable, timetable_calls
 from kerbside.operators.sampling import draw_journeys
 from kerbside.operators.snapshots import snapshot_documents
 from kerbside.operators.tracks import track_features
@@ -15,6 +16,7 @@ from kerbside.scale.scratch import materialise
 from kerbside.schemas import JOURNEY, LOCATION
 from kerbside.sources.documents import SNAPSHOT_NAME, publish_per_feed, read_per_feed
 from kerbside.sources.files import replacing_folder
+from kerbside.sources.gtfs import check_gtfs, read_gtfs, write_gtfs
 
 _GEOJSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -42,6 +44,18 @@ def export_journey_tracks(locations: DataFrame, folder: str) -> DataFrame:
     return written.select("properties.*", "geometry.coordinates")
 
 
+def export_observed_timetable(locations: DataFrame, folder: str, agency_url: str = UNKNOWN_AGENCY_URL) -> DataFrame:
+    """Write the service that really ran as a GTFS timetable. Returns its calls as written.
+
+    The files replace the earlier export only if, read back, their ids are unique and all their references resolve.
+    """
+    spark = locations.sparkSession
+    with replacing_folder(spark, folder) as path:
+        write_gtfs(observed_timetable(locations, agency_url), path)
+        check_gtfs(read_gtfs(spark, path))
+    return timetable_calls(read_gtfs(spark, folder))
+
+
 def export_journey_sample(locations: DataFrame, folder: str, share: float = 0.1, seed: int = 42) -> DataFrame:
     """Write all cleaned reports of a repeatable ``share`` of each line's journeys. Returns the journeys drawn."""
     drawn = materialise(draw_journeys(locations, share, seed))
