@@ -40,7 +40,12 @@ class Manifests:
         version = self._recent_version()
         while self._storage.exists(self._path(version + 1)):
             version += 1
-        return Manifest(**json.loads(self._storage.read_text(self._path(version)))) if version else None
+        return self.get(version)
+
+    def get(self, version: int) -> Manifest | None:
+        """A version, or ``None`` if it has expired or never was."""
+        path = self._path(version)
+        return Manifest(**json.loads(self._storage.read_text(path))) if self._storage.exists(path) else None
 
     def add(self, manifest: Manifest) -> None:
         """Make ``manifest`` the current version. It fails if another job has taken that number."""

@@ -153,7 +153,16 @@ class Table:
 
     def has(self, batch: Batch | None) -> bool:
         """Whether a micro-batch has been written already."""
-        return batch is not None and self._manifest.batches.get(batch.stream, -1) >= batch.number
+        return batch is not None and self.last_batch(batch.stream) >= batch.number
+
+    def last_batch(self, stream: str) -> int:
+        """The number of the last batch written from a stream, or -1."""
+        return self._manifest.batches.get(stream, -1)
+
+    @property
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._manifest.version
 
     @property
     def highest_id(self) -> int:
@@ -164,6 +173,11 @@ class Table:
         """The rows of the given partitions, or all rows, with the partition column last."""
         return self._read_folders(self._folders(partitions))
 
+    def written_since(self, version: int) -> DataFrame:
+        """The rows that were added or rewritten after ``version``; all rows if that is not on record."""
+        earlier = set(known.folders) if (known := self._manifests.get(version)) else set()
+        return self._read_folders([folder for folder in self._manifest.folders if folder not in earlier])
+
     def partitions_of(self, rows: DataFrame) -> Partitions | None:
         """The partitions that ``rows`` belong to. The calendar and the buckets bound their number."""
         return distinct_days(rows, self.layout.partition()) if self.layout.partition_field else None

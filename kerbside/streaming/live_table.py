@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kerbside.sources.tables import Batch, CellLayout, Table
+from kerbside.sources.tables import LOCATIONS, Batch, CellLayout, Table
 from kerbside.streaming.runner import start_stream
 
 
@@ -25,10 +25,13 @@ class LiveTable(ABC):
     buckets: int = field(default=2, kw_only=True)
 
     def start(self, rows: DataFrame | Table, pause_seconds: float | None = None) -> StreamingQuery:
-        """Follow a stream, or the rows added to a table, from where the last run stopped.
+        """Follow a stream, or the reports added to a location table, from where the last run stopped.
 
-        Without a pause, end once caught up.
+        Without a pause, end once caught up. Other tables are refused: their rows get revised, and a revised row
+        would count once for each of its versions.
         """
+        if isinstance(rows, Table) and rows.layout != LOCATIONS:
+            raise ValueError(f"the rows of {rows.path} can be revised; to report on changing summaries use LiveReporting")
 
         def write(arrivals: DataFrame, batch: Batch) -> None:
             arrivals = rows.arrivals(arrivals, batch) if isinstance(rows, Table) else arrivals

@@ -14,17 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kerbside.functions.keys import LANE_LINE, lane
+from kerbside.functions.times import utc_date
 from kerbside.operators.journeys import locations_to_journeys
 from kerbside.operators.reports import COUNT_MEASURES, REPORT_MEASURES, line_hour_report
 from kerbside.plans.ingest import ingest_polls
 from kerbside.plans.summaries import in_lanes, lanes_of
 from kerbside.scale.scratch import materialise, scratch_scope
 from kerbside.schemas import LONG, REAL, SUMMARY, TEXT, TIME, schema_of
-from kerbside.sources.tables import LOCATIONS, QUARANTINE, Batch, CellLayout, Table
-from kerbside.streaming.collector import whole_batch
+from kerbside.sources.tables import LOCATIONS, QUARANTINE, Batch, CellLayout, Table, distinct_days
 from kerbside.streaming.runner import start_stream
 
-_HISTORY = Batch("history", 0)
 _MEASURES = {name: LONG if name in COUNT_MEASURES else REAL for name in REPORT_MEASURES}
 _REPORT = schema_of(hour=TIME, line_ref=TEXT, direction_ref=TEXT, **_MEASURES)
 
@@ -33,8 +32,9 @@ _REPORT = schema_of(hour=TIME, line_ref=TEXT, direction_ref=TEXT, **_MEASURES)
 class LiveReporting:
     """The job and its settings. ``buckets`` are as in ``LiveTable``.
 
-    A batch recomputes the lanes that it touches, in both tables. So the earlier figures of a revised journey leave
-    every minimum and maximum, and a group that loses its last journey disappears.
+    Both tables record the version of the location table that they reflect. At the start and after each batch, the
+    lanes of all reports written since are recomputed, whether this job stored them or another did. So the earlier
+    figures of a revised journey leave every minimum and maximum, and a group that loses its last journey disappears.
     """
 
     folder: str
@@ -43,9 +43,8 @@ class LiveReporting:
     def start(self, polls: DataFrame, pause_seconds: float | None = None) -> StreamingQuery:
         """Follow a stream of polls, from where the last run stopped. Without a pause, end once caught up."""
         spark = polls.sparkSession
-        if not self._table(spark, "report", _REPORT).has(_HISTORY):
-            with scratch_scope(spark):
-                self._recompute(self.locations(spark).read(), None, _HISTORY)
+        with scratch_scope(spark):
+            self._refresh(self.locations(spark))
         return start_stream(polls, f"{self.folder}/live_report", self._advance, pause_seconds)
 
     def locations(self, spark: SparkSession) -> Table:
@@ -61,17 +60,22 @@ class LiveReporting:
         return self._table(spark, "report", _REPORT).read().select(*_REPORT.names)
 
     def _advance(self, polls: DataFrame, batch: Batch) -> None:
-        spark, polls = polls.sparkSession, whole_batch(polls, f"{self.folder}/live_report", batch)
-        locations = self.locations(spark)
-        fetched = ingest_polls(polls, locations, Table(spark, f"{self.folder}/quarantine", QUARANTINE), batch)
-        lanes = lanes_of(fetched)
-        self._recompute(in_lanes(locations.read(), lanes), lanes, batch)
-
-    def _recompute(self, reports: DataFrame, lanes: DataFrame | None, batch: Batch) -> None:
+        locations = self.locations(polls.sparkSession)
+        ingest_polls(polls, locations, Table(polls.sparkSession, f"{self.folder}/quarantine", QUARANTINE), batch)
+        self._refresh(locations)
+
+    def _refresh(self, locations: Table) -> None:
+        summaries = self._table(locations.spark, "summaries", SUMMARY)
+        report = self._table(locations.spark, "report", _REPORT)
+        current = Batch("locations", locations.version)
+        if report.has(current):
+            return
+        # The report is written last, so after a stop its version is the older of the two.
+        lanes = lanes_of(locations.written_since(report.last_batch(current.stream)))
+        reports = in_lanes(locations.read(distinct_days(lanes, utc_date("hour"))), lanes)
         journeys = materialise(locations_to_journeys(reports))
-        for name, schema, rows in (("summaries", SUMMARY, journeys), ("report", _REPORT, line_hour_report(journeys))):
-            table = self._table(reports.sparkSession, name, schema)
-            table.upsert(rows.withColumn("lane", lane()), ["lane"], lanes, batch)
+        for table, rows in ((summaries, journeys), (report, line_hour_report(journeys))):
+            table.upsert(rows.withColumn("lane", lane()), ["lane"], lanes, current)
 
     def _table(self, spark: SparkSession, name: str, schema: StructType) -> Table:
         layout = CellLayout(schema_of(schema, lane=LONG), "hour", key=LANE_LINE, buckets=self.buckets)

@@ -11,7 +11,8 @@ from kerbside.operators.reports import line_hour_report
 from kerbside.plans.maintenance import compact_locations
 from kerbside.queries import streams
 from kerbside.sources.inputs import Inputs, stream_parquet
-from kerbside.sources.tables import LOCATIONS, Table
+from kerbside.sources.manifests import Manifests
+from kerbside.sources.tables import LOCATIONS, SUMMARIES, Table
 from kerbside.streaming.fleet import DistinctReports, LastKnownPositions, VehicleSessions
 from kerbside.streaming.journeys import JourneySummaries, OverrunAlerts, SignalGaps, usual_running_times
 from kerbside.streaming.lines import LineActivity, LineHourReport
@@ -114,3 +115,32 @@ def test_the_live_report_is_corrected_across_stops_and_compaction(spark, tmp_pat
     assert_same_rows(job.summaries(spark), locations_to_journeys(job.locations(spark).read()))
     assert_same_rows(job.report(spark), line_hour_report(job.summaries(spark)))
     assert job.locations(spark).highest_id == 8
+
+
+@pytest.mark.parametrize("manifests_expired", [False, True])
+def test_a_late_delivery_between_runs_reaches_the_live_report(spark, awkward, awkward_dir, tmp_path, manifests_expired):
+    job, inputs = LiveReporting(str(tmp_path / "job")), Inputs(spark, awkward_dir)
+    job.locations(spark).append(inputs.locations)
+    write_file(tmp_path / "in/a.parquet", awkward["feed_polls"][:9], SCHEMAS["feed_polls"])
+    polls = stream_parquet(spark, str(tmp_path / "in"), SCHEMAS["feed_polls"])
+    job.start(polls).awaitTermination()
+    before, seen = job.summaries(spark).count(), job.locations(spark).version
+
+    compact_locations(inputs.late_locations, job.locations(spark), days=[])
+    get = Manifests.get
+
+    def unless_expired(manifests: Manifests, version: int):
+        found = get(manifests, version)
+        return None if manifests_expired and version == seen and found.schema == LOCATIONS.describe() else found
+
+    with patch.object(Manifests, "get", unless_expired):
+        job.start(polls).awaitTermination()
+    assert job.summaries(spark).count() > before
+    assert_same_rows(job.summaries(spark), locations_to_journeys(job.locations(spark).read()))
+    assert_same_rows(job.report(spark), line_hour_report(job.summaries(spark)))
+
+
+def test_a_table_whose_rows_get_revised_cannot_be_followed(spark, tmp_path):
+    with pytest.raises(ValueError, match="revised"):
+        LineHourReport(str(tmp_path / "job")).start(Table(spark, str(tmp_path / "summaries"), SUMMARIES))
+    assert not spark.streams.active
