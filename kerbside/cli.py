@@ -2,20 +2,25 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbside import schemas
+from kerbside.operators.feed import of_feeds
+from kerbside.operators.observed_timetable import UNKNOWN_AGENCY_URL
 from kerbside.operators.reports import DETAILED_DAYS, SUMMARY_DAYS, ReportPeriod
-from kerbside.plans.ingest import ingest_polls, load_history
+from kerbside.plans.exports import export_observed_timetable
+from kerbside.plans.ingest import ingest_poll_files, ingest_polls, load_history
 from kerbside.plans.maintenance import archive_old_reports, compact_locations, merge_late_reports
 from kerbside.plans.nightly import run_nightly_summaries
 from kerbside.scale.scratch import scratch_scope
 from kerbside.session import start_session
 from kerbside.sources import inputs
 from kerbside.sources.database import Database
+from kerbside.sources.landing import stream_poll_files, sweep_poll_files, write_poll_files
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, SUMMARIES, Table, superseded_paths
 from kerbside.streaming.collector import FeedCollector
 from kerbside.streaming.fleet import DistinctReports, LastKnownPositions, VehicleSessions
@@ -23,6 +28,8 @@ from kerbside.streaming.journeys import JourneySummaries, OverrunAlerts, SignalG
 from kerbside.streaming.lines import LineActivity, LineHourReport
 from kerbside.streaming.reporting import LiveReporting
 
+log = logging.getLogger(__name__)
+
 _LAYOUTS = {"locations": LOCATIONS, "summaries": SUMMARIES, "quarantine": QUARANTINE, "archive": LOCATIONS}
 _LIVE_TABLES = {
     "distinct-reports": DistinctReports,
@@ -49,11 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run, has_home: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(
             name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
         )
-        sub.add_argument("home", help="folder that holds the tables, snapshots and checkpoints")
+        if has_home:
+            sub.add_argument("home", help="folder that holds the tables, snapshots and checkpoints")
         sub.set_defaults(run=run)
         return sub
 
@@ -64,14 +72,21 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest, collect = command("ingest", _ingest), command("collect", _collect)
     live_report, live = command("live-report", _live_report), command("live", _live)
-    for sub in (ingest, collect, live_report):
+    sweep, replay = command("sweep", _sweep, has_home=False), command("replay", _replay, has_home=False)
+    replay.add_argument("table", help="Parquet table of polls")
+    for sub in (ingest, collect, live_report, sweep, replay):
         sub.add_argument("polls", help="where fetched polls land")
+        sub.add_argument(
+            "--operators", nargs="+", default=[], metavar="CODE", help="feeds to take; all if none is given"
+        )
+    for sub in (ingest, collect, live_report):
         sub.add_argument(
             "--format", choices=["xml", "parquet"], default="xml", help="one file per poll, or a table of polls"
         )
-    collect.add_argument(
-        "--operators", nargs="+", default=[], metavar="CODE", help="feeds to follow; all if none is given"
-    )
+    for sub in (collect, live_report):
+        sub.add_argument(
+            "--sweep", type=float, default=300, metavar="SECONDS", help="look for unannounced files this often; 0: never"
+        )
     collect.add_argument("--store", action="store_true", help="append reports to the location table")
     collect.add_argument("--publish", action="store_true", help="publish gzipped snapshots")
     collect.add_argument(
@@ -109,6 +124,12 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument(
         "--dates", nargs="+", type=date.fromisoformat, help="departure dates to rewrite; all if none is given"
     )
+    timetable = command("export-gtfs", _export_gtfs)
+    timetable.add_argument("folder", help="where the GTFS files go")
+    timetable.add_argument("--agency-url", default=UNKNOWN_AGENCY_URL, help="web address to give for every operator")
+    timetable.add_argument(
+        "--dates", nargs="+", type=date.fromisoformat, help="departure dates to export; all if none is given"
+    )
     command("superseded", _superseded)
     return parser
 
@@ -129,12 +150,23 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a batch of polls into the location table."""
-    polls = (
-        inputs.read_poll_files(spark, options.polls)
-        if options.format == "xml"
-        else inputs.read_parquet(spark, options.polls, schemas.POLL)
-    )
-    ingest_polls(polls, _table(spark, options, "locations"), _table(spark, options, "quarantine"))
+    tables = [_table(spark, options, name) for name in ("locations", "quarantine")]
+    if options.format == "xml":
+        ingest_poll_files(options.polls, *tables, options.operators)
+    else:
+        ingest_polls(of_feeds(inputs.read_parquet(spark, options.polls, schemas.POLL), options.operators), *tables)
+
+
+def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Announce the XML files that no fetcher has announced, so that running jobs take them."""
+    with scratch_scope(spark):
+        if count := sweep_poll_files(spark, options.polls, options.operators):
+            log.warning("found %d unannounced files in %s", count, options.polls)
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save a table of polls as XML files and announce them, as a fetcher would have."""
+    write_poll_files(of_feeds(inputs.read_parquet(spark, options.table, schemas.POLL), options.operators), options.polls)
 
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -148,19 +180,27 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
         None if options.once else options.pause,
         options.publish_interval,
     )
-    collector.start(_poll_stream(spark, options)).awaitTermination()
+    _follow_polls(spark, options, collector.start)
 
 
-def _poll_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _follow_polls(spark: SparkSession, options: argparse.Namespace, start: Callable[[DataFrame], StreamingQuery]) -> None:
     if options.format == "xml":
-        return inputs.stream_poll_files(spark, options.polls)
-    return inputs.stream_parquet(spark, options.polls, schemas.POLL)
+        polls = stream_poll_files(spark, options.polls, options.operators)
+    else:
+        polls = of_feeds(inputs.stream_parquet(spark, options.polls, schemas.POLL), options.operators)
+    if options.format != "xml" or not options.sweep:
+        start(polls).awaitTermination()
+        return
+    _sweep(spark, options)
+    query = start(polls)
+    while not query.awaitTermination(options.sweep):
+        _sweep(spark, options)
 
 
 def _live_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow arriving polls: store them, and keep journey summaries and the line-by-hour report current."""
     job = LiveReporting(options.home, **_buckets(options))
-    job.start(_poll_stream(spark, options), None if options.once else options.pause).awaitTermination()
+    _follow_polls(spark, options, lambda polls: job.start(polls, None if options.once else options.pause))
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -216,6 +256,12 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     archive_old_reports(*tables, options.run_date, options.keep_days)
 
 
+def _export_gtfs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the service that really ran as a GTFS timetable."""
+    reports = _table(spark, options, "locations").read(options.dates)
+    export_observed_timetable(reports, options.folder, options.agency_url)
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the paths that no table in the folder uses any more, for a retention job to expire."""
     for path in superseded_paths(spark, options.home):

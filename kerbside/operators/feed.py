@@ -1,5 +1,7 @@
 """From fetched XML polls to typed, validated and numbered position reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,21 +21,28 @@ TIME_FIELDS = ["timestamp", DEPARTURE]
 VALID = "(pos IS NOT NULL AND reason IS NULL)"
 REJECTED = "(pos >= 0 AND reason IS NOT NULL)"
 FAILED = "(pos <=> -1)"
+REASONS = ["bad_document", "missing_element", "bad_number", "bad_time"]
+
+
+def of_feeds(polls: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """The polls of some feeds, or all polls if none is named."""
+    return polls.where(F.col("feed").isin(list(feeds))) if feeds else polls
 
 
-def explode_activities(polls: DataFrame) -> DataFrame:
+def explode_activities(polls: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per activity, with its place ``pos`` in the document and its 16 fields as raw text.
 
     A field is null if its element is absent. So that no poll is lost, one that is not well-formed
-    keeps a row with ``pos`` -1, and one without activities a row with a null ``pos``.
+    keeps a row with ``pos`` -1, and one without activities a row with a null ``pos``. Every row has
+    its poll's id, feed and time, and the ``carried`` columns.
     """
     # A failed poll is given a single null activity, which tells it from an empty one after exploding.
     activities = F.coalesce(activity_texts("payload"), F.expr("array(CAST(NULL AS ARRAY<STRING>))"))
     sized = use_all_cores(polls).withColumn("payload_bytes", F.expr("coalesce(octet_length(payload), 0)"))
-    exploded = sized.select(*POLL_COLUMNS, "payload_bytes", F.posexplode_outer(activities).alias("pos", "texts"))
+    kept = [*POLL_COLUMNS, *carried, "payload_bytes"]
+    exploded = sized.select(*kept, F.posexplode_outer(activities).alias("pos", "texts"))
     return exploded.selectExpr(
-        *POLL_COLUMNS,
-        "payload_bytes",
+        *kept,
         "if(pos = 0 AND texts IS NULL, -1, pos) AS pos",
         *[f"texts[{index}] AS {name}" for index, name in enumerate(FIELD_PATHS)],
     )
@@ -66,9 +75,9 @@ def _any_null(columns) -> str:
     return " OR ".join(f"{name} IS NULL" for name in columns)
 
 
-def parse_polls(polls: DataFrame) -> DataFrame:
+def parse_polls(polls: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Explode and validate polls. The rows feed every other function here, so one parse serves them all."""
-    return validate_activities(explode_activities(polls))
+    return validate_activities(explode_activities(polls, carried))
 
 
 def valid_reports(parsed: DataFrame) -> DataFrame:

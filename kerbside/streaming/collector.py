@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from kerbside.operators.feed import VALID, poll_outcomes, valid_reports
+from kerbside.operators.feed import VALID, of_feeds, poll_outcomes, valid_reports
 from kerbside.operators.snapshots import SNAPSHOT_FIELDS, snapshot_documents, snapshot_entries
 from kerbside.plans.ingest import parse_and_quarantine, store_reports
 from kerbside.scale.frames import named
@@ -30,9 +30,8 @@ from kerbside.scale.scratch import materialise
 from kerbside.schemas import INT, LONG, TEXT, TIME, schema_of
 from kerbside.sources.documents import SNAPSHOT_NAME, check_file_name, publish_per_feed, read_per_feed
 from kerbside.sources.files import Storage
-from kerbside.sources.inputs import with_empty_files
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, Batch, Layout, Table
-from kerbside.streaming.runner import listed_files, start_stream
+from kerbside.streaming.runner import start_stream
 
 _COUNTERS = ["polls", "failed_polls", "stored_reports", "rejected_activities"]
 _SHOWN_POLL = schema_of(poll_id=LONG, positions=ArrayType(INT))
@@ -50,13 +49,6 @@ _LAYOUTS = {
 }
 
 
-def whole_batch(polls: DataFrame, folder: str, batch: Batch) -> DataFrame:
-    """The polls of a batch of the stream started in ``folder``, and if they are files, also the empty ones."""
-    if "path" not in polls.columns:
-        return polls
-    return with_empty_files(materialise(polls), listed_files(polls.sparkSession, folder, batch))
-
-
 @dataclass(frozen=True)
 class FeedCollector:
     """The job and its settings.
@@ -76,7 +68,7 @@ class FeedCollector:
     def start(self, polls: DataFrame) -> StreamingQuery:
         """Start on a stream of polls, or carry on from where an earlier run on this output path stopped."""
         self._check(polls.sparkSession)
-        return start_stream(self._followed(polls), self.output_path, self._collect, self.pause_seconds)
+        return start_stream(of_feeds(polls, self.operator_codes), self.output_path, self._collect, self.pause_seconds)
 
     def table(self, spark: SparkSession, name: str) -> Table:
         """One of the tables ``locations``, ``quarantine``, ``publications`` and ``feeds``."""
@@ -119,7 +111,6 @@ class FeedCollector:
         feeds = self.table(spark, "feeds")
         if feeds.has(batch):
             return
-        polls = self._followed(whole_batch(polls, self.output_path, batch))
         parsed = parse_and_quarantine(polls, self.table(spark, "quarantine"), batch)
         if self.store:
             store_reports(valid_reports(parsed), self.table(spark, "locations"), batch)
@@ -137,9 +128,6 @@ class FeedCollector:
             self.table(spark, "publications").append(outcomes.where("due"), batch)
         feeds.replace(state, batch=batch)
 
-    def _followed(self, polls: DataFrame) -> DataFrame:
-        return polls.where(F.col("feed").isin(list(self.operator_codes))) if self.operator_codes else polls
-
     def _outcomes(self, parsed: DataFrame, state: DataFrame) -> DataFrame:
         """One row per poll, with its number among its feed's successes and whether it is ``due`` for publication."""
         polls = poll_outcomes(parsed, positions=f"sort_array(collect_list(if({VALID}, pos, NULL)))")

@@ -10,7 +10,8 @@ import pytest
 from kerbside.plans.ingest import ingest_polls
 from kerbside.queries import streams
 from kerbside.schemas import POLL, PROVENANCE, REPORT
-from kerbside.sources.inputs import read_poll_files, stream_parquet, stream_poll_files
+from kerbside.sources.inputs import stream_parquet
+from kerbside.sources.landing import read_poll_files, stream_poll_files, sweep_poll_files
 from kerbside.streaming.collector import FeedCollector
 from tests.comparing import assert_same_rows, records
 from tests.made_up import activity, payload, poll, write_file
@@ -118,6 +119,7 @@ def test_empty_and_misnamed_files_are_quarantined_and_nothing_is_doubled(spark,
             tables = [collector.table(spark, name) for name in ("locations", "quarantine")]
             ingest_polls(read_poll_files(spark, str(landing)), *tables)
             assert tables[1].read().count() == len(list(landing.rglob("*.xml"))) - 1
+        sweep_poll_files(spark, str(landing))
         collector.start(stream_poll_files(spark, str(landing))).awaitTermination()
 
     assert_same_rows(collector.table(spark, "locations").read().select("id", "poll_id"), [(1, 1)])

@@ -15,7 +15,8 @@ from kerbside.plans.exports import archive_snapshots
 from kerbside.queries import feed, streams
 from kerbside.queries.journeys import LOCATIONS_TO_JOURNEYS_SQL
 from kerbside.queries.reports import LINE_HOUR_REPORT_SQL
-from kerbside.sources.inputs import Inputs, read_poll_files
+from kerbside.sources.inputs import Inputs
+from kerbside.sources.landing import read_poll_files
 from tests.comparing import assert_same_rows, records, run_sql
 from tests.made_up import activity, frame, key_of, payload, poll, write_inputs
 from tests.plain_feed import grouped, read_polls, successes_by_feed
