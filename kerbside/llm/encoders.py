@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from kerbside.llm.segments import Segments, as_strings
+from kerbside.llm.segments import Segments, as_strings, may_end_in_space
 
 # Byte-level vocabularies write these bytes as themselves, and the others, in order, as U+0100 and up.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -18,6 +18,8 @@ _OTHER_BYTES = sorted(set(range(0x100)) - set(_PRINTABLE_BYTES))
 BYTE_OF_SYMBOL = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(_OTHER_BYTES, 0x100))
 
 _SPACE_MARK = "▁"
+# The libraries spend much of their time per text rather than per byte, so they get this many segments as one text.
+_RUN_SEGMENTS = 32
 _PROBE = " It's 12 o'clock ,  or 3.45 in the É ;\n\n we   end \t here. "
 
 
@@ -47,14 +49,28 @@ class Encoder(ABC):
 
     def encode(self, segments: pa.Array) -> pa.ListArray:
         """The ids of segments that start with a space; null where their bytes do not add up to the segment."""
-        ids = pa.array(self.ids_of(as_strings(segments)), pa.list_(pa.int32()))
-        tokens = pa.ListArray.from_arrays(ids.offsets, self.spellings.take(ids.values))
-        return pc.if_else(pc.equal(pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())), segments), ids, None)
+        ids, places = self._encode_in_runs(segments, _RUN_SEGMENTS), np.arange(len(segments))
+        # One misspelt segment spoils its run, so those of such runs are tried again one by one.
+        spoilt = np.flatnonzero(ids.is_null())
+        places[spoilt] = len(ids) + np.arange(len(spoilt))
+        return pa.concat_arrays([ids, self._encode_in_runs(segments.take(spoilt), 1)]).take(places)
 
     @abstractmethod
     def ids_of(self, texts: list[str]) -> list[list[int]]:
         """The ids of texts that start with a space. The strings of special tokens are plain text."""
 
+    def _encode_in_runs(self, segments: pa.Array, most: int) -> pa.ListArray:
+        opens = (np.arange(len(segments)) % most == 0) | np.roll(may_end_in_space(segments), 1)
+        bounds = np.append(np.flatnonzero(opens), len(segments))
+        runs = _joined(bounds, segments)
+        ids = pa.array(self.ids_of(as_strings(runs)), pa.list_(pa.int32()))
+        exact = pc.equal(_joined(ids.offsets, self.spellings.take(ids.values)), runs)
+
+        tokens, spelt = ids.filter(exact).flatten(), np.repeat(exact.to_numpy(zero_copy_only=False), np.diff(bounds))
+        ends = np.cumsum(pc.binary_length(segments).to_numpy() * spelt)
+        offsets = np.searchsorted(np.cumsum(self.lengths[tokens]), np.append(0, ends), side="right")
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens, mask=pa.array(~spelt))
+
 
 class ByteLevelEncoder(Encoder):
     """A definition for the ``tokenizers`` library whose entries are written in the byte-level alphabet."""
@@ -89,3 +105,7 @@ class PieceEncoder(Encoder):
         if self.processor.is_byte(number):
             return bytes([int(piece.strip("<>"), 16)])
         return piece.replace(_SPACE_MARK, " ").encode()
+
+
+def _joined(bounds: np.ndarray | pa.Array, values: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values), pa.scalar(b"", values.type))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kerbside.llm.frames import pieces
 
@@ -47,6 +48,12 @@ class Segments:
         return np.diff(np.concatenate([[0], np.cumsum(values)])[self.offsets])
 
 
+def may_end_in_space(segments: pa.Array) -> np.ndarray:
+    """Whether each segment ends such that ``Segments.of`` would not cut it from another that followed."""
+    endings = r"(?s)(?:[\x00-\x20]|\xC2.|[\xE1-\xE3]..)\z"
+    return pc.match_substring_regex(segments, endings).to_numpy(zero_copy_only=False)
+
+
 def as_strings(segments: pa.Array) -> list[str]:
     """Segments as Python strings, in which bytes that are not UTF-8 become U+FFFD."""
     return [segment.decode(errors="replace") for segment in segments.to_numpy(zero_copy_only=False)]
