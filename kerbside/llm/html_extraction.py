@@ -2,14 +2,14 @@
 
 Tokens that a template emits together occur equally often on every page of the site: they share an *occurrence
 vector* and form an *equivalence class*. Frequent classes whose tokens keep their order and nest within each other
-make up the template. What lies between two of its tokens is a *slot*, and the slots that hold the site's prose are
-extracted.
+make up the template. What lies between two of its tokens is a *slot*, and the element around the slots that hold
+the site's prose is extracted whole.
 
 A vector has an entry per page, so it is never built. Its hash is a sum over pages, which Spark adds up in the
 scanning tasks. No task needs all pages of a site, and those of a large one meet its template in many tasks.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.crowds import Crowds
-from kerbside.llm.frames import carry, once, restore, settle, text_function, typed
-from kerbside.llm.html_tokens import ARTICLE, HEADLINE, MAIN, Block, Page
+from kerbside.llm.frames import carry, once, restore, settle, struct_array, text_function, typed
+from kerbside.llm.html_articles import ArticleFinder
+from kerbside.llm.html_tokens import Page
 from kerbside.llm.url_filter import url_host
 
 _TOLERATED_BREAKS = 0.05
 _STANDING_TEXT_SHARE = 0.8
-_MINOR_SLOT_SHARE = 0.25
+# Text that is part of the template still counts a little, since on a site of copies there is no other.
+_STANDING_TEXT_WEIGHT = 1 / 16
 _OUTLINE = pa.struct(
     {"tokens": pa.list_(pa.int64()), "is_first": pa.list_(pa.bool_()), "prose": pa.list_(pa.int32())}
 )
@@ -37,6 +39,12 @@ class Template:
         self.places = {
             token: (number, rank) for number, group in enumerate(classes) for rank, token in enumerate(group["tokens"])
         }
+        self._repeated = {token for group in classes if group["repeats"] for token in group["tokens"]}
+
+    @classmethod
+    def single_slot(cls) -> "Template":
+        """What one page alone says about its site: all of it may be prose."""
+        return cls(prose=[(0, 1.0)])
 
     def nest(self, tokens: Sequence[int]) -> tuple[list[int], set[int]]:
         """The slot that each token of a page is in, and the classes that are out of order or overlap there.
@@ -68,33 +76,20 @@ class Template:
         return slots, {self.classes[number]["tokens"][0] for number in broken.union(begun)}
 
     def main_text(self, page: Page) -> str:
-        """The blocks of the page's article that are not part of the template, one per line."""
-        article, main = ([block for block in page.blocks if block.marks & mark] for mark in (ARTICLE, MAIN))
-        blocks = article or main or self._in_prose_slots(page)
-        own = [block for block in blocks if block.marks & HEADLINE or page.tokens[block.position] not in self.places]
-        # On a site of copies the article itself looks like a template, and then outweighs what varies.
-        if 2 * sum(len(block.text) for block in own) <= sum(len(block.text) for block in blocks):
-            own = blocks
-        return "\n".join(block.text for block in own)
-
-    def _in_prose_slots(self, page: Page) -> list[Block]:
-        """The headline, and all from the first to the last block of prose in the slots that hold the most of it."""
-        slots, amounts = self.nest(page.tokens)[0], Counter()
-        for block in page.blocks:
-            amounts[slots[block.position]] += _prose(block)
-        if any(self.prose.values()):
-            amounts = {slot: self.prose.get(slot, own) for slot, own in amounts.items()}
-        least = _MINOR_SLOT_SHARE * max(amounts.values(), default=0)
-        major = {slot for slot, amount in amounts.items() if amount > least}
-        chosen = [at for at, block in enumerate(page.blocks) if _prose(block) and slots[block.position] in major]
-        if not chosen:
-            return []
-        headline = [block for block in page.blocks[: chosen[0]] if block.marks & HEADLINE][-1:]
-        own_headline = [block for block in headline if page.tokens[block.position] not in self.places]
-        return own_headline + page.blocks[chosen[0] : chosen[-1] + 1]
-
-
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
+        """The blocks of the page's article, one per line. Each slot weighs as much as it does on the site's mean page."""
+        slots, filled = self.nest(page.tokens)[0], defaultdict(float)
+        amounts = [(slots[block.position], self.amount(page.tokens[block.position], block.prose)) for block in page.blocks]
+        for slot, amount in amounts:
+            filled[slot] += amount
+        expected = [amount and self.prose.get(slot, 0) * amount / filled[slot] for slot, amount in amounts]
+        return "\n".join(block.text for block in ArticleFinder(page, expected, self.places, self._repeated).blocks())
+
+    def amount(self, token: int, prose: int) -> float:
+        """How much a block of text adds to its slot."""
+        return prose * _STANDING_TEXT_WEIGHT if token in self.places else prose
+
+
+def deduce_templates(pages: DataFrame, min_pages: int = 2, min_share: float = 0.1) -> DataFrame:
     """Per ``host``, its ``template``: the valid ``classes`` of tokens, and the mean ``prose`` of each slot.
 
     A class must occur on ``min_pages`` different pages and on ``min_share`` of the host's pages. That share bounds a
@@ -114,7 +109,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     counted = classes.join(breaks.groupBy("host", "name").count(), ["host", "name"], "left")
     valid = settle(_by_host(counted.where(f"coalesce(count, 0) <= {_TOLERATED_BREAKS} * support")))
 
-    amounts = _for_each_outline(_prose_by_slot, "map<long, long>")
+    amounts = _for_each_outline(_prose_by_slot, "map<long, double>")
     nested = large_sites.join(outlines, valid, "host", "page")
     filled = nested.select("host", F.explode(amounts).alias("slot", "prose"))
     means = filled.groupBy("host", "slot").agg(F.avg("prose").alias("prose"))
@@ -124,23 +119,25 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
-    """Add ``text``, the article in each row's ``html``, and ``n_chars``, its length in code points.
+    """Add ``text``, the article in each row's ``html``, its ``n_chars``, and whether the page was ``templated``.
 
-    Left out are markup, scripts, styles, whatever the page marks as navigation, header, footer, sidebar, form, advert,
-    notice or comment, and the standing text of its site's template. Where the page does not mark its article, the
-    template tells which slots hold it. Character references are decoded, white space in a block becomes one space,
-    and blocks are joined by line breaks.
+    The site's template tells which element holds the article, and all its text is kept, headings that every page has
+    included. Left out are markup, scripts, styles, boxes that consist of template text, and whatever the page marks as
+    navigation, header, footer, sidebar, form, advert, notice or comment, unless that wraps the article. Character
+    references are decoded, white space in a block becomes one space, and blocks are joined by line breaks.
 
-    ``templates`` are by default deduced from ``pages``. A page without one, because its ``url`` has no host or the
-    host too few pages, is a single slot. Null or empty ``html`` gives an empty text, and repeated rows get the same.
+    ``templates`` are by default deduced from ``pages``. A page is not templated, and is a single slot, if its ``url``
+    has no host, the host has no other page, or it fills none of the template's slots. Null or empty ``html`` gives an
+    empty text, and repeated rows get the same.
     Pages of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
     templates = deduce_templates(pages) if templates is None else templates
     sited = carry(pages, url="string", html="string").withColumn("host", url_host(F.col("url")))
     large_sites = Crowds.of(sited, "host")
     paired = large_sites.join(sited, templates.select("host", "template"), "host", F.struct("url", "html"), "left")
-    extracted = paired.withColumn("text", once(text_function(_main_texts, "string")("html", "host", "template")))
-    return restore(extracted, pages, text="text", n_chars="bigint(length(text))")
+    extract = text_function(_main_texts, "text string, templated boolean")
+    extracted = paired.withColumn("main", once(extract("html", "host", "template")))
+    return restore(extracted, pages, text="main.text", n_chars="bigint(length(main.text))", templated="main.templated")
 
 
 def _frequent_classes(outlines: DataFrame, large_sites: Crowds, min_pages: int, min_share: float) -> DataFrame:
@@ -176,11 +173,6 @@ def _for_each_outline(function, returns: str) -> Column:
     return F.arrow_udf(function, returns)("host", "template", "tokens", "prose")
 
 
-def _prose(block: Block) -> int:
-    """The length of a block, unless it consists mostly of links."""
-    return len(block.text) if 2 * block.link_chars < len(block.text) else 0
-
-
 def _templates(hosts: pa.Array, templates: pa.Array) -> Iterator[Template]:
     built: dict[str, Template] = {}
     for row, host in enumerate(hosts.to_pylist()):
@@ -190,12 +182,12 @@ def _templates(hosts: pa.Array, templates: pa.Array) -> Iterator[Template]:
 
 
 def _outlines(htmls: pa.Array) -> pa.Array:
-    """Per page and token: the token, whether it is its first occurrence, and its ``_prose`` (null for a tag)."""
+    """Per page and token: the token, whether it is its first occurrence, and its prose (null for a tag)."""
     outlines = []
     for page in map(Page.of, htmls.to_pylist()):
         firsts, prose = {}, [None] * len(page.tokens)
         for block in page.blocks:
-            prose[block.position] = _prose(block)
+            prose[block.position] = block.prose
         is_first = [firsts.setdefault(token, at) == at for at, token in enumerate(page.tokens)]
         outlines.append((page.tokens, is_first, prose))
     return pa.array(outlines, _OUTLINE)
@@ -209,14 +201,18 @@ def _broken_classes(hosts: pa.Array, templates: pa.Array, tokens: pa.Array, _: p
 def _prose_by_slot(hosts: pa.Array, templates: pa.Array, tokens: pa.Array, prose: pa.Array) -> pa.Array:
     results = []
     for template, own, amounts in zip(_templates(hosts, templates), tokens, prose):
-        own, filled = own.values.to_numpy().tolist(), defaultdict(int)
+        own, filled = own.values.to_numpy().tolist(), defaultdict(float)
         for token, slot, amount in zip(own, template.nest(own)[0], amounts.values.fill_null(-1).to_numpy().tolist()):
             if amount >= 0:
-                filled[slot] += 0 if token in template.places else amount
+                filled[slot] += template.amount(token, amount)
         results.append(list(filled.items()))
-    return pa.array(results, pa.map_(pa.int64(), pa.int64()))
+    return pa.array(results, pa.map_(pa.int64(), pa.float64()))
 
 
 def _main_texts(htmls: pa.Array, hosts: pa.Array, templates: pa.Array) -> pa.Array:
-    pages = zip(_templates(hosts, templates), htmls.to_pylist())
-    return pa.array([template.main_text(Page.of(html)) for template, html in pages], pa.string())
+    texts, templated, alone = [], [], Template.single_slot()
+    for template, page in zip(_templates(hosts, templates), map(Page.of, htmls.to_pylist())):
+        text = template.main_text(page)
+        texts.append(text or alone.main_text(page))
+        templated.append(bool(text))
+    return struct_array(text=pa.array(texts, pa.string()), templated=pa.array(templated, pa.bool_()))

@@ -6,7 +6,10 @@ the article and one of the sidebar are different tokens. Missing end tags are su
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
@@ -37,9 +40,7 @@ _TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
 _ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 # The elements, ARIA roles and words in class names by which pages mark what is not their article.
-_FURNITURE_ELEMENTS = frozenset(
-    "aside audio button dialog footer form menu nav object select svg template video".split()
-)
+_FURNITURE_ELEMENTS = frozenset("aside audio button dialog footer label menu nav object select svg template video".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
@@ -50,43 +51,88 @@ _FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 
-# What an element says about the text in it.
-ARTICLE, MAIN, HEADLINE, _FURNITURE, _HEADING, _HEADER, _LINK = (1 << bit for bit in range(7))
+# Furniture after which the wrapper of a whole layout may be named, and the words by which such a name shows.
+_LAYOUT_PARTS = frozenset("banner footer menu nav navigation sidebar widget".split())
+_WRAPPER_WORDS = frozenset("container content layout main page wrap wrapper".split())
+# The other words of ids that name furniture. An id with any further word is taken to name a topic.
+_NEUTRAL_WORDS = _WRAPPER_WORDS | frozenset(
+    "area articles bar block bottom box buttons div form header left links list panel post posts primary reader right "
+    "secondary section site slot stories thread top unit user".split()
+)
+_TABLE_ROWS = frozenset("caption tbody tfoot th thead tr".split())
+_PARAGRAPH_CHARS = 80
+
+# What an element says about the text in it. A doubtful one is furniture unless it turns out to wrap the article.
+ARTICLE, MAIN, HEADLINE, HEADING = (1 << bit for bit in range(4))
+_FURNITURE, _DOUBTFUL, _WRAPPER, _HEADER, _LINK, _CODE = (1 << bit for bit in range(4, 10))
+_ELEMENT_MARKS = {
+    **dict.fromkeys(_FURNITURE_ELEMENTS, _FURNITURE),
+    **dict.fromkeys(_HEADINGS, HEADING),
+    "h1": HEADLINE | HEADING,
+    "article": ARTICLE,
+    "main": MAIN,
+    "form": _DOUBTFUL | _WRAPPER,
+    "header": _HEADER,
+    "a": _LINK,
+    "pre": _CODE,
+    "code": _CODE,
+}
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block element with its opening ``token`` and own ``marks``. It holds the blocks from ``first`` up to ``end``."""
+
+    name: str
+    label: str
+    token: int
+    marks: int
+    parent: "Element | None"
+    first: int
+    end: int = 0
+    children: list["Element"] = field(default_factory=list)
 
 
-class Block(NamedTuple):
-    """The text of the token at ``position``, how many of its characters are in links, and what the markup says."""
+@dataclass(eq=False, slots=True)
+class Block:
+    """The text of the token at ``position``, its length as ``prose`` (links count little), and what the markup says."""
 
     position: int
     text: str
-    link_chars: int
+    prose: int
     marks: int
+    element: Element
+    is_furniture: bool = False
 
 
-class _Element(NamedTuple):
+class _Open(NamedTuple):
     name: str
-    path: int
     marks: int
-    block: str
+    block: Element
+    doubtful: Element | None
 
 
 class Page:
-    """The ``tokens`` and text ``blocks`` of an HTML document, in order. Text that is marked as furniture is left out.
+    """The ``tokens``, text ``blocks`` and ``elements`` of an HTML document, in order, the first being its root.
 
-    The elements named as ``trusted`` are not furniture merely because a wrapper around them seems to be.
+    Text that is plainly marked as furniture is left out. The elements named as ``trusted`` are not furniture merely
+    because an element around them is.
     """
 
     @classmethod
     def of(cls, html: str | None) -> "Page":
         """Read a page. Articles in furniture are teasers or comments, unless there is nothing else."""
         page = cls(html or "", trusted=("main",))
-        return page if page.blocks else cls(html or "", trusted=("main", "article"))
+        return page if page.blocks or page._has_article else cls(html or "", trusted=("main", "article"))
 
     def __init__(self, html: str, trusted: tuple[str, ...]):
-        self._trusted = trusted
+        self._trusted, self._has_article = trusted, False
         self.tokens: list[int] = []
         self.blocks: list[Block] = []
-        self._stack, self._open = [_Element("", 0, 0, "")], Counter()
+        self.elements = [Element("", "", 0, 0, None, 0)]
+        self._stack, self._open = [_Open("", 0, self.elements[0], None)], Counter()
+        # The innermost doubtful element around each block and around each doubtful element.
+        self._doubts: dict[Block | Element, Element | None] = {}
         self._texts, self._link_chars, self._marks = [], 0, 0
         parts = _MARKUP.split(html)
         for text, slash, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
@@ -100,10 +146,13 @@ class Page:
         while len(self._stack) > 1:
             self._leave(self._stack[-1].name)
         self._end_block()
+        self.elements[0].end = len(self.blocks)
+        if self._doubts:
+            self._settle_doubts()
 
     def _read(self, text: str) -> None:
         marks = self._stack[-1].marks
-        if marks & _FURNITURE or marks & _HEADER and not (marks & (ARTICLE | MAIN) and marks & _HEADING):
+        if marks & _FURNITURE or marks & _HEADER and not (marks & (ARTICLE | MAIN) and marks & HEADING):
             return
         if "&" in text:
             text = unescape(_ENDLESS_NUMBER.sub(r"&#\1", text))
@@ -116,8 +165,12 @@ class Page:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(len(self.tokens), text, self._link_chars, self._marks))
-            self.tokens.append(_token(self._stack[-1].path, f" {text}"))
+            _, _, element, doubtful = self._stack[-1]
+            prose = len(text) if 2 * self._link_chars < len(text) else int(self._marks & (ARTICLE | MAIN) > 0)
+            self.blocks.append(Block(len(self.tokens), text, prose, self._marks, element))
+            self.tokens.append(_token(element.token, f" {text}"))
+            if doubtful:
+                self._doubts[self.blocks[-1]] = doubtful
         self._texts, self._link_chars, self._marks = [], 0, 0
 
     def _enter(self, name: str, attributes: str) -> None:
@@ -125,52 +178,94 @@ class Page:
             if name in ("br", "hr"):
                 self._end_block()
             return
-        label, marks = _describe(name, attributes)
         if name in _BLOCKS:
             self._end_block()
-            while (inner := self._stack[-1].block) == "p" or inner in _ENDS.get(name, ()):
+            while (inner := self._stack[-1].block.name) == "p" or inner in _ENDS.get(name, ()):
                 self._leave(inner)
-        _, path, inherited, block = self._stack[-1]
-        if name in _BLOCKS:
-            path, block = _token(path, label), name
-            self.tokens.append(path)
-        self._stack.append(_Element(name, path, marks if name in self._trusted else marks | inherited, block))
+        _, inherited, block, doubtful = self._stack[-1]
+        label, marks = _describe(name, attributes, in_code=inherited & _CODE > 0)
+        # HTML nests articles for comments on the outer one, whose text has begun by then.
+        after_text = self.blocks and self.blocks[-1].marks & (ARTICLE | HEADLINE) == ARTICLE
+        if name == "article" and self._open[name] and after_text:
+            marks |= _FURNITURE
+        if name in self._trusted:
+            inherited, doubtful = 0, None
+        if name not in _BLOCKS:
+            self._stack.append(_Open(name, inherited | marks | _FURNITURE * (marks & _DOUBTFUL > 0), block, doubtful))
+        else:
+            element = Element(name, label, _token(block.token, label), marks, block, len(self.blocks))
+            block.children.append(element)
+            self.elements.append(element)
+            self.tokens.append(element.token)
+            if marks & _DOUBTFUL:
+                self._doubts[element], doubtful = doubtful, element
+            self._has_article |= (inherited | marks) & (ARTICLE | _FURNITURE) == ARTICLE and not doubtful
+            self._stack.append(_Open(name, inherited | marks, element, doubtful))
         self._open[name] += 1
 
     def _leave(self, name: str) -> None:
         depth = self._open[name]
         while depth and self._open[name] == depth:
-            if (element := self._stack[-1]).name in _BLOCKS:
+            if (innermost := self._stack[-1]).name in _BLOCKS:
                 self._end_block()
-                self.tokens.append(~element.path)
+                self.tokens.append(~innermost.block.token)
+                innermost.block.end = len(self.blocks)
             self._open[self._stack.pop().name] -= 1
 
+    def _settle_doubts(self) -> None:
+        """A doubtful element wraps the article if it outweighs the text around it, and has or is named like one."""
+
+        def counter(values: Iterable[int]) -> Callable[[Element], int]:
+            before = [0, *accumulate(values)]
+            return lambda element: before[element.end] - before[element.first]
+
+        prose_in = counter(block.prose for block in self.blocks)
+        landmarks_in = counter(block.marks & (ARTICLE | HEADLINE) for block in self.blocks)
+        paragraphs_in = counter(block.element.name == "p" or block.prose >= _PARAGRAPH_CHARS for block in self.blocks)
+        own_prose, wrappers = Counter(), {None}
+        for block in self.blocks:
+            own_prose[self._doubts.get(block)] += block.prose
+        around = own_prose[None]
+        for element in self.elements:
+            if element.marks & _DOUBTFUL and self._doubts[element] in wrappers:
+                named_so = element.marks & _WRAPPER and paragraphs_in(element) and not self._has_article
+                if prose_in(element) > around if landmarks_in(element) else named_so and prose_in(element) > 4 * around:
+                    wrappers.add(element)
+                    around += own_prose[element]
+        for block in self.blocks:
+            if self._doubts.get(block) not in wrappers:
+                block.is_furniture, block.prose = True, 0
+
 
 def _token(path: int, label: str) -> int:
     return xxh64_intdigest(label.encode(), path) >> 1
 
 
-def _describe(name: str, attributes: str) -> tuple[str, int]:
+def _describe(name: str, attributes: str, in_code: bool) -> tuple[str, int]:
     """The label that tells an element from its siblings, and its marks."""
-    marks = (
-        _FURNITURE * (name in _FURNITURE_ELEMENTS)
-        | ARTICLE * (name == "article")
-        | MAIN * (name == "main")
-        | HEADLINE * (name == "h1")
-        | _HEADING * (name in _HEADINGS)
-        | _HEADER * (name == "header")
-        | _LINK * (name == "a")
-    )
+    marks = _ELEMENT_MARKS.get(name, 0)
     if not attributes or name in ("html", "body", "main"):
         return name, marks
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    # The id of a heading is made from its words, and says nothing about its role.
-    names = values.get("class", "") if name in _HEADINGS else f"{values.get('class', '')} {values.get('id', '')}"
-    words = _LETTERS.findall(_LAYOUT_SWITCH.sub("", names))
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    invisible = hidden or _INVISIBLE_STYLE.search(values.get("style", ""))
-    if invisible or values.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words):
+    if hidden or _INVISIBLE_STYLE.search(values.get("style", "")) or values.get("role") in _FURNITURE_ROLES:
         marks |= _FURNITURE
     if values.get("role") == "article" or values.get("itemprop") == "articlebody":
         marks |= ARTICLE
-    return ".".join([name, *words[:1]]), marks | MAIN * (values.get("role") == "main") | _HEADER * ("header" in words)
+    of_class, of_id = (_LETTERS.findall(_LAYOUT_SWITCH.sub("", values.get(key, ""))) for key in ("class", "id"))
+    # Names in code come from a highlighter, and those of table rows are about the table.
+    if not (in_code or name in _TABLE_ROWS):
+        # Ids, and the classes of sections, are often made from the words of a heading.
+        marks |= _marks_by_name(name, of_class, may_be_topic=name == "section")
+        marks |= 0 if name in _HEADINGS else _marks_by_name(name, of_id, may_be_topic=True)
+    return ".".join([name, *(of_class + of_id)[:1]]), marks | MAIN * (values.get("role") == "main")
+
+
+def _marks_by_name(element: str, words: list[str], may_be_topic: bool) -> int:
+    furniture = _FURNITURE_WORDS.intersection(words)
+    if may_be_topic and not _NEUTRAL_WORDS.issuperset(set(words) - furniture):
+        return 0
+    if furniture - _LAYOUT_PARTS:
+        return _FURNITURE
+    doubts = _DOUBTFUL | _WRAPPER * (not _WRAPPER_WORDS.isdisjoint(words)) if furniture else 0
+    return doubts | _HEADER * ("header" in words and element != "td")

@@ -86,9 +86,9 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
-    """Per page: the text of its article."""
+    """Per page: the text of its article, and whether the template of its site found it."""
     pages = use_all_cores(read_table(spark, folder, "pages").select("page_id", "url", "html"))
-    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars", "templated")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
