@@ -25,35 +25,43 @@ class BlockedBloomFilter:
     @classmethod
     def of(cls, keys: DataFrame, bits_per_key: float = 12, max_bytes: int = 32 << 20) -> "BlockedBloomFilter":
         """The filter of the column ``key``. It never exceeds ``max_bytes``; more keys only mean more of "perhaps"."""
-        blocks = max(1, math.ceil(min(keys.count() * bits_per_key / 8, max_bytes) / _BLOCK_BYTES))
+        return cls.of_hashes(keys.select(F.xxhash64("key")), bits_per_key, max_bytes)
+
+    @classmethod
+    def of_hashes(cls, hashes: DataFrame, bits_per_key: float = 12, max_bytes: int = 32 << 20) -> "BlockedBloomFilter":
+        """Like ``of``, for a single column of 64-bit hashes."""
+        blocks = max(1, math.ceil(min(hashes.count() * bits_per_key / 8, max_bytes) / _BLOCK_BYTES))
 
         def place_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                block, masks = _place(batch.column(0), blocks)
+                block, masks = _place(batch.column(0).to_numpy(), blocks)
                 yield pa.record_batch([block, *masks.view(np.int64).T.copy()], ["block", *_LANES])
 
         schema = ", ".join(f"{name} long" for name in ["block", *_LANES])
-        placed = keys.select(F.xxhash64("key")).mapInArrow(place_keys, schema)
+        placed = hashes.mapInArrow(place_keys, schema)
         merged = placed.groupBy("block").agg(*[F.bit_or(lane).alias(lane) for lane in _LANES]).toArrow()
         bits = np.zeros((blocks, len(_LANES)), np.int64)
         bits[merged["block"].to_numpy()] = np.column_stack([merged[lane].to_numpy() for lane in _LANES])
         return cls(bits.view(np.uint64))
 
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each of some hashes may be in the set."""
+        block, masks = _place(hashes, len(self.bits))
+        return (self.bits[block] & masks == masks).all(axis=1)
+
     def possible(self, keys: Column) -> Column:
         """Those of an array of keys that may be in the set, which include all that are."""
-        bits = self.bits
 
         def probe(hashes: pa.Array) -> pa.Array:
-            block, masks = _place(hashes.flatten(), len(bits))
             offsets = hashes.offsets.to_numpy()
-            return pa.ListArray.from_arrays(offsets - offsets[0], (bits[block] & masks == masks).all(axis=1))
+            return pa.ListArray.from_arrays(offsets - offsets[0], self.may_hold(hashes.flatten().to_numpy()))
 
         answers = F.arrow_udf(probe, "array<boolean>")(F.transform(keys, lambda key: F.xxhash64(key)))
         return F.array_compact(F.zip_with(keys, answers, lambda key, perhaps: F.when(perhaps, key)))
 
 
-def _place(hashes: pa.Array, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+def _place(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """The block of each hash, and its bit in each lane."""
-    values = hashes.to_numpy().view(np.uint64)
+    values = hashes.view(np.uint64)
     positions = scramble(values)[:, None] >> 6 * np.arange(len(_LANES), dtype=np.uint64) & 63
     return (values % blocks).view(np.int64), 1 << positions

@@ -1,53 +1,23 @@
 """Find benchmark items that have leaked into documents, verbatim or lightly edited.
 
-For each size of item, a window of that many words slides over every document. Windows whose SimHash is near that
-of an item are verified by the exact weighted Jaccard similarity of their shingles. A window is not fingerprinted if
-it holds too little of any item of its size to pass that verification, which saves the work but changes no result.
-The documents are scanned where they lie, without a shuffle.
+An ``ItemIndex`` does the searching. A small benchmark is sent to every task, and the documents are scanned where they
+lie. Of a large one, each document gets only the items that it shares enough shingles with to leak them. Shingles are
+weighted over the whole benchmark either way, so the matches are the same.
 """
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.frames import carry, once, restore, row_key, settle, struct_array, text_function, typed
-from kerbside.llm.simhash import HammingIndex, window_fingerprints
-from kerbside.llm.words import Words, expand, run_starts, window_hashes
-from kerbside.scale.frames import union_all
+from kerbside.llm.bloom import BlockedBloomFilter
+from kerbside.llm.crowds import Crowds
+from kerbside.llm.frames import carry, once, pieces, restore, row_key, settle, text_function, typed
+from kerbside.llm.item_index import WEIGHT_SCALE, Census, ItemIndex, LeakTest, Prose, by_text
 
 _MATCHES = "array<struct<similarity: double, item_id: long, first_word: long, n_words: long>>"
-_WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-# Latin-1 signs, general punctuation and CJK punctuation.
-_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_HEAVIEST_WORD = 8
-_WEIGHT_SCALE = 100
-_PRESENCE_BITS = 21
-_WINDOW_WORDS_AT_ONCE = 100_000
-
-
-@dataclass(frozen=True)
-class LeakTest:
-    """What counts as a leak.
-
-    A window is a candidate for an item of its size if the SimHashes of their words, weighted by length, differ in
-    at most ``radius`` of 64 bits; ``blocks`` only shapes the index. It is a leak if the weighted Jaccard similarity
-    of their shingles is at least ``min_similarity``. A shingle weighs the less the more items have it, so the stock
-    phrases of a benchmark count for little.
-    """
-
-    shingle_words: int = 3
-    min_similarity: float = 0.5
-    radius: int = 17
-    blocks: int = 6
-
-    def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
-            raise ValueError(f"out of range: {self}")
+# An item's commonest shingles, up to this share of the weight that a leak needs, are assumed present and not joined on.
+_ASSUMED_SHARE = 0.6
 
 
 def find_contamination(
@@ -60,136 +30,78 @@ def find_contamination(
     A null text, and a text or item shorter than a shingle, matches nothing. Repeated items count once.
     Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
 
-    Tasks hold an index of about ``index_bytes`` of items at most. A larger benchmark is dealt at random into parts
-    of that size, each with its own shingle weights and its own pass over the documents.
+    A benchmark of up to ``index_bytes`` is sent to every task. For any larger one the documents are read twice.
     """
     items = typed(benchmark, item_id="long", text="string").dropna(subset="text").distinct()
-    # Every item takes room in the Hamming index, however short it is.
-    size = items.agg(F.sum(F.octet_length("text") + 128)).first()[0] or 1
-    count = math.ceil(size / index_bytes)
-    first, *others = (items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == part) for part in range(count))
-
     work = carry(docs, doc_id="long", text="string")
-    found = work.withColumn("matches", once(_matches(first, test)))
-    if others:
-        passes = [settle(work.select(row_key().alias("row"), F.explode(_matches(part, test)))) for part in others]
-        more = union_all(passes).groupBy("row").agg(F.collect_set("col").alias("more"))
-        found = found.withColumn("row", row_key()).join(more, "row", "left")
-        found = found.withColumn("matches", F.expr("concat(matches, coalesce(more, array()))"))
+    # Every item takes room in the Hamming index, however short it is.
+    if (items.agg(F.sum(F.octet_length("text") + 128)).first()[0] or 0) <= index_bytes:
+        index = ItemIndex(items.toArrow(), test)
+        matches = text_function(lambda texts: by_text(len(texts), *index.search(texts)), _MATCHES)("text")
+    else:
+        # Once written, the numbers are the same for every reader.
+        items, work = settle(items.withColumn("item", F.monotonically_increasing_id())), work.withColumn("row", row_key())
+        count = items.count()
+        work, matches = work.join(_suspicions(work, items, count, test), "row", "left"), _search_suspects(count, test)
+    found = work.withColumn("matches", once(matches))
     return restore(found, docs, contaminated="size(matches) > 0", matches="sort_array(matches, false)")
 
 
-def _matches(items: DataFrame, test: LeakTest) -> Column:
-    index = _ItemIndex(items.toArrow(), test)
-    return text_function(lambda texts: index.search(texts), _MATCHES)("text")
-
-
-class _Prose:
-    """Texts reduced to their words, regardless of case and punctuation, with the shingle that starts at each word."""
-
-    def __init__(self, texts: pa.Array, shingle_words: int):
-        folded = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-        self.words = Words.of(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "), _WORD_BYTES)
-        self.hashes = self.words.hashes()
-        self.shingles = window_hashes(self.hashes, shingle_words)
-        self.has_shingle = self.words.remaining() >= shingle_words
-
-    def text_of(self, word: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.words.offsets, word, "right") - 1
-
-    def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        weights = np.minimum(self.words.ends - self.words.starts, _HEAVIEST_WORD).astype(np.int8)
-        return window_fingerprints(self.hashes, weights, starts, ends)
-
-
-class _ItemIndex:
-    """Benchmark items, ready to be searched for. Their shingles are numbered; any other has the number -1."""
-
-    def __init__(self, items: pa.Table, test: LeakTest):
-        prose = _Prose(items["text"].combine_chunks(), test.shingle_words)
-        self.test, self.item_ids = test, items["item_id"].combine_chunks()
-        self.offsets, sizes = prose.words.offsets, prose.words.counts
-        fingerprints = prose.fingerprints(self.offsets[:-1], self.offsets[1:])
-        self.near = HammingIndex.of(fingerprints, sizes, test.radius, test.blocks)
-
-        self.shingles = np.unique(prose.shingles[prose.has_shingle])
-        self.present = np.zeros(1 << _PRESENCE_BITS, bool)
-        self.present[self.shingles >> (64 - _PRESENCE_BITS)] = True
-        self.numbers = self._number(prose)
-        numbers, owners = self.numbers[prose.has_shingle], prose.words.owners()[prose.has_shingle]
-
-        # Inverse item frequencies. The last, for unknown shingles, is that of the rarest.
-        holders = np.append(np.bincount(np.unique(numbers << 32 | owners) >> 32), 1)
-        self.weights = np.rint(_WEIGHT_SCALE * np.log1p(len(sizes) / holders))
-        self.totals = np.bincount(owners, self.weights[numbers], len(sizes))
-        self.lightest = np.full(sizes.max(initial=0) + 1, np.inf)
-        np.minimum.at(self.lightest, sizes, self.totals)
-        self.sized_numbers, self.sizes_with = np.divmod(np.unique(numbers << 32 | sizes[owners]), 1 << 32)
-
-    def search(self, texts: pa.Array) -> pa.ListArray:
-        prose = _Prose(texts, self.test.shingle_words)
-        numbers = self._number(prose)
-        windows = self._promising_windows(prose, numbers)
-        cuts = np.flatnonzero(np.diff(np.cumsum(windows[0]) // _WINDOW_WORDS_AT_ONCE)) + 1
-        leaks = [self._leaks(prose, numbers, *part) for part in np.split(windows, cuts, axis=1)]
-        similarity, item, start, end = map(np.concatenate, zip(*leaks))
-
-        text = prose.text_of(start)
-        order = np.lexsort((start, -similarity, item, text))
-        best = order[run_starts(text[order], item[order])]
-        matches = struct_array(
-            similarity=similarity[best],
-            item_id=self.item_ids.take(item[best]),
-            first_word=start[best] - prose.words.offsets[text[best]],
-            n_words=(end - start)[best],
-        )
-        offsets = np.searchsorted(text[best], np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), matches)
-
-    def _number(self, prose: _Prose) -> np.ndarray:
-        numbers = np.full(len(prose.shingles), -1)
-        slots = (prose.shingles >> (64 - _PRESENCE_BITS)).view(np.int64)
-        at = np.flatnonzero(self.present.take(slots) & prose.has_shingle)
-        nearest = np.searchsorted(self.shingles[:-1], prose.shingles[at])
-        numbers[at] = np.where(self.shingles[nearest] == prose.shingles[at], nearest, -1)
-        return numbers
-
-    def _promising_windows(self, prose: _Prose, numbers: np.ndarray) -> np.ndarray:
-        """Three rows: the size, start and end of the windows that share enough weight with items of that size."""
-        known = np.flatnonzero(numbers >= 0)
-        firsts = np.searchsorted(self.sized_numbers, numbers[known])
-        which, rank = expand(np.searchsorted(self.sized_numbers, numbers[known], "right") - firsts)
-        hits = np.sort(self.sizes_with[firsts[which] + rank] << 32 | known[which])
-        sizes, places = np.divmod(hits, 1 << 32)
-        reach = sizes - self.test.shingle_words
-        before = np.concatenate([[0], np.cumsum(self.weights[numbers[places]])])
-
-        # A window whose first hit is a given one must start after the hit before, and late enough to take in the
-        # hit that completes the needed weight.
-        needed = np.floor(self.test.min_similarity * self.lightest[sizes]).clip(1)
-        completing = np.append(hits, np.iinfo(np.int64).max)[np.searchsorted(before, before[:-1] + needed) - 1]
-        earliest = np.maximum(completing - reach, np.concatenate([[0], hits + 1])[:-1])
-        hit, back = expand((hits - earliest + 1).clip(0))
-        text, starts = prose.text_of(places[hit]), places[hit] - back
-        bounds = prose.words.offsets[text], prose.words.offsets[text + 1]
-        return np.stack([sizes[hit], starts.clip(*bounds), (starts + sizes[hit]).clip(*bounds)])
-
-    def _leaks(
-        self, prose: _Prose, numbers: np.ndarray, sizes: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """The similarity, item, start and end of the windows that are near an item and pass verification."""
-        window, item = self.near.search(prose.fingerprints(starts, ends), sizes)
-        starts, ends = starts[window], ends[window]
-        own, own_weights = self._bags(numbers, starts, ends)
-        theirs, their_weights = self._bags(self.numbers, self.offsets[item], self.offsets[item + 1])
-        common, left, right = np.intersect1d(own, theirs, assume_unique=True, return_indices=True)
-        shared = np.bincount(common >> 32, np.minimum(own_weights[left], their_weights[right]), len(item))
-        similarity = shared / (np.bincount(own >> 32, own_weights, len(item)) + self.totals[item] - shared)
-        leaked = similarity >= self.test.min_similarity
-        return similarity[leaked], item[leaked], starts[leaked], ends[leaked]
-
-    def _bags(self, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct shingles of some word ranges, each under its range's position, and their summed weights."""
-        which, rank = expand(ends - starts - self.test.shingle_words + 1)
-        entries, counts = np.unique(which << 32 | numbers[starts[which] + rank] + 1, return_counts=True)
-        return entries, counts * self.weights[(entries & 0xFFFFFFFF) - 1]
+def _suspicions(docs: DataFrame, items: DataFrame, count: int, test: LeakTest) -> DataFrame:
+    """Per ``row`` that may leak any: those ``items``, and the ``stock`` shingles, held by several, of it and them."""
+    held = settle(items.select("item", F.explode(_shingles(test)).alias("shingle")).groupBy("item", "shingle").count())
+    census = settle(held.groupBy("shingle").agg(F.count("*").alias("holders")))
+    held = settle(Crowds.of(census, "shingle", "holders").join(held, census, "shingle", "item"))
+    known = BlockedBloomFilter.of_hashes(census.select("shingle"))
+    hits = settle(docs.select("row", F.explode(F.array_distinct(_shingles(test, known))).alias("shingle")))
+
+    common = Crowds.of(hits, "shingle")
+    shared = common.join(hits, _telling_shingles(held, count, test), "shingle", "row").groupBy("row", "item", "needed")
+    pairs = settle(shared.agg(F.sum("weight").alias("weight")).where("weight >= needed").select("row", "item"))
+
+    entry = F.struct("shingle", "holders")
+    stock_of_items = held.groupBy("item").agg(F.collect_list(F.when(F.col("holders") > 1, entry)).alias("stock"))
+    of_items = Crowds.of(pairs, "item").join(pairs, items.join(stock_of_items, "item"), "item", "row")
+    of_rows = common.join(hits.join(pairs, "row", "left_semi"), census.where("holders > 1"), "shingle", "row")
+    both = of_items.select("row", F.struct("item_id", "text").alias("item"), "stock").unionByName(
+        of_rows.select("row", F.array(entry).alias("stock")), allowMissingColumns=True
+    )
+    stock = F.array_distinct(F.flatten(F.collect_set("stock"))).alias("stock")
+    return settle(both.groupBy("row").agg(F.collect_list("item").alias("items"), stock))
+
+
+def _telling_shingles(held: DataFrame, count: int, test: LeakTest) -> DataFrame:
+    """Each ``item``'s rarer shingles with their ``weight``, of which any text that leaks it holds at least ``needed``."""
+    weighted = held.withColumn("weight", F.col("count") * F.rint(WEIGHT_SCALE * F.log1p(count / F.col("holders"))))
+    item = Window.partitionBy("item")
+    leak = test.min_similarity * F.sum("weight").over(item)
+    assumed = F.sum("weight").over(item.orderBy(F.desc("holders"), "shingle")) <= _ASSUMED_SHARE * leak
+    judged = weighted.withColumns({"leak": leak, "assumed": assumed})
+    needed = F.floor(F.col("leak") - F.sum(F.expr("if(assumed, weight, 0)")).over(item))
+    return judged.withColumn("needed", needed).where("NOT assumed").select("shingle", "item", "weight", "needed")
+
+
+def _shingles(test: LeakTest, known: BlockedBloomFilter | None = None) -> Column:
+    """The hashes of the shingles of ``text``, or only of those that may be ``known``."""
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        prose = Prose(texts, test.shingle_words)
+        wanted = prose.has_shingle & (True if known is None else known.may_hold(prose.shingles))
+        return by_text(len(texts), prose.words.owners()[wanted], prose.shingles[wanted].view(np.int64))
+
+    return text_function(shingles, "array<long>")("text")
+
+
+def _search_suspects(count: int, test: LeakTest) -> Column:
+    """The matches in ``text`` among the ``items`` that come with it."""
+
+    def search(texts: pa.Array, items: pa.Array, stock: pa.Array) -> pa.Array:
+        suspects = np.flatnonzero(items.is_valid())
+        shingles, holders = (field.to_numpy() for field in stock.flatten().flatten())
+        census = Census(count, shingles.view(np.uint64), holders)
+        table = pa.Table.from_struct_array(items.flatten()).group_by(["item_id", "text"], use_threads=False).aggregate([])
+        parts = (ItemIndex(table[part], test, census) for part in pieces(table["text"].combine_chunks()))
+        numbers, matches = zip(*[index.search(texts.take(suspects)) for index in parts])
+        return by_text(len(texts), suspects[np.concatenate(numbers)], pa.concat_arrays(matches))
+
+    return text_function(search, _MATCHES)("text", "items", "stock")

@@ -1,7 +1,8 @@
 """SimHash fingerprints of word windows (Charikar, 2002), and a multi-index to find the near ones."""
 
+import math
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 
@@ -21,6 +22,16 @@ def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndar
     return np.packbits(sums[np.searchsorted(used, ends)] > sums[np.searchsorted(used, starts)]).view(np.uint64)
 
 
+def radius_for(similarity: float, recall: float) -> int:
+    """The Hamming distance within which a share ``recall`` of the pairs with a Jaccard ``similarity`` lie.
+
+    Their cosine is at least ``2 J / (1 + J)``, and each bit differs with the chance of their angle over π.
+    """
+    chance = math.acos(2 * similarity / (1 + similarity)) / math.pi
+    masses = (math.comb(_BITS, bits) * chance**bits * (1 - chance) ** (_BITS - bits) for bits in range(_BITS))
+    return next((bits for bits, share in enumerate(accumulate(masses)) if share >= recall), _BITS)
+
+
 @dataclass(frozen=True)
 class HammingIndex:
     """Finds every fingerprint of the same class within ``radius`` bits (Norouzi, Punjani and Fleet, 2012).

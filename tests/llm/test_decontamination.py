@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from kerbside.llm import queries
-from kerbside.llm.decontamination import LeakTest, find_contamination
+from kerbside.llm.decontamination import find_contamination
+from kerbside.llm.item_index import ItemIndex, LeakTest
 from kerbside.llm.simhash import HammingIndex
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import doc, frame, in_order, odd_documents, prose, run_sql, text_of
@@ -21,7 +22,7 @@ def benchmark(spark, texts: list[str | None]):
     return frame(spark, [{"item_id": number, "text": text} for number, text in enumerate(texts)], ITEM)
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (17, 6), (9, 4)])
+@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (17, 6), (9, 4), (24, 9)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, blocks):
     random = np.random.default_rng(0)
     stored, classes = random.integers(0, 1 << 64, 300, np.uint64), np.arange(300) % 3
@@ -74,6 +75,39 @@ def test_verbatim_and_edited_items_among_odd_rows(spark, index_bytes):
     assert found[41]["matches"] == [{"similarity": 1.0, "item_id": 1, "first_word": 150_000, "n_words": 15}]
 
 
+def worn_copies(items: list[list[str]], copies: int) -> list[str]:
+    """The items as fragments, with words replaced, and with words inserted, from untouched to beyond recognition."""
+    random, texts = Random(1), []
+    for number, item in enumerate(items * copies):
+        words, filler = list(item), prose(10_000 + number, 80)
+        if number % 4 < 2:
+            words = words[: int(len(item) * random.uniform(0.45, 1))]
+        for _ in range(random.randint(0, len(item) // 6) if number % 4 > 1 else 0):
+            place = random.randrange(len(words))
+            words[place : place + number % 2] = [filler.pop()]
+        texts.append(text_of(filler[:30], words, filler[30:60]) if number % 4 else text_of(words))
+    return texts
+
+
+def test_recall_in_every_band_of_similarity():
+    items = [prose(number, 15 + number % 46) for number in range(301)]
+    table, texts = pa.table({"item_id": range(301), "text": list(map(text_of, items))}), pa.array(worn_copies(items, 12))
+    (found, _), (leaking, leaks) = (ItemIndex(table, test).search(texts) for test in (LeakTest(), LeakTest(radius=64)))
+    bands = (20 * leaks.field("similarity").to_numpy()).astype(int)
+    for band in range(10, 20):
+        assert (bands == band).sum() > 50 and np.isin(leaking[bands == band], found).mean() >= 0.95
+
+
+def test_matches_do_not_depend_on_how_much_is_sent_to_tasks(spark, no_broadcast):
+    stock = [prose(5000 + number, 4 + number % 9) for number in range(12)]
+    items = [stock[number % 12] + prose(number, 3 + number % 30) + stock[number % 5] for number in range(201)]
+    texts = [text_of(stock[number % 7], [text]) for number, text in enumerate(worn_copies(items, 2))]
+    docs = frame(spark, [doc(number, text) for number, text in enumerate(texts + texts[:1] * 200)])
+    tests = benchmark(spark, list(map(text_of, items)))
+    whole, routed = (in_order(find_contamination(docs, tests, index_bytes=size)) for size in (1 << 20, 0))
+    assert routed == whole and 200 < sum(row["contaminated"] for row in whole[:402]) < 400
+
+
 def test_no_documents_or_no_items(spark):
     assert in_order(find_contamination(frame(spark, []), benchmark(spark, ["a b c"]))) == []
     assert not in_order(find_contamination(frame(spark, [doc(1, "a b c")]), benchmark(spark, [])))[0]["contaminated"]
