@@ -34,8 +34,7 @@ from kerbside.scale.graphs import connected_components
 
 TILE_SIDE = 1024
 
-_BITMAP_LONGS = 32
-_PAIRS_AT_ONCE = 4096
+_LONGS_AT_ONCE = 1 << 17
 _SIGN_BIT = "shiftleft(1L, 63)"
 
 
@@ -81,7 +80,7 @@ class Resemblance:
 
         def outlines(texts: pa.Array) -> pa.StructArray:
             sets = ShingleSets.of(texts, self.shingle_words)
-            return struct_array(size=sets.sizes(), bitmap=_as_lists(sets.parities(_BITMAP_LONGS)))
+            return struct_array(size=sets.sizes(), bitmap=sets.parities())
 
         return text_function(outlines, "size long, bitmap array<long>")(text)
 
@@ -89,16 +88,17 @@ class Resemblance:
         """The pairs across families in whole, sorted tiles, unless their outlines prove that they differ too much."""
         tile, side, sizes = (tiles[name].to_numpy() for name in ("tile", "side", "size"))
         family = tiles["family"].dictionary_encode().indices.to_numpy()
-        bitmaps = tiles["bitmap"].flatten().to_numpy().view(np.uint64).reshape(-1, _BITMAP_LONGS)
+        bitmaps = _Bitmaps(tiles["bitmap"])
         # A row meets those of its tile that come after its own side, or where there is but one, its own family.
         first_partner = _run_ends(tile, side, np.where(side == 0, family, 0))
         partners = _run_ends(tile) - first_partner
-        for rows in np.split(np.arange(len(tiles)), np.flatnonzero(np.diff(np.cumsum(partners) // _PAIRS_AT_ONCE))):
+        work = np.cumsum(partners * bitmaps.longs) // _LONGS_AT_ONCE
+        for rows in np.split(np.arange(len(tiles)), np.flatnonzero(np.diff(work))):
             which, rank = expand(partners[rows])
             a, b = rows[which], first_partner[rows][which] + rank
-            differences = np.maximum(np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1), abs(sizes[a] - sizes[b]))
-            near = (100 + self.min_percent) * differences <= (100 - self.min_percent) * (sizes[a] + sizes[b])
-            if len(kept := np.flatnonzero(near & (family[a] != family[b]))):
+            allowed = (100 - self.min_percent) * (sizes[a] + sizes[b]) // (100 + self.min_percent)
+            alike = np.flatnonzero((abs(sizes[a] - sizes[b]) <= allowed) & (family[a] != family[b]))
+            if len(kept := alike[bitmaps.differences(a[alike], b[alike]) <= allowed[alike]]):
                 yield pa.record_batch({"a": tiles["node"].take(a[kept]), "b": tiles["node"].take(b[kept])})
 
     def links(self, a: str, b: str) -> Column:
@@ -112,6 +112,31 @@ class Resemblance:
         return text_function(verify, "boolean")(a, b)
 
 
+class _Bitmaps:
+    """The parity bitmaps of some rows, whose lengths in ``longs`` are powers of two."""
+
+    def __init__(self, bitmaps: pa.ListArray):
+        self.longs = bitmaps.value_lengths().to_numpy().astype(np.int64)
+        self._bitmaps, self._folded = bitmaps, {}
+
+    def differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """In how many bits the rows of each pair differ, at the length of the shorter."""
+        result, longs = np.empty(len(a), np.int64), np.minimum(self.longs[a], self.longs[b])
+        for length in np.unique(longs):
+            (place, matrix), pairs = self._at(length), longs == length
+            result[pairs] = np.bitwise_count(matrix[place[a[pairs]]] ^ matrix[place[b[pairs]]]).sum(axis=1)
+        return result
+
+    def _at(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A matrix of the bitmaps that are long enough, folded to ``length``, and each row's place in it."""
+        if length not in self._folded:
+            long_enough = self.longs >= length
+            layers = self._bitmaps.filter(long_enough).flatten().to_numpy().view(np.uint64).reshape(-1, length)
+            counts = self.longs[long_enough] // length
+            self._folded[length] = np.cumsum(long_enough) - 1, np.bitwise_xor.reduceat(layers, np.cumsum(counts) - counts)
+        return self._folded[length]
+
+
 def group_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the least ``doc_id`` that links lead to) and ``kept`` (it is its own).
 
@@ -186,16 +211,19 @@ def _across_families(texts: DataFrame, large_buckets: Crowds, resemblance: Resem
     """The pairs ``a`` and ``b`` that share a bucket but not a family, and may be linked.
 
     A large bucket is dealt into blocks, first the outsiders and then its largest family. A tile is a block of
-    outsiders together with itself or any later block.
+    outsiders together with itself or any later block. Where outsiders are few, copying them costs little, and
+    the family's blocks are made smaller so that they spread over more tasks.
     """
     members = texts.select("node", "family", "outline.*", F.explode("buckets").alias("bucket"))
     parts = members.groupBy("bucket", "family").agg(F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(F.sum("size").alias("total"), F.max(F.struct("size", "family")).alias("main"))
+    least = max(TILE_SIDE // 8, 1)
+    main_side = f"least(greatest(total - main.size, {least}), {TILE_SIDE})"
     mixed = buckets.where("total > main.size").selectExpr(
         "bucket",
-        f"if(total > {TILE_SIDE}, main.family, NULL) AS set_apart",
+        f"if(main.size > {least}, main.family, NULL) AS set_apart",
         f"ceil((total - main.size) / {TILE_SIDE}) AS outer_blocks",
-        f"if(total > {TILE_SIDE}, ceil(main.size / {TILE_SIDE}), 0) AS main_blocks",
+        f"if(main.size > {least}, ceil(main.size / {main_side}), 0) AS main_blocks",
     )
     block = "if(family = set_apart, outer_blocks + pmod(hash(node), main_blocks), pmod(hash(node), outer_blocks))"
     others = "explode(sequence(0, outer_blocks + if(block < outer_blocks, main_blocks, 0) - 1))"

@@ -11,6 +11,7 @@ from kerbside.llm.words import GOLDEN, Words, run_starts, scramble, window_hashe
 UNFILLED = np.iinfo(np.uint64).max
 
 _HASH_BITS = 52
+_LEAST_BITMAP_BITS = 2048
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,17 @@ class ShingleSets:
             owners, hashes, thrown = owners[staying], hashes[staying], thrown + len(throws)
         return sketches
 
-    def parities(self, longs: int) -> np.ndarray:
-        """A bitmap per set in which each element flips one bit. Sets differ in no fewer elements than bits."""
+    def parities(self) -> pa.ListArray:
+        """A bitmap per set in which each element flips one bit. Sets differ in no fewer elements than bits.
+
+        A bitmap has at least two bits per element, so it never saturates. Its length is a power of two, so that
+        folding it by exclusive or gives the set's bitmap of any smaller such length.
+        """
         owners, hashes = self._split()
-        bits = 64 * longs
-        flips = np.bincount(owners * bits + (hashes % bits).view(np.int64), minlength=self.count * bits)
-        return np.packbits(flips & 1).view(np.int64).reshape(self.count, longs)
+        bits = 1 << np.ceil(np.log2(np.maximum(2 * self.sizes(), _LEAST_BITMAP_BITS))).astype(np.int64)
+        starts = np.append(0, np.cumsum(bits))
+        flips = np.bincount(starts[owners] + hashes.view(np.int64) % bits[owners], minlength=starts[-1])
+        return pa.ListArray.from_arrays(pa.array(starts // 64, pa.int32()), np.packbits(flips & 1).view(np.int64))
 
     def _split(self) -> tuple[np.ndarray, np.ndarray]:
         return (self.elements >> _HASH_BITS).view(np.int64), self.elements & ((1 << _HASH_BITS) - 1)

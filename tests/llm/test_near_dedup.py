@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbside.llm import queries
+from kerbside.llm import near_dedup, queries
 from kerbside.llm.near_dedup import Resemblance, group_near_duplicates
 from kerbside.llm.shingle_sets import UNFILLED, ShingleSets
 from tests.comparing import assert_same_rows
@@ -81,5 +81,30 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, configure, no_broad
     assert [components[number] for number in (239, 369, 501, 502, 505, 507)] == [200, 300, 500, 502, 504, 507]
 
 
+def test_long_related_texts_are_not_verified_pair_by_pair(spark, monkeypatch):
+    verified, verify = [], near_dedup._verified
+
+    def counting(pairs, *others):
+        verified.append(pairs.distinct().count())
+        return verify(pairs, *others)
+
+    def edited(seed: int, edits: int, words: list[str]) -> list[str]:
+        places = set(Random(seed).sample(range(len(words)), edits))
+        return [f"edit{seed}-{at}" if at in places else word for at, word in enumerate(words)]
+
+    # Lengths lie on both sides of 8,192 shingles, where bitmaps double. Any two texts share about three quarters.
+    texts = [edited(number, 210, prose(1, 8150 + number)) for number in range(100)]
+    texts += [edited(100 + number, 150, texts[number]) + prose(number, 80) for number in range(0, 40, 8)]
+    rows = [doc(number, text_of(words)) for number, words in enumerate(texts)]
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    results = in_order(group_near_duplicates(frame(spark, rows), Resemblance(3, 85)))
+    assert picked(results, "n_shingles component_id kept") == all_pairs_groups(rows, 3, 85)
+    assert sum(not row["kept"] for row in results) == 5 and verified[1] <= 5 and verified[0] < 10 * len(rows)
+
+
+def test_no_documents(spark):
+    assert in_order(group_near_duplicates(frame(spark, []))) == []
+
+
 def test_query_equals_its_sql(spark, sample_dir):
     assert_same_rows(queries.near_dedup(spark, sample_dir), run_sql(queries.NEAR_DEDUP_SQL, sample_dir))
