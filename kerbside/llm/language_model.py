@@ -18,24 +18,48 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.frames import carry, in_pieces, once, restore, row_key, settle, struct_array, text_function, typed
+from kerbside.llm.frames import (
+    carry,
+    in_pieces,
+    once,
+    restore,
+    row_key,
+    settle,
+    shuffle_tasks,
+    struct_array,
+    text_function,
+    typed,
+)
 from kerbside.llm.log_bilinear import BOUNDARY, LogBilinear, trigrams
 from kerbside.llm.words import Words, scramble
 
-WORD_SYMBOLS = 1536
-SPELLING_SYMBOLS = 512
-
 _END_TOKEN = 0
 _LEARNING_RATE = 0.15
 _TOKENS_PER_COUNT = 2_000_000
 _FINAL_PUNCTUATION = np.array([byte if chr(byte) in string.punctuation else 0 for byte in range(256)], np.uint64)
+# Copies of the network are added up as whole multiples of these fractions, so that the order does not matter.
+_UNITS = {"parameter": 2.0**-24, "square": 2.0**-8}
 _SUMS = "n_tokens long, n_rare long, log_counts double, log_symbols double"
 
 
+@dataclass(frozen=True)
+class Symbols:
+    """How many symbols the network has for the end and the commonest ``words``, and for the ``spellings`` of all others.
+
+    Exact normalisation keeps four bytes for every pair of symbols in each task: 17 MB by default, 268 MB at most.
+    """
+
+    words: int = 1536
+    spellings: int = 512
+
+    def __post_init__(self):
+        if min(self.words, self.spellings) < 1 or self.words + self.spellings > 8192:
+            raise ValueError(f"out of range: {self}")
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The words of some texts with A-Z in lower case, each text followed by an end token."""
@@ -45,12 +69,12 @@ class Tokens:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Tokens":
+    def of(cls, texts: pa.Array, sizes: Symbols) -> "Tokens":
         """A word's spelling symbol depends on its first two bytes and its final punctuation."""
         words = Words.of(pc.ascii_lower(texts))
         first, second = words.data[words.starts], words.data[np.minimum(words.starts + 1, words.ends - 1)]
         marks = _FINAL_PUNCTUATION[words.data[words.ends - 1]] << 16 | first.astype(np.uint64) << 8 | second
-        spellings = (WORD_SYMBOLS + scramble(marks) % SPELLING_SYMBOLS).astype(np.int16)
+        spellings = (sizes.words + scramble(marks) % sizes.spellings).astype(np.int16)
         return cls(
             np.insert(words.hashes().view(np.int64), words.offsets[1:], _END_TOKEN),
             np.insert(spellings, words.offsets[1:], BOUNDARY),
@@ -68,11 +92,12 @@ class CommonWords:
 
     tokens: pd.Index
     counts: np.ndarray
+    sizes: Symbols
 
     def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The place of each token here, -1 if it is rare, and its symbol."""
         places = self.tokens.get_indexer(tokens.hashes)
-        return places, np.where((places >= 0) & (places < WORD_SYMBOLS), places, tokens.spellings)
+        return places, np.where((places >= 0) & (places < self.sizes.words), places, tokens.spellings)
 
 
 @dataclass(frozen=True)
@@ -120,49 +145,65 @@ class LanguageModel:
         )
 
 
-def train_language_model(docs: DataFrame, syncs: int = 4, max_common_words: int = 1 << 21) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame,
+    sizes: Symbols = Symbols(),
+    syncs: int = 4,
+    shard_tokens: int = 2_000_000,
+    max_common_words: int = 1 << 21,
+) -> LanguageModel:
     """Learn from every token of every ``text`` once. A repeated row counts as often as it occurs.
 
-    The texts are dealt into ``syncs`` parts. For each part in turn, every task trains a copy of the network on its
-    rows, and Spark averages the copies (McDonald, Hall and Mann, 2010). Counts are the same under any partitioning;
-    the network, and with it ``score``, varies slightly.
+    The texts are dealt by their hashes into shards of about ``shard_tokens`` at most, and those into ``syncs`` turns.
+    In a turn, each shard trains a copy of the network, and Spark averages the copies (McDonald, Hall and Mann, 2010).
+    A shard has its own order and noise, so the model does not depend on how the rows are partitioned.
 
     A word is common if it makes up at least one in ``max_common_words`` tokens, so there cannot be more of them.
     Without any text, all symbols are equally likely and every token is unknown.
     """
     texts = typed(docs, text="string")
-    counted = texts.mapInArrow(_count_tokens, "token long, symbol short, count long").groupBy("token")
+    counted = texts.mapInArrow(partial(_count_tokens, sizes), "token long, symbol short, count long").groupBy("token")
     counts = settle(counted.agg(F.min("symbol").alias("symbol"), F.sum("count").alias("count")))
     by_symbol = counts.groupBy("symbol").agg(F.sum("count"), F.count("*")).collect()
     total, distinct = (sum(row[place] for row in by_symbol) for place in (1, 2))
 
     is_common = (F.col("count") >= total / max_common_words) | (F.col("token") == _END_TOKEN)
-    common, shares = _vocabulary(counts.where(is_common).toArrow().to_pandas(), by_symbol)
+    common, shares = _vocabulary(counts.where(is_common).toArrow().to_pandas(), by_symbol, sizes)
 
     encode = text_function(partial(_encode, common), "binary")
-    part = F.pmod(F.xxhash64("text"), F.lit(syncs)).alias("part")
-    encoded = settle(texts.select(part, encode("text").alias("symbols")))
+    per_turn = max(math.ceil(total / (syncs * shard_tokens)), 1)
+    dealt = settle(_deal(texts.select(encode("text").alias("symbols")), syncs, per_turn))
     network = LogBilinear.untrained(shares / shares.sum())
     squares = np.ones_like(network.parameters)
-    for sync in range(syncs):
-        network, squares = _train_and_average(encoded.where(F.col("part") == sync), network, squares, sync)
+    for turn in range(syncs):
+        shards = dealt.where(F.col("turn") == turn).repartitionById(min(per_turn, shuffle_tasks(docs)), "shard")
+        network, squares = _train_and_average(shards, network, squares, turn)
     return LanguageModel(network, common, counts.where(~is_common).select("token", "count"), shares, total, distinct)
 
 
-def _vocabulary(table: pd.DataFrame, by_symbol: list[tuple[int, int, int]]) -> tuple[CommonWords, np.ndarray]:
+def _deal(encoded: DataFrame, turns: int, per_turn: int) -> DataFrame:
+    """How many ``times`` each text stands in a ``shard`` of a ``turn``. Its copies go round all the shards."""
+    shards = turns * per_turn
+    copies = encoded.groupBy("symbols").count().selectExpr("*", f"explode(sequence(0, least(count, {shards}) - 1)) AS copy")
+    place = f"(pmod(xxhash64(symbols), {shards}) + copy) % {shards}"
+    times = f"(count - copy + {shards - 1}) DIV {shards} AS times"
+    return copies.selectExpr("symbols", times, f"int({place} % {turns}) AS turn", f"int({place} DIV {turns}) AS shard")
+
+
+def _vocabulary(table: pd.DataFrame, by_symbol: list[tuple], sizes: Symbols) -> tuple[CommonWords, np.ndarray]:
     """The common words, and the shares of the symbols once the commonest have left their spelling symbols."""
-    shares = np.ones(WORD_SYMBOLS + SPELLING_SYMBOLS)
+    shares = np.ones(sizes.words + sizes.spellings)
     for symbol, tokens, words in by_symbol:
         shares[symbol] += tokens if symbol == BOUNDARY else tokens + words
     words = table[table["token"] != _END_TOKEN].sort_values(["count", "token"], ascending=False)
-    own = words[: WORD_SYMBOLS - 1]
+    own = words[: sizes.words - 1]
     shares[1 : len(own) + 1] = own["count"] + 1
     np.subtract.at(shares, own["symbol"].to_numpy(), own["count"].to_numpy() + 1)
     tokens, counts = np.append(_END_TOKEN, words["token"]), np.append(shares[BOUNDARY] - 1, words["count"])
-    return CommonWords(pd.Index(tokens), counts), shares
+    return CommonWords(pd.Index(tokens), counts, sizes), shares
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_tokens(sizes: Symbols, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(held: list[Tokens]) -> pa.RecordBatch:
         codes, tokens = pd.factorize(np.concatenate([part.hashes for part in held]))
         symbols = np.empty(len(tokens), np.int16)
@@ -171,7 +212,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     held = []
     for piece in in_pieces(batches):
-        held.append(Tokens.of(piece["text"]))
+        held.append(Tokens.of(piece["text"], sizes))
         if sum(len(part.hashes) for part in held) >= _TOKENS_PER_COUNT:
             yield counted(held)
             held = []
@@ -180,30 +221,29 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _encode(common: CommonWords, texts: pa.Array) -> pa.Array:
-    tokens = Tokens.of(texts)
+    tokens = Tokens.of(texts, common.sizes)
     symbols = common.look_up(tokens)[1].astype(np.int16)
     return pa.array([own.tobytes() for own in np.split(symbols, tokens.offsets[1:])[:-1]], pa.binary())
 
 
 def _train_and_average(
-    encoded: DataFrame, network: LogBilinear, squares: np.ndarray, seed: int
+    shards: DataFrame, network: LogBilinear, squares: np.ndarray, seed: int
 ) -> tuple[LogBilinear, np.ndarray]:
-    """The means, weighted by tokens, of the parameters and AdaGrad sums that the tasks end with."""
+    """The means of the parameters and AdaGrad sums that the shards end with."""
 
-    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, own_squares, seen = LogBilinear(network.unigram, network.parameters.copy()), squares.copy(), 0
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for piece in in_pieces(batches, "symbols"):
+    def train(shard: pa.Table) -> pa.Table:
+        own, own_squares = LogBilinear(network.unigram, network.parameters.copy()), squares.copy()
+        random, shard = np.random.default_rng([seed, shard["shard"][0].as_py()]), shard.sort_by("symbols")
+        order = random.permutation(np.repeat(np.arange(len(shard)), shard["times"].to_numpy()))
+        for piece in in_pieces(shard.take(order).combine_chunks().to_batches(), "symbols"):
             examples = trigrams(np.frombuffer(b"".join(piece["symbols"].to_pylist()), np.int16))
             own.learn(examples, own_squares, _LEARNING_RATE, random)
-            seen += len(examples)
-        if seen:
-            places = np.arange(len(own_squares), dtype=np.int32)
-            columns = [places, own.parameters, own_squares, np.full(len(places), seen)]
-            yield pa.record_batch(columns, ["place", "parameter", "square", "seen"])
-
-    copies = encoded.select("symbols").mapInArrow(train, "place int, parameter float, square float, seen long")
-    means = [F.expr(f"float(sum(double({name}) * seen) / sum(seen)) AS {name}") for name in ("parameter", "square")]
+        results = zip(_UNITS.items(), (own.parameters, own_squares))
+        in_units = {name: np.rint(values / unit).astype(np.int64) for (name, unit), values in results}
+        return pa.table({"place": np.arange(len(own_squares), dtype=np.int32), **in_units})
+
+    copies = shards.groupBy("shard").applyInArrow(train, "place int, parameter long, square long")
+    means = [F.expr(f"float(sum({name}) / count(*) * {unit}D) AS {name}") for name, unit in _UNITS.items()]
     table = copies.groupBy("place").agg(*means).toArrow().sort_by("place")
     if not len(table):
         return network, squares
@@ -211,7 +251,7 @@ def _train_and_average(
 
 
 def _rare_tokens(common: CommonWords, texts: pa.Array) -> pa.ListArray:
-    tokens = Tokens.of(texts)
+    tokens = Tokens.of(texts, common.sizes)
     rare = np.flatnonzero(common.look_up(tokens)[0] < 0)
     return pa.ListArray.from_arrays(np.searchsorted(rare, tokens.offsets).astype(np.int32), tokens.hashes[rare])
 
@@ -220,7 +260,7 @@ def _sums(
     network: LogBilinear, log_normalisers: np.ndarray, common: CommonWords, shares: np.ndarray, texts: pa.Array
 ) -> pa.StructArray:
     """Per text, the sums of log10 of the smoothed counts of its common tokens, and of the rest of all probabilities."""
-    tokens = Tokens.of(texts)
+    tokens = Tokens.of(texts, common.sizes)
     places, symbols = common.look_up(tokens)
     per_share = network.log_probabilities(trigrams(symbols), log_normalisers) - np.log(shares)[symbols]
     return struct_array(

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 
 from kerbside.llm import queries
-from kerbside.llm.language_model import SPELLING_SYMBOLS, Tokens, train_language_model
+from kerbside.llm.language_model import Symbols, Tokens, _deal, train_language_model
 from kerbside.llm.log_bilinear import LogBilinear, trigrams
-from tests.llm.corpus import doc, frame, in_order, odd_documents, picked, words_of
+from tests.llm.corpus import doc, frame, in_order, odd_documents, picked, prose, text_of, words_of
 
 SYMBOLS = 5
 
@@ -74,9 +74,37 @@ def test_counts_are_exact_for_common_rare_and_unseen_words(spark):
     assert results[0]["perplexity"] < results[1]["perplexity"] / 2
 
     words = [word for word in counts if word != " end"]
-    symbols = model.common.look_up(Tokens.of(pa.array([" ".join(words)])))[1][:-1]
+    symbols = model.common.look_up(Tokens.of(pa.array([" ".join(words)]), Symbols()))[1][:-1]
     spare = model.shares - np.bincount(symbols, [counts[word] + 1 for word in words], len(model.shares))
-    assert set(spare[1:-SPELLING_SYMBOLS]) == {0} and set(spare[-SPELLING_SYMBOLS:]) == {1}
+    assert set(spare[1 : Symbols.words]) == {0} and set(spare[Symbols.words :]) == {1}
+
+
+def test_scores_do_not_depend_on_partitioning_and_equal_a_plain_softmax(spark, configure):
+    rows = [doc(number, text_of(prose(number % 150 if number % 3 else 0, 80))) for number in range(240)]
+    sizes, scores = Symbols(words=60, spellings=20), []
+    for partitions in (1, 9):
+        configure("spark.sql.shuffle.partitions", partitions)
+        docs = frame(spark, rows).repartition(partitions)
+        model = train_language_model(docs, sizes, syncs=2, shard_tokens=3000)
+        scores.append([row["score"] for row in in_order(model.score(docs))])
+    assert scores[1] == pytest.approx(scores[0], rel=1e-7)
+
+    words = words_of(rows[1]["text"])
+    counts = Counter(word for row in rows for word in [*words_of(row["text"]), " end"])
+    symbols = [0, 0, *model.common.look_up(Tokens.of(pa.array([rows[1]["text"]]), sizes))[1]]
+    contexts, positions, targets, biases = model.network._parts(model.network.parameters.astype(float))
+    expected = 0
+    for word, far, near, symbol in zip([*words, " end"], symbols, symbols[1:], symbols[2:]):
+        odds = model.network.unigram * np.exp(targets @ (np.append(contexts[far], contexts[near]) @ positions) + biases)
+        expected += math.log10(odds[symbol] / odds.sum() * (counts[word] + 1) / model.shares[symbol])
+    assert scores[0][1] == pytest.approx(expected, rel=1e-6)
+
+
+def test_the_copies_of_a_common_text_fill_all_shards_evenly(spark):
+    encoded = spark.range(3000).selectExpr("binary(string(if(id % 3 = 0, -1, id))) AS symbols")
+    dealt = _deal(encoded, 3, 4).collect()
+    common = {(row.turn, row.shard): row.times for row in dealt if row.symbols == b"-1"}
+    assert sum(row.times for row in dealt) == 3000 and sorted(common.values()) == [83] * 8 + [84] * 4
 
 
 def test_nothing_to_learn_from(spark):
