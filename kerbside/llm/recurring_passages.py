@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,10 @@ from kerbside.llm.frames import in_pieces, settle, shuffle_tasks
 from kerbside.llm.words import GOLDEN, Words, run_starts, scramble, window_hashes
 
 BLOCK_WINDOWS = 64
+STRETCH_WORDS = 256 * BLOCK_WINDOWS
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+_LONG_TEXT_BYTES = 1 << 19
 _SIGHTINGS_PER_DEAL = 500_000
 _SECOND_MULTIPLIER = 0xD1342543DE82EF95
 _PACKED = "bucket int, records binary"
@@ -36,10 +39,11 @@ Sightings = tuple[np.ndarray, np.ndarray]
 
 
 def recurring_passages(docs: DataFrame, window: int) -> DataFrame:
-    """Rows of ``doc_id``, ``passage``, ``origin_id`` and ``origin_start``.
+    """Rows of ``doc_id``, ``stretch``, ``passage``, ``origin_id`` and ``origin_start``.
 
     A passage, its words joined by single spaces, stands in document ``origin_id`` from word ``origin_start`` on.
-    Those of a document cover all its windows of ``window`` words that also start at an earlier place.
+    Those of a document cover all its windows of ``window`` words that also start at an earlier place. Each
+    is needed where it starts within that ``stretch`` of ``STRETCH_WORDS`` words.
     """
     docs = docs.select("doc_id", "text").dropna()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -56,7 +60,7 @@ def recurring_passages(docs: DataFrame, window: int) -> DataFrame:
 
     windows = blocks.mapInArrow(lambda batches: _deal(_windows(batches, window), buckets), _PACKED)
     links = _by_bucket(windows, lambda bucket: _link_to_earliest(bucket, buckets), _PACKED)
-    runs = _by_bucket(links, _merge_links, "doc_id long, origin_id long, origin_start int, windows int")
+    runs = _by_bucket(links, _merge_links, "doc_id long, stretch int, origin_id long, origin_start int, windows int")
     return _with_text(settle(runs), blocks, window)
 
 
@@ -76,7 +80,7 @@ def _with_text(runs: DataFrame, blocks: DataFrame, window: int) -> DataFrame:
     origins = blocks.withColumnRenamed("doc_id", "origin_id")
     passage = "substring_index(substring_index(text, ' ', stop), ' ', -length) AS passage"
     found = placed.join(origins, ["origin_id", "block"]).where("stop <= n_words")
-    return found.selectExpr("doc_id", passage, "origin_id", "origin_start")
+    return found.selectExpr("doc_id", "stretch", passage, "origin_id", "origin_start")
 
 
 def _anchor_words(window: int) -> int:
@@ -92,7 +96,7 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _sight(
-    piece: pa.RecordBatch, words: Words, at: np.ndarray, keys: np.ndarray, first_words: np.ndarray | int = 0
+    piece: pa.RecordBatch, words: Words, at: np.ndarray, keys: np.ndarray, first_words: np.ndarray
 ) -> np.ndarray:
     owner = words.owners()[at]
     records = np.empty(len(at), _SIGHTING)
@@ -103,13 +107,26 @@ def _sight(
 
 def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Sightings]:
     size = _anchor_words(window)
-    for piece in in_pieces(batches):
+    for piece in _in_excerpts(batches, window):
         words = Words.of(piece["text"])
         keys = window_hashes(words.hashes(), size)
         least = np.where(words.remaining() >= window, _sliding(np.minimum, keys, window - size + 1), 0)
         # An anchor is the least of some window that holds it, hence equal to the greatest of those minima.
         at = np.flatnonzero(keys == _sliding(np.maximum, least[::-1], window - size + 1)[::-1])
-        yield _sight(piece, words, at, keys), keys[at]
+        yield _sight(piece, words, at, keys, piece["first_word"].to_numpy()), keys[at]
+
+
+def _in_excerpts(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """``in_pieces``, with a very long text as overlapping excerpts that each know their ``first_word``."""
+    for piece in in_pieces(batches):
+        is_long = pc.greater(pc.binary_length(piece["text"]), _LONG_TEXT_BYTES)
+        short = piece.filter(pc.invert(is_long))
+        yield short.append_column("first_word", pa.array(np.zeros(len(short), np.int64)))
+        for row in np.flatnonzero(is_long):
+            words = Words.of(piece["text"][row : row + 1])
+            for first in range(0, len(words.starts), STRETCH_WORDS):
+                text = words.excerpt(0, first, STRETCH_WORDS + window - 1)
+                yield pa.record_batch({"doc_id": piece["doc_id"][row : row + 1], "text": [text], "first_word": [first]})
 
 
 def _windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Sightings]:
@@ -195,13 +212,12 @@ def _suspect_blocks(bucket: pa.Table, window: int) -> pa.Table:
 def _cut_blocks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     kinds = pa.schema({"doc_id": pa.int64(), "block": pa.int32(), "n_words": pa.int32(), "text": pa.string()})
     for piece in in_pieces(batches):
-        cut = {}
-        texts = piece["text"].cast(pa.large_binary()).to_pylist()
-        for doc_id, text, blocks in zip(piece["doc_id"].to_pylist(), texts, piece["blocks"].to_pylist()):
-            words = text.split()
+        cut, words = {}, Words.of(piece["text"])
+        rows = zip(piece["doc_id"].to_pylist(), words.counts.tolist(), piece["blocks"].to_pylist())
+        for row, (doc_id, count, blocks) in enumerate(rows):
             for block in sorted(blocks):
-                part = words[block * BLOCK_WINDOWS : (block + 1) * BLOCK_WINDOWS + window - 1]
-                if len(part) >= window:
+                if block * BLOCK_WINDOWS + window <= count:
+                    part = words.excerpt(row, block * BLOCK_WINDOWS, BLOCK_WINDOWS + window - 1).split()
                     cut[doc_id, block, len(part), b" ".join(part)] = None
         if cut:
             yield pa.record_batch(list(zip(*cut)), kinds)
@@ -229,4 +245,5 @@ def _merge_links(bucket: pa.Table) -> pa.Table:
         run_starts(doc_id, origin_id, start - steps, origin_start - steps, origin_start // BLOCK_WINDOWS)
     )
     windows = np.diff(at, append=len(links)).astype(np.int32)
-    return _distinct(doc_id=doc_id[at], origin_id=origin_id[at], origin_start=origin_start[at], windows=windows)
+    places = {"doc_id": doc_id[at], "stretch": start[at] // STRETCH_WORDS}
+    return _distinct(**places, origin_id=origin_id[at], origin_start=origin_start[at], windows=windows)

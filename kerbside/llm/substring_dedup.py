@@ -2,18 +2,24 @@
 
 One automaton of all recurring passages would outgrow any machine, and running every document through every shard
 of it would be quadratic. So the shards follow the documents: each holds the passages confirmed for a small run
-of documents, and every document is streamed once, through the shard of its run.
+of documents, and every document is streamed once, through the shard of its run. A long document is cut into
+overlapping stretches, each with a shard of its own.
 """
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from functools import partial
 from hashlib import sha256
+from operator import itemgetter
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import carry, once, restore, settle, struct_array, text_function
-from kerbside.llm.recurring_passages import recurring_passages
+from kerbside.llm.recurring_passages import BLOCK_WINDOWS, STRETCH_WORDS, recurring_passages
 from kerbside.llm.words import Words
 
 _SHARD_TEXT_BYTES = 128 << 10
@@ -41,18 +47,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("window must be at least one word")
     work = carry(docs, doc_id="long", text="string")
     passages = recurring_passages(work, window).groupBy("doc_id")
-    routed = settle(passages.agg(F.collect_set(F.struct("passage", "origin_id", "origin_start")).alias("passages")))
-    stream = text_function(_stream_shard, _RESULT, _SHARD_TEXT_BYTES)
+    entry = F.struct("stretch", "passage", "origin_id", "origin_start")
+    routed = settle(passages.agg(F.collect_set(entry).alias("passages")))
+    stream = text_function(partial(_stream_shards, window), _RESULT, _SHARD_TEXT_BYTES)
     streamed = work.join(routed, "doc_id", "left").withColumn("cut", once(stream("text", "doc_id", "passages")))
     return restore(streamed, docs, **{name: f"cut.{name}" for name in ("text", "n_words", "n_removed", "removed")})
 
 
-def _stream_shard(texts: pa.Array, doc_ids: pa.Array, passages: pa.ListArray) -> pa.StructArray:
-    automaton, words = _compile(passages.flatten()), Words.of(texts)
-    kept, removed = texts.cast(pa.large_binary()).to_pylist(), []
-    for row, (text, doc_id) in enumerate(zip(kept, doc_ids.to_pylist())):
-        spans = _later_occurrences(automaton, doc_id, text) if len(automaton) and text and doc_id is not None else []
-        removed.append(spans)
+def _stream_shards(window: int, texts: pa.Array, doc_ids: pa.Array, passages: pa.ListArray) -> pa.StructArray:
+    words, ids, passages = Words.of(texts), doc_ids.to_pylist(), passages.flatten()
+    stretches, removed = passages.field("stretch").to_numpy(), [[] for _ in ids]
+    for stretch in np.unique(stretches).tolist():
+        automaton, first = _compile(passages.filter(stretches == stretch)), stretch * STRETCH_WORDS
+        for row in np.flatnonzero((words.counts > first) & np.asarray(doc_ids.is_valid())):
+            excerpt = words.excerpt(row, first, STRETCH_WORDS + BLOCK_WINDOWS + window)
+            for span in _later_occurrences(automaton, ids[row], excerpt, first):
+                _add_span(removed[row], *span)
+
+    kept = texts.cast(pa.large_binary()).to_pylist()
+    for row, (text, spans) in enumerate(zip(kept, removed)):
         if spans:
             starts = words.starts[words.offsets[row] : words.offsets[row + 1]] - words.text_starts[row]
             cuts = [starts[word] if word < len(starts) else len(text) for span in spans for word in span]
@@ -75,7 +88,7 @@ def _spell(text: bytes) -> str:
 
 def _compile(passages: pa.StructArray) -> ahocorasick.Automaton:
     """An automaton that gives, for each passage, its earliest known place and its number of words."""
-    texts, ids, starts = passages.flatten()
+    _, texts, ids, starts = passages.flatten()
     automaton = ahocorasick.Automaton()
     entries = set(zip(zip(ids.to_pylist(), starts.to_pylist()), texts.cast(pa.large_binary()).to_pylist()))
     for origin, text in sorted(entries, reverse=True):
@@ -84,14 +97,19 @@ def _compile(passages: pa.StructArray) -> ahocorasick.Automaton:
     return automaton
 
 
-def _later_occurrences(automaton: ahocorasick.Automaton, doc_id: int, text: bytes) -> list[Span]:
-    """The merged word ranges in which a passage stands later than at its origin."""
-    spelled, spans, end, read = _spell(text), [], 0, 0
+def _later_occurrences(automaton: ahocorasick.Automaton, doc_id: int, excerpt: bytes, first: int) -> Iterator[Span]:
+    """The word ranges in which a passage stands later than at its origin, in an excerpt from word ``first`` on."""
+    spelled, end, read = _spell(excerpt), first, 0
     for position, (origin, length) in automaton.iter(spelled):
         end += spelled.count(" ", read, position)
-        start, read = end - length, position
-        if origin < (doc_id, start):
-            while spans and spans[-1][1] >= start:
-                start = min(start, spans.pop()[0])
-            spans.append((start, end))
-    return spans
+        read = position
+        if origin < (doc_id, end - length):
+            yield end - length, end
+
+
+def _add_span(spans: list[Span], start: int, end: int) -> None:
+    """Merge a range into sorted ranges that do not touch each other."""
+    low, high = bisect_left(spans, start, key=itemgetter(1)), bisect_right(spans, end, key=itemgetter(0))
+    if low < high:
+        start, end = min(start, spans[low][0]), max(end, spans[high - 1][1])
+    spans[low:high] = [(start, end)]

@@ -86,6 +86,11 @@ class Words:
         """How many words there are from each word to the end of its text, itself included."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.starts))
 
+    def excerpt(self, text: int, first: int, count: int) -> bytes:
+        """Up to ``count`` words of a text from its word ``first`` on, which must exist, as they stand there."""
+        start = self.offsets[text] + first
+        return self.data[self.starts[start] : self.ends[min(start + count, self.offsets[text + 1]) - 1]].tobytes()
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum, for each text, of a whole number or truth value per word."""
         return np.diff(np.concatenate([[0], np.cumsum(values)])[self.offsets])

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbside.llm import queries, recurring_passages
+from kerbside.llm import queries, recurring_passages, substring_dedup
 from kerbside.llm.substring_dedup import remove_repeated_passages
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import doc, frame, in_order, odd_documents, prose, run_sql, text_of, words_of
@@ -59,6 +59,22 @@ def test_texts_of_two_words_that_repeat_in_every_way(spark, window):
     assert_as_brute_force(spark, rows, window)
 
 
+def test_long_texts_are_streamed_in_stretches_through_small_shards(spark, monkeypatch):
+    stretch, compile_shard = recurring_passages.STRETCH_WORDS, substring_dedup._compile
+
+    def bounded(passages: pa.StructArray):
+        assert len(passages) < stretch / 20
+        return compile_shard(passages)
+
+    long, other = prose(1, 8 * stretch), prose(2, 8 * stretch)
+    # Single windows and longer passages that end at, span and start at the border between two stretches.
+    for border, (before, length) in enumerate([(20, 20), (19, 20), (10, 20), (1, 20), (0, 20), (1, 300), (150, 300)], 1):
+        other[border * stretch - before : border * stretch - before + length] = long[stretch - 5 * border :][:length]
+    monkeypatch.setattr(substring_dedup, "_compile", bounded)
+    results = assert_as_brute_force(spark, [doc(n, text_of(words)) for n, words in enumerate([long, long, other])], 20)
+    assert results[1]["removed"] == [{"start": 0, "end": 8 * stretch}] and len(results[2]["removed"]) == 7
+
+
 def test_a_phrase_in_every_document_floods_no_bucket():
     sizes = np.zeros(50)
     for task in range(100):
