@@ -37,3 +37,21 @@ def fit_logistic(
             step /= 2
         weights = weights - step
     raise ArithmeticError(f"logistic regression did not settle in {_MAX_STEPS} steps")
+
+
+def fit_hashed_logistic(
+    hashes: np.ndarray, buckets: int, targets: np.ndarray, counts: np.ndarray, ridge: float, intercept: float
+) -> np.ndarray:
+    """Like ``fit_logistic`` with a fixed ``intercept``, for rows of hashes. Each column gets a weight per bucket.
+
+    A row has one bucket of each column, so all weights of a column take a bounded Newton step at once, column by column.
+    """
+    weights, log_odds = np.zeros((hashes.shape[1], buckets)), np.full(len(hashes), intercept)
+    for _ in range(_MAX_STEPS):
+        for own, column in zip(weights, hashes.T):
+            predicted = sigmoid(log_odds)
+            gradient = np.bincount(column, counts * (predicted - targets), buckets) + ridge * own
+            step = (gradient / (np.bincount(column, counts * predicted * (1 - predicted), buckets) + ridge)).clip(-1, 1)
+            own -= step
+            log_odds -= step[column]
+    return weights

@@ -3,19 +3,22 @@
 Regex, gazetteer and context labelers vote on candidate spans. Expectation-maximisation estimates from their
 agreement how reliable each is, and the resulting soft labels train a logistic span classifier.
 
-Texts are handled by Spark SQL alone. Training needs only how often each combination of kind, votes and shapes occurs
-in the corpus, and there are fewer than twenty thousand possible combinations.
+Names on which all labelers abstain are judged by the words around and in them, as learnt from the names that did get
+votes. So a name that no gazetteer holds is found if it stands where names stand, or has a title elsewhere.
+
+Texts are handled by Spark SQL alone. Training needs how often each combination of kind, votes and shapes occurs in the
+corpus, of which there are a few tens of thousands at most, and a bounded sample of names.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbside.llm.frames import carry, once, restore, typed
-from kerbside.llm.logistic import fit_logistic, sigmoid
-from kerbside.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, SHAPES, candidates, let, running
+from kerbside.llm.frames import carry, once, restore, settle, typed
+from kerbside.llm.logistic import fit_hashed_logistic, fit_logistic, sigmoid
+from kerbside.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, SHAPES, WORD_BUCKETS, Labelers, let, running
 
 # Before any evidence, a labeler is taken to have been right this often in so many votes.
 _PRIOR_RELIABILITY = 0.85
@@ -25,6 +28,9 @@ _RELIABILITY_RANGE = (0.6, 0.995)
 # The soft label of a candidate that no labeler speaks for more than against.
 _BACKGROUND = 0.02
 _RIDGE = 1.0
+# The words around a name and those in it are judged apart, or the listed names would explain all that is known.
+_VIEWS = [[0, 1], [2, 3]]
+_WEIGHT_STEPS = 12
 _MAX_STEPS = 100_000
 _TOLERANCE = 1e-7
 
@@ -35,10 +41,29 @@ _KIND_NAME = f"array({', '.join(repr(kind.name) for kind in KINDS)})[span.kind]"
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The estimated reliability of each labeler, and the weights of the ``_features`` of a candidate."""
+    """The estimated reliability of each labeler, and the weights of a candidate's ``_features`` and hashed words."""
 
+    labelers: Labelers
     reliabilities: dict[str, float]
     weights: np.ndarray
+    word_weights: np.ndarray
+
+    def accepts(self, candidate: str) -> str:
+        """SQL for whether a candidate is more likely personal data than not."""
+        by_votes, needed = f"{self.log_odds(candidate)} > 0", -_log_odds(_BACKGROUND)
+        sums = [
+            " + ".join(self._word_weight(candidate, place) for place in view)
+            for view in _VIEWS
+            if self.word_weights[view].max(axis=1).sum() > needed
+        ]
+        unvoted = f"size({candidate}.words) > 0 AND forall({candidate}.votes, vote -> vote = 0)"
+        return " OR ".join([by_votes, *[f"if({unvoted}, {total} > {needed:.9f}D, false)" for total in sums]])
+
+    def _word_weight(self, candidate: str, place: int) -> str:
+        """Weights are rounded to one byte each, which makes a row of them a single literal."""
+        table = (np.rint(self.word_weights[place] * _WEIGHT_STEPS).clip(-128, 127) + 128).astype(np.uint8)
+        byte = f"substr(X'{table.tobytes().hex()}', {candidate}.words[{place}] + 1, 1)"
+        return f"(int(conv(hex({byte}), 16, 10)) - 128) / {_WEIGHT_STEPS}"
 
     def log_odds(self, candidate: str) -> str:
         """SQL for the log-odds that a candidate is personal data."""
@@ -75,10 +100,16 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     raise ArithmeticError(f"reliabilities did not settle in {_MAX_STEPS} steps")
 
 
-def train_span_classifier(docs: DataFrame) -> SpanClassifier:
-    """Learn from the votes on all candidates of all texts. Without any, labelers count equally."""
-    found = typed(docs, text="string").selectExpr(f"inline({candidates()})")
-    patterns = sorted(found.groupBy("kind", "votes", "shapes").count().collect())
+def train_span_classifier(docs: DataFrame, labelers: Labelers = Labelers(), max_names: int = 100_000) -> SpanClassifier:
+    """Learn from the votes on all candidates of all texts. Without any, labelers count equally.
+
+    The weights of words are fitted on at most ``max_names`` distinct names in context, chosen by a hash.
+    """
+    found = typed(docs, text="string").selectExpr(f"inline({labelers.candidates()})")
+    counted = settle(found.groupBy("kind", "votes", "shapes", "words").count())
+    patterns = sorted(counted.groupBy("kind", "votes", "shapes").agg(F.sum("count").alias("count")).collect())
+    names = counted.where("size(words) > 0").select("votes", "words")
+    sample = names.orderBy(F.xxhash64("votes", "words")).limit(max_names).coalesce(1).collect()
     votes = np.array([pattern.votes for pattern in patterns]).reshape(-1, len(LABELERS))
     counts = np.array([pattern["count"] for pattern in patterns], float)
 
@@ -89,15 +120,32 @@ def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     prior = np.concatenate([np.zeros(len(KINDS)), trust, np.zeros(len(SHAPES)), [_log_odds(_BACKGROUND)]])
     features = np.array([_features(*pattern[:3]) for pattern in patterns]).reshape(-1, len(prior))
     weights = fit_logistic(features, soft_labels, counts, _RIDGE, prior)
-    return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist())), weights)
+    return SpanClassifier(labelers, dict(zip(LABELERS, reliabilities.tolist())), weights, _word_weights(sample, trust))
+
+
+def _word_weights(names: list[Row], trust: np.ndarray) -> np.ndarray:
+    """Learn from voted and unvoted names (Elkan and Noto, 2008). Many unvoted ones are names too, so they count less.
+
+    The share of true names that get a vote is estimated as that of the names with a cue which a gazetteer lists.
+    """
+    votes = np.array([name.votes for name in names]).reshape(-1, len(LABELERS))
+    if not (votes > 0).any():
+        return np.zeros((sum(map(len, _VIEWS)), WORD_BUCKETS))
+    cued, listed = (votes[:, LABELERS.index(labeler)] > 0 for labeler in ("cue", "gazetteer"))
+    coverage, voted = ((cued & listed).sum() + 1) / (cued.sum() + 2), votes.any(axis=1)
+    targets, counts = voted * sigmoid(votes @ trust), np.where(voted, 1, coverage / (2 - coverage))
+    words, intercept = np.array([name.words for name in names]), _log_odds(_BACKGROUND)
+    views = [fit_hashed_logistic(words[:, view], WORD_BUCKETS, targets, counts, _RIDGE, intercept) for view in _VIEWS]
+    return np.vstack(views)
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start`` and ``end`` (code points, exclusive) of the personal data in ``text``.
 
     Matches of the ``BASE_KINDS`` that pass their checks are always there, with ``base`` true. The classifier, by
-    default trained on ``docs``, adds spans of the other kinds unless they lie within another span. Spans are ordered
-    by kind as in ``KINDS``, then by start. A null or empty text has none, and repeated rows get the same.
+    default trained on ``docs``, adds spans of the other kinds unless they lie within another span; of two kinds on
+    one span, the earlier in ``KINDS`` stays. Spans are ordered by kind, then by start.
+    A null or empty text has none, and repeated rows get the same.
     Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
     by_kind = f"sort_array(transform(spans, span -> named_struct('kind', span.kind, {_PLACE})))"
@@ -122,8 +170,8 @@ def redact_personal_data(docs: DataFrame, classifier: SpanClassifier | None = No
 def _with_spans(docs: DataFrame, classifier: SpanClassifier | None) -> DataFrame:
     """Carry ``docs`` with ``spans`` by start, longest first, each with how far those before it have ``covered``."""
     classifier = classifier or train_span_classifier(docs)
-    is_personal = f"if({_IS_BASE}, span.valid, {classifier.log_odds('span')} > 0)"
-    accepted = f"filter({candidates()}, span -> {is_personal})"
+    is_personal = f"if({_IS_BASE}, span.valid, {classifier.accepts('span')})"
+    accepted = f"filter({classifier.labelers.candidates()}, span -> {is_personal})"
     sortable = "named_struct('start', span.start, 'longest_first', -span.end, 'kind', span.kind, 'end', span.end)"
     placed = f"named_struct('kind', span.kind, {_PLACE}, 'covered', coalesce(get(reach, at - 1), 0))"
     covered = let("reach", running("ordered.end", "greatest({}, {})"), f"transform(ordered, (span, at) -> {placed})")

@@ -4,8 +4,14 @@ Patterns are possessive and refuse to start inside a run, so that they take line
 long a run of digits or letters is.
 """
 
+from collections.abc import Collection
+from dataclasses import dataclass
 from typing import NamedTuple
 
+MAX_GAZETTEER_WORDS = 200_000
+# The hashes of the word before and after a name, and of its first and last word, each have this many values.
+WORD_BUCKETS = 1 << 16
+
 
 def let(name: str, value: str, body: str) -> str:
     """SQL that computes ``value`` once and lets ``body`` use it as ``name``."""
@@ -27,29 +33,34 @@ def _any_of(words: str) -> str:
     return f"(?:{'|'.join(words.split())})"
 
 
-# Gazetteers: common given names and surnames, kinds of street, and the starts of card numbers and of access keys.
-_GIVEN_NAMES = _any_of(
-    "Ahmed Alice Ana Andreas Anna Antonio Barbara Carlos Carmen Catherine Charles Daniel David Elizabeth Emily Emma "
-    "Fatima Francisco Hans Isabel Jacques James Jane Jean Jennifer Jessica John José Joseph Juan Julia Karen Klaus "
-    "Laura Linda Luis Manuel Maria María Marie Mary Michael Michel Mohammed Monika Nathalie Olivia Patricia Paul Peter "
-    "Philippe Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula Wei William Wolfgang"
+# The default gazetteers: common given names and surnames, kinds of street, and words that make a name that of no person.
+GIVEN_NAMES = frozenset(
+    "Ahmed Alice Ana Andreas Andrew Anna Anthony Antonio Barbara Brian Carlos Carmen Catherine Charles Christopher "
+    "Daniel David Elizabeth Emily Emma Fatima Francisco George Hans Helen Isabel Jacques James Jane Jean Jennifer "
+    "Jessica John José Joseph Juan Julia Karen Kevin Klaus Laura Linda Lisa Luis Manuel Margaret Maria María Marie Mary "
+    "Matthew Michael Michel Mohammed Monika Nancy Nathalie Olivia Patricia Paul Peter Philippe Pierre Priya Richard "
+    "Robert Sabine Sarah Sophie Stefan Steven Susan Thomas Ursula Wei William Wolfgang".split()
+)
+SURNAMES = frozenset(
+    "Anderson Becker Bernard Brown Chen Davies Davis Doe Dubois Durand Evans Fernández Fischer Garcia García González "
+    "Johnson Jones Kelly Khan Kim Kumar López Martin Martínez Meyer Miller Moore Moreau Müller Murphy Nguyen Patel "
+    "Pérez Petit Roberts Rodríguez Sánchez Schmidt Schneider Singh Smith Taylor Thompson Wagner Wang Weber Williams "
+    "Wilson Zhang".split()
 )
-_SURNAMES = _any_of(
-    "Becker Bernard Brown Chen Davies Davis Doe Dubois Durand Evans Fernández Fischer Garcia García González Johnson "
-    "Jones Khan Kim Kumar López Martin Martínez Meyer Miller Moreau Müller Nguyen Patel Pérez Petit Rodríguez Sánchez "
-    "Schmidt Schneider Singh Smith Taylor Wagner Wang Weber Williams Wilson Zhang"
+STREETS = frozenset(
+    "Ave Avenue Blvd Boulevard Close Court Crescent Drive Lane Place Rd Road Square St Street Terrace Way".split()
 )
-_STREETS = _any_of(
-    "Ave Avenue Blvd Boulevard Close Court Crescent Drive Lane Place Rd Road Square St Street Terrace Way"
+NOT_PERSONS = frozenset(
+    "Airport Bank College Company Foundation Hospital Inc License Ltd Museum Park School University".split()
 )
+
+# The starts of card numbers and of access keys, and common endings of mail addresses.
 _CARD_ISSUERS = _any_of("4 5[1-5] 2[2-7] 3[457] 6011 62 65")
 _KEY_ISSUERS = _any_of("AKIA ASIA AIza gh[opsu]_ github_pat_ glpat- sk- [sr]k_live_ xox[abp]-")
 _MAIL_ENDINGS = _any_of("com org net edu gov uk de fr es")
-# Capitalised words that come before a name without being part of it, and that make a name that of no person.
-_BEFORE_NAMES = _any_of(
-    "Contact Dear Doctor Dr Frau Hello Herr Hi Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora The"
-)
-_NOT_PERSONS = _any_of("Airport Bank College Company Foundation Hospital Inc License Ltd Museum Park School University")
+# Titles, and other capitalised words that come before a name without being part of it.
+_TITLES = "Doctor Dr Frau Herr Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora"
+_BEFORE_NAMES = _any_of(f"{_TITLES} Contact Dear Hello Hi The")
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _LUHN_SUM = (
@@ -57,6 +68,8 @@ _LUHN_SUM = (
     "(total, term) -> total + if(term > 9, term - 9, term))"
 )
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+# What follows the first letter in a name such as Lee, O'Brien, McDonald or Anne-Marie.
+_REST_OF_NAME = r"(?:[\x27’]\p{Lu}|a?c\p{Lu})?+\p{Ll}++(?:-\p{Lu}\p{Ll}++)?+"
 _NOT_IN_NUMBER = r"(?<![\w.+-])"
 _NUMBER_ENDS = r"(?![\w-]|\.[0-9])"
 _MAIL_CUES = "e-?mail mail contact write reach"
@@ -69,6 +82,7 @@ class Kind(NamedTuple):
 
     ``pattern`` can match only where the SQL condition ``needs`` holds. ``check`` is a SQL condition on ``value``.
     ``form``, ``listed`` and ``harmless`` are searched for in the value, and ``cues`` among the words before it.
+    Names and addresses are looked up in the gazetteers of the ``Labelers`` instead.
     """
 
     name: str
@@ -151,7 +165,6 @@ LEARNT_KINDS = [
     Kind(
         "address",
         rf"{_NOT_IN_NUMBER}[0-9]{{1,5}}(?:\x20{_CAPITALISED}){{2,4}}",
-        listed=rf"\x20{_STREETS}\b",
         cues="address lives living resides deliver ship",
     ),
     Kind(
@@ -162,6 +175,21 @@ LEARNT_KINDS = [
         listed=f"^{_KEY_ISSUERS}",
         cues="token key secret password bearer",
     ),
+    Kind(
+        "password",
+        r"(?<=[:=\x20\x22\x27])(?<=(?i:password|passwd|passphrase)[\x22\x27]?\x20?[:=]\x20?[\x22\x27]?)"
+        r"(?![$<{%]|(?i:none|null|required|string)\b)[^\s\x22\x27]{4,}+",
+        needs="text RLIKE '[:=]' AND contains(lower(text), 'pass')",
+        form=r"\P{L}.|[0-9]",
+        cues="password passwd passphrase",
+    ),
+    Kind(
+        "private_key",
+        r"-----BEGIN[A-Z\x20]{0,20}PRIVATE\x20KEY[A-Z\x20]{0,6}-----"
+        r"(?:(?:[^-]++|-(?!----))*+-----END[A-Z\x20]{0,40}-----|[\r\n\w+/=]*+)",
+        needs="contains(text, 'PRIVATE KEY')",
+        form=r"-----\s*+[\w+/]",
+    ),
     Kind(
         "masked_email",
         r"(?<![\w.+-])[\w.+-]++\x20?[\[(]at[\])]\x20?[\w-]++(?:(?:\x20?[\[(]dot[\])]\x20?|\.)[\w-]++)++",
@@ -172,11 +200,11 @@ LEARNT_KINDS = [
     ),
     Kind(
         "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?=\x20\p{{Lu}})(?<!\b{_BEFORE_NAMES})(?:\x20{_CAPITALISED}){{1,2}}",
+        rf"\p{{Lu}}(?<!\p{{L}}.)(?:{_REST_OF_NAME}(?=\x20\p{{Lu}})(?<!\b{_BEFORE_NAMES})"
+        rf"(?:\x20\p{{Lu}}{_REST_OF_NAME}){{1,2}}"
+        rf"|(?<=\b{_any_of(_TITLES)}\.?\x20.){_REST_OF_NAME}(?<!\b{_BEFORE_NAMES}))",
         needs="true",
-        listed=rf"(?:^|\x20){_GIVEN_NAMES}\x20(?!.*\b(?:{_NOT_PERSONS}|{_STREETS})\z)|\x20{_SURNAMES}\z",
-        harmless=rf"\b(?:{_NOT_PERSONS}|{_STREETS})\b",
-        cues="mr mrs ms miss dr prof dear name herr frau madame monsieur",
+        cues=f"{_TITLES} dear name",
     ),
 ]
 KINDS = BASE_KINDS + LEARNT_KINDS
@@ -192,45 +220,89 @@ SHAPES = {
     "grouped": r"value RLIKE r'[\x20-]'",
     "assigned": r"before RLIKE r'[:=]\x20?[\x22\x27]?\z'",
 }
+_NAME_WORDS = [
+    r"reverse(regexp_extract(reverse(before), r'\p{L}++', 0))",
+    r"regexp_extract(gaps[at + 1], r'\p{L}++', 0)",
+    "substring_index(value, ' ', 1)",
+    "substring_index(value, ' ', -1)",
+]
 
 
-def candidates() -> str:
-    """SQL for the array of all candidates in the column ``text``.
+@dataclass(frozen=True)
+class Labelers:
+    """The gazetteers, whose words are matched exactly, and how many ``context_words`` before a span may hold a cue.
 
-    Each has its ``kind`` (a place in ``KINDS``), ``start`` and ``end`` in code points, whether it is ``valid`` by its
-    check, the ``votes`` of the ``LABELERS`` (1, -1, or 0 to abstain) and its ``SHAPES`` (1 or 0).
+    Gazetteers become hash sets in the plan, so together they may have ``MAX_GAZETTEER_WORDS`` words.
     """
-    found = ", ".join(f"if({kind.needs}, {_matches(number, kind)}, array())" for number, kind in enumerate(KINDS))
-    return let("has_digit", "text RLIKE '[0-9]'", f"concat({found})")
-
-
-def _matches(number: int, kind: Kind) -> str:
-    """Spark tells what a pattern matches but not where, so places are summed from the matches and the gaps."""
-    votes = [
-        _vote(1, "value", kind.form),
-        "if(valid, 1, -1)" if kind.check else "0",
-        _vote(-1, "value", _PLACEHOLDER),
-        _vote(1, "value", kind.listed),
-        _vote(-1, "value", kind.harmless),
-        _vote(1, "before", _shortly_after(kind.cues, 0 if kind.name == "name" else 2)),
-        _vote(-1, "before", _shortly_after(_COUNTER_CUES, 1)),
-    ]
-    shapes = ", ".join(f"int({shape})" for shape in SHAPES.values())
-    candidate = (
-        f"named_struct('kind', {number}, 'start', ends[at] - length(value), 'end', ends[at], 'valid', valid, "
-        f"'votes', array({', '.join(votes)}), 'shapes', array({shapes}))"
-    )
-    described = let("before", "right(gaps[at], 48)", let("valid", kind.check or "true", candidate))
-    ends = running("transform(found, (value, at) -> length(gaps[at]) + length(value))", "{} + {}")
-    each = let("ends", ends, f"transform(found, (value, at) -> {described})")
-    placed = let("gaps", f"split(text, r'{kind.pattern}')", each)
-    return let("found", f"regexp_extract_all(text, r'{kind.pattern}', 0)", f"if(size(found) > 0, {placed}, array())")
+
+    given_names: Collection[str] = GIVEN_NAMES
+    surnames: Collection[str] = SURNAMES
+    streets: Collection[str] = STREETS
+    not_persons: Collection[str] = NOT_PERSONS
+    context_words: int = 3
+
+    def __post_init__(self):
+        words = sum(map(len, (self.given_names, self.surnames, self.streets, self.not_persons)))
+        if words > MAX_GAZETTEER_WORDS or self.context_words < 1:
+            raise ValueError(f"{words} words in gazetteers or {self.context_words} of context are out of range")
+
+    def candidates(self) -> str:
+        """SQL for the array of all candidates in the column ``text``.
+
+        Each has its ``kind`` (a place in ``KINDS``), ``start`` and ``end`` in code points, whether it is ``valid`` by
+        its check, the ``votes`` of the ``LABELERS`` (1, -1, or 0 to abstain) and its ``SHAPES`` (1 or 0). A name also
+        has the hashes of four ``words``: the one before, the one after, its first and its last.
+        """
+        found = ", ".join(f"if({kind.needs}, {self._matches(kind)}, array())" for kind in KINDS)
+        return let("has_digit", "text RLIKE '[0-9]'", f"concat({found})")
+
+    def _matches(self, kind: Kind) -> str:
+        """Spark tells what a pattern matches but not where, so places are summed from the matches and the gaps."""
+        votes = [
+            _vote(1, "value", kind.form),
+            "if(valid, 1, -1)" if kind.check else "0",
+            _vote(-1, "value", _PLACEHOLDER),
+            *self._gazetteer_votes(kind),
+            _vote(1, "before", _shortly_after(kind.cues, 0 if kind.name == "name" else self.context_words - 1)),
+            _vote(-1, "before", _shortly_after(_COUNTER_CUES, 1)),
+        ]
+        shapes = ", ".join(f"int({shape})" for shape in SHAPES.values())
+        words = ", ".join(f"pmod(hash(lower({word})), {WORD_BUCKETS})" for word in _NAME_WORDS if kind.name == "name")
+        candidate = (
+            f"named_struct('kind', {KINDS.index(kind)}, 'start', ends[at] - length(value), 'end', ends[at], "
+            f"'valid', valid, 'votes', array({', '.join(votes)}), 'shapes', array({shapes}), "
+            f"'words', CAST(array({words}) AS ARRAY<INT>))"
+        )
+        last_words = rf"^(?:\P{{L}}*+\p{{L}}++){{0,{self.context_words}}}\P{{L}}*+"
+        before = f"reverse(regexp_extract(reverse(gaps[at]), r'{last_words}', 0))"
+        described = let("before", before, let("valid", kind.check or "true", candidate))
+        ends = running("transform(found, (value, at) -> length(gaps[at]) + length(value))", "{} + {}")
+        each = let("ends", ends, f"transform(found, (value, at) -> {described})")
+        placed = let("gaps", f"split(text, r'{kind.pattern}')", each)
+        found = f"regexp_extract_all(text, r'{kind.pattern}', 0)"
+        return let("found", found, f"if(size(found) > 0, {placed}, array())")
+
+    def _gazetteer_votes(self, kind: Kind) -> list[str]:
+        if kind.name == "address":
+            return [f"int({_any_listed('value', self.streets)})", "0"]
+        if kind.name == "name":
+            no_person = _any_listed("value", {*self.not_persons, *self.streets})
+            given = _any_listed("regexp_replace(value, ' [^ ]+$', '')", self.given_names)
+            family = _any_listed("substring_index(value, ' ', -1)", self.surnames)
+            return [f"int(({given} OR {family}) AND NOT {no_person})", f"-int({no_person})"]
+        return [_vote(1, "value", kind.listed), _vote(-1, "value", kind.harmless)]
+
+
+def _any_listed(text: str, gazetteer: Collection[str]) -> str:
+    escaped = (word.replace("\\", "\\\\").replace("'", "\\'") for word in sorted(gazetteer))
+    listed = ", ".join(f"'{word}'" for word in escaped)
+    return f"exists(split({text}, ' '), word -> word IN ({listed}))" if gazetteer else "false"
 
 
 def _vote(vote: int, subject: str, pattern: str | None) -> str:
     return f"if({subject} RLIKE r'{pattern}', {vote}, 0)" if pattern else "0"
 
 
-def _shortly_after(cues: str, other_words: int) -> str:
+def _shortly_after(cues: str | None, other_words: int) -> str | None:
     """A pattern for text that ends in one of ``cues`` and at most so many other words."""
-    return rf"(?i)(?<!\p{{L}}){_any_of(cues)}(?:\P{{L}}++\p{{L}}++){{0,{other_words}}}\P{{L}}*+\z"
+    return cues and rf"(?i)(?<!\p{{L}}){_any_of(cues)}(?:\P{{L}}++\p{{L}}++){{0,{other_words}}}\P{{L}}*+\z"

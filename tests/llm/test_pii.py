@@ -9,7 +9,8 @@ import pytest
 
 from kerbside.llm import queries
 from kerbside.llm.pii import estimate_reliabilities, find_personal_data, redact_personal_data, train_span_classifier
-from tests.llm.corpus import doc, frame, in_order, odd_documents, run_sql
+from kerbside.llm.pii_labelers import NOT_PERSONS, Labelers
+from tests.llm.corpus import doc, frame, in_order, odd_documents, prose, run_sql
 
 REDACTED = {
     "😀 mail é.a@b.example, ok": "😀 mail é[EMAIL], ok",
@@ -23,12 +24,17 @@ REDACTED = {
     'token = "0123456789abcdef0123456789abcdef"': 'token = "[SECRET]"',
     "IBAN DE00 1111 2222 3333 4444 55.": "IBAN [ACCOUNT].",
     "jo [at] mail [dot] com": "[MASKED_EMAIL]",
+    "Dear Mr. O'Brien, and Dr. McDonald": "Dear Mr. [NAME], and Dr. [NAME]",
+    "ask Prof. Dr. Anne-Marie MacLeod now": "ask Prof. Dr. [NAME] now",
+    "password = hunter2secret": "password = [PASSWORD]",
+    "a\n-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----\nb": "a\n[PRIVATE_KEY]\nb",
     None: None,
 }
 HARMLESS = [
     "Released on 2020-01-02 under the General Public License by Thomas College",
     "commit 0123456789abcdef0123456789abcdef, order 20240001234, 999.1.1.1",
     "It cost 12345678 in Northern Ireland",
+    "password: required",
 ]
 
 
@@ -98,6 +104,29 @@ def test_a_corpus_without_names_does_not_unteach_them(spark, sample_dir):
     test_votes_add_spans_and_spare_harmless_lookalikes(spark, classifier)
 
 
+def test_names_that_no_gazetteer_holds_are_learnt_from_those_that_one_does(spark):
+    random = Random(0)
+    words = [word.capitalize() for word in dict.fromkeys(prose(0, 9000))]
+    given, family, things = words[:1500], words[1500:3000], words[3000:]
+    labelers = Labelers(given[:300], [*family[:300], "O'Hara", "back\\slash"], not_persons={*NOT_PERSONS, "Aston"})
+    around_people = ["signed by {} today", "so {} said no", "we thank {} warmly", "dear {} please", "it was {} there"]
+    around_things = ["made in {} today", "the {} model sold", "fly to {} soon", "a new {} opens"]
+
+    def sentence() -> tuple[str, bool]:
+        is_person = random.random() < 0.5
+        name = f"{random.choice(given)} {random.choice(family)}" if is_person else " ".join(random.sample(things, 2))
+        unusual = random.random() < 0.05
+        return random.choice(around_people if is_person != unusual else around_things).format(name), is_person
+
+    trained = train_span_classifier(frame(spark, [doc(1, sentence()[0]) for _ in range(3000)]), labelers)
+    texts, truth = zip(*[sentence() for _ in range(1000)], ("x Aston O'Hara y", False), ("x Kit O'Hara y", True))
+    rows = in_order(find_personal_data(frame(spark, [doc(1, text) for text in texts]), trained))
+    found, truth = np.array([bool(row["spans"]) for row in rows]), np.array(truth)
+    unlisted = np.array([{"dear", *given[:300], *family[:300]}.isdisjoint(text.split()) for text in texts])
+    assert truth[found].mean() > 0.93 and found[truth].mean() > 0.93 and found[truth & unlisted].mean() > 0.9
+    assert (truth & unlisted).sum() > 200 and list(found[-2:]) == [False, True]
+
+
 def test_no_documents(spark):
     assert in_order(find_personal_data(frame(spark, []))) == []
 
