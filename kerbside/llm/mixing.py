@@ -51,7 +51,8 @@ def mix_sources(
     it within each, so any partition, or any start of one, is a fair sample of the mix.
 
     Every draw is a hash of ``seed``, ``doc_id`` and ``text``, so a retried task or another partitioning gives the
-    same copies. Repeated rows draw alike, and rows with nulls or empty texts are drawn like all others.
+    same copies. Repeated rows draw alike, so their copies tie in ``shuffle_key`` and lie side by side. Rows with
+    nulls or empty texts are drawn like all others.
     Texts of any length are copied whole, no rows give no rows, and added columns replace any of the same name.
     """
     rates = repetition_rates(docs, weights, temperature, epochs).select("source", "rate")

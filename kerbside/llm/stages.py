@@ -2,6 +2,8 @@
 
 Every step but the last returns the ``DOCUMENT`` columns and no others, so extra columns of any name are dropped. An
 empty table stays empty. Nulls in ``doc_id``, ``lang``, ``source`` and ``n_chars`` cost no document its place.
+Texts of any length are judged and passed on whole. Repeated rows share one fate, except that near-duplicate removal
+keeps only one of them, and documents that tie at the classifier's cut all pass.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -6,17 +6,20 @@ from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from kerbside.llm import queries
 from kerbside.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import doc, frame, in_order, odd_documents, picked
+from tests.llm.corpus import doc, frame, in_order, odd_documents, picked, run_sql
 
 
-def test_quantiles(spark):
-    def quantile(probability: float, mean: float) -> int:
-        masses = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(10_000))
-        return mean and next(count for count, total in enumerate(accumulate(masses)) if total >= probability)
+def quantile(probability: float, mean: float) -> int:
+    masses = (math.exp(count * math.log(mean) - mean - math.lgamma(count + 1)) for count in range(10_000))
+    return mean and next(count for count, total in enumerate(accumulate(masses)) if total >= probability)
+
 
+def test_quantiles(spark):
     cases = list(product([1e-9, 0.1, 0.37, 0.5, 0.99, 1 - 1e-7], [0.0, 0.01, 1.0, 3.7, 2500.0]))
     rows = spark.createDataFrame(cases, "p double, mean double")
     computed = rows.select("*", poisson_quantile(F.col("p"), F.col("mean")))
@@ -59,3 +62,17 @@ def test_no_documents_and_impossible_weights(spark):
     assert in_order(mix_sources(frame(spark, []))) == []
     with pytest.raises(ValueError):
         mix_sources(frame(spark, []), {"web": -1})
+
+
+def test_query_draws_what_a_plain_version_draws(spark, sample_dir):
+    rows, sizes, expected = run_sql("FROM documents", sample_dir).to_pylist(), Counter(), []
+    for row in rows:
+        sizes[row["source"]] += len(row["text"])
+    for row in rows:
+        rate = sizes.total() / math.sqrt(sizes[row["source"]]) / sum(map(math.sqrt, sizes.values()))
+        # Spark hashes value after value, each with the hash so far as its seed, starting from 42.
+        draw = 42
+        for value in (bytes(4), row["doc_id"].to_bytes(8, "little", signed=True), row["text"].encode()):
+            draw = xxh64_intdigest(value, draw)
+        expected += [(row["doc_id"], copy) for copy in range(quantile(((draw >> 12) + 0.5) / 2**52, rate))]
+    assert_same_rows(queries.source_mixing(spark, sample_dir).select("doc_id", "copy"), expected)

@@ -1,5 +1,6 @@
 """Every stage of the corpus pipeline takes effect. The junk and the address are made up for the tests."""
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -59,6 +60,17 @@ def test_each_stage_does_its_own_work_and_no_other(spark, folder):
     assert set(ids(mixed)) < set(ids(left + wordless)) and max(row["copy"] for row in mixed) > 0
 
 
+def test_the_sample_comes_out_good_distinct_clean_and_redacted(spark, data_root):
+    folder = data_root / "sf0.001"
+    texts = {row.doc_id: row.text for row in corpus_pipeline.run(spark, str(folder)).collect()}
+    labels, items = (pq.read_table(folder / f"{name}.parquet").to_pylist() for name in ("labels", "benchmark"))
+    qualities = [row["quality"] for row in labels if row["doc_id"] in texts]
+    assert len(set(texts.values())) == len(texts) > 50 and sum(qualities) > 0.9 * len(qualities)
+    whole = "\n".join(texts.values())
+    assert not any(item["text"] in whole for item in items)
+    assert "[EMAIL]" in whole and not re.search(r"\w@\w+\.\w", whole)
+
+
 def test_no_documents(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.isEmpty() and result.columns[: len(DOCUMENT)] == DOCUMENT.names

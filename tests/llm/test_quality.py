@@ -1,6 +1,7 @@
 """Text measures against plain Python, adaptive limits, and the ranker on held-out labels."""
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbside.llm import queries
-from kerbside.llm.quality_ranker import PASS_MARK, fit_to_labels, fit_to_preferences
+from kerbside.llm.quality_ranker import _RIDGE, PASS_MARK, _features, fit_to_labels, fit_to_preferences
 from kerbside.llm.quality_rules import adaptive_limits, apply_quality_rules, sketch_signals
 from kerbside.llm.text_measures import measure
 from tests.llm.corpus import doc, frame, in_order, odd_documents, picked, prose, run_sql, text_of, words_of
@@ -65,6 +66,19 @@ def test_limits_adapt_to_language_and_source(spark):
     assert not any(row["base_failed"] and row["kept"] for row in results)
 
 
+def test_limits_and_verdicts_equal_those_from_plain_quartiles(spark):
+    random, rows, expected = Random(0), [], []
+    for source, usual in (("few", 1), ("many", 6)):
+        texts = [clean(n).replace(" ", "# ", int(random.lognormvariate(0, 1.2) * usual)) for n in range(201)]
+        ratios = np.array([symbols / words for words, _, symbols, *_ in map(plain_measures, texts)])
+        lower, upper = np.quantile(ratios, [0.25, 0.75], method="inverted_cdf")
+        rows += [doc(1, text, source=source) for text in texts]
+        expected += list(ratios > upper + 3 * max(upper - lower, 0.03))
+    results = in_order(apply_quality_rules(frame(spark, rows)))
+    assert ["symbols" in row["outliers"] for row in results] == [not row["kept"] for row in results] == expected
+    assert sum(expected) > 10
+
+
 def test_sketches_of_two_deliveries_merge_into_those_of_both(spark):
     docs = frame(spark, [doc(number, clean(number)) for number in range(80)])
     merged = sketch_signals(docs.where("doc_id < 30")).union(sketch_signals(docs.where("doc_id >= 30")))
@@ -101,6 +115,12 @@ def test_preferences_give_an_order_and_the_quantile_cuts_it(spark):
     assert (np.diff([row["score"] for row in results]) < 0).all()
     assert [row["accepted"] for row in results] == [True] * 40 + [False] * 10
 
+    # The loss is strictly convex, so the weights at which its gradient vanishes are the only right ones.
+    features = _features(pa.array([row["text"] for row in results]))
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs[:-2]])
+    pull = (1 / (1 + np.exp(differences @ ranker.weights))) @ differences
+    assert pull == pytest.approx(_RIDGE * ranker.weights, abs=1e-4)
+
 
 @pytest.mark.parametrize("rows", [[], [doc(1, clean(1)), doc(2, "")]], ids=["no documents", "no bad example"])
 def test_nothing_to_learn_from(spark, rows):

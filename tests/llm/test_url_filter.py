@@ -1,5 +1,8 @@
 """Judging URLs by rules and blocklists. All addresses are made up for the tests."""
 
+from itertools import product
+from random import Random
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +58,30 @@ def test_verdicts_do_not_depend_on_false_positives(spark, padding):
     assert picked(in_order(judged), "host path rule listed verdict") == [*EXPECTED.values()] * 2
 
 
+def test_random_urls_rules_and_spellings_against_a_plain_judge(spark):
+    random = Random(0)
+    hosts = [".".join(labels) for depth in (1, 2, 3) for labels in product(["a", "ba", "c"], repeat=depth)]
+    paths = ["/" + "/".join(parts) for depth in (1, 2) for parts in product(["x", "xy", "z"], repeat=depth)]
+    pages = list(product(hosts, paths, [(), ("k=1",), ("k=1", "m=2")]))
+    listed = set(random.sample(pages, 400))
+    stated = [(random.choice(hosts), random.choice(paths), random.choice(["allow", "block"])) for _ in range(40)]
+
+    def spelt(host: str, path: str, query: tuple[str, ...]) -> str:
+        parameters = [*query, *random.choice([[], ["utm_source=feed"]])]
+        start = random.choice(["http://", "https://www."]) + random.choice([host, host.upper()]) + path
+        return f"{start}?{'&'.join(random.sample(parameters, len(parameters)))}{random.choice(['', '#top'])}"
+
+    def judge(host: str, path: str, query: tuple[str, ...]) -> tuple:
+        fitting = [rule for rule in stated if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        ranked = [(len(domain + start), verdict, domain + start) for domain, start, verdict in fitting]
+        is_listed = (host, path, query) in listed
+        _, verdict, rule = max(ranked, default=(0, "block" if is_listed else "allow", None))
+        return rule, is_listed, verdict
+
+    judged = filter_urls(*[urls(spark, [spelt(*page) for page in some]) for some in (pages, listed)], rules(spark, stated))
+    assert picked(in_order(judged), "rule listed verdict") == [judge(*page) for page in pages]
+
+
 def test_a_much_repeated_url_floods_no_task(spark, tiny_tasks, no_broadcast):
     pages = spark.range(6000).selectExpr("concat('http://bad.test/', if(id % 2 = 0, 0, id)) AS url")
     judged = filter_urls(pages, urls(spark, ["http://bad.test/0", "http://bad.test/1"]))
