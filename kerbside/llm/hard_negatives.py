@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.frames import settle
+from kerbside.llm.frames import settle, shuffle_tasks
 from kerbside.llm.hyperplane_tree import HyperplaneTree
 
 _LONGEST_SQUARED = 2**62
@@ -29,7 +29,7 @@ class Mining:
 
     A negative scores from ``min_percent`` to ``max_percent`` of its positive. The upper limit keeps out rows that are
     so close that their label is probably wrong. A component ``x`` counts as ``floor(scale * x)``, which makes scores
-    exact. A task holds about ``task_components`` components of rows and as many of queries; results do not depend on it.
+    exact. A task holds about ``task_components`` numbers of rows and as many of queries, which changes no result.
     """
 
     positives: int = 5
@@ -98,7 +98,7 @@ def _percent_of(score: Column, percent: int) -> Column:
 
 @dataclass(frozen=True)
 class _Grid:
-    """All ``rows`` in ``shards``, to be searched for anchors in ``blocks``. Each cell of the two is one task."""
+    """All ``rows`` in ``shards``, searched for anchors in ``blocks``. A task takes one cell of the two at a time."""
 
     rows: DataFrame
     shards: int
@@ -122,8 +122,9 @@ class _Grid:
         block_start = F.pmod(F.xxhash64("anchor_id"), F.lit(self.blocks)).cast("int") * shards
         rows = self.rows.withColumn("cell", F.explode(F.sequence(shard, F.lit(cells - 1), F.lit(shards))))
         queries = anchors.withColumn("cell", F.explode(F.sequence(block_start, block_start + shards - 1)))
+        tasks = min(cells, max(shuffle_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism))
         # Fresh aliases, since both sides come from one table and a cogroup cannot tell shared columns apart.
-        left, right = (side.toDF(*side.columns).repartitionById(cells, "cell") for side in (rows, queries))
+        left, right = (side.toDF(*side.columns).repartitionById(tasks, "cell") for side in (rows, queries))
 
         def search_cell(shard_rows: pa.Table, block: pa.Table) -> pa.Table:
             return _search_shard(shard_rows, block, count, same_label)
