@@ -40,8 +40,8 @@ def find_contamination(
         matches = text_function(lambda texts: by_text(len(texts), *index.search(texts)), _MATCHES)("text")
     else:
         # Once written, the numbers are the same for every reader.
-        items, work = settle(items.withColumn("item", F.monotonically_increasing_id())), work.withColumn("row", row_key())
-        count = items.count()
+        items = settle(items.withColumn("item", F.monotonically_increasing_id()))
+        count, work = items.count(), work.withColumn("row", row_key())
         work, matches = work.join(_suspicions(work, items, count, test), "row", "left"), _search_suspects(count, test)
     found = work.withColumn("matches", once(matches))
     return restore(found, docs, contaminated="size(matches) > 0", matches="sort_array(matches, false)")
@@ -71,7 +71,7 @@ def _suspicions(docs: DataFrame, items: DataFrame, count: int, test: LeakTest) -
 
 
 def _telling_shingles(held: DataFrame, count: int, test: LeakTest) -> DataFrame:
-    """Each ``item``'s rarer shingles with their ``weight``, of which any text that leaks it holds at least ``needed``."""
+    """Each ``item``'s rarer shingles with their ``weight``, of which a text that leaks it holds ``needed``."""
     weighted = held.withColumn("weight", F.col("count") * F.rint(WEIGHT_SCALE * F.log1p(count / F.col("holders"))))
     item = Window.partitionBy("item")
     leak = test.min_similarity * F.sum("weight").over(item)
@@ -99,7 +99,8 @@ def _search_suspects(count: int, test: LeakTest) -> Column:
         suspects = np.flatnonzero(items.is_valid())
         shingles, holders = (field.to_numpy() for field in stock.flatten().flatten())
         census = Census(count, shingles.view(np.uint64), holders)
-        table = pa.Table.from_struct_array(items.flatten()).group_by(["item_id", "text"], use_threads=False).aggregate([])
+        listed = pa.Table.from_struct_array(items.flatten())
+        table = listed.group_by(listed.column_names, use_threads=False).aggregate([])
         parts = (ItemIndex(table[part], test, census) for part in pieces(table["text"].combine_chunks()))
         numbers, matches = zip(*[index.search(texts.take(suspects)) for index in parts])
         return by_text(len(texts), suspects[np.concatenate(numbers)], pa.concat_arrays(matches))

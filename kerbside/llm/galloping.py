@@ -32,8 +32,10 @@ def gallop(values: np.ndarray, keys: np.ndarray, start: np.ndarray, last: np.nda
     return high
 
 
-def ranks_in(values: np.ndarray, keys: np.ndarray, counts: np.ndarray, start: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """``gallop`` for rising lists of ``counts[i]`` keys, laid end to end. A search starts where the one before ended."""
+def ranks_in(
+    values: np.ndarray, keys: np.ndarray, counts: np.ndarray, start: np.ndarray, last: np.ndarray
+) -> np.ndarray:
+    """``gallop`` for rising lists of ``counts[i]`` keys, laid end to end. A search starts where the last ended."""
     owner, lane = expand(-(-counts // _LANE))
     place = (np.cumsum(counts) - counts)[owner] + _LANE * lane
     left, cursor, last = counts[owner] - _LANE * lane, start[owner], last[owner]

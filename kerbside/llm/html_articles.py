@@ -9,7 +9,7 @@ from kerbside.llm.html_tokens import ARTICLE, HEADING, HEADLINE, MAIN, Block, El
 _WHOLE_PAGE = frozenset(["", "html", "body"])
 _CONTAINERS = _WHOLE_PAGE | frozenset("article center div form main section table tbody td tr".split())
 
-# What prose counts for in records that the template repeats, such as comments, and in a marked article with the headline.
+# What prose counts for in records that the template repeats, like comments, and in a marked article with a headline.
 _RECORD_WEIGHT = 0.2
 _MARKED_WEIGHT = 4
 _MINOR_SHARE = 0.25
@@ -73,7 +73,8 @@ class ArticleFinder:
     def _standing_boxes(self, container: Element) -> set[Block]:
         """The text of boxes that hold no slot and no heading. On a site of copies, a long one is the article."""
         own_text = sum(block.prose for block in self._in(container) if block not in self._standing)
-        boxes = (self._in(child) for child in container.children if child.name == "div" or container.name in _WHOLE_PAGE)
+        is_page = container.name in _WHOLE_PAGE
+        boxes = (self._in(child) for child in container.children if is_page or child.name == "div")
         fixed = (box for box in boxes if all(block in self._standing and not block.marks & HEADING for block in box))
         return {block for box in fixed if sum(block.prose for block in box) < own_text for block in box}
 
@@ -90,7 +91,8 @@ class ArticleFinder:
         minor = {block for box in boxes if self._weight(box) < least for block in self._in(box)}
         minor = minor if container.name in _WHOLE_PAGE else set()
         firm = [at for at, block in enumerate(blocks) if block.prose and block not in minor]
-        closing = [at for at, block in enumerate(blocks) if block.element.name == "p" and block.element.parent is container]
+        paragraphs = {child for child in container.children if child.name == "p"}
+        closing = [at for at, block in enumerate(blocks) if block.element in paragraphs]
         return blocks[firm[0] : max(firm + closing) + 1] if firm else []
 
     def _lead(self, container: Element) -> list[Block]:

@@ -76,9 +76,9 @@ class Template:
         return slots, {self.classes[number]["tokens"][0] for number in broken.union(begun)}
 
     def main_text(self, page: Page) -> str:
-        """The blocks of the page's article, one per line. Each slot weighs as much as it does on the site's mean page."""
+        """The blocks of the page's article, one per line. A slot weighs what it does on the site's mean page."""
         slots, filled = self.nest(page.tokens)[0], defaultdict(float)
-        amounts = [(slots[block.position], self.amount(page.tokens[block.position], block.prose)) for block in page.blocks]
+        amounts = [(slots[one.position], self.amount(page.tokens[one.position], one.prose)) for one in page.blocks]
         for slot, amount in amounts:
             filled[slot] += amount
         expected = [amount and self.prose.get(slot, 0) * amount / filled[slot] for slot, amount in amounts]

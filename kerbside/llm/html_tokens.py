@@ -40,7 +40,9 @@ _TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
 _ENDS = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
 
 # The elements, ARIA roles and words in class names by which pages mark what is not their article.
-_FURNITURE_ELEMENTS = frozenset("aside audio button dialog footer label menu nav object select svg template video".split())
+_FURNITURE_ELEMENTS = frozenset(
+    "aside audio button dialog footer label menu nav object select svg template video".split()
+)
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
@@ -81,7 +83,7 @@ _ELEMENT_MARKS = {
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element with its opening ``token`` and own ``marks``. It holds the blocks from ``first`` up to ``end``."""
+    """A block element with its opening ``token`` and own ``marks``. Its blocks are ``first`` up to ``end``."""
 
     name: str
     label: str

@@ -47,7 +47,7 @@ _SUMS = "n_tokens long, n_rare long, log_counts double, log_symbols double"
 
 @dataclass(frozen=True)
 class Symbols:
-    """How many symbols the network has for the end and the commonest ``words``, and for the ``spellings`` of all others.
+    """How many symbols there are for the end and the commonest ``words``, and for the ``spellings`` of all others.
 
     Exact normalisation keeps four bytes for every pair of symbols in each task: 17 MB by default, 268 MB at most.
     """
@@ -184,7 +184,8 @@ def train_language_model(
 def _deal(encoded: DataFrame, turns: int, per_turn: int) -> DataFrame:
     """How many ``times`` each text stands in a ``shard`` of a ``turn``. Its copies go round all the shards."""
     shards = turns * per_turn
-    copies = encoded.groupBy("symbols").count().selectExpr("*", f"explode(sequence(0, least(count, {shards}) - 1)) AS copy")
+    distinct = encoded.groupBy("symbols").count()
+    copies = distinct.selectExpr("*", f"explode(sequence(0, least(count, {shards}) - 1)) AS copy")
     place = f"(pmod(xxhash64(symbols), {shards}) + copy) % {shards}"
     times = f"(count - copy + {shards - 1}) DIV {shards} AS times"
     return copies.selectExpr("symbols", times, f"int({place} % {turns}) AS turn", f"int({place} DIV {turns}) AS shard")

@@ -44,7 +44,7 @@ def fit_hashed_logistic(
 ) -> np.ndarray:
     """Like ``fit_logistic`` with a fixed ``intercept``, for rows of hashes. Each column gets a weight per bucket.
 
-    A row has one bucket of each column, so all weights of a column take a bounded Newton step at once, column by column.
+    A row has one bucket of each column, so the weights of a column can all take a bounded Newton step at once.
     """
     weights, log_odds = np.zeros((hashes.shape[1], buckets)), np.full(len(hashes), intercept)
     for _ in range(_MAX_STEPS):

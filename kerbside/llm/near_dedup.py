@@ -133,7 +133,8 @@ class _Bitmaps:
             long_enough = self.longs >= length
             layers = self._bitmaps.filter(long_enough).flatten().to_numpy().view(np.uint64).reshape(-1, length)
             counts = self.longs[long_enough] // length
-            self._folded[length] = np.cumsum(long_enough) - 1, np.bitwise_xor.reduceat(layers, np.cumsum(counts) - counts)
+            matrix = np.bitwise_xor.reduceat(layers, np.cumsum(counts) - counts)
+            self._folded[length] = np.cumsum(long_enough) - 1, matrix
         return self._folded[length]
 
 

@@ -136,8 +136,8 @@ class _TextAligner:
         a_linked, b_linked = _places(aligned.a_linked, n_a), _places(aligned.b_linked, n_b)
         n_groups, n_links = _sizes(a_cuts), _sizes(a_linked)
         pairs = a[aligned.a_linked].astype(np.int64) << 32 | b[aligned.b_linked]
-        found = dict(zip(SIZES + LISTS, [n_a, n_b, n_groups, n_links, a_ids, b_ids, a_cuts, b_cuts, a_linked, b_linked]))
-        found["pairs"] = _lists(n_links, pairs)
+        found = dict(zip(SIZES, [n_a, n_b, n_groups, n_links]), pairs=_lists(n_links, pairs))
+        found |= zip(LISTS, [a_ids, b_ids, a_cuts, b_cuts, a_linked, b_linked])
         if "groups" in self.findings:
             groups = pc.binary_join_element_wise(_written(a, aligned.a_last), _written(b, aligned.b_last), "|")
             found["groups"] = pc.binary_join(_lists(n_groups, groups), ";")

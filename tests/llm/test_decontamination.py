@@ -91,7 +91,8 @@ def worn_copies(items: list[list[str]], copies: int) -> list[str]:
 
 def test_recall_in_every_band_of_similarity():
     items = [prose(number, 15 + number % 46) for number in range(301)]
-    table, texts = pa.table({"item_id": range(301), "text": list(map(text_of, items))}), pa.array(worn_copies(items, 12))
+    table = pa.table({"item_id": range(301), "text": list(map(text_of, items))})
+    texts = pa.array(worn_copies(items, 12))
     (found, _), (leaking, leaks) = (ItemIndex(table, test).search(texts) for test in (LeakTest(), LeakTest(radius=64)))
     bands = (20 * leaks.field("similarity").to_numpy()).astype(int)
     for band in range(10, 20):

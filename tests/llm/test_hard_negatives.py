@@ -66,7 +66,8 @@ def test_the_tree_finds_what_a_scan_finds(shape):
 
     expected = []
     for query, own in enumerate(scores.tolist()):
-        fitting = [row for row, score in enumerate(own) if lowest[query] <= score <= highest[query] and (query + row) % 3]
+        within = [row for row, score in enumerate(own) if lowest[query] <= score <= highest[query]]
+        fitting = [row for row in within if (query + row) % 3]
         expected += [(query, row, own[row]) for row in sorted(fitting, key=lambda row: -own[row])[:7]]
     assert list(zip(*[column.tolist() for column in found])) == expected
 

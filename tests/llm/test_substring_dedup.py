@@ -68,7 +68,8 @@ def test_long_texts_are_streamed_in_stretches_through_small_shards(spark, monkey
 
     long, other = prose(1, 8 * stretch), prose(2, 8 * stretch)
     # Single windows and longer passages that end at, span and start at the border between two stretches.
-    for border, (before, length) in enumerate([(20, 20), (19, 20), (10, 20), (1, 20), (0, 20), (1, 300), (150, 300)], 1):
+    placings = [(20, 20), (19, 20), (10, 20), (1, 20), (0, 20), (1, 300), (150, 300)]
+    for border, (before, length) in enumerate(placings, 1):
         other[border * stretch - before : border * stretch - before + length] = long[stretch - 5 * border :][:length]
     monkeypatch.setattr(substring_dedup, "_compile", bounded)
     results = assert_as_brute_force(spark, [doc(n, text_of(words)) for n, words in enumerate([long, long, other])], 20)

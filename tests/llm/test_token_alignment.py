@@ -54,8 +54,8 @@ def plain_row(text: str | None) -> dict:
     a_ids, b_ids = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text or "")
     a_tokens = [a_bytes[token] for token in a_ids]
     b_tokens = [
-        bytes.fromhex(b.id_to_piece(token)[3:5]) if b.is_byte(token) else b.id_to_piece(token).replace("▁", " ").encode()
-        for token in b_ids
+        bytes.fromhex(piece[3:5]) if b.is_byte(token) else piece.replace("▁", " ").encode()
+        for token, piece in zip(b_ids, map(b.id_to_piece, b_ids))
     ]
     if not (text and b"".join(a_tokens) == b"".join(b_tokens) == f" {text}".encode()):
         a_ids = b_ids = a_tokens = b_tokens = []

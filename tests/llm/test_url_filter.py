@@ -78,7 +78,8 @@ def test_random_urls_rules_and_spellings_against_a_plain_judge(spark):
         _, verdict, rule = max(ranked, default=(0, "block" if is_listed else "allow", None))
         return rule, is_listed, verdict
 
-    judged = filter_urls(*[urls(spark, [spelt(*page) for page in some]) for some in (pages, listed)], rules(spark, stated))
+    visited, blocklist = (urls(spark, [spelt(*page) for page in some]) for some in (pages, sorted(listed)))
+    judged = filter_urls(visited, blocklist, rules(spark, stated))
     assert picked(in_order(judged), "rule listed verdict") == [judge(*page) for page in pages]
 
 
