@@ -77,6 +77,10 @@ class CellLayout(Layout):
         hour = [iso_text(self.dated_by, [HOUR])] if self.dated_by else []
         return F.concat_ws("_", *hour, F.expr(f"concat('b', pmod(xxhash64({self.key}), {self.buckets}))"))
 
+    def cells_of(self, days: Collection[date | str]) -> list[str]:
+        """The names of all cells that some dates can have."""
+        return [f"{day}T{hour:02}_b{bucket}" for day in days for hour in range(24) for bucket in range(self.buckets)]
+
     def describe(self) -> str:
         return f"{super().describe()} in {self.buckets} buckets"
 
@@ -178,6 +182,11 @@ class Table:
         earlier = set(known.folders) if (known := self._manifests.get(version)) else set()
         return self._read_folders([folder for folder in self._manifest.folders if folder not in earlier])
 
+    def changed_since(self, version: int) -> list[str] | None:
+        """The partitions that gained or lost rows after ``version``; ``None``, for all, if that is not on record."""
+        known = self._manifests.get(version)
+        return known and sorted(set(map(_partition_name, set(known.folders) ^ set(self._manifest.folders))))
+
     def partitions_of(self, rows: DataFrame) -> Partitions | None:
         """The partitions that ``rows`` belong to. The calendar and the buckets bound their number."""
         return distinct_days(rows, self.layout.partition()) if self.layout.partition_field else None

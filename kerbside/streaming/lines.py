@@ -4,14 +4,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.times import floor_time, plus_seconds
 from kerbside.operators.reports import LINE_AND_DIRECTION, add_sums, finish_sums, line_hour_sums
 from kerbside.scale.frames import join_null_safe, named
 from kerbside.scale.scratch import materialise
 from kerbside.schemas import LONG, SUMMARY, TEXT, TIME, VEHICLE, schema_of
-from kerbside.sources.tables import Batch, Table
+from kerbside.sources.tables import SUMMARIES, Batch, Table
 from kerbside.streaming.live_table import LiveTable
+from kerbside.streaming.runner import start_stream
 
 _PRESENCE = schema_of(slot=TIME, line_ref=TEXT, operator_ref=TEXT, vehicle_ref=TEXT, reports=LONG, latest_report=TIME)
 _WINDOW = schema_of(window_start=TIME, line_ref=TEXT, window_end=TIME, reports=LONG, vehicles=LONG, latest_report=TIME)
@@ -26,6 +28,23 @@ class LineHourReport(LiveTable):
 
     buckets: int = field(default=1, kw_only=True)
 
+    def start(self, rows: DataFrame | Table, pause_seconds: float | None = None) -> StreamingQuery:
+        """Follow a stream of final summaries, or a summary table.
+
+        Stored summaries get revised and withdrawn, so they are not added up. Each date that changes is reported anew.
+        """
+        if not isinstance(rows, Table):
+            return super().start(rows, pause_seconds)
+
+        def revise(commits: DataFrame, _: Batch) -> None:
+            summaries, result = Table(commits.sparkSession, rows.path, SUMMARIES), self.result(commits.sparkSession)
+            current = Batch("summaries", summaries.version)
+            days = summaries.changed_since(result.last_batch(current.stream))
+            cells = None if days is None else result.layout.cells_of(days)
+            result.replace(line_hour_sums(summaries.read(days)), cells, current)
+
+        return start_stream(rows.commits(), self.folder, revise, pause_seconds)
+
     def result(self, spark: SparkSession) -> Table:
         schema = line_hour_sums(spark.createDataFrame([], SUMMARY)).schema.toNullable()
         return self._table(spark, "result", schema, "hour", "line_ref")

@@ -31,7 +31,7 @@ class LiveTable(ABC):
         would count once for each of its versions.
         """
         if isinstance(rows, Table) and rows.layout != LOCATIONS:
-            raise ValueError(f"the rows of {rows.path} can be revised; to report on changing summaries use LiveReporting")
+            raise ValueError(f"{rows.path} is not a location table, and its rows can be revised")
 
         def write(arrivals: DataFrame, batch: Batch) -> None:
             arrivals = rows.arrivals(arrivals, batch) if isinstance(rows, Table) else arrivals

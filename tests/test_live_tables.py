@@ -9,7 +9,9 @@ import pytest
 from kerbside.operators.journeys import locations_to_journeys
 from kerbside.operators.reports import line_hour_report
 from kerbside.plans.maintenance import compact_locations
+from kerbside.plans.summaries import merge_summaries
 from kerbside.queries import streams
+from kerbside.schemas import SUMMARY
 from kerbside.sources.inputs import Inputs, stream_parquet
 from kerbside.sources.manifests import Manifests
 from kerbside.sources.tables import LOCATIONS, SUMMARIES, Table
@@ -140,7 +142,21 @@ def test_a_late_delivery_between_runs_reaches_the_live_report(spark, awkward, aw
     assert_same_rows(job.report(spark), line_hour_report(job.summaries(spark)))
 
 
-def test_a_table_whose_rows_get_revised_cannot_be_followed(spark, tmp_path):
+def test_revised_and_withdrawn_summaries_count_once_or_not_at_all(spark, tmp_path):
+    summaries, job = Table(spark, str(tmp_path / "summaries"), SUMMARIES), LineHourReport(f"{tmp_path}/job", buckets=2)
+    hours = [DEPARTS.replace(minute=0) + timedelta(days=day) for day in range(3)]
+
+    def merge(fresh: list[dict], withdrawn: list[dict]) -> None:
+        merge_summaries(frame(spark, fresh, SUMMARY), summaries, frame(spark, withdrawn, SUMMARY))
+
+    merge([summary(number, hours[number // 2], line_ref=str(number), time_total_hrs=9.0) for number in range(5)], [])
+    assert job.catch_up(summaries).count() == 5
+    untouched = job.result(spark).read(job.result(spark).layout.cells_of([hours[1].date()])).inputFiles()
+
+    merge([summary(0, hours[0], direction_ref="OUTBOUND")], withdrawn=[summary(4, hours[2])])
+    with stopped_before("/result/"):
+        job.catch_up(summaries)
+    assert_same_rows(job.catch_up(summaries), line_hour_report(summaries.read()))
+    assert summaries.read().count() == 4 and set() < set(untouched) < set(job.read(spark).inputFiles())
     with pytest.raises(ValueError, match="revised"):
-        LineHourReport(str(tmp_path / "job")).start(Table(spark, str(tmp_path / "summaries"), SUMMARIES))
-    assert not spark.streams.active
+        VehicleSessions(str(tmp_path / "other")).start(summaries)
