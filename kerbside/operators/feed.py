@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.parsing import parse_instant, parse_number
 from kerbside.functions.siri import FIELD_PATHS, activity_texts, is_well_formed
 from kerbside.scale.frames import named, union_all, use_all_cores
-from kerbside.scale.grouped import Grouped, scan_all
+from kerbside.scale.grouped import Grouped, fits_one_task, scan_all
 from kerbside.scale.scans import position, sum_before
 from kerbside.scale.scratch import materialise
 from kerbside.schemas import COLUMN_WIDTHS, DEPARTURE, PROVENANCE, REJECT, REPORT
@@ -123,8 +123,10 @@ def latest_successful_polls(polls: DataFrame) -> DataFrame:
 def assign_report_ids(reports: DataFrame, highest_id: int) -> DataFrame:
     """Number reports from ``highest_id + 1`` without gaps, by ``poll_id`` and then ``pos``.
 
-    Only the count of each poll is put in global order. ``reports`` is read twice.
+    Of more reports than fit a task, only the count of each poll is put in global order, and they are read twice.
     """
+    if fits_one_task(reports):
+        return scan_all(reports, ["poll_id", "pos"], id=position()).withColumn("id", F.expr(f"id + {highest_id}L"))
     counts = reports.groupBy("poll_id").count()
     offsets = scan_all(counts, ["poll_id"], earlier=sum_before("count")).drop("count")
     place = F.row_number().over(Window.partitionBy("poll_id").orderBy("pos"))
