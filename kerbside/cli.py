@@ -27,8 +27,7 @@ from kerbside.streaming.fleet import DistinctReports, LastKnownPositions, Vehicl
 from kerbside.streaming.journeys import JourneySummaries, OverrunAlerts, SignalGaps, usual_running_times
 from kerbside.streaming.lines import LineActivity, LineHourReport
 from kerbside.streaming.reporting import LiveReporting
-
-log = logging.getLogger(__name__)
+from kerbside.streaming.sweeping import follow_and_sweep
 
 _LAYOUTS = {"locations": LOCATIONS, "summaries": SUMMARIES, "quarantine": QUARANTINE, "archive": LOCATIONS}
 _LIVE_TABLES = {
@@ -85,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     for sub in (collect, live_report):
         sub.add_argument(
-            "--sweep", type=float, default=300, metavar="SECONDS", help="look for unannounced files this often; 0: never"
+            "--sweep", type=float, default=600, help="most seconds between looks for unannounced files; 0 for no looks"
         )
     collect.add_argument("--store", action="store_true", help="append reports to the location table")
     collect.add_argument("--publish", action="store_true", help="publish gzipped snapshots")
@@ -96,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
         "--publish-interval", type=int, default=FeedCollector.publish_interval, help="successful polls per publication"
     )
     live.add_argument("table", choices=_LIVE_TABLES, help="the table to keep, in <home>/live/<table>")
-    live.add_argument("--source", metavar="FOLDER", help="follow the Parquet files there, not the location table")
+    live.add_argument("--source", metavar="FOLDER", help="follow the Parquet files there, not a stored table")
     for sub in (live_report, live):
         sub.add_argument("--buckets", type=int, default=argparse.SUPPRESS, help="cells per hour; fixed at the start")
     for sub in (collect, live_report, live):
@@ -159,14 +158,13 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
     """Announce the XML files that no fetcher has announced, so that running jobs take them."""
-    with scratch_scope(spark):
-        if count := sweep_poll_files(spark, options.polls, options.operators):
-            log.warning("found %d unannounced files in %s", count, options.polls)
+    print(sweep_poll_files(spark, options.polls, options.operators), "files announced")
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Save a table of polls as XML files and announce them, as a fetcher would have."""
-    write_poll_files(of_feeds(inputs.read_parquet(spark, options.table, schemas.POLL), options.operators), options.polls)
+    polls = inputs.read_parquet(spark, options.table, schemas.POLL)
+    write_poll_files(of_feeds(polls, options.operators), options.polls)
 
 
 def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -183,18 +181,15 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
     _follow_polls(spark, options, collector.start)
 
 
-def _follow_polls(spark: SparkSession, options: argparse.Namespace, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    if options.format == "xml":
-        polls = stream_poll_files(spark, options.polls, options.operators)
+def _follow_polls(
+    spark: SparkSession, options: argparse.Namespace, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    if options.format == "parquet":
+        start(of_feeds(inputs.stream_parquet(spark, options.polls, schemas.POLL), options.operators)).awaitTermination()
+    elif options.sweep:
+        follow_and_sweep(spark, options.polls, start, options.operators, options.pause, options.sweep)
     else:
-        polls = of_feeds(inputs.stream_parquet(spark, options.polls, schemas.POLL), options.operators)
-    if options.format != "xml" or not options.sweep:
-        start(polls).awaitTermination()
-        return
-    _sweep(spark, options)
-    query = start(polls)
-    while not query.awaitTermination(options.sweep):
-        _sweep(spark, options)
+        start(stream_poll_files(spark, options.polls, options.operators)).awaitTermination()
 
 
 def _live_report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -204,15 +199,14 @@ def _live_report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep one live table current with the reports that are added to the location table."""
+    """Keep one live table current with the location table, or the line-by-hour report with the summary table."""
     kind = _LIVE_TABLES[options.table]
+    followed = "summaries" if kind is LineHourReport else "locations"
     if options.source:
-        schema = schemas.STORED_SUMMARY if kind is LineHourReport else schemas.LOCATION
+        schema = schemas.STORED_SUMMARY if followed == "summaries" else schemas.LOCATION
         rows = inputs.stream_parquet(spark, options.source, schema)
-    elif kind is LineHourReport:
-        raise SystemExit("line-hour-report needs a --source of final summaries; for changing ones use live-report")
     else:
-        rows = _table(spark, options, "locations")
+        rows = _table(spark, options, followed)
     usual = [usual_running_times(_table(spark, options, "summaries").read())] if kind is OverrunAlerts else []
     job = kind(f"{options.home}/live/{options.table}", *usual, **_buckets(options))
     job.start(rows, None if options.once else options.pause).awaitTermination()

@@ -25,7 +25,8 @@ def observed_calls(locations: DataFrame) -> DataFrame:
     The first is at the origin and position of its first cleaned report, at the time it left. The second is at the
     destination, position and time of its last. ``stop_time`` counts from the start of the date on which it left.
     """
-    last = "max_by(struct(destination_ref, destination_name, vehicle_lat, vehicle_lon, timestamp), struct(timestamp, id))"
+    ending = "struct(destination_ref, destination_name, vehicle_lat, vehicle_lon, timestamp)"
+    last = f"max_by({ending}, struct(timestamp, id))"
     first = ["origin_ref", "origin_name", "vehicle_lat", "vehicle_lon"]
     journeys = journey_departures(locations, ["operator_ref", "line_ref", DEPARTURE, *first], last=last)
     trips = journeys.where("left_at IS NOT NULL AND origin_ref != '' AND last.destination_ref != ''")

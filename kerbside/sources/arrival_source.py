@@ -19,7 +19,7 @@ _TASK_ENTRY_BYTES = 12_000
 
 
 class ArrivalSource(DataSource):
-    """The options are the landing folder's URL as ``location``, a JSON list of ``feeds``, and the ``tasks`` to aim at."""
+    """Its options are the folder's URL as ``location``, a JSON list of ``feeds``, and the ``tasks`` to aim at."""
 
     @classmethod
     def name(cls) -> str:
@@ -72,8 +72,10 @@ class ArrivalReader(DataSourceStreamReader):
 
     def read(self, partition: Entries) -> Iterator[pa.RecordBatch]:
         paths = (path for entry in partition.value for path in self._arrivals.paths_in(*entry))
-        root = self._arrivals.location
-        return self._arrivals.load(path for path in paths if not self._feeds or feed_of(f"{root}/{path}") in self._feeds)
+        return self._arrivals.load(filter(self._is_followed, paths))
+
+    def _is_followed(self, path: str) -> bool:
+        return not self._feeds or feed_of(f"{self._arrivals.location}/{path}") in self._feeds
 
     def _new_entries(self, writer: str, read: int, last: int) -> dict[tuple[str, int], int]:
         """A log is taken up at its oldest entry that is left. From then on, a gap would mean lost polls."""

@@ -96,8 +96,8 @@ class Storage:
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Create ``target`` from the bytes of ``parts``, which lie in the same ``temporary_folder``.
 
-        On a mounted file system, executors write stretches of it side by side. HDFS hands the parts' blocks over without
-        copying. Object stores offer neither through Hadoop, so there the bytes are streamed through this process.
+        On a mounted file system, executors write stretches of it side by side. HDFS hands the parts' blocks over
+        without copying. Object stores offer neither through Hadoop, so there the bytes stream through this process.
         """
         if self.is_mounted:
             self._concatenate_in_tasks(parts, target)

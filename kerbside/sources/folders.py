@@ -39,7 +39,7 @@ class Folder:
             self._fs, self._root = fs.LocalFileSystem(), os.path.abspath(location)
 
     def items(self, path: str) -> Iterator[Item]:
-        """What a folder holds, in any order, without names that start with a dot or an underscore; nothing if absent."""
+        """What a folder holds, if it exists, in any order and without names that start with a dot or underscore."""
         listed = self._scan(path) if isinstance(self._fs, fs.LocalFileSystem) else self._list(path)
         return (item for item in listed if item.name[0] not in "._")
 
@@ -84,4 +84,5 @@ class Folder:
 
 
 def _as_item(info: fs.FileInfo) -> Item:
-    return Item(url_path(info.base_name), info.type == fs.FileType.Directory, info.size or 0, (info.mtime_ns or 0) // 1000)
+    is_folder = info.type == fs.FileType.Directory
+    return Item(url_path(info.base_name), is_folder, info.size or 0, (info.mtime_ns or 0) // 1000)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.scale.frames import union_all
+from kerbside.scale.frames import named, union_all
 from kerbside.sources.files import Storage
 
 # The files and the columns that are used, under the specification's names.
@@ -59,7 +59,7 @@ def check_gtfs(timetable: Timetable) -> None:
         for name, rows in timetable.items()
         if set(key) <= set(COLUMNS[name])
     )
-    counted = mentions.groupBy("owner", "key").agg(F.expr("count_if(file = owner) AS rows"), F.min("file").alias("file"))
+    counted = mentions.groupBy("owner", "key").agg(*named({"rows": "count_if(file = owner)", "file": "min(file)"}))
     if fault := counted.where("rows != 1").first():
         problem = "more than once" if fault.rows else f"nowhere, but {fault.file}.txt refers to it"
         raise ValueError(f"{fault.owner}.txt has {', '.join(map(repr, fault.key))} {problem}")

@@ -149,8 +149,8 @@ def write_poll_files(polls: DataFrame, folder: str) -> int:
 
 def _announce(files: DataFrame, folder: str, positions: dict[str, int]) -> int:
     """Add to the sweeper's log those ``files`` that the logs do not name up to their ``positions``."""
-    storage = Storage(files.sparkSession, folder)
-    unnamed = files.select("poll_id", "path").join(_announced(files.sparkSession, folder, positions), "path", "left_anti")
+    storage, announced = Storage(files.sparkSession, folder), _announced(files.sparkSession, folder, positions)
+    unnamed = files.select("poll_id", "path").join(announced, "path", "left_anti")
     new, found = materialise_and_measure(unnamed, files="count(*)")
     if not found["files"]:
         return 0
@@ -177,7 +177,8 @@ def _announced(spark: SparkSession, folder: str, positions: dict[str, int]) -> D
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrivals = Arrivals(location)
         for page in (page for batch in batches for page in batch.to_pylist()):
-            paths = [path for number in arrivals.entry_sizes(**page) for path in arrivals.paths_in(page["writer"], number)]
+            numbers = arrivals.entry_sizes(**page)
+            paths = [path for number in numbers for path in arrivals.paths_in(page["writer"], number)]
             yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
     columns = [pa.array(positions, pa.string()), pa.array(positions.values(), pa.int64())]

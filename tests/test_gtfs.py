@@ -34,7 +34,8 @@ def rows_of(folder: Path, name: str) -> list[list[str]]:
 
 
 def test_the_files_by_hand(spark, tmp_path):
-    night, other = trip(1, 0.0005, departs=LATE), trip(2, -0.0001, operator_ref="OP:B", origin_name="Park", departs=LATE)
+    night = trip(1, 0.0005, departs=LATE)
+    other = trip(2, -0.0001, operator_ref="OP:B", origin_name="Park", departs=LATE)
     left_out = [*trip(3, origin_ref=""), *trip(4, destination_ref=None), *trip(5)[:2]]
     calls = export_observed_timetable(frame(spark, night + other + left_out), str(tmp_path), "https://buses.example/")
 

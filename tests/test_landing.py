@@ -4,7 +4,7 @@ import json
 import os
 from datetime import datetime, timedelta
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyarrow import fs
@@ -21,6 +21,7 @@ from kerbside.sources.folders import Folder
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, Table
 from kerbside.streaming.collector import FeedCollector
+from kerbside.streaming.sweeping import follow_and_sweep
 from tests.comparing import assert_same_rows, records
 from tests.made_up import DEPARTS, activity, payload, poll, write_file
 from tests.plain_feed import read_polls
@@ -249,6 +250,13 @@ def test_a_running_stream_takes_late_empty_and_vanished_files_of_its_feeds(spark
     assert sorted(tuple(row.values()) for row in batches) == [(1, "late"), (10, GOOD), (12, ""), (13, None)]
 
 
+def test_sweeps_grow_rare_while_they_find_nothing(spark, tmp_path):
+    query = Mock(**{"awaitTermination.side_effect": [False] * 6 + [True]})
+    with patch("kerbside.streaming.sweeping.sweep_poll_files", side_effect=[9, 0, 0, 0, 0, 1, 0]):
+        follow_and_sweep(spark, str(tmp_path), lambda _: query, least_seconds=5, most_seconds=30)
+    assert [call.args[0] for call in query.awaitTermination.call_args_list] == [5, 10, 20, 30, 30, 5, 10]
+
+
 def test_command_line_replays_a_table_into_a_job_that_never_sweeps(spark, tmp_path):
     table = write_file(tmp_path / "polls.parquet", [poll(1, GOOD), poll(2, GOOD, "OPB")], POLL)
     home, folder = str(tmp_path / "home"), drop(tmp_path / "in", {"feed=OPA/3.xml": GOOD})
