@@ -182,7 +182,7 @@ def train_language_model(
 
 
 def _deal(encoded: DataFrame, turns: int, per_turn: int) -> DataFrame:
-    """How many ``times`` each text stands in a ``shard`` of a ``turn``. Its copies go round all the shards."""
+    """How many ``times`` each text stands in a ``shard`` of a ``turn``. Its copies are dealt to all shards."""
     shards = turns * per_turn
     distinct = encoded.groupBy("symbols").count()
     copies = distinct.selectExpr("*", f"explode(sequence(0, least(count, {shards}) - 1)) AS copy")

@@ -38,8 +38,8 @@ GIVEN_NAMES = frozenset(
     "Ahmed Alice Ana Andreas Andrew Anna Anthony Antonio Barbara Brian Carlos Carmen Catherine Charles Christopher "
     "Daniel David Elizabeth Emily Emma Fatima Francisco George Hans Helen Isabel Jacques James Jane Jean Jennifer "
     "Jessica John José Joseph Juan Julia Karen Kevin Klaus Laura Linda Lisa Luis Manuel Margaret Maria María Marie "
-    "Mary Matthew Michael Michel Mohammed Monika Nancy Nathalie Olivia Patricia Paul Peter Philippe Pierre Priya Richard "
-    "Robert Sabine Sarah Sophie Stefan Steven Susan Thomas Ursula Wei William Wolfgang".split()
+    "Mary Matthew Michael Michel Mohammed Monika Nancy Nathalie Olivia Patricia Paul Peter Philippe Pierre Priya "
+    "Richard Robert Sabine Sarah Sophie Stefan Steven Susan Thomas Ursula Wei William Wolfgang".split()
 )
 SURNAMES = frozenset(
     "Anderson Becker Bernard Brown Chen Davies Davis Doe Dubois Durand Evans Fernández Fischer Garcia García González "

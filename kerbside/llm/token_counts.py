@@ -1,6 +1,6 @@
 """Exact token counts under a byte-level BPE tokenizer, by merging many pre-tokens at once.
 
-The pre-tokens of a batch lie end to end in one array of symbols. In each round, every one of them merges all
+The pre-tokens of a batch lie end to end in one array of symbols. In each step, every one of them merges all
 occurrences of its own lowest-ranked pair, and those that have no pair left are counted and leave the array. Only
 normalising and splitting into pre-tokens is left to the ``tokenizers`` library. Nothing is shuffled.
 """
@@ -78,7 +78,7 @@ class Merges:
         return counts
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        # The -1 of an absent pair wraps round to _NO_RANK.
+        # The -1 of an absent pair becomes _NO_RANK.
         return self._pairs.get_indexer(_pair_keys(left, right)).astype(np.uint32)
 
 
