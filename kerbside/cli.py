@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside import schemas
+from kerbside.functions.times import utc_date
 from kerbside.operators.feed import of_feeds
 from kerbside.operators.observed_timetable import UNKNOWN_AGENCY_URL
 from kerbside.operators.reports import DETAILED_DAYS, SUMMARY_DAYS, ReportPeriod
@@ -82,6 +83,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--format", choices=["xml", "parquet"], default="xml", help="one file per poll, or a table of polls"
         )
+    ingest.add_argument(
+        "--dates", nargs="+", type=date.fromisoformat, default=[], help="fetch dates to take; all if none is given"
+    )
     for sub in (collect, live_report):
         sub.add_argument(
             "--sweep", type=float, default=600, help="most seconds between looks for unannounced files; 0 for no looks"
@@ -151,9 +155,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a batch of polls into the location table."""
     tables = [_table(spark, options, name) for name in ("locations", "quarantine")]
     if options.format == "xml":
-        ingest_poll_files(options.polls, *tables, options.operators)
+        ingest_poll_files(options.polls, *tables, options.operators, options.dates)
     else:
-        ingest_polls(of_feeds(inputs.read_parquet(spark, options.polls, schemas.POLL), options.operators), *tables)
+        polls = of_feeds(inputs.read_parquet(spark, options.polls, schemas.POLL), options.operators)
+        ingest_polls(polls.where(utc_date("polled_at").isin(options.dates)) if options.dates else polls, *tables)
 
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from kerbside import schemas
 from kerbside.sources.files import Storage
+from kerbside.sources.landing import read_poll_files, stream_poll_files
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -45,8 +46,12 @@ class Inputs:
 
     @property
     def polls(self) -> DataFrame:
-        """``feed_polls``: one row per fetch of a feed."""
-        return self._open("feed_polls", schemas.POLL)
+        """``feed_polls``: one row per fetch of a feed. A landing folder of that name stands in for an absent table."""
+        landing, storage = f"{self.folder}/feed_polls", Storage(self.spark, self.folder)
+        if storage.exists(self.path("feed_polls")) or not storage.exists(landing):
+            return self._open("feed_polls", schemas.POLL)
+        files = (stream_poll_files if self.streaming else read_poll_files)(self.spark, landing)
+        return files.where("poll_id IS NOT NULL")
 
     @property
     def locations(self) -> DataFrame:

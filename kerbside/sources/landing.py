@@ -5,15 +5,17 @@ Executors list, read and write the files, so the folder may hold any number of t
 
 import json
 import math
+import re
 from collections.abc import Collection, Iterator
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import islice
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.times import utc_date
 from kerbside.scale.frames import union_all
 from kerbside.scale.scratch import materialise, materialise_and_measure
 from kerbside.schemas import POLL
@@ -36,6 +38,7 @@ GRACE = timedelta(minutes=10)
 ENTRY_FILES = 250
 
 _POLL_FILE_NAME = r"(?:^|/)(-?\d+)(?:_(-?\d{1,17}))?\.xml$"
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _LISTED = "path STRING, feed STRING, modified BIGINT, size BIGINT, is_folder BOOLEAN"
 _LISTED_TYPES = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
 _TASK_BYTES = 64 << 20
@@ -53,16 +56,19 @@ def read_poll_files(spark: SparkSession, folder: str, feeds: Collection[str] = (
     return load_poll_files(list_poll_files(spark, folder, feeds), folder)
 
 
-def list_poll_files(spark: SparkSession, folder: str, feeds: Collection[str] = ()) -> DataFrame:
+def list_poll_files(
+    spark: SparkSession, folder: str, feeds: Collection[str] = (), dates: Collection[date] = ()
+) -> DataFrame:
     """The ``poll_id``, ``feed``, ``polled_at``, ``size``, ``modified`` time and relative ``path`` of each XML file.
 
-    No file is opened. The tree is walked level by level, all folders of a level at once, and those of other
-    ``feeds`` are not entered. The result is written out, so later arrivals do not change it.
+    No file is opened. The tree is walked level by level, all folders of a level at once. If ``feeds`` or ``dates`` are
+    given, the folders of others are not entered; a file that is in no folder named by a date goes by its fetch time.
+    The result is written out, so later arrivals do not change it.
     """
-    location, feeds = _existing(spark, folder), set(feeds)
+    location, feeds, days = _existing(spark, folder), set(feeds), set(map(str, dates))
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _children(location, _values(batches, "path"), feeds)
+        rows = _children(location, _values(batches, "path"), feeds, days)
         while some := list(islice(rows, 10_000)):
             columns = [pa.array(values, kind) for values, kind in zip(zip(*some), _LISTED_TYPES)]
             yield pa.record_batch(columns, ["path", "feed", "modified", "size", "is_folder"])
@@ -76,7 +82,15 @@ def list_poll_files(spark: SparkSession, folder: str, feeds: Collection[str] = (
         tasks = min(found["folders"], _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
         folders = level.where("is_folder").select("path").repartition(tasks, "path")
     modified = F.timestamp_micros("modified").alias("modified")
-    return union_all(levels).select(*_identity(), "size", modified, "path")
+    files = union_all(levels).select(*_identity(), "size", modified, "path")
+    on_days = F.col("path").rlike(f"(^|/){_DATE}/") | utc_date("polled_at").cast("string").isin(days)
+    return files.where(on_days) if days else files
+
+
+def one_file_per_poll(files: DataFrame) -> DataFrame:
+    """Of listed or read files that repeat a poll, because it was saved or announced twice, that with the least path."""
+    same_poll = Window.partitionBy("poll_id", F.expr("if(poll_id IS NULL, path, NULL)")).orderBy("path")
+    return files.withColumn("copy", F.row_number().over(same_poll)).where("copy = 1").drop("copy")
 
 
 def load_poll_files(files: DataFrame, folder: str) -> DataFrame:
@@ -191,15 +205,17 @@ def _announced(spark: SparkSession, folder: str, positions: dict[str, int]) -> D
     return pages.repartition(tasks, "writer", "first").mapInArrow(read_pages, "path STRING").hint("merge")
 
 
-def _children(location: str, parents: Iterator[str], feeds: set[str]) -> Iterator[tuple]:
+def _children(location: str, parents: Iterator[str], feeds: set[str], days: set[str]) -> Iterator[tuple]:
     """The ``_LISTED`` rows for the XML files of the ``feeds`` in some folders, and for the folders worth entering."""
     landing = Folder(location)
     for parent in parents:
         feed = feed_of(f"{location}/{parent}")
         for name, is_folder, size, modified in landing.items(parent):
-            if is_folder and may_hold(f"{location}/{parent}{name}", feeds):
-                yield f"{parent}{name}/", feed, modified, size, True
-            elif not is_folder and name.endswith(".xml") and (not feeds or feed in feeds):
+            if is_folder:
+                is_other_day = days and re.fullmatch(_DATE, name) and name not in days
+                if may_hold(f"{location}/{parent}{name}", feeds) and not is_other_day:
+                    yield f"{parent}{name}/", feed, modified, size, True
+            elif name.endswith(".xml") and (not feeds or feed in feeds):
                 yield f"{parent}{name}", feed, modified, size, False
 
 

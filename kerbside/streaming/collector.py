@@ -7,6 +7,7 @@ Everything lies in one output folder:
     snapshots/     feed=<code>/snapshot.json, from the feed's latest successful poll
     published/     feed=<code>/<published name>, gzipped, if publishing is on
     publications/  one row per publication
+    polls/         the id of every poll taken from a file, since a file may be announced again
     feeds/         one row per feed, with its running counts and what its files hold
 """
 
@@ -30,6 +31,7 @@ from kerbside.scale.scratch import materialise
 from kerbside.schemas import INT, LONG, TEXT, TIME, schema_of
 from kerbside.sources.documents import SNAPSHOT_NAME, check_file_name, publish_per_feed, read_per_feed
 from kerbside.sources.files import Storage
+from kerbside.sources.landing import one_file_per_poll
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, Batch, Layout, Table
 from kerbside.streaming.runner import start_stream
 
@@ -43,6 +45,7 @@ _LAYOUTS = {
         "polled_at",
         "poll_date",
     ),
+    "polls": Layout(schema_of(poll_id=LONG, batch=TEXT), ranged=["poll_id"]),
     "feeds": Layout(
         schema_of(feed=TEXT, **dict.fromkeys(_COUNTERS, LONG), snapshot=_SHOWN_POLL, published=_SHOWN_POLL)
     ),
@@ -71,7 +74,7 @@ class FeedCollector:
         return start_stream(of_feeds(polls, self.operator_codes), self.output_path, self._collect, self.pause_seconds)
 
     def table(self, spark: SparkSession, name: str) -> Table:
-        """One of the tables ``locations``, ``quarantine``, ``publications`` and ``feeds``."""
+        """One of the tables ``locations``, ``quarantine``, ``publications``, ``polls`` and ``feeds``."""
         return Table(spark, f"{self.output_path}/{name}", _LAYOUTS[name])
 
     def status(self, spark: SparkSession) -> DataFrame:
@@ -111,6 +114,7 @@ class FeedCollector:
         feeds = self.table(spark, "feeds")
         if feeds.has(batch):
             return
+        polls = self._first_arrivals(polls, batch) if "path" in polls.columns else polls
         parsed = parse_and_quarantine(polls, self.table(spark, "quarantine"), batch)
         if self.store:
             store_reports(valid_reports(parsed), self.table(spark, "locations"), batch)
@@ -128,6 +132,16 @@ class FeedCollector:
             self.table(spark, "publications").append(outcomes.where("due"), batch)
         feeds.replace(state, batch=batch)
 
+    def _first_arrivals(self, files: DataFrame, batch: Batch) -> DataFrame:
+        """The polls that no other batch has taken, each once. They are recorded as this batch's."""
+        taken, name = self.table(files.sparkSession, "polls"), F.lit(f"{batch.stream}/{batch.number}")
+        distinct = materialise(one_file_per_poll(files))
+        if taken.has(batch):
+            return distinct.join(taken.read().where(F.col("batch") != name), "poll_id", "left_anti")
+        new = taken.unseen(distinct, "poll_id")
+        taken.append(new.select("poll_id", name.alias("batch")).dropna(), batch)
+        return new
+
     def _outcomes(self, parsed: DataFrame, state: DataFrame) -> DataFrame:
         """One row per poll, with its number among its feed's successes and whether it is ``due`` for publication."""
         polls = poll_outcomes(parsed, positions=f"sort_array(collect_list(if({VALID}, pos, NULL)))")

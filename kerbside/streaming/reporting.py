@@ -21,6 +21,7 @@ from kerbside.plans.ingest import ingest_polls
 from kerbside.plans.summaries import in_lanes, lanes_of
 from kerbside.scale.scratch import materialise, scratch_scope
 from kerbside.schemas import LONG, REAL, SUMMARY, TEXT, TIME, schema_of
+from kerbside.sources.landing import one_file_per_poll
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, Batch, CellLayout, Table, distinct_days
 from kerbside.streaming.runner import start_stream
 
@@ -61,6 +62,7 @@ class LiveReporting:
 
     def _advance(self, polls: DataFrame, batch: Batch) -> None:
         locations = self.locations(polls.sparkSession)
+        polls = one_file_per_poll(polls) if "path" in polls.columns else polls
         ingest_polls(polls, locations, Table(polls.sparkSession, f"{self.folder}/quarantine", QUARANTINE), batch)
         self._refresh(locations)
 

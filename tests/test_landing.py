@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock, patch
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside import cli
 from kerbside.plans.ingest import ingest_poll_files
+from kerbside.queries import feed
 from kerbside.schemas import POLL, PROVENANCE, REPORT
 from kerbside.sources import landing
 from kerbside.sources.arrival_source import ArrivalReader
@@ -56,12 +57,13 @@ def batch_paths(reader: ArrivalReader, start: dict, end: dict) -> list[list[str]
     return [[path for batch in reader.read(share) for path in batch["path"].to_pylist()] for share in shares]
 
 
-def test_polls_come_back_from_their_files(spark, data_dir, tmp_path):
-    folder, polls = str(tmp_path / "in box %41 é"), Inputs(spark, data_dir).polls
+def test_polls_come_back_from_their_files(spark, awkward_dir, tmp_path):
+    folder, polls = str(tmp_path / "in box %41 é/feed_polls"), Inputs(spark, awkward_dir).polls
     assert landing.write_poll_files(polls.where("poll_id % 2 = 0"), folder) == polls.where("poll_id % 2 = 0").count()
     assert landing.write_poll_files(polls, folder) == polls.where("poll_id % 2 != 0").count()
-    assert_same_rows(landing.read_poll_files(spark, folder).drop("path"), polls.fillna({"payload": ""}))
     assert len(set(announced(Path(folder)))) == len(announced(Path(folder))) == polls.count()
+    assert_same_rows(feed.scan_polls(spark, os.path.dirname(folder)).drop("path"), polls.fillna({"payload": ""}))
+    assert_same_rows(feed.feed_health(spark, os.path.dirname(folder)), feed.feed_health(spark, awkward_dir))
 
 
 def test_any_code_id_and_time_survive_as_a_path(spark, tmp_path):
@@ -95,6 +97,13 @@ def test_other_feeds_folders_are_not_entered(spark, tmp_path):
         landing.list_poll_files(spark, folder)
 
 
+def test_other_dates_folders_are_not_entered(spark, tmp_path):
+    names = ["1970-01-01/1_86400000000.xml", "1970-01-02/2_0.xml", "3_86399999999.xml", "4_86400000000.xml"]
+    folder = drop(tmp_path, {f"feed=A/{name}": "" for name in names})
+    (tmp_path / "feed=A/1970-01-02/loop").symlink_to("loop")
+    assert_same_rows(landing.list_poll_files(spark, folder, dates=[date(1970, 1, 1)]).select("poll_id"), [(1,), (3,)])
+
+
 def test_only_tasks_touch_the_files_and_a_dominant_feed_is_shared_among_them(spark, tmp_path):
     folder = drop(tmp_path, {f"feed={'A' if number % 10 else 'B'}/{number}.xml": "" for number in range(400)})
     with patch("os.scandir", side_effect=AssertionError), patch.object(Storage, "names", side_effect=AssertionError):
@@ -112,7 +121,8 @@ def test_an_empty_and_an_absent_folder(spark, tmp_path):
 def test_a_second_ingest_opens_only_the_new_files(spark, tmp_path):
     locations, quarantine = Table(spark, f"{tmp_path}/stored", LOCATIONS), Table(spark, f"{tmp_path}/bad", QUARANTINE)
     # The stored poll's file is spoilt the second time, which would show in the quarantine if it were read again.
-    for files in ({"feed=A/1.xml": GOOD, "feed=A/2.xml": ""}, {"feed=A/1.xml": "<", "feed=A/3.xml": GOOD}):
+    second = {"feed=A/1.xml": "<", "feed=A/3.xml": GOOD, "feed=A/again/3.xml": GOOD}
+    for files in ({"feed=A/1.xml": GOOD, "feed=A/2.xml": ""}, second):
         ingest_poll_files(drop(tmp_path / "in", files), locations, quarantine)
     assert_same_rows(locations.read().select("id", "poll_id"), [(1, 1), (2, 3)])
     assert_same_rows(quarantine.read().select("poll_id"), [(2,)])
@@ -211,12 +221,15 @@ def test_a_log_may_start_late_but_must_not_have_gaps(tmp_path):
         reader.partitions({"logOffset": 3}, end)
 
 
-def test_the_collector_follows_fetchers_across_stops(spark, awkward, awkward_dir, tmp_path):
+def test_the_collector_follows_fetchers_across_stops_and_echoes(spark, awkward, awkward_dir, tmp_path):
     rows, polls = awkward["feed_polls"], read_polls(awkward_dir)
     collector = FeedCollector(str(tmp_path / "out"), store=True, publish=True, pause_seconds=None)
 
     def deliver(part: list[dict]) -> None:
         fetch(tmp_path / "in", part)
+        # A careless writer announces everything again, the polls of this batch included.
+        arrivals, everything = Arrivals(str(tmp_path / "in")), "\n".join(set(announced(tmp_path / "in")))
+        arrivals.folder.write(entry_path("echo", arrivals.last_entry("echo") + 1), everything.encode())
         collector.start(landing.stream_poll_files(spark, str(tmp_path / "in"))).awaitTermination()
 
     deliver(rows[:31])
@@ -229,7 +242,7 @@ def test_the_collector_follows_fetchers_across_stops(spark, awkward, awkward_dir
     stored = collector.table(spark, "locations").read().select("id", *PROVENANCE.names, *REPORT.names, "departure_date")
     assert_same_rows(stored, [(number, *row) for number, row in enumerate(expected_reports(polls), 1)])
     offset = json.loads((tmp_path / "out/_checkpoint/offsets/2").read_text().splitlines()[-1])
-    assert sum(offset["entries"].values()) == len(rows) and not (tmp_path / "out/_checkpoint/sources").exists()
+    assert sum(offset["entries"].values()) == len(rows) + 3 and not (tmp_path / "out/_checkpoint/sources").exists()
 
 
 def test_a_running_stream_takes_late_empty_and_vanished_files_of_its_feeds(spark, tmp_path):
