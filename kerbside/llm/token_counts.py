@@ -52,10 +52,23 @@ class Merges:
         # Otherwise a merge could create a pair that outranks it, and its occurrences could not be merged together.
         if not makers.is_unique or any((makers.get_indexer(part) >= ranks).any() for part in (left, right)):
             raise ValueError("every token must be made by one merge, ranked before all merges that use it")
+        first, last, seams = {}, {}, set()
+        for one, other, token in zip(left.tolist(), right.tolist(), merged.tolist()):
+            first[token], last[token] = first.get(one, one), last.get(other, other)
+            seams.add((last.get(one, one), first.get(other, other)))
+        # The pairs of unmerged symbols between which any merge can ever join two tokens.
+        self._seams = pd.Index(_pair_keys(*np.array(sorted(seams), np.int64).reshape(-1, 2).T))
 
     def surviving_symbols(self, symbols: np.ndarray) -> np.ndarray:
         """For sequences that are each closed by ``_END``: how many symbols are left when nothing merges any more."""
-        symbols, ranks = symbols.copy(), self._ranks(symbols, np.roll(symbols, -1))
+        # A sequence takes a step for each distinct merge, so a long one is first cut wherever nothing can join.
+        is_end, following = symbols == _END, np.roll(symbols, -1)
+        apart = (self._seams.get_indexer(_pair_keys(symbols, following)) < 0) & ~is_end & (following != _END)
+        counts = self._merge(np.insert(symbols, np.flatnonzero(apart) + 1, _END))
+        return np.diff(np.cumsum(counts)[is_end[is_end | apart]], prepend=0)
+
+    def _merge(self, symbols: np.ndarray) -> np.ndarray:
+        ranks = self._ranks(symbols, np.roll(symbols, -1))
         counts = np.zeros(np.count_nonzero(symbols == _END), np.int64)
         unfinished = np.arange(len(counts))
         while len(unfinished):

@@ -3,6 +3,7 @@
 import json
 from functools import cache
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,7 +52,8 @@ def test_any_text_is_counted_as_the_library_does(name, texts):
 @pytest.mark.parametrize("name", FILES)
 def test_runs_and_long_words_merge_as_in_the_library(name):
     runs = [unit * times for unit in ("a", "ab", "aab", "!", "=", " ", "\n", "é", "😀", "0") for times in range(40)]
-    texts = [*runs, "".join(Random(1).choices("acgt", k=50_000)), "".join(Random(2).choices("etaoinsh", k=20_000))]
+    words = {"acgt": 50_000, "etaoinsh": 20_000, ascii_lowercase: 300_000}
+    texts = runs + ["".join(Random(1).choices(letters, k=length)) for letters, length in words.items()]
     assert own_counts(name, texts) == library_counts(name, texts)
 
 
