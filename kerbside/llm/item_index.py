@@ -149,13 +149,14 @@ class ItemIndex:
         reach = sizes - self.test.shingle_words
         before = np.concatenate([[0], np.cumsum(self.weights[numbers[places]])])
 
-        # A window whose first hit is a given one must start after the hit before, and late enough to take in the
-        # hit that completes the needed weight.
+        # A window whose first hit is a given one must start after the text's hit before, and late enough to take
+        # in the hit that completes the needed weight.
         needed = np.floor(self.test.min_similarity * self.lightest[sizes]).clip(1)
         completing = np.append(hits, np.iinfo(np.int64).max)[np.searchsorted(before, before[:-1] + needed) - 1]
-        earliest = np.maximum(completing - reach, np.concatenate([[0], hits + 1])[:-1])
+        texts = prose.text_of(places)
+        earliest = np.maximum(completing - reach, np.where(run_starts(sizes, texts), 0, np.roll(hits, 1) + 1))
         hit, back = expand((hits - earliest + 1).clip(0))
-        text, starts = prose.text_of(places[hit]), places[hit] - back
+        text, starts = texts[hit], places[hit] - back
         bounds = prose.words.offsets[text], prose.words.offsets[text + 1]
         return np.stack([sizes[hit], starts.clip(*bounds), (starts + sizes[hit]).clip(*bounds)])
 

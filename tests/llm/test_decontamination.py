@@ -55,6 +55,15 @@ def test_skipping_windows_loses_no_leak(spark):
     assert 20 < sum(map(len, expected)) < 400
 
 
+def test_a_text_has_the_same_matches_whatever_comes_before_it():
+    random = Random(0)
+    items = [text_of(random.choices("abc", k=random.randint(4, 12))) for _ in range(12)]
+    texts = pa.array(text_of(random.choices("abc", k=random.randint(0, 20))) for _ in range(300))
+    index = ItemIndex(pa.table({"item_id": range(12), "text": items}), LeakTest())
+    alone = [match for at in range(len(texts)) for match in index.search(texts[at : at + 1])[1].to_pylist()]
+    assert index.search(texts)[1].to_pylist() == alone
+
+
 @pytest.mark.parametrize("index_bytes", [1 << 20, 8000])
 def test_verbatim_and_edited_items_among_odd_rows(spark, index_bytes):
     items = [prose(number, 14 + number) for number in range(40)]
