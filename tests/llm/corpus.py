@@ -14,6 +14,8 @@ DOCUMENT = pa.schema(
 
 # Names that the operators use for their own intermediate columns, and one that needs quoting.
 CLASHING = "row node bucket cut passages measures limits sums rate first keys best template _carried_0 a.b"
+# A finding of each operator, which must take the place of a given column of that name.
+REPLACED = "kept score spans matches n_words n_tokens n_links verdict copy templated"
 
 # Pieces of text on which tokenizers differ: white space of all kinds, marks, cases, contractions and special strings.
 TRICKY_PARTS = [
@@ -74,9 +76,9 @@ def odd_documents() -> list[dict]:
 
 
 def frame(spark: SparkSession, rows: list[dict], schema: pa.Schema = DOCUMENT) -> DataFrame:
-    """Rows in three partitions, with their ``place`` in the list and a column for each of the ``CLASHING`` names."""
+    """Rows in three partitions, with their ``place`` in the list and ``CLASHING`` and ``REPLACED`` columns."""
     table = pa.Table.from_pylist(rows, schema).append_column("place", pa.array(range(len(rows)), pa.int64()))
-    for name in CLASHING.split():
+    for name in f"{CLASHING} {REPLACED}".split():
         table = table.append_column(name, pa.array([name] * len(rows), pa.string()))
     return spark.createDataFrame(table).repartition(3)
 
