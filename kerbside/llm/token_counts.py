@@ -1,8 +1,6 @@
-"""Exact token counts under a byte-level BPE tokenizer, by merging many pre-tokens at once.
+"""Exact token counts under a BPE tokenizer, by merging many pre-tokens at once (see ``pair_merging``).
 
-The pre-tokens of a batch lie end to end in one array of symbols. In each step, every one of them merges all
-occurrences of its own lowest-ranked pair, and those that have no pair left are counted and leave the array. Only
-normalising and splitting into pre-tokens is left to the ``tokenizers`` library. Nothing is shuffled.
+Only normalising and splitting into pre-tokens is left to the tokenizer's library. Nothing is shuffled.
 """
 
 import json
@@ -10,101 +8,43 @@ import re
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.llm.encoders import BYTE_OF_SYMBOL, ByteLevelEncoder
 from kerbside.llm.frames import carry, once, restore, text_function
+from kerbside.llm.pair_merging import END, Merges
+from kerbside.llm.piece_counts import PieceCounter
 from kerbside.llm.segments import Memo, Segments, as_strings
-from kerbside.llm.words import run_starts
-
-# The symbol that closes each pre-token, and the rank of a pair that never merges.
-_END = -1
-_NO_RANK = np.iinfo(np.uint32).max
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path, max_tokens: int = 2048) -> DataFrame:
     """Add each text's ``n_bytes`` in UTF-8, its ``n_tokens``, and whether they are ``over_limit`` of ``max_tokens``.
 
-    No token is added at either end and nothing is truncated. The string of a special token in a text is that one
-    token. A null or empty text has no bytes and no tokens, and bytes that are not UTF-8 are tokenised as U+FFFD.
+    The tokenizer is a SentencePiece model if its name ends in ``.model``, else a byte-level ``tokenizers`` definition.
+    As in their libraries, the string of a special token is plain text to the first and that one token to the second.
+
+    No token is added at either end and nothing is truncated.
+    A null or empty text has no bytes and no tokens, and bytes that are not UTF-8 are tokenised as U+FFFD.
     Rows are counted one by one, so ids, ties and repeats play no part. A text of any length is counted whole, in
     memory proportional to it. Other columns pass through, but for namesakes of the three new ones.
     """
-    counts_of = Memo(TokenCounter(tokenizer_path).count)
+    if Path(tokenizer_path).suffix == ".model":
+        counter, text = PieceCounter(tokenizer_path), F.expr("concat(' ', nullif(text, ''))")
+    else:
+        counter, text = TokenCounter(tokenizer_path), F.col("text")
+    counts_of = Memo(counter.count)
 
     def count(texts: pa.Array) -> pa.Array:
         segments = Segments.of(texts)
         return pa.array(segments.total(counts_of(segments.values).to_numpy()))
 
-    counted = carry(docs, text="string").withColumn("n_tokens", once(text_function(count, "long")("text")))
+    counted = carry(docs, text="string").withColumn("n_tokens", once(text_function(count, "long")(text)))
     n_bytes = "bigint(coalesce(octet_length(text), 0))"
     return restore(counted, docs, n_bytes=n_bytes, n_tokens="n_tokens", over_limit=f"n_tokens > {max_tokens}")
 
 
-class Merges:
-    """The merge list of a BPE model: at rank ``r``, the symbols ``left[r]`` and ``right[r]`` become ``merged[r]``."""
-
-    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):
-        self._pairs, self._merged = pd.Index(_pair_keys(left, right)), merged
-        makers, ranks = pd.Index(merged), np.arange(len(merged))
-        # Otherwise a merge could create a pair that outranks it, and its occurrences could not be merged together.
-        if not makers.is_unique or any((makers.get_indexer(part) >= ranks).any() for part in (left, right)):
-            raise ValueError("every token must be made by one merge, ranked before all merges that use it")
-        first, last, seams = {}, {}, set()
-        for one, other, token in zip(left.tolist(), right.tolist(), merged.tolist()):
-            first[token], last[token] = first.get(one, one), last.get(other, other)
-            seams.add((last.get(one, one), first.get(other, other)))
-        # The pairs of unmerged symbols between which any merge can ever join two tokens.
-        self._seams = pd.Index(_pair_keys(*np.array(sorted(seams), np.int64).reshape(-1, 2).T))
-
-    def surviving_symbols(self, symbols: np.ndarray) -> np.ndarray:
-        """For sequences that are each closed by ``_END``: how many symbols are left when nothing merges any more."""
-        # A sequence takes a step for each distinct merge, so a long one is first cut wherever nothing can join.
-        is_end, following = symbols == _END, np.roll(symbols, -1)
-        apart = (self._seams.get_indexer(_pair_keys(symbols, following)) < 0) & ~is_end & (following != _END)
-        counts = self._merge(np.insert(symbols, np.flatnonzero(apart) + 1, _END))
-        return np.diff(np.cumsum(counts)[is_end[is_end | apart]], prepend=0)
-
-    def _merge(self, symbols: np.ndarray) -> np.ndarray:
-        ranks = self._ranks(symbols, np.roll(symbols, -1))
-        counts = np.zeros(np.count_nonzero(symbols == _END), np.int64)
-        unfinished = np.arange(len(counts))
-        while len(unfinished):
-            ends = np.flatnonzero(symbols == _END) + 1
-            sizes = np.diff(ends, prepend=0)
-            counts[unfinished] = sizes - 1
-            lowest = np.minimum.reduceat(ranks, ends - sizes)
-            unfinished = unfinished[lowest != _NO_RANK]
-
-            due = np.repeat(lowest, sizes)
-            stays = due != _NO_RANK
-            places = _without_overlaps(np.flatnonzero(stays & (ranks == due)))
-            symbols[places], stays[places + 1] = self._merged[ranks[places]], False
-            is_new = np.zeros(len(symbols), bool)
-            is_new[places] = True
-
-            symbols, ranks, places = symbols[stays], ranks[stays], np.flatnonzero(is_new[stays])
-            changed = np.concatenate([places - 1, places])
-            ranks[changed] = self._ranks(symbols[changed], symbols[changed + 1])
-        return counts
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        # The -1 of an absent pair becomes _NO_RANK.
-        return self._pairs.get_indexer(_pair_keys(left, right)).astype(np.uint32)
-
-
-def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.astype(np.int64) << 32 | right
-
-
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """In a run such as ``aaaaa`` a pair starts at every place, and every other one merges, from the left."""
-    run_start = np.maximum.accumulate(np.where(run_starts(places - np.arange(len(places))), places, 0))
-    return places[(places - run_start) % 2 == 0]
-
-
 class TokenCounter:
     """Counts tokens as the ``tokenizers`` definition at ``path`` would give them, or refuses it with ``ValueError``."""
 
@@ -122,7 +62,7 @@ class TokenCounter:
         merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32)
         self._merges = Merges(*merges.reshape(-1, 3).T)
         # The id of each symbol of the alphabet: in row 0 inside a pre-token, in row 1 at its end.
-        self._alphabet = np.full((2, max(BYTE_OF_SYMBOL) + 1), _END, np.int32)
+        self._alphabet = np.full((2, max(BYTE_OF_SYMBOL) + 1), END, np.int32)
         for row, suffix in zip(self._alphabet, ("", model.get("end_of_word_suffix") or "")):
             row[list(BYTE_OF_SYMBOL)] = [ids[chr(symbol) + suffix] for symbol in BYTE_OF_SYMBOL]
 

@@ -1,4 +1,4 @@
-"""Token counts equal those of the tokenizers library. All texts are made up for the tests."""
+"""Token counts equal those of the tokenizers' own libraries. All texts are made up for the tests."""
 
 import json
 from functools import cache
@@ -11,33 +11,39 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kerbside.llm import queries
 from kerbside.llm.encoders import tokenizer_file
+from kerbside.llm.piece_counts import PieceCounter
 from kerbside.llm.segments import Memo, Segments
 from kerbside.llm.token_counts import TokenCounter, count_tokens
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import TRICKY_PARTS, doc, frame, in_order, odd_documents, picked, tricky_texts
 
-FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+PIECES = "piece_bpe_32k.model"
+FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", PIECES]
 
 
 @cache
-def library(name: str) -> Tokenizer:
-    return Tokenizer.from_file(str(tokenizer_file(name)))
+def library(name: str) -> Tokenizer | SentencePieceProcessor:
+    return (SentencePieceProcessor if name == PIECES else Tokenizer.from_file)(str(tokenizer_file(name)))
 
 
 @cache
-def counter(name: str) -> TokenCounter:
-    return TokenCounter(tokenizer_file(name))
+def counter(name: str) -> TokenCounter | PieceCounter:
+    return (PieceCounter if name == PIECES else TokenCounter)(tokenizer_file(name))
 
 
 def library_counts(name: str, texts: list[str | None]) -> list[int]:
+    if name == PIECES:
+        return [len(library(name).encode(text or "")) for text in texts]
     return list(map(len, library(name).encode_batch_fast([text or "" for text in texts], add_special_tokens=False)))
 
 
 def own_counts(name: str, texts: list[str]) -> list[int]:
+    texts = [text and f" {text}" for text in texts] if name == PIECES else texts
     segments = Segments.of(pa.array(texts, pa.string()))
     return segments.total(counter(name).count(segments.values).to_numpy()).tolist()
 
@@ -52,6 +58,7 @@ def test_any_text_is_counted_as_the_library_does(name, texts):
 @pytest.mark.parametrize("name", FILES)
 def test_runs_and_long_words_merge_as_in_the_library(name):
     runs = [unit * times for unit in ("a", "ab", "aab", "!", "=", " ", "\n", "é", "😀", "0") for times in range(40)]
+    runs += [unit * 100_000 for unit in (" ", "=", "ab")]
     words = {"acgt": 50_000, "etaoinsh": 20_000, ascii_lowercase: 300_000}
     texts = runs + ["".join(Random(1).choices(letters, k=length)) for letters, length in words.items()]
     assert own_counts(name, texts) == library_counts(name, texts)
@@ -109,6 +116,25 @@ def test_a_tokenizer_that_would_be_miscounted_is_refused(tmp_path, spoil):
         TokenCounter(tmp_path / "spoilt.json")
 
 
+@pytest.mark.parametrize(
+    ("addition", "reason"),
+    [(b"\x12\x02\x18\x01", "BPE"), (b"\x12\x03\x98\x02\x00", "fallback"), (b"\n\x07\n\x03<x>\x18\x04", "user")],
+    ids=["unigram", "no byte fallback", "user-defined piece"],
+)
+def test_a_piece_model_that_would_be_miscounted_is_refused(tmp_path, addition, reason):
+    # A field appended to a protocol buffer overrides or extends the earlier ones.
+    (tmp_path / "spoilt.model").write_bytes(tokenizer_file(PIECES).read_bytes() + addition)
+    with pytest.raises(ValueError, match=reason):
+        PieceCounter(tmp_path / "spoilt.model")
+
+
+def test_pieces_of_the_sample_documents(spark, sample_dir):
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    counted = count_tokens(queries.read_table(spark, sample_dir, "documents"), tokenizer_file(PIECES))
+    expected = list(zip(docs["doc_id"], library_counts(PIECES, docs["text"])))
+    assert_same_rows(counted.select("doc_id", "n_tokens"), expected)
+
+
 def test_query(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     counts = library_counts(queries.COUNTED_TOKENIZER, [row["text"] for row in docs])
