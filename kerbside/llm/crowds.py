@@ -5,13 +5,14 @@ default leaves a skewed join whole if a later grouping can reuse its partitionin
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import shuffle_tasks
+from kerbside.scale.joins import BROADCAST_KEYS, look_up
 
 # Parts reach tasks by a hash, so they must be well below a task's share to add up evenly.
 _PARTS_PER_SHARE = 8
@@ -48,3 +49,16 @@ class Crowds:
         dealt = rows.withColumn("_part", F.pmod(F.xxhash64(by), parts).cast("int"))
         copied = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         return dealt.join(copied, [key, "_part"], how).drop("_part")
+
+
+def join_per_group(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sized_like: DataFrame) -> DataFrame:
+    """Left join to a ``lookup`` of one short row per value of ``keys``, in which null equals null.
+
+    A lookup of up to ``BROADCAST_KEYS`` rows is broadcast. Of a longer one only the rows of oversized groups are, so
+    such a group is never shuffled, even if all its rows are copies. ``sized_like`` has the same keys at less cost.
+    """
+    group = F.struct(*keys).alias("_group")
+    keyed, lookup = rows.select("*", group), lookup.select("*", group).drop(*keys)
+    if lookup.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+        return keyed.join(F.broadcast(lookup), "_group", "left").drop("_group")
+    return look_up(keyed, lookup, "_group", sized_like.select(group)).drop("_group")

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.crowds import join_per_group
 from kerbside.llm.frames import carry, once, restore, settle, shuffle_tasks, typed
 from kerbside.scale.frames import join_null_safe
 
@@ -56,7 +57,8 @@ def mix_sources(
     Texts of any length are copied whole, no rows give no rows, and added columns replace any of the same name.
     """
     rates = repetition_rates(docs, weights, temperature, epochs).select("source", "rate")
-    rated = join_null_safe(carry(docs, doc_id="long", text="string", source="string"), rates, ["source"])
+    carried = carry(docs, doc_id="long", text="string", source="string")
+    rated = join_per_group(carried, rates, ["source"], carried)
     drawn = rated.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / float(1 << 52)
     counted = drawn.withColumn("n_copies", once(poisson_quantile(uniform, F.col("rate")))).where("n_copies > 0")

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.crowds import join_per_group
 from kerbside.llm.frames import carry, once, restore, settle, typed
 from kerbside.llm.text_measures import MEASURES, text_measures
 from kerbside.scale.frames import join_null_safe, named
@@ -80,8 +81,8 @@ def apply_quality_rules(docs: DataFrame, limits: DataFrame | None = None) -> Dat
     Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
     """
     limits = adaptive_limits(sketch_signals(docs)) if limits is None else limits
-    measured = _with_measures(carry(docs, lang="string", source="string", text="string"))
-    joined = join_null_safe(measured, limits.select(*_GROUP, "limits"), _GROUP, "left")
+    carried = carry(docs, lang="string", source="string", text="string")
+    joined = join_per_group(_with_measures(carried), limits.select(*_GROUP, "limits"), _GROUP, carried)
     beyond = ", ".join(
         f"if({signal.ratio} < limits.{name}.low OR {signal.ratio} > limits.{name}.high, '{name}', NULL)"
         for name, signal in SIGNALS.items()

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.crowds import Crowds
+from kerbside.llm.crowds import Crowds, join_per_group
+from kerbside.llm.mixing import mix_sources
+from kerbside.llm.quality_rules import apply_quality_rules
+from kerbside.llm.queries import read_table
+from kerbside.scale.grouped import MAX_GROUP_ROWS_SETTING
+from kerbside.scale.scratch import materialise
+from tests.comparing import assert_same_rows
 
 ROWS, TASKS = 30_000, 16
 
@@ -49,3 +55,29 @@ def test_counts_give_the_same_crowds_as_their_rows(rows):
 def test_joins_that_would_return_the_copies_are_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         Crowds({}).join(rows, lookup, "key", "id", "full")
+
+
+@pytest.mark.parametrize("groups", [5, 5000])
+def test_a_large_group_of_equal_rows_is_not_gathered_whatever_the_number_of_groups(spark, rows, configure, groups):
+    configure(MAX_GROUP_ROWS_SETTING, 200)
+    rows = materialise(rows.repartition(TASKS).selectExpr("if(id % 5 = 0, NULL, 'en') AS lang", "key"))
+    key = "CASE id WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END AS key"
+    lookup = spark.range(groups).selectExpr("explode(array('en', NULL)) AS lang", key, "id AS value")
+    values = {(row.lang, row.key): row.value for row in lookup.collect()}
+
+    configure("spark.sql.files.minPartitionNum", TASKS)
+    joined = join_per_group(rows, lookup, ["lang", "key"], rows)
+    assert Counter(joined.collect()) == Counter((*row, values.get(tuple(row))) for row in rows.collect())
+    assert largest_task(joined) < 2 * ROWS / TASKS
+
+
+@pytest.mark.parametrize(("operator", "finding"), [(apply_quality_rules, "kept"), (mix_sources, "shuffle_key")])
+def test_operators_agree_when_sources_are_too_many_to_broadcast(
+    spark, sample_dir, configure, monkeypatch, no_broadcast, operator, finding
+):
+    sources = F.expr("if(doc_id % 3 = 0, NULL, if(doc_id % 3 = 1, source, string(doc_id)))")
+    docs = read_table(spark, sample_dir, "documents").withColumn("source", sources)
+    expected = operator(docs).select("doc_id", finding).collect()
+    monkeypatch.setattr("kerbside.llm.crowds.BROADCAST_KEYS", 0)
+    configure(MAX_GROUP_ROWS_SETTING, 20)
+    assert_same_rows(operator(docs).select("doc_id", finding), expected)
