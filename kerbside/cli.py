@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     for sub in (ingest, collect, live_report):
         sub.add_argument(
-            "--format", choices=["xml", "parquet"], default="xml", help="one file per poll, or a table of polls"
+            "--format", choices=["xml", "parquet"], default="xml", help="a landing folder, or a read-only table"
         )
     ingest.add_argument(
         "--dates", nargs="+", type=date.fromisoformat, default=[], help="fetch dates to take; all if none is given"
@@ -162,7 +162,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Announce the XML files that no fetcher has announced, so that running jobs take them."""
+    """Announce the XML files and bundles that no fetcher has announced, so that running jobs take them."""
     print(sweep_poll_files(spark, options.polls, options.operators), "files announced")
 
 

@@ -1,18 +1,19 @@
 """A streaming source over a landing folder's arrival logs, whose cost follows the new files and not the history.
 
 Spark's own file source lists the whole tree at every trigger and remembers every name. Here an offset is the number of
-each writer's last entry. Planning a batch looks only at the sizes of the entries between two offsets; executors read
-those entries and the files that they name. Entries never change, so a repeated batch holds the same files.
+each writer's last entry. Planning a batch cuts the numbers between two offsets into ranges; executors read those
+entries and the files that they name. Entries never change, so a repeated batch holds the same files.
 """
 
 import json
+import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from kerbside.sources.arrivals import LOADED_FILE, Arrivals, feed_of, may_hold
+from kerbside.sources.arrivals import LOADED_FILE, PAGE_ENTRIES, Arrivals, feed_of, is_followed, may_hold
 
 # The most bytes of entries for one task, which is a few hundred files.
 _TASK_ENTRY_BYTES = 12_000
@@ -36,7 +37,7 @@ class ArrivalSource(DataSource):
 class Entries(InputPartition):
     """One task's share of a batch: writers and the numbers of their entries."""
 
-    value: list[tuple[str, int]]
+    value: list[tuple[str, range]]
 
 
 class ArrivalReader(DataSourceStreamReader):
@@ -55,31 +56,42 @@ class ArrivalReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[Entries]:
         if "entries" not in start:
             raise ValueError("this checkpoint belongs to a stream of another source; start in a new folder")
-        sizes = {}
-        for writer, last in end["entries"].items():
-            if may_hold(writer, self._feeds):
-                sizes |= self._new_entries(writer, start["entries"].get(writer, 0), last)
-
-        share = min(sum(sizes.values()) / self._tasks, _TASK_ENTRY_BYTES)
+        runs = [
+            (writer, numbers, size)
+            for writer, last in end["entries"].items()
+            if may_hold(writer, self._feeds)
+            for numbers, size in self._new_entries(writer, start["entries"].get(writer, 0), last)
+        ]
+        share = min(sum(len(numbers) * size for _, numbers, size in runs) / self._tasks, _TASK_ENTRY_BYTES)
         shares, filled = [Entries([])], 0
-        for entry, size in sizes.items():
-            if filled and filled >= share:
-                shares.append(Entries([]))
-                filled = 0
-            shares[-1].value.append(entry)
-            filled += size
+        for writer, numbers, size in runs:
+            while numbers:
+                if filled >= share:
+                    shares.append(Entries([]))
+                    filled = 0
+                taken = numbers[: math.ceil((share - filled) / size)]
+                shares[-1].value.append((writer, taken))
+                numbers, filled = numbers[len(taken) :], filled + len(taken) * size
         return shares
 
     def read(self, partition: Entries) -> Iterator[pa.RecordBatch]:
-        paths = (path for entry in partition.value for path in self._arrivals.paths_in(*entry))
-        return self._arrivals.load(filter(self._is_followed, paths))
-
-    def _is_followed(self, path: str) -> bool:
-        return not self._feeds or feed_of(f"{self._arrivals.location}/{path}") in self._feeds
-
-    def _new_entries(self, writer: str, read: int, last: int) -> dict[tuple[str, int], int]:
-        """A log is taken up at its oldest entry that is left. From then on, a gap would mean lost polls."""
-        sizes = self._arrivals.entry_sizes(writer, read + 1, last)
-        if len(sizes) != last - (read or min(sizes, default=1) - 1):
-            raise FileNotFoundError(f"the arrival log {writer} has lost entries; {read} of {last} had been read")
-        return {(writer, number): size for number, size in sizes.items()}
+        entries = ((writer, number) for writer, numbers in partition.value for number in numbers)
+        paths = (path for entry in entries for path in self._arrivals.paths_in(*entry))
+        followed = (path for path in paths if is_followed(f"{self._arrivals.location}/{path}", self._feeds))
+        return self._arrivals.load(followed, self._feeds)
+
+    def _new_entries(self, writer: str, read: int, last: int) -> Iterator[tuple[range, int]]:
+        """Runs of entries with the bytes of each. A log is taken up at its oldest entry that is left.
+
+        From then on, a gap would mean lost polls. A fetcher's entries name one file each, so in a long backlog the
+        first of a page stands for all of it, and a gap there stops the task that meets it.
+        """
+        oldest = read + 1 if read or not last else min(self._arrivals.first_entry(writer), last)
+        for first in range(oldest, last + 1, PAGE_ENTRIES):
+            page = range(first, min(first + PAGE_ENTRIES, last + 1))
+            is_even = len(page) == PAGE_ENTRIES and feed_of(f"{writer}/") is not None
+            probed = page[:: PAGE_ENTRIES if is_even else 1]
+            sizes = self._arrivals.entry_sizes(writer, probed[0], probed[-1])
+            if len(sizes) != len(probed):
+                raise FileNotFoundError(f"the arrival log {writer} has lost entries; {read} of {last} had been read")
+            yield from ((range(number, number + probed.step), max(size, 1)) for number, size in sizes.items())

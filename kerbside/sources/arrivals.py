@@ -1,6 +1,7 @@
 """The landing folder's layout, and the logs in which arriving polls are announced.
 
     feed=<code>/<any folders>/<poll_id>_<epoch microseconds>.xml    one fetched response
+    <any folders>/<any name>.parquet                                a bundle of polls, of any feeds unless below feed=
     _arrivals/<writer>/<entry // 1000>/<entry>.txt                  paths of files that have arrived, one per line
 
 A writer numbers its entries from 1 without gaps and never changes one. So a number per writer says how far a reader
@@ -9,14 +10,16 @@ folder names are percent-encoded, and so are the lines of an entry, which are re
 """
 
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
+from hashlib import sha256
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 
 from kerbside.functions.times import as_utc
+from kerbside.sources.bundles import BUNDLE_SUFFIX, pack_bundle, unpack_bundle
 from kerbside.sources.folders import Folder, url_path
 
 SWEEPER = "sweeper"
@@ -42,6 +45,11 @@ def may_hold(path: str, feeds: Collection[str]) -> bool:
     return not feeds or feed_of(f"{path}/") in (None, *feeds)
 
 
+def is_followed(path: str, feeds: Collection[str]) -> bool:
+    """Whether a file is to be read for the ``feeds``. A bundle that is in no feed's folder may hold any."""
+    return may_hold(path, feeds) if path.endswith(BUNDLE_SUFFIX) else not feeds or feed_of(path) in feeds
+
+
 def poll_path(poll_id: int, feed: str, polled_at: datetime) -> str:
     """Where a poll is saved. A folder per feed and day keeps every listing short. A naive time is UTC."""
     moment = as_utc(polled_at)
@@ -61,14 +69,20 @@ class Arrivals:
 
         Saving a poll again does nothing. If a fetcher stops between the two steps, a sweep announces the file.
         """
-        path = poll_path(poll_id, feed, polled_at)
-        if self.folder.item(path):
-            return
-        writer = path.partition("/")[0]
-        # The log's folder tells sweeps to give this fetcher time, so it must exist before the file does.
-        self.folder.make_folder(f"{_LOGS}/{writer}")
-        self.folder.write(path, payload)
-        self.folder.write(entry_path(writer, self.last_entry(writer) + 1), f"{path}\n".encode())
+        self._save(poll_path(poll_id, feed, polled_at), payload)
+
+    def save_polls(self, polls: Sequence[Mapping]) -> None:
+        """``save_poll`` for several, given as its arguments by name. Those of a feed and day become one bundle.
+
+        A task holds a bundle whole, compressed, so save some tens of megabytes at most in one call.
+        """
+        by_folder = {}
+        for poll in sorted(polls, key=lambda poll: poll["poll_id"]):
+            folder = poll_path(poll["poll_id"], poll["feed"], poll["polled_at"]).rpartition("/")[0]
+            by_folder.setdefault(folder, []).append(poll)
+        for folder, own in by_folder.items():
+            content = pack_bundle(own)
+            self._save(f"{folder}/{own[0]['poll_id']}-{sha256(content).hexdigest()[:16]}{BUNDLE_SUFFIX}", content)
 
     def positions(self) -> dict[str, int]:
         """The ``last_entry`` of every writer."""
@@ -84,12 +98,17 @@ class Arrivals:
         self._last_seen[writer] = number
         return number
 
+    def first_entry(self, writer: str) -> int:
+        """The number of a writer's oldest entry that has not expired, or 1."""
+        pages = (self._page(writer, page) for page in self._pages(writer))
+        return next((entries[0][0] for entries in pages if entries), 1)
+
     def entry_sizes(self, writer: str, first: int, last: int) -> dict[int, int]:
         """The bytes of each entry from ``first`` to ``last`` that exists, in order."""
         if last - first < _CONCURRENT_LOOKUPS:
             items = {number: self.folder.item(entry_path(writer, number)) for number in range(first, last + 1)}
             return {number: item.size for number, item in items.items() if item}
-        pages = (page for page in self._pages(writer) if first // PAGE_ENTRIES <= page <= last // PAGE_ENTRIES)
+        pages = range(first // PAGE_ENTRIES, last // PAGE_ENTRIES + 1)
         return {number: size for page in pages for number, size in self._page(writer, page) if first <= number <= last}
 
     def paths_in(self, writer: str, number: int) -> list[str]:
@@ -97,21 +116,47 @@ class Arrivals:
         lines = self.folder.read(entry_path(writer, number)).decode(errors="replace").splitlines()
         return [url_path(unquote(line)) for line in lines if line]
 
-    def load(self, paths: Iterable[str]) -> Iterator[pa.RecordBatch]:
-        """Files as ``LOADED_FILE`` rows, a few megabytes at a time. One that is not there has a null payload."""
+    def load(self, paths: Iterable[str], feeds: Collection[str] = ()) -> Iterator[pa.RecordBatch]:
+        """Files as ``LOADED_FILE`` rows, a few megabytes at a time. One that is not there has a null payload.
+
+        A bundle appears as a folder that holds its polls of the ``feeds`` as XML files. If anything in it is not a
+        poll, it also appears once as a file without payload.
+        """
         rows, size = [], 0
-        for path in paths:
-            row = {"path": path, "feed": feed_of(f"{self.location}/{path}")}
-            if (item := self.folder.item(path)) and not item.is_folder:
-                row |= {"modified": item.modified, "payload": self.folder.read(path)}
-                size += item.size
+        for row in (row for path in paths for row in self._rows(path, feeds)):
             rows.append(row)
+            size += len(row.get("payload") or b"")
             if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, _LOADED_FILE)
                 rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _LOADED_FILE)
 
+    def _rows(self, path: str, feeds: Collection[str]) -> Iterator[dict]:
+        file, item = {"path": path, "feed": feed_of(f"{self.location}/{path}")}, self.folder.item(path)
+        if not item or item.is_folder:
+            yield file
+        elif not path.endswith(BUNDLE_SUFFIX):
+            yield file | {"modified": item.modified, "payload": self.folder.read(path)}
+        else:
+            is_sound = True
+            for poll in unpack_bundle(self.folder.read(path)):
+                is_sound &= poll is not None
+                if poll and (not feeds or poll["feed"] in feeds):
+                    name = "_".join(str(poll[part]) for part in ("poll_id", "polled_at") if poll[part] is not None)
+                    yield poll | {"path": f"{path}/{name}.xml", "modified": item.modified}
+            if not is_sound:
+                yield file
+
+    def _save(self, path: str, content: bytes) -> None:
+        if self.folder.item(path):
+            return
+        writer = path.partition("/")[0]
+        # The log's folder tells sweeps to give this fetcher time, so it must exist before the file does.
+        self.folder.make_folder(f"{_LOGS}/{writer}")
+        self.folder.write(path, content)
+        self.folder.write(entry_path(writer, self.last_entry(writer) + 1), f"{path}\n".encode())
+
     def _last_listed(self, writer: str) -> int:
         pages = (self._page(writer, page) for page in reversed(self._pages(writer)))
         return next((entries[-1][0] for entries in pages if entries), 0)

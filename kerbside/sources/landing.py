@@ -1,4 +1,4 @@
-"""Polls that lie in a landing folder as one XML file each. ``kerbside.sources.arrivals`` describes its layout.
+"""Polls that lie in a landing folder as XML files or Parquet bundles. ``kerbside.sources.arrivals`` has its layout.
 
 Executors list, read and write the files, so the folder may hold any number of them.
 """
@@ -27,9 +27,11 @@ from kerbside.sources.arrivals import (
     Arrivals,
     entry_path,
     feed_of,
+    is_followed,
     may_hold,
     poll_path,
 )
+from kerbside.sources.bundles import BUNDLE_SUFFIX
 from kerbside.sources.files import Storage
 from kerbside.sources.folders import Folder
 
@@ -51,9 +53,10 @@ def read_poll_files(spark: SparkSession, folder: str, feeds: Collection[str] = (
     """The polls of some ``feeds``, by default all, whether announced or not. Each also has the URL of its ``path``.
 
     Without the time in its name, a file's modification time is its fetch time. An empty file is a poll with an empty
-    payload. An XML file that is named or placed otherwise gives a row without ``poll_id`` and ``payload``.
+    payload. An XML file that is named or placed otherwise gives a row without ``poll_id`` and ``payload``. So does a
+    bundle that is damaged or has rows without an id or feed, beside those of its polls that can be read.
     """
-    return load_poll_files(list_poll_files(spark, folder, feeds), folder)
+    return load_poll_files(list_poll_files(spark, folder, feeds), folder, feeds)
 
 
 def list_poll_files(
@@ -63,6 +66,7 @@ def list_poll_files(
 
     No file is opened. The tree is walked level by level, all folders of a level at once. If ``feeds`` or ``dates`` are
     given, the folders of others are not entered; a file that is in no folder named by a date goes by its fetch time.
+    Bundles are listed too, without ``poll_id``, and left out only by their folders.
     The result is written out, so later arrivals do not change it.
     """
     location, feeds, days = _existing(spark, folder), set(feeds), set(map(str, dates))
@@ -84,7 +88,12 @@ def list_poll_files(
     modified = F.timestamp_micros("modified").alias("modified")
     files = union_all(levels).select(*_identity(), "size", modified, "path")
     on_days = F.col("path").rlike(f"(^|/){_DATE}/") | utc_date("polled_at").cast("string").isin(days)
-    return files.where(on_days) if days else files
+    return files.where(on_days | is_bundle()) if days else files
+
+
+def is_bundle() -> Column:
+    """Whether a listed file is a bundle of polls."""
+    return F.col("path").endswith(BUNDLE_SUFFIX)
 
 
 def one_file_per_poll(files: DataFrame) -> DataFrame:
@@ -93,7 +102,7 @@ def one_file_per_poll(files: DataFrame) -> DataFrame:
     return files.withColumn("copy", F.row_number().over(same_poll)).where("copy = 1").drop("copy")
 
 
-def load_poll_files(files: DataFrame, folder: str) -> DataFrame:
+def load_poll_files(files: DataFrame, folder: str, feeds: Collection[str] = ()) -> DataFrame:
     """``read_poll_files`` for those rows of a ``list_poll_files`` that are wanted.
 
     Files are dealt to tasks by their paths, so a feed that has most of them is read by as many tasks as any other.
@@ -105,7 +114,7 @@ def load_poll_files(files: DataFrame, folder: str) -> DataFrame:
     tasks = max(by_work, min(count, spark.sparkContext.defaultParallelism), 1)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return Arrivals(location).load(_values(batches, "path"))
+        return Arrivals(location).load(_values(batches, "path"), feeds)
 
     return _as_polls(files.select("path").repartition(tasks, "path").mapInArrow(load, LOADED_FILE), location)
 
@@ -206,7 +215,7 @@ def _announced(spark: SparkSession, folder: str, positions: dict[str, int]) -> D
 
 
 def _children(location: str, parents: Iterator[str], feeds: set[str], days: set[str]) -> Iterator[tuple]:
-    """The ``_LISTED`` rows for the XML files of the ``feeds`` in some folders, and for the folders worth entering."""
+    """The ``_LISTED`` rows for the poll files of the ``feeds`` in some folders, and for the folders worth entering."""
     landing = Folder(location)
     for parent in parents:
         feed = feed_of(f"{location}/{parent}")
@@ -215,7 +224,7 @@ def _children(location: str, parents: Iterator[str], feeds: set[str], days: set[
                 is_other_day = days and re.fullmatch(_DATE, name) and name not in days
                 if may_hold(f"{location}/{parent}{name}", feeds) and not is_other_day:
                     yield f"{parent}{name}/", feed, modified, size, True
-            elif name.endswith(".xml") and (not feeds or feed in feeds):
+            elif name.endswith((".xml", BUNDLE_SUFFIX)) and is_followed(f"{location}/{parent}{name}", feeds):
                 yield f"{parent}{name}", feed, modified, size, False
 
 

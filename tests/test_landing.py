@@ -18,7 +18,7 @@ from kerbside.sources import landing
 from kerbside.sources.arrival_source import ArrivalReader
 from kerbside.sources.arrivals import SWEEPER, Arrivals, entry_path, poll_path
 from kerbside.sources.files import Storage
-from kerbside.sources.folders import Folder
+from kerbside.sources.folders import Folder, Item
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.tables import LOCATIONS, QUARANTINE, Table
 from kerbside.streaming.collector import FeedCollector
@@ -210,6 +210,25 @@ def test_a_backlog_is_dealt_evenly_and_a_repeated_batch_is_the_same(tmp_path):
     assert len(sum(batch_paths(ArrivalReader(str(tmp_path), ["F10"], 4), start, end), [])) == 100
 
 
+def test_planning_years_of_backlog_takes_one_look_per_page_and_lists_nothing(tmp_path):
+    reader, entry = ArrivalReader(str(tmp_path), [], 4), Item("1.txt", False, 50, 0)
+    with (
+        patch.object(Folder, "items", side_effect=AssertionError),
+        patch.object(Folder, "item", return_value=entry) as looks,
+    ):
+        shares = reader.partitions({"entries": {"feed=A": 7}}, {"entries": {"feed=A": 10_000_007}})
+    runs = [numbers for share in shares for _, numbers in share.value]
+    assert looks.call_count == 10_000 and len(runs) < 2 * len(shares) < 100_000
+    assert [run.start for run in runs] + [10_000_008] == [8] + [run.stop for run in runs]
+
+
+def test_a_gap_in_a_long_backlog_stops_the_task_that_meets_it(tmp_path):
+    drop(tmp_path, {entry_path("feed=A", number): "feed=A/1.xml\n" for number in range(1, 1200) if number != 500})
+    reader = ArrivalReader(str(tmp_path), [], 4)
+    with pytest.raises(FileNotFoundError, match="500.txt"):
+        batch_paths(reader, reader.initialOffset(), reader.latestOffset())
+
+
 def test_a_log_may_start_late_but_must_not_have_gaps(tmp_path):
     drop(tmp_path, {entry_path(SWEEPER, number): f"feed=A/{number}.xml\n" for number in (2999, 3000, 3001)})
     reader = ArrivalReader(str(tmp_path), [], 1)
