@@ -1,15 +1,18 @@
 """Finding personal data. Every name, address, number and key here is made up for the tests."""
 
+import math
 import re
+from dataclasses import replace
 from hashlib import sha256
 from random import Random
 
 import numpy as np
 import pytest
+import regex
 
 from kerbside.llm import queries
 from kerbside.llm.pii import estimate_reliabilities, find_personal_data, redact_personal_data, train_span_classifier
-from kerbside.llm.pii_labelers import NOT_PERSONS, Labelers
+from kerbside.llm.pii_labelers import KINDS, LEARNT_KINDS, NOT_PERSONS, WORD_BUCKETS, Kind, Labelers
 from tests.llm.corpus import doc, frame, in_order, odd_documents, prose, run_sql
 
 REDACTED = {
@@ -59,6 +62,48 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def plain_votes(kind: Kind, value: str, before: list[str], labelers: Labelers) -> list[int]:
+    def has(pattern: str | None) -> bool:
+        return bool(pattern and regex.search(pattern.replace(r"\z", r"\Z"), value))
+
+    def follows(cues: str | None, reach: int) -> bool:
+        return not set((cues or "").lower().split()).isdisjoint(before[-reach:])
+
+    words, listed, harmless = value.split(" "), has(kind.listed), has(kind.harmless)
+    if kind.name == "address":
+        listed = any(word in labelers.streets for word in words)
+    elif kind.name == "name":
+        harmless = any(word in labelers.streets or word in labelers.not_persons for word in words)
+        known = words[-1] in labelers.surnames or any(word in labelers.given_names for word in words[:-1] or words)
+        listed = known and not harmless
+    placeholder = not has("[1-9A-Za-z]") or has("^1234[ -]?5678|xxxx")
+    cued = follows(kind.cues, 1 if kind.name == "name" else labelers.context_words)
+    return [has(kind.form), 0, -placeholder, listed, -harmless, cued, -follows("commit order version", 2)]
+
+
+def plain_added_spans(text: str, classifier, buckets: dict[str, int]) -> list[tuple[str, int, int]]:
+    accepted = []
+    for kind in LEARNT_KINDS:
+        gaps = [regex.findall(r"\p{L}+", gap.lower()) for gap in regex.split(kind.pattern, text)]
+        for match, before, after in zip(regex.finditer(kind.pattern, text), gaps, gaps[1:]):
+            value, votes = match[0], plain_votes(kind, match[0], before, classifier.labelers)
+            assigned = bool(re.search(r"""[:=] ?["']?\Z""", text[: match.start()]))
+            shapes = [len(value) >= 16, " " in value or "-" in value, assigned]
+            is_personal = classifier.weights @ [*[kind == each for each in KINDS], *votes, *shapes, sum(votes) <= 0] > 0
+            if kind.name == "name" and not any(votes):
+                words = [["", *before][-1], [*after, ""][0], *[value.lower().split()[end] for end in (0, -1)]]
+                weights = [row[buckets[word]] for row, word in zip(classifier.word_weights, words)]
+                is_personal |= max(sum(weights[:2]), sum(weights[2:])) > math.log(0.98 / 0.02)
+            accepted += [(kind.name, *match.span())] if is_personal else []
+    spans = base_spans(text) + accepted
+
+    def yields_to(span: tuple, other: tuple) -> bool:
+        is_within = other[1] <= span[1] and span[2] <= other[2]
+        return is_within and (other[1:] != span[1:] or spans.index(other) < spans.index(span))
+
+    return [span for span in accepted if not any(yields_to(span, other) for other in spans)]
+
+
 def found_base(row: dict) -> list[tuple[str, int, int]]:
     return [(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["base"]]
 
@@ -99,6 +144,23 @@ def test_votes_add_spans_and_spare_harmless_lookalikes(spark, classifier):
     assert [row["text"] for row in redacted] == [*REDACTED.values(), *HARMLESS]
 
 
+def test_added_spans_equal_those_of_a_plain_version(spark, classifier):
+    phrases = [*filter(None, REDACTED), *HARMLESS, "Quon Zabeth", "Vell Orrin Tasko", "000-000-0000", "800-555-0100"]
+    parts, random = phrases + " ".join(phrases).split(), Random(0)
+    texts = [" ".join(random.choices(parts, k=12)).encode("ascii", "ignore").decode() for _ in range(300)]
+    words = {"", *" ".join(texts).lower().split(), *re.findall("[a-z]+|$", " ".join(texts).lower())}
+    words |= {word.rstrip(",.") for word in words}
+    hashed = spark.createDataFrame(list(zip(words)), "w string").selectExpr("w", f"pmod(hash(w), {WORD_BUCKETS})")
+    # Whole numbers survive rounding, and these are large enough to decide some of the names without votes.
+    classifier = replace(classifier, word_weights=np.random.default_rng(0).integers(-2, 5, (4, WORD_BUCKETS)))
+
+    rows = in_order(find_personal_data(frame(spark, [doc(1, text) for text in texts]), classifier))
+    found = [[(span["kind"], span["start"], span["end"]) for span in row["spans"] if not span["base"]] for row in rows]
+    buckets = dict(hashed.collect())
+    assert found == [plain_added_spans(text, classifier, buckets) for text in texts]
+    assert {kind for spans in found for kind, _, _ in spans} == {kind.name for kind in LEARNT_KINDS}
+
+
 def test_a_corpus_without_names_does_not_unteach_them(spark, sample_dir):
     classifier = train_span_classifier(queries.read_table(spark, sample_dir, "documents"))
     test_votes_add_spans_and_spare_harmless_lookalikes(spark, classifier)
