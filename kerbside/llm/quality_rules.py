@@ -50,9 +50,7 @@ def sketch_signals(docs: DataFrame) -> DataFrame:
 
     The rows can be stored, and united with those of later deliveries before they go to ``adaptive_limits``.
     """
-    measured = _with_measures(typed(docs, lang="string", source="string", text="string"))
-    sketches = {name: f"kll_sketch_agg_double({signal.ratio}, {_SKETCH_SIZE})" for name, signal in SIGNALS.items()}
-    return measured.where(f"NOT ({_BASE_FAILED})").groupBy(*_GROUP).agg(*named({"n_docs": "count(*)", **sketches}))
+    return _sketch(_with_measures(typed(docs, lang="string", source="string", text="string")))
 
 
 def adaptive_limits(sketches: DataFrame, reach: float = 3.0, min_docs: int = 50) -> DataFrame:
@@ -82,7 +80,23 @@ def apply_quality_rules(docs: DataFrame, limits: DataFrame | None = None) -> Dat
     """
     limits = adaptive_limits(sketch_signals(docs)) if limits is None else limits
     carried = carry(docs, lang="string", source="string", text="string")
-    joined = join_per_group(_with_measures(carried), limits.select(*_GROUP, "limits"), _GROUP, carried)
+    return _judge(_with_measures(carried), docs, limits, sized_like=carried)
+
+
+def quality_verdicts(docs: DataFrame) -> DataFrame:
+    """``apply_quality_rules`` without the column ``text``. The measures are written out, so texts are read once."""
+    narrow = restore(_with_measures(carry(docs, text="string")), docs, **{name: name for name in MEASURES}).drop("text")
+    measured = settle(carry(narrow, lang="string", source="string", **dict.fromkeys(MEASURES, "long")))
+    return _judge(measured, narrow, adaptive_limits(_sketch(measured)), sized_like=measured)
+
+
+def _sketch(measured: DataFrame) -> DataFrame:
+    sketches = {name: f"kll_sketch_agg_double({signal.ratio}, {_SKETCH_SIZE})" for name, signal in SIGNALS.items()}
+    return measured.where(f"NOT ({_BASE_FAILED})").groupBy(*_GROUP).agg(*named({"n_docs": "count(*)", **sketches}))
+
+
+def _judge(measured: DataFrame, docs: DataFrame, limits: DataFrame, sized_like: DataFrame) -> DataFrame:
+    joined = join_per_group(measured, limits.select(*_GROUP, "limits"), _GROUP, sized_like)
     beyond = ", ".join(
         f"if({signal.ratio} < limits.{name}.low OR {signal.ratio} > limits.{name}.high, '{name}', NULL)"
         for name, signal in SIGNALS.items()

@@ -19,7 +19,7 @@ from kerbside.llm.near_dedup import Resemblance, group_near_duplicates
 from kerbside.llm.pii import find_personal_data
 from kerbside.llm.pii_labelers import BASE_KINDS
 from kerbside.llm.quality_ranker import fit_to_labels
-from kerbside.llm.quality_rules import apply_quality_rules
+from kerbside.llm.quality_rules import quality_verdicts
 from kerbside.llm.substring_dedup import remove_repeated_passages
 from kerbside.llm.token_alignment import SIZES, align_tokens, count_links
 from kerbside.llm.token_counts import count_tokens
@@ -93,7 +93,7 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its measures, and whether it is within the limits of its language and source."""
-    judged = apply_quality_rules(_documents(spark, folder, "lang", "source"))
+    judged = quality_verdicts(_documents(spark, folder, "lang", "source"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
 

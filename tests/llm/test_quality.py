@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from kerbside.llm import queries
 from kerbside.llm.quality_ranker import _RIDGE, PASS_MARK, _features, fit_to_labels, fit_to_preferences
-from kerbside.llm.quality_rules import adaptive_limits, apply_quality_rules, sketch_signals
+from kerbside.llm.quality_rules import adaptive_limits, apply_quality_rules, quality_verdicts, sketch_signals
 from kerbside.llm.text_measures import measure
 from tests.llm.corpus import doc, frame, in_order, odd_documents, picked, prose, run_sql, text_of, words_of
 
@@ -134,3 +134,10 @@ def test_the_ranker_predicts_the_held_out_labels_of_the_sample(spark, sample_dir
     scored = queries.quality_classifier(spark, sample_dir).toPandas().merge(truth)
     unseen = scored[scored["held_out"]]
     assert len(unseen) > 50 and (unseen["predicted"] == unseen["quality"]).mean() > 0.97
+
+
+@pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "none"])
+def test_verdicts_from_one_reading_equal_those_from_two(spark, rows):
+    docs = frame(spark, rows)
+    once, twice = quality_verdicts(docs), apply_quality_rules(docs).drop("text")
+    assert once.columns == twice.columns and once.orderBy("place").collect() == twice.orderBy("place").collect()
