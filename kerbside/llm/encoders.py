@@ -79,7 +79,10 @@ class ByteLevelEncoder(Encoder):
         self.tokenizer = Tokenizer.from_file(str(path))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        entries = {number: entry for entry, number in self.tokenizer.get_vocab().items()}
+        vocabulary = self.tokenizer.get_vocab()
+        entries = {number: entry for entry, number in vocabulary.items()}
+        if len(entries) < len(vocabulary):
+            raise ValueError("every token must have an id of its own")
         symbols = (entries.get(number, "") for number in range(max(entries) + 1))
         super().__init__([entry.translate(BYTE_OF_SYMBOL).encode("latin-1", "replace") for entry in symbols])
 

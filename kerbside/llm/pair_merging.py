@@ -29,6 +29,8 @@ class Merges:
     def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray, ranks: np.ndarray | None = None):
         ranks = np.arange(len(merged)) if ranks is None else ranks
         self._pairs, self._merged = pd.Index(_pair_keys(left, right)), merged
+        if not self._pairs.is_unique:
+            raise ValueError("a pair must have only one merge")
         # An absent pair is found at -1.
         self._rank_at = np.append(ranks, _NO_RANK).astype(np.uint32)
         made_until = pd.Series(ranks).groupby(merged).max()

@@ -101,8 +101,10 @@ def test_a_full_memo_forgets_but_still_answers(monkeypatch):
     "spoil",
     [
         lambda definition: definition["model"]["merges"].reverse(),
+        lambda definition: definition["model"]["merges"].append(definition["model"]["merges"][0]),
         lambda definition: definition["model"].update(dropout=0.1),
         lambda definition: definition["model"]["vocab"].update(ofĠthe=50257),
+        lambda definition: definition["model"]["vocab"].update(ofĠthe=50300),
         lambda definition: definition["added_tokens"][0].update(rstrip=True),
         lambda definition: definition.update(normalizer={"type": "Prepend", "prepend": "x"}),
         lambda definition: definition.update(pre_tokenizer={"type": "Whitespace"}),
