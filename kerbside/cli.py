@@ -90,6 +90,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--sweep", type=float, default=600, help="most seconds between looks for unannounced files; 0 for no looks"
         )
+    for sub in (collect, live_report, sweep):
+        sub.add_argument("--log-folder", help="keep the log of sweeps here, and write nothing where the polls land")
     collect.add_argument("--store", action="store_true", help="append reports to the location table")
     collect.add_argument("--publish", action="store_true", help="publish gzipped snapshots")
     collect.add_argument(
@@ -163,7 +165,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
     """Announce the XML files and bundles that no fetcher has announced, so that running jobs take them."""
-    print(sweep_poll_files(spark, options.polls, options.operators), "files announced")
+    print(sweep_poll_files(spark, options.polls, options.operators, log_folder=options.log_folder), "files announced")
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -189,12 +191,13 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> None:
 def _follow_polls(
     spark: SparkSession, options: argparse.Namespace, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
-    if options.format == "parquet":
-        start(of_feeds(inputs.stream_parquet(spark, options.polls, schemas.POLL), options.operators)).awaitTermination()
+    folder, feeds = options.polls, options.operators
+    if options.format == "parquet" and not options.log_folder:
+        start(of_feeds(inputs.stream_parquet(spark, folder, schemas.POLL), feeds)).awaitTermination()
     elif options.sweep:
-        follow_and_sweep(spark, options.polls, start, options.operators, options.pause, options.sweep)
+        follow_and_sweep(spark, folder, start, feeds, options.pause, options.sweep, options.log_folder)
     else:
-        start(stream_poll_files(spark, options.polls, options.operators)).awaitTermination()
+        start(stream_poll_files(spark, folder, feeds, options.log_folder)).awaitTermination()
 
 
 def _live_report(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -18,7 +18,7 @@ _BOTH_DELIVERIES = "(SELECT *, 0 AS delivery FROM bus_location UNION ALL SELECT
 
 
 def _streams(spark: SparkSession, data_dir: str) -> Inputs:
-    return Inputs(spark, data_dir, streaming=True)
+    return Inputs(spark, data_dir, streaming=True, log_folder=scratch_path(spark, "arrivals"))
 
 
 def _collect(spark: SparkSession, data_dir: str, **switches: bool) -> FeedCollector:

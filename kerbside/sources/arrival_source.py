@@ -14,13 +14,17 @@ import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from kerbside.sources.arrivals import LOADED_FILE, PAGE_ENTRIES, Arrivals, feed_of, is_followed, may_hold
+from kerbside.sources.bundles import BUNDLE_SUFFIX
 
 # The most bytes of entries for one task, which is a few hundred files.
 _TASK_ENTRY_BYTES = 12_000
 
 
 class ArrivalSource(DataSource):
-    """Its options are the folder's URL as ``location``, a JSON list of ``feeds``, and the ``tasks`` to aim at."""
+    """Its options are the folder's URL as ``location``, a JSON list of ``feeds``, and the ``tasks`` to aim at.
+
+    ``log_folder`` is the URL of the folder in which the job keeps the log of its own sweeps, if it has one.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -30,7 +34,8 @@ class ArrivalSource(DataSource):
         return LOADED_FILE
 
     def streamReader(self, schema) -> "ArrivalReader":
-        return ArrivalReader(self.options["location"], json.loads(self.options["feeds"]), int(self.options["tasks"]))
+        feeds, tasks = json.loads(self.options["feeds"]), int(self.options["tasks"])
+        return ArrivalReader(self.options["location"], feeds, tasks, self.options.get("log_folder"))
 
 
 @dataclass
@@ -43,8 +48,8 @@ class Entries(InputPartition):
 class ArrivalReader(DataSourceStreamReader):
     """Reads the announced files of some ``feeds``, or of all if none is named."""
 
-    def __init__(self, location: str, feeds: Collection[str], tasks: int):
-        self._arrivals, self._feeds, self._tasks = Arrivals(location), set(feeds), tasks
+    def __init__(self, location: str, feeds: Collection[str], tasks: int, log_folder: str | None = None):
+        self._arrivals, self._feeds, self._tasks = Arrivals(location, log_folder), set(feeds), tasks
 
     def initialOffset(self) -> dict:
         return {"entries": {}}
@@ -94,4 +99,12 @@ class ArrivalReader(DataSourceStreamReader):
             sizes = self._arrivals.entry_sizes(writer, probed[0], probed[-1])
             if len(sizes) != len(probed):
                 raise FileNotFoundError(f"the arrival log {writer} has lost entries; {read} of {last} had been read")
-            yield from ((range(number, number + probed.step), max(size, 1)) for number, size in sizes.items())
+            for number, size in sizes.items():
+                yield range(number, number + probed.step), self._weight(writer, number, size)
+
+    def _weight(self, writer: str, number: int, size: int) -> int:
+        """An entry's bytes stand for its work, except that a sweep gives each entry a whole task's worth of bundles."""
+        may_be_heavier = size < _TASK_ENTRY_BYTES and feed_of(f"{writer}/") is None
+        if may_be_heavier and any(path.endswith(BUNDLE_SUFFIX) for path in self._arrivals.paths_in(writer, number)):
+            return _TASK_ENTRY_BYTES
+        return max(size, 1)

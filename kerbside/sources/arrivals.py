@@ -7,6 +7,9 @@
 A writer numbers its entries from 1 without gaps and never changes one. So a number per writer says how far a reader
 has got, and what is new can be found without listing what is old. A feed's fetcher writes as ``feed=<code>``. Codes in
 folder names are percent-encoded, and so are the lines of an entry, which are relative to the landing folder.
+
+Sweeps announce a large bundle in slices, so that many tasks read it. A job that may not write to the landing folder
+keeps the log of its sweeps in a folder of its own.
 """
 
 import re
@@ -19,10 +22,11 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 
 from kerbside.functions.times import as_utc
-from kerbside.sources.bundles import BUNDLE_SUFFIX, pack_bundle, unpack_bundle
+from kerbside.sources.bundles import BUNDLE_SUFFIX, Slice, pack_bundle, unpack_bundle
 from kerbside.sources.folders import Folder, url_path
 
 SWEEPER = "sweeper"
+PRIVATE_SWEEPER = "private-sweeper"
 LOADED_FILE = "path STRING, feed STRING, modified BIGINT, payload BINARY"
 PAGE_ENTRIES = 1000
 
@@ -58,10 +62,14 @@ def poll_path(poll_id: int, feed: str, polled_at: datetime) -> str:
 
 
 class Arrivals:
-    """The files and logs of the landing folder at ``location``, a URL or a local path."""
+    """The files and logs of the landing folder at ``location``, a URL or a local path.
+
+    With a ``log_folder``, the log of the ``PRIVATE_SWEEPER`` that lies there counts too.
+    """
 
-    def __init__(self, location: str):
+    def __init__(self, location: str, log_folder: str | None = None):
         self.location, self.folder = location.rstrip("/"), Folder(location)
+        self._private_logs = {PRIVATE_SWEEPER: Folder(log_folder)} if log_folder else {}
         self._last_seen: dict[str, int] = {}
 
     def save_poll(self, poll_id: int, feed: str, polled_at: datetime, payload: bytes) -> None:
@@ -86,14 +94,14 @@ class Arrivals:
 
     def positions(self) -> dict[str, int]:
         """The ``last_entry`` of every writer."""
-        writers = sorted(item.name for item in self.folder.items(_LOGS) if item.is_folder)
+        writers = sorted({item.name for item in self.folder.items(_LOGS) if item.is_folder} | self._private_logs.keys())
         with ThreadPoolExecutor(_CONCURRENT_LOOKUPS) as pool:
             return dict(zip(writers, pool.map(self.last_entry, writers)))
 
     def last_entry(self, writer: str) -> int:
         """The number of a writer's newest entry, or 0. Once one is known, this takes one look per later entry."""
         number = self._last_seen.get(writer) or self._last_listed(writer)
-        while self.folder.item(entry_path(writer, number + 1)):
+        while self._home(writer).item(entry_path(writer, number + 1)):
             number += 1
         self._last_seen[writer] = number
         return number
@@ -106,21 +114,21 @@ class Arrivals:
     def entry_sizes(self, writer: str, first: int, last: int) -> dict[int, int]:
         """The bytes of each entry from ``first`` to ``last`` that exists, in order."""
         if last - first < _CONCURRENT_LOOKUPS:
-            items = {number: self.folder.item(entry_path(writer, number)) for number in range(first, last + 1)}
+            items = {number: self._home(writer).item(entry_path(writer, number)) for number in range(first, last + 1)}
             return {number: item.size for number, item in items.items() if item}
         pages = range(first // PAGE_ENTRIES, last // PAGE_ENTRIES + 1)
         return {number: size for page in pages for number, size in self._page(writer, page) if first <= number <= last}
 
     def paths_in(self, writer: str, number: int) -> list[str]:
         """The files that an entry announces."""
-        lines = self.folder.read(entry_path(writer, number)).decode(errors="replace").splitlines()
+        lines = self._home(writer).read(entry_path(writer, number)).decode(errors="replace").splitlines()
         return [url_path(unquote(line)) for line in lines if line]
 
     def load(self, paths: Iterable[str], feeds: Collection[str] = ()) -> Iterator[pa.RecordBatch]:
         """Files as ``LOADED_FILE`` rows, a few megabytes at a time. One that is not there has a null payload.
 
         A bundle appears as a folder that holds its polls of the ``feeds`` as XML files. If anything in it is not a
-        poll, it also appears once as a file without payload.
+        poll, it also appears as a file without payload, once for each slice that is affected.
         """
         rows, size = [], 0
         for row in (row for path in paths for row in self._rows(path, feeds)):
@@ -133,6 +141,7 @@ class Arrivals:
             yield pa.RecordBatch.from_pylist(rows, _LOADED_FILE)
 
     def _rows(self, path: str, feeds: Collection[str]) -> Iterator[dict]:
+        path, part = self._file_and_slice(path)
         file, item = {"path": path, "feed": feed_of(f"{self.location}/{path}")}, self.folder.item(path)
         if not item or item.is_folder:
             yield file
@@ -140,14 +149,24 @@ class Arrivals:
             yield file | {"modified": item.modified, "payload": self.folder.read(path)}
         else:
             is_sound = True
-            for poll in unpack_bundle(self.folder.read(path)):
-                is_sound &= poll is not None
-                if poll and (not feeds or poll["feed"] in feeds):
-                    name = "_".join(str(poll[part]) for part in ("poll_id", "polled_at") if poll[part] is not None)
-                    yield poll | {"path": f"{path}/{name}.xml", "modified": item.modified}
+            with self.folder.open(path) as content:
+                for poll in unpack_bundle(content, part, file["feed"]):
+                    is_sound &= poll is not None
+                    if poll and (not feeds or poll["feed"] in feeds):
+                        name = "_".join(str(poll[key]) for key in ("poll_id", "polled_at") if poll[key] is not None)
+                        yield poll | {"path": f"{path}/{name}.xml", "modified": item.modified}
             if not is_sound:
                 yield file
 
+    def _file_and_slice(self, path: str) -> tuple[str, Slice]:
+        """A real file may be named like a slice, but then what holds it is a folder."""
+        named = Slice.named_by(path)
+        bundle = named and self.folder.item(named[0])
+        return named if bundle and not bundle.is_folder else (path, Slice())
+
+    def _home(self, writer: str) -> Folder:
+        return self._private_logs.get(writer, self.folder)
+
     def _save(self, path: str, content: bytes) -> None:
         if self.folder.item(path):
             return
@@ -162,10 +181,10 @@ class Arrivals:
         return next((entries[-1][0] for entries in pages if entries), 0)
 
     def _pages(self, writer: str) -> list[int]:
-        return sorted(int(item.name) for item in self.folder.items(f"{_LOGS}/{writer}") if item.name.isdigit())
+        return sorted(int(item.name) for item in self._home(writer).items(f"{_LOGS}/{writer}") if item.name.isdigit())
 
     def _page(self, writer: str, page: int) -> list[tuple[int, int]]:
-        items = self.folder.items(f"{_LOGS}/{writer}/{page}")
+        items = self._home(writer).items(f"{_LOGS}/{writer}/{page}")
         return sorted((int(found[1]), item.size) for item in items if (found := re.fullmatch(r"(\d+)\.txt", item.name)))
 
 

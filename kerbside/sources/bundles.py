@@ -1,17 +1,40 @@
 """Bundles: many polls in one Parquet file, for fetchers that would otherwise leave thousands of small files a day."""
 
-from collections.abc import Iterable, Iterator, Mapping
+import io
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 BUNDLE_SUFFIX = ".parquet"
+# A slice is named like a file in its bundle: <bundle>/<number from 0>-of-<slices>.parquet.
+SLICE_PATH = r"^(.*\.parquet)/([0-9]+)-of-([1-9][0-9]*)\.parquet$"
 
 _COLUMNS = pa.schema(
     {"poll_id": pa.int64(), "feed": pa.string(), "polled_at": pa.timestamp("us", "UTC"), "payload": pa.large_binary()}
 )
 # Payloads compress very well and may have megabytes each, so only this many are inflated at once.
 _STEP_ROWS = 64
+_READ_BYTES = 4 << 20
+
+
+class Slice(NamedTuple):
+    """One of some runs of a bundle's row groups, which together hold each group once. By default, all of it."""
+
+    number: int = 0
+    of: int = 1
+
+    @classmethod
+    def named_by(cls, path: str) -> tuple[str, "Slice"] | None:
+        """The bundle and the slice of it, if ``path`` has the form of a slice's name."""
+        found = re.match(SLICE_PATH, path)
+        return (found[1], cls(int(found[2]), int(found[3]))) if found and int(found[2]) < int(found[3]) else None
+
+    def row_groups(self, count: int) -> range:
+        """Which of a bundle's ``count`` row groups belong to the slice. There may be none."""
+        return range(self.number * count // self.of, (self.number + 1) * count // self.of)
 
 
 def pack_bundle(polls: Iterable[Mapping]) -> bytes:
@@ -21,20 +44,33 @@ def pack_bundle(polls: Iterable[Mapping]) -> bytes:
     return content.getvalue().to_pybytes()
 
 
-def unpack_bundle(content: bytes) -> Iterator[dict | None]:
-    """The polls of a bundle, with ``polled_at`` in epoch microseconds. Other columns are ignored.
+def unpack_bundle(content: bytes | BinaryIO, part: Slice = Slice(), feed: str | None = None) -> Iterator[dict | None]:
+    """The polls of a bundle or a ``part`` of it, with ``polled_at`` in epoch microseconds. Other columns are ignored.
 
-    ``None`` stands for a row without an id or a feed, and for the unreadable rest of a damaged or foreign file.
+    A file is read page by page, so it may have any size. If it has no column for the feed, as in a table that is
+    partitioned by feed, its polls are of ``feed``. ``None`` stands for a row without an id or a feed, for the
+    unreadable rest of a damaged row group, and for a foreign file. A fault of the storage is raised instead, so that
+    the task is tried again.
     """
-    try:
-        file = pq.ParquetFile(pa.BufferReader(content), page_checksum_verification=True)
-        missing = file.metadata.num_rows
-        for batch in file.iter_batches(_STEP_ROWS, columns=_COLUMNS.names, use_threads=False):
-            yield from (None if poll["poll_id"] is None or poll["feed"] is None else poll for poll in _polls(batch))
-            missing -= len(batch)
-    # The content is in memory, so not even an OSError can be a passing fault of the storage.
-    except (pa.ArrowInvalid, NotImplementedError, OSError, KeyError, TypeError, UnicodeDecodeError):
-        missing = True
+    source = _WatchedFile(io.BytesIO(content) if isinstance(content, bytes) else content)
+
+    def read_file() -> Iterator[dict | None]:
+        file = pq.ParquetFile(source, buffer_size=_READ_BYTES, pre_buffer=False, page_checksum_verification=True)
+        sizes = [file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)]
+        if sum(sizes) != file.metadata.num_rows:
+            yield None
+        for group in part.row_groups(len(sizes)):
+            yield from source.until_damage(_read_group(file, group, sizes[group], feed))
+
+    return source.until_damage(read_file())
+
+
+def _read_group(file: pq.ParquetFile, group: int, missing: int, feed: str | None) -> Iterator[dict | None]:
+    for batch in file.iter_batches(_STEP_ROWS, [group], _COLUMNS.names, use_threads=False):
+        if "feed" not in batch.schema.names:
+            batch = batch.append_column("feed", pa.array([feed] * len(batch), pa.string()))
+        yield from (None if poll["poll_id"] is None or poll["feed"] is None else poll for poll in _polls(batch))
+        missing -= len(batch)
     if missing:
         yield None
 
@@ -43,3 +79,38 @@ def _polls(batch: pa.RecordBatch) -> list[dict]:
     # Only times may lose digits, which they do if they come in nanoseconds.
     columns = {field.name: batch[field.name].cast(field.type, safe=field.name != "polled_at") for field in _COLUMNS}
     return pa.record_batch(columns | {"polled_at": columns["polled_at"].cast(pa.int64())}).to_pylist()
+
+
+class _WatchedFile(io.RawIOBase):
+    """Remembers a fault of the storage, which the Parquet reader reports just as it reports damage."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._size, self._fault = file, file.seek(0, io.SEEK_END), None
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        # Damaged offsets can point anywhere, and the storage must not get the blame for refusing them.
+        if whence == io.SEEK_SET and not 0 <= offset <= self._size:
+            raise pa.ArrowInvalid("an offset lies outside the file")
+        return self._watched(self._file.seek, offset, whence)
+
+    def read(self, size: int) -> bytes:
+        return self._watched(self._file.read, min(size, self._size))
+
+    def until_damage(self, polls: Iterator[dict | None]) -> Iterator[dict | None]:
+        """``polls`` that are read from this file, ending with ``None`` where its content makes no sense."""
+        try:
+            yield from polls
+        except (pa.ArrowInvalid, NotImplementedError, OSError, KeyError, TypeError, UnicodeDecodeError):
+            if self._fault:
+                raise self._fault from None
+            yield None
+
+    def _watched(self, call: Callable, *arguments):
+        try:
+            return call(*arguments)
+        except OSError as fault:
+            self._fault = fault
+            raise

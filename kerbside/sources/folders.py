@@ -7,10 +7,11 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 # Hadoop's names for the file systems that PyArrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_SCHEMES = {"file", "hdfs", "s3", "gs", "abfs", "abfss", *_ARROW_SCHEMES}
 
 
 class Item(NamedTuple):
@@ -27,6 +28,11 @@ def url_path(path: str) -> str:
     return quote(os.fsencode(path), safe="/!$&'()*+,;=:@")
 
 
+def is_reachable(url: str) -> bool:
+    """Whether a ``Folder`` can stand for a URL. Some file systems exist only as plug-ins of the JVM."""
+    return url.partition(":")[0] in _SCHEMES
+
+
 class Folder:
     """A folder on a mounted file system, HDFS, S3, GCS or Azure. Paths and names below it are as ``url_path`` gives."""
 
@@ -53,6 +59,10 @@ class Folder:
         with self._fs.open_input_stream(self._locate(path), compression=None) as file:
             return file.read()
 
+    def open(self, path: str) -> NativeFile:
+        """A file to read at any offsets."""
+        return self._fs.open_input_file(self._locate(path))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._fs.create_dir(self._locate(path))

@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kerbside import schemas
 from kerbside.sources.files import Storage
-from kerbside.sources.landing import read_poll_files, stream_poll_files
+from kerbside.sources.folders import is_reachable
+from kerbside.sources.landing import read_poll_files, stream_poll_files, sweep_poll_files
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -32,13 +34,32 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def stream_poll_table(spark: SparkSession, path: str, log_folder: str) -> DataFrame:
+    """A stream of the polls that a read-only table of ``.parquet`` files holds now. Call it again to catch up later.
+
+    Executors list the table and enter its new files in a log in ``log_folder``, which the stream follows. A damaged
+    file stops it. A lone file needs no listing and is left to Spark's own file stream, and so is a table that only
+    the JVM can reach.
+    """
+    urls = [Storage(spark, folder).url(folder) for folder in (path, log_folder)]
+    if Storage(spark, path).is_file(path) or not all(map(is_reachable, urls)):
+        return stream_parquet(spark, path, schemas.POLL)
+    sweep_poll_files(spark, path, log_folder=log_folder)
+    poll_id = F.expr("coalesce(poll_id, raise_error(concat(path, ' is not a sound file of polls')))")
+    return stream_poll_files(spark, path, log_folder=log_folder).withColumn("poll_id", poll_id).drop("path")
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """The four input tables in a folder, each a file or folder ``<name>.parquet``."""
+    """The four input tables in a folder, each a file or folder ``<name>.parquet``.
+
+    With a ``log_folder``, the stream of a table of polls is a ``stream_poll_table``.
+    """
 
     spark: SparkSession
     folder: str
     streaming: bool = False
+    log_folder: str | None = None
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
@@ -49,6 +70,8 @@ class Inputs:
         """``feed_polls``: one row per fetch of a feed. A landing folder of that name stands in for an absent table."""
         landing, storage = f"{self.folder}/feed_polls", Storage(self.spark, self.folder)
         if storage.exists(self.path("feed_polls")) or not storage.exists(landing):
+            if self.streaming and self.log_folder:
+                return stream_poll_table(self.spark, self.path("feed_polls"), self.log_folder)
             return self._open("feed_polls", schemas.POLL)
         files = (stream_poll_files if self.streaming else read_poll_files)(self.spark, landing)
         return files.where("poll_id IS NOT NULL")

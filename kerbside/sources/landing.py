@@ -23,6 +23,7 @@ from kerbside.sources.arrival_source import ArrivalSource
 from kerbside.sources.arrivals import (
     LOADED_FILE,
     PAGE_ENTRIES,
+    PRIVATE_SWEEPER,
     SWEEPER,
     Arrivals,
     entry_path,
@@ -31,13 +32,15 @@ from kerbside.sources.arrivals import (
     may_hold,
     poll_path,
 )
-from kerbside.sources.bundles import BUNDLE_SUFFIX
+from kerbside.sources.bundles import BUNDLE_SUFFIX, SLICE_PATH
 from kerbside.sources.files import Storage
 from kerbside.sources.folders import Folder
 
 # How long a sweep leaves a fetcher that keeps a log to announce its own file.
 GRACE = timedelta(minutes=10)
 ENTRY_FILES = 250
+# A larger bundle is read in slices of about this size, as far as its row groups allow.
+SLICE_BYTES = 16 << 20
 
 _POLL_FILE_NAME = r"(?:^|/)(-?\d+)(?:_(-?\d{1,17}))?\.xml$"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -47,6 +50,7 @@ _TASK_BYTES = 64 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPENING_BYTES = 64 << 10
 _TASKS_PER_CORE = 4
+_MOST_ENTRIES_PER_CORE = 32
 
 
 def read_poll_files(spark: SparkSession, folder: str, feeds: Collection[str] = ()) -> DataFrame:
@@ -106,8 +110,9 @@ def load_poll_files(files: DataFrame, folder: str, feeds: Collection[str] = ())
     """``read_poll_files`` for those rows of a ``list_poll_files`` that are wanted.
 
     Files are dealt to tasks by their paths, so a feed that has most of them is read by as many tasks as any other.
+    So is a large bundle.
     """
-    spark = files.sparkSession
+    spark, files = files.sparkSession, _in_slices(files)
     location = Storage(spark, folder).url(folder)
     count, size = files.agg(F.count("*"), F.sum("size")).first()
     by_work = math.ceil(((size or 0) + count * _OPENING_BYTES) / _TASK_BYTES)
@@ -119,34 +124,45 @@ def load_poll_files(files: DataFrame, folder: str, feeds: Collection[str] = ())
     return _as_polls(files.select("path").repartition(tasks, "path").mapInArrow(load, LOADED_FILE), location)
 
 
-def stream_poll_files(spark: SparkSession, folder: str, feeds: Collection[str] = ()) -> DataFrame:
+def stream_poll_files(
+    spark: SparkSession, folder: str, feeds: Collection[str] = (), log_folder: str | None = None
+) -> DataFrame:
     """``read_poll_files`` as a stream. A file arrives when it is announced, however old its name or time.
 
     A file that is announced but absent is a poll with a null payload. Files that nobody announces wait for a
-    ``sweep_poll_files``.
+    ``sweep_poll_files``, whose ``log_folder`` the stream must be given too.
     """
     spark.dataSource.register(ArrivalSource)
     # Otherwise a run that is to catch up would end after one batch, even if that only repeats an unfinished one.
     spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
     location, tasks = _existing(spark, folder), spark.sparkContext.defaultParallelism
-    source = spark.readStream.format(ArrivalSource.name())
+    source = spark.readStream.format(ArrivalSource.name()).option("log_folder", _url(spark, log_folder) or "")
     return _as_polls(source.load(location=location, feeds=json.dumps(list(feeds)), tasks=tasks), location)
 
 
-def sweep_poll_files(spark: SparkSession, folder: str, feeds: Collection[str] = (), grace: timedelta = GRACE) -> int:
-    """Announce, in the order of their ids, the files that no log names. Returns their number.
+def sweep_poll_files(
+    spark: SparkSession,
+    folder: str,
+    feeds: Collection[str] = (),
+    grace: timedelta = GRACE,
+    log_folder: str | None = None,
+) -> int:
+    """Announce, in the order of their ids, the files that no log names. Returns their number, counting each slice.
 
     This serves fetchers that keep no log, files copied in by hand, and a fetcher that stopped halfway. In a feed that
     has a log of its own, files younger than ``grace`` are left to its fetcher. A sweep lists all the files and reads
     all the logs, so run it far less often than the stream's trigger. It can be stopped or repeated at any point.
+
+    With a ``log_folder`` the sweep's log is kept there and nothing is written to ``folder``, which may thus belong to
+    somebody else, as a Parquet table of polls often does.
     """
     files = list_poll_files(spark, folder, feeds)
     # Taken after the listing, so that the log of a fetcher whose first file was listed cannot be missed.
-    positions = Arrivals(Storage(spark, folder).url(folder)).positions()
+    positions = Arrivals(_url(spark, folder), _url(spark, log_folder)).positions()
     has_log = F.col("feed").isin([code for writer in positions if (code := feed_of(f"{writer}/")) is not None])
     in_hand = (has_log & (F.col("modified") > F.current_timestamp() - F.lit(grace))).eqNullSafe(True)
     followed = {writer: last for writer, last in positions.items() if may_hold(writer, feeds)}
-    return _announce(files.where(~in_hand), folder, followed)
+    return _announce(files.where(~in_hand), folder, followed, log_folder)
 
 
 def write_poll_files(polls: DataFrame, folder: str) -> int:
@@ -167,38 +183,72 @@ def write_poll_files(polls: DataFrame, folder: str) -> int:
 
     Folder(location).make_folder("")
     saved = materialise(polls.select(*POLL.names).mapInArrow(save, "poll_id BIGINT, path STRING"))
-    return _announce(saved.distinct(), folder, Arrivals(location).positions())
+    return _announce(saved.distinct().withColumn("size", F.lit(0)), folder, Arrivals(location).positions())
 
 
-def _announce(files: DataFrame, folder: str, positions: dict[str, int]) -> int:
-    """Add to the sweeper's log those ``files`` that the logs do not name up to their ``positions``."""
-    storage, announced = Storage(files.sparkSession, folder), _announced(files.sparkSession, folder, positions)
-    unnamed = files.select("poll_id", "path").join(announced, "path", "left_anti")
-    new, found = materialise_and_measure(unnamed, files="count(*)")
+def _announce(files: DataFrame, folder: str, positions: dict[str, int], log_folder: str | None = None) -> int:
+    """Add to the sweeper's log those ``files`` or slices that the logs do not name up to their ``positions``."""
+    spark, (home, writer) = files.sparkSession, (log_folder, PRIVATE_SWEEPER) if log_folder else (folder, SWEEPER)
+    storage, announced = Storage(spark, home), _announced(spark, folder, positions, log_folder)
+    bundle_size = F.when(is_bundle(), F.col("size"))
+    figures = {"files": "count(*)", "bundles": F.count(bundle_size), "largest": F.max(bundle_size)}
+    new, found = materialise_and_measure(_unannounced(files, announced), **figures)
     if not found["files"]:
         return 0
-    with storage.temporary_folder(f"{folder}/_staging") as staging:
-        in_order = new.orderBy("poll_id", "path").select("path")
-        in_order.write.mode("append").option("maxRecordsPerFile", ENTRY_FILES).text(staging, compression="none")
-        for number, part in enumerate(storage.parts(staging), positions.get(SWEEPER, 0) + 1):
-            entry = f"{folder}/{entry_path(SWEEPER, number)}"
+    kinds = [(new.where(~is_bundle()), ENTRY_FILES)] if found["files"] > found["bundles"] else []
+    if found["bundles"]:
+        kinds.insert(0, (new.where(is_bundle()), _bundles_per_entry(spark, found["bundles"], found["largest"])))
+    with storage.temporary_folder(f"{home}/_staging") as staging:
+        parts = []
+        for kind, (rows, per_entry) in enumerate(kinds):
+            in_order = rows.orderBy("poll_id", "path").select("path")
+            in_order.write.option("maxRecordsPerFile", per_entry).text(f"{staging}/{kind}", compression="none")
+            parts += storage.parts(f"{staging}/{kind}")
+        for number, part in enumerate(parts, positions.get(writer, 0) + 1):
+            entry = f"{home}/{entry_path(writer, number)}"
             try:
                 storage.move(part, entry)
             except Py4JJavaError:
                 if not storage.exists(entry):
                     raise
                 # Another job has taken the number, and may have announced any of the same files.
-                _announce(new, folder, Arrivals(storage.url(folder)).positions())
+                _announce(files, folder, Arrivals(_url(spark, folder), _url(spark, log_folder)).positions(), log_folder)
                 break
     return found["files"]
 
 
-def _announced(spark: SparkSession, folder: str, positions: dict[str, int]) -> DataFrame:
+def _bundles_per_entry(spark: SparkSession, count: int, largest: int) -> int:
+    """About a slice's worth, but so that every core gets an entry and a long backlog does not get too many."""
+    per_core = count / spark.sparkContext.defaultParallelism
+    return math.ceil(min(max(SLICE_BYTES // (largest + _OPENING_BYTES), per_core / _MOST_ENTRIES_PER_CORE), per_core))
+
+
+def _unannounced(files: DataFrame, announced: DataFrame) -> DataFrame:
+    """The files and slices that are not ``announced``. A sweep that was stopped may have named only some slices."""
+    # A real file may be named like a slice, so such a name counts both for itself and for its bundle.
+    bundle = F.nullif(F.regexp_extract("path", SLICE_PATH, 1), F.lit(""))
+    names = announced.select(F.col("path").alias("name"), F.explode(F.array_compact(F.array("path", bundle))))
+    by_file = names.toDF("name", "path").groupBy("path").agg(F.collect_set("name").alias("names"))
+    # Spark would take the size of the list of a log's pages for that of their content, and broadcast it.
+    known = files.select("poll_id", "path", "size").join(by_file.hint("merge"), "path", "left")
+    is_new = "names IS NULL OR NOT array_contains(names, path)"
+    return _in_slices(known.where(is_new)).where(is_new).drop("names")
+
+
+def _in_slices(files: DataFrame) -> DataFrame:
+    """Put the ``path`` and ``size`` of its slices in place of each large bundle."""
+    counted = files.withColumn("slices", F.when(is_bundle(), F.ceil(F.col("size") / SLICE_BYTES)).otherwise(1))
+    names = f"transform(sequence(0, slices - 1), n -> concat(path, '/', n, '-of-', slices, '{BUNDLE_SUFFIX}'))"
+    sliced = counted.withColumn("path", F.expr(f"explode(if(slices > 1, {names}, array(path)))"))
+    return sliced.withColumn("size", F.expr("size DIV greatest(slices, 1)")).drop("slices")
+
+
+def _announced(spark: SparkSession, folder: str, positions: dict[str, int], log_folder: str | None = None) -> DataFrame:
     """The ``path`` of every file that the logs name up to their ``positions``. A task reads whole pages of them."""
-    location = Storage(spark, folder).url(folder)
+    location, log_location = _url(spark, folder), _url(spark, log_folder)
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrivals = Arrivals(location)
+        arrivals = Arrivals(location, log_location)
         for page in (page for batch in batches for page in batch.to_pylist()):
             numbers = arrivals.entry_sizes(**page)
             paths = [path for number in numbers for path in arrivals.paths_in(page["writer"], number)]
@@ -210,8 +260,7 @@ def _announced(spark: SparkSession, folder: str, positions: dict[str, int]) -> D
     pages = firsts.withColumn("last", F.expr(f"least(last, first + {PAGE_ENTRIES - 1})"))
     count = sum(last // PAGE_ENTRIES + 1 for last in positions.values())
     tasks = max(min(count, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism), 1)
-    # Spark would take the size of the list of pages for that of their content, and broadcast it.
-    return pages.repartition(tasks, "writer", "first").mapInArrow(read_pages, "path STRING").hint("merge")
+    return pages.repartition(tasks, "writer", "first").mapInArrow(read_pages, "path STRING")
 
 
 def _children(location: str, parents: Iterator[str], feeds: set[str], days: set[str]) -> Iterator[tuple]:
@@ -232,6 +281,10 @@ def _values(batches: Iterator[pa.RecordBatch], column: str) -> Iterator:
     return (value for batch in batches for value in batch[column].to_pylist())
 
 
+def _url(spark: SparkSession, folder: str | None) -> str | None:
+    return folder and Storage(spark, folder).url(folder)
+
+
 def _existing(spark: SparkSession, folder: str) -> str:
     storage = Storage(spark, folder)
     if not storage.exists(folder) or storage.is_file(folder):

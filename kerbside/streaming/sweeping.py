@@ -19,21 +19,22 @@ def follow_and_sweep(
     feeds: Collection[str] = (),
     least_seconds: float = 6,
     most_seconds: float = 600,
+    log_folder: str | None = None,
 ) -> None:
     """``start`` a job on the stream of polls and wait until it ends, sweeping for unannounced files meanwhile.
 
     The wait doubles after every sweep that finds nothing. So a fetcher that keeps no log is served at its own pace,
-    and where all keep one, the folder is rarely listed.
+    and where all keep one, the folder is rarely listed. Given a ``log_folder``, nothing is written to ``folder``.
     """
 
     def sweep() -> int:
         with scratch_scope(spark):
-            count = sweep_poll_files(spark, folder, feeds)
+            count = sweep_poll_files(spark, folder, feeds, log_folder=log_folder)
         log.info("announced %d files in %s", count, folder)
         return count
 
     sweep()
-    query, wait = start(stream_poll_files(spark, folder, feeds)), least_seconds
+    query, wait = start(stream_poll_files(spark, folder, feeds, log_folder)), least_seconds
     try:
         while not query.awaitTermination(wait := min(max(wait, 1), most_seconds)):
             wait = least_seconds if sweep() else 2 * wait
