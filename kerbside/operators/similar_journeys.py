@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.times import utc_date
 from kerbside.operators.routes import journey_cells
+from kerbside.scale.joins import look_up
 from kerbside.scale.scratch import materialise
 from kerbside.scale.similarity import candidate_pairs, likely_pairs, measure_pairs, prefixes, rarest_first
 from kerbside.schemas import DEPARTURE, JOURNEY
@@ -26,7 +27,7 @@ def similar_journeys(
     earliest = F.expr(f"min(struct(departs AS day, {JOURNEY} AS id)) AS earliest")
     paths = materialise(journeys.groupBy("tokens").agg(earliest).select("earliest.*", "tokens"))
 
-    quick = materialise(_best(measure_pairs(_likely_earlier_paths(paths), paths)))
+    quick = materialise(_best(measure_pairs(likely_pairs(paths, "day").where("is_lower"), paths)))
     better = measure_pairs(_possible_improvements(paths, quick, found_from, tolerance), paths)
     matches = _best(quick.union(better.select(*quick.columns))).withColumnRenamed("id_a", "id")
 
@@ -38,19 +39,14 @@ def similar_journeys(
     return matched.where(F.col("similarity") >= reported_from)
 
 
-def _likely_earlier_paths(paths: DataFrame) -> DataFrame:
-    days = paths.select("id", "day")
-    dated = likely_pairs(paths, "day").join(days.toDF("id_a", "day_a"), "id_a").join(days.toDF("id_b", "day_b"), "id_b")
-    return dated.where("day_b < day_a")
-
-
 def _possible_improvements(paths: DataFrame, quick: DataFrame, found_from: float, tolerance: float) -> DataFrame:
     """An exact search for matches that beat the ``quick`` ones by more than the tolerance.
 
     The higher the similarity that a path still needs, the fewer of its cells it has to try. Most paths
     need more than any other path could give, which is all their own cells and one more.
     """
-    ranked = rarest_first(paths).join(paths.select("id", "day"), "id")
+    cells = rarest_first(paths)
+    ranked = cells.join(paths.select("id", "day"), "id")
     needed = F.greatest(F.col("similarity") + tolerance, F.lit(found_from))
     seekers = (
         ranked.join(quick.selectExpr("id_a AS id", "similarity"), "id", "left")
@@ -59,7 +55,7 @@ def _possible_improvements(paths: DataFrame, quick: DataFrame, found_from: float
     )
     offers = prefixes(ranked, found_from)
     first_offers = offers.groupBy("token").agg(F.min("day").alias("first_offered"))
-    hopeful = prefixes(seekers, F.col("needed")).join(first_offers, "token").where("first_offered < day")
+    hopeful = look_up(prefixes(seekers, F.col("needed")), first_offers, "token", cells).where("first_offered < day")
     return candidate_pairs(hopeful, offers, F.col("needed_a"), "day_b < day_a")
 
 

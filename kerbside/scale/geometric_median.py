@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.scale.frames import named, union_all
 from kerbside.scale.grouped import Grouped
+from kerbside.scale.joins import CommonKeys
 from kerbside.scale.scratch import materialise
 
 _MAX_STEPS = 200
@@ -68,12 +69,13 @@ def _solve_in_rows(points: DataFrame, keys: Sequence[str], tolerance: float) ->
 
 
 def _solve_in_passes(points: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:
-    """For larger groups: one distributed aggregation of the gradient per step."""
+    """For larger groups: one distributed aggregation of the gradient per step, in which the ellipse goes to them."""
     gradient = f"named_struct('x', avg({_pull('x', '')}), 'y', avg({_pull('y', '')}))"
-    ellipses = materialise(points.groupBy(*keys).agg(F.expr(f"{_FIRST_ELLIPSE} AS e")))
+    first = materialise(points.groupBy(*keys).agg(*named({"e": _FIRST_ELLIPSE, "_rows": "count(*)"})))
+    common, ellipses = CommonKeys.counted(first, keys, "_rows"), first.drop("_rows")
     for _ in range(_MAX_STEPS):
         if ellipses.where("NOT e.settled").isEmpty():
             break
-        pulled = points.join(ellipses, list(keys)).groupBy(*keys).agg(*named({"e": "any_value(e)", "g": gradient}))
+        pulled = common.join(points, ellipses).groupBy(*keys).agg(*named({"e": "any_value(e)", "g": gradient}))
         ellipses = materialise(pulled.selectExpr(*keys, f"{_next_ellipse(tolerance)} AS e"))
     return ellipses

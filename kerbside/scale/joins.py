@@ -1,11 +1,13 @@
 """Equi-joins whose work is not piled on a popular key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.scale.grouped import oversized_groups
+from kerbside.scale.frames import named
+from kerbside.scale.grouped import fits_one_task, max_group_rows, oversized_groups
 from kerbside.scale.scratch import materialise
 
 BLOCK_ROWS = 2_000
@@ -14,20 +16,61 @@ CROWD_ROWS = 50
 BROADCAST_KEYS = 2_000
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Left join to a ``lookup`` of any size that has at most one short row per ``key``.
+@dataclass(frozen=True)
+class CommonKeys:
+    """The ``hashes`` of the values of ``keys`` that have more rows than one task should get.
 
-    The rows of an oversized key stay where they are and its lookup row comes to them, so unlike salting this also
-    works for rows that nothing tells apart. Only the ``BROADCAST_KEYS`` largest keys are served that way, which bounds
-    the broadcast; all others are shuffled. ``sized_like`` gives cheaper rows whose keys are at least as common.
+    Only the ``BROADCAST_KEYS`` largest are listed, so no other value has more than that fraction of the rows.
     """
-    common = oversized_groups(rows if sized_like is None else sized_like, [key], BROADCAST_KEYS)
-    if not common:
-        return rows.join(lookup, key, "left")
-    # Equal numbers of different widths would not hash alike.
-    lookup, is_common = materialise(lookup), F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)).isin(common)
-    in_place = rows.where(is_common).join(F.broadcast(lookup.where(is_common)), key, "left")
-    return rows.where(~is_common).join(lookup, key, "left").union(in_place)
+
+    keys: list[str]
+    hashes: list[int]
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> "CommonKeys":
+        """From a sample of ``rows``, which are read once more for it."""
+        return cls(list(keys), oversized_groups(rows, keys, BROADCAST_KEYS))
+
+    @classmethod
+    def counted(cls, groups: DataFrame, keys: Sequence[str], size: str) -> "CommonKeys":
+        """From one row per group that has the group's number of rows in the column ``size``."""
+        largest = groups.where(F.col(size) > max_group_rows(groups.sparkSession)).orderBy(F.desc(size))
+        return cls(list(keys), [row[0] for row in largest.select(F.xxhash64(*keys)).take(BROADCAST_KEYS)])
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The inner or left join to a ``lookup`` of any size that has at most one short row per value of the keys.
+
+        The rows of a common key stay where they are and its lookup row is broadcast to them, so unlike salting this
+        also works for rows that nothing tells apart. All others are shuffled. Both sides are read once for each way.
+        """
+        if how not in ("inner", "left"):
+            raise ValueError(f"a {how} join cannot be split")
+        if not self.hashes:
+            return rows.join(lookup, self.keys, how)
+        # Equal numbers of different widths would not hash alike.
+        is_common = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in self.keys]).isin(self.hashes)
+        in_place = rows.where(is_common).join(F.broadcast(lookup.where(is_common)), self.keys, how)
+        return rows.where(~is_common).join(lookup, self.keys, how).union(in_place)
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], sized_like: DataFrame | None = None
+) -> DataFrame:
+    """The left ``CommonKeys.join``. ``sized_like`` gives cheaper rows whose keys are at least as common."""
+    common = CommonKeys.sampled(rows if sized_like is None else sized_like, [keys] if isinstance(keys, str) else keys)
+    return common.join(rows, materialise(lookup) if common.hashes else lookup, "left")
+
+
+def with_group_measures(rows: DataFrame, keys: Sequence[str], **measures: Column | str) -> DataFrame:
+    """Add to each row some short aggregates of its group. Rows with a null key belong to none and are dropped.
+
+    Unlike a window, or a plain join to the aggregates, this never brings an oversized group into one task.
+    """
+    groups = rows.groupBy(*keys).agg(*named(measures | {"_rows": "count(*)"}))
+    if fits_one_task(rows):
+        return rows.join(groups.drop("_rows"), list(keys))
+    groups = materialise(groups)
+    return CommonKeys.counted(groups, keys, "_rows").join(rows, groups.drop("_rows"))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
@@ -53,11 +96,17 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], identi
 
 def _join_in_blocks(left: DataFrame, right: DataFrame, keys: list[str], identity: str, popular: DataFrame) -> DataFrame:
     """``popular`` holds the keys to split, each with its number of blocks."""
-    if popular.isEmpty():
+    count = len(popular.select(F.lit(0)).take(BROADCAST_KEYS + 1))
+    if not count:
         return left.join(right, keys)
     popular, blocks = popular.toDF(*keys, "_blocks"), F.coalesce("_blocks", F.lit(1))
-    dealt = left.join(popular, keys, "left").withColumn("_block", F.pmod(F.xxhash64(identity), blocks))
-    copied = right.join(popular, keys, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+
+    def with_blocks(rows: DataFrame) -> DataFrame:
+        # Shuffling by the key to learn its number of blocks would pile it up before it is split.
+        return look_up(rows, popular, keys) if count > BROADCAST_KEYS else rows.join(F.broadcast(popular), keys, "left")
+
+    dealt = with_blocks(left).withColumn("_block", F.pmod(F.xxhash64(identity), blocks))
+    copied = with_blocks(right).withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     # A fixed number of tasks keeps Spark from merging the blocks again because they hold few bytes.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = dealt.drop("_blocks").repartition(tasks, *keys, "_block")

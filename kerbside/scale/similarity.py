@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from kerbside.scale.frames import named
 from kerbside.scale.graphs import connected_components
-from kerbside.scale.joins import salted_join
+from kerbside.scale.grouped import fits_one_task
+from kerbside.scale.joins import CommonKeys, salted_join, with_group_measures
 from kerbside.scale.scratch import materialise
 
 # Keeps a bound such as 0.7 * 10 from landing just above the whole number that it should be.
@@ -29,6 +30,7 @@ def likely_pairs(sets: DataFrame, lowest: str, scope: Sequence[str] = ()) -> Dat
     """Pair each set ``id_a`` with ``id_b``, the set with the ``lowest`` value, in each of its buckets.
 
     Sets share a bucket if they agree in a MinHash band, or are equal once each has lost at most one token.
+    ``is_lower`` is false where the two values tie.
     """
     whole = "aggregate(tokens, 0L, (so_far, token) -> so_far ^ xxhash64(token))"
     min_hash = "array_min(transform(tokens, token -> xxhash64(token, band, seed)))"
@@ -36,8 +38,8 @@ def likely_pairs(sets: DataFrame, lowest: str, scope: Sequence[str] = ()) -> Dat
     buckets = f"concat({bands}, array(whole), transform(tokens, token -> whole ^ xxhash64(token)))"
     hashed = sets.withColumn("whole", F.expr(whole))
     members = hashed.selectExpr("id", *scope, f"{lowest} AS rank", f"explode_outer({buckets}) AS bucket")
-    leaders = members.groupBy("bucket", *scope).agg(F.expr("min(struct(rank, id)).id AS id_b"))
-    return members.join(leaders, ["bucket", *scope]).where("id != id_b").selectExpr("id AS id_a", "id_b").distinct()
+    led = with_group_measures(members, ["bucket", *scope], leader="min(struct(rank, id))").where("id != leader.id")
+    return led.selectExpr("id AS id_a", "leader.id AS id_b", "leader.rank < rank AS is_lower").distinct()
 
 
 def rarest_first(sets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +48,7 @@ def rarest_first(sets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     The rows also carry the set's ``size`` and its ``bits``, of which each token flips one.
     """
     members = sets.select("id", *scope, F.explode("tokens").alias("token"))
-    counted = members.join(members.groupBy(*scope, "token").count(), [*scope, "token"])
+    counted = with_group_measures(members, [*scope, "token"], count="count(*)")
     per_set = {
         "size": "count(*)",
         "bits": "bit_xor(shiftleft(1L, hash(token) & 63))",
@@ -82,12 +84,18 @@ def _suffixed(rows: DataFrame, suffix: str, keys: Sequence[str] = ()) -> DataFra
 
 
 def measure_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``size_a``, ``size_b``, the number ``shared`` and the exact ``similarity`` to pairs of set ids."""
+    """Add ``size_a``, ``size_b``, the number ``shared`` and the exact ``similarity`` to pairs of set ids.
+
+    One set, such as the leader of a huge bucket, may be in a large share of the pairs, which are then spread out.
+    """
     sized = sets.selectExpr("id", "tokens", "size(tokens) AS size")
+    a, b = _suffixed(sized, "a"), _suffixed(sized, "b")
+    if fits_one_task(sets):
+        met = pairs.join(a, "id_a").join(b, "id_b")
+    else:
+        met = salted_join(salted_join(materialise(pairs), a, ["id_a"], "id_b"), b, ["id_b"], "id_a")
     return (
-        pairs.join(_suffixed(sized, "a"), "id_a")
-        .join(_suffixed(sized, "b"), "id_b")
-        .withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b")))
+        met.withColumn("shared", F.size(F.array_intersect("tokens_a", "tokens_b")))
         .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
         .drop("tokens_a", "tokens_b")
     )
@@ -130,7 +138,8 @@ def _pairs_across_parts(entries: DataFrame, threshold: float, scope: Sequence[st
     """Candidates from different parts. Under each token the largest part only waits to be found by the others."""
     keys = ["token", *scope]
     shares = entries.groupBy(*keys, "part").count()
-    largest = shares.groupBy(*keys).agg(*named({"largest": "max(struct(count, part)).part", "parts": "count(*)"}))
-    contested = entries.join(largest.where("parts > 1"), keys)
+    per_token = {"largest": "max(struct(count, part)).part", "parts": "count(*)", "entries": "sum(count)"}
+    tokens = materialise(shares.groupBy(*keys).agg(*named(per_token)).where("parts > 1"))
+    contested = CommonKeys.counted(tokens, keys, "entries").join(entries, tokens)
     contested = materialise(contested.selectExpr(*entries.columns, "part = largest AS waits"))
     return candidate_pairs(contested.where("NOT waits"), contested, threshold, "waits_b OR part_a < part_b", scope)

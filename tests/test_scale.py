@@ -12,7 +12,7 @@ from kerbside.scale import joins, scans
 from kerbside.scale.geometric_median import geometric_medians
 from kerbside.scale.graphs import connected_components, extend_paths, shortest_paths
 from kerbside.scale.grouped import MAX_GROUP_ROWS_SETTING, PIECE, Grouped, Quantile, cut_into_pieces, median
-from kerbside.scale.similarity import similar_pairs, similarity_clusters
+from kerbside.scale.similarity import likely_pairs, measure_pairs, similar_pairs, similarity_clusters
 from tests.brute_force import components, least_costs, least_mean_distance, similarity
 from tests.comparing import assert_same_rows
 
@@ -102,6 +102,33 @@ def test_looking_up_a_common_key_floods_no_task(spark, shuffled_joins, monkeypat
     assert largest_task(found) < 6000 and largest_task(plain) > 12_000
 
 
+def test_group_measures_equal_a_window_and_flood_no_task(spark, shuffled_joins):
+    rows = spark.range(24_000).selectExpr("id", "nullif(id % 2 * id % 99, 7) AS key", "string(id % 2) AS kind")
+    found = joins.with_group_measures(rows, ["key", "kind"], first="min(id)", size="count(*)")
+    windows = [f"{measure} OVER (PARTITION BY key, kind)" for measure in ("min(id)", "count(*)")]
+    assert_same_rows(found, rows.dropna().selectExpr("key", "kind", "id", *windows).toDF(*found.columns))
+    assert largest_task(found) < 6000
+
+
+@pytest.mark.parametrize("broadcast_keys", [1, 10])
+def test_a_salted_join_is_whole_however_many_keys_are_popular(spark, shuffled_joins, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 100)
+    left = spark.range(12_000).selectExpr("id AS a", "if(id % 2 = 0, 0, id % 5) AS key")
+    right = spark.range(8).selectExpr("id AS b", "id % 4 AS key")
+    assert_same_rows(joins.salted_join(left, right, ["key"], "a"), left.join(right, "key"))
+
+
+def test_the_followers_of_one_leader_are_measured_by_many_tasks(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 100)
+    sets = spark.range(6000).selectExpr("id", "array(-1L, -2L, -3L, id) AS tokens", "id DIV 2 AS day")
+    measured = measure_pairs(likely_pairs(sets, "day").where("id_b = 0"), sets)
+    assert_same_rows(
+        measured.select("id_a", "id_b", "is_lower", "similarity"), [(n, 0, n > 1, 0.6) for n in range(1, 6000)]
+    )
+    assert largest_task(measured) < 3000
+
+
 def test_naming_a_huge_component_floods_no_task(spark, shuffled_joins):
     nodes = spark.range(24_000).selectExpr("if(id % 2 = 0, 5, id) AS node")
     named = connected_components(nodes, spark.createDataFrame([(5, 3)], "a LONG, b LONG"))
@@ -165,14 +192,14 @@ def pairs_from(token_sets, threshold: float) -> list[tuple[int, int]]:
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.7])
-def test_no_similar_pair_is_missed(spark, token_sets, threshold):
+def test_no_similar_pair_is_missed(spark, token_sets, threshold, any_task_size):
     found = similar_pairs(as_frame(spark, token_sets), threshold).selectExpr(
         "least(id_a, id_b)", "greatest(id_a, id_b)"
     )
     assert_same_rows(found, pairs_from(token_sets, threshold))
 
 
-def test_clusters_equal_the_components_of_all_similar_pairs(spark, token_sets):
+def test_clusters_equal_the_components_of_all_similar_pairs(spark, token_sets, any_task_size):
     expected = components(range(len(token_sets)), pairs_from(token_sets, 0.7))
     assert_same_rows(similarity_clusters(as_frame(spark, token_sets), 0.7).select("id", "cluster"), expected.items())
 
