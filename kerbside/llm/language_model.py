@@ -5,20 +5,21 @@ belongs to a symbol for its spelling. Within a symbol, a word's probability foll
 share is left for unseen words, so the probabilities of all words add up to one.
 
 Counts cover the whole training corpus and stay in a table. Tasks hold only the counts of common words, whose number
-has a fixed bound; rare words get theirs from a join. Words are identified by 64-bit hashes.
+has a fixed bound; rare words get theirs from a join. A word that was rare in training but floods the scored texts is
+treated as common for them, so it cannot skew that join. Words are identified by 64-bit hashes.
 """
 
 import math
 import string
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import (
@@ -35,6 +36,8 @@ from kerbside.llm.frames import (
 )
 from kerbside.llm.log_bilinear import BOUNDARY, LogBilinear, trigrams
 from kerbside.llm.words import Words, scramble
+from kerbside.scale.grouped import fits_one_task, max_group_rows
+from kerbside.scale.joins import BROADCAST_KEYS
 
 _END_TOKEN = 0
 _LEARNING_RATE = 0.15
@@ -42,7 +45,7 @@ _TOKENS_PER_COUNT = 2_000_000
 _FINAL_PUNCTUATION = np.array([byte if chr(byte) in string.punctuation else 0 for byte in range(256)], np.uint64)
 # Copies of the network are added up as whole multiples of these fractions, so that the order does not matter.
 _UNITS = {"parameter": 2.0**-24, "square": 2.0**-8}
-_SUMS = "n_tokens long, n_rare long, log_counts double, log_symbols double"
+_SUMS = "n_tokens long, n_rare long, n_common_known long, log_counts double, log_symbols double"
 
 
 @dataclass(frozen=True)
@@ -88,16 +91,26 @@ class Tokens:
 
 @dataclass(frozen=True)
 class CommonWords:
-    """Tokens and their counts: the end token, then words by falling count. The first have their place as symbol."""
+    """Tokens and their counts: the end token, then words by falling count. The first have their place as symbol.
+
+    The last ones may be ``guests``, which are here only for their counts and keep the symbols of their spellings.
+    """
 
     tokens: pd.Index
     counts: np.ndarray
     sizes: Symbols
+    guests: int = 0
+
+    def with_guests(self, counts: dict[int, int]) -> "CommonWords":
+        """These words and some others, given with their counts."""
+        tokens, known = np.append(self.tokens, list(counts)), np.append(self.counts, list(counts.values()))
+        return replace(self, tokens=pd.Index(tokens), counts=known, guests=self.guests + len(counts))
 
     def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """The place of each token here, -1 if it is rare, and its symbol."""
         places = self.tokens.get_indexer(tokens.hashes)
-        return places, np.where((places >= 0) & (places < self.sizes.words), places, tokens.spellings)
+        own_symbols = min(self.sizes.words, len(self.tokens) - self.guests)
+        return places, np.where((places >= 0) & (places < own_symbols), places, tokens.spellings)
 
 
 @dataclass(frozen=True)
@@ -119,31 +132,47 @@ class LanguageModel:
         Texts of any length are read whole, no rows give no rows, and added columns replace any of the same name.
         """
         work = carry(docs, doc_id="long", text="string").withColumn("row", row_key())
-        rare_tokens = text_function(partial(_rare_tokens, self.common), "array<long>")
-        looked_up = work.select("row", F.explode(rare_tokens("text")).alias("token")).join(
-            self.rare.hint("shuffle_hash"), "token", "left"
-        )
+        common = self._common_in(typed(docs, text="string"))
+        looked_up = work.select("row", _each_rare_token(common)).join(self.rare.hint("shuffle_hash"), "token", "left")
         # Unlike sums, means stay the same if a row is repeated.
         means = looked_up.groupBy("row").agg(
             F.expr("avg(log10(coalesce(count, 0) + 1)) AS rare_log_count"),
             F.expr("avg(nvl2(count, 1, 0)) AS rare_known"),
         )
-        sums = partial(_sums, self.network, self.network.log_normalisers(), self.common, self.shares)
+        sums = partial(_sums, self.network, self.network.log_normalisers(), common, self.shares)
         summed = work.withColumn("sums", once(text_function(sums, _SUMS)("text"))).select("*", "sums.*")
 
-        known = "n_tokens - n_rare + bigint(round(n_rare * coalesce(rare_known, 0)))"
+        known = "n_common_known + bigint(round(n_rare * coalesce(rare_known, 0)))"
         log_counts = F.expr("log_counts + n_rare * coalesce(rare_log_count, 0)")
         score = log_counts + F.col("log_symbols")
         return restore(
             summed.join(settle(means), "row", "left"),
             docs,
             n_tokens="n_tokens",
-            n_known=known if self.train_tokens else "0L",
+            n_known=known,
             base_score=log_counts - F.col("n_tokens") * math.log10(self.train_tokens + self.distinct_tokens + 1),
             score=score,
             perplexity=F.pow(10.0, -score / F.col("n_tokens")),
         )
 
+    def _common_in(self, texts: DataFrame) -> CommonWords:
+        """The common words, and up to ``BROADCAST_KEYS`` others that would each overfill a task of the join.
+
+        Those are found in a sample, which thus decides where a count is looked up but never a result. Texts are drawn
+        in proportion to their length, so that a word cannot hide in a few long ones.
+        """
+        if fits_one_task(texts):
+            return self.common
+        limit = max_group_rows(texts.sparkSession)
+        chance = F.expr(f"least(coalesce(octet_length(text), 0) / {limit}, 1D)")
+        drawn = texts.withColumn("chance", chance).where(F.rand(0) < F.col("chance"))
+        sizes = drawn.select("chance", _each_rare_token(self.common)).groupBy("token").agg(F.expr("sum(1 / chance) n"))
+        floods = [row.token for row in sizes.where(F.col("n") > limit).orderBy(F.desc("n")).take(BROADCAST_KEYS)]
+        if not floods:
+            return self.common
+        seen = self.rare.where(F.col("token").isin(floods)).collect()
+        return self.common.with_guests(dict.fromkeys(floods, 0) | dict(seen))
+
 
 def train_language_model(
     docs: DataFrame,
@@ -251,6 +280,10 @@ def _train_and_average(
     return LogBilinear(network.unigram, table["parameter"].to_numpy()), table["square"].to_numpy()
 
 
+def _each_rare_token(common: CommonWords) -> Column:
+    return F.explode(text_function(partial(_rare_tokens, common), "array<long>")("text")).alias("token")
+
+
 def _rare_tokens(common: CommonWords, texts: pa.Array) -> pa.ListArray:
     tokens = Tokens.of(texts, common.sizes)
     rare = np.flatnonzero(common.look_up(tokens)[0] < 0)
@@ -267,6 +300,7 @@ def _sums(
     return struct_array(
         n_tokens=np.diff(tokens.offsets),
         n_rare=tokens.total((places < 0).astype(np.int64)),
+        n_common_known=tokens.total(((places >= 0) & (common.counts[places] > 0)).astype(np.int64)),
         log_counts=tokens.total(np.where(places < 0, 0, np.log10(common.counts[places] + 1))),
         log_symbols=tokens.total(per_share) / math.log(10),
     )

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from kerbside.llm import queries
-from kerbside.llm.language_model import Symbols, Tokens, _deal, train_language_model
+from kerbside.llm.language_model import Symbols, Tokens, _deal, _each_rare_token, train_language_model
 from kerbside.llm.log_bilinear import LogBilinear, trigrams
+from kerbside.scale.grouped import MAX_GROUP_ROWS_SETTING
 from tests.llm.corpus import doc, frame, in_order, odd_documents, picked, prose, text_of, words_of
 
 SYMBOLS = 5
@@ -100,6 +101,20 @@ def test_scores_do_not_depend_on_partitioning_and_equal_a_plain_softmax(spark, c
     assert scores[0][1] == pytest.approx(expected, rel=1e-6)
 
 
+def test_words_that_flood_only_the_scored_texts_skip_the_join_and_change_no_result(spark, configure):
+    training = [doc(number, "one two three " * 30) for number in range(20)] + [doc(20, "seldom seldom once")]
+    model = train_language_model(frame(spark, training), Symbols(words=60, spellings=20), syncs=1, max_common_words=50)
+    scored = frame(spark, [doc(0, None), doc(1, "once new"), *[doc(2, "one seldom unheard " * 20)] * 30])
+    plain = in_order(model.score(scored))
+
+    configure(MAX_GROUP_ROWS_SETTING, 20)
+    split = in_order(model.score(scored))
+    assert scored.select(_each_rare_token(model._common_in(scored.select("text")))).count() == 2
+    assert picked(split, "n_tokens n_known") == [(1, 1), (3, 2), *[(61, 41)] * 30]
+    for name in ("n_known", "base_score", "score"):
+        assert [row[name] for row in split] == pytest.approx([row[name] for row in plain], rel=1e-9)
+
+
 def test_the_copies_of_a_common_text_fill_all_shards_evenly(spark):
     encoded = spark.range(3000).selectExpr("binary(string(if(id % 3 = 0, -1, id))) AS symbols")
     dealt = _deal(encoded, 3, 4).collect()
