@@ -82,7 +82,7 @@ class Arrivals:
     def save_polls(self, polls: Sequence[Mapping]) -> None:
         """``save_poll`` for several, given as its arguments by name. Those of a feed and day become one bundle.
 
-        A task holds a bundle whole, compressed, so save some tens of megabytes at most in one call.
+        A stream reads such a bundle in one task, so save some tens of megabytes at most in one call.
         """
         by_folder = {}
         for poll in sorted(polls, key=lambda poll: poll["poll_id"]):
