@@ -32,7 +32,11 @@ FIELD_PATHS = {
     "vehicle_ref": "MonitoredVehicleJourney/VehicleRef",
 }
 
-_ACTIVITIES_IN_ANY_NAMESPACE = "/".join(f"{{*}}{name}" for name in ACTIVITY_PATH.split("/"))
+# Trees and Python strings take several times the room of their XML, so only about this much of it is held as such.
+_PIECE_BYTES = 256 << 10
+
+_ACTIVITY_NAMES = ACTIVITY_PATH.split("/")
+_ACTIVITIES_IN_ANY_NAMESPACE = "/".join(f"{{*}}{name}" for name in _ACTIVITY_NAMES)
 _FIELDS = [path.rpartition("/") for path in FIELD_PATHS.values()]
 _PARENTS = {parent: parent.rpartition("/") for parent, _, _ in sorted(_FIELDS) if parent}
 
@@ -67,19 +71,27 @@ def _are_well_formed(payloads: pa.Array) -> pa.Array:
 
 
 def _activity_texts(payloads: pa.Array) -> pa.Array:
-    return pa.array([_describe(payload, _texts) for payload in payloads], pa.list_(pa.list_(pa.string())))
+    return _describe(payloads, _texts, pa.list_(pa.list_(pa.string())))
 
 
 def _activity_leaves(payloads: pa.Array) -> pa.Array:
-    return pa.array([_describe(payload, _leaves) for payload in payloads], pa.list_(pa.map_(pa.string(), pa.bool_())))
+    return _describe(payloads, _leaves, pa.list_(pa.map_(pa.string(), pa.bool_())))
 
 
-def _describe(payload: pa.BinaryScalar, describe_activity: Callable[[Element], object]) -> list | None:
-    try:
-        root = fromstring(payload.as_py() or b"", XMLParser(encoding="utf-8"))
-    except ParseError:
-        return None
-    return [describe_activity(activity) for activity in root.iterfind(_ACTIVITIES_IN_ANY_NAMESPACE)]
+def _describe(payloads: pa.Array, describe_activity: Callable[[Element], object], kind: pa.DataType) -> pa.Array:
+    packed, described, size = [], [], 0
+    for payload in payloads:
+        document = payload.as_py() or b""
+        try:
+            root = fromstring(document, XMLParser(encoding="utf-8"))
+            described.append([describe_activity(activity) for activity in root.iterfind(_ACTIVITIES_IN_ANY_NAMESPACE)])
+        except ParseError:
+            described.append(None)
+        size += len(document)
+        if size >= _PIECE_BYTES:
+            packed.append(pa.array(described, kind))
+            described, size = [], 0
+    return pa.concat_arrays([*packed, pa.array(described, kind)])
 
 
 def _first_by_name(elements: Sequence[Element]) -> dict[str, Element]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import parse_instant, parse_number
 from kerbside.functions.siri import FIELD_PATHS, activity_texts, is_well_formed
-from kerbside.scale.frames import named, union_all, use_all_cores
+from kerbside.scale.frames import in_small_batches, named, union_all, use_all_cores
 from kerbside.scale.grouped import Grouped, fits_one_task, scan_all
 from kerbside.scale.scans import position, sum_before
 from kerbside.scale.scratch import materialise
@@ -40,7 +40,7 @@ def explode_activities(polls: DataFrame, carried: Sequence[str] = ()) -> DataFra
     activities = F.coalesce(activity_texts("payload"), F.expr("array(CAST(NULL AS ARRAY<STRING>))"))
     sized = use_all_cores(polls).withColumn("payload_bytes", F.expr("coalesce(octet_length(payload), 0)"))
     kept = [*POLL_COLUMNS, *carried, "payload_bytes"]
-    exploded = sized.select(*kept, F.posexplode_outer(activities).alias("pos", "texts"))
+    exploded = in_small_batches(sized).select(*kept, F.posexplode_outer(activities).alias("pos", "texts"))
     return exploded.selectExpr(
         *kept,
         "if(pos = 0 AND texts IS NULL, -1, pos) AS pos",
@@ -113,7 +113,7 @@ def latest_successful_polls(polls: DataFrame) -> DataFrame:
         turn = untried.where(F.col("age") <= depth)
         # Writing them out keeps Spark from moving the check of the payloads ahead of the join.
         tried = materialise(polls.where(F.col("poll_id") >= oldest).join(turn, "poll_id", "left_semi"))
-        successes = tried.where(is_well_formed("payload"))
+        successes = in_small_batches(tried).where(is_well_formed("payload"))
         latest = materialise(successes.groupBy("feed").agg(F.max("poll_id").alias("poll_id")))
         found.append(tried.join(latest, "poll_id", "left_semi"))
         untried, depth = untried.where(F.col("age") > depth).join(latest, "feed", "left_anti"), 8 * depth

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.siri import activity_leaves, is_well_formed
 from kerbside.functions.times import HOUR, floor_time, seconds_between
 from kerbside.operators.feed import FAILED, POLL_COLUMNS, REJECTED, VALID, parse_polls
-from kerbside.scale.frames import named, use_all_cores
+from kerbside.scale.frames import in_small_batches, named, use_all_cores
 from kerbside.scale.grouped import Grouped, Quantile, median
 from kerbside.scale.scans import previous, sum_before
 from kerbside.scale.scratch import materialise
@@ -49,7 +49,8 @@ def feed_health(polls: DataFrame) -> DataFrame:
 
 def feed_outages(polls: DataFrame, min_seconds: float = 60) -> DataFrame:
     """The periods of more than ``min_seconds`` between two successive successful polls of a feed."""
-    outcomes = use_all_cores(polls).select(*POLL_COLUMNS, (~is_well_formed("payload")).alias("failed"))
+    spread = in_small_batches(use_all_cores(polls))
+    outcomes = spread.select(*POLL_COLUMNS, (~is_well_formed("payload")).alias("failed"))
     order = ["polled_at", "poll_id"]
     successes = (
         Grouped.by(outcomes, ["feed"], costly=True)
@@ -88,7 +89,8 @@ def report_staleness(polls: DataFrame, stale_seconds: float = 120) -> DataFrame:
 
 def feed_element_census(polls: DataFrame) -> DataFrame:
     """Which leaf elements each feed's activities hold, known or not, how often and since when."""
-    activities = use_all_cores(polls).select("feed", "polled_at", F.explode(activity_leaves("payload")).alias("leaves"))
+    spread = in_small_batches(use_all_cores(polls))
+    activities = spread.select("feed", "polled_at", F.explode(activity_leaves("payload")).alias("leaves"))
     # No element has an empty path, so that path is free to count the activities themselves.
     leaves = activities.selectExpr(
         "feed", "polled_at", "explode(map_concat(leaves, map('', true))) AS (path, has_text)"
