@@ -8,6 +8,8 @@ import pytest
 from kerbside.functions import siri
 from kerbside.queries import streams
 from kerbside.scale.frames import BATCH_BYTES_SETTING, in_small_batches
+from kerbside.sources.arrivals import Arrivals
+from kerbside.sources.bundles import pack_bundle
 from tests.made_up import activity, payload, poll, write_inputs
 
 MB = 1 << 20
@@ -58,3 +60,10 @@ def test_a_chosen_batch_size_is_kept(spark, configure):
     configure(BATCH_BYTES_SETTING, "32m")
     in_small_batches(spark.range(1))
     assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
+
+
+def test_a_bundle_is_loaded_a_megabyte_at_a_time(tmp_path):
+    (tmp_path / "polls.parquet").write_bytes(pack_bundle(PADDED_POLLS))
+    batches = list(Arrivals(str(tmp_path)).load(["polls.parquet"]))
+    assert max(batch.nbytes for batch in batches) < 2 * MB
+    assert pa.Table.from_batches(batches)["payload"].to_pylist() == [row["payload"].encode() for row in PADDED_POLLS]
