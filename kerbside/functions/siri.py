@@ -4,8 +4,9 @@
 case, and cannot list elements that its schema doesn't know.
 """
 
-from collections.abc import Callable, Sequence
-from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring
+from collections.abc import Callable, Iterator, Sequence
+from io import BytesIO
+from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring, iterparse
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -83,8 +84,7 @@ def _describe(payloads: pa.Array, describe_activity: Callable[[Element], object]
     for payload in payloads:
         document = payload.as_py() or b""
         try:
-            root = fromstring(document, XMLParser(encoding="utf-8"))
-            described.append([describe_activity(activity) for activity in root.iterfind(_ACTIVITIES_IN_ANY_NAMESPACE)])
+            described.append([describe_activity(activity) for activity in _activities(document)])
         except ParseError:
             described.append(None)
         size += len(document)
@@ -94,6 +94,24 @@ def _describe(payloads: pa.Array, describe_activity: Callable[[Element], object]
     return pa.concat_arrays([*packed, pa.array(described, kind)])
 
 
+def _activities(document: bytes) -> Iterator[Element]:
+    """The activities in document order. In a large document, each is emptied when the next is asked for."""
+    parser = XMLParser(encoding="utf-8")
+    if len(document) <= _PIECE_BYTES:
+        yield from fromstring(document, parser).iterfind(_ACTIVITIES_IN_ANY_NAMESPACE)
+        return
+    opened = []
+    for event, element in iterparse(BytesIO(document), ("start", "end"), parser):
+        if event == "start":
+            opened.append(element.tag)
+            continue
+        if len(opened) == 1 + len(_ACTIVITY_NAMES):
+            if [tag.rpartition("}")[2] for tag in opened[1:]] == _ACTIVITY_NAMES:
+                yield element
+            element.clear()
+        opened.pop()
+
+
 def _first_by_name(elements: Sequence[Element]) -> dict[str, Element]:
     return {element.tag.rpartition("}")[2]: element for element in elements[::-1]}
 

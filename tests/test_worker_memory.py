@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 
 from kerbside.functions import siri
-from kerbside.queries import streams
+from kerbside.queries import feed, streams
 from kerbside.scale.frames import BATCH_BYTES_SETTING, in_small_batches
 from kerbside.sources.arrivals import Arrivals
 from kerbside.sources.bundles import pack_bundle
-from tests.made_up import activity, payload, poll, write_inputs
+from tests.made_up import activity, payload, poll, report, write_inputs
 
 MB = 1 << 20
 PADDED_POLLS = [poll(number, payload(activity() + " " * (MB // 4))) for number in range(48)]
@@ -42,6 +42,7 @@ def test_more_polls_in_a_batch_take_no_more_python_objects():
     "query",
     [
         streams.stream_ingest_polls,
+        feed.ingest_polls,
     ],
 )
 def test_the_parser_gets_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, default_batches, query):
@@ -67,3 +68,27 @@ def test_a_bundle_is_loaded_a_megabyte_at_a_time(tmp_path):
     batches = list(Arrivals(str(tmp_path)).load(["polls.parquet"]))
     assert max(batch.nbytes for batch in batches) < 2 * MB
     assert pa.Table.from_batches(batches)["payload"].to_pylist() == [row["payload"].encode() for row in PADDED_POLLS]
+
+
+def test_a_large_poll_is_never_a_whole_tree():
+    backlog = payload(activity() * 4000)
+    assert peak_while_parsing([backlog]) < 3 * len(backlog)
+
+
+@pytest.mark.parametrize("describe", [siri._activity_texts, siri._activity_leaves])
+def test_a_large_poll_reads_like_a_small_one(describe):
+    first, second = activity(report(1), extra=activity()), activity(report(2), line_ref="7<b/>é", origin_ref=None)
+    sound = payload(f"{first}<Other>{first}</Other>", "", second)
+    documents = [
+        sound,
+        sound.replace(' xmlns="http://siri.example/siri"', ""),
+        f'<?xml version="1.0" encoding="ISO-8859-1"?>{sound}',
+        sound.replace("ServiceDelivery", "servicedelivery"),
+        sound[:-3],
+        f"{sound}junk",
+        f"{sound}<Siri/>",
+    ]
+    padded = [text.replace("<Other>", "<Other>" + " " * MB) for text in documents]
+    small, large = (describe(pa.array([*texts, None], pa.binary())).to_pylist() for texts in (documents, padded))
+    assert large == small
+    assert [None if found is None else len(found) for found in large] == [2, 2, 2, 0, None, None, None, None]
