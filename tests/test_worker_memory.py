@@ -44,6 +44,7 @@ def test_more_polls_in_a_batch_take_no_more_python_objects():
         streams.stream_ingest_polls,
         feed.ingest_polls,
         feed.check_column_widths,
+        feed.feed_health,
     ],
 )
 def test_the_parser_gets_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, default_batches, query):
