@@ -8,8 +8,10 @@ import pytest
 from kerbside.functions import siri
 from kerbside.queries import feed, streams
 from kerbside.scale.frames import BATCH_BYTES_SETTING, in_small_batches
+from kerbside.sources import landing
 from kerbside.sources.arrivals import Arrivals
 from kerbside.sources.bundles import pack_bundle
+from kerbside.sources.inputs import Inputs
 from tests.made_up import activity, payload, poll, report, write_inputs
 
 MB = 1 << 20
@@ -94,3 +96,9 @@ def test_a_large_poll_reads_like_a_small_one(describe):
     small, large = (describe(pa.array([*texts, None], pa.binary())).to_pylist() for texts in (documents, padded))
     assert large == small
     assert [None if found is None else len(found) for found in large] == [2, 2, 2, 0, None, None, None, None]
+
+
+def test_polls_are_saved_a_few_megabytes_at_a_time(spark, tmp_path, default_batches):
+    polls = Inputs(spark, write_inputs(tmp_path, feed_polls=PADDED_POLLS)).polls
+    assert landing.write_poll_files(polls, str(tmp_path / "landing")) == len(PADDED_POLLS)
+    assert int(spark.conf.get(BATCH_BYTES_SETTING, str(64 * MB))) <= 2 * MB
