@@ -43,6 +43,7 @@ def test_dealt_groups_fill_more_tasks_beside_an_oversized_one(spark, count):
     "query",
     [
         streams.stream_journey_summaries,
+        journeys.backfill_summaries,
         journeys.locations_to_journeys,
     ],
 )
