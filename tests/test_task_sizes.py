@@ -44,6 +44,7 @@ def test_dealt_groups_fill_more_tasks_beside_an_oversized_one(spark, count):
     [
         streams.stream_journey_summaries,
         journeys.backfill_summaries,
+        reports.locations_to_hours,
         journeys.locations_to_journeys,
     ],
 )
