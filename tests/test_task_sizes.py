@@ -46,6 +46,7 @@ def test_dealt_groups_fill_more_tasks_beside_an_oversized_one(spark, count):
         journeys.backfill_summaries,
         reports.locations_to_hours,
         journeys.locations_to_journeys,
+        journeys.reconcile_summaries,
     ],
 )
 def test_reports_are_cleaned_in_tasks_of_bounded_size(spark, many_lanes, monkeypatch, query):
