@@ -49,6 +49,7 @@ def test_dealt_groups_fill_more_tasks_beside_an_oversized_one(spark, count):
         journeys.reconcile_summaries,
         reports.run_nightly_summaries,
         journeys.summarise_journeys,
+        journeys.upsert_journey_summaries,
     ],
 )
 def test_reports_are_cleaned_in_tasks_of_bounded_size(spark, many_lanes, monkeypatch, query):
