@@ -50,6 +50,7 @@ def test_dealt_groups_fill_more_tasks_beside_an_oversized_one(spark, count):
         reports.run_nightly_summaries,
         journeys.summarise_journeys,
         journeys.upsert_journey_summaries,
+        journeys.write_journey_summaries,
     ],
 )
 def test_reports_are_cleaned_in_tasks_of_bounded_size(spark, many_lanes, monkeypatch, query):
