@@ -52,6 +52,7 @@ def test_dealt_groups_fill_more_tasks_beside_an_oversized_one(spark, count):
         journeys.upsert_journey_summaries,
         journeys.write_journey_summaries,
         reports.operator_line_report,
+        operations.export_observed_timetable,
     ],
 )
 def test_reports_are_cleaned_in_tasks_of_bounded_size(spark, many_lanes, monkeypatch, query):
