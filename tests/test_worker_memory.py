@@ -48,6 +48,7 @@ def test_more_polls_in_a_batch_take_no_more_python_objects():
         feed.check_column_widths,
         feed.feed_health,
         streams.run_live_reporting,
+        feed.snapshot_changes,
     ],
 )
 def test_the_parser_gets_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, default_batches, query):
