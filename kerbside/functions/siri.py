@@ -5,7 +5,7 @@ case, and cannot list elements that its schema doesn't know.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from io import BytesIO
+from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, XMLParser, fromstring, iterparse
 
 import pyarrow as pa
@@ -35,6 +35,7 @@ FIELD_PATHS = {
 
 # Trees and Python strings take several times the room of their XML, so only about this much of it is held as such.
 _PIECE_BYTES = 256 << 10
+_PIECE_ACTIVITIES = 256
 
 _ACTIVITY_NAMES = ACTIVITY_PATH.split("/")
 _ACTIVITIES_IN_ANY_NAMESPACE = "/".join(f"{{*}}{name}" for name in _ACTIVITY_NAMES)
@@ -82,33 +83,46 @@ def _activity_leaves(payloads: pa.Array) -> pa.Array:
 def _describe(payloads: pa.Array, describe_activity: Callable[[Element], object], kind: pa.DataType) -> pa.Array:
     packed, described, size = [], [], 0
     for payload in payloads:
-        document = payload.as_py() or b""
+        document = payload.as_buffer() or b""
+        if size + len(document) > _PIECE_BYTES:
+            packed.append(pa.array(described, kind))
+            described, size = [], 0
+        activities = map(describe_activity, _activities(document))
         try:
-            described.append([describe_activity(activity) for activity in _activities(document)])
+            if len(document) > _PIECE_BYTES:
+                packed.append(_as_one_list(activities, kind))
+            else:
+                described.append(list(activities))
         except ParseError:
             described.append(None)
         size += len(document)
-        if size >= _PIECE_BYTES:
-            packed.append(pa.array(described, kind))
-            described, size = [], 0
     return pa.concat_arrays([*packed, pa.array(described, kind)])
 
 
-def _activities(document: bytes) -> Iterator[Element]:
-    """The activities in document order. In a large document, each is emptied when the next is asked for."""
+def _as_one_list(activities: Iterator[object], kind: pa.DataType) -> pa.Array:
+    """An array whose only row lists the ``activities``, which are packed a few at a time."""
+    pieces = []
+    while some := list(islice(activities, _PIECE_ACTIVITIES)):
+        pieces.append(pa.array(some, kind.value_type))
+    values = pa.chunked_array(pieces, kind.value_type).combine_chunks()
+    return pa.ListArray.from_arrays([0, len(values)], values, kind)
+
+
+def _activities(document: pa.Buffer | bytes) -> Iterator[Element]:
+    """The activities in document order. In a large document, each is dropped when the next is asked for."""
     parser = XMLParser(encoding="utf-8")
     if len(document) <= _PIECE_BYTES:
         yield from fromstring(document, parser).iterfind(_ACTIVITIES_IN_ANY_NAMESPACE)
         return
     opened = []
-    for event, element in iterparse(BytesIO(document), ("start", "end"), parser):
+    for event, element in iterparse(pa.BufferReader(document), ("start", "end"), parser):
         if event == "start":
-            opened.append(element.tag)
+            opened.append(element)
             continue
         if len(opened) == 1 + len(_ACTIVITY_NAMES):
-            if [tag.rpartition("}")[2] for tag in opened[1:]] == _ACTIVITY_NAMES:
+            if [step.tag.rpartition("}")[2] for step in opened[1:]] == _ACTIVITY_NAMES:
                 yield element
-            element.clear()
+            opened[-2].remove(element)
         opened.pop()
 
 

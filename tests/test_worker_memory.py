@@ -81,6 +81,20 @@ def test_a_large_poll_is_never_a_whole_tree():
     assert peak_while_parsing([backlog]) < 3 * len(backlog)
 
 
+def test_a_larger_poll_takes_no_more_python_objects():
+    assert peak_while_parsing([payload(activity() * 6000)]) < 1.5 * peak_while_parsing([payload(activity() * 1000)])
+
+
+def test_large_and_small_polls_of_a_batch_keep_their_places():
+    def listing(count: int) -> str:
+        return payload("".join(activity(entry_id=str(number)) for number in range(count)))
+
+    documents = [listing(2), listing(700), listing(600)[:-3], listing(512), None, "", listing(1)]
+    found = siri._activity_texts(pa.array(documents, pa.binary())).to_pylist()
+    numbers = [polled and [int(texts[0]) for texts in polled] for polled in found]
+    assert numbers == [count and list(range(count)) for count in (2, 700, None, 512, None, None, 1)]
+
+
 @pytest.mark.parametrize("describe", [siri._activity_texts, siri._activity_leaves])
 def test_a_large_poll_reads_like_a_small_one(describe):
     first, second = activity(report(1), extra=activity()), activity(report(2), line_ref="7<b/>é", origin_ref=None)
