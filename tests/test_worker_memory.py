@@ -63,6 +63,31 @@ def test_the_parser_gets_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch,
     query(spark, write_inputs(tmp_path, feed_polls=PADDED_POLLS)).collect()
 
 
+@pytest.fixture
+def large_poll_dir(tmp_path, monkeypatch) -> str:
+    """Inputs with one poll of 4,000 buses, and a parser that fails if it needs as much room as that poll."""
+    document = payload("".join(activity(vehicle_ref=str(number)) for number in range(4000)))
+    parse, limit = siri._activity_texts, len(document)
+
+    def parse_in_little_room(payloads: pa.Array) -> pa.Array:
+        # The first call makes PyArrow import modules, which must not count.
+        parse(payloads[:0])
+        tracemalloc.start()
+        texts, peak = parse(payloads), tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        if peak > limit:
+            raise MemoryError(f"{peak} bytes of objects for a poll of {limit}")
+        return texts
+
+    monkeypatch.setattr(siri, "_activity_texts", parse_in_little_room)
+    return write_inputs(tmp_path, feed_polls=[poll(1, document)])
+
+
+def test_the_health_of_a_large_poll_is_counted_in_little_room(spark, large_poll_dir):
+    (health,) = feed.feed_health(spark, large_poll_dir).collect()
+    assert (health.polls, health.valid_activities, health.vehicles, health.new_reports) == (1, 4000, 4000, 4000)
+
+
 def test_a_chosen_batch_size_is_kept(spark, configure):
     configure(BATCH_BYTES_SETTING, "32m")
     in_small_batches(spark.range(1))
