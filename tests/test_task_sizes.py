@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import cleaning
 from kerbside.queries import journeys, operations, reports, streams
+from kerbside.scale.frames import SPLIT_BYTES_SETTING
 from kerbside.scale.grouped import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, Grouped
 from tests.made_up import DEPARTS, report, write_inputs
 
@@ -65,3 +66,30 @@ def test_reports_are_cleaned_in_tasks_of_bounded_size(spark, many_lanes, monkeyp
     monkeypatch.setattr(cleaning, "_drop_repeats", measure_and_drop)
     query(spark, many_lanes)
     assert 0 < max(sizes) < 1.5 * TASK_ROWS
+
+
+@pytest.fixture
+def hundreds_of_tasks(spark, configure, small_tasks):
+    """A session that deals 800 rows to over 200 tasks, and in which nothing has limited the size of splits yet."""
+    configure(TASK_ROWS_SETTING, 3)
+    configure(SPLIT_BYTES_SETTING, "1m")
+    spark.conf.unset(SPLIT_BYTES_SETTING)
+
+
+def test_splits_are_left_alone_if_tasks_are_few_or_their_size_was_chosen(spark, hundreds_of_tasks):
+    Grouped.dealt(spark.range(500), ["id"])
+    assert spark.conf.get(SPLIT_BYTES_SETTING, None) is None
+    spark.conf.set(SPLIT_BYTES_SETTING, "256m")
+    Grouped.dealt(spark.range(800), ["id"])
+    assert spark.conf.get(SPLIT_BYTES_SETTING) == "256m"
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        journeys.backfill_summaries,
+    ],
+)
+def test_reports_for_hundreds_of_tasks_are_read_in_small_splits(spark, many_lanes, hundreds_of_tasks, query):
+    query(spark, many_lanes)
+    assert spark.conf.get(SPLIT_BYTES_SETTING) == str(32 << 20)
