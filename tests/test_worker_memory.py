@@ -101,6 +101,17 @@ def test_a_bundle_is_loaded_a_megabyte_at_a_time(tmp_path):
     assert pa.Table.from_batches(batches)["payload"].to_pylist() == [row["payload"].encode() for row in PADDED_POLLS]
 
 
+def test_a_bundle_of_large_polls_is_inflated_a_few_at_a_time(tmp_path):
+    polls = [poll(number, f"{number:<{MB}}") for number in range(32)]
+    (tmp_path / "polls.parquet").write_bytes(pack_bundle(polls))
+    tracemalloc.start()
+    try:
+        assert sum(map(len, Arrivals(str(tmp_path)).load(["polls.parquet"]))) == len(polls)
+        assert tracemalloc.get_traced_memory()[1] < 8 * MB
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_large_poll_is_never_a_whole_tree():
     backlog = payload(activity() * 4000)
     assert peak_while_parsing([backlog]) < 3 * len(backlog)
