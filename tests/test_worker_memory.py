@@ -88,6 +88,11 @@ def test_the_health_of_a_large_poll_is_counted_in_little_room(spark, large_poll_
     assert (health.polls, health.valid_activities, health.vehicles, health.new_reports) == (1, 4000, 4000, 4000)
 
 
+def test_the_changes_of_a_large_poll_are_found_in_little_room(spark, large_poll_dir):
+    changes = feed.snapshot_changes(spark, large_poll_dir).collect()
+    assert sorted((int(row.vehicle_ref), row.change) for row in changes) == [(n, "appeared") for n in range(4000)]
+
+
 def test_a_chosen_batch_size_is_kept(spark, configure):
     configure(BATCH_BYTES_SETTING, "32m")
     in_small_batches(spark.range(1))
